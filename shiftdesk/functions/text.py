@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 # Forward and reply marks, in the order in which they are removed from a subject.
 SUBJECT_MARKS = ("FW: ", "FW:", "RE: ", "RE:")
-# How a mail client spells out a carriage return, and the characters that are no part of a word.
-ESCAPED_RETURN = "_x000d_"
-WORD_NOISE = "\n.,"
+# What is no part of a word: a mail client's spelling of a carriage return, line feeds, dots and commas.
+WORD_NOISE = ("_x000d_", "\n", ".", ",")
 # The characters with which the tracker wraps the name of an attachment in a comment.
-ATTACHMENT_MARKUP = "[]!^"
+ATTACHMENT_MARKUP = ("[", "]", "!", "^")
 # What customers read in place of a missing value.
 MISSING = "None"
 
@@ -28,12 +27,16 @@ def printed(value: Column) -> Column:
     return F.coalesce(value.cast("string"), F.lit(MISSING))
 
 
+def without(text: Column, pieces: Iterable[str]) -> Column:
+    """The text with every occurrence of each piece removed, one piece after another."""
+    for piece in pieces:
+        text = F.replace(text, F.lit(piece))
+    return text
+
+
 def normalize_subject(subject: Column) -> Column:
     """A subject without forward and reply marks. They go wherever they stand, even inside a word."""
-    cleaned = or_empty(subject)
-    for mark in SUBJECT_MARKS:
-        cleaned = F.replace(cleaned, F.lit(mark))
-    return cleaned
+    return without(or_empty(subject), SUBJECT_MARKS)
 
 
 def strip_signature(body: Column, sign_offs: Iterable[str]) -> Column:
@@ -49,19 +52,19 @@ def tokenize(body: Column, sign_off: str) -> Column:
     Only a space separates words. A line feed joins its neighbours, and tabs and most punctuation stay in
     the word; the weights of existing lexicons were tuned on exactly these tokens.
     """
-    text = F.replace(strip_signature(F.lower(or_empty(body)), [sign_off]), F.lit(ESCAPED_RETURN))
-    return F.array_remove(F.split(F.translate(text, WORD_NOISE, ""), " "), "")
+    text = strip_signature(F.lower(or_empty(body)), [sign_off])
+    return F.array_remove(F.split(without(text, WORD_NOISE), " "), "")
 
 
 def strip_markup(comment: Column) -> Column:
     """A comment without the characters that mark an attachment."""
-    return F.translate(comment, ATTACHMENT_MARKUP, "")
+    return without(comment, ATTACHMENT_MARKUP)
 
 
 def render_record(fields: Mapping[str, Column], tag: str) -> Column:
     """One `label: value` line per field, with the tag taken out of the values."""
     lines = (
-        F.concat(F.lit(f"{label}: "), F.replace(printed(value), F.lit(tag)), F.lit("\n"))
+        F.concat(F.lit(f"{label}: "), without(printed(value), [tag]), F.lit("\n"))
         for label, value in fields.items()
     )
     return F.concat(*lines)

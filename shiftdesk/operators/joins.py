@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Up to this many fragments travel inside the query plan; longer lists are joined.
 INLINE_FRAGMENTS = 200
+# Up to this many links per key, repeating each fact for its links is cheaper than a shuffle to total facts first.
+DIRECT_FAN_OUT = 16
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -21,6 +23,24 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     return rows.join(lookup.hint("rebalance"), [on] if isinstance(on, str) else list(on), how)
 
 
+def sum_over_links(
+    facts: DataFrame, links: DataFrame, key: str, by: Sequence[str], measures: Mapping[str, Column]
+) -> DataFrame:
+    """Sum measures per the `by` columns of `facts` and all columns of `links` but the `key` that ties the two.
+
+    A fact counts once for every link with its key, and a sum without values is null. Repeated links become a
+    weight. If some key has many links, facts are totalled per key before they meet them, so that a key that is
+    hot on both sides is never multiplied out.
+    """
+    labels = [name for name in links.columns if name != key]
+    weighted = links.dropna(subset=key).groupBy(key, *labels).agg(F.count("*").alias("_weight"))
+    facts = facts.select(key, *by, *(value.alias(name) for name, value in measures.items()))
+    if not links.dropna(subset=key).groupBy(key).count().where(F.col("count") > DIRECT_FAN_OUT).isEmpty():
+        facts = facts.groupBy(key, *by).agg(*(F.sum(name).alias(name) for name in measures))
+    sums = (F.sum(F.col(name) * F.col("_weight")).alias(name) for name in measures)
+    return join_lookup(facts, weighted, key).groupBy(*by, *labels).agg(*sums)
+
+
 def with_first_fragment(
     rows: DataFrame, text: Column, fragments: DataFrame, name: str, inline_limit: int = INLINE_FRAGMENTS
 ) -> DataFrame:

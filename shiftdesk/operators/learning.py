@@ -16,9 +16,10 @@ _MISSING = -1e30
 
 
 def tree_features(*figures: Column) -> Column:
-    """A feature vector for tree models from figures that may be null, NaN or infinite."""
+    """The `features` column for a tree model, from figures that may be null, NaN or infinite."""
     numbers = (figure.cast("double") for figure in figures)
-    return array_to_vector(F.array(*(F.when(is_finite(number), number).otherwise(_MISSING) for number in numbers)))
+    filled = (F.when(is_finite(number), number).otherwise(_MISSING) for number in numbers)
+    return array_to_vector(F.array(*filled)).alias("features")
 
 
 def with_prediction(rows: DataFrame, estimator: Estimator, training: DataFrame) -> DataFrame:

@@ -42,6 +42,14 @@ def replace_where(target: DataFrame, batch: DataFrame, replaced: Column) -> Data
     return target.where(~F.coalesce(replaced, F.lit(False))).unionByName(batch.select(*target.columns))
 
 
+def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns so that each is worked out once per row.
+
+    Spark copies an ordinary column's expression into every later filter that names it, but not a generator's.
+    """
+    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out over all shuffle partitions by a well-mixed key, ahead of a step that multiplies them.
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from shiftdesk.functions.clock import HALF_HOUR_S, duration_minutes, just_before, period_number, week_start
 from shiftdesk.functions.numbers import or_zero, total
-from shiftdesk.operators.joins import join_lookup
 from shiftdesk.operators.ordered import in_time_order, running
 from shiftdesk.plans.workforce.star import Star
 from shiftdesk.session import materialize
@@ -114,14 +113,14 @@ def call_impact(incidents: DataFrame, star: Star) -> DataFrame:
         "abandoned",
         F.when(F.col("offered") > 0, or_zero("answered_in_target") / F.col("offered")).alias("level"),
     )
-    known = slotted.calendar.agg(F.struct(or_zero(F.min("slot_no")).alias("first"), or_zero(F.max("slot_no")).alias("last")))
-    first = F.greatest(period_number(start, HALF_HOUR_S), "known.first")
-    last = F.least(period_number(just_before(end), HALF_HOUR_S), "known.last")
+    known = slotted.calendar.agg(F.array(or_zero(F.min("slot_no")), or_zero(F.max("slot_no")))).scalar()
+    first = F.greatest(period_number(start, HALF_HOUR_S), F.array_min("known"))
+    last = F.least(period_number(just_before(end), HALF_HOUR_S), F.array_max("known"))
     return (
         distinct_incidents(incidents.where(end > start))
-        .withColumn("known", known.scalar())
-        .select("incident_id", "service", F.explode_outer(F.when(first <= last, F.sequence(first, last))).alias("slot_no"))
-        .transform(join_lookup, calls, ["service", "slot_no"], "left")
+        .withColumn("known", known)
+        .withColumn("slot_no", F.explode_outer(F.when(first <= last, F.sequence(first, last))))
+        .join(calls, ["service", "slot_no"], "left")
         .groupBy("incident_id")
         .agg(
             F.count("has_facts").alias("slots"),

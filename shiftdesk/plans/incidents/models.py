@@ -28,7 +28,7 @@ def predict_impact(incidents: DataFrame, learn_before: date) -> DataFrame:
         distinct_incidents(incidents.dropna(subset="started_at")).select(
             "incident_id",
             "impact",
-            tree_features(duration_minutes(F.col("started_at"), F.col("ended_at")), *figures).alias("features"),
+            tree_features(duration_minutes(F.col("started_at"), F.col("ended_at")), *figures),
             F.when(rated_earlier, F.array_position(levels, F.col("impact")) - 1).alias("label"),
         )
     )

@@ -54,11 +54,12 @@ def column_widths(rows: DataFrame, widest: int = WIDEST_COLUMN) -> DataFrame:
         F.struct(
             F.lit(name).alias("column_name"),
             F.lit(number).alias("column_no"),
-            F.least(F.greatest(F.max(_printed_length(rows[name], kind)), F.lit(len(name))), F.lit(widest)).alias("width"),
+            F.greatest(F.max(_printed_length(rows[name], kind)), F.lit(len(name))).alias("width"),
         )
         for number, (name, kind) in enumerate(rows.dtypes, start=1)
     )
-    return rows.agg(F.array(*widths).alias("widths")).select(F.inline("widths"))
+    profile = rows.agg(F.array(*widths).alias("widths")).select(F.inline("widths"))
+    return profile.withColumn("width", F.least("width", F.lit(widest)))
 
 
 def _printed_length(value: Column, kind: str) -> Column:

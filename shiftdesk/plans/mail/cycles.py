@@ -34,7 +34,7 @@ def catch_later_replies(triaged: DataFrame, cycle_s: int, desk: Desk = DESK) ->
     unclaimed = F.col("outcome").isin(NEW_TICKET, LOW_SCORE) | F.col("opened_by").isNotNull()
     caught = unclaimed & F.col("opener").isNotNull()
     opener = F.least("opener", "opened_by")
-    as_reply = {"outcome": F.lit(REPLY), "reply_to": ticket_id_for(opener, desk), "opened_by": opener, "score": F.lit(None)}
+    as_reply = {"outcome": REPLY, "reply_to": ticket_id_for(opener, desk), "opened_by": opener, "score": None}
     return (
         join_lookup(mail, catchers, ["reply_key", "cycle"], "left")
         .withColumns({name: F.when(caught, value).otherwise(F.col(name)) for name, value in as_reply.items()})

@@ -40,13 +40,12 @@ REPLY_COMMENTS = Table("reply_comments", "message_id bigint, ticket_id string, s
 LEARNED_WEIGHTS = Table("learned_weights", "token string, weight double")
 
 
-def import_mail_export(path: str, warehouse: Warehouse, folder: str | None = None) -> None:
+def import_mail_export(export: str, warehouse: Warehouse, mail_folder: str | None = None) -> None:
     """Land the messages of an export, or of one mail folder, that are not landed yet; set broken lines aside."""
-    export = read_mail_export(warehouse.spark, path, folder)
+    messages, broken = read_mail_export(warehouse.spark, export, mail_folder)
     with warehouse.update() as draft:
-        messages = without_copies(export.messages).withColumn("batch_no", F.lit(None))
-        draft.append_new(LANDED_MESSAGES, messages, ["message_id"])
-        draft.append_new(BROKEN_EXPORT_LINES, export.broken, ["folder", "line"])
+        draft.append_new(LANDED_MESSAGES, without_copies(messages).withColumn("batch_no", F.lit(None)), ["message_id"])
+        draft.append_new(BROKEN_EXPORT_LINES, broken, ["folder", "line"])
 
 
 def triage_mail(source: Source, warehouse: Warehouse, desk: Desk = DESK) -> None:

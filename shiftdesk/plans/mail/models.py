@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -35,8 +34,8 @@ def learn_word_weights(mail: DataFrame, learn_before: date, desk: Desk = DESK) -
     in_requests, in_others = counts.where(is_word).agg(total(requests) + 1, total(others) + 1).first()
     share = in_requests / (in_requests + in_others)
     odds = (requests + _PRIOR_MAILS * share) / (others + _PRIOR_MAILS * (1 - share))
-    weight = F.when(is_word, F.log(odds) - math.log(in_requests / in_others)).otherwise(F.log((requests + 1) / (others + 1)))
-    return counts.select("token", weight.alias("weight"))
+    ratio = F.when(is_word, odds * in_others / in_requests).otherwise((requests + 1) / (others + 1))
+    return counts.select("token", F.log(ratio).alias("weight"))
 
 
 def request_probabilities(mail: DataFrame, weights: DataFrame, desk: Desk = DESK) -> DataFrame:

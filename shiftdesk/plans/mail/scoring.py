@@ -48,7 +48,9 @@ def lexicon_usage(mail: DataFrame, rules: DataFrame, desk: Desk = DESK) -> DataF
     return words.join(usage, "token", "left").fillna(0).withColumnRenamed("token", "entry")
 
 
-def threshold_sweep(mail: DataFrame, rules: DataFrame, lowest: int = 0, highest: int = 30, desk: Desk = DESK) -> DataFrame:
+def threshold_sweep(
+    mail: DataFrame, rules: DataFrame, lowest: int = 0, highest: int = 30, desk: Desk = DESK
+) -> DataFrame:
     """How each acceptance threshold would fare against the clerks' labels, worked out from one histogram."""
     histogram = (
         keyword_scores(mail.dropna(subset="is_request"), rules, "is_request", desk=desk)

@@ -1,6 +1,7 @@
 -- uses: inbox_mail
 WITH marked AS (
-    SELECT *, sent_at > lag(sent_at) OVER (PARTITION BY summary ORDER BY sent_at, message_id) + INTERVAL 72 HOUR AS opens
+    SELECT *,
+           sent_at > lag(sent_at) OVER (PARTITION BY summary ORDER BY sent_at, message_id) + INTERVAL 72 HOUR AS opens
     FROM inbox_mail
     WHERE summary <> ''
 )

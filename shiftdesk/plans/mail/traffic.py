@@ -46,7 +46,11 @@ def threads(mail: DataFrame, longest_gap_h: int = 72) -> DataFrame:
     by_sender = (
         without_copies(mail.where(F.col("summary") != ""))
         .groupBy("summary", period_number(F.col("sent_at"), gap_s).alias("block"), "sender")
-        .agg(F.min(F.struct("sent_at", "message_id")).alias("first"), F.max("sent_at").alias("last"), F.count("*").alias("mails"))
+        .agg(
+            F.min(F.struct("sent_at", "message_id")).alias("first"),
+            F.max("sent_at").alias("last"),
+            F.count("*").alias("mails"),
+        )
     )
     in_order = Window.partitionBy("summary").orderBy("block")
     continues = F.col("start") <= plus_seconds(F.lag("end").over(in_order), gap_s)

@@ -18,6 +18,8 @@ REPLY = "reply"
 NEW_TICKET = "new_ticket"
 LOW_SCORE = "low_score"
 
+_MAIL_COLUMNS = ("message_id", "sent_at", "sender", "fragment", "summary", "body")
+
 
 def ticket_id_for(message_id: Column, desk: Desk) -> Column:
     """The id of the ticket that a mail opens. It follows from the mail alone, so a retry repeats it."""
@@ -50,7 +52,7 @@ def triage(mail: DataFrame, rules: DataFrame, archive: DataFrame, desk: Desk = D
         .withColumn("reply_key", F.when(passed, reply_key()))
         .transform(join_lookup, _receivers(archive, desk), "reply_key", "left")
         .withColumns({"outcome": outcome, "score": F.when(F.col("reply_to").isNull(), F.col("score"))})
-        .select("message_id", "sent_at", "sender", "fragment", "summary", "body", "outcome", "reply_to", "opened_by", "score")
+        .select(*_MAIL_COLUMNS, "outcome", "reply_to", "opened_by", "score")
     )
 
 

@@ -78,7 +78,9 @@ def take_in_tasks(source: Source, warehouse: Warehouse, as_of: datetime, desk: D
         _take_in(draft, source["messages"], source, as_of, desk)
 
 
-def run_task_cycle(source: Source, warehouse: Warehouse, as_of: datetime, handlers: Handlers, desk: Desk = DESK) -> None:
+def run_task_cycle(
+    source: Source, warehouse: Warehouse, as_of: datetime, handlers: Handlers, desk: Desk = DESK
+) -> None:
     """One full tick: take in tasks, run them, log each run and queue notices. Repeating it logs nothing twice."""
     with warehouse.update() as draft:
         record_tick(draft, source["messages"], source, as_of, handlers, desk)
@@ -133,13 +135,14 @@ def _queue_mail(draft: Draft, messages: DataFrame, lookups: Source, desk: Desk)
 def _queue_chat(draft: Draft, messages: DataFrame, lookups: Source, desk: Desk) -> None:
     """Each update is judged once, so a rule or user that is added later does not revive an old command."""
     classified = commands.classify(chat_updates(messages, desk), lookups["desk_rules"], lookups["schedules"], desk)
-    new = draft.append_new(CHAT_LOG, classified, ["update_id"])
+    new = materialize(draft.unseen(CHAT_LOG, classified, ["update_id"]))
+    draft.append(CHAT_LOG, new)
     draft.append(CHAT_REQUESTS, new.where(F.col("kind") == commands.REQUEST))
     draft.append_new(UNREADABLE_POLLS, unreadable_polls(messages, desk), ["message_id"])
 
 
 def _run_notices(runs: DataFrame) -> DataFrame:
-    return chat_notices(runs, "task_result", source_id=F.col("run_id"), recipient=F.col("recipient"), body=F.col("body"))
+    return chat_notices(runs, "task_result", source_id=runs.run_id, recipient=runs.recipient, body=runs.body)
 
 
 def _day_of(time: datetime) -> DateSpan:

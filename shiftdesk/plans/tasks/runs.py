@@ -66,8 +66,9 @@ def adherence(schedules: DataFrame, run_log: DataFrame, span: DateSpan, grace_s:
     stretches = _served_stretches(run_log.where(span.holds(F.col("logged_at"))), grace_s)
     width, block = F.col("width_s"), F.col("block")
     widths = stretches.select(*_TASK_DAY, "width_s").distinct()
+    blocks = F.sequence(floor_div(F.col("from_s"), width), floor_div(F.col("run_s"), width))
     pieces = (
-        stretches.withColumn("block", F.explode(F.sequence(floor_div(F.col("from_s"), width), floor_div(F.col("run_s"), width))))
+        stretches.withColumn("block", F.explode(blocks))
         .withColumn("from_s", F.greatest("from_s", block * width))
         .withColumn("until_s", F.least(F.col("run_s") + 1, (block + 1) * width))
         .drop("width_s")

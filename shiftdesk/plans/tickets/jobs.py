@@ -18,7 +18,8 @@ from shiftdesk.sources.tables import Source
 
 TICKET_CHANGES = Table(
     "ticket_changes",
-    "snapshot_id bigint, ticket_id string, fetched_at timestamp_ntz, status string, resolutiondate date, comments string",
+    """snapshot_id bigint, ticket_id string, fetched_at timestamp_ntz,
+    status string, resolutiondate date, comments string""",
 )
 MAIL_ATTACHMENTS = Table(
     "mail_attachments", "ticket_id string, snapshot_id bigint, attachment_no int, filename string, content binary"
@@ -50,6 +51,7 @@ def record_snapshots(draft: Draft, issues: DataFrame, desk: Desk = DESK) -> None
 
 
 def _apply(draft: Draft, changes: DataFrame, desk: Desk) -> None:
-    draft.upsert(TICKET_ARCHIVE, latest_per_key(changes.drop("attachments"), ["ticket_id"], ["snapshot_id"]), ["ticket_id"])
+    last_changes = latest_per_key(changes.drop("attachments"), ["ticket_id"], ["snapshot_id"])
+    draft.upsert(TICKET_ARCHIVE, last_changes, ["ticket_id"])
     draft.append(OUTBOX, update_mails(changes, desk))
     draft.append(MAIL_ATTACHMENTS, changes.select("ticket_id", "snapshot_id", F.inline("attachments")))

@@ -24,26 +24,29 @@ def suggest_assignees(issues: DataFrame, first_day: date, least_lift: float = 0.
     `1 / least_lift` analysts. The greatest sum of squared lifts wins; without any, the busiest analyst does.
     """
     words = F.regexp_extract_all(F.lower(F.concat_ws(" ", "summary", "details")), F.lit(r"\p{L}+"), 0)
-    tickets = materialize(
-        current(issues, ["created", "assignee", "summary", "details"]).select(
-            "ticket_id", "assignee", DateSpan(first_day).holds(F.col("created")).alias("recent"), F.array_distinct(words).alias("words")
-        )
-    )
-    recent, earlier = tickets.where("recent"), tickets.where(~F.col("recent")).dropna(subset="assignee")
-    workloads = earlier.groupBy("assignee").agg((F.count("*") / earlier.count()).alias("share"))
-    pairs = earlier.select("assignee", F.explode("words").alias("word")).groupBy("word", "assignee").count()
-    lifts = (
-        join_lookup(pairs, pairs.groupBy("word").agg(F.sum("count").alias("uses")), "word")
-        .transform(join_lookup, workloads, "assignee")
-        .select("word", "assignee", ((F.col("count") - F.col("uses") * F.col("share")) / (F.col("uses") + _PRIOR_TICKETS)).alias("lift"))
-        .where(F.col("lift") >= least_lift)
-    )
+    tickets = current(issues, ["created", "assignee", "summary", "details"])
+    tickets = materialize(tickets.select("ticket_id", "created", "assignee", F.array_distinct(words).alias("words")))
+    is_recent = DateSpan(first_day).holds(F.col("created"))
+    recent, earlier = tickets.where(is_recent), tickets.where(~is_recent).dropna(subset="assignee")
     best = (
-        join_lookup(recent.select("ticket_id", F.explode("words").alias("word")), lifts, "word")
+        recent.select("ticket_id", F.explode("words").alias("word"))
+        .transform(join_lookup, _word_lifts(earlier).where(F.col("lift") >= least_lift), "word")
         .groupBy("ticket_id", "assignee")
         .agg(F.sum((F.col("lift") ** 2).cast("decimal(8,7)")).alias("evidence"))
         .groupBy("ticket_id")
         .agg(F.max_by("assignee", F.struct("evidence", "assignee")).alias("best"))
     )
-    busiest = workloads.agg(F.max_by("assignee", F.struct("share", "assignee"))).scalar()
-    return recent.join(best, "ticket_id", "left").select("ticket_id", "assignee", F.coalesce("best", busiest).alias("suggested"))
+    busiest = earlier.groupBy("assignee").count().agg(F.max_by("assignee", F.struct("count", "assignee")))
+    suggested = F.coalesce("best", busiest.scalar()).alias("suggested")
+    return recent.join(best, "ticket_id", "left").select("ticket_id", "assignee", suggested)
+
+
+def _word_lifts(tickets: DataFrame) -> DataFrame:
+    workloads = tickets.groupBy("assignee").agg((F.count("*") / tickets.count()).alias("share"))
+    pairs = tickets.select("assignee", F.explode("words").alias("word")).groupBy("word", "assignee").count()
+    lift = (F.col("count") - F.col("uses") * F.col("share")) / (F.col("uses") + _PRIOR_TICKETS)
+    return (
+        join_lookup(pairs, pairs.groupBy("word").agg(F.sum("count").alias("uses")), "word")
+        .transform(join_lookup, workloads, "assignee")
+        .select("word", "assignee", lift.alias("lift"))
+    )

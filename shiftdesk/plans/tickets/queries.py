@@ -56,7 +56,8 @@ def ticket_changes(spark: SparkSession, folder: str) -> DataFrame:
 def ticket_update_mails(spark: SparkSession, folder: str) -> DataFrame:
     """The update mail, with the names of its attachments, for the customer of each changed ticket."""
     source = FileSource(spark, folder)
-    mails = sync.update_mails(sync.changed_tickets(source["ticket_archive"], current(source["issues"], sync.SYNCED_FIELDS)))
+    changes = sync.changed_tickets(source["ticket_archive"], current(source["issues"], sync.SYNCED_FIELDS))
+    mails = sync.update_mails(changes)
     return mails.select(F.col("source_id").alias("ticket_id"), "recipient", "cc", "subject", "body", "attachments")
 
 

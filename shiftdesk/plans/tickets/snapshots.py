@@ -55,15 +55,20 @@ def _local_date(time: Column) -> Column:
 
 def _digest(comments: Column, desk: Desk) -> Column:
     """One line per comment. Words that the desk's bot only relayed for the customer lose the bot's name."""
-    lines = F.transform(comments, lambda comment: F.concat(printed(comment.author), F.lit(": "), comment.body, F.lit("\n")))
-    return F.replace(F.array_join(lines, ""), F.lit(f"{desk.bot_account}: {desk.relay_phrase}"), F.lit(desk.relay_phrase))
+    lines = F.transform(comments, lambda each: F.concat(printed(each.author), F.lit(": "), each.body, F.lit("\n")))
+    relayed = f"{desk.bot_account}: {desk.relay_phrase}"
+    return F.replace(F.array_join(lines, ""), F.lit(relayed), F.lit(desk.relay_phrase))
 
 
 def _mentioned(attachments: Column, comments: Column) -> Column:
     """The attachments, numbered from 1, whose name is all that some comment says."""
-    numbered = F.transform(
-        F.coalesce(attachments, F.array()),
-        lambda file, at: F.struct((at + 1).alias("attachment_no"), file.filename.alias("filename"), file.content.alias("content")),
-    )
-    mentions = F.transform(comments.body, strip_markup)
-    return F.filter(numbered, lambda file: F.array_contains(mentions, file.filename))
+
+    def numbered(file: Column, at: Column) -> Column:
+        return F.struct((at + 1).alias("attachment_no"), file.filename.alias("filename"), file.content.alias("content"))
+
+    def named_by(mentions: Column) -> Column:
+        return F.filter(F.transform(attachments, numbered), lambda file: F.array_contains(mentions, file.filename))
+
+    # Passing the mentions through a one-element array has them worked out once, not once per attachment.
+    mentioned = F.transform(F.array(F.transform(comments.body, strip_markup)), named_by)[0]
+    return F.when(F.array_size(attachments) > 0, mentioned).otherwise(F.array())

@@ -15,5 +15,6 @@ SELECT ticket_id, customer AS recipient, 'reports@desk.example' AS cc, summary A
        coalesce(filenames, []) AS attachments
 FROM ticket_changes
 JOIN current_issues i USING (ticket_id)
-LEFT JOIN (SELECT ticket_id, list(filename ORDER BY attachment_no) AS filenames FROM referenced_attachments GROUP BY ALL)
-    USING (ticket_id)
+LEFT JOIN (
+    SELECT ticket_id, list(filename ORDER BY attachment_no) AS filenames FROM referenced_attachments GROUP BY ALL
+) USING (ticket_id)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftdesk.functions.numbers import or_zero
@@ -12,7 +12,7 @@ from shiftdesk.functions.text import render_record
 from shiftdesk.operators.joins import join_lookup
 from shiftdesk.operators.ordered import in_ranges, running, with_neighbour
 from shiftdesk.plans.tickets.archive import is_open, open_tickets
-from shiftdesk.plans.tickets.snapshots import ISSUE_FIELDS, current, flatten
+from shiftdesk.plans.tickets.snapshots import ISSUE_FIELDS, SNAPSHOT_ORDER, current, flatten
 from shiftdesk.session import materialize
 from shiftdesk.settings import DESK, Desk
 from shiftdesk.sinks.outbox import mail_notices
@@ -30,7 +30,7 @@ def changed_tickets(
 
     Adds the archived `customer`, and a flag such as `comments_changed` for each watched column.
     """
-    differs = {name: ~F.col("stored")[name].eqNullSafe(F.col(name)) for name in watched}
+    flags = (F.bool_or(~F.col("stored")[name].eqNullSafe(F.col(name))).alias(f"{name}_changed") for name in watched)
     stored_states = (
         open_tickets(archive, desk.closed_to_sync)
         .groupBy("ticket_id", F.struct(*watched).alias("stored"))
@@ -40,7 +40,7 @@ def changed_tickets(
         join_lookup(stored_states, tickets.select("ticket_id", *watched), "ticket_id")
         .where(F.col("stored") != F.struct(*watched))
         .groupBy("ticket_id")
-        .agg(F.min("customer").alias("customer"), *(F.bool_or(differs[name]).alias(f"{name}_changed") for name in watched))
+        .agg(F.min("customer").alias("customer"), *flags)
         .join(tickets, "ticket_id")
     )
 
@@ -53,31 +53,38 @@ def successive_changes(archive: DataFrame, issues: DataFrame, last_fetched: Data
     first snapshot is compared with the archive, and each other with the one before; no ticket is replayed row by
     row. Changes after the first that closes a ticket are dropped.
     """
-    tracked = (
-        open_tickets(archive, desk.closed_to_sync)
-        .groupBy("ticket_id")
-        .agg(F.min("customer").alias("customer"))
-        .join(last_fetched.withColumnRenamed("fetched_at", "known_fetch"), "ticket_id", "left")
+    customer, snapshots = F.col("customer"), flatten(issues, desk)
+    tracked = open_tickets(archive, desk.closed_to_sync).groupBy("ticket_id").agg(F.min(customer).alias("customer"))
+    tracked = tracked.join(last_fetched.withColumnRenamed("fetched_at", "known_fetch"), "ticket_id", "left")
+    states = snapshots.select("ticket_id", *SNAPSHOT_ORDER, "status", F.struct(*WATCHED).alias("state"))
+    steps = _fresh_steps(join_lookup(states, tracked, "ticket_id"))
+
+    is_first = F.col("previous").isNull()
+    changed_at_once = changed_tickets(archive, steps.where(is_first).select("ticket_id", "state.*"), desk).select(
+        "ticket_id", F.lit(True).alias("at_once"), customer.alias("first_told")
     )
-    snapshots = join_lookup(flatten(issues, desk).select("ticket_id", "fetched_at", *SYNCED_FIELDS), tracked, "ticket_id")
-    snapshots, by_arrival = in_ranges(snapshots, ["ticket_id"], ["snapshot_id"])
-    fresh = materialize(
-        running(snapshots, by_arrival, newest=(F.max, F.greatest("fetched_at", "known_fetch")))
-        .where(F.col("fetched_at") == F.col("newest"))
-        .withColumn("state", F.struct(*WATCHED))
+    changes = (
+        join_lookup(steps, changed_at_once, "ticket_id", "left")
+        .where(F.when(is_first, F.col("at_once")).otherwise(F.col("state") != F.col("previous.state")))
+        .withColumn("customer", F.when(F.col("at_once"), F.col("first_told")).otherwise(customer))
     )
-    steps = materialize(with_neighbour(fresh, by_arrival, "previous", ["state"]))
-    columns = ["ticket_id", "fetched_at", *SYNCED_FIELDS, "customer"]
-    first_changes = changed_tickets(archive, steps.where(F.col("previous").isNull()).drop("customer"), desk)
-    changes = first_changes.select(*columns).union(steps.where(F.col("state") != F.col("previous.state")).select(*columns))
-    closings = changes.where(~is_open(desk.closed_to_sync)).groupBy("ticket_id").agg(F.min("snapshot_id").alias("closing"))
+    closings = changes.where(~is_open(desk.closed_to_sync)).groupBy("ticket_id").agg(F.min("snapshot_id").alias("last"))
     return (
         join_lookup(changes, closings, "ticket_id", "left")
-        .where(F.col("closing").isNull() | (F.col("snapshot_id") <= F.col("closing")))
-        .drop("closing")
+        .where(F.col("last").isNull() | (F.col("snapshot_id") <= F.col("last")))
+        .select("snapshot_id", customer)
+        .join(snapshots.select("ticket_id", "fetched_at", *SYNCED_FIELDS), "snapshot_id")
     )
 
 
+def _fresh_steps(states: DataFrame) -> DataFrame:
+    """The snapshots that nothing newer came before, each with the `previous` such one."""
+    states, by_arrival = in_ranges(states, ["ticket_id"], ["snapshot_id"])
+    dated = running(states, by_arrival, newest=(F.max, F.greatest("fetched_at", "known_fetch")))
+    fresh = materialize(dated.where(F.col("fetched_at") == F.col("newest")))
+    return materialize(with_neighbour(fresh, by_arrival, "previous", ["state"]))
+
+
 def update_mails(changes: DataFrame, desk: Desk = DESK) -> DataFrame:
     """One outbox row per change, telling the customer the ticket's whole state."""
     fields = {"ID": F.col("ticket_id")} | {name: F.col(name) for name in (*ISSUE_FIELDS, "customer", "comments")}

@@ -54,7 +54,7 @@ def staff_utilisation(staff_time: DataFrame) -> DataFrame:
 
 
 def site_productivity(service_kpis: DataFrame, staff_time: DataFrame) -> DataFrame:
-    """Calls handled and hours paid per site and day, with their ratio over those of the last seven days that have both."""
+    """Calls handled and hours paid per site and day, and their ratio over the past week's days that have both."""
     week = Window.partitionBy("site").orderBy(F.unix_date("date")).rangeBetween(-6, 0)
     complete = F.col("handled").isNotNull() & F.col("paid_hours").isNotNull()
     calls, hours = (F.sum(F.when(complete, F.col(name))).over(week) for name in ("handled", "paid_hours"))

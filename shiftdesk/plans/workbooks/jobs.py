@@ -27,7 +27,7 @@ from shiftdesk.session import materialize
 from shiftdesk.settings import DESK, Desk
 from shiftdesk.sinks.attachments import save_files
 from shiftdesk.sinks.table import Table
-from shiftdesk.sinks.warehouse import Draft, Warehouse
+from shiftdesk.sinks.warehouse import Draft, Version, Warehouse
 from shiftdesk.sources.schemas import SCHEMAS
 from shiftdesk.sources.workbooks import scan_workbooks
 
@@ -46,9 +46,7 @@ def layout_table(layout: Layout) -> Table:
     return Table(layout.name, ", ".join(columns), dated_by=DATE_HEADER, period="month")
 
 
-def loaded_rows(
-    tables: Warehouse | Draft, layouts: Sequence[Layout] = TEMPLATE.layouts, span: DateSpan = ALL_DATES
-) -> DataFrame:
+def loaded_rows(tables: Version, layouts: Sequence[Layout] = TEMPLATE.layouts, span: DateSpan = ALL_DATES) -> DataFrame:
     """The stored rows of several layouts together, with their keys and measures as arrays."""
     stored = (from_named_columns(tables.read(layout_table(layout), span), layout) for layout in layouts)
     return reduce(DataFrame.union, stored)
@@ -73,7 +71,8 @@ def save_attached_workbooks(messages: DataFrame, folder: str, warehouse: Warehou
     workbooks, empty = attached_workbooks(messages, desk), or_zero(F.length("content")) == 0
     save_files(workbooks.where(~empty), folder)
     with warehouse.update() as draft:
-        _set_aside(draft, workbooks.where(empty).withColumns({"file_path": F.col("name"), "problem": F.lit("empty_file")}))
+        unsaved = workbooks.where(empty).withColumnRenamed("name", "file_path")
+        _set_aside(draft, unsaved.withColumn("problem", F.lit("empty_file")))
 
 
 def readable_rows(draft: Draft, scanned: DataFrame) -> DataFrame:
@@ -99,6 +98,9 @@ def merge_sheets(
         .where(F.col("layout").isin([layout.name for layout in layouts]))
         .select(*PACKED, "verdict", F.when(faulty, F.col("cells")).alias("cells"))
     )
+    bad_rows = judged.where(faulty).withColumnRenamed("verdict", "problem")
+    _set_aside(draft, bad_rows, _rejected_sheets(sheet_rows, template))
+
     loadable = loadable_rows(judged, template)
     span = span_of(loadable, "date")
     addresses = loadable.drop("sheet").union(loaded_rows(draft, layouts, span))
@@ -110,7 +112,6 @@ def merge_sheets(
 
     for layout in layouts:
         draft.rewrite(layout_table(layout), partial(merged, layout=layout), span)
-    _set_aside(draft, judged.where(faulty).withColumnRenamed("verdict", "problem"), _rejected_sheets(sheet_rows, template))
 
 
 def _rejected_sheets(sheet_rows: DataFrame, template: Template) -> DataFrame:

@@ -26,7 +26,7 @@ def workbook_folder_load(spark: SparkSession, folder: str) -> DataFrame:
     """Both target tables after all mailed workbooks have been saved to a folder and loaded from it."""
     warehouse = Warehouse.scratch(spark)
     jobs.load_folder(_saved_workbooks(folder, warehouse), warehouse)
-    return by_attachment(jobs.loaded_rows(warehouse))
+    return by_attachment(jobs.loaded_rows(warehouse.latest()))
 
 
 def service_kpis_load(spark: SparkSession, folder: str) -> DataFrame:

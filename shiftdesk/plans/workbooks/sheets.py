@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shiftdesk.functions.clock import parse_sheet_date
 from shiftdesk.functions.numbers import parse_number
 from shiftdesk.operators.joins import join_lookup
+from shiftdesk.operators.relational import with_columns_once
 from shiftdesk.plans.workbooks.template import DATE_HEADER, SITE_HEADER, TEMPLATE, Layout, Template
 
 SHEET = ["file_path", "sheet_name"]
@@ -70,25 +71,23 @@ def judged_rows(sheet_rows: DataFrame, template: Template = TEMPLATE) -> DataFra
             F.array_position("header", DATE_HEADER).cast("int").alias("date_at"),
         )
     )
-    cells = {
-        "scope_keys": F.transform("keys_at", cell),
-        "date_cell": cell(F.col("date_at")),
-        "measure_cells": F.transform("measures_at", cell),
-    }
-    unparsed = F.filter("measure_cells", lambda text: text.isNotNull() & parse_number(text).isNull())
+    labels = {"scope_keys": F.transform("keys_at", cell), "date": parse_sheet_date(F.col("date_cell"))}
+    unparsed = F.zip_with("measure_cells", "measures", lambda text, number: F.when(number.isNull(), text))
     return (
         join_lookup(sheet_rows, headers, SHEET)
         .where(F.col("row_no") > F.col("header_row"))
-        .withColumns(cells)
-        .withColumns({"date": parse_sheet_date(F.col("date_cell")), "measures": F.transform("measure_cells", parse_number)})
-        .select(*PACKED, _verdict(template).alias("verdict"), F.array_size(unparsed).alias("bad_measures"), "cells")
+        .withColumns({"date_cell": cell(F.col("date_at")), "measure_cells": F.transform("measures_at", cell)})
+        .transform(with_columns_once, **labels)
+        .withColumns({"measures": F.transform("measure_cells", parse_number), "verdict": _verdict(template)})
+        .select(*PACKED, "verdict", F.array_size(F.array_compact(unparsed)).alias("bad_measures"), "cells")
     )
 
 
 def loadable_rows(judged: DataFrame, template: Template = TEMPLATE) -> DataFrame:
     """The rows that are fit to load, each with a `sheet` value that sorts in the order of loading."""
     position = F.array_position(_texts(template.sheets), F.col("sheet_name")).alias("position")
-    return judged.where(F.col("verdict") == "ok").select(*PACKED, F.struct("file_path", position, "sheet_name").alias("sheet"))
+    sheet = F.struct("file_path", position, "sheet_name")
+    return judged.where(F.col("verdict") == "ok").select(*PACKED, sheet.alias("sheet"))
 
 
 def key_value(key: str, template: Template = TEMPLATE) -> Column:
@@ -100,10 +99,9 @@ def key_value(key: str, template: Template = TEMPLATE) -> Column:
 
 def to_named_columns(rows: DataFrame, layout: Layout) -> DataFrame:
     """The rows of one layout, with a column for each header."""
-    values = {DATE_HEADER: F.col("date")}
-    values |= {name: F.col("scope_keys")[at] for at, name in enumerate(layout.keys)}
+    values = {name: F.col("scope_keys")[at] for at, name in enumerate(layout.keys)}
     values |= {name: F.col("measures")[at] for at, name in enumerate(layout.measures)}
-    return rows.where(F.col("layout") == layout.name).select(*ORIGIN, *(values[name].alias(name) for name in layout.headers))
+    return rows.where(F.col("layout") == layout.name).withColumns(values).select(*ORIGIN, *layout.headers)
 
 
 def from_named_columns(rows: DataFrame, layout: Layout) -> DataFrame:

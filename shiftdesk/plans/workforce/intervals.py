@@ -2,22 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftdesk.functions.numbers import or_zero, safe_ratio
-from shiftdesk.plans.workforce.star import LOCAL_TIME, SKILL, Star
+from shiftdesk.plans.workforce.star import ACTUAL_MEASURES, LOCAL_TIME, NAMED_SLOT, SKILL, Star
 
 AS_WORKED_SCENARIO = 2
 PLAN_SCENARIO = 3
+# The staff minutes that count as one head. The mart has always used one divisor for worked and one for planned time.
+WORKED_MINUTES_PER_HEAD = 15
+PLANNED_MINUTES_PER_HEAD = 30
 
-ACTUAL_MEASURES = ["answered", "abandoned", "answered_in_target", "talk_s", "after_call_s"]
+_SECONDS = ("talk_s", "after_call_s")
+_PLANNED_HEADS = ("required", "required_with_shrinkage", "scheduled")
+
+
+def is_forecast() -> Column:
+    """Whether a plan fact is the forecast of calls."""
+    return (F.col("kind") == "workload") & (F.col("scenario") == PLAN_SCENARIO)
+
+
+def is_staffing(*scenarios: int) -> Column:
+    """Whether a plan fact gives staff minutes in one of the scenarios; by default, as worked or as planned."""
+    return (F.col("kind") == "staffing") & F.col("scenario").isin(*(scenarios or (AS_WORKED_SCENARIO, PLAN_SCENARIO)))
 
 
 def queue_actuals(star: Star) -> DataFrame:
     """Calls and handling time per half-hour and skill. Unknown counts stay null; unknown seconds are 0."""
-    seconds = {name: or_zero(name) for name in ("talk_s", "after_call_s")}
-    return star.call_totals().withColumns(seconds).select(*LOCAL_TIME, *SKILL, *ACTUAL_MEASURES)
+    totals = star.call_totals().withColumns({name: or_zero(name) for name in _SECONDS})
+    return totals.select(*LOCAL_TIME, *SKILL, *ACTUAL_MEASURES)
 
 
 def service_level(star: Star) -> DataFrame:
@@ -26,32 +40,33 @@ def service_level(star: Star) -> DataFrame:
     return star.call_totals().select(*LOCAL_TIME, *SKILL, "offered", "answered_in_target", level)
 
 
-def forecast_workload(star: Star, scenario: int = PLAN_SCENARIO) -> DataFrame:
+def forecast_workload(star: Star) -> DataFrame:
     """Forecast calls, and forecast seconds per call, for each half-hour and skill name."""
-    wanted = (F.col("kind") == "workload") & (F.col("scenario") == scenario)
-    sums = star.plan_totals(wanted, {name: F.col(name) for name in ("calls", "talk_s", "after_call_s")})
-    return sums.select(
-        *LOCAL_TIME,
-        "skill_name",
-        "calls",
-        safe_ratio("talk_s", "calls").alias("talk_s_per_call"),
-        safe_ratio("after_call_s", "calls").alias("after_call_s_per_call"),
-    )
+    return _plan(star, is_forecast()).select(*NAMED_SLOT, "calls", "talk_s_per_call", "after_call_s_per_call")
+
+
+def staffing_levels(star: Star) -> DataFrame:
+    """Staff on shift, required and scheduled for each half-hour and skill name."""
+    return _plan(star, is_staffing()).select(*NAMED_SLOT, "on_shift", *_PLANNED_HEADS)
 
 
-def staffing_levels(star: Star, worked_minutes_per_head: int = 15, planned_minutes_per_head: int = 30) -> DataFrame:
-    """Staff on shift, required and scheduled for each half-hour and skill name, from one scan of the plan.
+def whole_plan(star: Star) -> DataFrame:
+    """`forecast_workload` and `staffing_levels` side by side, from one scan; null where one has no row."""
+    return _plan(star, is_forecast() | is_staffing())
 
-    The mart has always turned worked and planned minutes into heads by different divisors.
-    """
-    worked, planned = F.col("scenario") == AS_WORKED_SCENARIO, F.col("scenario") == PLAN_SCENARIO
-    planned_heads = ("required", "required_with_shrinkage", "scheduled")
-    minutes = star.plan_totals(
-        (F.col("kind") == "staffing") & (worked | planned),
-        {"on_shift": F.when(worked, F.col("scheduled_m"))}
-        | {name: F.when(planned, F.col(f"{name}_m")) for name in planned_heads},
+
+def _plan(star: Star, wanted: Column) -> DataFrame:
+    forecast, planned = is_forecast(), is_staffing(PLAN_SCENARIO)
+    sums = star.plan_totals(
+        wanted,
+        {"forecasts": F.when(forecast, 1), "on_shift": F.when(is_staffing(AS_WORKED_SCENARIO), F.col("scheduled_m"))}
+        | {name: F.when(forecast, F.col(name)) for name in ("calls", *_SECONDS)}
+        | {name: F.when(planned, F.col(f"{name}_m")) for name in _PLANNED_HEADS},
     )
-    return minutes.withColumns(
-        {"on_shift": F.col("on_shift") / worked_minutes_per_head}
-        | {name: F.col(name) / planned_minutes_per_head for name in planned_heads}
+    return sums.select(
+        *NAMED_SLOT,
+        "calls",
+        *(F.when(F.col("forecasts") > 0, safe_ratio(name, "calls")).alias(f"{name}_per_call") for name in _SECONDS),
+        (F.col("on_shift") / WORKED_MINUTES_PER_HEAD).alias("on_shift"),
+        *((F.col(name) / PLANNED_MINUTES_PER_HEAD).alias(name) for name in _PLANNED_HEADS),
     )

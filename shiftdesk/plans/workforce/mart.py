@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shiftdesk.operators.joins import join_lookup
 from shiftdesk.operators.relational import spread
-from shiftdesk.plans.workforce.intervals import forecast_workload, queue_actuals, staffing_levels
+from shiftdesk.plans.workforce.intervals import forecast_workload, queue_actuals, staffing_levels, whole_plan
 from shiftdesk.plans.workforce.star import MART_IDS, NAMED_SLOT, Star
 
 _LABEL_LENGTH = len("09:30")
@@ -64,8 +64,7 @@ def interval_mart(star: Star, regions: Sequence[int] | None = None, *, uncross_a
     }
     return (
         placed_actuals(grid, regions)
-        .join(forecast_workload(grid), NAMED_SLOT, "left")
-        .join(staffing_levels(grid), NAMED_SLOT, "left")
+        .join(whole_plan(grid), NAMED_SLOT, "left")
         .select(*MART_IDS, *(value.alias(name) for name, value in columns.items()))
     )
 
@@ -88,20 +87,14 @@ def align_on_spine(star: Star) -> DataFrame:
 
     A row that lies off the grid stays too, by itself: it is never merged with another such row.
     """
-    results = {
-        "actuals": (queue_actuals(star), ["skill_id", "answered"]),
-        "forecast": (forecast_workload(star).withColumnRenamed("calls", "forecast_calls"), ["forecast_calls"]),
-        "staffing": (staffing_levels(star), ["on_shift", "required"]),
-    }
-    cells = calendar_spine(star).withColumn("on_spine", F.lit(True))
-    for name, (rows, columns) in results.items():
-        cells = cells.join(rows.select(*NAMED_SLOT, F.struct(*columns).alias(name)), NAMED_SLOT, "full")
-
-    present = F.array_compact(F.array(*(F.when(F.col(name).isNotNull(), name) for name in results)))
-    shown = F.explode(F.when(F.col("on_spine"), F.array(F.lit("all"))).otherwise(present))
-    values = (
-        F.when(F.col("shown").isin("all", name), F.col(name)[column]).alias(column)
-        for name, (_, columns) in results.items()
-        for column in columns
+    grid, outside = star.on_grid(), star.off_grid()
+    rows = (
+        calendar_spine(star)
+        .join(queue_actuals(grid), NAMED_SLOT, "left")
+        .join(whole_plan(grid), NAMED_SLOT, "left")
+        .withColumn("on_spine", F.lit(True))
     )
-    return cells.withColumn("shown", shown).select(*NAMED_SLOT, (F.col("shown") == "all").alias("on_spine"), *values)
+    for strays in (queue_actuals(outside), forecast_workload(outside), staffing_levels(outside)):
+        rows = rows.unionByName(strays.withColumn("on_spine", F.lit(False)), allowMissingColumns=True)
+    forecast_calls = F.col("calls").alias("forecast_calls")
+    return rows.select(*NAMED_SLOT, "on_spine", "skill_id", "answered", forecast_calls, "on_shift", "required")

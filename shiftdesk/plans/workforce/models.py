@@ -8,14 +8,14 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftdesk.dates import DateSpan
-from shiftdesk.functions.numbers import total
+from shiftdesk.functions.numbers import or_zero
 from shiftdesk.operators.joins import join_lookup
 from shiftdesk.operators.learning import SEED, tree_features, with_prediction
-from shiftdesk.plans.workforce.intervals import forecast_workload, staffing_levels
+from shiftdesk.plans.workforce.intervals import whole_plan
 from shiftdesk.plans.workforce.star import LOCAL_TIME, NAMED_SLOT, SKILL, Star
 from shiftdesk.session import materialize
 
@@ -26,31 +26,36 @@ _PRIOR_CALLS = 20
 def forecast_calls(star: Star, first_day: date, days: int = 7, least_history: int = 14) -> DataFrame:
     """Offered calls per skill and half-hour for the days from `first_day`, learned from earlier days only.
 
-    The forecast is the half-hour's typical level times the skill's factor for that weekday. The factor is pooled
-    over the whole day, and the level is a median, so neither follows a single spike. Beside it stand the plain
-    mean of the past, as a `baseline`, and the `actual` figure where there is one.
+    The forecast is the half-hour's level times the skill's factor for that weekday. The factor is pooled over the
+    whole day, which keeps it steady on a few weeks of history. Beside the forecast stand the plain mean of the
+    past, as a `baseline`, and the `actual` figure where there is one.
     """
     series = [*SKILL, "interval_name"]
     first, last = DateSpan(first_day, first_day + timedelta(days=days - 1)).bounds()
     known = materialize(star.without_day_level().call_totals().select(*series, "local_date", "offered").dropna())
     same_series, same_weekday = Window.partitionBy(*series), Window.partitionBy(*SKILL, "weekday")
-    came, usual = (F.sum(F.greatest(name, F.lit(0))).over(same_weekday) + _PRIOR_CALLS for name in ("offered", "baseline"))
+
+    def pooled(calls: Column) -> Column:
+        return F.greatest(F.sum(calls).over(same_weekday), F.lit(0)) + _PRIOR_CALLS
+
     history = (
         known.where(F.col("local_date") < first)
+        .groupBy(*series, F.weekday("local_date").alias("weekday"))
+        .agg(F.sum("offered").alias("calls"), F.count("*").alias("days"))
         .repartition(*SKILL)
-        .withColumns({"baseline": F.avg("offered").over(same_series), "rows": F.count("*").over(same_series)})
-        .where(F.col("rows") >= least_history)
-        .withColumn("weekday", F.weekday("local_date"))
-        .withColumn("factor", came / usual)
+        .withColumn("all_days", F.sum("days").over(same_series))
+        .withColumn("baseline", F.sum("calls").over(same_series) / F.col("all_days"))
+        .where(F.col("all_days") >= least_history)
+        .withColumn("factor", pooled(F.col("calls")) / pooled(F.col("baseline") * F.col("days")))
     )
     predicted = F.greatest(F.col("level") * F.coalesce("factor", F.lit(1.0)), F.lit(0.0))
     return (
         history.groupBy(*series, "baseline")
-        .agg(F.median(F.col("offered") / F.col("factor")).alias("level"))
+        .agg((F.sum("calls") / F.sum(F.col("factor") * F.col("days"))).alias("level"))
         .withColumn("local_date", F.explode(F.sequence(first, last)))
         .withColumn("weekday", F.weekday("local_date"))
         .join(history.select(*SKILL, "weekday", "factor").distinct(), [*SKILL, "weekday"], "left")
-        .join(known, [*series, "local_date"], "left")
+        .join(known.where(F.col("local_date").between(first, last)), [*series, "local_date"], "left")
         .select(*series, "local_date", "baseline", F.col("offered").alias("actual"), predicted.alias("predicted"))
     )
 
@@ -63,21 +68,21 @@ def predict_abandon_rates(star: Star, first_day: date) -> DataFrame:
     intraday = star.without_day_level()
     offered, forecast, on_shift = F.col("offered"), F.col("calls"), F.col("on_shift")
     handle_s = F.col("talk_s_per_call") + F.col("after_call_s_per_call")
-    features = tree_features(
-        forecast * handle_s / on_shift, offered * handle_s / on_shift, F.col("required") / on_shift, offered / forecast, on_shift
-    )
+    per_head = (load / on_shift for load in (forecast * handle_s, offered * handle_s, F.col("required")))
+    features = tree_features(*per_head, offered / forecast, on_shift)
     slots = materialize(
         intraday.call_totals()
-        .join(forecast_workload(intraday), NAMED_SLOT)
-        .join(staffing_levels(intraday), NAMED_SLOT)
+        .join(whole_plan(intraday), NAMED_SLOT)
         .where((offered > 0) & F.col("abandoned").isNotNull() & (forecast > 0) & (on_shift > 0))
-        .select(*SKILL, *LOCAL_TIME, offered, (F.col("abandoned") / offered).alias("actual"), features.alias("features"))
+        .select(*SKILL, *LOCAL_TIME, offered, (F.col("abandoned") / offered).alias("actual"), features)
     )
     held_out = DateSpan(first_day).holds(F.col("local_date"))
-    training = slots.where(~held_out).withColumn("label", F.greatest(F.least("actual", F.lit(1.0)), F.lit(0.0)))
     tree = DecisionTreeRegressor(weightCol="offered", maxDepth=7, maxBins=64, minInstancesPerNode=30, seed=SEED)
-    predicted = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(1.0)).alias("predicted")
-    return with_prediction(slots.where(held_out), tree, training).select(*SKILL, *LOCAL_TIME, offered, "actual", predicted)
+    return (
+        with_prediction(slots.where(held_out), tree, slots.where(~held_out).withColumn("label", _as_share("actual")))
+        .withColumn("predicted", _as_share("prediction"))
+        .drop("features", "prediction")
+    )
 
 
 def cluster_profiles(star: Star, clusters: int = 6) -> DataFrame:
@@ -85,26 +90,33 @@ def cluster_profiles(star: Star, clusters: int = 6) -> DataFrame:
 
     `distance` is how far a skill's profile lies from the mean profile of its cluster.
     """
-    intraday, calls = star.without_day_level(), F.col("calls")
-    intervals = intraday.calendar.agg(F.sort_array(F.collect_set("interval_name"))).scalar()
-    shares = F.transform("intervals", lambda name: F.coalesce(F.try_element_at("day", name), F.lit(0)) / F.col("offered"))
-    profiles = materialize(
+    profiles = materialize(_daily_profiles(star)).withColumn("features", array_to_vector(F.col("profile")))
+    members = with_prediction(profiles, KMeans(k=clusters, seed=SEED), profiles)
+    centres = members.groupBy("prediction").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("centre"))
+    squares = F.zip_with("profile", "centre", lambda own, mean: (own - mean) ** 2)
+    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))
+    return join_lookup(members, centres, "prediction").select(
+        "skill_id", "offered", "peak_interval", F.col("prediction").alias("cluster"), distance.alias("distance")
+    )
+
+
+def _daily_profiles(star: Star) -> DataFrame:
+    """Each skill's shares of calls as an array with one element for every interval of the day."""
+    intraday, calls = star.without_day_level(), or_zero("offered")
+    shares = F.transform("intervals", lambda name: or_zero(F.try_element_at("day", name)) / F.col("offered"))
+    return (
         intraday.call_totals(["interval_name"], ["skill_id"])
-        .withColumn("calls", F.coalesce("offered", F.lit(0)))
         .groupBy("skill_id")
         .agg(
-            total(calls).alias("offered"),
             F.min_by("interval_name", F.struct(-calls, "interval_name")).alias("peak_interval"),
             F.map_from_entries(F.collect_list(F.struct("interval_name", calls))).alias("day"),
+            F.sum(calls).alias("offered"),
         )
         .where(F.col("offered") > 0)
-        .withColumn("intervals", intervals)
+        .withColumn("intervals", intraday.calendar.agg(F.sort_array(F.collect_set("interval_name"))).scalar())
         .select("skill_id", "offered", "peak_interval", shares.alias("profile"))
-    ).withColumn("features", array_to_vector(F.col("profile")))
-    members = with_prediction(profiles, KMeans(k=clusters, seed=SEED), profiles).withColumnRenamed("prediction", "cluster")
-    centres = members.groupBy("cluster").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("centre"))
-    squares = F.zip_with("profile", "centre", lambda own, mean: (own - mean) ** 2)
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))
-    return join_lookup(members, centres, "cluster").select(
-        "skill_id", "offered", "peak_interval", "cluster", distance.alias("distance")
     )
+
+
+def _as_share(name: str) -> Column:
+    return F.least(F.greatest(name, F.lit(0.0)), F.lit(1.0))

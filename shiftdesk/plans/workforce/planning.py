@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from shiftdesk.functions.clock import HALF_HOUR_S, week_start
 from shiftdesk.functions.numbers import is_finite, total
 from shiftdesk.functions.queueing import erlang_staffing
-from shiftdesk.plans.workforce.intervals import AS_WORKED_SCENARIO, PLAN_SCENARIO, forecast_workload, staffing_levels
+from shiftdesk.plans.workforce.intervals import (
+    AS_WORKED_SCENARIO,
+    PLAN_SCENARIO,
+    forecast_workload,
+    is_staffing,
+    whole_plan,
+)
 from shiftdesk.plans.workforce.star import LOCAL_TIME, NAMED_SLOT, STORED_TIME, Star, slot_start
 
 
@@ -35,7 +41,7 @@ def understaffed_spells(star: Star) -> DataFrame:
     worked = F.sum(F.when(F.col("scenario") == AS_WORKED_SCENARIO, F.col("scheduled_m")))
     needed = F.sum(F.when(F.col("scenario") == PLAN_SCENARIO, F.col("required_m")))
     short_slots = (
-        star.plan_facts.where((F.col("kind") == "staffing") & F.col("scenario").isin(AS_WORKED_SCENARIO, PLAN_SCENARIO))
+        star.plan_facts.where(is_staffing())
         .join(star.in_slots().calendar, STORED_TIME)
         .groupBy("skill_id", "slot_no")
         .agg(worked.alias("worked"), needed.alias("needed"))
@@ -58,13 +64,12 @@ def understaffed_spells(star: Star) -> DataFrame:
 
 def required_agents(star: Star, target_level: float = 0.8, target_wait_s: float = 20) -> DataFrame:
     """The agents that each forecast half-hour needs by Erlang C, beside the number that the plan asks for."""
-    intraday = star.without_day_level()
     calls, handle_s = F.col("calls"), F.col("handle_s")
     return (
-        forecast_workload(intraday)
+        whole_plan(star.without_day_level())
+        .withColumnRenamed("required", "planned")
         .withColumn("handle_s", F.col("talk_s_per_call") + F.col("after_call_s_per_call"))
         .where((calls > 0) & is_finite(calls) & (handle_s > 0) & is_finite(handle_s))
-        .join(staffing_levels(intraday).withColumnRenamed("required", "planned"), NAMED_SLOT, "left")
         .withColumn("traffic", calls * handle_s / HALF_HOUR_S)
         .withColumn("erlang", erlang_staffing(F.col("traffic"), handle_s, target_level, target_wait_s))
         .select(*NAMED_SLOT, "traffic", "erlang.agents", F.col("erlang.level").alias("expected_level"), "planned")

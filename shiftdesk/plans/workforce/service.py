@@ -9,24 +9,31 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftdesk.functions.clock import is_weekend, week_start
-from shiftdesk.functions.numbers import safe_ratio, total
+from shiftdesk.functions.numbers import floor_div, safe_ratio, total
 from shiftdesk.plans.workforce.intervals import service_level
 from shiftdesk.plans.workforce.star import LOCAL_TIME, MART_IDS, SKILL, STORED_TIME, Star
 
 
 def daily_calls_by_zone(queue_facts: DataFrame, bridge: DataFrame) -> DataFrame:
-    """Each queue's calls per day of every zone's calendar. A half-hour that a clock change repeats counts once."""
+    """Each queue's calls per day of every zone's calendar. A half-hour that a clock change repeats counts once.
+
+    The intervals seen are kept as bits, 64 to a word, so facts shrink to days before the shuffle. A distinct count
+    would send every half-hour across it.
+    """
+    interval, day = F.col("local_interval").cast("long"), ["time_zone_code", "local_date", "queue_id"]
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(interval, 64).cast("int"))
+    figures = {
+        "fact_rows": F.count("*"),
+        "intervals": F.bit_count(F.bit_or(bit)),
+        "answered": total("answered"),
+        "abandoned": total("abandoned"),
+    }
     return (
-        queue_facts.groupBy("queue_id", *STORED_TIME)
-        .agg(F.count("*").alias("fact_rows"), total("answered").alias("answered"), total("abandoned").alias("abandoned"))
-        .join(bridge, STORED_TIME)
-        .groupBy("time_zone_code", "local_date", "queue_id")
-        .agg(
-            F.sum("fact_rows").alias("fact_rows"),
-            F.count_distinct("local_interval").alias("intervals"),
-            F.sum("answered").alias("answered"),
-            F.sum("abandoned").alias("abandoned"),
-        )
+        queue_facts.join(bridge, STORED_TIME)
+        .groupBy(*day, floor_div(interval, 64))
+        .agg(*(figure.alias(name) for name, figure in figures.items()))
+        .groupBy(*day)
+        .agg(*(F.sum(name).alias(name) for name in figures))
     )
 
 

@@ -8,7 +8,7 @@ WITH RECURSIVE loads AS (
     SELECT DISTINCT traffic, handle_s, 0::BIGINT, 1::DOUBLE, 0::DOUBLE FROM loads
     UNION ALL
     SELECT traffic, handle_s, n, b,
-           CASE WHEN n > traffic THEN 1 - n * b / (n - traffic * (1 - b)) * exp((traffic - n) * 20 / handle_s) ELSE 0 END
+           if(n > traffic, 1 - n * b / (n - traffic * (1 - b)) * exp((traffic - n) * 20 / handle_s), 0)
     FROM (SELECT *, agents + 1 AS n, traffic * blocking / (n + traffic * blocking) AS b FROM tried WHERE level < 0.8)
 )
 SELECT local_date, interval_name, skill_name, traffic, agents, level AS expected_level, required AS planned

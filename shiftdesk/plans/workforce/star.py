@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shiftdesk.dates import DateSpan
 from shiftdesk.functions.clock import HALF_HOUR_S, period_start
-from shiftdesk.operators.joins import join_lookup
+from shiftdesk.operators.joins import sum_over_links
 from shiftdesk.settings import HEAD_OFFICE_ZONE
 from shiftdesk.sources.tables import Source
 
@@ -19,14 +19,13 @@ LOCAL_TIME = ["local_date", "interval_name"]
 SKILL = ["skill_id", "skill_name"]
 NAMED_SLOT = [*LOCAL_TIME, "skill_name"]
 MART_IDS = ["region_id", "group_id", "target_skill_id"]
+ACTUAL_MEASURES = ["answered", "abandoned", "answered_in_target", "talk_s", "after_call_s"]
 
 HALF_HOURS_PER_DAY = 48
 # Higher interval numbers hold corrections to a whole day, which go by this name.
 LAST_GRID_INTERVAL = 1000
 DAY_LEVEL_INTERVAL = "Unassigned"
 
-_SUMMED_AS_STORED = ("answered", "abandoned", "answered_in_target", "talk_s", "after_call_s")
-
 
 @dataclass(frozen=True)
 class Star:
@@ -83,35 +82,16 @@ class Star:
     def call_totals(self, time: Sequence[str] = LOCAL_TIME, skill: Sequence[str] = SKILL) -> DataFrame:
         """Sums of the call measures per the given calendar and skill columns; null where no fact has a value.
 
-        A fact counts in full once for every row that links its queue to a mart skill. Facts are totalled per
-        queue, and repeated links counted, before the two meet, so a busy shared queue is not multiplied out.
+        A fact counts in full once for every row that links its queue to a mart skill.
         """
-        measures = {"offered": offered_calls()} | {name: F.col(name) for name in _SUMMED_AS_STORED}
-        per_queue = (
-            self.queue_facts.join(self.calendar, STORED_TIME)
-            .groupBy("queue_id", *time)
-            .agg(*(F.sum(value).alias(name) for name, value in measures.items()))
-        )
-        links = self.mart_skills().groupBy("queue_id", *skill).agg(F.count("*").alias("links"))
-        return (
-            join_lookup(per_queue, links, "queue_id")
-            .groupBy(*time, *skill)
-            .agg(*(F.sum(F.col(name) * F.col("links")).alias(name) for name in measures))
-        )
+        measures = {"offered": offered_calls()} | {name: F.col(name) for name in ACTUAL_MEASURES}
+        facts = self.queue_facts.join(self.calendar, STORED_TIME)
+        return sum_over_links(facts, self.mart_skills().select("queue_id", *skill), "queue_id", time, measures)
 
     def plan_totals(self, wanted: Column, measures: Mapping[str, Column]) -> DataFrame:
         """Sums over the wanted plan facts per local interval and skill name. Skills that share a name are pooled."""
-        per_skill = (
-            self.plan_facts.where(wanted)
-            .join(self.calendar, STORED_TIME)
-            .groupBy("skill_id", *LOCAL_TIME)
-            .agg(*(F.sum(value).alias(name) for name, value in measures.items()))
-        )
-        return (
-            join_lookup(per_skill, self.mart_skills().select(*SKILL).distinct(), "skill_id")
-            .groupBy(*NAMED_SLOT)
-            .agg(*(F.sum(name).alias(name) for name in measures))
-        )
+        facts = self.plan_facts.where(wanted).join(self.calendar, STORED_TIME)
+        return sum_over_links(facts, self.mart_skills().select(*SKILL).distinct(), "skill_id", LOCAL_TIME, measures)
 
 
 def zone_calendar(bridge: DataFrame, zone: str) -> DataFrame:

@@ -9,9 +9,12 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import Executor, Future, ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftdesk.dates import ALL_DATES, DateSpan, span_of
@@ -20,6 +23,8 @@ from shiftdesk.operators.relational import upsert_by_key, without_keys
 from shiftdesk.session import scratch_folder
 from shiftdesk.sinks.table import Table
 
+_VERSIONS = "_versions"
+
 
 class Warehouse:
     """The tables under one path. A table that was never written reads as empty."""
@@ -33,36 +38,37 @@ class Warehouse:
         """A new, empty warehouse in the session's shared folder."""
         return cls(spark, scratch_folder(spark, "warehouse"))
 
+    def latest(self) -> Version:
+        """All tables as they are published now."""
+        return Version(self)
+
     def read(self, table: Table, span: DateSpan = ALL_DATES) -> DataFrame:
         """The published rows of a table; of a dated table, those within `span`."""
-        return Draft(self).read(table, span)
-
-    def paths(self, table: Table) -> list[str]:
-        """The folders that hold a table's published rows, for readers other than Spark."""
-        return Draft(self).paths(table)
+        return self.latest().read(table, span)
 
     @contextmanager
     def update(self) -> Iterator[Draft]:
         """Collect changes to any number of tables, and publish them if the block ends without an error."""
-        draft = Draft(self)
-        yield draft
-        draft.publish()
+        with ThreadPoolExecutor() as writers:
+            draft = Draft(self, writers)
+            yield draft
+            draft.publish()
 
 
-class Draft:
-    """The latest version of a warehouse, plus changes that only this draft sees so far.
+class Version:
+    """The tables of a warehouse at one moment.
 
-    `marks` holds small positions, such as a stream's last batch, that are published together with the rows.
+    `marks` holds small positions, such as a stream's last batch, that were published together with the rows.
     """
 
     def __init__(self, warehouse: Warehouse):
         self._spark = warehouse.spark
         self._root = warehouse.root
-        versions = self._root.names("_versions")
-        latest = json.loads(self._root.read_text(f"_versions/{versions[-1]}")) if versions else {}
-        self._version: int = latest.get("version", 0) + 1
-        self._folders: dict[str, list[str]] = latest.get("folders", {})
+        versions = self._root.names(_VERSIONS)
+        latest = json.loads(self._root.read_text(f"{_VERSIONS}/{versions[-1]}")) if versions else {}
+        self.number: int = latest.get("number", 0)
         self.marks: dict[str, int | str] = latest.get("marks", {})
+        self._folders: dict[str, list[str]] = latest.get("folders", {})
 
     def read(self, table: Table, span: DateSpan = ALL_DATES) -> DataFrame:
         """A table's rows; of a dated table, those within `span`. Later changes don't affect the result."""
@@ -70,41 +76,60 @@ class Draft:
         return rows if span == ALL_DATES else rows.where(span.holds(rows[table.dated_by]))
 
     def paths(self, table: Table, span: DateSpan = ALL_DATES) -> list[str]:
-        """The folders of a table that may hold rows within `span`."""
-        folders = self._folders.get(table.name, [])
-        return [f"{self._root.path}/{folder}" for folder in folders if table.may_hold(folder, span)]
+        """The folders of a table that may hold rows within `span`, for readers other than Spark."""
+        return [f"{self._root.path}/{name}" for name in self._folders_of(table.name) if table.may_hold(name, span)]
+
+    def _folders_of(self, table_name: str) -> list[str]:
+        return self._folders.get(table_name, [])
+
+
+class Draft(Version):
+    """The latest version plus changes that nobody else sees yet.
+
+    Writes run in the background, side by side. Reading a table waits for the writes to it, and publishing for all.
+    """
+
+    def __init__(self, warehouse: Warehouse, writers: Executor):
+        super().__init__(warehouse)
+        self.number += 1
+        self._writers = writers
+        self._writing: dict[str, list[Future[list[str]]]] = defaultdict(list)
 
     def seed(self, table: Table, rows: DataFrame) -> None:
         """Start a table with `rows`, unless it exists already."""
         if table.name not in self._folders:
             self.append(table, rows)
 
-    def append(self, table: Table, rows: DataFrame) -> list[str]:
-        """Add rows, creating the table if it is missing. Returns the folders that they went to."""
-        folder = f"{table.name}/v{self._version:08d}-{uuid.uuid4().hex[:12]}"
-        table.write(rows, f"{self._root.path}/{folder}")
-        written = [f"{folder}/{period}" for period in self._root.names(folder)] if table.dated_by else [folder]
-        self._folders.setdefault(table.name, []).extend(written)
-        return [f"{self._root.path}/{folder}" for folder in written]
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Add rows, creating the table if it is missing."""
+        folder = f"{table.name}/v{self.number:08d}-{uuid.uuid4().hex[:12]}"
+
+        @inheritable_thread_target(rows.sparkSession)
+        def write() -> list[str]:
+            table.write(rows, f"{self._root.path}/{folder}")
+            return [f"{folder}/{period}" for period in self._root.names(folder)] if table.dated_by else [folder]
+
+        self._folders.setdefault(table.name, [])
+        self._writing[table.name].append(self._writers.submit(write))
 
     def unseen(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows whose key the table does not hold. In a dated table, a key must keep its date."""
         return without_keys(rows, self.read(table, self._span(table, rows)), keys) if self.paths(table) else rows
 
-    def append_new(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Add the `unseen` rows, and return them as stored, so that later steps need not compute them again."""
-        return table.load(self._spark, self.append(table, self.unseen(table, rows, keys)))
+    def append_new(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Add the `unseen` rows."""
+        self.append(table, self.unseen(table, rows, keys))
 
     def rewrite(self, table: Table, change: Callable[[DataFrame], DataFrame], span: DateSpan = ALL_DATES) -> None:
         """Replace the periods that overlap `span` with what `change` makes of their rows. Others aren't read."""
         stored = table.load(self._spark, self.paths(table, span))
-        folders = self._folders.get(table.name, [])
-        self._folders[table.name] = [folder for folder in folders if not table.may_hold(folder, span)]
+        self._folders[table.name] = [name for name in self._folders_of(table.name) if not table.may_hold(name, span)]
         self.append(table, change(stored))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        self.rewrite(table, lambda _: rows)
+        self._folders_of(table.name).clear()
+        self.append(table, rows)
 
     def upsert(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
         """Replace all stored rows of each key in `rows`. In a dated table, a key must keep its date."""
@@ -112,8 +137,14 @@ class Draft:
 
     def publish(self) -> None:
         """Show all changes to readers. Raises `FileExistsError` if another job has published in the meantime."""
-        content = {"version": self._version, "folders": self._folders, "marks": self.marks}
-        self._root.publish_text(f"_versions/{self._version:08d}.json", json.dumps(content, indent=1))
+        folders = {name: self._folders_of(name) for name in self._folders}
+        content = json.dumps({"number": self.number, "marks": self.marks, "folders": folders}, indent=1)
+        self._root.publish_text(f"{_VERSIONS}/{self.number:08d}.json", content)
+
+    def _folders_of(self, table_name: str) -> list[str]:
+        for write in self._writing.pop(table_name, []):
+            self._folders[table_name] += write.result()
+        return super()._folders_of(table_name)
 
     def _span(self, table: Table, rows: DataFrame) -> DateSpan:
         """The dates of the table on which keys of `rows` may be stored."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftdesk.functions.json_text import is_json, json_fields
-from shiftdesk.operators.relational import earliest_per_key
+from shiftdesk.operators.relational import earliest_per_key, with_columns_once
 from shiftdesk.settings import DESK, Desk
 
 # Elements are taken as raw text and parsed one by one, so that an odd element doesn't cost its neighbours.
@@ -23,10 +23,11 @@ def chat_updates(messages: DataFrame, desk: Desk = DESK) -> DataFrame:
     deliveries = (
         messages.where(F.col("folder") == desk.chat_folder)
         .select("sent_at", "message_id", F.posexplode(F.when(is_json(body), json_fields(body, _POLL_SCHEMA).result)))
-        .select("*", F.inline(F.array(json_fields(F.col("col"), _UPDATE_SCHEMA))))
+        .transform(with_columns_once, update=json_fields(F.col("col"), _UPDATE_SCHEMA))
+        .select("sent_at", "message_id", "pos", "update.*")
         .dropna(subset="update_id")
     )
-    return earliest_per_key(deliveries.drop("col"), ["update_id"], ["sent_at", "message_id", "pos"]).select(
+    return earliest_per_key(deliveries, ["update_id"], ["sent_at", "message_id", "pos"]).select(
         "update_id",
         F.col("sent_at").alias("received_at"),
         F.col("message.from.id").try_cast("long").alias("user_id"),

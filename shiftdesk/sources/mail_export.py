@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shiftdesk.operators.relational import with_columns_once
 from shiftdesk.sources.schemas import SCHEMAS
 
 _REQUIRED = ("message_id", "folder", "sent_at")
@@ -28,8 +29,7 @@ def read_mail_export(spark: SparkSession, path: str, folder: str | None = None)
     if folder is not None:
         lines = lines.where(F.col("folder") == folder)
     parsed = F.from_json("value", f"{SCHEMAS['messages']}, unparsed string", {"columnNameOfCorruptRecord": "unparsed"})
-    # A generator stops Spark from repeating the parse in the filters below.
-    records = lines.withColumn("message", F.explode_outer(F.array(parsed)))
+    records = with_columns_once(lines, message=parsed)
     sound = F.col("message.unparsed").isNull()
     for name in _REQUIRED:
         sound &= F.col("message")[name].isNotNull()

@@ -53,5 +53,5 @@ def part(batch: DataFrame, name: str) -> DataFrame:
 
 def wall_clock(spark: SparkSession, time_zone: str) -> DataFrame:
     """A stream of the local time, `at`, for jobs that must move on even while their other inputs are silent."""
-    ticks = spark.readStream.format("rate").load()
-    return ticks.select(F.convert_timezone(F.lit("UTC"), F.lit(time_zone), from_event_time(F.col("timestamp"))).alias("at"))
+    local_time = F.convert_timezone(F.lit("UTC"), F.lit(time_zone), from_event_time(F.col("timestamp")))
+    return spark.readStream.format("rate").load().select(local_time.alias("at"))

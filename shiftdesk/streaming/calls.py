@@ -11,8 +11,18 @@ from pyspark.sql.streaming import DataStreamWriter
 from shiftdesk.dates import span_of
 from shiftdesk.functions.clock import HALF_HOUR_S, HOUR_S, from_event_time, plus_seconds, to_event_time
 from shiftdesk.functions.numbers import total
-from shiftdesk.plans.workforce.intervals import ACTUAL_MEASURES, queue_actuals
-from shiftdesk.plans.workforce.star import LOCAL_TIME, SKILL, STORED_TIME, Star, numbered_slots, offered_calls, slot_start, zone_calendar
+from shiftdesk.plans.workforce.intervals import queue_actuals
+from shiftdesk.plans.workforce.star import (
+    ACTUAL_MEASURES,
+    LOCAL_TIME,
+    SKILL,
+    STORED_TIME,
+    Star,
+    numbered_slots,
+    offered_calls,
+    slot_start,
+    zone_calendar,
+)
 from shiftdesk.session import materialize
 from shiftdesk.settings import HEAD_OFFICE_ZONE
 from shiftdesk.sinks.table import Table
@@ -33,7 +43,7 @@ SERVICE_ALERTS = Table(
 
 
 def keep_call_totals(
-    facts: DataFrame, lookups: Source, warehouse: Warehouse, zone: str = HEAD_OFFICE_ZONE
+    fact_queue: DataFrame, lookups: Source, warehouse: Warehouse, zone: str = HEAD_OFFICE_ZONE
 ) -> DataStreamWriter:
     """Add arriving facts to the stored totals per half-hour and skill.
 
@@ -49,11 +59,11 @@ def keep_call_totals(
 
         draft.rewrite(CALL_TOTALS, added_to, span_of(arrived, "local_date"))
 
-    return write_batches(facts, warehouse, CALL_TOTALS.name, record)
+    return write_batches(fact_queue, warehouse, CALL_TOTALS.name, record)
 
 
 def raise_service_alerts(
-    facts: DataFrame,
+    fact_queue: DataFrame,
     lookups: Source,
     warehouse: Warehouse,
     clock: DataFrame | None = None,
@@ -71,7 +81,7 @@ def raise_service_alerts(
     """
     at, offered, in_target = F.col("at"), F.col("offered"), F.col("answered_in_target")
     events = (
-        facts.join(numbered_slots(zone_calendar(lookups["bridge_time_zone"], zone)), STORED_TIME)
+        fact_queue.join(numbered_slots(zone_calendar(lookups["bridge_time_zone"], zone)), STORED_TIME)
         .withColumn("at", slot_start(F.col("slot_no")))
         .where(F.col("loaded_at").between(at, plus_seconds(at, lateness_s)))
         .select(at, "queue_id", offered_calls().alias("offered"), in_target)
@@ -86,4 +96,8 @@ def raise_service_alerts(
         .where((offered >= least_offered) & (in_target * 100 < offered * target_percent))
         .withColumns({"window_start": from_event_time(F.col("window.start")), "service_level": in_target / offered})
     )
-    return write_batches(alerts, warehouse, SERVICE_ALERTS.name, lambda draft, batch: draft.append(SERVICE_ALERTS, batch))
+
+    def record(draft: Draft, batch: DataFrame) -> None:
+        draft.append(SERVICE_ALERTS, batch)
+
+    return write_batches(alerts, warehouse, SERVICE_ALERTS.name, record)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -13,7 +12,7 @@ from shiftdesk.dates import DateSpan
 from shiftdesk.functions.clock import MINUTE_S, moment, to_event_time
 from shiftdesk.plans.tasks.commands import classify, requested_names, with_waits
 from shiftdesk.plans.tasks.handlers import DONE, Handlers
-from shiftdesk.plans.tasks.jobs import CHAT_LOG, record_tick
+from shiftdesk.plans.tasks.jobs import record_tick
 from shiftdesk.plans.tasks.runs import failure_sequences
 from shiftdesk.session import materialize
 from shiftdesk.settings import DESK, Desk
@@ -38,7 +37,7 @@ REQUEST_WAITS = Table(
     dated_by="received_at",
     period="month",
 )
-TIMED_UPDATES = replace(CHAT_LOG, name="timed_updates")
+TIMED_UPDATES = Table("timed_updates", "update_id bigint")
 RECENT_RUNS = Table("recent_runs", "task_name string, logged_at timestamp_ntz")
 
 
@@ -90,11 +89,14 @@ def time_requests(
 
     def record(draft: Draft, batch: DataFrame) -> None:
         polls, runs = part(batch, "messages"), part(batch, "run_log").select("task_name", "logged_at")
-        updates = classify(chat_updates(polls, desk), lookups["desk_rules"], lookups["schedules"], desk)
-        new = requested_names(draft.append_new(TIMED_UPDATES, updates, ["update_id"]), lookups["schedules"])
+        updates = draft.unseen(TIMED_UPDATES, chat_updates(polls, desk), ["update_id"])
+        commands = materialize(classify(updates, lookups["desk_rules"], lookups["schedules"], desk))
+        draft.append(TIMED_UPDATES, commands)
+        new = requested_names(commands, lookups["schedules"])
         requests = new.union(_still_waiting(draft, patience_s).select(*new.columns))
         known_runs = runs.union(draft.read(RECENT_RUNS))
-        draft.upsert(REQUEST_WAITS, materialize(with_waits(requests, known_runs, patience_s)), ["update_id", "task_name"])
+        waits = materialize(with_waits(requests, known_runs, patience_s))
+        draft.upsert(REQUEST_WAITS, waits, ["update_id", "task_name"])
 
         _advance(draft, "runs_until", runs, "logged_at")
         if polls_until := _advance(draft, "polls_until", polls, "sent_at"):
