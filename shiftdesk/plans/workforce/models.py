@@ -91,7 +91,9 @@ def cluster_profiles(star: Star, clusters: int = 6) -> DataFrame:
     `distance` is how far a skill's profile lies from the mean profile of its cluster.
     """
     profiles = materialize(_daily_profiles(star)).withColumn("features", array_to_vector(F.col("profile")))
-    members = with_prediction(profiles, KMeans(k=clusters, seed=SEED), profiles)
+    # Spark's k-means fails unless it has two different points, and without them there is nothing to learn.
+    varied = profiles.select("profile").distinct().count() > 1
+    members = with_prediction(profiles, KMeans(k=clusters, seed=SEED), profiles.where(F.lit(varied)))
     centres = members.groupBy("prediction").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("centre"))
     squares = F.zip_with("profile", "centre", lambda own, mean: (own - mean) ** 2)
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
@@ -91,14 +93,16 @@ class JdbcSource(Source):
         return self.spark.read.options(**{"preferTimestampNTZ": "true", "fetchsize": "10000", **self.options})
 
     def _ranges(self, name: str) -> list[str] | None:
-        """Conditions that put every row, nulls included, in exactly one range of the table's split column."""
         column = self.split_columns.get(name)
         if column is None or self.connections < 2:
             return None
         low, high = self.query(f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {name}").first()
-        if low == high:
-            return None
-        cuts = sorted({low + (high - low) * step // self.connections for step in range(1, self.connections)})
-        bounds = [str(cut) if isinstance(cut, int) else f"'{cut}'" for cut in cuts]
-        inner = [f"{column} >= {lower} AND {column} < {upper}" for lower, upper in zip(bounds, bounds[1:])]
-        return [f"{column} < {bounds[0]} OR {column} IS NULL", *inner, f"{column} >= {bounds[-1]}"]
+        return None if low == high else range_conditions(column, low, high, self.connections)
+
+
+def range_conditions(column: str, low: int | date, high: int | date, ranges: int) -> list[str]:
+    """SQL conditions that put every row, nulls included, in exactly one of up to `ranges` ranges of a column."""
+    cuts = sorted({low + (high - low) * step // ranges for step in range(1, ranges)})
+    bounds = [f"'{cut}'" if isinstance(cut, date) else str(cut) for cut in cuts]
+    inner = [f"{column} > {lower} AND {column} <= {upper}" for lower, upper in pairwise(bounds)]
+    return [f"{column} <= {bounds[0]} OR {column} IS NULL", *inner, f"{column} > {bounds[-1]}"]
