@@ -46,6 +46,7 @@ JOBS = {
     "route-mail": tasks.queue_mail_requests,
     "answer-chat": tasks.answer_chat,
     "check-rules": tasks.check_rules,
+    "check-polls": tasks.check_polls,
     "task-intake": tasks.take_in_tasks,
     "task-cycle": tasks.run_task_cycle,
     "announce-runs": tasks.announce_runs,

@@ -1 +1 @@
-"""Column expressions. All are built from Spark's own functions, so they run inside the JVM."""
+"""Column expressions. All but the Erlang search are built from Spark's own functions and run inside the JVM."""

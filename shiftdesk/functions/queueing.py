@@ -2,40 +2,50 @@
 
 from __future__ import annotations
 
-import math
-
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shiftdesk.session import send_with_tasks
+
 # The Erlang B recurrence forgets its starting value at a Gaussian rate. Begun this many standard deviations
 # below the traffic, it is exact to double precision, in about sqrt(traffic) steps instead of traffic steps.
 _RUN_UP_DEVIATIONS = 9
+# More erlangs than this can only come from a corrupt forecast, and would keep the search busy for hours.
+_IMPOSSIBLE_TRAFFIC = 1e12
 
 
 def erlang_staffing(traffic: Column, handle_s: Column, target_level: float, target_wait_s: float) -> Column:
     """A struct of the fewest `agents` that answer `target_level` of calls in time, and the `level` they reach.
 
-    `traffic` is in erlangs and `handle_s` is the mean handling time; both must be finite and positive.
+    `traffic` is in erlangs and `handle_s` is the mean handling time; both must be finite and positive. The search
+    is a loop, which NumPy runs over a whole batch of rows far faster than Spark's array functions can.
     """
     if not 0 < target_level < 1:
         raise ValueError("The target level must lie strictly between 0 and 1.")
 
-    def blocking_with(blocking: Column, agents: Column) -> Column:
-        return traffic * blocking / (agents + traffic * blocking)
-
-    def staffing(agents: Column, blocking: Column, level: Column) -> Column:
-        return F.struct(agents.alias("agents"), blocking.alias("blocking"), level.alias("level"))
-
-    def add_agent(best: Column, agents: Column) -> Column:
-        blocking = blocking_with(best.blocking, agents)
-        waiting = agents * blocking / (agents - traffic * (1 - blocking))
-        level = 1 - waiting * F.exp(-(agents - traffic) * target_wait_s / handle_s)
-        return F.when(best.level >= target_level, best).otherwise(staffing(agents, blocking, level))
-
-    busy = F.floor(traffic)
-    deviation = F.sqrt(traffic) + 1
-    run_up = F.sequence(F.greatest(busy - F.ceil(deviation * _RUN_UP_DEVIATIONS), F.lit(1)), busy)
-    saturated = F.when(busy > 0, F.aggregate(run_up, F.lit(1.0), blocking_with)).otherwise(1.0)
-    # The share of calls that wait at all falls faster than exp(-k) with k deviations of spare agents.
-    spare = F.ceil(deviation * (1 - math.log(1 - target_level)))
-    return F.aggregate(F.sequence(busy + 1, busy + spare), staffing(busy, saturated, F.lit(0.0)), add_agent)
+    @F.pandas_udf("agents bigint, level double")
+    def fewest_agents(loads: pd.Series, seconds: pd.Series) -> pd.DataFrame:
+        return _search(loads.to_numpy(), target_wait_s / seconds.to_numpy(), target_level)
+
+    send_with_tasks(__name__)
+    return fewest_agents(traffic, handle_s)
+
+
+def _search(traffic: np.ndarray, patience: np.ndarray, target_level: float) -> pd.DataFrame:
+    """Add one agent at a time to the rows that still fall short. `patience` is the wait in handling times."""
+    if (traffic > _IMPOSSIBLE_TRAFFIC).any():
+        raise ValueError(f"A load of {traffic.max():g} erlangs cannot be staffed.")
+    agents = np.floor(traffic - _RUN_UP_DEVIATIONS * (np.sqrt(traffic) + 1)).clip(min=0)
+    blocking, level = np.ones(len(traffic)), np.zeros(len(traffic))
+    short = np.arange(len(traffic))
+    while short.size:
+        agents[short] += 1
+        load, staff = traffic[short], agents[short]
+        blocked = blocking[short] = load * blocking[short] / (staff + load * blocking[short])
+        spare = (staff - load).clip(min=0)
+        waiting = np.where(spare > 0, staff * blocked / (spare + load * blocked), 1)
+        level[short] = 1 - waiting * np.exp(-spare * patience[short])
+        short = short[level[short] < target_level]
+    return pd.DataFrame({"agents": agents.astype(np.int64), "level": level})

@@ -23,7 +23,7 @@ from shiftdesk.sources.schemas import SCHEMAS
 from shiftdesk.sources.tables import Source
 
 LANDED_MESSAGES = Table("landed_messages", f"{SCHEMAS['messages']}, batch_no bigint", "sent_at", period="week")
-BROKEN_EXPORT_LINES = Table("broken_export_lines", "folder string, line string")
+BROKEN_EXPORT_LINES = Table("broken_export_lines", "file_path string, line string")
 TRIAGE_LOG = Table(
     "triage_log",
     """message_id bigint, sent_at timestamp_ntz, sender string, summary string,
@@ -45,7 +45,7 @@ def import_mail_export(export: str, warehouse: Warehouse, mail_folder: str | Non
     messages, broken = read_mail_export(warehouse.spark, export, mail_folder)
     with warehouse.update() as draft:
         draft.append_new(LANDED_MESSAGES, without_copies(messages).withColumn("batch_no", F.lit(None)), ["message_id"])
-        draft.append_new(BROKEN_EXPORT_LINES, broken, ["folder", "line"])
+        draft.append_new(BROKEN_EXPORT_LINES, broken, ["file_path", "line"])
 
 
 def triage_mail(source: Source, warehouse: Warehouse, desk: Desk = DESK) -> None:

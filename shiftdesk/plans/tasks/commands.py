@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftdesk.functions.clock import MICROS_PER_SECOND, micros_between, plus_seconds
+from shiftdesk.functions.clock import MICROS_PER_SECOND, MINUTE_S, micros_between, plus_seconds
 from shiftdesk.operators.joins import join_lookup
 from shiftdesk.operators.ordered import in_time_order, running
 from shiftdesk.operators.relational import spread
@@ -14,6 +14,8 @@ from shiftdesk.settings import DESK, Desk
 from shiftdesk.sinks.outbox import chat_notices
 
 IGNORED, HELP, REQUEST, UNKNOWN = "ignored", "help", "request", "unknown"
+# A run that comes later than this after a request is not taken to be its answer.
+PATIENCE_S = 10 * MINUTE_S
 
 
 def with_command(schedules: DataFrame) -> DataFrame:
@@ -72,7 +74,7 @@ def requested_names(commands: DataFrame, schedules: DataFrame) -> DataFrame:
     return join_lookup(commands, names, "command").select("update_id", "task_name", "received_at")
 
 
-def with_waits(requests: DataFrame, runs: DataFrame, patience_s: int) -> DataFrame:
+def with_waits(requests: DataFrame, runs: DataFrame, patience_s: int = PATIENCE_S) -> DataFrame:
     """Add to each request the first run of its task within `patience_s`, as `served_at`, and the `wait_s` for it.
 
     Requests and runs are merged in time order, so a busy task's requests are not each paired with all its runs.

@@ -57,6 +57,12 @@ def check_rules(source: Source, warehouse: Warehouse) -> None:
         draft.replace(UNUSABLE_RULES, unusable_rules(source["schedules"]))
 
 
+def check_polls(source: Source, warehouse: Warehouse, desk: Desk = DESK) -> None:
+    """Set aside the chat polls that are not valid JSON."""
+    with warehouse.update() as draft:
+        draft.append_new(UNREADABLE_POLLS, unreadable_polls(source["messages"], desk), ["message_id"])
+
+
 def queue_mail_requests(source: Source, warehouse: Warehouse, desk: Desk = DESK) -> None:
     """Queue the task requests in the mail. Mail that fits no route stays unconsumed, for a route added later."""
     with warehouse.update() as draft:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shiftdesk.dates import DateSpan
 from shiftdesk.plans.tasks import commands, jobs, runs, schedules
 from shiftdesk.plans.tasks.handlers import DRY_RUN
+from shiftdesk.session import materialize
 from shiftdesk.settings import REPORT_TIME
 from shiftdesk.sinks.warehouse import Warehouse
 from shiftdesk.sources.chat import chat_updates, latest_update
@@ -55,13 +56,15 @@ def task_notifications(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def chat_update_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """The bot's raw polls unpacked into one row per chat update."""
-    return chat_updates(FileSource(spark, folder)["messages"])
+    """The bot's raw polls unpacked into one row per chat update; polls that cannot be read are set aside."""
+    source = FileSource(spark, folder)
+    jobs.check_polls(source, Warehouse.scratch(spark))
+    return chat_updates(source["messages"])
 
 
 def latest_chat_update(spark: SparkSession, folder: str) -> DataFrame:
     """The last chat update, from which polling resumes."""
-    return latest_update(chat_update_scan(spark, folder))
+    return latest_update(chat_updates(FileSource(spark, folder)["messages"]))
 
 
 def schedule_slots(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,3 +100,16 @@ def schedule_adherence(spark: SparkSession, folder: str, span: DateSpan = THIS_M
     """The slots of each rule and day that ran on time, ran late or never ran."""
     source = FileSource(spark, folder)
     return runs.adherence(source["schedules"], source["run_log"], span)
+
+
+def failure_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every time that a task failed three or more times in a row, and when it recovered."""
+    return runs.streaks(runs.failure_sequences(FileSource(spark, folder)["run_log"]))
+
+
+def request_waits(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each chat request waited for a run of its task, if one came within ten minutes."""
+    source = FileSource(spark, folder)
+    classified = commands.classify(chat_updates(source["messages"]), source["desk_rules"], source["schedules"])
+    requests = materialize(commands.requested_names(classified, source["schedules"]))
+    return commands.with_waits(requests, source["run_log"])

@@ -23,6 +23,8 @@ from shiftdesk.plans.tasks.schedules import (
 )
 from shiftdesk.settings import DESK, Desk
 
+STREAK_FAILURES = 3
+
 _TASK_DAY = ["task_name", "date"]
 
 
@@ -129,4 +131,10 @@ def failure_sequences(run_log: DataFrame, ongoing: DataFrame | None = None) -> D
             F.max("last_failed_at").alias("last_failed_at"),
             F.sum("failures").alias("failures"),
         )
+        .select("task_name", "first_failed_at", "last_failed_at", "failures", "recovered_at")
     )
+
+
+def streaks(sequences: DataFrame, least_failures: int = STREAK_FAILURES) -> DataFrame:
+    """The failure sequences that are long enough to report."""
+    return sequences.where(F.col("failures") >= least_failures)

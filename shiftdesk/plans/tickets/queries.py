@@ -53,6 +53,13 @@ def ticket_changes(spark: SparkSession, folder: str) -> DataFrame:
     return changes.select("ticket_id", "customer", "status", *sync.WATCHED, resolution_changed, "comments_changed")
 
 
+def ticket_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Every change that customers would have heard of, had the archive been synced after each snapshot."""
+    source = FileSource(spark, folder)
+    changes = sync.successive_changes(source["ticket_archive"], source["issues"])
+    return changes.select("snapshot_id", "ticket_id", "fetched_at", "status", *sync.WATCHED)
+
+
 def ticket_update_mails(spark: SparkSession, folder: str) -> DataFrame:
     """The update mail, with the names of its attachments, for the customer of each changed ticket."""
     source = FileSource(spark, folder)

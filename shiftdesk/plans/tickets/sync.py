@@ -45,7 +45,9 @@ def changed_tickets(
     )
 
 
-def successive_changes(archive: DataFrame, issues: DataFrame, last_fetched: DataFrame, desk: Desk = DESK) -> DataFrame:
+def successive_changes(
+    archive: DataFrame, issues: DataFrame, last_fetched: DataFrame | None = None, desk: Desk = DESK
+) -> DataFrame:
     """Every change that a sync after each single snapshot, in order of arrival, would find; with its `customer`.
 
     A snapshot is passed over if one fetched later came before it, here or, by `last_fetched`, in the past.
@@ -55,7 +57,8 @@ def successive_changes(archive: DataFrame, issues: DataFrame, last_fetched: Data
     """
     customer, snapshots = F.col("customer"), flatten(issues, desk)
     tracked = open_tickets(archive, desk.closed_to_sync).groupBy("ticket_id").agg(F.min(customer).alias("customer"))
-    tracked = tracked.join(last_fetched.withColumnRenamed("fetched_at", "known_fetch"), "ticket_id", "left")
+    known = issues.limit(0) if last_fetched is None else last_fetched
+    tracked = tracked.join(known.select("ticket_id", F.col("fetched_at").alias("known_fetch")), "ticket_id", "left")
     states = snapshots.select("ticket_id", *SNAPSHOT_ORDER, "status", F.struct(*WATCHED).alias("state"))
     steps = _fresh_steps(join_lookup(states, tracked, "ticket_id"))
 

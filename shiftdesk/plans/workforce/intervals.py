@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,10 +30,10 @@ def is_staffing(*scenarios: int) -> Column:
     return (F.col("kind") == "staffing") & F.col("scenario").isin(*(scenarios or (AS_WORKED_SCENARIO, PLAN_SCENARIO)))
 
 
-def queue_actuals(star: Star) -> DataFrame:
+def queue_actuals(star: Star, skill: Sequence[str] = SKILL) -> DataFrame:
     """Calls and handling time per half-hour and skill. Unknown counts stay null; unknown seconds are 0."""
-    totals = star.call_totals().withColumns({name: or_zero(name) for name in _SECONDS})
-    return totals.select(*LOCAL_TIME, *SKILL, *ACTUAL_MEASURES)
+    totals = star.call_totals(LOCAL_TIME, skill).withColumns({name: or_zero(name) for name in _SECONDS})
+    return totals.select(*LOCAL_TIME, *skill, *ACTUAL_MEASURES)
 
 
 def service_level(star: Star) -> DataFrame:

@@ -6,7 +6,7 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shiftdesk.plans.workforce import audits, intervals, mart, models, planning, service
+from shiftdesk.plans.workforce import alerts, audits, intervals, mart, models, planning, service
 from shiftdesk.plans.workforce.jobs import INTERVAL_MART, backfill_mart, refresh_mart
 from shiftdesk.plans.workforce.star import Star
 from shiftdesk.settings import REPORT_DATE, REPORT_TIME
@@ -89,11 +89,22 @@ def call_volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return service.volume_anomalies(_star(spark, folder))
 
 
+def service_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every two hours of the history in which a queue's service level fell below 60%, for tuning the live alerts."""
+    star = _star(spark, folder)
+    return alerts.service_alerts(alerts.timely_calls(star.queue_facts, star.calendar))
+
+
 def handle_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """The estimated median and tail of handling time for every queue."""
     return service.handle_time_quantiles(FileSource(spark, folder)["fact_queue"])
 
 
+def mart_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """The actuals that the mart leaves out because they belong to no half-hour, by the place they would have had."""
+    return mart.rejected_actuals(_star(spark, folder))
+
+
 def fact_orphan_audit(spark: SparkSession, folder: str) -> DataFrame:
     """All facts, counted by whether the mart keeps, drops or repeats them."""
     return audits.fact_verdicts(_star(spark, folder))

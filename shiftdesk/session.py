@@ -18,6 +18,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Long-running streams checkpoint in every batch; Spark drops the files that nothing reads any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A stream runs the same few hundred stages in every batch, and would otherwise compile them anew each time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

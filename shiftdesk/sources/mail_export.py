@@ -14,7 +14,7 @@ _REQUIRED = ("message_id", "folder", "sent_at")
 
 
 class MailExport(NamedTuple):
-    """The `messages` of an export, and its `broken` lines as (`folder`, `line`)."""
+    """The `messages` of an export, and its `broken` lines as (`file_path`, `line`)."""
 
     messages: DataFrame
     broken: DataFrame
@@ -25,15 +25,17 @@ def read_mail_export(spark: SparkSession, path: str, folder: str | None = None)
 
     A line is broken if it is not JSON, does not fit the message schema, or lacks an id, folder or time.
     """
-    lines = spark.read.schema("value string, folder string").text(path).where(F.col("value") != "")
-    if folder is not None:
-        lines = lines.where(F.col("folder") == folder)
-    parsed = F.from_json("value", f"{SCHEMAS['messages']}, unparsed string", {"columnNameOfCorruptRecord": "unparsed"})
+    if folder is None:
+        files = spark.read.text(path, recursiveFileLookup=True)
+    else:
+        files = spark.read.schema("value string, folder string").text(path).where(F.col("folder") == folder)
+    lines = files.select("_metadata.file_path", F.col("value").alias("line")).where(F.col("line") != "")
+    parsed = F.from_json("line", f"{SCHEMAS['messages']}, unparsed string", {"columnNameOfCorruptRecord": "unparsed"})
     records = with_columns_once(lines, message=parsed)
     sound = F.col("message.unparsed").isNull()
     for name in _REQUIRED:
         sound &= F.col("message")[name].isNotNull()
     return MailExport(
         messages=records.where(sound).select("message.*").drop("unparsed"),
-        broken=records.where(~sound).select("folder", F.col("value").alias("line")),
+        broken=records.where(~sound).select("file_path", "line"),
     )

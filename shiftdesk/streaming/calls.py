@@ -9,20 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shiftdesk.dates import span_of
-from shiftdesk.functions.clock import HALF_HOUR_S, HOUR_S, from_event_time, plus_seconds, to_event_time
-from shiftdesk.functions.numbers import total
+from shiftdesk.plans.workforce.alerts import ALERT_RULE, AlertRule, service_alerts, timely_calls
 from shiftdesk.plans.workforce.intervals import queue_actuals
-from shiftdesk.plans.workforce.star import (
-    ACTUAL_MEASURES,
-    LOCAL_TIME,
-    SKILL,
-    STORED_TIME,
-    Star,
-    numbered_slots,
-    offered_calls,
-    slot_start,
-    zone_calendar,
-)
+from shiftdesk.plans.workforce.star import ACTUAL_MEASURES, LOCAL_TIME, SKILL, Star, zone_calendar
 from shiftdesk.session import materialize
 from shiftdesk.settings import HEAD_OFFICE_ZONE
 from shiftdesk.sinks.table import Table
@@ -68,34 +57,15 @@ def raise_service_alerts(
     warehouse: Warehouse,
     clock: DataFrame | None = None,
     zone: str = HEAD_OFFICE_ZONE,
-    target_percent: int = 60,
-    least_offered: int = 50,
-    window_s: int = 2 * HOUR_S,
-    lateness_s: int = 6 * HOUR_S,
+    rule: AlertRule = ALERT_RULE,
 ) -> DataStreamWriter:
     """Write one alert for each queue and sliding window whose service level missed the target.
 
-    Facts count if they were loaded within `lateness_s` of their half-hour. A window is judged, and its state
-    dropped, once no such fact can still come. Newer facts show that; so does a `clock`, a stream of the local time
-    `at`, which closes the last windows when the switches fall silent.
+    A window is judged, and its state dropped, once no fact for it can still come in time. Newer facts show that;
+    so does a `clock`, a stream of the local time `at`, which closes the last windows when the switches fall silent.
     """
-    at, offered, in_target = F.col("at"), F.col("offered"), F.col("answered_in_target")
-    events = (
-        fact_queue.join(numbered_slots(zone_calendar(lookups["bridge_time_zone"], zone)), STORED_TIME)
-        .withColumn("at", slot_start(F.col("slot_no")))
-        .where(F.col("loaded_at").between(at, plus_seconds(at, lateness_s)))
-        .select(at, "queue_id", offered_calls().alias("offered"), in_target)
-    )
-    if clock is not None:
-        events = events.unionByName(clock, allowMissingColumns=True)
-    alerts = (
-        events.withColumn("at", to_event_time(at))
-        .withWatermark("at", f"{lateness_s} seconds")
-        .groupBy("queue_id", F.window("at", f"{window_s} seconds", f"{HALF_HOUR_S} seconds"))
-        .agg(F.sum(offered).alias("offered"), total(in_target).alias("answered_in_target"))
-        .where((offered >= least_offered) & (in_target * 100 < offered * target_percent))
-        .withColumns({"window_start": from_event_time(F.col("window.start")), "service_level": in_target / offered})
-    )
+    calls = timely_calls(fact_queue, zone_calendar(lookups["bridge_time_zone"], zone), rule)
+    alerts = service_alerts(calls if clock is None else calls.unionByName(clock, allowMissingColumns=True), rule)
 
     def record(draft: Draft, batch: DataFrame) -> None:
         draft.append(SERVICE_ALERTS, batch)

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shiftdesk.dates import DateSpan
-from shiftdesk.functions.clock import MINUTE_S, moment, to_event_time
-from shiftdesk.plans.tasks.commands import classify, requested_names, with_waits
+from shiftdesk.functions.clock import moment, to_event_time
+from shiftdesk.plans.tasks.commands import PATIENCE_S, classify, requested_names, with_waits
 from shiftdesk.plans.tasks.handlers import DONE, Handlers
 from shiftdesk.plans.tasks.jobs import record_tick
-from shiftdesk.plans.tasks.runs import failure_sequences
+from shiftdesk.plans.tasks.runs import STREAK_FAILURES, failure_sequences, streaks
 from shiftdesk.session import materialize
 from shiftdesk.settings import DESK, Desk
 from shiftdesk.sinks.table import Table
@@ -58,7 +58,9 @@ def keep_last_successes(run_log: DataFrame, warehouse: Warehouse, lateness_days:
     return write_batches(latest, warehouse, LAST_SUCCESSES.name, record).outputMode("update")
 
 
-def track_failure_streaks(run_log: DataFrame, warehouse: Warehouse, least_failures: int = 3) -> DataStreamWriter:
+def track_failure_streaks(
+    run_log: DataFrame, warehouse: Warehouse, least_failures: int = STREAK_FAILURES
+) -> DataStreamWriter:
     """Keep one row per streak of failed runs, updated until the task recovers. Batches must come in time order.
 
     The only state is one row for each task whose latest run failed.
@@ -66,8 +68,7 @@ def track_failure_streaks(run_log: DataFrame, warehouse: Warehouse, least_failur
 
     def record(draft: Draft, batch: DataFrame) -> None:
         sequences = materialize(failure_sequences(batch, draft.read(ONGOING_FAILURES)))
-        streaks = sequences.where(F.col("failures") >= least_failures)
-        draft.upsert(FAILURE_STREAKS, streaks, ["task_name", "first_failed_at"])
+        draft.upsert(FAILURE_STREAKS, streaks(sequences, least_failures), ["task_name", "first_failed_at"])
         draft.replace(ONGOING_FAILURES, sequences.where(F.col("recovered_at").isNull()))
 
     return write_batches(run_log, warehouse, FAILURE_STREAKS.name, record)
@@ -79,7 +80,7 @@ def time_requests(
     lookups: Source,
     warehouse: Warehouse,
     desk: Desk = DESK,
-    patience_s: int = 10 * MINUTE_S,
+    patience_s: int = PATIENCE_S,
 ) -> DataStreamWriter:
     """Keep one row per chat request, which gains its `served_at` if a run of its task follows within `patience_s`.
 

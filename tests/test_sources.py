@@ -86,7 +86,7 @@ def test_a_mail_export_is_imported_once_and_broken_lines_are_kept(warehouse, tmp
         (1, at("2025-01-10 09:00:00.000123"), "ann@corp.example", "", "две\r\nстроки", ["a", None], 3),
         (2, at("2025-01-10 09:00"), None, None, "report report", [], 0),
     ]
-    assert rows_of(warehouse.read(BROKEN_EXPORT_LINES)) == [("Inbox", line) for line in broken]
+    assert rows_of(warehouse.read(BROKEN_EXPORT_LINES), "line") == [(line,) for line in broken]
 
 
 def test_only_whole_polls_give_updates_and_the_first_delivery_wins():
