@@ -89,6 +89,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = SparkSession.getActiveSession() or build_session()
     if options.command == "query":
         _run_query(spark, options)
+    elif options.command == "tables":
+        print(json.dumps(Warehouse(spark, options.warehouse).latest().listing(), indent=2))
     elif options.command in JOBS:
         _call(JOBS[options.command], spark, options)
     else:
@@ -107,6 +109,8 @@ def build_parser() -> ArgumentParser:
     query.add_argument("name", choices=sorted(ready_made_queries()))
     query.add_argument("--source", required=True, help="the folder of source tables")
     query.add_argument("--output", help="a new folder to write the result to as Parquet")
+    tables = commands.add_parser("tables", help="List the folders in which each output table now lies.")
+    tables.add_argument("--warehouse", required=True, help="the folder of output tables")
     for name, job in (JOBS | STREAMS).items():
         summary = inspect.getdoc(job)
         _add_options(commands.add_parser(name, help=summary.splitlines()[0], description=summary), job)

@@ -75,7 +75,7 @@ def mail_threads(spark: SparkSession, folder: str) -> DataFrame:
 
 def lookalike_senders(spark: SparkSession, folder: str) -> DataFrame:
     """Senders that pass the allow list only because a trusted fragment sits inside another address."""
-    return traffic.lookalike_senders(_triaged(spark, folder), FileSource(spark, folder)["desk_rules"])
+    return traffic.lookalike_senders(*_mail_and_rules(spark, folder), FileSource(spark, folder)["ticket_archive"])
 
 
 def distinct_senders_approx(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from shiftdesk.functions.clock import HOUR_S, period_number, plus_seconds
 from shiftdesk.functions.numbers import or_zero
-from shiftdesk.operators.joins import join_lookup
-from shiftdesk.plans.mail.rules import listed
+from shiftdesk.operators.joins import join_lookup, with_first_fragment
+from shiftdesk.plans.mail.rules import listed, rule_list
 from shiftdesk.plans.mail.screening import resolved_sender, without_copies
-from shiftdesk.plans.mail.triage import NEW_TICKET, REPLY
+from shiftdesk.plans.mail.triage import NEW_TICKET, REPLY, triage
+from shiftdesk.session import materialize
 from shiftdesk.settings import DESK, Desk
 
 # 2**14 registers give a sketch a standard error of 0.8%.
@@ -43,7 +44,7 @@ def threads(mail: DataFrame, longest_gap_h: int = 72) -> DataFrame:
     block first, and only those few rows are put in order, however often a robot repeats one subject.
     """
     gap_s = longest_gap_h * HOUR_S
-    by_sender = (
+    by_sender = materialize(
         without_copies(mail.where(F.col("summary") != ""))
         .groupBy("summary", period_number(F.col("sent_at"), gap_s).alias("block"), "sender")
         .agg(
@@ -74,10 +75,23 @@ def threads(mail: DataFrame, longest_gap_h: int = 72) -> DataFrame:
     )
 
 
-def lookalike_senders(triaged: DataFrame, rules: DataFrame) -> DataFrame:
-    """Senders that are trusted for a fragment inside their address, though it ends with none of the allow list."""
-    senders = (
-        triaged.dropna(subset="fragment")
+def lookalike_senders(mail: DataFrame, rules: DataFrame, archive: DataFrame, desk: Desk = DESK) -> DataFrame:
+    """Senders that are trusted for a fragment inside their address, though it ends with none of the allow list.
+
+    They are picked out first, so that only their mail is triaged to count the tickets and replies it made.
+    """
+    endings = F.transform(F.sequence(F.lit(0), F.length("sender")), lambda length: F.right("sender", length))
+    lookalikes = materialize(
+        with_first_fragment(mail.select("sender").distinct(), F.col("sender"), rule_list(rules, "allow"), "fragment")
+        .dropna()
+        .withColumn("ending", F.explode(endings))
+        .transform(join_lookup, listed(rules, "allow", "ending", "genuine"), "ending", "left")
+        .groupBy("sender")
+        .agg(F.count("genuine").alias("genuine_endings"))
+        .where(F.col("genuine_endings") == 0)
+    )
+    return (
+        triage(join_lookup(mail, lookalikes, "sender", "left_semi"), rules, archive, desk)
         .groupBy("sender", "fragment")
         .agg(
             F.count("*").alias("mails"),
@@ -86,15 +100,6 @@ def lookalike_senders(triaged: DataFrame, rules: DataFrame) -> DataFrame:
             F.min("sent_at").alias("first_sent_at"),
         )
     )
-    endings = F.transform(F.sequence(F.lit(0), F.length("sender")), lambda length: F.right("sender", length))
-    return (
-        senders.withColumn("ending", F.explode(endings))
-        .transform(join_lookup, listed(rules, "allow", "ending", "genuine"), "ending", "left")
-        .groupBy(*senders.columns)
-        .agg(F.count("genuine").alias("genuine"))
-        .where(F.col("genuine") == 0)
-        .drop("genuine")
-    )
 
 
 def distinct_senders(messages: DataFrame, desk: Desk = DESK) -> DataFrame:

@@ -81,7 +81,8 @@ def answer_chat(source: Source, warehouse: Warehouse, desk: Desk = DESK) -> None
 def take_in_tasks(source: Source, warehouse: Warehouse, as_of: datetime, desk: Desk = DESK) -> None:
     """Write the work list of one moment: the requests that no earlier run consumed, and the rules that are due."""
     with warehouse.update() as draft:
-        _take_in(draft, source["messages"], source, as_of, desk)
+        queue_requests(draft, source["messages"], source, desk)
+        _take_in(draft, source, as_of)
 
 
 def run_task_cycle(
@@ -89,7 +90,8 @@ def run_task_cycle(
 ) -> None:
     """One full tick: take in tasks, run them, log each run and queue notices. Repeating it logs nothing twice."""
     with warehouse.update() as draft:
-        record_tick(draft, source["messages"], source, as_of, handlers, desk)
+        queue_requests(draft, source["messages"], source, desk)
+        record_tick(draft, source, as_of, handlers, desk)
 
 
 def announce_runs(source: Source, warehouse: Warehouse, desk: Desk = DESK) -> DataFrame:
@@ -100,11 +102,15 @@ def announce_runs(source: Source, warehouse: Warehouse, desk: Desk = DESK) -> Da
     return runs
 
 
-def record_tick(
-    draft: Draft, messages: DataFrame, lookups: Source, as_of: datetime, handlers: Handlers, desk: Desk = DESK
-) -> None:
+def queue_requests(draft: Draft, messages: DataFrame, lookups: Source, desk: Desk = DESK) -> None:
+    """Add new mail and chat requests to a draft's queues. Each waits there for the first tick after it was sent."""
+    _queue_mail(draft, messages, lookups, desk)
+    _queue_chat(draft, messages, lookups, desk)
+
+
+def record_tick(draft: Draft, lookups: Source, as_of: datetime, handlers: Handlers, desk: Desk = DESK) -> None:
     """Add one tick to a draft: its work list, its runs and their notices."""
-    _take_in(draft, messages, lookups, as_of, desk)
+    _take_in(draft, lookups, as_of)
     work = (
         draft.read(WORK_LIST, _day_of(as_of))
         .where(F.col("as_of") == moment(as_of))
@@ -116,15 +122,13 @@ def record_tick(
     draft.append(OUTBOX, _run_notices(with_notice(runs.where("notified"), desk)))
 
 
-def _take_in(draft: Draft, messages: DataFrame, lookups: Source, as_of: datetime, desk: Desk) -> None:
+def _take_in(draft: Draft, lookups: Source, as_of: datetime) -> None:
     def waiting(queue: Table, origin: str, request_id: str, sent_at: str) -> DataFrame:
         requests = draft.read(queue).where(F.col(sent_at) <= moment(as_of))
         keyed = requests.withColumns({"origin": F.lit(origin), "request_id": F.col(request_id)})
         return draft.unseen(CONSUMED_REQUESTS, keyed, _REQUEST)
 
     schedules = lookups["schedules"]
-    _queue_mail(draft, messages, lookups, desk)
-    _queue_chat(draft, messages, lookups, desk)
     by_mail = waiting(MAIL_REQUESTS, BY_MAIL, "message_id", "sent_at")
     by_chat = waiting(CHAT_REQUESTS, BY_CHAT, "update_id", "received_at")
     runs = lookups["run_log"].unionByName(draft.read(RUN_LOG, _day_of(as_of)), allowMissingColumns=True)

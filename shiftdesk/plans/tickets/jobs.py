@@ -51,6 +51,8 @@ def record_snapshots(draft: Draft, issues: DataFrame, desk: Desk = DESK) -> None
 
 
 def _apply(draft: Draft, changes: DataFrame, desk: Desk) -> None:
+    if changes.isEmpty():
+        return
     last_changes = latest_per_key(changes.drop("attachments"), ["ticket_id"], ["snapshot_id"])
     draft.upsert(TICKET_ARCHIVE, last_changes, ["ticket_id"])
     draft.append(OUTBOX, update_mails(changes, desk))

@@ -59,6 +59,8 @@ def refresh_mart(
     window = trailing_window(as_of, RELOADED_DAYS_BACK)
     onwards = DateSpan(window.first)
     star = Star.read(source, zone).within(window)
+    if regions is not None:
+        star = star.named_in(regions)
     with warehouse.update() as draft:
         for table, build in ((INTERVAL_MART, interval_mart), (REJECTED_ACTUALS, rejected_actuals)):
             reloaded = in_regions(regions) & onwards.holds(F.col(table.dated_by))

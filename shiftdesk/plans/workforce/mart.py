@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from shiftdesk.operators.joins import join_lookup
 from shiftdesk.operators.relational import spread
 from shiftdesk.plans.workforce.intervals import forecast_workload, queue_actuals, staffing_levels, whole_plan
-from shiftdesk.plans.workforce.star import MART_IDS, NAMED_SLOT, SKILL, Star
+from shiftdesk.plans.workforce.star import ACTUAL_MEASURES, LOCAL_TIME, MART_IDS, NAMED_SLOT, SKILL, Star
 
 _LABEL_LENGTH = len("09:30")
 
@@ -22,13 +21,9 @@ def in_regions(regions: Sequence[int] | None) -> Column:
 
 
 def placed_actuals(star: Star, regions: Sequence[int] | None = None) -> DataFrame:
-    """Each row of actuals, once for every place that its skill has in the mart.
-
-    The places are joined to the queue links, not to the totals, so other regions' facts go before the shuffle.
-    """
+    """Each row of actuals, once for every place that its skill has in the mart."""
     places = star.mart_skills().where(in_regions(regions)).select("skill_id", *MART_IDS).distinct()
-    links = join_lookup(star.mart_skills().drop(*MART_IDS), places, "skill_id")
-    return queue_actuals(replace(star, queue_skills=links), [*SKILL, *MART_IDS])
+    return join_lookup(queue_actuals(star), places, "skill_id").select(*MART_IDS, *LOCAL_TIME, *SKILL, *ACTUAL_MEASURES)
 
 
 def rejected_actuals(star: Star, regions: Sequence[int] | None = None) -> DataFrame:

@@ -77,7 +77,7 @@ def predict_abandon_rates(star: Star, first_day: date) -> DataFrame:
         .select(*SKILL, *LOCAL_TIME, offered, (F.col("abandoned") / offered).alias("actual"), features)
     )
     held_out = DateSpan(first_day).holds(F.col("local_date"))
-    tree = DecisionTreeRegressor(weightCol="offered", maxDepth=7, maxBins=64, minInstancesPerNode=30, seed=SEED)
+    tree = DecisionTreeRegressor(weightCol="offered", maxDepth=7, maxBins=64, minWeightFractionPerNode=0.005, seed=SEED)
     return (
         with_prediction(slots.where(held_out), tree, slots.where(~held_out).withColumn("label", _as_share("actual")))
         .withColumn("predicted", _as_share("prediction"))

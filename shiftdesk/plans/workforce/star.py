@@ -55,6 +55,11 @@ class Star:
         queue_facts, plan_facts = self.queue_facts.where(stored), self.plan_facts.where(stored)
         return replace(self, queue_facts=queue_facts, plan_facts=plan_facts, calendar=calendar)
 
+    def named_in(self, regions: Sequence[int]) -> Star:
+        """Only the skills whose name occurs in the regions, which is all that those regions' mart rows draw on."""
+        names = self.mart_skills().where(F.col("region_id").isin(*regions)).select("skill_name").distinct()
+        return replace(self, queue_skills=join_lookup(self.queue_skills, names, "skill_name", "left_semi"))
+
     def on_grid(self) -> Star:
         """Only the intervals that are part of the intraday grid."""
         return replace(self, calendar=self.calendar.join(self.grid_intervals(), "interval_name", "left_semi"))

@@ -15,6 +15,7 @@ def save_files(files: DataFrame, path: str) -> None:
     """Have the executors write each row's `content` to the file `name` in a folder that they all share.
 
     A file gets its name only once it is complete, so a task that is lost or run twice leaves no half files.
+    A file that exists already is left as it is.
     """
     folder = Folder(files.sparkSession, path)
     folder.create()
@@ -23,9 +24,10 @@ def save_files(files: DataFrame, path: str) -> None:
     def save(rows: Iterable[Row]) -> None:
         system, root = FileSystem.from_uri(uri)
         for name, content in rows:
-            draft = f"{root}/_draft-{uuid.uuid4().hex}"
-            with system.open_output_stream(draft) as stream:
-                stream.write(content)
-            system.move(draft, f"{root}/{name}")
+            draft, target = f"{root}/_draft-{uuid.uuid4().hex}", f"{root}/{name}"
+            if not system.get_file_info(target).is_file:
+                with system.open_output_stream(draft) as stream:
+                    stream.write(content)
+                system.move(draft, target)
 
     files.select("name", "content").foreachPartition(save)

@@ -79,6 +79,10 @@ class Version:
         """The folders of a table that may hold rows within `span`, for readers other than Spark."""
         return [f"{self._root.path}/{name}" for name in self._folders_of(table.name) if table.may_hold(name, span)]
 
+    def listing(self) -> dict[str, list[str]]:
+        """The folders of every table, by its name. Any other data folder in the warehouse is superseded."""
+        return {table: [f"{self._root.path}/{name}" for name in self._folders_of(table)] for table in self._folders}
+
     def _folders_of(self, table_name: str) -> list[str]:
         return self._folders.get(table_name, [])
 

@@ -34,7 +34,8 @@ class Source(ABC):
 
     def __getitem__(self, name: str) -> DataFrame:
         """A table with its declared schema."""
-        return self.as_stored(name).to(StructType.fromDDL(SCHEMAS[name]))
+        declared = StructType.fromDDL(SCHEMAS[name])
+        return self.as_stored(name).select(*declared.names).to(declared)
 
     @abstractmethod
     def as_stored(self, name: str) -> DataFrame:

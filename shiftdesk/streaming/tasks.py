@@ -12,7 +12,7 @@ from shiftdesk.dates import DateSpan
 from shiftdesk.functions.clock import moment, to_event_time
 from shiftdesk.plans.tasks.commands import PATIENCE_S, classify, requested_names, with_waits
 from shiftdesk.plans.tasks.handlers import DONE, Handlers
-from shiftdesk.plans.tasks.jobs import record_tick
+from shiftdesk.plans.tasks.jobs import queue_requests, record_tick
 from shiftdesk.plans.tasks.runs import STREAK_FAILURES, failure_sequences, streaks
 from shiftdesk.session import materialize
 from shiftdesk.settings import DESK, Desk
@@ -123,9 +123,10 @@ def dispatch_tasks(
     times = messages.select(F.col("sent_at").alias("at")) if clock is None else clock
 
     def record(draft: Draft, batch: DataFrame) -> None:
+        queue_requests(draft, part(batch, "messages"), lookups, desk)
         # Two ticks never share a time, or a rule that is requested in both would run only once.
         if as_of := _advance(draft, "last_tick", part(batch, "times"), "at", at_least=timedelta(microseconds=1)):
-            record_tick(draft, part(batch, "messages"), lookups, as_of, handlers, desk)
+            record_tick(draft, lookups, as_of, handlers, desk)
 
     return write_batches(side_by_side(messages=messages, times=times), warehouse, "task_dispatch", record)
 

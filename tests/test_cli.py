@@ -1,6 +1,7 @@
 """The command line."""
 
 import inspect
+import json
 
 import pytest
 
@@ -30,10 +31,12 @@ def test_a_job_gets_its_options(warehouse, data_dir):
     assert rows_of(warehouse.read(RUN_LOG).select("logged_at").distinct()) == [(at("2025-01-20 08:30"),)]
 
 
-def test_a_stream_drains_what_has_arrived(warehouse, tmp_path):
+def test_a_stream_drains_what_has_arrived_into_a_table_that_can_be_found(spark, warehouse, tmp_path, capsys):
     Feed(tmp_path, "messages").add([mail(1)])
     main(["stream-messages", "--source", str(tmp_path), "--warehouse", warehouse.root.path])
-    assert rows_of(warehouse.read(LANDED_MESSAGES), "message_id") == [(1,)]
+    main(["tables", "--warehouse", warehouse.root.path])
+    folders = json.loads(capsys.readouterr().out)[LANDED_MESSAGES.name]
+    assert rows_of(spark.read.parquet(*folders), "message_id") == [(1,)]
 
 
 def test_a_query_is_shown_or_saved(spark, data_dir, tmp_path, capsys):

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from dataclasses import replace
+from datetime import timedelta
 
 import numpy as np
 import pytest
@@ -92,6 +93,32 @@ def test_predicted_impact_beats_the_commonest_level(result_of):
     assert (rated.predicted == rated.impact).mean() > max(Counter(rated.impact).values()) / len(rated) + 0.2
 
 
+def test_a_weekly_pattern_is_carried_into_the_next_week():
+    dates = [day("2025-01-06") + timedelta(number) for number in range(28)]
+    bridge = [(number, 0, "MSK", date, 0, "00:00-00:30") for number, date in enumerate(dates)]
+    facts = [fact(offered=900 if n % 7 < 5 else 100, overflow_in=0) | {"date_id": n} for n in range(28)]
+    facts[3]["offered"] = None
+    star = Star.read(Tables(fact_queue=facts, queue_skills=[link()], bridge_time_zone=bridge))
+    actual, predicted = zip(*rows_of(forecast_calls(star, dates[21]), "actual", "predicted"))
+    assert len(actual) == 7 and predicted == pytest.approx(actual, abs=10)
+
+
+def test_telling_words_carry_over_to_new_mail_and_tickets():
+    first_day, earlier = day("2025-01-10"), "2025-01-01"
+    labels = {"need a report": True, "report please": True, "lunch please": False, None: False, "a report": None}
+    messages = [mail(n, None, body, earlier, is_request=label) for n, (body, label) in enumerate(labels.items())]
+    weights = learn_word_weights(frame("messages", messages * 2), first_day)
+    new_mail = frame("messages", [mail(1, body="Report now"), mail(2, body="lunch now"), mail(3, body="now report.")])
+    chances = lookup(request_probabilities(new_mail, weights), "message_id", "probability")
+    assert chances[3] == chances[1] > 0.5 > chances[2]
+
+    past = [("Ann", "sales chart"), ("Ann", "sales table"), ("Ann", None), ("Bo", "отчёт table"), (None, "отчёт")]
+    issues = [snapshot(n, str(n), created=earlier, assignee=who, summary=text) for n, (who, text) in enumerate(past)]
+    issues += [snapshot(9, text, created="2025-01-10", description=text) for text in ("ОТЧЁТ", "Sales!", "unheard")]
+    suggested = lookup(suggest_assignees(frame("issues", issues), first_day), "ticket_id", "suggested")
+    assert suggested == {"ОТЧЁТ": "Bo", "Sales!": "Ann", "unheard": "Ann"}
+
+
 def test_workforce_models_answer_without_history():
     plans = [plan("workload", 3, calls=4.0, talk_s=float("nan")), plan("staffing", 2, scheduled_m=30.0)]
     facts = [fact(offered=4, overflow_in=0, abandoned=1)]

@@ -6,6 +6,7 @@ from zipfile import BadZipFile
 
 import duckdb
 import pytest
+from pyspark.sql import DataFrameReader
 
 from shiftdesk.plans.extracts.jobs import IncompleteCopy, extract_tables, landed_table
 from shiftdesk.plans.mail.jobs import BROKEN_EXPORT_LINES, LANDED_MESSAGES, import_mail_export
@@ -59,6 +60,20 @@ def test_database_ranges_hold_every_row_once(values):
     assert [value for part in parts for (value,) in part] == [None, *values]
 
 
+def test_a_database_table_is_fetched_in_ranges_and_given_its_declared_types(spark, monkeypatch):
+    fetched = []
+
+    def fetch(reader, url, table, predicates):
+        fetched.append((url, table, predicates))
+        return frame("WEIGHT int, SEQ int, LIST_NAME string, ENTRY string", [(3, 1, "lexicon", "report")])
+
+    monkeypatch.setattr(DataFrameReader, "jdbc", fetch)
+    monkeypatch.setattr(DataFrameReader, "load", lambda reader, format, query: frame("low int, high int", [(0, 10)]))
+    rules = JdbcSource(spark, {"url": "jdbc:none:"}, 2, {"desk_rules": "seq"})["desk_rules"]
+    assert fetched == [("jdbc:none:", "desk_rules", ["seq <= 5 OR seq IS NULL", "seq > 5"])]
+    assert (rules.dtypes, rows_of(rules)) == (frame("desk_rules").dtypes, [(1, "lexicon", "report", 3)])
+
+
 def test_database_credentials_are_not_printed(spark):
     # A made-up address and password.
     assert "made-up-secret" not in repr(JdbcSource(spark, {"url": "jdbc:none:", "password": "made-up-secret"}))

@@ -147,6 +147,15 @@ def test_each_tick_consumes_new_requests_and_sees_earlier_runs(warehouse, feed):
     assert logged == [(10, "mail"), (10, "schedule"), (20, "chat"), (30, "schedule")]
 
 
+def test_a_request_that_comes_before_the_first_clock_tick_waits_for_it(warehouse, feed):
+    messages, ticks = feed("messages"), feed("run_log")
+    clock = ticks.stream.select(F.col("logged_at").alias("at"))
+    job = tasks.dispatch_tasks(messages.stream, Tables(desk_rules=RULES), warehouse, DRY_RUN, clock)
+    play(job, messages, [mail(1, "outage", folder="Reports")])
+    play(job, ticks, [run("2025-01-10 12:00")])
+    assert rows_of(warehouse.read(RUN_LOG), "source_id", "logged_at") == [(1, at("2025-01-10 12:00"))]
+
+
 def test_triage_of_many_cycles_at_once_equals_one_cycle_after_another(warehouse, feed):
     dice, start = random.Random(4), at("2025-01-10 09:00")
     marks = ["", "RE: ", "RRE:E:", "RRRE:E:E:", "RRRRE:E:E:E:"]

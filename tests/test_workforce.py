@@ -64,6 +64,13 @@ def test_a_refresh_replaces_only_its_regions_from_the_windows_start(warehouse):
         assert rejected == [(None, 1), (1, 1), (2, 1), (2, 9)]
 
 
+def test_a_regions_refresh_pools_the_forecast_of_namesakes_in_other_regions(warehouse):
+    plans = [plan("workload", 3, skill_id, calls=1.0) for skill_id in (1, 2)]
+    source = tables([fact(answered=1)], plans, [link(region_id=1), link(2, 2, region_id=2)])
+    refresh_mart(source, warehouse, day("2025-01-30"), regions=[1])
+    assert rows_of(warehouse.read(INTERVAL_MART), "region_id", "forecasted_calls") == [(1, 2.0)]
+
+
 def test_a_rolling_reload_picks_up_late_facts_for_its_region_only(spark, data_dir):
     connection = database(data_dir)
     reloaded = "coalesce(region_id = 2 AND date >= '2025-01-29', false)"
