@@ -53,9 +53,12 @@ def covering_sheets(addresses: DataFrame, loadable: DataFrame) -> DataFrame:
         join_lookup(addresses.select(*ADDRESS, _key_values()), listed.groupBy(*_KEY_VALUE).count(), _KEY_VALUE)
         .groupBy(*ADDRESS)
         .agg(F.min_by("key_no", "count").alias("key_no"))
-        .withColumns({"value": F.get("scope_keys", "key_no"), "month": _month_number("date")})
+        .withColumns({"value": F.get("scope_keys", "key_no"), "month": _month("date")})
     )
-    monthly = listed.withColumn("month", F.explode(F.sequence(_month_number("first_date"), _month_number("last_date"))))
+    # Only months that have rows are listed, so one mistyped year doesn't stretch a sheet over thousands of them.
+    spanned = F.filter("months", lambda month: month.between(_month("first_date"), F.col("last_date")))
+    months = addresses.agg(F.collect_set(_month("date"))).scalar()
+    monthly = listed.withColumn("months", months).withColumn("month", F.explode(spanned))
     return (
         rarest.join(monthly, [*_KEY_VALUE, "month"])
         .where(F.col("date").between(F.col("first_date"), F.col("last_date")))
@@ -100,5 +103,5 @@ def _key_values() -> Column:
     return F.posexplode("scope_keys").alias("key_no", "value")
 
 
-def _month_number(day: str) -> Column:
-    return F.year(day) * 12 + F.month(day)
+def _month(day: str) -> Column:
+    return F.trunc(day, "month")

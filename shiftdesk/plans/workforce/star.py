@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shiftdesk.dates import DateSpan
 from shiftdesk.functions.clock import HALF_HOUR_S, period_start
-from shiftdesk.operators.joins import sum_over_links
+from shiftdesk.operators.joins import join_lookup, sum_over_links
 from shiftdesk.settings import HEAD_OFFICE_ZONE
 from shiftdesk.sources.tables import Source
 
