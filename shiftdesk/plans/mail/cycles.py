@@ -1,44 +1,61 @@
-"""Triage of many polling cycles at once, with the outcomes that one cycle after another would have given."""
+"""Triage of many polling cycles at once, with the outcomes that one cycle after another would have given.
+
+A cycle is a clock period of `cycle_s` seconds. Plain triage knows only the tickets that are open throughout; the
+steps here add the replies to tickets that are opened or closed along the way. They read `triaged` several times,
+so it should be materialized.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shiftdesk.functions.clock import period_number
 from shiftdesk.operators.joins import join_lookup
-from shiftdesk.plans.mail.triage import LOW_SCORE, NEW_TICKET, REPLY, reply_key, ticket_id_for
+from shiftdesk.plans.mail.triage import LOW_SCORE, NEW_TICKET, REPLY, as_receiver, reply_key, ticket_id_for
 from shiftdesk.session import materialize
 from shiftdesk.settings import DESK, Desk
 
 
+def catch_until_closed(triaged: DataFrame, closed: DataFrame, cycle_s: int, desk: Desk = DESK) -> DataFrame:
+    """Let each `closed` ticket take its replies up to and including the cycle of its `closed_at`."""
+    tickets = closed.withColumn("cycle", period_number(F.col("closed_at"), cycle_s))
+    this_or_later = Window.orderBy(F.desc("cycle")).rowsBetween(Window.unboundedPreceding, 0)
+    return _catch(_in_cycles(triaged, cycle_s), tickets, this_or_later, desk).select(*triaged.columns)
+
+
 def catch_later_replies(triaged: DataFrame, cycle_s: int, desk: Desk = DESK) -> DataFrame:
-    """Turn into replies the mails that answer a ticket which mail of an earlier cycle in `triaged` opened.
+    """Let each ticket that mail in `triaged` opens take its replies from the next cycle on."""
+    mail = _in_cycles(triaged, cycle_s)
+    accepted = mail.where(F.col("outcome") == NEW_TICKET).select("message_id", "summary", "reply_key", "cycle")
+    openers = _not_caught(accepted, _first_tickets(accepted))
+    tickets = openers.withColumn("ticket_id", ticket_id_for(F.col("message_id"), desk))
+    earlier = Window.orderBy("cycle").rowsBetween(Window.unboundedPreceding, -1)
+    return _catch(mail, tickets, earlier, desk).select(*triaged.columns)
+
 
-    A cycle is a clock period of `cycle_s` seconds. `triaged` is read several times and should be materialized.
+def _in_cycles(triaged: DataFrame, cycle_s: int) -> DataFrame:
+    return triaged.withColumns({"cycle": period_number(F.col("sent_at"), cycle_s), "reply_key": reply_key()})
+
+
+def _catch(mail: DataFrame, tickets: DataFrame, cycles: WindowSpec, desk: Desk) -> DataFrame:
+    """Offer each passing mail the tickets with its subject in the given cycles; it answers the first in precedence.
+
+    However common a subject is, it has one row per cycle in the window.
     """
-    mail = triaged.withColumns({"cycle": period_number(F.col("sent_at"), cycle_s), "reply_key": reply_key()})
-    accepted = mail.where(F.col("outcome") == NEW_TICKET).select("message_id", "summary", "reply_key", "cycle")
-    openers = _not_caught(accepted, _first_tickets(accepted)).select(
-        F.col("summary").alias("reply_key"), "cycle", F.col("message_id").alias("opener")
-    )
-    # However common a subject is, it has one row per cycle in this window.
-    earlier_cycles = Window.partitionBy("reply_key").orderBy("cycle").rowsBetween(Window.unboundedPreceding, -1)
-    catchers = (
-        openers.unionByName(mail.select("reply_key", "cycle"), allowMissingColumns=True)
+    offers = (
+        tickets.select(F.col("summary").alias("reply_key"), "cycle", as_receiver(desk).alias("offer"))
+        .unionByName(mail.select("reply_key", "cycle"), allowMissingColumns=True)
         .groupBy("reply_key", "cycle")
-        .agg(F.min("opener").alias("opener"))
-        .withColumn("opener", F.min("opener").over(earlier_cycles))
-        .dropna(subset="opener")
+        .agg(F.min("offer").alias("offer"))
+        .withColumn("offer", F.min("offer").over(cycles.partitionBy("reply_key")))
+        .dropna(subset="offer")
     )
-    unclaimed = F.col("outcome").isin(NEW_TICKET, LOW_SCORE) | F.col("opened_by").isNotNull()
-    caught = unclaimed & F.col("opener").isNotNull()
-    opener = F.least("opener", "opened_by")
-    as_reply = {"outcome": REPLY, "reply_to": ticket_id_for(opener, desk), "opened_by": opener, "score": None}
-    return (
-        join_lookup(mail, catchers, ["reply_key", "cycle"], "left")
-        .withColumns({name: F.when(caught, value).otherwise(F.col(name)) for name, value in as_reply.items()})
-        .select(*triaged.columns)
+    caught = F.col("outcome").isin(REPLY, NEW_TICKET, LOW_SCORE) & F.col("offer").isNotNull()
+    receiver = F.least("offer", F.when(F.col("outcome") == REPLY, F.struct("opened_by", "reply_to")))
+    as_reply = {"outcome": REPLY, "reply_to": receiver.reply_to, "opened_by": receiver.opened_by, "score": None}
+    return join_lookup(mail, offers, ["reply_key", "cycle"], "left").withColumns(
+        {name: F.when(caught, value).otherwise(F.col(name)) for name, value in as_reply.items()}
     )
 
 

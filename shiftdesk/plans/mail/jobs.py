@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftdesk.plans.mail.cycles import catch_later_replies
+from shiftdesk.plans.mail.cycles import catch_later_replies, catch_until_closed
 from shiftdesk.plans.mail.models import learn_word_weights
 from shiftdesk.plans.mail.screening import inbox, without_copies
 from shiftdesk.plans.mail.triage import new_tickets, reply_comments, triage, triage_notices
@@ -52,7 +52,7 @@ def triage_mail(source: Source, warehouse: Warehouse, desk: Desk = DESK) -> None
     """Triage the inbox mail that no earlier run has seen. The first run starts the archive from the source's."""
     with warehouse.update() as draft:
         draft.seed(TICKET_ARCHIVE, source["ticket_archive"])
-        record_triage(draft, source["messages"], source["desk_rules"], desk)
+        _record(draft, _triage_unseen(draft, source["messages"], source["desk_rules"], desk), desk)
 
 
 def run_desk_cycle(source: Source, warehouse: Warehouse, desk: Desk = DESK) -> None:
@@ -61,26 +61,34 @@ def run_desk_cycle(source: Source, warehouse: Warehouse, desk: Desk = DESK) -> N
     sync_tickets(source, warehouse, desk)
 
 
-def record_triage(
-    draft: Draft, messages: DataFrame, rules: DataFrame, desk: Desk = DESK, cycle_s: int | None = None
+def record_cycles(
+    draft: Draft, messages: DataFrame, rules: DataFrame, cycle_s: int, desk: Desk, closed: DataFrame | None = None
 ) -> None:
-    """Add the outcomes, tickets, comments and notices of unseen mail to a draft.
+    """Add to a draft the triage of unseen mail that may span many cycles.
 
-    With `cycle_s`, a ticket also catches the replies that `messages` holds for later cycles of that length.
+    `closed` are tickets that the draft's archive has as closed, but that were open in some of those cycles.
     """
+    triaged = _triage_unseen(draft, messages, rules, desk)
+    if closed is not None:
+        triaged = materialize(catch_until_closed(triaged, closed, cycle_s, desk))
+    _record(draft, materialize(catch_later_replies(triaged, cycle_s, desk)), desk)
+
+
+def train_request_model(source: Source, warehouse: Warehouse, learn_before: date, desk: Desk = DESK) -> None:
+    """Learn word weights from the mail that clerks labelled before a date, and store them."""
+    with warehouse.update() as draft:
+        draft.replace(LEARNED_WEIGHTS, learn_word_weights(inbox(source["messages"], desk), learn_before, desk))
+
+
+def _triage_unseen(draft: Draft, messages: DataFrame, rules: DataFrame, desk: Desk) -> DataFrame:
     mail = draft.unseen(TRIAGE_LOG, inbox(messages, desk), ["message_id"])
-    triaged = materialize(triage(mail, rules, draft.read(TICKET_ARCHIVE), desk))
-    if cycle_s is not None:
-        triaged = materialize(catch_later_replies(triaged, cycle_s, desk))
+    return materialize(triage(mail, rules, draft.read(TICKET_ARCHIVE), desk))
+
+
+def _record(draft: Draft, triaged: DataFrame, desk: Desk) -> None:
     tickets, comments = new_tickets(triaged, desk), reply_comments(triaged, desk)
     draft.append(TRIAGE_LOG, triaged)
     draft.append(NEW_TICKETS, tickets)
     draft.append(TICKET_ARCHIVE, first_archive_rows(tickets, desk))
     draft.append(REPLY_COMMENTS, comments)
     draft.append(OUTBOX, triage_notices(tickets, comments, desk))
-
-
-def train_request_model(source: Source, warehouse: Warehouse, learn_before: date, desk: Desk = DESK) -> None:
-    """Learn word weights from the mail that clerks labelled before a date, and store them."""
-    with warehouse.update() as draft:
-        draft.replace(LEARNED_WEIGHTS, learn_word_weights(inbox(source["messages"], desk), learn_before, desk))

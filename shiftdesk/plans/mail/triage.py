@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from shiftdesk.functions.text import normalize_subject, or_empty, strip_signature
 from shiftdesk.operators.joins import join_lookup
-from shiftdesk.operators.relational import earliest_per_key
 from shiftdesk.plans.mail.scoring import keyword_scores
 from shiftdesk.plans.mail.screening import PASSED, screen, without_copies
 from shiftdesk.plans.tickets.archive import open_tickets
@@ -31,6 +30,16 @@ def reply_key() -> Column:
     return normalize_subject(F.col("summary"))
 
 
+def as_receiver(desk: Desk) -> Column:
+    """A ticket as a struct of the mail that it was `opened_by`, if any, and its id, `reply_to`.
+
+    Among tickets with one summary, the least takes the replies: the tracker's own first, then the earliest mail's.
+    """
+    ticket_id, prefix = F.col("ticket_id"), _ticket_prefix(desk)
+    opened_by = F.when(ticket_id.startswith(prefix), F.substr(ticket_id, F.lit(len(prefix) + 1)).try_cast("long"))
+    return F.struct(opened_by.alias("opened_by"), ticket_id.alias("reply_to"))
+
+
 def triage(mail: DataFrame, rules: DataFrame, archive: DataFrame, desk: Desk = DESK) -> DataFrame:
     """One row per inbox message, with its `outcome`.
 
@@ -98,13 +107,12 @@ def triage_notices(tickets: DataFrame, comments: DataFrame, desk: Desk = DESK) -
 
 
 def _receivers(archive: DataFrame, desk: Desk) -> DataFrame:
-    """The open ticket that takes the replies to each summary: the tracker's own first, then the earliest mail's."""
-    ticket_id, prefix = F.col("ticket_id"), _ticket_prefix(desk)
-    opened_by = F.when(ticket_id.startswith(prefix), F.substr(ticket_id, F.lit(len(prefix) + 1)).try_cast("long"))
-    tickets = open_tickets(archive, desk.closed_to_replies).select(
-        F.col("summary").alias("reply_key"), ticket_id.alias("reply_to"), opened_by.alias("opened_by")
+    return (
+        open_tickets(archive, desk.closed_to_replies)
+        .groupBy(F.col("summary").alias("reply_key"))
+        .agg(F.min(as_receiver(desk)).alias("receiver"))
+        .select("reply_key", "receiver.*")
     )
-    return earliest_per_key(tickets, ["reply_key"], ["opened_by", "reply_to"])
 
 
 def _ticket_prefix(desk: Desk) -> str:

@@ -79,7 +79,10 @@ def answer_chat(source: Source, warehouse: Warehouse, desk: Desk = DESK) -> None
 
 
 def take_in_tasks(source: Source, warehouse: Warehouse, as_of: datetime, desk: Desk = DESK) -> None:
-    """Write the work list of one moment: the requests that no earlier run consumed, and the rules that are due."""
+    """Write the work list of one moment: the requests that no earlier run consumed, and the rules that are due.
+
+    Nothing is run. The list is for a runner of your own, or for a task cycle with the same `as_of`.
+    """
     with warehouse.update() as draft:
         queue_requests(draft, source["messages"], source, desk)
         _take_in(draft, source, as_of)

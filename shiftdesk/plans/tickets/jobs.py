@@ -38,8 +38,8 @@ def sync_tickets(source: Source, warehouse: Warehouse, desk: Desk = DESK) -> Non
         _apply(draft, materialize(changed_tickets(draft.read(TICKET_ARCHIVE), tickets, desk)), desk)
 
 
-def record_snapshots(draft: Draft, issues: DataFrame, desk: Desk = DESK) -> None:
-    """Add to a draft every change among newly arrived snapshots, not just each ticket's last state."""
+def record_snapshots(draft: Draft, issues: DataFrame, desk: Desk = DESK) -> DataFrame:
+    """Add to a draft every change among newly arrived snapshots, not just each ticket's last, and return them."""
     archive, last_fetched = draft.read(TICKET_ARCHIVE), draft.read(LAST_FETCHED)
     changes = materialize(successive_changes(archive, issues, last_fetched, desk))
     draft.append(TICKET_CHANGES, changes)
@@ -48,6 +48,7 @@ def record_snapshots(draft: Draft, issues: DataFrame, desk: Desk = DESK) -> None
     latest = fetches.groupBy("ticket_id").agg(F.max("fetched_at").alias("fetched_at"))
     tracked = open_tickets(draft.read(TICKET_ARCHIVE), desk.closed_to_sync).select("ticket_id").distinct()
     draft.replace(LAST_FETCHED, latest.join(tracked, "ticket_id"))
+    return changes
 
 
 def _apply(draft: Draft, changes: DataFrame, desk: Desk) -> None:

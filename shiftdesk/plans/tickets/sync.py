@@ -88,6 +88,13 @@ def _fresh_steps(states: DataFrame) -> DataFrame:
     return materialize(with_neighbour(fresh, by_arrival, "previous", ["state"]))
 
 
+def closed_to_replies(archive: DataFrame, changes: DataFrame, desk: Desk = DESK) -> DataFrame:
+    """The archive's tickets that take replies until one of the changes closes them, at `closed_at`."""
+    closings = changes.where(~is_open(desk.closed_to_replies)).select("ticket_id", "fetched_at")
+    tickets = open_tickets(archive, desk.closed_to_replies).select("ticket_id", "summary")
+    return join_lookup(tickets, closings, "ticket_id").withColumnRenamed("fetched_at", "closed_at")
+
+
 def update_mails(changes: DataFrame, desk: Desk = DESK) -> DataFrame:
     """One outbox row per change, telling the customer the ticket's whole state."""
     fields = {"ID": F.col("ticket_id")} | {name: F.col(name) for name in (*ISSUE_FIELDS, "customer", "comments")}

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shiftdesk.functions.clock import MINUTE_S
-from shiftdesk.plans.mail.jobs import LANDED_MESSAGES, record_triage
+from shiftdesk.plans.mail.jobs import LANDED_MESSAGES, record_cycles
 from shiftdesk.plans.mail.screening import without_copies
 from shiftdesk.plans.tickets.archive import TICKET_ARCHIVE
 from shiftdesk.plans.tickets.jobs import record_snapshots
+from shiftdesk.plans.tickets.sync import closed_to_replies
 from shiftdesk.settings import DESK, Desk
 from shiftdesk.sinks.warehouse import Draft, Warehouse
 from shiftdesk.sources.tables import Source
@@ -44,7 +45,7 @@ def triage_mail(
 
     def record(draft: Draft, batch: DataFrame) -> None:
         draft.seed(TICKET_ARCHIVE, lookups["ticket_archive"])
-        record_triage(draft, batch, lookups["desk_rules"], desk, cycle_s)
+        record_cycles(draft, batch, lookups["desk_rules"], cycle_s, desk)
 
     return write_batches(messages, warehouse, "mail_triage", record)
 
@@ -67,15 +68,17 @@ def run_service_desk(
     desk: Desk = DESK,
     cycle_s: int = TRIAGE_CYCLE_S,
 ) -> DataStreamWriter:
-    """Triage each batch's mail and then follow its snapshots, over one archive.
+    """Triage mail and follow tickets over one archive.
 
-    A ticket that mail opened is followed from its first snapshot. Once a ticket is stored as done, mail of later
-    batches with its subject opens a new ticket instead of being attached to the old one.
+    From the cycle after a snapshot shows a ticket done, mail with its subject opens a new ticket instead of being
+    attached to the old one, even when a backlog brings both in one batch. A ticket that mail opens is followed
+    from the next batch on, which is the earliest that the tracker can know of it.
     """
 
     def record(draft: Draft, batch: DataFrame) -> None:
         draft.seed(TICKET_ARCHIVE, lookups["ticket_archive"])
-        record_triage(draft, part(batch, "messages"), lookups["desk_rules"], desk, cycle_s)
-        record_snapshots(draft, part(batch, "issues"), desk)
+        before = draft.read(TICKET_ARCHIVE)
+        closed = closed_to_replies(before, record_snapshots(draft, part(batch, "issues"), desk), desk)
+        record_cycles(draft, part(batch, "messages"), lookups["desk_rules"], cycle_s, desk, closed)
 
     return write_batches(side_by_side(messages=messages, issues=issues), warehouse, "service_desk", record)

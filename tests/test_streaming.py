@@ -192,18 +192,20 @@ def test_changes_in_a_batch_equal_a_sync_after_each_snapshot(warehouse, feed):
     assert list(lookup(warehouse.read(OUTBOX), "detail_id", "source_id")) == expected
 
 
-def test_mail_opens_a_new_ticket_once_the_old_one_is_done(warehouse, feed):
+def test_mail_opens_a_new_ticket_from_the_cycle_after_the_old_one_is_done(warehouse, feed):
     messages, issues, lookups = feed("messages"), feed("issues"), Tables(desk_rules=RULES)
     job = desk.run_service_desk(messages.stream, issues.stream, lookups, warehouse)
-    messages.add([mail(1), mail(2, "RE: Figures", sent_at="2025-01-10 09:05")])
-    issues.add([snapshot(1, "BI-MAIL-1", "2025-01-10 10:00", "Done", summary="Figures")])
+    messages.add([mail(1)])
     drain(job)
     lookups.rows["desk_rules"] = [*RULES, (9, "lexicon", "again", 12)]
-    messages.add([mail(3, "RE: Figures", "again", "2025-01-10 11:00")])
+    issues.add([snapshot(1, "BI-MAIL-1", "2025-01-10 10:00", "Done", summary="Figures")])
+    times = {2: "09:30", 3: "10:04:59", 4: "10:05", 5: "10:10"}
+    messages.add([mail(number, "RE: Figures", "again", f"2025-01-10 {time}") for number, time in times.items()])
     drain_with_crash(job)
-    assert lookup(warehouse.read(TRIAGE_LOG), "message_id", "outcome") == {1: "new_ticket", 2: "reply", 3: "new_ticket"}
-    assert lookup(warehouse.read(TICKET_ARCHIVE), "ticket_id", "status") == {"BI-MAIL-1": "Done", "BI-MAIL-3": "Open"}
-    assert warehouse.read(OUTBOX).count() == 6
+    replies = lookup(warehouse.read(TRIAGE_LOG), "message_id", "reply_to")
+    assert replies == {1: None, 2: "BI-MAIL-1", 3: "BI-MAIL-1", 4: None, 5: "BI-MAIL-4"}
+    assert lookup(warehouse.read(TICKET_ARCHIVE), "ticket_id", "status") == {"BI-MAIL-1": "Done", "BI-MAIL-4": "Open"}
+    assert warehouse.read(OUTBOX).count() == 8
 
 
 def test_later_batches_of_sheets_replace_earlier_rows(warehouse, feed):
