@@ -79,6 +79,8 @@ OPTIONS = {
     "handlers": {"type": pkgutil.resolve_name, "help": "your Handlers, as module:name"},
     "desk": {"type": pkgutil.resolve_name, "help": "your Desk settings, as module:name"},
     "template": {"type": pkgutil.resolve_name, "help": "your workbook Template, as module:name"},
+    "style": {"type": pkgutil.resolve_name, "help": "your ReportStyle, as module:name"},
+    "rule": {"type": pkgutil.resolve_name, "help": "your AlertRule, as module:name"},
     "clock": {"metavar": "TIME_ZONE", "help": "follow the wall clock of this zone, such as Europe/Berlin"},
 }
 

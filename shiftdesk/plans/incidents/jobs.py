@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import functions as F
 
 from shiftdesk.functions.clock import week_start
-from shiftdesk.plans.incidents.report import column_widths, incident_report, last_week
+from shiftdesk.plans.incidents.report import STYLE, ReportStyle, column_widths, incident_report, last_week
 from shiftdesk.sinks.table import Table
 from shiftdesk.sinks.warehouse import Warehouse
 from shiftdesk.sources.schemas import SCHEMAS
@@ -38,12 +39,12 @@ def weekly_widths_table(as_of: date) -> Table:
     return Table(f"weekly_incidents/{as_of}/column_widths", schema, format="csv")
 
 
-def publish_weekly_report(source: Source, warehouse: Warehouse, as_of: date) -> None:
+def publish_weekly_report(source: Source, warehouse: Warehouse, as_of: date, style: ReportStyle = STYLE) -> None:
     """Write last week's report, newest first, with its column widths. A rerun replaces that report alone."""
+    table = replace(weekly_report_table(as_of), headings=style.headings)
     with warehouse.update() as draft:
-        draft.replace(weekly_report_table(as_of), incident_report(last_week(source["incidents"], as_of)))
-        shown = draft.read(weekly_report_table(as_of)).drop("severity")
-        draft.replace(weekly_widths_table(as_of), column_widths(shown))
+        draft.replace(table, incident_report(last_week(source["incidents"], as_of), style))
+        draft.replace(weekly_widths_table(as_of), column_widths(draft.read(table).drop("severity"), style))
 
 
 def export_history(source: Source, warehouse: Warehouse) -> None:

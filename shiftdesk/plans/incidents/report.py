@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,18 @@ from shiftdesk.functions.clock import duration_minutes, moment
 
 # The colour in which a report shows each impact level; other levels stay plain.
 SEVERITY_COLOURS = {"maximum": "red", "high": "orange", "medium": "yellow"}
-WIDEST_COLUMN = 33
+
+
+@dataclass(frozen=True)
+class ReportStyle:
+    """How the report is shown. A column is headed by its name, unless `headings` gives another text for it."""
+
+    colours: Mapping[str, str] = field(default_factory=SEVERITY_COLOURS.copy)
+    headings: Mapping[str, str] = field(default_factory=dict)
+    widest_column: int = 33
+
+
+STYLE = ReportStyle()
 
 
 def last_week(incidents: DataFrame, as_of: date) -> DataFrame:
@@ -22,11 +34,11 @@ def last_week(incidents: DataFrame, as_of: date) -> DataFrame:
     return incidents.where(F.col("started_at").between(moment(week.first), moment(week.last)))
 
 
-def incident_report(incidents: DataFrame, colours: Mapping[str, str] = SEVERITY_COLOURS) -> DataFrame:
+def incident_report(incidents: DataFrame, style: ReportStyle = STYLE) -> DataFrame:
     """One report line per incident row. Durations are shown as they are, even when negative."""
     minutes = duration_minutes(F.col("started_at"), F.col("ended_at"))
     day = F.col("started_at").cast("date")
-    palette = F.create_map(*(F.lit(text) for pair in colours.items() for text in pair))
+    palette = F.create_map(*(F.lit(text) for pair in style.colours.items() for text in pair))
     return incidents.select(
         day.alias("date"),
         F.weekofyear(day).alias("iso_week"),
@@ -48,18 +60,19 @@ def incident_report(incidents: DataFrame, colours: Mapping[str, str] = SEVERITY_
     )
 
 
-def column_widths(rows: DataFrame, widest: int = WIDEST_COLUMN) -> DataFrame:
-    """For each column, the length of its longest printed value or of its name, up to `widest`."""
+def column_widths(rows: DataFrame, style: ReportStyle = STYLE) -> DataFrame:
+    """For each column, the length of its longest printed value or of its heading, up to the style's widest."""
+    headings = {name: style.headings.get(name, name) for name in rows.columns}
     widths = (
         F.struct(
             F.lit(name).alias("column_name"),
             F.lit(number).alias("column_no"),
-            F.greatest(F.max(_printed_length(rows[name], kind)), F.lit(len(name))).alias("width"),
+            F.greatest(F.max(_printed_length(rows[name], kind)), F.lit(len(headings[name]))).alias("width"),
         )
         for number, (name, kind) in enumerate(rows.dtypes, start=1)
     )
     profile = rows.agg(F.array(*widths).alias("widths")).select(F.inline("widths"))
-    return profile.withColumn("width", F.least("width", F.lit(widest)))
+    return profile.withColumn("width", F.least("width", F.lit(style.widest_column)))
 
 
 def _printed_length(value: Column, kind: str) -> Column:

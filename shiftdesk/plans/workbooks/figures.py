@@ -11,7 +11,7 @@ from shiftdesk.operators.ordered import in_ranges, with_neighbour
 from shiftdesk.operators.relational import latest_per_key
 from shiftdesk.plans.workbooks.scopes import ADDRESS
 from shiftdesk.plans.workbooks.sheets import ORIGIN
-from shiftdesk.plans.workbooks.template import SITE_HEADER, Layout
+from shiftdesk.plans.workbooks.template import SITE_COLUMN, Layout
 
 
 def restatements(loadable: DataFrame, layout: Layout) -> DataFrame:
@@ -31,7 +31,7 @@ def restatements(loadable: DataFrame, layout: Layout) -> DataFrame:
         .select(
             *ORIGIN,
             "measure",
-            F.col("scope_keys")[layout.keys.index(SITE_HEADER)].alias("site"),
+            F.col("scope_keys")[layout.keys.index(SITE_COLUMN)].alias("site"),
             "date",
             F.col("previous.sheet.file_path").alias("previous_file"),
             "old_value",

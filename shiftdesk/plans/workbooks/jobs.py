@@ -22,7 +22,7 @@ from shiftdesk.plans.workbooks.sheets import (
     sheet_layouts,
     to_named_columns,
 )
-from shiftdesk.plans.workbooks.template import DATE_HEADER, TEMPLATE, Layout, Template
+from shiftdesk.plans.workbooks.template import DATE_COLUMN, TEMPLATE, Layout, Template
 from shiftdesk.session import materialize
 from shiftdesk.settings import DESK, Desk
 from shiftdesk.sinks.attachments import save_files
@@ -41,9 +41,9 @@ _HARMLESS_VERDICTS = ("ok", "blank", "total")
 def layout_table(layout: Layout) -> Table:
     """The table that sheets of a layout are loaded into. Each row records where it came from."""
     columns = ["file_path string", "sheet_name string", "row_no int"]
-    columns += [f"{label} {'date' if label == DATE_HEADER else 'string'}" for label in layout.labels]
+    columns += [f"{label} {'date' if label == DATE_COLUMN else 'string'}" for label in layout.labels]
     columns += [f"{measure} double" for measure in layout.measures]
-    return Table(layout.name, ", ".join(columns), dated_by=DATE_HEADER, period="month")
+    return Table(layout.name, ", ".join(columns), dated_by=DATE_COLUMN, period="month")
 
 
 def loaded_rows(tables: Version, layouts: Sequence[Layout] = TEMPLATE.layouts, span: DateSpan = ALL_DATES) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shiftdesk.operators.joins import join_lookup
 from shiftdesk.operators.ordered import in_ranges, with_neighbour
 from shiftdesk.plans.workbooks.sheets import ORIGIN, PACKED, SHEET, key_value
-from shiftdesk.plans.workbooks.template import SITE_HEADER, TEMPLATE, Template
+from shiftdesk.plans.workbooks.template import SITE_COLUMN, TEMPLATE, Template
 from shiftdesk.session import materialize
 
 # Rows with one address are kept or replaced together.
@@ -91,7 +91,7 @@ def replaced_rows(loadable: DataFrame, template: Template = TEMPLATE) -> DataFra
     return join_lookup(loadable, successors, [*ADDRESS, "sheet"]).select(
         *ORIGIN,
         "layout",
-        key_value(SITE_HEADER, template).alias("site"),
+        key_value(SITE_COLUMN, template).alias("site"),
         "date",
         F.col("next.sheet.file_path").alias("deleted_by_file"),
         F.col("next.sheet.sheet_name").alias("deleted_by_sheet"),

@@ -15,7 +15,7 @@ from shiftdesk.functions.clock import parse_sheet_date
 from shiftdesk.functions.numbers import parse_number
 from shiftdesk.operators.joins import join_lookup
 from shiftdesk.operators.relational import with_columns_once
-from shiftdesk.plans.workbooks.template import DATE_HEADER, SITE_HEADER, TEMPLATE, Layout, Template
+from shiftdesk.plans.workbooks.template import DATE_COLUMN, SITE_COLUMN, TEMPLATE, Layout, Template
 
 SHEET = ["file_path", "sheet_name"]
 ORIGIN = [*SHEET, "row_no"]
@@ -25,10 +25,13 @@ REJECTED = "rejected"
 
 def sheet_layouts(sheet_rows: DataFrame, template: Template = TEMPLATE) -> DataFrame:
     """For each expected sheet: its header row and `header`, its layout or `rejected`, and the rows below."""
-    row_no, header = F.col("row_no"), F.col("header")
-    as_header = F.when(row_no.isin(*template.header_rows) & F.array_contains("cells", SITE_HEADER), row_no)
+    row_no, names_site = F.col("row_no"), F.array_contains("cells", template.header(SITE_COLUMN))
+    as_header = F.when(row_no.isin(*template.header_rows) & names_site, row_no)
     below = (F.when(F.min(as_header) == number, F.count_if(row_no > number)) for number in template.header_rows)
-    missing = {layout.name: F.array_size(F.array_except(_texts(layout.headers), header)) for layout in template.layouts}
+    missing = {
+        layout.name: F.array_size(F.array_except(_headers(layout.columns, template), "header"))
+        for layout in template.layouts
+    }
     return (
         sheet_rows.where(F.col("sheet_name").isin(*template.sheets))
         .groupBy(*SHEET)
@@ -51,8 +54,8 @@ def sheet_layouts(sheet_rows: DataFrame, template: Template = TEMPLATE) -> DataF
 def judged_rows(sheet_rows: DataFrame, template: Template = TEMPLATE) -> DataFrame:
     """Every row below the header of an accepted sheet: its parsed values, its raw `cells` and a `verdict`."""
 
-    def positions(headers: Callable[[Layout], tuple[str, ...]]) -> Column:
-        wanted = _by_layout(template, lambda layout: _texts(headers(layout)))
+    def positions(columns: Callable[[Layout], tuple[str, ...]]) -> Column:
+        wanted = _by_layout(template, lambda layout: _headers(columns(layout), template))
         return F.transform(wanted, lambda name: F.array_position("header", name).cast("int"))
 
     def cell(position: Column) -> Column:
@@ -68,7 +71,7 @@ def judged_rows(sheet_rows: DataFrame, template: Template = TEMPLATE) -> DataFra
             "layout",
             positions(lambda layout: layout.keys).alias("keys_at"),
             positions(lambda layout: layout.measures).alias("measures_at"),
-            F.array_position("header", DATE_HEADER).cast("int").alias("date_at"),
+            F.array_position("header", template.header(DATE_COLUMN)).cast("int").alias("date_at"),
         )
     )
     labels = {"scope_keys": F.transform("keys_at", cell), "date": parse_sheet_date(F.col("date_cell"))}
@@ -85,7 +88,7 @@ def judged_rows(sheet_rows: DataFrame, template: Template = TEMPLATE) -> DataFra
 
 def loadable_rows(judged: DataFrame, template: Template = TEMPLATE) -> DataFrame:
     """The rows that are fit to load, each with a `sheet` value that sorts in the order of loading."""
-    position = F.array_position(_texts(template.sheets), F.col("sheet_name")).alias("position")
+    position = F.array_position(F.lit(list(template.sheets)), F.col("sheet_name")).alias("position")
     sheet = F.struct("file_path", position, "sheet_name")
     return judged.where(F.col("verdict") == "ok").select(*PACKED, sheet.alias("sheet"))
 
@@ -98,10 +101,10 @@ def key_value(key: str, template: Template = TEMPLATE) -> Column:
 
 
 def to_named_columns(rows: DataFrame, layout: Layout) -> DataFrame:
-    """The rows of one layout, with a column for each header."""
+    """The rows of one layout, with its keys and measures as columns of their own."""
     values = {name: F.col("scope_keys")[at] for at, name in enumerate(layout.keys)}
     values |= {name: F.col("measures")[at] for at, name in enumerate(layout.measures)}
-    return rows.where(F.col("layout") == layout.name).withColumns(values).select(*ORIGIN, *layout.headers)
+    return rows.where(F.col("layout") == layout.name).withColumns(values).select(*ORIGIN, *layout.columns)
 
 
 def from_named_columns(rows: DataFrame, layout: Layout) -> DataFrame:
@@ -111,7 +114,7 @@ def from_named_columns(rows: DataFrame, layout: Layout) -> DataFrame:
 
 
 def _verdict(template: Template) -> Column:
-    site = key_value(SITE_HEADER, template)
+    site = key_value(SITE_COLUMN, template)
     verdict = (
         F.when(site.isNull(), "blank")
         .when(site == template.total_label, "total")
@@ -131,5 +134,5 @@ def _by_layout(template: Template, value: Callable[[Layout], Column]) -> Column:
     return F.coalesce(*(F.when(F.col("layout") == layout.name, value(layout)) for layout in template.layouts))
 
 
-def _texts(values: tuple[str, ...]) -> Column:
-    return F.lit(list(values))
+def _headers(columns: tuple[str, ...], template: Template) -> Column:
+    return F.lit([template.header(column) for column in columns])

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
-DATE_HEADER = "date"
-SITE_HEADER = "site"
+DATE_COLUMN = "date"
+SITE_COLUMN = "site"
 
 
 @dataclass(frozen=True)
 class Layout:
-    """The headers of one kind of sheet, which are also the columns of the table that it is loaded into.
+    """The columns of one kind of sheet, and of the table that it is loaded into.
 
     `labels` are the date and the scope keys. A row that lacks one of the `expected_keys` gets a verdict
     named after that key.
@@ -24,11 +25,11 @@ class Layout:
     @property
     def keys(self) -> tuple[str, ...]:
         """The columns that, with the date, decide which stored rows a sheet replaces."""
-        return tuple(label for label in self.labels if label != DATE_HEADER)
+        return tuple(label for label in self.labels if label != DATE_COLUMN)
 
     @property
-    def headers(self) -> tuple[str, ...]:
-        """All headers that a sheet of this layout must have."""
+    def columns(self) -> tuple[str, ...]:
+        """All columns that a sheet of this layout must have."""
         return self.labels + self.measures
 
 
@@ -56,12 +57,20 @@ SERVICE_KPIS = Layout(
 
 @dataclass(frozen=True)
 class Template:
-    """Sheets are applied, header rows tried and layouts matched in the order given here."""
+    """Sheets are applied, header rows tried and layouts matched in the order given here.
+
+    A column's header is its name, unless `captions` gives another text for it; that may be any text at all.
+    """
 
     sheets: tuple[str, ...] = ("source", "staff")
     header_rows: tuple[int, ...] = (1, 3)
     layouts: tuple[Layout, ...] = (STAFF_TIME, SERVICE_KPIS)
     total_label: str = "TOTAL:"
+    captions: Mapping[str, str] = field(default_factory=dict)
+
+    def header(self, column: str) -> str:
+        """The exact text that stands above a column in the sheets."""
+        return self.captions.get(column, column)
 
 
 TEMPLATE = Template()

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from datetime import date, timedelta
 from typing import Literal
 
@@ -35,6 +36,7 @@ class Table:
 
     With `dated_by`, rows go into one folder per `period` of that column, so that single dates can be read and
     replaced. With `order`, files taken in name order are sorted by those columns; `-name` means descending.
+    CSV files show the `headings` in place of those columns' names.
     """
 
     name: str
@@ -43,11 +45,12 @@ class Table:
     period: Literal["day", "week", "month"] = "day"
     order: tuple[str, ...] = ()
     format: Literal["parquet", "csv"] = "parquet"
+    headings: Mapping[str, str] = field(default_factory=dict)
 
     def write(self, rows: DataFrame, path: str) -> None:
         """Write the declared columns of `rows` to a path that does not exist yet."""
-        fields = StructType.fromDDL(self.schema)
-        rows = rows.selectExpr(*(f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in fields))
+        columns = StructType.fromDDL(self.schema)
+        rows = rows.selectExpr(*(f"CAST(`{column.name}` AS {column.dataType.simpleString()})" for column in columns))
         folders = []
         if self.dated_by:
             day = F.col(self.dated_by).cast("date")
@@ -57,6 +60,8 @@ class Table:
             rows = rows.orderBy(*folders, *(F.desc(name[1:]) if name[0] == "-" else name for name in self.order))
         elif folders:
             rows = rows.hint("rebalance", *folders)
+        if self.format == "csv":
+            rows = rows.toDF(*(self.headings.get(name, name) for name in rows.columns))
         rows.write.save(path, self.format, partitionBy=folders, **_WRITE_OPTIONS[self.format])
 
     def load(self, spark: SparkSession, paths: list[str]) -> DataFrame:

@@ -90,7 +90,7 @@ def run(logged_at, status="Done", task_name="Load", **values):
 
 def grid(*lines):
     """The cells of a staff time sheet. Each line is a site, date, project, staff category and any measures."""
-    return [list(STAFF_TIME.headers), *map(list, lines)]
+    return [list(STAFF_TIME.columns), *map(list, lines)]
 
 
 def sheet(file_path, cells, sheet_name="staff"):

@@ -9,9 +9,13 @@ from tests.support.frames import Tables, at, day, frame, lookup, rows_of
 from tests.support.samples import BRIDGE, fact, incident, link
 
 
-def ids_in_files(folder):
+def lines_in_files(folder):
     files = sorted(Path(folder.removeprefix("file:")).glob("*.csv"))
-    return [int(row["incident_id"]) for file in files for row in csv.DictReader(file.read_text().splitlines())]
+    return [line for file in files for line in csv.DictReader(file.read_text(encoding="utf-8").splitlines())]
+
+
+def ids_in_files(folder):
+    return [int(line["incident_id"]) for line in lines_in_files(folder)]
 
 
 def test_the_weekly_report_ends_at_yesterdays_midnight_and_is_replaced_by_a_rerun(warehouse):
@@ -37,6 +41,15 @@ def test_the_weekly_report_ends_at_yesterdays_midnight_and_is_replaced_by_a_reru
     assert rows_of(warehouse.read(jobs.weekly_report_table(week_before)), "incident_id") == [(1,), (5,)]
 
 
+def test_a_style_sets_the_reports_headings_and_colours(warehouse):
+    as_of, style = day("2024-01-15"), report.ReportStyle({"сильный": "pink"}, {"date": "День, мес. и год"})
+    jobs.publish_weekly_report(Tables(incidents=[incident(1, "2024-01-10", impact="сильный")]), warehouse, as_of, style)
+    (line,) = lines_in_files(warehouse.latest().paths(jobs.weekly_report_table(as_of))[0])
+    assert (line["День, мес. и год"], line["severity"]) == ("2024-01-10", "pink")
+    assert rows_of(warehouse.read(jobs.weekly_report_table(as_of)), "date") == [(day("2024-01-10"),)]
+    assert lookup(warehouse.read(jobs.weekly_widths_table(as_of)), "column_name", "width")["date"] == 16
+
+
 def test_the_history_has_one_sorted_folder_per_week_across_new_year(warehouse):
     starts = ["2024-12-29 10:00", "2024-12-30 10:00", "2025-01-05 10:00", None]
     jobs.export_history(Tables(incidents=[incident(*numbered) for numbered in enumerate(starts)]), warehouse)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shiftdesk.plans.statements import statement
 from shiftdesk.plans.workbooks import jobs, queries, sheets
 from shiftdesk.plans.workbooks.attachments import by_attachment
-from shiftdesk.plans.workbooks.template import SERVICE_KPIS, STAFF_TIME, TEMPLATE
+from shiftdesk.plans.workbooks.template import SERVICE_KPIS, STAFF_TIME, TEMPLATE, Template
 from shiftdesk.sources.xlsx import read_sheets
 from tests.support import one_by_one
 from tests.support.frames import arrow_table, assert_same_rows, database, day, frame, lookup, rows_of
@@ -23,10 +23,10 @@ STAFF_TABLE = jobs.layout_table(STAFF_TIME)
 
 def test_headers_are_found_in_the_first_or_third_row():
     rows = [
-        *sheet("third", [["Title"], [], list(SERVICE_KPIS.headers), []]),
-        *sheet("both", [[*SERVICE_KPIS.headers, None, *STAFF_TIME.headers]], "source"),
-        *sheet("short", [list(STAFF_TIME.headers[:-2]), [], list(STAFF_TIME.headers)]),
-        *sheet("second", [[None], list(STAFF_TIME.headers)]),
+        *sheet("third", [["Title"], [], list(SERVICE_KPIS.columns), []]),
+        *sheet("both", [[*SERVICE_KPIS.columns, None, *STAFF_TIME.columns]], "source"),
+        *sheet("short", [list(STAFF_TIME.columns[:-2]), [], list(STAFF_TIME.columns)]),
+        *sheet("second", [[None], list(STAFF_TIME.columns)]),
         *sheet("other", grid(), "Staff"),
     ]
     layouts = sheets.sheet_layouts(frame("sheet_rows", rows))
@@ -54,6 +54,16 @@ def test_each_row_gets_the_first_verdict_that_applies():
     assert rows_of(loadable, F.slice("measures", 1, 3), "bad_measures") == [([None, 7.0, None], 2)]
 
 
+def test_sheets_in_another_language_load_into_the_same_columns(warehouse):
+    captions = {"site": "Офис ", "date": "День", "timesheet_plus_overtime": "Часы  (вкл. `доп.`)"}
+    template = Template(sheets=("смены",), total_label="Всего", captions=captions)
+    lines = [["A", "02.01.2025", "P", "C", "8"], ["Всего", "02.01.2025", "P", "C", "8"]]
+    cells = [[template.header(column) for column in STAFF_TIME.columns], *lines]
+    jobs.load_sheets(frame("sheet_rows", sheet("a", cells, "смены")), warehouse, template=template)
+    stored = rows_of(warehouse.read(STAFF_TABLE), "site", "date", "timesheet_plus_overtime")
+    assert stored == [("A", day("2025-01-02"), 8.0)]
+
+
 def test_a_sheet_replaces_combinations_and_days_that_it_does_not_send(warehouse):
     old = grid(["A", "2025-01-02", "y", "C"], ["A", "2025-01-04", "y", "C"], ["A", "2025-01-02", "z", "C"])
     new = grid(["A", "2025-01-01", "x", "C"], ["B", "2025-01-03", "y", "C"], ["B", "2025-01-03", "y", "C"])
