@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftdesk.dates import DateSpan
 from shiftdesk.functions.clock import moment
 from shiftdesk.plans.tasks import commands
 from shiftdesk.plans.tasks.handlers import Handlers, apply_handlers
-from shiftdesk.plans.tasks.intake import BY_CHAT, BY_MAIL, route_mail, work_list
+from shiftdesk.plans.tasks.intake import BY_MAIL, route_mail, work_list
 from shiftdesk.plans.tasks.runs import runs_to_announce, with_notice
 from shiftdesk.plans.tasks.schedules import asks_for_notices, due_tasks, unusable_rules
 from shiftdesk.session import materialize
@@ -23,6 +23,7 @@ from shiftdesk.sources.chat import chat_updates, unreadable_polls
 from shiftdesk.sources.schemas import SCHEMAS
 from shiftdesk.sources.tables import Source
 
+# Requests wait in the two queues for an intake. The chat log and the consumed mail keep them from coming again.
 CHAT_LOG = Table("chat_log", "update_id bigint, chat_id bigint, received_at timestamp_ntz, kind string, command string")
 CHAT_REQUESTS = Table("chat_requests", "update_id bigint, received_at timestamp_ntz, command string")
 MAIL_REQUESTS = Table(
@@ -30,7 +31,7 @@ MAIL_REQUESTS = Table(
     """message_id bigint, task_name string, customer string, system_name string,
     sent_at timestamp_ntz, subject string, attachment_count int, params string""",
 )
-CONSUMED_REQUESTS = Table("consumed_requests", "origin string, request_id bigint")
+CONSUMED_MAIL = Table("consumed_mail", "message_id bigint")
 WORK_LIST = Table(
     "work_list",
     """as_of timestamp_ntz, origin string, source_id bigint,
@@ -47,7 +48,6 @@ HELP_LIST = Table("help_list", "task_name string", order=("task_name",))
 UNREADABLE_POLLS = Table("unreadable_polls", "message_id bigint, sent_at timestamp_ntz, body string")
 UNUSABLE_RULES = Table("unusable_rules", f"{SCHEMAS['schedules']}, problem string")
 
-_REQUEST = ["origin", "request_id"]
 _TASK = ["origin", "source_id"]
 
 
@@ -126,23 +126,26 @@ def record_tick(draft: Draft, lookups: Source, as_of: datetime, handlers: Handle
 
 
 def _take_in(draft: Draft, lookups: Source, as_of: datetime) -> None:
-    def waiting(queue: Table, origin: str, request_id: str, sent_at: str) -> DataFrame:
-        requests = draft.read(queue).where(F.col(sent_at) <= moment(as_of))
-        keyed = requests.withColumns({"origin": F.lit(origin), "request_id": F.col(request_id)})
-        return draft.unseen(CONSUMED_REQUESTS, keyed, _REQUEST)
-
     schedules = lookups["schedules"]
-    by_mail = waiting(MAIL_REQUESTS, BY_MAIL, "message_id", "sent_at")
-    by_chat = waiting(CHAT_REQUESTS, BY_CHAT, "update_id", "received_at")
+    draft.replace(UNUSABLE_RULES, unusable_rules(schedules))
+    by_mail = _dequeue(draft, MAIL_REQUESTS, F.col("sent_at") <= moment(as_of))
+    by_chat = _dequeue(draft, CHAT_REQUESTS, F.col("received_at") <= moment(as_of))
+    draft.append(CONSUMED_MAIL, by_mail)
     runs = lookups["run_log"].unionByName(draft.read(RUN_LOG, _day_of(as_of)), allowMissingColumns=True)
     work = work_list(by_mail, by_chat, due_tasks(schedules, runs, as_of), schedules)
     draft.append_new(WORK_LIST, work.withColumn("as_of", moment(as_of)), ["as_of", *_TASK])
-    draft.append(CONSUMED_REQUESTS, by_mail.select(*_REQUEST).union(by_chat.select(*_REQUEST)))
-    draft.replace(UNUSABLE_RULES, unusable_rules(schedules))
+
+
+def _dequeue(draft: Draft, queue: Table, taken: Column) -> DataFrame:
+    """Take requests off a queue, so that a tick never reads those of the past again."""
+    requests = draft.read(queue)
+    draft.replace(queue, requests.where(~taken))
+    return requests.where(taken)
 
 
 def _queue_mail(draft: Draft, messages: DataFrame, lookups: Source, desk: Desk) -> None:
-    draft.append_new(MAIL_REQUESTS, route_mail(messages, lookups["desk_rules"], desk), ["message_id"])
+    requests = draft.unseen(CONSUMED_MAIL, route_mail(messages, lookups["desk_rules"], desk), ["message_id"])
+    draft.append_new(MAIL_REQUESTS, requests, ["message_id"])
 
 
 def _queue_chat(draft: Draft, messages: DataFrame, lookups: Source, desk: Desk) -> None:
