@@ -63,19 +63,17 @@ def period_start(number: Column, seconds: int) -> Column:
     return plus_seconds(moment(_EPOCH), number * seconds)
 
 
-def epoch_micros(time: Column) -> Column:
-    """Microseconds of wall-clock time since 1970."""
-    return micros_between(moment(_EPOCH), time)
-
-
 def to_event_time(time: Column) -> Column:
-    """A wall-clock time read as UTC, because watermarks need an instant and windows align to UTC midnight."""
-    return F.timestamp_micros(epoch_micros(time))
+    """A wall-clock time as an instant for watermarks and windows, with each midnight on a UTC midnight.
+
+    A stream takes any instant before 1970 as late, so the instant is shifted to count from the year 1.
+    """
+    return F.timestamp_micros(micros_between(moment(datetime.min), time))
 
 
 def from_event_time(instant: Column) -> Column:
     """The wall-clock time, in whole seconds, that `to_event_time` turned into this instant."""
-    return plus_seconds(moment(_EPOCH), F.unix_seconds(instant))
+    return plus_seconds(moment(datetime.min), F.unix_seconds(instant))
 
 
 def week_start(day: Column) -> Column:

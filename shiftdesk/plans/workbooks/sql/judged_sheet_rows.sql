@@ -9,11 +9,13 @@ WITH picked AS (
     WHERE layout <> 'rejected' AND row_no > header_row
 ), parsed AS (
     SELECT *,
-           CASE WHEN day ~ '\d{5}' THEN DATE '1899-12-30' + try_cast(day AS INT)
-                WHEN day ~ '\d{4}-\d\d-\d\d' THEN try_cast(day AS DATE)
-                WHEN day ~ '\d\d\.\d\d\.\d{4}' THEN try_strptime(day, '%d.%m.%Y')::DATE END AS date,
+           CASE WHEN regexp_full_match(day, '\d{5}') THEN DATE '1899-12-30' + try_cast(day AS INT)
+                WHEN regexp_full_match(day, '\d{4}-\d\d-\d\d') THEN try_cast(day AS DATE)
+                WHEN regexp_full_match(day, '\d\d\.\d\d\.\d{4}') THEN try_strptime(day, '%d.%m.%Y')::DATE END AS date,
            list_transform(texts, lambda t:
-               CASE WHEN t ~ ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *' THEN try_cast(t AS DOUBLE) END) AS measures
+               CASE WHEN regexp_full_match(t, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
+                    THEN try_cast(t AS DOUBLE) END
+           ) AS measures
     FROM picked
 )
 SELECT *, (list_count(texts) - list_count(measures))::INT AS bad_measures,

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from shiftdesk.functions.clock import from_event_time
+from shiftdesk.functions.clock import period_start
 from shiftdesk.sinks.warehouse import Draft, Warehouse
 
 
@@ -53,5 +53,6 @@ def part(batch: DataFrame, name: str) -> DataFrame:
 
 def wall_clock(spark: SparkSession, time_zone: str) -> DataFrame:
     """A stream of the local time, `at`, for jobs that must move on even while their other inputs are silent."""
-    local_time = F.convert_timezone(F.lit("UTC"), F.lit(time_zone), from_event_time(F.col("timestamp")))
+    utc_time = period_start(F.unix_seconds("timestamp"), seconds=1)
+    local_time = F.convert_timezone(F.lit("UTC"), F.lit(time_zone), utc_time)
     return spark.readStream.format("rate").load().select(local_time.alias("at"))

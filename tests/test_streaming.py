@@ -94,11 +94,11 @@ def test_last_successes_take_late_rows_and_forget_old_days(warehouse, feed):
     play(
         tasks.keep_last_successes(log.stream, warehouse),
         log,
-        [run("2025-01-10 08:00"), run("2025-01-11 00:00"), run("2025-01-12 23:59:59.5")],
+        [run("1900-01-01"), run("2025-01-10 08:00"), run("2025-01-11 00:00"), run("2025-01-12 23:59:59.5")],
         [run("2025-01-10 23:59:59.5"), run("2025-01-11 09:00", "Error"), run("2025-01-12 01:00")],
         [run("2025-01-20 10:00")],
     )
-    times = ["2025-01-10 23:59:59.5", "2025-01-11 00:00", "2025-01-12 23:59:59.5", "2025-01-20 10:00"]
+    times = ["1900-01-01", "2025-01-10 23:59:59.5", "2025-01-11 00:00", "2025-01-12 23:59:59.5", "2025-01-20 10:00"]
     assert rows_of(warehouse.read(tasks.LAST_SUCCESSES)) == [("Load", at(time).date(), at(time)) for time in times]
     assert state_of(warehouse, tasks.LAST_SUCCESSES.name).count() == 1
 
