@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 # Up to this many fragments travel inside the query plan; longer lists are joined.
 INLINE_FRAGMENTS = 200
-# Up to this many links per key, repeating each fact for its links is cheaper than a shuffle to total facts first.
+# Up to this many links per key and in all, facts meet their links where they are read, which saves a shuffle.
 DIRECT_FAN_OUT = 16
+DIRECT_LINKS = 100_000
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -29,13 +30,14 @@ def sum_over_links(
     """Sum measures per the `by` columns of `facts` and all columns of `links` but the `key` that ties the two.
 
     A fact counts once for every link with its key, and a sum without values is null. Repeated links become a
-    weight. If some key has many links, facts are totalled per key before they meet them, so that a key that is
-    hot on both sides is never multiplied out.
+    weight. If some key has many links, or there are too many to broadcast, facts are totalled per key before they
+    meet them, so that a hot key is neither multiplied out nor shuffled row by row.
     """
-    labels = [name for name in links.columns if name != key]
-    weighted = links.dropna(subset=key).groupBy(key, *labels).agg(F.count("*").alias("_weight"))
+    links, labels = links.dropna(subset=key), [name for name in links.columns if name != key]
+    weighted = links.groupBy(key, *labels).agg(F.count("*").alias("_weight"))
     facts = facts.select(key, *by, *(value.alias(name) for name, value in measures.items()))
-    if not links.dropna(subset=key).groupBy(key).count().where(F.col("count") > DIRECT_FAN_OUT).isEmpty():
+    widest, all_links = links.groupBy(key).count().agg(F.max("count"), F.sum("count")).fillna(0).first()
+    if widest > DIRECT_FAN_OUT or all_links > DIRECT_LINKS:
         facts = facts.groupBy(key, *by).agg(*(F.sum(name).alias(name) for name in measures))
     sums = (F.sum(F.col(name) * F.col("_weight")).alias(name) for name in measures)
     return join_lookup(facts, weighted, key).groupBy(*by, *labels).agg(*sums)
