@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftdesk.llm.arrays import offsets_of, portions, ranges
+from shiftdesk.llm.documents import ids_and_texts
 from shiftdesk.llm.pretokenize import Pretokenizer
-from shiftdesk.llm.texts import PORTION_BYTES, Texts, ids_and_texts
+from shiftdesk.llm.texts import PORTION_BYTES, Texts
 
 # The cache is emptied when it holds this many pieces beyond the vocabulary.
 CACHED_PIECES = 200_000

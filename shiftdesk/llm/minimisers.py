@@ -24,8 +24,9 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shiftdesk.llm.arrays import find, merge_spans, mix, offsets_of, owners, portions, ranges, runs, window_minima
+from shiftdesk.llm.documents import ids_and_texts
 from shiftdesk.llm.exchange import pack, unpack, whole_keys
-from shiftdesk.llm.texts import Texts, Words, column, ids_and_texts, window_starts
+from shiftdesk.llm.texts import Texts, Words, column, window_starts
 
 BLOCK_BYTES = 1 << 21
 # Super-k-mers of one minimiser that may meet in one place.

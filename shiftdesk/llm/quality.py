@@ -15,7 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftdesk.llm.arrays import mix, offsets_of, owners, ranges, runs
-from shiftdesk.llm.texts import Texts, Words, column, ids_and_texts
+from shiftdesk.llm.documents import hash_sample, ids_and_texts
+from shiftdesk.llm.texts import Texts, Words, column
+from shiftdesk.session import materialize
 
 FEATURE_BITS = 20
 FEATURES = 1 << FEATURE_BITS
@@ -174,8 +176,8 @@ def _sample(texts: DataFrame, labels: DataFrame, rows: int, size: int) -> tuple[
     verdicts = verdicts.agg(F.min(good).alias("good"), F.max(good).alias("any_good")).where("good = any_good")
     texts = texts.withColumn("digest", F.xxhash64("text"))
     measured = F.struct("digest", F.least(F.octet_length("text"), F.lit(FEATURES)).alias("size"))
-    labelled = texts.groupBy("doc_id").agg(F.min(measured).alias("measured")).join(verdicts, "doc_id")
-    chosen = labelled.orderBy(F.xxhash64("doc_id")).limit(rows).select("doc_id", "measured.*", "good").toArrow()
+    labelled = materialize(texts.groupBy("doc_id").agg(F.min(measured).alias("measured")).join(verdicts, "doc_id"))
+    chosen = hash_sample(labelled, "doc_id", rows, labelled.count()).select("doc_id", "measured.*", "good").toArrow()
     chosen = texts.sparkSession.createDataFrame(chosen.filter(np.cumsum(column(chosen, "size")) <= size))
     sample = (
         texts.join(F.broadcast(chosen), ["doc_id", "digest"])

@@ -9,16 +9,21 @@ from pyspark.sql import functions as F
 
 from shiftdesk.llm import bpe
 from shiftdesk.llm.decontamination import find_contamination
+from shiftdesk.llm.licences import scan_licences, train_licence_model
 from shiftdesk.llm.line_dedup import remove_repeated_lines
 from shiftdesk.llm.quality import QualityModel, train_quality_model
 from shiftdesk.llm.simhash import near_duplicate_groups
 from shiftdesk.llm.substring_dedup import remove_repeated_windows
 from shiftdesk.llm.suffix_dedup import remove_repeats
+from shiftdesk.llm.surrogates import replace_entities
 from shiftdesk.llm.top_k import quantized, top_inner_products
 
 GOOD_SCORE = 0.7
 QUERY_EVERY = 50
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+# The session setting that holds the key of the surrogates. The trial key is public, and so protects nothing.
+SURROGATE_KEY_SETTING = "spark.shiftdesk.surrogates.secret"
+TRIAL_KEY = "trial"
 
 
 def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,12 +74,23 @@ def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def licence_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's licence family, as a classifier predicts it and a template confirms it."""
+    documents = read_table(spark, folder, "documents")
+    return scan_licences(documents, train_licence_model(documents))
+
+
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash, and the smallest id that links of three bits or fewer lead to."""
     groups = near_duplicate_groups(read_table(spark, folder, "documents"))
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
+def pii_surrogates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document with made-up values in place of its personal data."""
+    return replace_entities(read_table(spark, folder, "documents"), spark.conf.get(SURROGATE_KEY_SETTING, TRIAL_KEY))
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table of the folder."""
     return spark.read.parquet(f"{folder}/{name}.parquet")

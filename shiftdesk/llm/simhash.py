@@ -19,8 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftdesk.llm.arrays import GOLDEN, owners, portions, ranges, runs
+from shiftdesk.llm.documents import document_key, ids_and_texts
 from shiftdesk.llm.exchange import pack, unpack
-from shiftdesk.llm.texts import Texts, Words, column, ids_and_texts
+from shiftdesk.llm.texts import Texts, Words, column
 from shiftdesk.operators.components import component_roots
 from shiftdesk.operators.joins import join_lookup
 from shiftdesk.session import materialize, shuffle_partitions
@@ -72,12 +73,11 @@ def drop_near_duplicates(
     Of rows with the same id and text, one stays. Rows without an id go if their group has a document with one, and
     otherwise one stays for each text.
     """
-    identity = F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("digest")).alias("identity")
     text = F.col("text").cast("string")
-    prints = documents.select("doc_id", identity, fingerprint(text, shingle_words).alias("fingerprint"))
+    prints = documents.select("doc_id", document_key(), fingerprint(text, shingle_words).alias("fingerprint"))
     staying = _with_components(prints, max_distance).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    rows = documents.select(identity, F.struct("*").alias("row")).join(staying, "identity", "left_semi")
-    return rows.dropDuplicates(["identity"]).select("row.*")
+    rows = documents.select(document_key(), F.struct("*").alias("row")).join(staying, "key", "left_semi")
+    return rows.dropDuplicates(["key"]).select("row.*")
 
 
 def close_pairs(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:

@@ -6,8 +6,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shiftdesk.llm.arrays import GOLDEN, covered, mix, offsets_of, portions, ranges, widen
 
@@ -16,11 +14,6 @@ PORTION_BYTES = 1 << 19
 SPACE = 0x20
 
 
-def ids_and_texts(documents: DataFrame) -> DataFrame:
-    """Only `doc_id` and `text`, so that no other column can clash with an operator's own. A null text is empty."""
-    return documents.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-
-
 def column(table: pa.Table | pa.RecordBatch, name: str) -> np.ndarray:
     """A column without nulls as a NumPy array."""
     return table[name].to_numpy(zero_copy_only=False)
