@@ -75,7 +75,8 @@ def top_inner_products(
             for own, vector in zip(ids, _matrix(some_queries, dimensions))
         ]
         vec_id, score = np.concatenate([np.zeros((2, 0), np.int64), *found], axis=1)
-        return pa.table({"query_id": ids[owners([best.shape[1] for best in found])], "vec_id": vec_id, "score": score})
+        pairs = pa.table({"query_id": ids[owners([best.shape[1] for best in found])], "vec_id": vec_id, "score": score})
+        return pairs.group_by(["query_id", "vec_id"]).aggregate([("score", "max")]).rename_columns(pairs.column_names)
 
     query_tiles = tiles(queries, "query_block", query_blocks, "candidate_block", candidate_blocks)
     candidate_tiles = tiles(candidates, "candidate_block", candidate_blocks, "query_block", query_blocks)
