@@ -18,9 +18,11 @@ from shiftdesk.plans.incidents import jobs as incidents
 from shiftdesk.plans.mail import jobs as mail
 from shiftdesk.plans.tasks import jobs as tasks
 from shiftdesk.plans.tickets import jobs as tickets
+from shiftdesk.plans.tickets.times import parse_table_times
 from shiftdesk.plans.workbooks import jobs as workbooks
 from shiftdesk.plans.workforce import jobs as workforce
 from shiftdesk.session import build_session
+from shiftdesk.sinks.outbox import CHANNELS, confirm_notices, fetch_notices
 from shiftdesk.sinks.warehouse import Warehouse
 from shiftdesk.sources.schemas import SCHEMAS
 from shiftdesk.sources.tables import FileSource, JdbcSource, Source
@@ -37,10 +39,13 @@ JOBS = {
     "export-incidents": incidents.export_history,
     "save-workbooks": workbooks.save_attached_workbooks,
     "load-workbooks": workbooks.load_folder,
+    "check-workbooks": workbooks.check_folder,
     "load-sheets": workbooks.load_sheets,
     "import-mail": mail.import_mail_export,
     "triage-mail": mail.triage_mail,
+    "link-tickets": mail.link_tickets,
     "sync-tickets": tickets.sync_tickets,
+    "parse-times": parse_table_times,
     "desk-cycle": mail.run_desk_cycle,
     "learn-weights": mail.train_request_model,
     "route-mail": tasks.queue_mail_requests,
@@ -51,6 +56,8 @@ JOBS = {
     "task-cycle": tasks.run_task_cycle,
     "announce-runs": tasks.announce_runs,
     "extract": extracts.extract_tables,
+    "pull": extracts.land_pull,
+    "confirm-notices": confirm_notices,
 }
 STREAMS = {
     "stream-call-totals": call_streams.keep_call_totals,
@@ -74,7 +81,18 @@ OPTIONS = {
     "folder": {"help": "the folder of XLSX files"},
     "export": {"help": "the folder of the mail export"},
     "mail_folder": {"help": "the one mail folder to read, if not all"},
-    "tables": {"nargs": "+", "choices": list(SCHEMAS), "metavar": "TABLE", "help": "the source tables to copy"},
+    "tables": {"nargs": "+", "choices": list(SCHEMAS), "metavar": "TABLE", "help": "the source tables to read"},
+    "table": {"choices": list(SCHEMAS), "metavar": "TABLE", "help": "the source table to read"},
+    "columns": {"nargs": "+", "help": "the columns of time texts, such as issue.created"},
+    "formats": {"nargs": "+", "help": 'the time formats to try in turn, such as "dd.MM.yyyy HH:mm"'},
+    "strict": {"action": "store_true", "help": "fail on a text that fits no format"},
+    "extract": {"help": "the name under which the pulls are landed"},
+    "pull_no": {"type": int, "help": "the number of this pull"},
+    "statement": {"help": "the query for the source, with parameters written like :after"},
+    "parameters": {"type": json.loads, "help": "the values of the parameters, as a JSON object"},
+    "channel": {"choices": CHANNELS, "help": "the channel that the sender serves"},
+    "receipt": {"type": int, "help": "the receipt that fetch-notices printed"},
+    "tick_s": {"type": int, "help": "the seconds between two ticks"},
     "learn_before": {"help": "learn from mail sent before this date"},
     "handlers": {"type": pkgutil.resolve_name, "help": "your Handlers, as module:name"},
     "desk": {"type": pkgutil.resolve_name, "help": "your Desk settings, as module:name"},
@@ -93,6 +111,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         _run_query(spark, options)
     elif options.command == "tables":
         print(json.dumps(Warehouse(spark, options.warehouse).latest().listing(), indent=2))
+    elif options.command == "fetch-notices":
+        notices, receipt = fetch_notices(Warehouse(spark, options.warehouse), options.channel)
+        notices.write.json(options.output)
+        print(receipt)
     elif options.command in JOBS:
         _call(JOBS[options.command], spark, options)
     else:
@@ -113,6 +135,9 @@ def build_parser() -> ArgumentParser:
     query.add_argument("--output", help="a new folder to write the result to as Parquet")
     tables = commands.add_parser("tables", help="List the folders in which each output table now lies.")
     tables.add_argument("--warehouse", required=True, help="the folder of output tables")
+    fetch = commands.add_parser("fetch-notices", help="Save a sender's unconfirmed notices and print their receipt.")
+    fetch.add_argument("--output", required=True, help="a new folder to write the notices to as JSON lines")
+    _add_options(fetch, fetch_notices)
     for name, job in (JOBS | STREAMS).items():
         summary = inspect.getdoc(job)
         _add_options(commands.add_parser(name, help=summary.splitlines()[0], description=summary), job)
@@ -141,14 +166,15 @@ def _add_options(command: ArgumentParser, job: Callable) -> None:
 def _call(job: Callable, spark: SparkSession, options: Namespace):
     """Call a job. A parameter that is named after a source table gets that table, or for a stream its new files."""
     arguments = {}
-    for name in inspect.signature(job).parameters:
+    for name, parameter in inspect.signature(job).parameters.items():
         if name == "warehouse":
             arguments[name] = Warehouse(spark, options.warehouse)
         elif name in ("source", "lookups"):
             arguments[name] = _source(spark, options)
         elif name in SCHEMAS:
             source = _source(spark, options)
-            arguments[name] = source.stream(name) if options.command in STREAMS else source[name]
+            if parameter.default is parameter.empty or source.has(name):
+                arguments[name] = source.stream(name) if options.command in STREAMS else source[name]
         elif (value := getattr(options, name, None)) is not None:
             arguments[name] = wall_clock(spark, value) if name == "clock" else value
     return job(**arguments)

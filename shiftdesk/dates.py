@@ -26,17 +26,9 @@ class DateSpan:
 
 
 ALL_DATES = DateSpan()
-NO_DATES = DateSpan(date.max, date.min)
 
 
 def trailing_window(as_of: date, days: int, lag: int = 0) -> DateSpan:
     """The span that ends `lag` days before `as_of` and starts `days` days before that end."""
     last = as_of - timedelta(days=lag)
     return DateSpan(last - timedelta(days=days), last)
-
-
-def span_of(rows: DataFrame, column: str) -> DateSpan:
-    """The narrowest span that holds every value of a date or timestamp column."""
-    day = F.col(column).cast("date")
-    first, last = rows.agg(F.min(day), F.max(day)).first()
-    return NO_DATES if first is None else DateSpan(first, last)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -11,12 +12,17 @@ class Folder:
     """A folder reached through the session's Hadoop settings. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._settings = spark._jsc.hadoopConfiguration()
         self._to_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._to_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files = self._to_path(path).getFileSystem(self._settings)
         qualified = self._files.makeQualified(self._to_path(path))
         self.path: str = qualified.toString()
         self.uri: str = qualified.toUri().toASCIIString()
 
+    def setting(self, name: str) -> str | None:
+        """One of the Hadoop settings by which the folder is reached."""
+        return self._settings.get(name)
+
     def create(self) -> None:
         """Make the folder if it is missing."""
         self._files.mkdirs(self._to_path(self.path))
@@ -28,6 +34,33 @@ class Folder:
         names = (status.getPath().getName() for status in self._files.listStatus(self._child(subfolder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def walk(self) -> Iterator[tuple[str, int]]:
+        """The name and size of every file at any depth, hidden ones too."""
+        folders = [self._to_path(self.path)]
+        while folders:
+            for status in self._files.listStatus(folders.pop()):
+                if status.isDirectory():
+                    folders.append(status.getPath())
+                else:
+                    yield status.getPath().toString().removeprefix(self.path).lstrip("/"), status.getLen()
+
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all files in a subfolder."""
+        return self._files.getContentSummary(self._child(name)).getLength()
+
+    def copy(self, name: str, target: Folder, new_name: str) -> None:
+        """Copy a file to a name that is not yet taken in another folder."""
+        source, copy = self._files.open(self._child(name)), target._files.create(target._child(new_name), False)
+        try:
+            source.transferTo(copy)
+        finally:
+            source.close()
+            copy.close()
+
+    def discard(self, name: str) -> None:
+        """Remove a subfolder that the caller has just made itself, under a fresh name."""
+        self._files.delete(self._child(name), True)
+
     def rename(self, name: str, new_name: str) -> None:
         """Give a file or subfolder a name that is not yet taken."""
         target = self._child(new_name)

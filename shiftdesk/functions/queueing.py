@@ -12,15 +12,19 @@ from shiftdesk.session import send_with_tasks
 # The Erlang B recurrence forgets its starting value at a Gaussian rate. Begun this many standard deviations
 # below the traffic, it is exact to double precision, in about sqrt(traffic) steps instead of traffic steps.
 _RUN_UP_DEVIATIONS = 9
-# More erlangs than this can only come from a corrupt forecast, and would keep the search busy for hours.
-_IMPOSSIBLE_TRAFFIC = 1e12
+# From this many erlangs on, bisection on an integral takes over, at a cost that does not grow with the load.
+_HEAVY_TRAFFIC = 1e4
+# So many standard deviations above the traffic, the chance of waiting is below the precision of a double.
+_AMPLE_DEVIATIONS = 10
+_QUADRATURE_POINTS = 64
 
 
 def erlang_staffing(traffic: Column, handle_s: Column, target_level: float, target_wait_s: float) -> Column:
     """A struct of the fewest `agents` that answer `target_level` of calls in time, and the `level` they reach.
 
     `traffic` is in erlangs and `handle_s` is the mean handling time; both must be finite and positive. The search
-    is a loop, which NumPy runs over a whole batch of rows far faster than Spark's array functions can.
+    is a loop, which NumPy runs over a whole batch of rows far faster than Spark's array functions can. Any load is
+    answered; `agents` is null only if no long can hold it.
     """
     if not 0 < target_level < 1:
         raise ValueError("The target level must lie strictly between 0 and 1.")
@@ -34,9 +38,17 @@ def erlang_staffing(traffic: Column, handle_s: Column, target_level: float, targ
 
 
 def _search(traffic: np.ndarray, patience: np.ndarray, target_level: float) -> pd.DataFrame:
-    """Add one agent at a time to the rows that still fall short. `patience` is the wait in handling times."""
-    if (traffic > _IMPOSSIBLE_TRAFFIC).any():
-        raise ValueError(f"A load of {traffic.max():g} erlangs cannot be staffed.")
+    """`patience` is the wait in handling times. Both searches count the agents beyond the whole erlangs."""
+    extra, level, heavy = np.zeros(len(traffic)), np.zeros(len(traffic)), traffic >= _HEAVY_TRAFFIC
+    extra[~heavy], level[~heavy] = _count_up(traffic[~heavy], patience[~heavy], target_level)
+    extra[heavy], level[heavy] = _bisect(traffic[heavy], patience[heavy], target_level)
+    too_many = traffic + extra >= 2.0**63
+    agents = np.where(too_many, 0, [traffic, extra]).astype(np.int64).sum(axis=0)
+    return pd.DataFrame({"agents": pd.arrays.IntegerArray(agents, too_many), "level": level})
+
+
+def _count_up(traffic: np.ndarray, patience: np.ndarray, target_level: float) -> tuple[np.ndarray, np.ndarray]:
+    """Add one agent at a time to the rows that still fall short."""
     agents = np.floor(traffic - _RUN_UP_DEVIATIONS * (np.sqrt(traffic) + 1)).clip(min=0)
     blocking, level = np.ones(len(traffic)), np.zeros(len(traffic))
     short = np.arange(len(traffic))
@@ -48,4 +60,26 @@ def _search(traffic: np.ndarray, patience: np.ndarray, target_level: float) -> p
         waiting = np.where(spare > 0, staff * blocked / (spare + load * blocked), 1)
         level[short] = 1 - waiting * np.exp(-spare * patience[short])
         short = short[level[short] < target_level]
-    return pd.DataFrame({"agents": agents.astype(np.int64), "level": level})
+    return agents - np.floor(traffic), level
+
+
+def _bisect(traffic: np.ndarray, patience: np.ndarray, target_level: float) -> tuple[np.ndarray, np.ndarray]:
+    too_few, enough = np.zeros(len(traffic)), np.ceil(_AMPLE_DEVIATIONS * np.sqrt(traffic))
+    while (undecided := (too_few < (middle := (too_few + enough) // 2)) & (middle < enough)).any():
+        middle = np.where(undecided, middle, enough)
+        reached = _heavy_level(traffic, patience, middle) >= target_level
+        too_few, enough = np.where(reached, too_few, middle), np.where(reached, middle, enough)
+    return enough, _heavy_level(traffic, patience, enough)
+
+
+def _heavy_level(traffic: np.ndarray, patience: np.ndarray, extra: np.ndarray) -> np.ndarray:
+    """The level by Erlang B's integral form: for n agents and A erlangs, 1/B = A * integral of (1 + t)^n / e^(A t)."""
+    points, weights = np.polynomial.legendre.leggauss(_QUADRATURE_POINTS)
+    spare = extra - traffic % 1
+    reach = spare + _AMPLE_DEVIATIONS * np.sqrt(traffic)
+    t = np.outer((points + 1) / 2, reach / traffic)
+    # The series of (log(1 + t) - t) / t^2; subtracting would cancel all digits when t is tiny.
+    curve = np.polynomial.polynomial.polyval(-t, -1 / np.arange(2, 28))
+    inverse_blocking = reach * (weights / 2 @ np.exp(spare * t + (traffic + spare) * t * t * curve))
+    waiting = (1 + spare / traffic) / (1 + spare / traffic * inverse_blocking)
+    return 1 - waiting * np.exp(-spare * patience)

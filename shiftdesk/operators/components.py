@@ -2,26 +2,52 @@
 
 The method is from Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). It needs about
 log(n) passes on a chain of n nodes, never adds edges, and touches a hub only through `min` and a lookup join.
+Before that, each task contracts the edges that it holds, much as a sum is taken in each task before its shuffle.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftdesk.operators.joins import join_lookup
-from shiftdesk.session import materialize
+from shiftdesk.session import materialize, send_with_tasks
+
+# A task contracts this many Arrow batches of edges at a time.
+_BATCHES_AT_ONCE = 50
 
 
 def component_roots(edges: DataFrame, left: str, right: str) -> DataFrame:
     """Rows of (`node`, `root`), where the root is the smallest node connected to it. Roots have no row."""
     links = edges.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("root"))
-    links = materialize(links.where(F.col("node") != F.col("root")).distinct())
+    send_with_tasks(__name__)
+    links = materialize(links.where(F.col("node") != F.col("root")).distinct().mapInArrow(_contract, links.schema))
     while not _are_stars(links):
         links = materialize(_small_star(_large_star(links)))
     return links
 
 
+def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace edges by a link from each of their nodes to the lowest node that they connect it with."""
+    batches = iter(batches)
+    while some := list(islice(batches, _BATCHES_AT_ONCE)):
+        edges = pa.Table.from_batches(some)
+        nodes, ends = np.unique(np.concatenate([column.to_numpy() for column in edges.columns]), return_inverse=True)
+        roots, ends = np.arange(len(nodes)), ends.reshape(2, -1)
+        while (ends := ends[:, ends[0] != ends[1]]).size:
+            np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+            while (roots != roots[roots]).any():
+                roots = roots[roots]
+            ends = roots[ends]
+        linked = roots != np.arange(len(nodes))
+        yield pa.record_batch([nodes[linked], nodes[roots[linked]]], edges.schema)
+
+
 def _lowest_neighbours(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.min("root").alias("lowest"))
 

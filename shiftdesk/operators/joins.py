@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shiftdesk.session import split_hot_keys
+
 # Up to this many fragments travel inside the query plan; longer lists are joined.
 INLINE_FRAGMENTS = 200
 # Up to this many links per key and in all, facts meet their links where they are read, which saves a shuffle.
@@ -21,6 +23,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     partitions of `rows` over many tasks. It can split them only when both sides come straight from a
     shuffle, which a lookup that was just grouped by the join key does not; rebalancing it sees to that.
     """
+    split_hot_keys(rows.sparkSession)
     return rows.join(lookup.hint("rebalance"), [on] if isinstance(on, str) else list(on), how)
 
 

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from shiftdesk.operators.joins import join_lookup
 from shiftdesk.session import shuffle_partitions
 
+# Up to this many keys travel inside the query plan.
+INLINE_KEYS = 1_000
+
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The last row of each key. It is an aggregate, so a hot key shrinks to one row per task before the shuffle."""
@@ -28,11 +31,32 @@ def _pick_per_key(
     return rows.groupBy(*keys).agg(pick(values, F.struct(*order)).alias("_picked")).select(*keys, "_picked.*")
 
 
+def with_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in `known`."""
+    return join_lookup(rows, known.select(*keys).distinct(), keys, "left_semi").select(*rows.columns)
+
+
 def without_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in `known`."""
     return join_lookup(rows, known.select(*keys).distinct(), keys, "left_anti").select(*rows.columns)
 
 
+def within_range_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys lie between the least and the greatest in `others`, so that a scan can skip the rest."""
+    bounds = others.agg(*(F.struct(F.min(key), F.max(key)).cast("struct<a: string, b: string>") for key in keys)).first()
+    for key, ends in zip(keys, bounds):
+        rows = rows.where(F.col(key).between(*(F.lit(end).cast(rows.schema[key].dataType) for end in ends)))
+    return rows
+
+
+def among(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """At least the rows whose integer key occurs in `others`, by a filter alone: on few keys, else on their range."""
+    few = others.select(key).limit(INLINE_KEYS + 1).agg(F.collect_list(key)).first()[0]
+    if len(few) > INLINE_KEYS:
+        return within_range_of(rows, others, [key])
+    return rows.where(f"`{key}` IN ({', '.join(map(str, few)) or 'NULL'})")
+
+
 def upsert_by_key(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The target with all rows of each changed key replaced by that key's rows in `changes`."""
     return without_keys(target, changes, keys).unionByName(changes.select(*target.columns))

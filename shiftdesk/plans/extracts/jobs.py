@@ -1,14 +1,22 @@
-"""The job that copies source tables into a landing folder."""
+"""Jobs that copy source tables, or what a query selects from them, into a landing folder."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shiftdesk.operators.relational import replace_where
 from shiftdesk.sinks.table import Table
 from shiftdesk.sinks.warehouse import Warehouse
+from shiftdesk.sources.parameters import Value, used_parameters
 from shiftdesk.sources.schemas import SCHEMAS
 from shiftdesk.sources.tables import Source
 
+PULL_LOG = Table("pull_log", "extract string, pull_no int, parameters string, columns string, landed_rows bigint")
+
 
 class IncompleteCopy(RuntimeError):
     """A landed copy has more or fewer rows than its source."""
@@ -28,3 +36,36 @@ def extract_tables(source: Source, warehouse: Warehouse, tables: Sequence[str])
             expected, landed = rows.count(), draft.read(landed_table(name)).count()
             if landed != expected:
                 raise IncompleteCopy(f"{name} has {expected} rows, but {landed} were landed")
+
+
+def land_pull(
+    source: Source,
+    warehouse: Warehouse,
+    extract: str,
+    pull_no: int,
+    statement: str,
+    parameters: Mapping[str, Value] | None = None,
+) -> None:
+    """Land what a source query selects as one numbered pull of an extract, and log the values of its parameters.
+
+    Repeating a pull replaces its own rows. Other pulls are not touched, whether it succeeds or fails.
+    """
+    values = used_parameters(statement, parameters or {})
+    rows = source.query(statement, values).withColumn("pull_no", F.lit(pull_no))
+    pull = Table(f"pulls/{extract}/{pull_no}", ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes))
+    logged = [extract, pull_no, json.dumps(values, default=str), pull.schema]
+    same_pull = (F.col("extract") == extract) & (F.col("pull_no") == pull_no)
+    with warehouse.update() as draft:
+        draft.replace(pull, rows)
+        entry = draft.read(pull).agg(*map(F.lit, logged), F.count("*"))
+        draft.rewrite(PULL_LOG, lambda log: replace_where(log, entry.toDF(*log.columns), same_pull))
+
+
+def landed_pulls(warehouse: Warehouse, extract: str) -> DataFrame:
+    """The rows of all pulls of an extract, each with its `pull_no`, in the columns of the last pull."""
+    tables = warehouse.latest()
+    last = tables.read(PULL_LOG).where(F.col("extract") == extract).orderBy(F.desc("pull_no")).first()
+    if last is None:
+        raise ValueError(f"No pull of {extract!r} has been landed.")
+    pulls = (paths for name, paths in tables.listing().items() if name.rpartition("/")[0] == f"pulls/{extract}")
+    return Table(extract, last["columns"]).load(warehouse.spark, [path for paths in pulls for path in paths])

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from shiftdesk.functions.clock import HALF_HOUR_S, duration_minutes, just_before, period_number, week_start
 from shiftdesk.functions.numbers import or_zero, total
-from shiftdesk.operators.ordered import in_time_order, running
+from shiftdesk.operators.ordered import in_time_order, running, with_neighbour
 from shiftdesk.plans.workforce.star import Star
 from shiftdesk.session import materialize
 
 SEVERE_IMPACTS = ("high", "maximum")
+# A long stretch is filled in this many days at a time, so that a mistyped year makes no huge array.
+_DAYS_AT_ONCE = 1_000
 
 
 def distinct_incidents(incidents: DataFrame) -> DataFrame:
@@ -68,31 +70,31 @@ def peak_staff_affected(incidents: DataFrame) -> DataFrame:
     """Per region and day, the most staff that simultaneous incidents kept from working, and when that was.
 
     Each incident adds its staff when it starts and takes them off when it ends; a running sum gives the level.
-    It also marks every midnight that it spans, so that days on which nothing starts or ends are looked at too.
+    Each level is then carried over the midnights before the next change, so a day costs one row per region.
     """
     start, end, staff = F.col("started_at"), F.col("ended_at"), F.col("affected_staff")
 
     def change(at: Column, sign: int) -> Column:
         return F.struct(at.alias("at"), (staff * sign).alias("staff"), F.lit(sign).alias("incidents"))
 
-    days = F.sequence(start.cast("date"), just_before(end).cast("date"))
-    midnights = F.transform(days, lambda day: change(F.greatest(day.cast("timestamp_ntz"), start), 0))
     changes = (
         distinct_incidents(incidents.where((end > start) & (staff > 0)))
-        .select("region", F.inline(F.concat(F.array(change(start, 1), change(end, -1)), midnights)))
+        .select("region", F.inline(F.array(change(start, 1), change(end, -1))))
         .groupBy("region", "at")
         .agg(F.sum("staff").alias("staff"), F.sum("incidents").alias("incidents"))
     )
-    levels = running(
-        changes, in_time_order(["region"], "at"), level=(F.sum, F.col("staff")), active=(F.sum, F.col("incidents"))
-    )
-    peak = F.struct(
-        F.col("level").alias("peak_staff"), F.col("at").alias("peak_at"), F.col("active").alias("active_incidents")
-    )
+    in_order = in_time_order(["region"], "at")
+    levels = running(changes, in_order, level=(F.sum, F.col("staff")), active=(F.sum, F.col("incidents")))
+    stretches = with_neighbour(materialize(levels), in_order.reversed(), "next").where(F.col("active") > 0)
+    first_day, last_day = (F.unix_date(time.cast("date")) for time in (F.col("at"), just_before(F.col("next.at"))))
+    since = F.greatest(F.col("date").cast("timestamp_ntz"), "at")
+    peak = F.struct(F.col("level").alias("peak_staff"), since.alias("peak_at"), F.col("active").alias("active_incidents"))
     return (
-        levels.where(F.col("active") > 0)
-        .groupBy("region", F.col("at").cast("date").alias("date"))
-        .agg(F.min_by(peak, F.struct(-F.col("level"), "at")).alias("peak"))
+        stretches.withColumn("from_day", F.explode(F.sequence(first_day, last_day, F.lit(_DAYS_AT_ONCE))))
+        .withColumn("day", F.explode(F.sequence("from_day", F.least(F.col("from_day") + _DAYS_AT_ONCE - 1, last_day))))
+        .withColumn("date", F.date_from_unix_date("day"))
+        .groupBy("region", "date")
+        .agg(F.min_by(peak, F.struct(-F.col("level"), since)).alias("peak"))
         .select("region", "date", "peak.*")
     )
 

@@ -1,81 +1,107 @@
 """Triage of many polling cycles at once, with the outcomes that one cycle after another would have given.
 
-A cycle is a clock period of `cycle_s` seconds. Plain triage knows only the tickets that are open throughout; the
-steps here add the replies to tickets that are opened or closed along the way. They read `triaged` several times,
-so it should be materialized.
+A cycle is a clock period. A ticket takes the replies to one summary during a *period*: the cycles after its `since`,
+up to and including its `until`. Whether an accepted mail opens a ticket depends on the periods before it, and its own
+periods count only if it does. That chain is followed by one sweep over the cycles of each summary. However common a
+subject is, its mail has one row per cycle in that sweep.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+import heapq
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shiftdesk.functions.clock import period_number
 from shiftdesk.operators.joins import join_lookup
-from shiftdesk.plans.mail.triage import LOW_SCORE, NEW_TICKET, REPLY, as_receiver, reply_key, ticket_id_for
-from shiftdesk.session import materialize
-from shiftdesk.settings import DESK, Desk
-
-
-def catch_until_closed(triaged: DataFrame, closed: DataFrame, cycle_s: int, desk: Desk = DESK) -> DataFrame:
-    """Let each `closed` ticket take its replies up to and including the cycle of its `closed_at`."""
-    tickets = closed.withColumn("cycle", period_number(F.col("closed_at"), cycle_s))
-    this_or_later = Window.orderBy(F.desc("cycle")).rowsBetween(Window.unboundedPreceding, 0)
-    return _catch(_in_cycles(triaged, cycle_s), tickets, this_or_later, desk).select(*triaged.columns)
-
-
-def catch_later_replies(triaged: DataFrame, cycle_s: int, desk: Desk = DESK) -> DataFrame:
-    """Let each ticket that mail in `triaged` opens take its replies from the next cycle on."""
-    mail = _in_cycles(triaged, cycle_s)
-    accepted = mail.where(F.col("outcome") == NEW_TICKET).select("message_id", "summary", "reply_key", "cycle")
-    openers = _not_caught(accepted, _first_tickets(accepted))
-    tickets = openers.withColumn("ticket_id", ticket_id_for(F.col("message_id"), desk))
-    earlier = Window.orderBy("cycle").rowsBetween(Window.unboundedPreceding, -1)
-    return _catch(mail, tickets, earlier, desk).select(*triaged.columns)
+from shiftdesk.plans.mail.triage import LOW_SCORE, NEW_TICKET, REPLY, reply_key
+from shiftdesk.session import materialize, send_with_tasks
 
+FOREVER = 2**62
 
-def _in_cycles(triaged: DataFrame, cycle_s: int) -> DataFrame:
-    return triaged.withColumns({"cycle": period_number(F.col("sent_at"), cycle_s), "reply_key": reply_key()})
+# Within a cycle: periods begin, mail looks for a ticket, and the tickets follow that it opens if it finds none.
+_BEGINS, _ASKS, _MAY_BEGIN = range(3)
+_GROUP = ["reply_key", "cycle"]
 
 
-def _catch(mail: DataFrame, tickets: DataFrame, cycles: WindowSpec, desk: Desk) -> DataFrame:
-    """Offer each passing mail the tickets with its subject in the given cycles; it answers the first in precedence.
+def catch_replies(triaged: DataFrame, periods: DataFrame) -> DataFrame:
+    """Turn into replies the passing mail that a period holds; each answers the first ticket in precedence.
 
-    However common a subject is, it has one row per cycle in the window.
+    `triaged` has a `cycle` and is read several times. `periods` has `summary`, `since`, `until` (null if open-ended),
+    `ticket_id` and `opened_by`. Those of tickets that mail in `triaged` would open also have that mail's `group`.
     """
-    offers = (
-        tickets.select(F.col("summary").alias("reply_key"), "cycle", as_receiver(desk).alias("offer"))
-        .unionByName(mail.select("reply_key", "cycle"), allowMissingColumns=True)
-        .groupBy("reply_key", "cycle")
-        .agg(F.min("offer").alias("offer"))
-        .withColumn("offer", F.min("offer").over(cycles.partitionBy("reply_key")))
-        .dropna(subset="offer")
-    )
-    caught = F.col("outcome").isin(REPLY, NEW_TICKET, LOW_SCORE) & F.col("offer").isNotNull()
+    mail = triaged.withColumn("reply_key", F.when(F.col("outcome").isin(REPLY, NEW_TICKET, LOW_SCORE), reply_key()))
+    offers = _offers(mail.select(*_GROUP).dropna(), periods.dropna(subset="summary")).dropna(subset="offer")
+    caught = F.col("offer").isNotNull()
     receiver = F.least("offer", F.when(F.col("outcome") == REPLY, F.struct("opened_by", "reply_to")))
     as_reply = {"outcome": REPLY, "reply_to": receiver.reply_to, "opened_by": receiver.opened_by, "score": None}
-    return join_lookup(mail, offers, ["reply_key", "cycle"], "left").withColumns(
-        {name: F.when(caught, value).otherwise(F.col(name)) for name, value in as_reply.items()}
+    return (
+        join_lookup(mail, offers, _GROUP, "left")
+        .withColumns({name: F.when(caught, value).otherwise(F.col(name)) for name, value in as_reply.items()})
+        .select(*triaged.columns)
     )
 
 
-def _first_tickets(accepted: DataFrame) -> DataFrame:
-    """For each summary that gets a ticket at all, the first cycle in which it does.
+def mail_group() -> Column:
+    """What decides whether a ticket catches a mail. The accepted mails of one group all open a ticket, or none does."""
+    return F.struct(reply_key().alias("reply_key"), "cycle")
+
 
-    Usually a summary is its own reply key, and its first accepted mail opens a ticket. A summary with marks
-    inside marks answers a shorter one, and can be decided only after that one; each pass settles one level.
+def _offers(groups: DataFrame, periods: DataFrame) -> DataFrame:
+    """For each group the ticket that catches it, if any.
+
+    A ticket can be renamed, so a period may lie under another summary than the mail that it depends on. Those periods
+    are settled by repeating the sweep. Each depends only on earlier cycles, so every pass settles at least the earliest
+    that is still wrong, and without any of them one pass is enough.
     """
-    firsts = materialize(accepted.groupBy("reply_key", "summary").agg(F.min("cycle").alias("cycle")))
-    nested = F.col("summary") != F.col("reply_key")
-    opened, pending = firsts.where(~nested), firsts.where(nested)
-    while not pending.isEmpty():
-        undecided = pending.select(F.col("summary").alias("reply_key"))
-        opened = materialize(opened.unionByName(_not_caught(pending.join(undecided, "reply_key", "left_anti"), opened)))
-        pending = materialize(pending.join(undecided, "reply_key", "left_semi"))
-    return opened
-
-
-def _not_caught(mail: DataFrame, first_tickets: DataFrame) -> DataFrame:
-    catching = first_tickets.select(F.col("summary").alias("reply_key"), F.col("cycle").alias("opened_in"))
-    too_early = F.col("opened_in").isNull() | (F.col("cycle") <= F.col("opened_in"))
-    return join_lookup(mail, catching, "reply_key", "left").where(too_early).drop("opened_in")
+    since, until = F.coalesce("since", F.lit(-FOREVER)), F.coalesce("until", F.lit(FOREVER))
+    follows = F.col("group").eqNullSafe(F.struct(F.col("summary").alias("reply_key"), since.alias("cycle")))
+    events = periods.where(since < until).select(
+        F.col("summary").alias("reply_key"),
+        F.when(follows, since).otherwise(since + 1).alias("cycle"),
+        F.when(follows, _MAY_BEGIN).otherwise(_BEGINS).alias("step"),
+        until.alias("until"),
+        F.struct("opened_by", F.col("ticket_id").alias("reply_to")).alias("offer"),
+        F.when(~follows, F.col("group")).alias("needs"),
+    )
+    certain = events.where(F.isnull("needs")).unionByName(groups.withColumn("step", F.lit(_ASKS)), True)
+    uncertain = events.dropna(subset="needs")
+    offers = _swept(certain)
+    if uncertain.isEmpty():
+        return offers
+    assumed = uncertain.limit(0)
+    while True:
+        offers = materialize(offers)
+        opening = offers.where(F.isnull("offer")).select(F.struct(*_GROUP).alias("needs"))
+        real = materialize(join_lookup(uncertain, opening, "needs").select(*events.columns).distinct())
+        if real.union(assumed).groupBy(*events.columns).count().where("count = 1").isEmpty():
+            return offers
+        assumed, offers = real, _swept(certain.unionByName(real))
+
+
+def _swept(events: DataFrame) -> DataFrame:
+    send_with_tasks(__name__)
+    events = events.groupBy(*_GROUP, "step", "until").agg(F.min("offer").alias("offer"))
+    in_order = events.repartition("reply_key").sortWithinPartitions(*_GROUP, "step")
+    return in_order.mapInArrow(_sweep, events.select(*_GROUP, "offer").schema)
+
+
+def _sweep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep the running periods of a summary in a heap by precedence; one that has ended goes when it comes up."""
+    summary, running, caught = None, [], False
+    for batch in batches:
+        answers = []
+        for event in batch.to_pylist():
+            if event["reply_key"] != summary:
+                summary, running = event["reply_key"], []
+            if event["step"] == _ASKS:
+                while running and running[0][-1] < event["cycle"]:
+                    heapq.heappop(running)
+                caught = bool(running)
+                answers.append(event | {"offer": running[0][1:3] if caught else None})
+            elif event["step"] == _BEGINS or not caught:
+                opened_by, ticket_id = event["offer"].values()
+                heapq.heappush(running, (opened_by is not None, opened_by, ticket_id, event["until"]))
+        yield pa.RecordBatch.from_pylist(answers, batch.select([*_GROUP, "offer"]).schema)

@@ -1,4 +1,4 @@
-"""Jobs that take in mail: importing an export, triage, and the whole desk cycle of triage and ticket sync."""
+"""Jobs that take in mail: importing an export, triage, linking new tickets, and the desk cycle of triage and sync."""
 
 from __future__ import annotations
 
@@ -7,10 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftdesk.plans.mail.cycles import catch_later_replies, catch_until_closed
+from shiftdesk.operators.joins import join_lookup
+from shiftdesk.operators.relational import earliest_per_key, without_keys
+from shiftdesk.plans.mail.links import LINKED, ticket_links
 from shiftdesk.plans.mail.models import learn_word_weights
 from shiftdesk.plans.mail.screening import inbox, without_copies
-from shiftdesk.plans.mail.triage import new_tickets, reply_comments, triage, triage_notices
+from shiftdesk.plans.mail.triage import new_tickets, reply_comments, ticket_id_for, triage, triage_notices
 from shiftdesk.plans.tickets.archive import TICKET_ARCHIVE, first_archive_rows
 from shiftdesk.plans.tickets.jobs import sync_tickets
 from shiftdesk.session import materialize
@@ -37,6 +39,7 @@ NEW_TICKETS = Table(
     summary string, description string, customer string""",
 )
 REPLY_COMMENTS = Table("reply_comments", "message_id bigint, ticket_id string, sender string, comment_text string")
+TICKET_LINKS = Table("ticket_links", "message_id bigint, ticket_id string, state string, customer string, status string")
 LEARNED_WEIGHTS = Table("learned_weights", "token string, weight double")
 
 
@@ -52,7 +55,26 @@ def triage_mail(source: Source, warehouse: Warehouse, desk: Desk = DESK) -> None
     """Triage the inbox mail that no earlier run has seen. The first run starts the archive from the source's."""
     with warehouse.update() as draft:
         draft.seed(TICKET_ARCHIVE, source["ticket_archive"])
-        _record(draft, _triage_unseen(draft, source["messages"], source["desk_rules"], desk), desk)
+        mail = unseen_mail(draft, source["messages"], desk)
+        record_triage(draft, materialize(triage(mail, source["desk_rules"], draft.read(TICKET_ARCHIVE), desk)), desk)
+
+
+def link_tickets(source: Source, warehouse: Warehouse, desk: Desk = DESK) -> None:
+    """Triage new mail, then give each ticket that mail has opened the id under which the tracker knows it.
+
+    The archive keeps a linked ticket under that id, so that a sync with `mail_issues` can update and close it. The
+    other tickets stay pending for a later run, and a link that was made is never changed.
+    """
+    triage_mail(source, warehouse, desk)
+    with warehouse.update() as draft:
+        archive, is_linked = draft.read(TICKET_ARCHIVE), F.col("state") == LINKED
+        opened = draft.read(NEW_TICKETS).select("message_id", "customer", F.col("ticket_id").alias("own_id"))
+        known = draft.read(TICKET_LINKS).where(is_linked).select("message_id", "ticket_id")
+        draft.replace(TICKET_LINKS, ticket_links(opened.join(known, "message_id", "left"), source["mail_issues"], archive))
+        ids = draft.read(TICKET_LINKS).where(is_linked).join(opened, "message_id").select("own_id", "ticket_id")
+        moved = join_lookup(archive.withColumnRenamed("ticket_id", "own_id"), ids, "own_id")
+        moved = materialize(earliest_per_key(moved, ["own_id"], archive.columns))
+        draft.amend(TICKET_ARCHIVE, moved, removed=moved.select(F.col("own_id").alias("ticket_id")))
 
 
 def run_desk_cycle(source: Source, warehouse: Warehouse, desk: Desk = DESK) -> None:
@@ -61,34 +83,24 @@ def run_desk_cycle(source: Source, warehouse: Warehouse, desk: Desk = DESK) -> N
     sync_tickets(source, warehouse, desk)
 
 
-def record_cycles(
-    draft: Draft, messages: DataFrame, rules: DataFrame, cycle_s: int, desk: Desk, closed: DataFrame | None = None
-) -> None:
-    """Add to a draft the triage of unseen mail that may span many cycles.
-
-    `closed` are tickets that the draft's archive has as closed, but that were open in some of those cycles.
-    """
-    triaged = _triage_unseen(draft, messages, rules, desk)
-    if closed is not None:
-        triaged = materialize(catch_until_closed(triaged, closed, cycle_s, desk))
-    _record(draft, materialize(catch_later_replies(triaged, cycle_s, desk)), desk)
-
-
 def train_request_model(source: Source, warehouse: Warehouse, learn_before: date, desk: Desk = DESK) -> None:
     """Learn word weights from the mail that clerks labelled before a date, and store them."""
     with warehouse.update() as draft:
         draft.replace(LEARNED_WEIGHTS, learn_word_weights(inbox(source["messages"], desk), learn_before, desk))
 
 
-def _triage_unseen(draft: Draft, messages: DataFrame, rules: DataFrame, desk: Desk) -> DataFrame:
-    mail = draft.unseen(TRIAGE_LOG, inbox(messages, desk), ["message_id"])
-    return materialize(triage(mail, rules, draft.read(TICKET_ARCHIVE), desk))
+def unseen_mail(draft: Draft, messages: DataFrame, desk: Desk) -> DataFrame:
+    """The inbox mail that has not been triaged yet."""
+    return draft.unseen(TRIAGE_LOG, inbox(messages, desk), ["message_id"])
 
 
-def _record(draft: Draft, triaged: DataFrame, desk: Desk) -> None:
+def record_triage(draft: Draft, triaged: DataFrame, desk: Desk) -> None:
+    """Add to a draft the outcomes of mail, and the tickets, comments and notices that follow from them."""
     tickets, comments = new_tickets(triaged, desk), reply_comments(triaged, desk)
     draft.append(TRIAGE_LOG, triaged)
     draft.append(NEW_TICKETS, tickets)
-    draft.append(TICKET_ARCHIVE, first_archive_rows(tickets, desk))
+    # An archive row that already has a mail's id is that mail's ticket from an earlier run.
+    archived = draft.read(TICKET_ARCHIVE).where(F.col("ticket_id").startswith(ticket_id_for(F.lit(""), desk)))
+    draft.append(TICKET_ARCHIVE, first_archive_rows(without_keys(tickets, archived, ["ticket_id"]), desk))
     draft.append(REPLY_COMMENTS, comments)
     draft.append(OUTBOX, triage_notices(tickets, comments, desk))

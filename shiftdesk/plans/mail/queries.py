@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftdesk.functions.clock import moment
-from shiftdesk.plans.mail import jobs, scoring, traffic, triage
+from shiftdesk.plans.mail import jobs, links, scoring, traffic, triage
 from shiftdesk.plans.mail.models import request_probabilities
 from shiftdesk.plans.mail.screening import inbox, screen, without_copies
+from shiftdesk.session import materialize
 from shiftdesk.sinks.outbox import OUTBOX
 from shiftdesk.sinks.warehouse import Warehouse
 from shiftdesk.sources.tables import FileSource
@@ -30,7 +31,24 @@ def service_desk_cycle(spark: SparkSession, folder: str) -> DataFrame:
     """Every notification in the outbox after mail triage and ticket sync have run."""
     warehouse = Warehouse.scratch(spark)
     jobs.run_desk_cycle(FileSource(spark, folder), warehouse)
-    return warehouse.read(OUTBOX).drop("detail_id", "attachments")
+    return warehouse.read(OUTBOX).select("kind", "source_id", "channel", "recipient", "cc", "subject", "body")
+
+
+def mail_ticket_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ticket opened by mail with the id that the tracker gave it, and what stays unmatched on either side."""
+    warehouse = Warehouse.scratch(spark)
+    jobs.link_tickets(FileSource(spark, folder), warehouse)
+    return warehouse.read(jobs.TICKET_LINKS)
+
+
+def mail_request_turnaround(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each customer who opened a ticket by mail waited for an analyst, a first answer and the closing."""
+    source = FileSource(spark, folder)
+    accepted = _triaged(spark, folder).where(F.col("outcome") == triage.NEW_TICKET)
+    opened = materialize(accepted.select("message_id", F.col("sender").alias("customer"), "sent_at"))
+    found = links.ticket_links(opened.withColumn("ticket_id", F.lit(None)), source["mail_issues"], source["ticket_archive"])
+    requests = found.where(F.col("state") == links.LINKED).select("message_id", "ticket_id").join(opened, "message_id")
+    return links.turnaround(requests, source["mail_issues"])
 
 
 def mail_screening(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ from shiftdesk.operators.joins import join_lookup
 from shiftdesk.plans.mail.scoring import keyword_scores
 from shiftdesk.plans.mail.screening import PASSED, screen, without_copies
 from shiftdesk.plans.tickets.archive import open_tickets
+from shiftdesk.session import materialize
 from shiftdesk.settings import DESK, Desk
 from shiftdesk.sinks.outbox import chat_notices, mail_notices
 
@@ -22,7 +23,7 @@ _MAIL_COLUMNS = ("message_id", "sent_at", "sender", "fragment", "summary", "body
 
 def ticket_id_for(message_id: Column, desk: Desk) -> Column:
     """The id of the ticket that a mail opens. It follows from the mail alone, so a retry repeats it."""
-    return F.concat(F.lit(_ticket_prefix(desk)), message_id.cast("string"))
+    return F.concat(F.lit(f"{desk.project}-MAIL-"), message_id.cast("string"))
 
 
 def reply_key() -> Column:
@@ -30,39 +31,30 @@ def reply_key() -> Column:
     return normalize_subject(F.col("summary"))
 
 
-def as_receiver(desk: Desk) -> Column:
-    """A ticket as a struct of the mail that it was `opened_by`, if any, and its id, `reply_to`.
-
-    Among tickets with one summary, the least takes the replies: the tracker's own first, then the earliest mail's.
-    """
-    ticket_id, prefix = F.col("ticket_id"), _ticket_prefix(desk)
-    opened_by = F.when(ticket_id.startswith(prefix), F.substr(ticket_id, F.lit(len(prefix) + 1)).try_cast("long"))
-    return F.struct(opened_by.alias("opened_by"), ticket_id.alias("reply_to"))
-
-
 def triage(mail: DataFrame, rules: DataFrame, archive: DataFrame, desk: Desk = DESK) -> DataFrame:
     """One row per inbox message, with its `outcome`.
 
-    Mail that passes screening is a reply if an open ticket has its subject; `reply_to` is then that ticket, and
-    `opened_by` the mail that opened it, if one did. Other passing mail has a `score` that decides on a ticket.
-    All mail is matched against the archive as given, so tickets that it opens catch none of it.
+    Mail that passes screening is a reply if an open ticket has its subject, and `reply_to` is then the least such id.
+    Other passing mail has a `score` that decides on a ticket. All mail is matched against the archive as given, so
+    tickets that it opens catch none of it. If the archive has a column `opened_by`, tickets without one come first,
+    and then that of the earliest mail.
     """
-    screened, passed = screen(mail, rules, desk), F.col("verdict") == PASSED
-    scores = keyword_scores(screened.where(passed), rules, desk=desk)
+    passed = F.col("verdict") == PASSED
+    matched = materialize(
+        without_copies(screen(mail, rules, desk).withColumn("body", F.when(passed, F.col("body"))))
+        .withColumn("reply_key", F.when(passed, reply_key()))
+        .transform(join_lookup, _receivers(archive, desk), "reply_key", "left")
+        .select(*_MAIL_COLUMNS, "verdict", "reply_to", "opened_by")
+    )
+    scores = keyword_scores(matched.where(passed & F.isnull("reply_to")), rules, desk=desk)
     outcome = (
         F.when(~passed, F.col("verdict"))
         .when(F.col("reply_to").isNotNull(), REPLY)
         .when(F.col("accepted"), NEW_TICKET)
         .otherwise(LOW_SCORE)
     )
-    return (
-        without_copies(screened.withColumn("body", F.when(passed, F.col("body"))))
-        .join(scores, "message_id", "left")
-        .withColumn("reply_key", F.when(passed, reply_key()))
-        .transform(join_lookup, _receivers(archive, desk), "reply_key", "left")
-        .withColumns({"outcome": outcome, "score": F.when(F.col("reply_to").isNull(), F.col("score"))})
-        .select(*_MAIL_COLUMNS, "outcome", "reply_to", "opened_by", "score")
-    )
+    scored = matched.join(scores, "message_id", "left")
+    return scored.select(*_MAIL_COLUMNS, outcome.alias("outcome"), "reply_to", "opened_by", "score")
 
 
 def reply_comments(triaged: DataFrame, desk: Desk = DESK) -> DataFrame:
@@ -73,6 +65,7 @@ def reply_comments(triaged: DataFrame, desk: Desk = DESK) -> DataFrame:
         F.col("reply_to").alias("ticket_id"),
         "sender",
         F.concat(F.lit(f"{desk.relay_phrase}: {desk.customer_tag}"), text).alias("comment_text"),
+        *_cycle_columns(triaged),
     )
 
 
@@ -87,6 +80,7 @@ def new_tickets(triaged: DataFrame, desk: Desk = DESK) -> DataFrame:
         F.col("body").alias("description"),
         F.col("sender").alias("customer"),
         F.col("sent_at").cast("date").alias("created"),
+        *_cycle_columns(triaged),
     )
 
 
@@ -107,13 +101,15 @@ def triage_notices(tickets: DataFrame, comments: DataFrame, desk: Desk = DESK) -
 
 
 def _receivers(archive: DataFrame, desk: Desk) -> DataFrame:
+    opened_by = F.col("opened_by") if "opened_by" in archive.columns else F.lit(None).cast("long")
     return (
         open_tickets(archive, desk.closed_to_replies)
         .groupBy(F.col("summary").alias("reply_key"))
-        .agg(F.min(as_receiver(desk)).alias("receiver"))
+        .agg(F.min(F.struct(opened_by.alias("opened_by"), F.col("ticket_id").alias("reply_to"))).alias("receiver"))
         .select("reply_key", "receiver.*")
     )
 
 
-def _ticket_prefix(desk: Desk) -> str:
-    return f"{desk.project}-MAIL-"
+def _cycle_columns(triaged: DataFrame) -> list[str]:
+    """Mail that was triaged in cycles passes its cycle on to what follows from it."""
+    return [name for name in ("cycle", "cycle_start") if name in triaged.columns]

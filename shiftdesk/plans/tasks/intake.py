@@ -44,14 +44,17 @@ def route_mail(messages: DataFrame, rules: DataFrame, desk: Desk = DESK) -> Data
 
 
 def work_list(mail_requests: DataFrame, chat_requests: DataFrame, due: DataFrame, schedules: DataFrame) -> DataFrame:
-    """All tasks to run, by `origin`. Repeated chat requests collapse; a rule both requested and due comes twice."""
+    """All tasks to run, by `origin` and by the tick `as_of` that each request and due rule has.
+
+    Within a tick, repeated chat requests collapse, and a rule that is both requested and due comes twice.
+    """
 
     def tasks(rows: DataFrame, origin: str, source_id: str) -> DataFrame:
-        return rows.select(F.lit(origin).alias("origin"), F.col(source_id).alias("source_id"), *_TASK)
+        return rows.select("as_of", F.lit(origin).alias("origin"), F.col(source_id).alias("source_id"), *_TASK)
 
-    requested = join_lookup(with_command(schedules), chat_requests.select("command").distinct(), "command")
+    requested = join_lookup(with_command(schedules), chat_requests.select("as_of", "command").distinct(), "command")
     return (
         tasks(mail_requests, BY_MAIL, "message_id")
         .union(tasks(requested, BY_CHAT, "schedule_id"))
-        .union(tasks(schedules.join(due, "schedule_id", "left_semi"), BY_SCHEDULE, "schedule_id"))
+        .union(tasks(due.select("as_of", "schedule_id").join(schedules, "schedule_id"), BY_SCHEDULE, "schedule_id"))
     )

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftdesk.dates import DateSpan
-from shiftdesk.functions.clock import moment
+from shiftdesk.functions.clock import just_before, moment
 from shiftdesk.plans.tasks import commands
 from shiftdesk.plans.tasks.handlers import Handlers, apply_handlers
 from shiftdesk.plans.tasks.intake import BY_MAIL, route_mail, work_list
 from shiftdesk.plans.tasks.runs import runs_to_announce, with_notice
 from shiftdesk.plans.tasks.schedules import asks_for_notices, due_tasks, unusable_rules
+from shiftdesk.plans.tasks.ticks import Ticks, due_at_ticks
 from shiftdesk.session import materialize
 from shiftdesk.settings import DESK, Desk
 from shiftdesk.sinks.outbox import OUTBOX, chat_notices
@@ -24,14 +26,16 @@ from shiftdesk.sources.schemas import SCHEMAS
 from shiftdesk.sources.tables import Source
 
 # Requests wait in the two queues for an intake. The chat log and the consumed mail keep them from coming again.
-CHAT_LOG = Table("chat_log", "update_id bigint, chat_id bigint, received_at timestamp_ntz, kind string, command string")
+CHAT_LOG = Table(
+    "chat_log", "update_id bigint, chat_id bigint, received_at timestamp_ntz, kind string, command string", stamped=True
+)
 CHAT_REQUESTS = Table("chat_requests", "update_id bigint, received_at timestamp_ntz, command string")
 MAIL_REQUESTS = Table(
     "mail_requests",
     """message_id bigint, task_name string, customer string, system_name string,
     sent_at timestamp_ntz, subject string, attachment_count int, params string""",
 )
-CONSUMED_MAIL = Table("consumed_mail", "message_id bigint")
+CONSUMED_MAIL = Table("consumed_mail", "message_id bigint, sent_at timestamp_ntz", dated_by="sent_at", period="month")
 WORK_LIST = Table(
     "work_list",
     """as_of timestamp_ntz, origin string, source_id bigint,
@@ -73,8 +77,9 @@ def answer_chat(source: Source, warehouse: Warehouse, desk: Desk = DESK) -> None
     """Queue the task requests in the chat, answer every command once, and refresh the help list."""
     with warehouse.update() as draft:
         _queue_chat(draft, source["messages"], source, desk)
-        answers = commands.answers(draft.read(CHAT_LOG), source["schedules"], HELP_LIST.name, desk)
-        draft.append_new(OUTBOX, answers, ["kind", "source_id"])
+        unanswered = draft.added_since(CHAT_LOG, draft.marks.get("chat_answered", 0))
+        draft.append(OUTBOX, commands.answers(unanswered, source["schedules"], HELP_LIST.name, desk))
+        draft.marks["chat_answered"] = draft.number
         draft.replace(HELP_LIST, source["schedules"])
 
 
@@ -94,7 +99,10 @@ def run_task_cycle(
     """One full tick: take in tasks, run them, log each run and queue notices. Repeating it logs nothing twice."""
     with warehouse.update() as draft:
         queue_requests(draft, source["messages"], source, desk)
-        record_tick(draft, source, as_of, handlers, desk)
+        _take_in(draft, source, as_of)
+        work = draft.read(WORK_LIST, _day_of(as_of)).where(F.col("as_of") == moment(as_of))
+        unlogged = draft.unseen(RUN_LOG, work.withColumnRenamed("as_of", "logged_at"), ["logged_at", *_TASK])
+        _run(draft, unlogged, handlers, desk)
 
 
 def announce_runs(source: Source, warehouse: Warehouse, desk: Desk = DESK) -> DataFrame:
@@ -111,29 +119,43 @@ def queue_requests(draft: Draft, messages: DataFrame, lookups: Source, desk: Des
     _queue_chat(draft, messages, lookups, desk)
 
 
-def record_tick(draft: Draft, lookups: Source, as_of: datetime, handlers: Handlers, desk: Desk = DESK) -> None:
-    """Add one tick to a draft: its work list, its runs and their notices."""
-    _take_in(draft, lookups, as_of)
-    work = (
-        draft.read(WORK_LIST, _day_of(as_of))
-        .where(F.col("as_of") == moment(as_of))
-        .withColumnRenamed("as_of", "logged_at")
-        .withColumn("notified", (F.col("origin") != BY_MAIL) & asks_for_notices(F.col("params")))
-    )
-    runs = materialize(apply_handlers(draft.unseen(RUN_LOG, work, ["logged_at", *_TASK]), handlers))
-    draft.append(RUN_LOG, runs)
-    draft.append(OUTBOX, _run_notices(with_notice(runs.where("notified"), desk)))
+def record_ticks(draft: Draft, lookups: Source, ticks: Ticks, handlers: Handlers, desk: Desk = DESK) -> None:
+    """Add any number of ticks to a draft: their work lists, their runs and their notices."""
+    schedules = lookups["schedules"]
+    by_mail, by_chat = _take_requests(draft, schedules, ticks.after, just_before(moment(ticks.last)))
+    due = due_at_ticks(schedules, _known_runs(draft, lookups, ticks.dates), ticks)
+    work = materialize(work_list(by_mail, by_chat, due, schedules))
+    draft.append(WORK_LIST, work)
+    _run(draft, work.withColumnRenamed("as_of", "logged_at"), handlers, desk)
 
 
 def _take_in(draft: Draft, lookups: Source, as_of: datetime) -> None:
-    schedules = lookups["schedules"]
+    schedules, now = lookups["schedules"], moment(as_of)
+    by_mail, by_chat = _take_requests(draft, schedules, lambda _: now, now)
+    due = due_tasks(schedules, _known_runs(draft, lookups, _day_of(as_of)), as_of).withColumn("as_of", now)
+    draft.append_new(WORK_LIST, work_list(by_mail, by_chat, due, schedules), ["as_of", *_TASK])
+
+
+def _take_requests(
+    draft: Draft, schedules: DataFrame, tick_of: Callable[[Column], Column], until: Column
+) -> tuple[DataFrame, DataFrame]:
+    """The mail and the chat requests made up to a time, each with its tick. Rules that cannot fire are listed anew."""
     draft.replace(UNUSABLE_RULES, unusable_rules(schedules))
-    by_mail = _dequeue(draft, MAIL_REQUESTS, F.col("sent_at") <= moment(as_of))
-    by_chat = _dequeue(draft, CHAT_REQUESTS, F.col("received_at") <= moment(as_of))
+    sent, received = F.col("sent_at"), F.col("received_at")
+    by_mail, by_chat = _dequeue(draft, MAIL_REQUESTS, sent <= until), _dequeue(draft, CHAT_REQUESTS, received <= until)
     draft.append(CONSUMED_MAIL, by_mail)
-    runs = lookups["run_log"].unionByName(draft.read(RUN_LOG, _day_of(as_of)), allowMissingColumns=True)
-    work = work_list(by_mail, by_chat, due_tasks(schedules, runs, as_of), schedules)
-    draft.append_new(WORK_LIST, work.withColumn("as_of", moment(as_of)), ["as_of", *_TASK])
+    return by_mail.withColumn("as_of", tick_of(sent)), by_chat.withColumn("as_of", tick_of(received))
+
+
+def _known_runs(draft: Draft, lookups: Source, dates: DateSpan) -> DataFrame:
+    return lookups["run_log"].unionByName(draft.read(RUN_LOG, dates), allowMissingColumns=True)
+
+
+def _run(draft: Draft, work: DataFrame, handlers: Handlers, desk: Desk) -> None:
+    notified = (F.col("origin") != BY_MAIL) & asks_for_notices(F.col("params"))
+    runs = materialize(apply_handlers(work.withColumn("notified", notified), handlers))
+    draft.append(RUN_LOG, runs)
+    draft.append(OUTBOX, _run_notices(with_notice(runs.where("notified"), desk)))
 
 
 def _dequeue(draft: Draft, queue: Table, taken: Column) -> DataFrame:

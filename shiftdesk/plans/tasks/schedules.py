@@ -58,9 +58,9 @@ def slots_before(second: Column) -> Column:
     return F.greatest(F.least(reached, "slots"), F.lit(0))
 
 
-def slot_blocks(width_s: Column) -> Column:
-    """With the day cut into blocks of that many seconds, the numbers of those in which a timed rule fires."""
-    first, last = F.col("start_s").cast("long"), slot_second(F.col("slots") - 1)
+def slot_blocks(width_s: Column, delay_s: int = 0) -> Column:
+    """With the day cut into blocks of that many seconds, the numbers of those that a timed rule's delayed slots hit."""
+    first, last = F.col("start_s").cast("long") + delay_s, slot_second(F.col("slots") - 1) + delay_s
     every_block = F.sequence(floor_div(first, width_s), floor_div(last, width_s))
     one_per_slot = F.transform(F.sequence(first, last, "step_s"), lambda second: floor_div(second, width_s))
     return F.when(F.col("step_s") <= width_s, every_block).otherwise(one_per_slot)

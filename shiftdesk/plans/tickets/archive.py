@@ -12,7 +12,7 @@ from shiftdesk.settings import DESK, Desk
 from shiftdesk.sinks.table import Table
 from shiftdesk.sources.schemas import SCHEMAS
 
-TICKET_ARCHIVE = Table("ticket_archive", SCHEMAS["ticket_archive"])
+TICKET_ARCHIVE = Table("ticket_archive", SCHEMAS["ticket_archive"], key="ticket_id")
 
 
 def is_open(closed: Sequence[str]) -> Column:

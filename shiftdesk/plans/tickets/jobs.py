@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftdesk.operators.relational import latest_per_key
+from shiftdesk.operators.relational import latest_per_key, with_keys
 from shiftdesk.plans.tickets.archive import TICKET_ARCHIVE, open_tickets
-from shiftdesk.plans.tickets.snapshots import current
-from shiftdesk.plans.tickets.sync import SYNCED_FIELDS, changed_tickets, successive_changes, update_mails
+from shiftdesk.plans.tickets.snapshots import SNAPSHOT_ORDER, current
+from shiftdesk.plans.tickets.sync import WATCHED, changed_tickets, successive_changes, update_mails, with_snapshots
 from shiftdesk.session import materialize
 from shiftdesk.settings import DESK, Desk
 from shiftdesk.sinks.outbox import OUTBOX
@@ -24,37 +27,47 @@ TICKET_CHANGES = Table(
 MAIL_ATTACHMENTS = Table(
     "mail_attachments", "ticket_id string, snapshot_id bigint, attachment_no int, filename string, content binary"
 )
-LAST_FETCHED = Table("last_fetched", "ticket_id string, fetched_at timestamp_ntz")
+LAST_FETCHED = Table("last_fetched", "ticket_id string, fetched_at timestamp_ntz", key="ticket_id")
 
 
-def sync_tickets(source: Source, warehouse: Warehouse, desk: Desk = DESK) -> None:
+def sync_tickets(source: Source, warehouse: Warehouse, desk: Desk = DESK, tables: Sequence[str] = ("issues",)) -> None:
     """Compare the archive with each ticket's latest snapshot. The first run starts the archive from the source's.
 
-    The archive and the mails are published together, so a restart neither loses nor repeats a mail.
+    The archive and the mails are published together, so a restart neither loses nor repeats a mail. Add `mail_issues`
+    to the `tables` of snapshots to follow the linked tickets too.
     """
+    issues = reduce(DataFrame.unionByName, (source[name].drop("message_id") for name in tables))
     with warehouse.update() as draft:
         draft.seed(TICKET_ARCHIVE, source["ticket_archive"])
-        tickets = current(source["issues"], SYNCED_FIELDS, desk)
-        _apply(draft, materialize(changed_tickets(draft.read(TICKET_ARCHIVE), tickets, desk)), desk)
+        changed = changed_tickets(draft.read(TICKET_ARCHIVE), current(issues, ["snapshot_id", *WATCHED], desk), desk)
+        changes = materialize(with_snapshots(changed, issues, desk))
+        draft.amend(TICKET_ARCHIVE, changes)
+        _queue_mails(draft, changes, desk, "ticket_id")
+
+
+def record_snapshots(draft: Draft, issues: DataFrame, desk: Desk = DESK) -> None:
+    """Add to a draft every change among newly arrived snapshots, not just each ticket's last."""
+    tickets = materialize(with_keys(draft.read(TICKET_ARCHIVE), issues, ["ticket_id"]))
+    changes = materialize(successive_changes(tickets, issues, draft.read(LAST_FETCHED), desk))
+    record_changes(draft, changes, issues, tickets, desk)
+
 
+def record_changes(
+    draft: Draft, changes: DataFrame, issues: DataFrame, tickets: DataFrame, desk: Desk, renamed: DataFrame | None = None
+) -> None:
+    """Store and announce the successive changes that snapshots brought to some archive rows.
 
-def record_snapshots(draft: Draft, issues: DataFrame, desk: Desk = DESK) -> DataFrame:
-    """Add to a draft every change among newly arrived snapshots, not just each ticket's last, and return them."""
-    archive, last_fetched = draft.read(TICKET_ARCHIVE), draft.read(LAST_FETCHED)
-    changes = materialize(successive_changes(archive, issues, last_fetched, desk))
+    `renamed` are the ids that changed tickets no longer go by.
+    """
     draft.append(TICKET_CHANGES, changes)
-    _apply(draft, changes, desk)
-    fetches = last_fetched.unionByName(issues.select("ticket_id", "fetched_at"))
-    latest = fetches.groupBy("ticket_id").agg(F.max("fetched_at").alias("fetched_at"))
-    tracked = open_tickets(draft.read(TICKET_ARCHIVE), desk.closed_to_sync).select("ticket_id").distinct()
-    draft.replace(LAST_FETCHED, latest.join(tracked, "ticket_id"))
-    return changes
-
-
-def _apply(draft: Draft, changes: DataFrame, desk: Desk) -> None:
-    if changes.isEmpty():
-        return
-    last_changes = latest_per_key(changes.drop("attachments"), ["ticket_id"], ["snapshot_id"])
-    draft.upsert(TICKET_ARCHIVE, last_changes, ["ticket_id"])
-    draft.append(OUTBOX, update_mails(changes, desk))
+    # A snapshot that is older than one before it is no change, so the last change is the newest.
+    draft.amend(TICKET_ARCHIVE, latest_per_key(changes.drop("attachments"), ["ticket_id"], SNAPSHOT_ORDER), renamed)
+    _queue_mails(draft, changes, desk, "snapshot_id")
+    fetches = draft.read(LAST_FETCHED).unionByName(issues.select("ticket_id", "fetched_at"))
+    fetches = with_keys(fetches, open_tickets(tickets, desk.closed_to_sync), ["ticket_id"])
+    draft.amend(LAST_FETCHED, fetches.groupBy("ticket_id").agg(F.max("fetched_at").alias("fetched_at")))
+
+
+def _queue_mails(draft: Draft, changes: DataFrame, desk: Desk, source_id: str) -> None:
+    draft.append(OUTBOX, update_mails(changes, desk, source_id))
     draft.append(MAIL_ATTACHMENTS, changes.select("ticket_id", "snapshot_id", F.inline("attachments")))

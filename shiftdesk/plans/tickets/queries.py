@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftdesk.dates import DateSpan
-from shiftdesk.plans.tickets import history, sync
+from shiftdesk.plans.tickets import history, sync, times
 from shiftdesk.plans.tickets.archive import TICKET_ARCHIVE, shadowed_tickets
 from shiftdesk.plans.tickets.jobs import sync_tickets
 from shiftdesk.plans.tickets.models import suggest_assignees
@@ -94,6 +94,18 @@ def ticket_resolution_times(spark: SparkSession, folder: str) -> DataFrame:
     return history.resolution_times(FileSource(spark, folder)["issues"])
 
 
+def tracker_time_parse(spark: SparkSession, folder: str) -> DataFrame:
+    """The tracker's time texts as head-office timestamps; those that fit no format are also set aside."""
+    warehouse = Warehouse.scratch(spark)
+
+    def parsed(table: str) -> DataFrame:
+        times.parse_table_times(FileSource(spark, folder), warehouse, table)
+        origin = F.lit(table).alias("table_name"), F.col("row_id").cast("long").alias("snapshot_id")
+        return warehouse.read(times.parsed_times(table)).select(*origin, "*").drop("row_id")
+
+    return parsed("issues").union(parsed("mail_issues"))
+
+
 def assignee_suggestion(spark: SparkSession, folder: str, first_day: date = HELD_OUT_FROM) -> DataFrame:
     """An analyst for each recent ticket, learned from the text of tickets assigned before."""
     return suggest_assignees(FileSource(spark, folder)["issues"], first_day)

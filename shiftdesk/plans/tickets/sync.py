@@ -11,6 +11,7 @@ from shiftdesk.functions.numbers import or_zero
 from shiftdesk.functions.text import render_record
 from shiftdesk.operators.joins import join_lookup
 from shiftdesk.operators.ordered import in_ranges, running, with_neighbour
+from shiftdesk.operators.relational import among
 from shiftdesk.plans.tickets.archive import is_open, open_tickets
 from shiftdesk.plans.tickets.snapshots import ISSUE_FIELDS, SNAPSHOT_ORDER, current, flatten
 from shiftdesk.session import materialize
@@ -46,9 +47,13 @@ def changed_tickets(
 
 
 def successive_changes(
-    archive: DataFrame, issues: DataFrame, last_fetched: DataFrame | None = None, desk: Desk = DESK
+    archive: DataFrame,
+    issues: DataFrame,
+    last_fetched: DataFrame | None = None,
+    desk: Desk = DESK,
+    order: Sequence[str] = ("snapshot_id",),
 ) -> DataFrame:
-    """Every change that a sync after each single snapshot, in order of arrival, would find; with its `customer`.
+    """Every change that a sync after each single snapshot, by default as they arrived, would find; with its `customer`.
 
     A snapshot is passed over if one fetched later came before it, here or, by `last_fetched`, in the past.
     Whether or not a snapshot is a change, the stored watched values equal its own afterwards. So only a ticket's
@@ -60,7 +65,7 @@ def successive_changes(
     known = issues.limit(0) if last_fetched is None else last_fetched
     tracked = tracked.join(known.select("ticket_id", F.col("fetched_at").alias("known_fetch")), "ticket_id", "left")
     states = snapshots.select("ticket_id", *SNAPSHOT_ORDER, "status", F.struct(*WATCHED).alias("state"))
-    steps = _fresh_steps(join_lookup(states, tracked, "ticket_id"))
+    steps = _fresh_steps(join_lookup(states, tracked, "ticket_id"), order)
 
     is_first = F.col("previous").isNull()
     changed_at_once = changed_tickets(archive, steps.where(is_first).select("ticket_id", "state.*"), desk).select(
@@ -71,39 +76,39 @@ def successive_changes(
         .where(F.when(is_first, F.col("at_once")).otherwise(F.col("state") != F.col("previous.state")))
         .withColumn("customer", F.when(F.col("at_once"), F.col("first_told")).otherwise(customer))
     )
-    closings = changes.where(~is_open(desk.closed_to_sync)).groupBy("ticket_id").agg(F.min("snapshot_id").alias("last"))
-    return (
-        join_lookup(changes, closings, "ticket_id", "left")
-        .where(F.col("last").isNull() | (F.col("snapshot_id") <= F.col("last")))
-        .select("snapshot_id", customer)
-        .join(snapshots.select("ticket_id", "fetched_at", *SYNCED_FIELDS), "snapshot_id")
-    )
+    turn = F.struct(*order)
+    closings = changes.where(~is_open(desk.closed_to_sync)).groupBy("ticket_id").agg(F.min(turn).alias("last"))
+    told = join_lookup(changes, closings, "ticket_id", "left").where(F.col("last").isNull() | (turn <= F.col("last")))
+    return with_snapshots(told, issues, desk)
 
 
-def _fresh_steps(states: DataFrame) -> DataFrame:
-    """The snapshots that nothing newer came before, each with the `previous` such one."""
-    states, by_arrival = in_ranges(states, ["ticket_id"], ["snapshot_id"])
-    dated = running(states, by_arrival, newest=(F.max, F.greatest("fetched_at", "known_fetch")))
-    fresh = materialize(dated.where(F.col("fetched_at") == F.col("newest")))
-    return materialize(with_neighbour(fresh, by_arrival, "previous", ["state"]))
+def with_snapshots(changes: DataFrame, issues: DataFrame, desk: Desk = DESK) -> DataFrame:
+    """The `customer` of each change, beside all that a sync stores or sends of the snapshot that it names.
+
+    The changes are settled first, so that the attachments of other snapshots are mostly neither read nor shuffled.
+    """
+    changes = materialize(changes.select("snapshot_id", "customer"))
+    snapshots = flatten(among(issues, changes, "snapshot_id"), desk).select("ticket_id", "fetched_at", *SYNCED_FIELDS)
+    return snapshots.join(changes, "snapshot_id")
 
 
-def closed_to_replies(archive: DataFrame, changes: DataFrame, desk: Desk = DESK) -> DataFrame:
-    """The archive's tickets that take replies until one of the changes closes them, at `closed_at`."""
-    closings = changes.where(~is_open(desk.closed_to_replies)).select("ticket_id", "fetched_at")
-    tickets = open_tickets(archive, desk.closed_to_replies).select("ticket_id", "summary")
-    return join_lookup(tickets, closings, "ticket_id").withColumnRenamed("fetched_at", "closed_at")
+def _fresh_steps(states: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The snapshots that nothing newer came before, each with the `previous` such one."""
+    states, in_turn = in_ranges(states, ["ticket_id"], order)
+    dated = running(states, in_turn, newest=(F.max, F.greatest("fetched_at", "known_fetch")))
+    fresh = materialize(dated.where(F.col("fetched_at") == F.col("newest")))
+    return materialize(with_neighbour(fresh, in_turn, "previous", ["state"]))
 
 
-def update_mails(changes: DataFrame, desk: Desk = DESK) -> DataFrame:
-    """One outbox row per change, telling the customer the ticket's whole state."""
+def update_mails(changes: DataFrame, desk: Desk = DESK, source_id: str = "ticket_id") -> DataFrame:
+    """One outbox row per change, telling the customer the ticket's whole state. The given column names its cause."""
     fields = {"ID": F.col("ticket_id")} | {name: F.col(name) for name in (*ISSUE_FIELDS, "customer", "comments")}
     heading = F.format_string("Update on ticket: %s\n", "ticket_id")
     return mail_notices(
         changes,
         "update",
         desk,
-        source_id=F.col("ticket_id"),
+        source_id=F.col(source_id),
         detail_id=F.col("snapshot_id"),
         recipient=F.col("customer"),
         subject=F.col("summary"),

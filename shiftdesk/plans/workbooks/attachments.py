@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shiftdesk.plans.mail.screening import resolved_sender
 from shiftdesk.settings import DESK, Desk
 from shiftdesk.sources.workbooks import WORKBOOK_SUFFIX
 
@@ -16,17 +17,30 @@ _NAME = r"([0-9]{20})-([0-9]{10})\.xlsx\z"
 
 
 def attached_workbooks(messages: DataFrame, desk: Desk = DESK) -> DataFrame:
-    """The `content` of each workbook mailed to the requests folder, with a unique `name` that sorts by arrival."""
+    """The `content` of each workbook mailed to the requests folder, with a unique `name` that sorts by arrival.
+
+    Beside them stand its `sender` and the `site` that it is named after.
+    """
     message = F.lpad((F.col("message_id") + F.lit(_ID_OFFSET)).cast("string"), 20, "0")
     return (
         messages.where(F.col("folder") == desk.requests_folder)
-        .select("message_id", F.posexplode("attachments").alias("position", "attachment"))
+        .select("*", F.posexplode("attachments").alias("position", "attachment"))
         .where(F.lower("attachment.filename").endswith(WORKBOOK_SUFFIX))
-        .select(F.format_string("%s-%010d.xlsx", message, F.col("position") + 1).alias("name"), "attachment.content")
+        .select(
+            F.format_string("%s-%010d.xlsx", message, F.col("position") + 1).alias("name"),
+            site_of(F.col("attachment.filename")).alias("site"),
+            resolved_sender().alias("sender"),
+            "attachment.content",
+        )
         .dropDuplicates(["name"])
     )
 
 
+def site_of(file_name: Column) -> Column:
+    """The site after which a workbook is named: all of the name but its suffix."""
+    return F.left(file_name, F.length(file_name) - len(WORKBOOK_SUFFIX))
+
+
 def by_attachment(rows: DataFrame) -> DataFrame:
     """Rows from saved workbooks, with `file_path` turned back into `message_id` and `attachment_no`."""
     message, attachment = (F.regexp_extract("file_path", _NAME, group) for group in (1, 2))

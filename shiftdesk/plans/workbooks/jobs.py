@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shiftdesk.dates import ALL_DATES, DateSpan, span_of
-from shiftdesk.functions.numbers import or_zero
-from shiftdesk.plans.workbooks.attachments import attached_workbooks
+from shiftdesk.dates import ALL_DATES
+from shiftdesk.operators.joins import join_lookup
+from shiftdesk.plans.workbooks.attachments import attached_workbooks, site_of
 from shiftdesk.plans.workbooks.scopes import last_covering_sheets, surviving_rows
 from shiftdesk.plans.workbooks.sheets import (
     PACKED,
@@ -26,13 +26,19 @@ from shiftdesk.plans.workbooks.template import DATE_COLUMN, TEMPLATE, Layout, Te
 from shiftdesk.session import materialize
 from shiftdesk.settings import DESK, Desk
 from shiftdesk.sinks.attachments import save_files
-from shiftdesk.sinks.table import Table
+from shiftdesk.sinks.table import Dates, Table
 from shiftdesk.sinks.warehouse import Draft, Version, Warehouse
 from shiftdesk.sources.schemas import SCHEMAS
-from shiftdesk.sources.workbooks import scan_workbooks
+from shiftdesk.sources.workbooks import NO_HEADER, scan_workbooks
 
 # A row without a sheet name stands for a whole file, and one without a row number for a whole sheet.
 WORKBOOK_REJECTS = Table("workbook_rejects", f"{SCHEMAS['sheet_rows']}, problem string")
+# It is sorted by site, so a filter on one site reads only that site's part of it.
+SITE_FAULTS = Table(
+    "site_faults",
+    "site string, sender string, file_path string, sheet_name string, row_no int, reason string",
+    order=("site", "file_path", "sheet_name", "row_no"),
+)
 
 # Blank lines and totals are part of every sheet; leaving them out loses nothing.
 _HARMLESS_VERDICTS = ("ok", "blank", "total")
@@ -46,9 +52,9 @@ def layout_table(layout: Layout) -> Table:
     return Table(layout.name, ", ".join(columns), dated_by=DATE_COLUMN, period="month")
 
 
-def loaded_rows(tables: Version, layouts: Sequence[Layout] = TEMPLATE.layouts, span: DateSpan = ALL_DATES) -> DataFrame:
+def loaded_rows(tables: Version, layouts: Sequence[Layout] = TEMPLATE.layouts, dates: Dates = ALL_DATES) -> DataFrame:
     """The stored rows of several layouts together, with their keys and measures as arrays."""
-    stored = (from_named_columns(tables.read(layout_table(layout), span), layout) for layout in layouts)
+    stored = (from_named_columns(tables.read(layout_table(layout), dates), layout) for layout in layouts)
     return reduce(DataFrame.union, stored)
 
 
@@ -66,13 +72,34 @@ def load_folder(folder: str, warehouse: Warehouse, template: Template = TEMPLATE
         merge_scanned(draft, scan_workbooks(warehouse.spark, folder, template.sheets), template)
 
 
-def save_attached_workbooks(messages: DataFrame, folder: str, warehouse: Warehouse, desk: Desk = DESK) -> None:
-    """Save the mailed workbooks into a folder. Attachments without content are set aside."""
-    workbooks, empty = attached_workbooks(messages, desk), or_zero(F.length("content")) == 0
-    save_files(workbooks.where(~empty), folder)
+def check_folder(
+    folder: str, warehouse: Warehouse, template: Template = TEMPLATE, origins: DataFrame | None = None
+) -> None:
+    """List by site every unreadable file, missing or rejected sheet and bad row under a folder. Nothing is loaded.
+
+    A file is named after its site, unless `origins` gives a `site` and `sender` for its `name`. The lists replace those
+    of any earlier check.
+    """
+    scanned = materialize(scan_workbooks(warehouse.spark, folder, template.sheets))
+    sheet_rows = scanned.where(F.col("problem").isNull()).drop("problem")
+    # A scan has no wholly empty rows, so here a blank row is one that has content but no site.
+    bad_rows = judged_rows(sheet_rows, template).where(~F.col("verdict").isin("ok", "total"))
+    faults = _as_rejects(
+        scanned.dropna(subset="problem"),
+        _rejected_sheets(sheet_rows, template),
+        bad_rows.withColumnRenamed("verdict", "problem"),
+    ).withColumns({"name": F.substring_index("file_path", "/", -1), "reason": F.substring_index("problem", ":", 1)})
+    if origins is None:
+        faults = faults.withColumns(dict.fromkeys(("site", "sender"), F.lit(None)))
+    else:
+        faults = join_lookup(faults, origins.select("name", "site", "sender"), "name", "left")
     with warehouse.update() as draft:
-        unsaved = workbooks.where(empty).withColumnRenamed("name", "file_path")
-        _set_aside(draft, unsaved.withColumn("problem", F.lit("empty_file")))
+        draft.replace(SITE_FAULTS, materialize(faults.withColumn("site", F.coalesce("site", site_of(F.col("name"))))))
+
+
+def save_attached_workbooks(messages: DataFrame, folder: str, desk: Desk = DESK) -> None:
+    """Save the mailed workbooks into a folder. An attachment without content becomes an empty file."""
+    save_files(attached_workbooks(messages, desk), folder)
 
 
 def readable_rows(draft: Draft, scanned: DataFrame) -> DataFrame:
@@ -102,8 +129,9 @@ def merge_sheets(
     _set_aside(draft, bad_rows, _rejected_sheets(sheet_rows, template))
 
     loadable = loadable_rows(judged, template)
-    span = span_of(loadable, "date")
-    addresses = loadable.drop("sheet").union(loaded_rows(draft, layouts, span))
+    months = {layout: draft.reached(layout_table(layout), _spanned_months(loadable, layout)) for layout in layouts}
+    stored_rows = (loaded_rows(draft, [layout], months[layout]) for layout in layouts)
+    addresses = reduce(DataFrame.union, stored_rows, loadable.drop("sheet"))
     last_sheets = materialize(last_covering_sheets(addresses, loadable))
 
     def merged(stored: DataFrame, layout: Layout) -> DataFrame:
@@ -111,16 +139,27 @@ def merge_sheets(
         return to_named_columns(surviving_rows(rows, last_sheets), layout)
 
     for layout in layouts:
-        draft.rewrite(layout_table(layout), partial(merged, layout=layout), span)
+        draft.rewrite(layout_table(layout), partial(merged, layout=layout), months[layout])
+
+
+def _spanned_months(loadable: DataFrame, layout: Layout) -> DataFrame:
+    """A `date` in every month from a sheet's first to its last, since it also replaces days that it does not send."""
+    month = F.trunc("date", "month")
+    sheets = loadable.where(F.col("layout") == layout.name).groupBy("sheet")
+    spans = sheets.agg(F.min(month).alias("first"), F.max(month).alias("last")).select("first", "last").distinct()
+    steps = F.sequence(F.lit(0), F.round(F.months_between("last", "first")).cast("int"))
+    return spans.select("first", F.explode(steps).alias("step")).select(F.add_months("first", "step").alias("date"))
 
 
 def _rejected_sheets(sheet_rows: DataFrame, template: Template) -> DataFrame:
-    problem = F.when(F.col("header_row").isNull(), "no_header").otherwise("unknown_layout")
+    problem = F.when(F.col("header_row").isNull(), NO_HEADER).otherwise("bad_header")
     rejected = sheet_layouts(sheet_rows, template).where(F.col("layout") == REJECTED)
     return rejected.withColumns({"cells": F.col("header"), "problem": problem})
 
 
+def _as_rejects(*rejects: DataFrame) -> DataFrame:
+    return reduce(DataFrame.union, (part.to(StructType.fromDDL(WORKBOOK_REJECTS.schema)) for part in rejects))
+
+
 def _set_aside(draft: Draft, *rejects: DataFrame) -> None:
-    schema = StructType.fromDDL(WORKBOOK_REJECTS.schema)
-    rows = reduce(DataFrame.union, (part.to(schema) for part in rejects))
-    draft.append(WORKBOOK_REJECTS, rows.subtract(draft.read(WORKBOOK_REJECTS)))
+    draft.append(WORKBOOK_REJECTS, _as_rejects(*rejects).subtract(draft.read(WORKBOOK_REJECTS)))

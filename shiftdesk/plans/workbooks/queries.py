@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftdesk.plans.workbooks import figures, jobs, scopes, sheets
-from shiftdesk.plans.workbooks.attachments import by_attachment
+from shiftdesk.plans.workbooks.attachments import attached_workbooks, by_attachment
 from shiftdesk.plans.workbooks.template import SERVICE_KPIS, STAFF_TIME, TEMPLATE, Layout
 from shiftdesk.session import materialize, scratch_folder
 from shiftdesk.sinks.warehouse import Warehouse
@@ -17,7 +17,7 @@ from shiftdesk.sources.workbooks import scan_workbooks
 def workbook_file_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The cells of every mailed workbook, read from the files that they are saved as."""
     warehouse = Warehouse.scratch(spark)
-    scanned = scan_workbooks(spark, _saved_workbooks(folder, warehouse), TEMPLATE.sheets)
+    scanned = scan_workbooks(spark, _saved_workbooks(spark, folder), TEMPLATE.sheets)
     with warehouse.update() as draft:
         return by_attachment(jobs.readable_rows(draft, scanned))
 
@@ -25,10 +25,18 @@ def workbook_file_scan(spark: SparkSession, folder: str) -> DataFrame:
 def workbook_folder_load(spark: SparkSession, folder: str) -> DataFrame:
     """Both target tables after all mailed workbooks have been saved to a folder and loaded from it."""
     warehouse = Warehouse.scratch(spark)
-    jobs.load_folder(_saved_workbooks(folder, warehouse), warehouse)
+    jobs.load_folder(_saved_workbooks(spark, folder), warehouse)
     return by_attachment(jobs.loaded_rows(warehouse.latest()))
 
 
+def workbook_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Each site's unreadable files, missing or rejected sheets and bad rows among the mailed workbooks."""
+    warehouse, origins = Warehouse.scratch(spark), attached_workbooks(FileSource(spark, folder)["messages"])
+    jobs.check_folder(_saved_workbooks(spark, folder), warehouse, origins=origins)
+    faults = by_attachment(warehouse.read(jobs.SITE_FAULTS))
+    return faults.select("site", "sender", "message_id", "attachment_no", "sheet_name", "row_no", "reason")
+
+
 def service_kpis_load(spark: SparkSession, folder: str) -> DataFrame:
     """The service KPI table after all sheets have been merged into it."""
     return _load(spark, folder, SERVICE_KPIS)
@@ -59,6 +67,11 @@ def scope_replacement_audit(spark: SparkSession, folder: str) -> DataFrame:
     return scopes.replaced_rows(materialize(sheets.loadable_rows(_judged(spark, folder)).drop("measures")))
 
 
+def site_reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """The days for which a site's figures are missing from the loaded tables, so that the desk can ask for them."""
+    return scopes.reporting_gaps(materialize(sheets.loadable_rows(_judged(spark, folder)).drop("measures")))
+
+
 def kpi_restatements(spark: SparkSession, folder: str) -> DataFrame:
     """Every service KPI that a site changed when it sent a day again."""
     return figures.restatements(sheets.loadable_rows(_judged(spark, folder)), SERVICE_KPIS)
@@ -91,7 +104,7 @@ def _load(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
     return warehouse.read(jobs.layout_table(layout))
 
 
-def _saved_workbooks(folder: str, warehouse: Warehouse) -> str:
-    saved = scratch_folder(warehouse.spark, "workbooks")
-    jobs.save_attached_workbooks(FileSource(warehouse.spark, folder)["messages"], saved, warehouse)
+def _saved_workbooks(spark: SparkSession, folder: str) -> str:
+    saved = scratch_folder(spark, "workbooks")
+    jobs.save_attached_workbooks(FileSource(spark, folder)["messages"], saved)
     return saved

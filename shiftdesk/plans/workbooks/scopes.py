@@ -3,21 +3,27 @@
 A sheet's scope is every row of its layout whose date lies between the sheet's first and last, and whose keys
 each occur somewhere in the sheet, even if never in that combination. Loading sheets one after another leaves
 exactly the rows that no later sheet's scope holds, so any number of sheets is merged in a single pass.
+
+No row is ever paired with all the sheets that cover it. Sheets with equal key values form a *family*, and each
+combination of keys is tested once per family. Dates meet the sheets' ranges in blocks (see `operators.ranges`).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shiftdesk.functions.numbers import or_zero
 from shiftdesk.operators.joins import join_lookup
-from shiftdesk.operators.ordered import in_ranges, with_neighbour
+from shiftdesk.operators.ordered import in_ranges, running
+from shiftdesk.operators.ranges import block_levels, point_blocks, range_blocks
 from shiftdesk.plans.workbooks.sheets import ORIGIN, PACKED, SHEET, key_value
 from shiftdesk.plans.workbooks.template import SITE_COLUMN, TEMPLATE, Template
 from shiftdesk.session import materialize
 
-# Rows with one address are kept or replaced together.
-ADDRESS = ["layout", "scope_keys", "date"]
+# The rows of one line and date have one address, and are kept or replaced together.
+LINE = ["layout", "scope_keys"]
+ADDRESS = [*LINE, "date"]
 
 _KEY_VALUE = ["layout", "key_no", "value"]
 _LIST_NAMES = {
@@ -41,39 +47,16 @@ def sheet_scopes(loadable: DataFrame, template: Template = TEMPLATE) -> DataFram
     )
 
 
-def covering_sheets(addresses: DataFrame, loadable: DataFrame) -> DataFrame:
-    """One row per distinct address and `sheet` whose scope holds it.
-
-    This is a set-containment join. An address looks up sheets only under its rarest key value and its month,
-    so a site or region that most sheets share pairs nothing up; its other values are then checked one by one.
-    """
-    spans = loadable.groupBy("sheet").agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"))
-    listed = materialize(join_lookup(loadable.select("layout", "sheet", _key_values()).distinct(), spans, "sheet"))
-    rarest = (
-        join_lookup(addresses.select(*ADDRESS, _key_values()), listed.groupBy(*_KEY_VALUE).count(), _KEY_VALUE)
-        .groupBy(*ADDRESS)
-        .agg(F.min_by("key_no", "count").alias("key_no"))
-        .withColumns({"value": F.get("scope_keys", "key_no"), "month": _month("date")})
-    )
-    # Only months that have rows are listed, so one mistyped year doesn't stretch a sheet over thousands of them.
-    spanned = F.filter("months", lambda month: month.between(_month("first_date"), F.col("last_date")))
-    months = addresses.agg(F.collect_set(_month("date"))).scalar()
-    monthly = listed.withColumn("months", months).withColumn("month", F.explode(spanned))
-    return (
-        rarest.join(monthly, [*_KEY_VALUE, "month"])
-        .where(F.col("date").between(F.col("first_date"), F.col("last_date")))
-        .select(*ADDRESS, "sheet", _key_values())
-        .join(listed, [*_KEY_VALUE, "sheet"], "left_semi")
-        .groupBy(*ADDRESS, "sheet")
-        .count()
-        .where(F.col("count") == F.array_size("scope_keys"))
-        .drop("count")
-    )
-
-
 def last_covering_sheets(addresses: DataFrame, loadable: DataFrame) -> DataFrame:
     """For each address that any scope holds, the `last_sheet` to replace it."""
-    return covering_sheets(addresses, loadable).groupBy(*ADDRESS).agg(F.max("sheet").alias("last_sheet"))
+    scopes, last = _Scopes(loadable), F.max("sheet").alias("sheet")
+    covers = join_lookup(scopes.blocks.groupBy("family", "block").agg(last), scopes.lines_in(addresses), "family")
+    return (
+        scopes.in_blocks(addresses.select(*ADDRESS).distinct())
+        .join(covers.groupBy(*LINE, "block").agg(last), [*LINE, "block"])
+        .groupBy(*ADDRESS)
+        .agg(F.max("sheet").alias("last_sheet"))
+    )
 
 
 def surviving_rows(rows: DataFrame, last_sheets: DataFrame) -> DataFrame:
@@ -84,24 +67,104 @@ def surviving_rows(rows: DataFrame, last_sheets: DataFrame) -> DataFrame:
 
 def replaced_rows(loadable: DataFrame, template: Template = TEMPLATE) -> DataFrame:
     """The rows that a later sheet deleted: which sheet was first to, and whether it sent that address again."""
-    sent = loadable.select(*ADDRESS, "sheet").distinct().withColumn("sent", F.lit(True))
-    covers = covering_sheets(loadable, loadable).join(sent, [*ADDRESS, "sheet"], "left")
-    covers, by_sheet = in_ranges(covers, ADDRESS, ["sheet"])
-    successors = with_neighbour(covers, by_sheet.reversed(), "next", ["sent"]).dropna(subset=["sent", "next"])
-    return join_lookup(loadable, successors, [*ADDRESS, "sheet"]).select(
+    scopes, sent = _Scopes(loadable), loadable.select(*ADDRESS, "sheet").distinct()
+    covers = join_lookup(scopes.blocks, scopes.lines_in(loadable), "family").drop("family")
+    # A sheet's cover has no date, so it sorts before that sheet's own rows and is not found as coming after them.
+    events = scopes.in_blocks(sent).unionByName(covers, allowMissingColumns=True)
+    events, by_sheet = in_ranges(events, [*LINE, "block"], ["sheet", "date"])
+    deletions = (
+        running(events, by_sheet.reversed(), deleted_by=(F.min, F.when(F.isnull("date"), F.col("sheet"))))
+        .dropna(subset=["date", "deleted_by"])
+        .groupBy(*ADDRESS, "sheet")
+        .agg(F.min("deleted_by").alias("deleted_by"))
+    )
+    resent = sent.select(*ADDRESS, F.col("sheet").alias("deleted_by"), F.lit(True).alias("resent"))
+    deletions = join_lookup(deletions, resent, [*ADDRESS, "deleted_by"], "left")
+    return join_lookup(loadable, deletions, [*ADDRESS, "sheet"]).select(
         *ORIGIN,
         "layout",
         key_value(SITE_COLUMN, template).alias("site"),
         "date",
-        F.col("next.sheet.file_path").alias("deleted_by_file"),
-        F.col("next.sheet.sheet_name").alias("deleted_by_sheet"),
-        F.col("next.sent").isNotNull().alias("resent"),
+        F.col("deleted_by.file_path").alias("deleted_by_file"),
+        F.col("deleted_by.sheet_name").alias("deleted_by_sheet"),
+        F.col("resent").isNotNull().alias("resent"),
     )
 
 
-def _key_values() -> Column:
-    return F.posexplode("scope_keys").alias("key_no", "value")
+def reporting_gaps(loadable: DataFrame, template: Template = TEMPLATE) -> DataFrame:
+    """The unbroken runs of days for which a line has no row once all sheets are loaded.
+
+    A line is expected from its own first date to the last date of its layout. `deleted_days` are those for which it had
+    a row that a later sheet deleted. Gaps are found between the dates that were sent, without listing the days.
+    """
+    sent = loadable.groupBy(*ADDRESS).agg(F.max("sheet").alias("sheet"))
+    days = sent.join(last_covering_sheets(loadable, loadable), ADDRESS).withColumn("kept", F.expr("sheet = last_sheet"))
+    ends = loadable.groupBy("layout").agg(F.date_add(F.max("date"), 1).alias("date"), F.lit(True).alias("kept"))
+    # A line has one row per date, so the calendar bounds this window.
+    before = Window.partitionBy(*LINE).orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    deleted = F.count_if(~F.col("kept"))
+    last_kept = F.max(F.when(F.col("kept"), F.struct("date", "deleted"))).over(before)
+    first_date = F.coalesce(F.date_add(last_kept["date"], 1), F.min("date").over(before))
+    return (
+        days.select(*ADDRESS, "kept")
+        .unionByName(join_lookup(loadable.select(*LINE).distinct(), ends, "layout"))
+        .withColumn("deleted", deleted.over(before))
+        .select(
+            "layout",
+            key_value(SITE_COLUMN, template).alias("site"),
+            "scope_keys",
+            first_date.alias("first_date"),
+            F.date_sub("date", 1).alias("last_date"),
+            F.when(F.col("kept"), F.datediff("date", first_date)).cast("long").alias("days"),
+            (F.col("deleted") - or_zero(last_kept["deleted"])).alias("deleted_days"),
+        )
+        .where(F.col("days") > 0)
+    )
+
 
+class _Scopes:
+    """The scopes of some sheets. `blocks` has a row for each `sheet`, with its `family`, and `block` of its dates."""
+
+    def __init__(self, loadable: DataFrame):
+        day, values = F.unix_date("date"), F.sort_array(F.collect_set(F.struct(*_KEY_VALUE)))
+        self._sheets = materialize(
+            loadable.select("layout", "sheet", "date", _key_values())
+            .groupBy("sheet")
+            .agg(F.min(day).alias("first"), F.max(day).alias("last"), values.alias("values"))
+            .withColumn("family", F.unhex(F.sha2(F.to_json("values"), 256)))
+        )
+        self._levels = block_levels(self._sheets.agg(F.max(F.col("last") - F.col("first") + 1)).first()[0] or 1)
+        blocks = range_blocks(F.col("first"), F.col("last"), self._levels)
+        self.blocks = self._sheets.select("family", "sheet", F.explode(blocks).alias("block"))
+
+    def in_blocks(self, rows: DataFrame) -> DataFrame:
+        """Each row once for every `block` in which its date lies."""
+        return rows.withColumn("block", F.explode(point_blocks(F.unix_date("date"), self._levels)))
+
+    def lines_in(self, rows: DataFrame) -> DataFrame:
+        """One row per line of `rows` and `family` that has all its key values.
+
+        This is a set-containment join. A line looks up families only under its rarest key value, so a region that
+        most sheets share pairs nothing up; its other values are then checked one by one.
+        """
+        listed = self._sheets.select("family", F.inline("values")).distinct()
+        return (
+            rows.select(*LINE)
+            .distinct()
+            .select(*LINE, _key_values())
+            .transform(join_lookup, listed.groupBy(*_KEY_VALUE).count(), _KEY_VALUE)
+            .groupBy(*LINE)
+            .agg(F.min_by("key_no", "count").alias("key_no"))
+            .withColumn("value", F.get("scope_keys", "key_no"))
+            .join(listed, _KEY_VALUE)
+            .select(*LINE, "family", _key_values())
+            .join(listed, [*_KEY_VALUE, "family"], "left_semi")
+            .groupBy(*LINE, "family")
+            .count()
+            .where(F.col("count") == F.array_size("scope_keys"))
+            .drop("count")
+        )
 
-def _month(day: str) -> Column:
-    return F.trunc(day, "month")
+
+def _key_values() -> Column:
+    return F.posexplode("scope_keys").alias("key_no", "value")

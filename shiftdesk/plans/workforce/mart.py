@@ -26,18 +26,17 @@ def placed_actuals(star: Star, regions: Sequence[int] | None = None) -> DataFram
     return join_lookup(queue_actuals(star), places, "skill_id").select(*MART_IDS, *LOCAL_TIME, *SKILL, *ACTUAL_MEASURES)
 
 
-def rejected_actuals(star: Star, regions: Sequence[int] | None = None) -> DataFrame:
-    """The actuals that the mart has no row for, because their interval is not on the intraday grid."""
-    return placed_actuals(star.off_grid(), regions)
+def rejected_actuals(actuals: DataFrame, star: Star) -> DataFrame:
+    """The `placed_actuals` that the mart has no row for, because their interval is not on the intraday grid."""
+    return actuals.join(star.grid_intervals(), "interval_name", "left_anti").select(*actuals.columns)
 
 
-def interval_mart(star: Star, regions: Sequence[int] | None = None, *, uncross_after_call: bool = False) -> DataFrame:
-    """One mart row per half-hour with actuals and place of its skill; without a plan, those columns are null.
+def interval_mart(actuals: DataFrame, star: Star, *, uncross_after_call: bool = False) -> DataFrame:
+    """One mart row for each of the `placed_actuals` on the grid; without a plan, those columns are null.
 
     The mart's readers expect its two after-call columns crossed over: the "forecasted" one holds the actual
     seconds, and the "fact" one the forecast seconds per call. `uncross_after_call` puts each under its own name.
     """
-    grid = star.on_grid()
     after_call = ("after_call_s_per_call", "after_call_s")
     forecast_acw, fact_acw = after_call if uncross_after_call else reversed(after_call)
     columns = {
@@ -63,8 +62,8 @@ def interval_mart(star: Star, regions: Sequence[int] | None = None, *, uncross_a
         "answered_calls_within_sl": F.col("answered_in_target"),
     }
     return (
-        placed_actuals(grid, regions)
-        .join(whole_plan(grid), NAMED_SLOT, "left")
+        actuals.join(star.grid_intervals(), "interval_name", "left_semi")
+        .join(whole_plan(star.on_grid()), NAMED_SLOT, "left")
         .select(*MART_IDS, *(value.alias(name) for name, value in columns.items()))
     )
 

@@ -102,7 +102,7 @@ def handle_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def mart_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """The actuals that the mart leaves out because they belong to no half-hour, by the place they would have had."""
-    return mart.rejected_actuals(_star(spark, folder))
+    return mart.placed_actuals(_star(spark, folder).off_grid())
 
 
 def fact_orphan_audit(spark: SparkSession, folder: str) -> DataFrame:

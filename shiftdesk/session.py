@@ -10,12 +10,14 @@ from collections.abc import Mapping
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
+# Split a hot join key even where that costs the next step a shuffle of its own.
+_SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    # Split a hot join key even where that costs the next step a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    _SPLIT_HOT_KEYS: "true",
     # Long-running streams checkpoint in every batch; Spark drops the files that nothing reads any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A stream runs the same few hundred stages in every batch, and would otherwise compile them anew each time.
@@ -31,6 +33,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def split_hot_keys(spark: SparkSession) -> None:
+    """Have a session that was built elsewhere split hot join keys too, unless its owner has decided that."""
+    if spark.conf.get(_SPLIT_HOT_KEYS, None) is None:
+        spark.conf.set(_SPLIT_HOT_KEYS, "true")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many ways the session splits a shuffle before small partitions are merged."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -9,6 +9,7 @@ from datetime import datetime
 REPORT_TIME = datetime(2025, 1, 31, 12)
 REPORT_DATE = REPORT_TIME.date()
 HEAD_OFFICE_ZONE = "MSK"
+HEAD_OFFICE_UTC_OFFSET_S = 3 * 3_600
 
 
 @dataclass(frozen=True)

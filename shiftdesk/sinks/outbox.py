@@ -1,35 +1,79 @@
-"""The outbox: one row per notification. Jobs only queue them; a separate sender delivers them.
+"""The outbox: one row per notification. Jobs only queue them; a sender for each channel fetches and delivers them.
 
-`source_id` names the mail, ticket, chat update or run that caused a notification. Where one source causes
-several of a kind, `detail_id` tells them apart: it is the ticket's snapshot, or the rule that was requested.
+`source_id` names the mail, ticket, snapshot, chat update or run that caused a notification. Where one source causes
+several of a kind, `detail_id` tells them apart: it is the ticket's snapshot, or the rule that was requested. The
+desk's notices also name their ticket, and those of the continuous desk the cycle in which they arose.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shiftdesk.settings import Desk
-from shiftdesk.sinks.table import Table
+from shiftdesk.sinks.table import STAMP, Table
+from shiftdesk.sinks.warehouse import Warehouse
 
+CHANNELS = CHAT, MAIL = ("chat", "mail")
 OUTBOX = Table(
     "outbox",
-    """kind string, source_id string, detail_id bigint, channel string,
+    """kind string, source_id string, detail_id bigint, ticket_id string, cycle_start timestamp_ntz, channel string,
     recipient string, cc string, subject string, body string, attachments array<string>""",
+    stamped=True,
 )
 
 
+class Fetch(NamedTuple):
+    """The `notices` that a sender has to deliver, and the `receipt` with which it confirms them all."""
+
+    notices: DataFrame
+    receipt: int
+
+
 def chat_notices(events: DataFrame, kind: str, **columns: Column) -> DataFrame:
     """One chat message per event. `columns` fills outbox columns by name, and the rest stay null."""
-    return _notices(events, kind=F.lit(kind), channel=F.lit("chat"), **columns)
+    return _notices(events, kind=F.lit(kind), channel=F.lit(CHAT), **columns)
 
 
 def mail_notices(events: DataFrame, kind: str, desk: Desk, body: Column, **columns: Column) -> DataFrame:
     """One mail per event, like `chat_notices`, but signed with the desk's footer and copied to its address."""
     signed = F.concat(body, F.lit(f"\n\n{desk.footer}"))
-    return _notices(events, kind=F.lit(kind), channel=F.lit("mail"), cc=F.lit(desk.address), body=signed, **columns)
+    return _notices(events, kind=F.lit(kind), channel=F.lit(MAIL), cc=F.lit(desk.address), body=signed, **columns)
+
+
+def fetch_notices(warehouse: Warehouse, channel: str) -> Fetch:
+    """The notices of a channel that its sender has not confirmed. What it has confirmed is not read again.
+
+    Each has a `notice_id`, by which a sender that failed halfway knows it when it comes again.
+    """
+    confirmed, tables = _receipts(warehouse, channel).latest().marks.get("confirmed", 0), warehouse.latest()
+    notices = tables.added_since(OUTBOX, confirmed).where(F.col("channel") == channel)
+    notice_id = F.concat_ws(":", STAMP, "kind", "source_id", "detail_id").alias("notice_id")
+    return Fetch(notices.select(notice_id, "*").drop(STAMP), tables.number)
+
+
+def confirm_notices(warehouse: Warehouse, channel: str, receipt: int) -> None:
+    """Record that a channel's sender has delivered all notices of the fetch with this receipt.
+
+    Notices stored since that fetch come with the next one.
+    """
+    if receipt > warehouse.latest().number:
+        raise ValueError(f"No fetch can have given the receipt {receipt}.")
+    with _receipts(warehouse, channel).update() as draft:
+        draft.marks["confirmed"] = max(receipt, draft.marks.get("confirmed", 0))
+
+
+def _receipts(warehouse: Warehouse, channel: str) -> Warehouse:
+    """Each sender writes to a place of its own, so it never competes with the jobs or with the other sender."""
+    if channel not in CHANNELS:
+        raise ValueError(f"The channels are {' and '.join(CHANNELS)}.")
+    return Warehouse(warehouse.spark, f"{warehouse.root.path}/_senders/{channel}")
 
 
 def _notices(events: DataFrame, **columns: Column) -> DataFrame:
-    return events.select(*(value.alias(name) for name, value in columns.items())).to(StructType.fromDDL(OUTBOX.schema))
+    context = (name for name in ("ticket_id", "cycle_start") if name in events.columns)
+    notices = events.select(*context, *(value.alias(name) for name, value in columns.items()))
+    return notices.to(StructType.fromDDL(OUTBOX.schema))

@@ -8,7 +8,7 @@ from dataclasses import dataclass, field
 from datetime import date, timedelta
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,6 +29,14 @@ _WRITE_OPTIONS = {"parquet": {}, "csv": _CSV}
 # The reader turns every value equal to its null marker into null, so that must be a text no row holds.
 _READ_OPTIONS = {"parquet": {}, "csv": _CSV | {"multiLine": "true", "mode": "FAILFAST", "nullValue": uuid.uuid4().hex}}
 
+# The column in which a stamped table keeps the number of the version that added each row.
+STAMP = "added_in_version"
+# Spark's name for the folder of rows without a date.
+_NO_PERIOD = "__HIVE_DEFAULT_PARTITION__"
+
+# Part of a dated table: a span of dates, or single periods as `Table.periods_of` gives them.
+Dates = DateSpan | frozenset[str]
+
 
 @dataclass(frozen=True)
 class Table:
@@ -36,7 +44,8 @@ class Table:
 
     With `dated_by`, rows go into one folder per `period` of that column, so that single dates can be read and
     replaced. With `order`, files taken in name order are sorted by those columns; `-name` means descending.
-    CSV files show the `headings` in place of those columns' names.
+    CSV files show the `headings` in place of those columns' names. A `stamped` table can be read from a given version
+    on. A table with a `key`, which has no periods, can have single keys replaced without being rewritten.
     """
 
     name: str
@@ -46,15 +55,21 @@ class Table:
     order: tuple[str, ...] = ()
     format: Literal["parquet", "csv"] = "parquet"
     headings: Mapping[str, str] = field(default_factory=dict)
+    stamped: bool = False
+    key: str | None = None
+
+    @property
+    def changes(self) -> Table:
+        """The rows that replace or remove keys of this table; for each key, the highest `change_no` holds."""
+        return Table(f"{self.name}.changes", f"{self.schema}, change_no struct<version: int, step: int>, removed boolean")
 
     def write(self, rows: DataFrame, path: str) -> None:
         """Write the declared columns of `rows` to a path that does not exist yet."""
-        columns = StructType.fromDDL(self.schema)
+        columns = StructType.fromDDL(self._stored_schema())
         rows = rows.selectExpr(*(f"CAST(`{column.name}` AS {column.dataType.simpleString()})" for column in columns))
         folders = []
         if self.dated_by:
-            day = F.col(self.dated_by).cast("date")
-            rows = rows.withColumn(self.period, day if self.period == "day" else F.trunc(day, self.period))
+            rows = rows.withColumn(self.period, self._period())
             folders = [self.period]
         if self.order:
             rows = rows.orderBy(*folders, *(F.desc(name[1:]) if name[0] == "-" else name for name in self.order))
@@ -66,15 +81,35 @@ class Table:
 
     def load(self, spark: SparkSession, paths: list[str]) -> DataFrame:
         """The rows in the given folders."""
+        schema = self._stored_schema()
         if not paths:
-            return spark.sql(f"SELECT inline(from_json('[]', 'array<struct<{self.schema}>>'))").limit(0)
-        return spark.read.load(paths, self.format, self.schema, **_READ_OPTIONS[self.format])
+            return spark.sql(f"SELECT inline(from_json('[]', 'array<struct<{schema}>>'))").limit(0)
+        return spark.read.load(paths, self.format, schema, **_READ_OPTIONS[self.format])
+
+    def periods_of(self, rows: DataFrame) -> frozenset[str]:
+        """The periods in which the rows would be stored. The calendar bounds their number."""
+        periods = rows.select(F.coalesce(self._period().cast("string"), F.lit(_NO_PERIOD))).distinct()
+        return frozenset(period for (period,) in periods.collect())
 
-    def may_hold(self, folder: str, span: DateSpan) -> bool:
-        """Whether one of the table's folders can have rows dated within the span."""
-        if self.dated_by is None or span == ALL_DATES:
+    def may_hold(self, folder: str, dates: Dates) -> bool:
+        """Whether one of the table's folders can have rows within the dates."""
+        if self.dated_by is None or dates == ALL_DATES:
             return True
-        return self._period_start(span.first).isoformat() <= folder.rpartition("=")[2] <= span.last.isoformat()
+        if isinstance(dates, DateSpan):
+            return self._period_start(dates.first).isoformat() <= period_of(folder) <= dates.last.isoformat()
+        return period_of(folder) in dates
+
+    def _stored_schema(self) -> str:
+        return f"{self.schema}, {STAMP} bigint" if self.stamped else self.schema
+
+    def _period(self) -> Column:
+        day = F.col(self.dated_by).cast("date")
+        return day if self.period == "day" else F.trunc(day, self.period)
 
     def _period_start(self, day: date) -> date:
         return day - timedelta(days={"day": 0, "week": day.weekday(), "month": day.day - 1}[self.period])
+
+
+def period_of(folder: str) -> str:
+    """The first day of the period that a table's folder holds; empty for a table without periods."""
+    return folder.rpartition("/")[2].partition("=")[2]

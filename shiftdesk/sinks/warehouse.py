@@ -16,14 +16,25 @@ from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shiftdesk.dates import ALL_DATES, DateSpan, span_of
+from shiftdesk.dates import ALL_DATES, DateSpan
 from shiftdesk.files import Folder
-from shiftdesk.operators.relational import upsert_by_key, without_keys
+from shiftdesk.operators.relational import latest_per_key, upsert_by_key, within_range_of, without_keys
 from shiftdesk.session import scratch_folder
-from shiftdesk.sinks.table import Table
+from shiftdesk.sinks.table import STAMP, Dates, Table, period_of
+
+# When a table, or one period of it, has this many folders, its newest small ones are merged.
+MERGE_AT_FOLDERS = 16
+LARGE_FOLDER_BYTES = 1 << 30
+# The changes to a keyed table are folded into it once they have this many folders and this share of its size.
+FOLD_AT_FOLDERS = 8
+FOLD_AT_SHARE = 0.125
 
 _VERSIONS = "_versions"
+_VERSIONS_PER_FOLDER = 1_000
+# A folder that holds no more than this may have nothing but a schema in it.
+_SCHEMA_BYTES = 1 << 14
 
 
 class Warehouse:
@@ -42,9 +53,9 @@ class Warehouse:
         """All tables as they are published now."""
         return Version(self)
 
-    def read(self, table: Table, span: DateSpan = ALL_DATES) -> DataFrame:
-        """The published rows of a table; of a dated table, those within `span`."""
-        return self.latest().read(table, span)
+    def read(self, table: Table, dates: Dates = ALL_DATES) -> DataFrame:
+        """The published rows of a table; of a dated table, those within `dates`."""
+        return self.latest().read(table, dates)
 
     @contextmanager
     def update(self) -> Iterator[Draft]:
@@ -64,20 +75,28 @@ class Version:
     def __init__(self, warehouse: Warehouse):
         self._spark = warehouse.spark
         self._root = warehouse.root
-        versions = self._root.names(_VERSIONS)
-        latest = json.loads(self._root.read_text(f"{_VERSIONS}/{versions[-1]}")) if versions else {}
+        newest = next(self._version_files(_VERSIONS), None)
+        latest = json.loads(self._root.read_text(newest)) if newest else {}
         self.number: int = latest.get("number", 0)
         self.marks: dict[str, int | str] = latest.get("marks", {})
         self._folders: dict[str, list[str]] = latest.get("folders", {})
 
-    def read(self, table: Table, span: DateSpan = ALL_DATES) -> DataFrame:
-        """A table's rows; of a dated table, those within `span`. Later changes don't affect the result."""
-        rows = table.load(self._spark, self.paths(table, span))
-        return rows if span == ALL_DATES else rows.where(span.holds(rows[table.dated_by]))
+    def read(self, table: Table, dates: Dates = ALL_DATES) -> DataFrame:
+        """A table's rows; of a dated table, those within `dates`. Later changes don't affect the result."""
+        rows = table.load(self._spark, self.paths(table, dates)).drop(STAMP)
+        if table.key and self.paths(table.changes):
+            latest = latest_per_key(self.read(table.changes), [table.key], ["change_no"])
+            rows = without_keys(rows, latest, [table.key]).union(latest.where("NOT removed").select(*rows.columns))
+        return rows.where(dates.holds(rows[table.dated_by])) if isinstance(dates, DateSpan) and dates != ALL_DATES else rows
+
+    def added_since(self, table: Table, number: int) -> DataFrame:
+        """The rows that versions after the given one added to a stamped table. Older folders are not opened."""
+        newer = [name for name in self._folders_of(table.name) if _version_of(name) > number]
+        return self._load(table, newer).where(F.col(STAMP) > number)
 
-    def paths(self, table: Table, span: DateSpan = ALL_DATES) -> list[str]:
-        """The folders of a table that may hold rows within `span`, for readers other than Spark."""
-        return [f"{self._root.path}/{name}" for name in self._folders_of(table.name) if table.may_hold(name, span)]
+    def paths(self, table: Table, dates: Dates = ALL_DATES) -> list[str]:
+        """The folders of a table that may hold rows within `dates`, for readers other than Spark."""
+        return [f"{self._root.path}/{name}" for name in self._folders_of(table.name) if table.may_hold(name, dates)]
 
     def listing(self) -> dict[str, list[str]]:
         """The folders of every table, by its name. Any other data folder in the warehouse is superseded."""
@@ -86,6 +105,14 @@ class Version:
     def _folders_of(self, table_name: str) -> list[str]:
         return self._folders.get(table_name, [])
 
+    def _load(self, table: Table, folders: Sequence[str]) -> DataFrame:
+        return table.load(self._spark, [f"{self._root.path}/{name}" for name in folders])
+
+    def _version_files(self, folder: str) -> Iterator[str]:
+        """Newest first. They lie in subfolders, so that finding the newest does not list them all."""
+        for name in reversed(self._root.names(folder)):
+            yield from [f"{folder}/{name}"] if name.endswith(".json") else self._version_files(f"{folder}/{name}")
+
 
 class Draft(Version):
     """The latest version plus changes that nobody else sees yet.
@@ -98,6 +125,8 @@ class Draft(Version):
         self.number += 1
         self._writers = writers
         self._writing: dict[str, list[Future[list[str]]]] = defaultdict(list)
+        self._written: dict[str, Table] = {}
+        self._unchanged = self._content()
 
     def seed(self, table: Table, rows: DataFrame) -> None:
         """Start a table with `rows`, unless it exists already."""
@@ -105,51 +134,115 @@ class Draft(Version):
             self.append(table, rows)
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows, creating the table if it is missing."""
-        folder = f"{table.name}/v{self.number:08d}-{uuid.uuid4().hex[:12]}"
-
-        @inheritable_thread_target(rows.sparkSession)
-        def write() -> list[str]:
-            table.write(rows, f"{self._root.path}/{folder}")
-            return [f"{folder}/{period}" for period in self._root.names(folder)] if table.dated_by else [folder]
-
-        self._folders.setdefault(table.name, [])
-        self._writing[table.name].append(self._writers.submit(write))
+        """Add rows, creating the table if it is missing. A keyed table takes only keys that it has never held."""
+        self._write(table, rows.withColumn(STAMP, F.lit(self.number)) if table.stamped else rows, self.number)
 
     def unseen(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The rows whose key the table does not hold. In a dated table, a key must keep its date."""
-        return without_keys(rows, self.read(table, self._span(table, rows)), keys) if self.paths(table) else rows
+        """The rows whose key the table does not hold.
+
+        Of a dated table only their periods are read, so a key must keep its date. Without a date, only the range of
+        their keys is.
+        """
+        if table.name not in self._folders:
+            return rows
+        if table.dated_by in rows.columns:
+            return without_keys(rows, self.read(table, table.periods_of(rows)), keys)
+        return without_keys(rows, within_range_of(self.read(table), rows, keys), keys)
 
     def append_new(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the `unseen` rows."""
         self.append(table, self.unseen(table, rows, keys))
 
-    def rewrite(self, table: Table, change: Callable[[DataFrame], DataFrame], span: DateSpan = ALL_DATES) -> None:
-        """Replace the periods that overlap `span` with what `change` makes of their rows. Others aren't read."""
-        stored = table.load(self._spark, self.paths(table, span))
-        self._folders[table.name] = [name for name in self._folders_of(table.name) if not table.may_hold(name, span)]
+    def rewrite(self, table: Table, change: Callable[[DataFrame], DataFrame], dates: Dates = ALL_DATES) -> None:
+        """Replace the periods that overlap `dates` with what `change` makes of their rows. Others aren't read."""
+        stored = self.read(table) if dates == ALL_DATES else table.load(self._spark, self.paths(table, dates))
+        self._folders[table.name] = [name for name in self._folders_of(table.name) if not table.may_hold(name, dates)]
+        self._folders_of(table.changes.name).clear()
         self.append(table, change(stored))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
         self._folders_of(table.name).clear()
+        self._folders_of(table.changes.name).clear()
         self.append(table, rows)
 
     def upsert(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Replace all stored rows of each key in `rows`. In a dated table, a key must keep its date."""
-        self.rewrite(table, lambda stored: upsert_by_key(stored, rows, keys), self._span(table, rows))
+        """Rewrite the periods that `rows` reach, with all stored rows of each of their keys replaced."""
+        self.rewrite(table, lambda stored: upsert_by_key(stored, rows, keys), self.reached(table, rows))
+
+    def amend(self, table: Table, rows: DataFrame, removed: DataFrame | None = None) -> None:
+        """In a keyed table, let each of `rows` replace all rows of its key, and drop the keys of `removed`.
+
+        Only the changes are written, until they have grown enough to be worth folding in.
+        """
+        changes = rows.withColumn("removed", F.lit(False))
+        if removed is not None:
+            removals = removed.select(table.key, F.lit(True).alias("removed"))
+            changes = changes.unionByName(removals, allowMissingColumns=True)
+        earlier = self._folders_of(table.changes.name)
+        if len(earlier) >= FOLD_AT_FOLDERS:
+            if sum(map(self._root.size, earlier)) >= FOLD_AT_SHARE * sum(map(self._root.size, self._folders_of(table.name))):
+                self.replace(table, self.read(table))
+        self._folders.setdefault(table.name, [])
+        change_no = F.struct(F.lit(self.number), F.lit(len(earlier)))
+        self.append(table.changes, changes.withColumn("change_no", change_no))
+
+    def reached(self, table: Table, rows: DataFrame) -> Dates:
+        """The periods of the table in which `rows` lie; all dates if it has no periods, or no rows yet."""
+        return table.periods_of(rows) if table.dated_by and self.paths(table) else ALL_DATES
 
     def publish(self) -> None:
-        """Show all changes to readers. Raises `FileExistsError` if another job has published in the meantime."""
+        """Show all changes, if any, to readers. Raises `FileExistsError` if another job has published meanwhile."""
+        for table in list(self._written.values()):
+            self._merge_small_folders(table)
+        if (content := self._content()) != self._unchanged:
+            group = self.number - self.number % _VERSIONS_PER_FOLDER
+            self._root.publish_text(f"{_VERSIONS}/from-{group:08d}/{self.number:08d}.json", content)
+
+    def _content(self) -> str:
         folders = {name: self._folders_of(name) for name in self._folders}
-        content = json.dumps({"number": self.number, "marks": self.marks, "folders": folders}, indent=1)
-        self._root.publish_text(f"{_VERSIONS}/{self.number:08d}.json", content)
+        return json.dumps({"number": self.number, "marks": self.marks, "folders": folders}, indent=1)
 
     def _folders_of(self, table_name: str) -> list[str]:
         for write in self._writing.pop(table_name, []):
             self._folders[table_name] += write.result()
         return super()._folders_of(table_name)
 
-    def _span(self, table: Table, rows: DataFrame) -> DateSpan:
-        """The dates of the table on which keys of `rows` may be stored."""
-        return span_of(rows, table.dated_by) if table.dated_by and self.paths(table) else ALL_DATES
+    def _write(self, table: Table, rows: DataFrame, newest_version: int) -> None:
+        folder = f"{table.name}/v{newest_version:08d}-{uuid.uuid4().hex[:12]}"
+
+        @inheritable_thread_target(rows.sparkSession)
+        def write() -> list[str]:
+            table.write(rows, f"{self._root.path}/{folder}")
+            if table.dated_by:
+                filled = [f"{folder}/{period}" for period in self._root.names(folder)]
+            else:
+                empty = self._root.size(folder) <= _SCHEMA_BYTES and self._load(table, [folder]).isEmpty()
+                # People read CSV tables, and expect a file of headings even if it has no rows.
+                filled = [] if empty and table.format != "csv" else [folder]
+            if not filled:
+                self._root.discard(folder)
+            return filled
+
+        self._folders.setdefault(table.name, [])
+        self._written[table.name] = table
+        self._writing[table.name].append(self._writers.submit(write))
+
+    def _merge_small_folders(self, table: Table) -> None:
+        """A folder is merged only with newer ones that add up to half its size, so no row is rewritten often."""
+        by_period = defaultdict(list)
+        for name in self._folders_of(table.name):
+            by_period[period_of(name)].append(name)
+        for names in (names for names in by_period.values() if len(names) >= MERGE_AT_FOLDERS):
+            merged, total = [], 0
+            for name in reversed(names):
+                if (size := self._root.size(name)) >= LARGE_FOLDER_BYTES or (len(merged) >= 2 and size > 2 * total):
+                    break
+                merged, total = [*merged, name], total + size
+            if len(merged) >= 2:
+                self._folders[table.name] = [name for name in self._folders_of(table.name) if name not in merged]
+                self._write(table, self._load(table, merged).hint("rebalance"), _version_of(merged[0]))
+
+
+def _version_of(folder: str) -> int:
+    return int(folder.rpartition("/v")[2].partition("-")[0])

@@ -11,6 +11,9 @@ from shiftdesk.settings import DESK, Desk
 
 # Elements are taken as raw text and parsed one by one, so that an odd element doesn't cost its neighbours.
 _POLL_SCHEMA = "result array<string>"
+# A string comes out of that without its quotes, and could pass for an object. So the poll is read a second time
+# without its escaped quotes, and then no string can hold a field name.
+_ESCAPED_QUOTE = r'(?<!\\)((?:\\\\)*+)\\(?:"|u0022)'
 _UPDATE_SCHEMA = """
     update_id bigint,
     message struct<`from`: struct<id: string, first_name: string>, chat: struct<id: string>, text: string>
@@ -19,10 +22,12 @@ _UPDATE_SCHEMA = """
 
 def chat_updates(messages: DataFrame, desk: Desk = DESK) -> DataFrame:
     """One row per update, from the first poll that brought it. A poll that is not whole JSON gives none."""
-    body = F.col("body")
+    body, elements = F.col("body"), json_fields(F.col("body"), _POLL_SCHEMA).result
+    unquoted = json_fields(F.regexp_replace(body, _ESCAPED_QUOTE, "$1"), _POLL_SCHEMA).result
+    objects = F.zip_with(elements, unquoted, lambda element, bare: F.when(bare.contains('"'), element))
     deliveries = (
         messages.where(F.col("folder") == desk.chat_folder)
-        .select("sent_at", "message_id", F.posexplode(F.when(is_json(body), json_fields(body, _POLL_SCHEMA).result)))
+        .select("sent_at", "message_id", F.posexplode(F.when(is_json(body), objects)))
         .transform(with_columns_once, update=json_fields(F.col("col"), _UPDATE_SCHEMA))
         .select("sent_at", "message_id", "pos", "update.*")
         .dropna(subset="update_id")

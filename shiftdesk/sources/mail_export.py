@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shiftdesk.functions.json_text import is_json
 from shiftdesk.operators.relational import with_columns_once
 from shiftdesk.sources.schemas import SCHEMAS
 
@@ -23,7 +24,7 @@ class MailExport(NamedTuple):
 def read_mail_export(spark: SparkSession, path: str, folder: str | None = None) -> MailExport:
     """Parse an export, or only one of its mail folders.
 
-    A line is broken if it is not JSON, does not fit the message schema, or lacks an id, folder or time.
+    A line is broken if it is not exactly one JSON value, does not fit the schema, or lacks an id, folder or time.
     """
     if folder is None:
         files = spark.read.text(path, recursiveFileLookup=True)
@@ -32,7 +33,7 @@ def read_mail_export(spark: SparkSession, path: str, folder: str | None = None)
     lines = files.select("_metadata.file_path", F.col("value").alias("line")).where(F.col("line") != "")
     parsed = F.from_json("line", f"{SCHEMAS['messages']}, unparsed string", {"columnNameOfCorruptRecord": "unparsed"})
     records = with_columns_once(lines, message=parsed)
-    sound = F.col("message.unparsed").isNull()
+    sound = is_json(F.col("line")) & F.col("message.unparsed").isNull()
     for name in _REQUIRED:
         sound &= F.col("message")[name].isNotNull()
     return MailExport(

@@ -1,6 +1,14 @@
 """The declared schema of every source table. Timestamps are head-office wall-clock time."""
 
 ATTACHMENTS = "array<struct<filename: string, content: binary>>"
+_SNAPSHOT = f"""
+    fetched_at timestamp_ntz,
+    issue struct<
+        issuetype: struct<name: string>, status: struct<name: string, description: string>,
+        summary: string, description: string, created: string, resolutiondate: string, assignee: string
+    >,
+    comments array<struct<author: string, body: string>>, attachments {ATTACHMENTS}
+"""
 
 SCHEMAS = {
     "fact_queue": """
@@ -32,14 +40,8 @@ SCHEMAS = {
         recipients string, subject string, body string, attachments {ATTACHMENTS}, is_request boolean
     """,
     "desk_rules": "seq bigint, list_name string, entry string, weight bigint",
-    "issues": f"""
-        snapshot_id bigint, ticket_id string, fetched_at timestamp_ntz,
-        issue struct<
-            issuetype: struct<name: string>, status: struct<name: string, description: string>,
-            summary: string, description: string, created: string, resolutiondate: string, assignee: string
-        >,
-        comments array<struct<author: string, body: string>>, attachments {ATTACHMENTS}
-    """,
+    "issues": f"snapshot_id bigint, ticket_id string, {_SNAPSHOT}",
+    "mail_issues": f"snapshot_id bigint, ticket_id string, message_id bigint, {_SNAPSHOT}",
     "ticket_archive": """
         ticket_id string, issuetype string, status string, summary string, description string,
         created date, resolutiondate date, assignee string, customer string, comments string

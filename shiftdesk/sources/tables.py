@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import re
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
-from datetime import date
+from datetime import date, datetime
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shiftdesk.files import Folder
+from shiftdesk.sources.parameters import Value, used_parameters, with_literals
 from shiftdesk.sources.schemas import SCHEMAS
 
 # The column by which a database table is cut into ranges that are fetched side by side.
@@ -19,10 +23,21 @@ SPLIT_COLUMNS = {
     "fact_plan": "date_id",
     "queue_skills": "skill_id",
     "incidents": "incident_id",
+    "sheet_rows": "row_no",
+    "messages": "message_id",
+    "issues": "snapshot_id",
+    "mail_issues": "snapshot_id",
     "ticket_archive": "created",
     "schedules": "schedule_id",
     "run_log": "logged_at",
 }
+# For a declared type, the stored types besides itself whose values it can take.
+_NARROWER_TYPES = {
+    "int": "tinyint|smallint",
+    "bigint": r"tinyint|smallint|int|decimal\((1[0-8]|[1-9]),0\)",
+    "double": r"tinyint|smallint|int|float|decimal\(.*\)",
+    "string": r"(var)?char\(.*\)",
+}
 
 
 class SchemaMismatch(ValueError):
@@ -34,20 +49,34 @@ class Source(ABC):
 
     def __getitem__(self, name: str) -> DataFrame:
         """A table with its declared schema."""
-        declared = StructType.fromDDL(SCHEMAS[name])
-        return self.as_stored(name).select(*declared.names).to(declared)
+        return _as_declared(self.as_stored(name), name)
 
     @abstractmethod
     def as_stored(self, name: str) -> DataFrame:
         """A table with whatever schema the store reports."""
 
     def checked(self, name: str) -> DataFrame:
-        """A table, after making sure that the store holds exactly the declared columns and types."""
-        stored = set(self.as_stored(name).dtypes)
-        declared = {(column.name, column.dataType.simpleString()) for column in StructType.fromDDL(SCHEMAS[name])}
-        if stored != declared:
-            raise SchemaMismatch(f"{name} lacks {sorted(declared - stored)} and has {sorted(stored - declared)}")
-        return self[name]
+        """A table, after making sure that it has just the declared columns, in any case, with types that fit."""
+        rows = self.as_stored(name)
+        stored = {column.lower(): kind for column, kind in rows.dtypes}
+        declared = {column.name: column.dataType.simpleString() for column in StructType.fromDDL(SCHEMAS[name])}
+        unfit = [column for column, kind in declared.items() if not _fits(stored.get(column, ""), kind)]
+        _refuse(name, unfit, stored.keys() - declared.keys())
+        return _as_declared(rows, name)
+
+    def query(self, statement: str, parameters: Mapping[str, Value] | None = None) -> DataFrame:
+        """The result of a SELECT over the tables. Values of its `:name` parameters are bound, never pasted in."""
+        values = {
+            name: F.expr(f"TIMESTAMP_NTZ '{value.isoformat()}'") if isinstance(value, datetime) else value
+            for name, value in used_parameters(statement, parameters or {}).items()
+        }
+        named = set(re.findall(r"(?:\bfrom|\bjoin|,)\s*`?(\w+)", statement.lower()))
+        tables = {name: self[name] for name in SCHEMAS if name in named}
+        if not tables:
+            raise ValueError("The query reads none of the source tables.")
+        definitions = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
+        body = statement.replace("{", "{{").replace("}", "}}")
+        return next(iter(tables.values())).sparkSession.sql(f"WITH {definitions} ({body}\n)", values, **tables)
 
 
 @dataclass(frozen=True)
@@ -64,6 +93,17 @@ class FileSource(Source):
     def as_stored(self, name: str) -> DataFrame:
         return self.spark.read.load(self._path(name), self.format)
 
+    def checked(self, name: str) -> DataFrame:
+        if self.format != "json":
+            return super().checked(name)
+        # JSON has no declared types and leaves nulls out. A value that does not fit fails when it is read.
+        _refuse(name, [], set(self.as_stored(name).columns) - set(self[name].columns))
+        return self[name]
+
+    def has(self, name: str) -> bool:
+        """Whether the folder holds a table."""
+        return f"{name}.{self.format}" in Folder(self.spark, self.folder).names()
+
     def stream(self, name: str) -> DataFrame:
         """The files that arrive anywhere under a table's subfolder, as a stream. They are left in place."""
         return self.spark.readStream.load(
@@ -86,9 +126,9 @@ class JdbcSource(Source):
     def as_stored(self, name: str) -> DataFrame:
         return self._reader().jdbc(self.options["url"], name, predicates=self._ranges(name))
 
-    def query(self, statement: str) -> DataFrame:
-        """The result of a statement that the database itself evaluates."""
-        return self._reader().load(format="jdbc", query=statement)
+    def query(self, statement: str, parameters: Mapping[str, Value] | None = None) -> DataFrame:
+        """The result of a statement that the database itself evaluates, fetched over one connection."""
+        return self._reader().load(format="jdbc", query=with_literals(statement, parameters or {}))
 
     def _reader(self) -> DataFrameReader:
         return self.spark.read.options(**{"preferTimestampNTZ": "true", "fetchsize": "10000", **self.options})
@@ -107,3 +147,17 @@ def range_conditions(column: str, low: int | date, high: int | date, ranges: int
     bounds = [f"'{cut}'" if isinstance(cut, date) else str(cut) for cut in cuts]
     inner = [f"{column} > {lower} AND {column} <= {upper}" for lower, upper in pairwise(bounds)]
     return [f"{column} <= {bounds[0]} OR {column} IS NULL", *inner, f"{column} > {bounds[-1]}"]
+
+
+def _as_declared(rows: DataFrame, name: str) -> DataFrame:
+    declared = StructType.fromDDL(SCHEMAS[name])
+    return rows.select(*declared.names).to(declared)
+
+
+def _fits(stored: str, declared: str) -> bool:
+    return stored == declared or (declared in _NARROWER_TYPES and bool(re.fullmatch(_NARROWER_TYPES[declared], stored)))
+
+
+def _refuse(name: str, unfit: Collection[str], unknown: Collection[str]) -> None:
+    if unfit or unknown:
+        raise SchemaMismatch(f"{name} has missing or unfit columns {sorted(unfit)} and unknown ones {sorted(unknown)}")

@@ -1,17 +1,23 @@
-"""A folder of XLSX files as rows of cells. Spark deals out the files, and each task unpacks its own."""
+"""A folder of XLSX files as rows of cells. Spark deals out the files, and each task unpacks its own.
+
+Spark's file sources pass over empty files and over any name that starts with `_` or `.`. So every scan is reconciled
+with a listing of the folder, and no workbook is left out without a word.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from urllib.parse import unquote
+from collections.abc import Collection, Iterator, Mapping, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shiftdesk.session import send_with_tasks
+from shiftdesk.files import Folder
+from shiftdesk.session import scratch_folder, send_with_tasks
 from shiftdesk.sources.xlsx import read_sheets
 
 WORKBOOK_SUFFIX = ".xlsx"
+UNREADABLE_FILE, MISSING_SHEET, NO_HEADER = "unreadable_file", "missing_sheet", "no_header"
 
 _FILES = {"format": "binaryFile", "pathGlobFilter": "*.[xX][lL][sS][xX]", "recursiveFileLookup": "true"}
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -19,35 +25,63 @@ _SCAN_SCHEMA = "file_path string, sheet_name string, row_no int, cells array<str
 
 
 def scan_workbooks(spark: SparkSession, folder: str, sheets: Sequence[str]) -> DataFrame:
-    """The rows of the named sheets in every workbook under a folder.
+    """The rows of the named sheets in every workbook under a folder, whatever its name or size.
 
-    An unreadable file or a missing sheet gives one row that has a `problem` and no cells. Spark passes over
-    files of zero bytes, such as uploads that have only just begun.
+    An unreadable or empty file, a missing sheet or an empty one gives one row that has a `problem` and no cells.
     """
-    return _unpack(spark.read.load(folder, **_FILES), sheets)
+    scanned, overlooked = _unpack(spark.read.load(folder, **_FILES), sheets), overlooked_workbooks(spark, folder)
+    return scanned.union(scan_listed(spark, folder, overlooked, sheets)) if overlooked else scanned
 
 
 def stream_workbooks(spark: SparkSession, folder: str, sheets: Sequence[str]) -> DataFrame:
-    """Like `scan_workbooks`, but a stream that brings each file once, whole, when it appears."""
+    """A stream that brings each workbook once, whole, when it appears; all but the `overlooked_workbooks`."""
     return _unpack(spark.readStream.load(folder, schema=_FILE_SCHEMA, **_FILES), sheets)
 
 
+def overlooked_workbooks(spark: SparkSession, folder: str, also: Collection[str] = ()) -> dict[str, int]:
+    """The name and size of each workbook under a folder that Spark passes over, or that is named in `also`."""
+    return {
+        name: size
+        for name, size in Folder(spark, folder).walk()
+        if name.lower().endswith(WORKBOOK_SUFFIX) and (not size or name in also or any(map(_hidden, name.split("/"))))
+    }
+
+
+def scan_listed(spark: SparkSession, folder: str, sizes: Mapping[str, int], sheets: Sequence[str]) -> DataFrame:
+    """Scan the named workbooks of a folder, from copies in the shared folder under names that Spark accepts."""
+    source, copies = Folder(spark, folder), Folder(spark, scratch_folder(spark, "overlooked"))
+    copies.create()
+    names = {name: f"{number}{WORKBOOK_SUFFIX}" for number, name in enumerate(sizes)}
+    for name in filter(sizes.get, names):
+        source.copy(name, copies, names[name])
+    paths = spark.createDataFrame([(f"{source.path}/{name}", names[name]) for name in names], "path string, copy string")
+    contents = spark.read.load(copies.path, **_FILES).select(F.substring_index("path", "/", -1).alias("copy"), "content")
+    return _unpack(paths.join(contents, "copy", "left"), sheets)
+
+
+def _hidden(name: str) -> bool:
+    """Spark's rule, which makes exceptions for partition folders and Parquet summaries."""
+    excepted = "=" in name or name.startswith(("_metadata", "_common_metadata"))
+    return name.startswith(".") or name.endswith("._COPYING_") or (name.startswith("_") and not excepted)
+
+
 def _unpack(files: DataFrame, sheets: Sequence[str]) -> DataFrame:
-    def rows_of(path: str, content: bytes) -> list[tuple]:
+    def rows_of(path: str, content: bytes | None) -> list[tuple]:
         try:
-            found = read_sheets(content, sheets)
+            found = read_sheets(content or b"", sheets)
         except MemoryError:
             raise
         except Exception as error:
             # Damage can show in the archive, the XML or any value; it must cost this one file only.
-            return [(path, None, None, None, f"unreadable_file: {error}")]
+            return [(path, None, None, None, f"{UNREADABLE_FILE}: {error if content else 'the file is empty'}")]
         rows = [(path, name, row_no, cells, None) for name in found for row_no, cells in found[name]]
-        return rows + [(path, name, None, None, "missing_sheet") for name in sheets if name not in found]
+        lacking = {name: NO_HEADER if name in found else MISSING_SHEET for name in sheets if not found.get(name)}
+        return rows + [(path, name, None, None, problem) for name, problem in lacking.items()]
 
     def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for path, content in batch.itertuples(index=False):
-                if rows := rows_of(unquote(path), content):
+                if rows := rows_of(path, content):
                     yield pd.DataFrame(rows, dtype=object)
 
     send_with_tasks(read_sheets.__module__)

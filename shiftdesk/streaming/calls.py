@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from shiftdesk.dates import span_of
 from shiftdesk.plans.workforce.alerts import ALERT_RULE, AlertRule, service_alerts, timely_calls
 from shiftdesk.plans.workforce.intervals import queue_actuals
 from shiftdesk.plans.workforce.star import ACTUAL_MEASURES, LOCAL_TIME, SKILL, Star, zone_calendar
@@ -36,7 +35,7 @@ def keep_call_totals(
 ) -> DataStreamWriter:
     """Add arriving facts to the stored totals per half-hour and skill.
 
-    The table is the only state, so a fact counts however late it is. Only the dates that a batch spans are rewritten.
+    The table is the only state, so a fact counts however late it is. Only the dates that a batch has are rewritten.
     """
 
     def record(draft: Draft, batch: DataFrame) -> None:
@@ -46,7 +45,7 @@ def keep_call_totals(
             sums = (F.sum(name).alias(name) for name in ACTUAL_MEASURES)
             return stored.unionByName(arrived).groupBy(*LOCAL_TIME, *SKILL).agg(*sums)
 
-        draft.rewrite(CALL_TOTALS, added_to, span_of(arrived, "local_date"))
+        draft.rewrite(CALL_TOTALS, added_to, draft.reached(CALL_TOTALS, arrived))
 
     return write_batches(fact_queue, warehouse, CALL_TOTALS.name, record)
 

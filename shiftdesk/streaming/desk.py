@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shiftdesk.functions.clock import MINUTE_S
-from shiftdesk.plans.mail.jobs import LANDED_MESSAGES, record_cycles
+from shiftdesk.plans.mail.continuous import record_desk_cycles, record_mail_cycles
+from shiftdesk.plans.mail.jobs import LANDED_MESSAGES
 from shiftdesk.plans.mail.screening import without_copies
 from shiftdesk.plans.tickets.archive import TICKET_ARCHIVE
 from shiftdesk.plans.tickets.jobs import record_snapshots
-from shiftdesk.plans.tickets.sync import closed_to_replies
 from shiftdesk.settings import DESK, Desk
 from shiftdesk.sinks.warehouse import Draft, Warehouse
 from shiftdesk.sources.tables import Source
@@ -23,7 +23,7 @@ TRIAGE_CYCLE_S = 5 * MINUTE_S
 def land_messages(messages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Land each message once, with the number of the batch that first brought it.
 
-    Copies are recognised in the landed table itself, within the weeks that a batch spans, so a message may be
+    Copies are recognised in the landed table itself, within the weeks that a batch has, so a message may be
     any amount late and no state builds up.
     """
 
@@ -45,7 +45,7 @@ def triage_mail(
 
     def record(draft: Draft, batch: DataFrame) -> None:
         draft.seed(TICKET_ARCHIVE, lookups["ticket_archive"])
-        record_cycles(draft, batch, lookups["desk_rules"], cycle_s, desk)
+        record_mail_cycles(draft, batch, lookups["desk_rules"], cycle_s, desk)
 
     return write_batches(messages, warehouse, "mail_triage", record)
 
@@ -67,18 +67,18 @@ def run_service_desk(
     warehouse: Warehouse,
     desk: Desk = DESK,
     cycle_s: int = TRIAGE_CYCLE_S,
+    mail_issues: DataFrame | None = None,
 ) -> DataStreamWriter:
     """Triage mail and follow tickets over one archive.
 
-    From the cycle after a snapshot shows a ticket done, mail with its subject opens a new ticket instead of being
-    attached to the old one, even when a backlog brings both in one batch. A ticket that mail opens is followed
-    from the next batch on, which is the earliest that the tracker can know of it.
+    From the cycle after a snapshot closes or renames a ticket, mail is sorted by that. A ticket that mail opened takes
+    the tracker's id from the first of the `mail_issues` that names the mail. As long as batches bring whole cycles in
+    time order, nothing depends on how many cycles each one holds.
     """
+    snapshots = issues if mail_issues is None else issues.unionByName(mail_issues, allowMissingColumns=True)
 
     def record(draft: Draft, batch: DataFrame) -> None:
         draft.seed(TICKET_ARCHIVE, lookups["ticket_archive"])
-        before = draft.read(TICKET_ARCHIVE)
-        closed = closed_to_replies(before, record_snapshots(draft, part(batch, "issues"), desk), desk)
-        record_cycles(draft, part(batch, "messages"), lookups["desk_rules"], cycle_s, desk, closed)
+        record_desk_cycles(draft, part(batch, "mail"), part(batch, "snapshots"), lookups["desk_rules"], cycle_s, desk)
 
-    return write_batches(side_by_side(messages=messages, issues=issues), warehouse, "service_desk", record)
+    return write_batches(side_by_side(mail=messages, snapshots=snapshots), warehouse, "service_desk", record)

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shiftdesk.dates import DateSpan
-from shiftdesk.functions.clock import moment, to_event_time
+from shiftdesk.functions.clock import MINUTE_S, moment, to_event_time
 from shiftdesk.plans.tasks.commands import PATIENCE_S, classify, requested_names, with_waits
 from shiftdesk.plans.tasks.handlers import DONE, Handlers
-from shiftdesk.plans.tasks.jobs import queue_requests, record_tick
+from shiftdesk.plans.tasks.jobs import queue_requests, record_ticks
 from shiftdesk.plans.tasks.runs import STREAK_FAILURES, failure_sequences, streaks
+from shiftdesk.plans.tasks.ticks import Ticks
 from shiftdesk.session import materialize
 from shiftdesk.settings import DESK, Desk
 from shiftdesk.sinks.table import Table
@@ -22,6 +23,8 @@ from shiftdesk.sources.chat import chat_updates
 from shiftdesk.sources.tables import Source
 from shiftdesk.streaming.batches import part, side_by_side, write_batches
 
+TICK_S = 5 * MINUTE_S
+
 LAST_SUCCESSES = Table("last_successes", "task_name string, date date, last_done timestamp_ntz", "date", period="month")
 FAILURE_STREAKS = Table(
     "failure_streaks",
@@ -114,19 +117,24 @@ def dispatch_tasks(
     handlers: Handlers,
     clock: DataFrame | None = None,
     desk: Desk = DESK,
+    tick_s: int = TICK_S,
 ) -> DataStreamWriter:
-    """Run one tick per batch. Each request is consumed once, and each tick's runs count for what is due in the next.
+    """Run intake and handlers at every tick of a fixed grid, however many ticks a batch spans.
 
-    A tick's time is that of the newest message so far. With a `clock`, a stream of the local time `at`, ticks go
-    on while no messages come, so that scheduled tasks are not held up.
+    A request is run once, at the first tick after it was sent, and a rule at each tick that a slot of it is waiting
+    for. Time is that of the newest message so far. With a `clock`, a stream of the local time `at`, ticks go on while
+    no messages come, and a message with a wrong date cannot move them. If messages come in time order, the runs don't
+    depend on how batches are cut.
     """
     times = messages.select(F.col("sent_at").alias("at")) if clock is None else clock
 
     def record(draft: Draft, batch: DataFrame) -> None:
         queue_requests(draft, part(batch, "messages"), lookups, desk)
-        # Two ticks never share a time, or a rule that is requested in both would run only once.
-        if as_of := _advance(draft, "last_tick", part(batch, "times"), "at", at_least=timedelta(microseconds=1)):
-            record_tick(draft, lookups, as_of, handlers, desk)
+        earliest, latest = part(batch, "times").agg(F.min("at"), F.max("at")).first()
+        previous = datetime.fromisoformat(draft.marks["last_tick"]) if "last_tick" in draft.marks else None
+        if latest and (ticks := Ticks.up_to(latest, tick_s, earliest, previous)).first <= ticks.last:
+            draft.marks["last_tick"] = ticks.last.isoformat()
+            record_ticks(draft, lookups, ticks, handlers, desk)
 
     return write_batches(side_by_side(messages=messages, times=times), warehouse, "task_dispatch", record)
 
@@ -140,9 +148,9 @@ def _still_waiting(draft: Draft, patience_s: int) -> DataFrame:
     return draft.read(REQUEST_WAITS, DateSpan(oldest.date())).where(unserved & (F.col("received_at") >= moment(oldest)))
 
 
-def _advance(draft: Draft, mark: str, rows: DataFrame, time: str, at_least: timedelta = timedelta()) -> datetime | None:
-    """Move a time mark on to the latest time in `rows`, and by `at_least`. It is unset until a row has come."""
-    times = [datetime.fromisoformat(draft.marks[mark]) + at_least] if mark in draft.marks else []
+def _advance(draft: Draft, mark: str, rows: DataFrame, time: str) -> datetime | None:
+    """Move a time mark on to the latest time in `rows`. It is unset until a row has come."""
+    times = [datetime.fromisoformat(draft.marks[mark])] if mark in draft.marks else []
     times += filter(None, rows.agg(F.max(time)).first())
     if times:
         draft.marks[mark] = max(times).isoformat()
