@@ -7,13 +7,15 @@ import pytest
 
 from shiftdesk.session import build_session
 from shiftdesk.sinks.warehouse import Warehouse
+from tests.support.work import EVENT_LOG_SETTINGS
 
-pytest.register_assert_rewrite("tests.support")
+pytest.register_assert_rewrite("tests.support.frames")
 
 
 @pytest.fixture(scope="session", autouse=True)
-def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"}
+def spark(tmp_path_factory):
+    settings = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false", "spark.driver.memory": "3g"}
+    settings |= EVENT_LOG_SETTINGS | {"spark.eventLog.dir": str(tmp_path_factory.mktemp("events"))}
     # The session's zone changes its clocks, to show that no result depends on it.
     session = build_session("local[*]", settings | {"spark.sql.session.timeZone": "America/New_York"})
     session.sparkContext.setLogLevel("ERROR")
@@ -23,6 +25,8 @@ def spark():
 @pytest.fixture(scope="session")
 def data_dir():
     """The folder of sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

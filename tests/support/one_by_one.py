@@ -53,3 +53,51 @@ def changed_snapshots(stored, snapshots):
             if status in (None, "Done", "Closed"):
                 del stored[ticket]
     return changes
+
+
+def service_desk(archive, mails, snapshots):
+    """One cycle after another: sort its mail, then apply its snapshots.
+
+    `archive` is {ticket: summary}, a mail is (cycle, id, summary, accepted), and a snapshot is (cycle, id, ticket,
+    mail or None, status, summary, comments). Gives {mail: the ticket it replies to}, {ticket: (status, summary)} and
+    {changing snapshot: cycle}.
+    """
+    tickets = {ticket: ("Open", summary, "") for ticket, summary in archive.items()}
+    unlinked, origins, waiting, replies, changes = {}, {}, [], {}, {}
+    for cycle in sorted({row[0] for row in [*mails, *snapshots]}):
+        taking = sorted(
+            (ticket in unlinked, unlinked.get(ticket), ticket, summary)
+            for ticket, (status, summary, _) in tickets.items()
+            if status not in (None, "Done")
+        )
+        for _, number, summary, accepted in (row for row in mails if row[0] == cycle):
+            replies[number] = next((ticket for *_, ticket, subject in taking if subject == cleaned(summary)), None)
+            if accepted and replies[number] is None:
+                tickets[f"BI-MAIL-{number}"], unlinked[f"BI-MAIL-{number}"] = ("Open", summary, None), number
+        due, waiting = sorted(waiting + [row for row in snapshots if row[0] == cycle]), []
+        for row in due:
+            _, number, ticket, made_from, *state = row
+            if made_from is not None and ticket not in tickets:
+                origins.setdefault(ticket, made_from)
+            if ticket in origins and origins[ticket] not in replies:
+                waiting.append(row)
+            elif unlinked.pop(f"BI-MAIL-{origins.get(ticket)}", None) is not None:
+                tickets[ticket] = tickets.pop(f"BI-MAIL-{origins[ticket]}")
+            if tickets.get(ticket, [None])[0] not in (None, "Done", "Closed") and tickets[ticket][2] != state[2]:
+                tickets[ticket], changes[number] = tuple(state), cycle
+    return replies, {ticket: state[:2] for ticket, state in tickets.items()}, changes
+
+
+def scheduled_runs(slots, logged, ticks):
+    """The (rule, tick) of each run, from {(rule, task): slot times} and (task, time) of the runs that others made."""
+    runs, logged = [], list(logged)
+    for tick in ticks:
+        due = [
+            (rule, task)
+            for (rule, task), times in slots.items()
+            for slot in [max((time for time in times if time <= tick), default=None)]
+            if slot and not any(name == task and slot <= time <= tick for name, time in logged)
+        ]
+        runs += [(rule, tick) for rule, _ in due]
+        logged += [(task, tick) for _, task in due]
+    return sorted(runs)

@@ -13,6 +13,7 @@ _DAMAGE = {
     "messages": ("message_id", "message_id folder sent_at", True, "subject"),
     "desk_rules": ("seq", "seq list_name", False, None),
     "issues": ("snapshot_id", "snapshot_id ticket_id fetched_at", False, "ticket_id"),
+    "mail_issues": ("snapshot_id", "snapshot_id ticket_id fetched_at", False, "ticket_id"),
     "ticket_archive": ("t", "ticket_id", True, "ticket_id"),
     "schedules": ("schedule_id", "schedule_id task_name", False, "task_name"),
     "run_log": ("t", "task_name logged_at worker status", True, "task_name"),

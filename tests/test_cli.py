@@ -6,9 +6,11 @@ import json
 import pytest
 
 from shiftdesk.cli import JOBS, OPTIONS, STREAMS, main
+from shiftdesk.plans.extracts.jobs import landed_pulls
 from shiftdesk.plans.mail.jobs import LANDED_MESSAGES
 from shiftdesk.plans.tasks.jobs import RUN_LOG
 from shiftdesk.plans.workforce.jobs import INTERVAL_MART
+from shiftdesk.sinks.outbox import OUTBOX
 from shiftdesk.sources.schemas import SCHEMAS
 from tests.support.frames import Feed, at, day, rows_of
 from tests.support.samples import mail
@@ -39,6 +41,22 @@ def test_a_stream_drains_what_has_arrived_into_a_table_that_can_be_found(spark,
     assert rows_of(spark.read.parquet(*folders), "message_id") == [(1,)]
 
 
+def test_a_sender_fetches_and_confirms_its_notices(spark, warehouse, data_dir, tmp_path, capsys):
+    sender = ["--warehouse", warehouse.root.path, "--channel", "chat"]
+    main(["announce-runs", "--source", data_dir, *sender[:2]])
+    main(["fetch-notices", *sender, "--output", f"{tmp_path}/first"])
+    main(["confirm-notices", *sender, "--receipt", capsys.readouterr().out.strip()])
+    main(["fetch-notices", *sender, "--output", f"{tmp_path}/second"])
+    fetched = [spark.read.text(f"{tmp_path}/{name}").count() for name in ("first", "second")]
+    assert fetched == [warehouse.read(OUTBOX).count(), 0] and fetched[0]
+
+
+def test_a_pull_takes_its_parameters_as_json(warehouse, data_dir):
+    query = ["--statement", "SELECT * FROM incidents WHERE started_at >= :day", "--parameters", '{"day": "2025-01-30"}']
+    main(["pull", "--source", data_dir, "--warehouse", warehouse.root.path, "--extract", "x", "--pull-no", "1", *query])
+    assert rows_of(landed_pulls(warehouse, "x"), "started_at")[0][0].date() == day("2025-01-30")
+
+
 def test_a_query_is_shown_or_saved(spark, data_dir, tmp_path, capsys):
     main(["query", "latest_chat_update", "--source", data_dir])
     assert "next_offset" in capsys.readouterr().out

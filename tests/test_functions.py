@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from shiftdesk.functions import clock, numbers, text
 from shiftdesk.functions.json_text import is_json
 from shiftdesk.functions.queueing import erlang_staffing
+from shiftdesk.functions.time_formats import parse_time
+from shiftdesk.plans.tickets.times import TRACKER_FORMATS
 from tests.support.frames import at, day, frame, lookup, rows_of
 
 
@@ -71,6 +73,9 @@ def test_wall_clock_arithmetic_ignores_the_sessions_clock_change():
     assert rows_of(result) == [(1.5, at("2025-03-09 02:00:30"), 7230, at("2025-03-09 02:00:30"), at("2025-03-09 02"))]
 
 
+TRAFFICS = (1e-9, 0.4, 1.0, 9.99, 120.0, 9_999.5, 10_000.0, 300_000.5)
+
+
 def service_level(traffic, handle_s, agents):
     """Erlang C straight from the Poisson terms."""
     terms = [k * math.log(traffic) - math.lgamma(k + 1) for k in range(agents + 1)]
@@ -81,10 +86,36 @@ def service_level(traffic, handle_s, agents):
 
 @pytest.mark.parametrize("target", [0.1, 0.8, 0.9999])
 def test_erlang_staffing_finds_the_fewest_agents(target):
-    loads = [(traffic, handle_s) for traffic in (1e-9, 0.4, 1.0, 9.99, 120.0, 300_000.5) for handle_s in (180.0, 1e9)]
+    loads = [(traffic, handle_s) for traffic in TRAFFICS for handle_s in (180.0, 1e9)]
     staffing = erlang_staffing(F.col("traffic"), F.col("handle_s"), target, 20)
     result = frame("traffic double, handle_s double", loads)
     for traffic, handle_s, agents, level in rows_of(result, "*", staffing.agents, staffing.level):
         assert level >= target
         assert level == pytest.approx(service_level(traffic, handle_s, agents), abs=1e-8)
         assert agents - 1 <= traffic or service_level(traffic, handle_s, agents - 1) < target
+
+
+def test_any_load_is_staffed_beside_the_others():
+    loads = frame("traffic double, handle_s double", [(9.99, 180.0), (4e12, 180.0), (1e18, 1e30), (1e300, 180.0)])
+    staffing = erlang_staffing(F.col("traffic"), F.col("handle_s"), 0.8, 20)
+    usual, huge, patient, absurd = rows_of(loads, "traffic", staffing.agents, staffing.level)
+    # Under so heavy a load nearly every call waits, and the level follows from the spare agents alone.
+    assert (usual[1], huge[1]) == (14, 4 * 10**12 + math.ceil(9 * math.log(5)))
+    # If no wait is short enough, the square-root rule applies: a fifth of calls wait at 1.0615 deviations to spare.
+    assert (patient[1] - 10**18) / 1e9 == pytest.approx(1.0615, abs=1e-4)
+    assert absurd[1] is None and absurd[2] == pytest.approx(huge[2], abs=1e-4)
+
+
+def test_a_time_fits_a_format_only_exactly_and_if_it_is_real():
+    fitting = {
+        "2025-03-09T02:30:09.250+0300": (1, at("2025-03-09 02:30:09.25")),
+        "2025-01-01T23:00:00.000-0930": (1, at("2025-01-02 11:30")),
+        "2025-01-01T00:00:00.001+1800": (1, at("2024-12-31 09:00:00.001")),
+        "2025-03-09 02:30:59": (2, at("2025-03-09 02:30:59")),
+        "29.02.2024 23:59": (3, at("2024-02-29 23:59")),
+        "0001-01-01": (4, at("0001-01-01")),
+    }
+    unfit = ["", None, " 2025-01-17", "2025-01-17\n", "2025-1-17", "٢٠٢٥-01-17", "0000-01-01", "29.02.2025 10:00"]
+    unfit += ["2025-01-17 24:00:00", "2025-01-17 23:59:60", "17x01x2025 13:05", "2025-01-17T13:05:09+0300"]
+    unfit += ["2025-01-17T13:05:09.250+1801", "2025-01-17T13:05:09.250+0360"]
+    assert_maps(lambda text: parse_time(text, TRACKER_FORMATS, 3 * 3_600), fitting | dict.fromkeys(unfit))

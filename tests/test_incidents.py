@@ -3,6 +3,8 @@
 import csv
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from shiftdesk.plans.incidents import downtime, jobs, report
 from shiftdesk.plans.workforce.star import Star
 from tests.support.frames import Tables, at, day, frame, lookup, rows_of
@@ -87,6 +89,12 @@ def test_peaks_carry_over_midnight_but_not_past_an_end():
     }
 
 
+def test_mistyped_end_years_cost_one_row_a_day_however_many_incidents_have_them():
+    incidents = [incident(number, "2025-01-01", "2125-01-01", affected_staff=1) for number in range(2_000)]
+    peaks = downtime.peak_staff_affected(frame("incidents", incidents))
+    assert rows_of(peaks.groupBy("peak_staff").agg(F.count_distinct("peak_at"))) == [(2_000, 36_524)]
+
+
 def test_an_incident_takes_the_half_hours_it_touches_however_long_it_is():
     facts = [fact(offered=10, overflow_in=0, answered_in_target=5), fact(interval_id=1, offered=4, overflow_in=0)]
     star = Star.read(Tables(fact_queue=facts, queue_skills=[link()], bridge_time_zone=BRIDGE))

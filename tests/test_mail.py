@@ -62,14 +62,48 @@ def test_a_rerun_adds_nothing_and_a_later_run_finds_the_new_ticket(warehouse):
     tables = (jobs.TRIAGE_LOG, jobs.NEW_TICKETS, jobs.REPLY_COMMENTS, TICKET_ARCHIVE, OUTBOX)
     jobs.triage_mail(source, warehouse)
     first = [rows_of(warehouse.read(table)) for table in tables]
+    files = set(warehouse.root.walk())
     jobs.triage_mail(source, warehouse)
-    assert [rows_of(warehouse.read(table)) for table in tables] == first
+    assert [rows_of(warehouse.read(table)) for table in tables] == first and set(warehouse.root.walk()) == files
     comments = lookup(warehouse.read(TICKET_ARCHIVE), "ticket_id", "comments")
     assert comments == {"BI-1": "", "BI-MAIL-9": None, "BI-MAIL-10": None}
 
     source.rows["messages"].append(mail(11, "RE: Figures"))
     jobs.triage_mail(source, warehouse)
-    assert rows_of(warehouse.read(jobs.REPLY_COMMENTS), "message_id", "ticket_id") == [(11, "BI-MAIL-9")]
+    assert rows_of(warehouse.read(jobs.REPLY_COMMENTS), "message_id", "ticket_id") == [(11, "BI-MAIL-10")]
+
+
+def test_the_least_id_takes_a_reply_even_if_mail_opened_that_ticket():
+    archive = [archived(ticket, summary="Figures") for ticket in ("OPS-1", "BI-MAIL-3")]
+    assert rows_of(triaged([mail(1)], archive), "reply_to") == [("BI-MAIL-3",)]
+
+
+def test_a_mail_is_followed_through_its_tracker_id_to_its_closing(warehouse):
+    def made_from(message_id, *values, **issue):
+        return snapshot(*values, **issue) | {"message_id": message_id}
+
+    tracker = [made_from(1, 2, "BI-20"), made_from(1, 3, "BI-10"), made_from(1, 1, "BI-1"), made_from(3, 4, "BI-30")]
+    source = Tables(
+        messages=[mail(1), mail(1), mail(2, "Other"), mail(3, body="hi")],
+        desk_rules=RULES,
+        ticket_archive=[archived("BI-1", "Done"), archived("BI-MAIL-2", "Done")],
+        mail_issues=tracker,
+    )
+    for _ in range(2):
+        jobs.link_tickets(source, warehouse)
+        assert rows_of(warehouse.read(TICKET_ARCHIVE), "ticket_id") == [("BI-1",), ("BI-20",), ("BI-MAIL-2",)]
+        assert lookup(warehouse.read(jobs.TICKET_LINKS), "ticket_id", "message_id", "state") == {
+            "BI-20": (1, "linked"),
+            "BI-10": (1, "duplicate"),
+            "BI-1": (1, "duplicate"),
+            None: (2, "pending"),
+            "BI-30": (3, "unmatched"),
+        }
+    tracker += [made_from(2, 5, "BI-40"), made_from(1, 6, "BI-20", "2025-01-11", "Done")]
+    jobs.link_tickets(source, warehouse)
+    jobs.sync_tickets(source, warehouse, tables=["issues", "mail_issues"])
+    assert lookup(warehouse.read(TICKET_ARCHIVE), "ticket_id", "status") == dict.fromkeys(["BI-1", "BI-20", "BI-40"], "Done")
+    assert rows_of(warehouse.read(OUTBOX).where("kind = 'update'"), "source_id", "recipient") == [("BI-20", "ann@corp.example")]
 
 
 def test_a_cycle_that_stops_between_its_halves_loses_and_repeats_nothing(warehouse):

@@ -12,9 +12,16 @@ from pyspark.sql import functions as F
 from shiftdesk.operators.components import component_roots
 from shiftdesk.operators.joins import DIRECT_FAN_OUT, join_lookup, sum_over_links, with_first_fragment
 from shiftdesk.operators.ordered import in_ranges, in_time_order, running, with_neighbour
+from shiftdesk.operators.ranges import block_levels, point_blocks, range_blocks
 from shiftdesk.operators.relational import latest_per_key, replace_where, upsert_by_key
 from tests.support.frames import at, frame, lookup, rows_of
 
+SMALL_PARTITIONS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+}
+
 
 @pytest.fixture
 def events():
@@ -45,13 +52,7 @@ def test_neighbours_cross_the_ranges_that_a_hot_key_is_cut_into(events, configur
 
 
 def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark, configure):
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        }
-    )
+    configure(SMALL_PARTITIONS)
     rows = spark.range(60_000, numPartitions=12).withColumn("key", F.expr("if(id % 3 > 0, 0, id)"))
     counts = rows.groupBy("key").count()
 
@@ -64,6 +65,25 @@ def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark, con
     assert split.sum() == 40_001 and split.max() < 10_000
 
 
+def test_a_hot_key_is_split_before_a_grouping_by_it_under_sparks_default_setting(spark, configure):
+    configure(SMALL_PARTITIONS | {"spark.sql.adaptive.forceOptimizeSkewedJoin": "false"})
+    spark.conf.unset("spark.sql.adaptive.forceOptimizeSkewedJoin")
+    rows = spark.range(60_000, numPartitions=12).withColumn("key", F.expr("if(id % 3 > 0, 0, id)"))
+    totals = join_lookup(rows, rows.groupBy("key").count(), "key").groupBy("key").agg(F.sum(F.expr("id * count")))
+    totals.collect()
+    assert "skew=true" in totals._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_range_shares_exactly_one_block_with_each_point_in_it():
+    dice = random.Random(3)
+    spans = [(first, first + dice.choice([0, 6, 7, 8, 63, 64, 599])) for first in range(-70, 70)]
+    blocks = range_blocks(F.col("first"), F.col("last"), block_levels(600))
+    points = frame("point int", [(point,) for point in range(-80, 700)])
+    met = frame("first int, last int", spans).withColumn("block", F.explode(blocks))
+    met = met.join(points.withColumn("block", F.explode(point_blocks(F.col("point"), block_levels(600)))), "block")
+    assert rows_of(met, "first", "point") == [(first, point) for first, last in spans for point in range(first, last + 1)]
+
+
 @pytest.mark.parametrize("fan_out", [2, DIRECT_FAN_OUT + 5])
 def test_sums_over_links_equal_a_plain_join(events, fan_out):
     links = frame("key string, label int", [("hot", label // 2) for label in range(fan_out)] + [("cold", 0), (None, 0)])
@@ -86,7 +106,9 @@ def test_first_fragment_is_the_same_inline_and_joined(inline_limit, texts, entri
     assert lookup(result, "text", "found") == {text: next(iter(found), None) for text, found in matches.items()}
 
 
-def test_components_of_long_chains_hubs_and_loops():
+@pytest.mark.parametrize("in_one_task", ["true", "false"])
+def test_components_of_long_chains_hubs_and_loops(configure, in_one_task):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": in_one_task})
     chain = random.Random(2).sample(range(100, 400), 300)
     edges = [*zip(chain, chain[1:]), *((50, spoke) for spoke in range(10, 90)), (1, 2), (2, 3), (3, 1), (3, 1), (7, 7)]
     expected = dict.fromkeys(range(101, 400), 100) | dict.fromkeys(range(11, 90), 10) | {2: 1, 3: 1}

@@ -8,16 +8,19 @@ import duckdb
 import pytest
 from pyspark.sql import DataFrameReader
 
-from shiftdesk.plans.extracts.jobs import IncompleteCopy, extract_tables, landed_table
+from shiftdesk.plans.extracts.jobs import PULL_LOG, IncompleteCopy, extract_tables, land_pull, landed_pulls, landed_table
+from shiftdesk.plans.extracts.queries import NEWLY_LOADED_FACTS
 from shiftdesk.plans.mail.jobs import BROKEN_EXPORT_LINES, LANDED_MESSAGES, import_mail_export
 from shiftdesk.plans.mail.traffic import mail_listing
 from shiftdesk.session import shared_folder
+from shiftdesk.sinks.attachments import connector
 from shiftdesk.sinks.table import Table
 from shiftdesk.sources.chat import chat_updates, latest_update, unreadable_polls
+from shiftdesk.sources.parameters import MissingParameter, with_literals
 from shiftdesk.sources.tables import FileSource, JdbcSource, SchemaMismatch, range_conditions
 from shiftdesk.sources.xlsx import read_sheets
-from tests.support.frames import Tables, at, day, frame, lookup, rows_of
-from tests.support.samples import RULES, mail, poll, raw_poll, snapshot, workbook
+from tests.support.frames import Tables, arrow_table, at, day, frame, lookup, rows_of
+from tests.support.samples import RULES, incident, mail, poll, raw_poll, snapshot, workbook
 
 
 def test_an_extract_replaces_its_copies_unless_rows_are_lost(warehouse, monkeypatch):
@@ -36,6 +39,56 @@ def test_an_extract_refuses_a_table_with_other_columns(spark, warehouse, tmp_pat
         extract_tables(FileSource(spark, str(tmp_path)), warehouse, ["desk_rules"])
 
 
+def test_a_json_source_can_be_extracted_unless_it_has_other_columns(spark, warehouse, tmp_path):
+    rows = [incident(1, "2025-01-10 09:00", worst_sl=1), incident(2, None)]
+    (tmp_path / "incidents.json").write_text("\n".join(json.dumps(row, default=str) for row in rows))
+    (tmp_path / "desk_rules.json").write_text('{"seq": 1, "list": "allow"}')
+    extract_tables(FileSource(spark, str(tmp_path), "json"), warehouse, ["incidents"])
+    assert rows_of(warehouse.read(landed_table("incidents"))) == rows_of(frame("incidents", rows))
+    with pytest.raises(SchemaMismatch, match="list"):
+        extract_tables(FileSource(spark, str(tmp_path), "json"), warehouse, ["desk_rules"])
+
+
+@pytest.mark.parametrize("entry", ["report", "x' OR 'a' = 'a", "{desk_rules} :lowest --", None])
+def test_a_parameter_value_never_alters_the_query(entry):
+    rules = [*RULES, (9, "{a :b}", entry, 2)]
+    statement = "SELECT seq FROM desk_rules WHERE list_name = '{a :b}' AND entry = :entry AND seq > 0-:lowest -- :not"
+    values, expected = {"entry": entry, "lowest": -3}, [(9,)] if entry else []
+    assert rows_of(Tables(desk_rules=rules).query(statement, values)) == expected
+    connection = duckdb.connect().register("desk_rules", arrow_table("desk_rules", rules))
+    assert connection.sql(with_literals(statement, values)).fetchall() == expected
+    with pytest.raises(ValueError, match="literal"):
+        with_literals(statement, values | {"entry": "\\' OR 1 = 1"})
+
+
+def test_a_repeated_or_failed_pull_leaves_the_others_untouched(warehouse):
+    source, statement = Tables(desk_rules=RULES), "SELECT seq, 1 / (seq - :bad) AS x FROM desk_rules WHERE seq <= :until"
+    for pull_no, until in ((1, 1), (2, 5), (2, 2)):
+        land_pull(source, warehouse, "rules", pull_no, statement, {"until": until, "bad": 0})
+    folders = warehouse.latest().listing()
+    with pytest.raises(MissingParameter, match="bad"):
+        land_pull(source, warehouse, "rules", 3, statement, {"until": 9})
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        land_pull(source, warehouse, "rules", 2, statement, {"until": 9, "bad": 3})
+    assert warehouse.latest().listing() == folders
+    assert rows_of(landed_pulls(warehouse, "rules"), "pull_no", "seq") == [(1, 1), (2, 1), (2, 2)]
+    assert lookup(warehouse.read(PULL_LOG), "pull_no", "parameters", "landed_rows")[2] == ('{"bad": 0, "until": 2}', 2)
+
+
+def test_the_bounds_of_a_pull_reach_the_scan(spark, data_dir):
+    rows = FileSource(spark, data_dir).query(NEWLY_LOADED_FACTS, {"after": at("2025-01-20"), "until": None})
+    assert "GreaterThan(loaded_at,2025-01-20" in rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_files_are_saved_through_hadoops_names_for_s3_and_unknown_schemes_fail_early():
+    # Made-up keys.
+    settings = {"fs.s3a.access.key": "made-up", "fs.s3a.secret.key": "made-up", "fs.s3a.endpoint.region": "eu-west-1"}
+    system, root = connector("s3a://bucket/drop%20folder", settings.get)()
+    assert (system.type_name, system.region, root) == ("s3", "eu-west-1", "bucket/drop folder")
+    with pytest.raises(ValueError, match="not to ftp"):
+        connector("ftp://host/folder", settings.get)
+
+
 def test_a_json_export_is_read_with_its_nested_schema(spark, tmp_path):
     (tmp_path / "issues.json").write_text(json.dumps(snapshot(1, "BI-1", says=["hi"]) | {"extra": 1}, default=str))
     issues = FileSource(spark, str(tmp_path), "json")["issues"]
@@ -69,7 +122,7 @@ def test_a_database_table_is_fetched_in_ranges_and_given_its_declared_types(spar
 
     monkeypatch.setattr(DataFrameReader, "jdbc", fetch)
     monkeypatch.setattr(DataFrameReader, "load", lambda reader, format, query: frame("low int, high int", [(0, 10)]))
-    rules = JdbcSource(spark, {"url": "jdbc:none:"}, 2, {"desk_rules": "seq"})["desk_rules"]
+    rules = JdbcSource(spark, {"url": "jdbc:none:"}, 2, {"desk_rules": "seq"}).checked("desk_rules")
     assert fetched == [("jdbc:none:", "desk_rules", ["seq <= 5 OR seq IS NULL", "seq > 5"])]
     assert (rules.dtypes, rows_of(rules)) == (frame("desk_rules").dtypes, [(1, "lexicon", "report", 3)])
 
@@ -89,7 +142,7 @@ def test_a_mail_export_is_imported_once_and_broken_lines_are_kept(warehouse, tmp
     files = [{"filename": "a", "content": "AAEC"}, {"filename": None}]
     first = json.dumps(mail(1, "", "две\r\nстроки", "2025-01-10 09:00:00.000123", attachments=files), default=str)
     second = json.dumps(mail(2, None, folder="Junk", sender_type="EX"), default=str)
-    broken = ['{"message_id": "three"}', '{"message_id": 4, "subj', "{}"]
+    broken = sorted(['{"message_id": "three"}', '{"message_id": 4, "subj', "{}", first + second, first + second[:30]])
     for folder, lines in {"Inbox": [first, *broken, first], "Junk": [second]}.items():
         (tmp_path / f"export/folder={folder}").mkdir(parents=True)
         (tmp_path / f"export/folder={folder}/mail.json").write_text("\n".join(lines))
@@ -106,6 +159,7 @@ def test_a_mail_export_is_imported_once_and_broken_lines_are_kept(warehouse, tmp
 
 def test_only_whole_polls_give_updates_and_the_first_delivery_wins():
     odd_elements = '[5, {"update_id": "4"}, {"update_id": 4.5}, null, {"update_id": 3, "message": "gone"}]'
+    strings = json.dumps([json.dumps({"update_id": 11}), "\\", json.dumps({"update_id": 12})])
     messages = frame(
         "messages",
         [
@@ -117,9 +171,13 @@ def test_only_whole_polls_give_updates_and_the_first_delivery_wins():
             raw_poll(6, '{"ok": false, "result": "error"}'),
             raw_poll(7, '[{"result": [{"update_id": 10}]}]'),
             raw_poll(8, None),
+            raw_poll(9, f'{{"result": {strings}}}'),
+            raw_poll(10, r'{"result": ["{\u0022update_id\u0022: 13}"]}'),
+            poll(11, {14: 'a "quote" \\'}),
         ],
     )
-    assert lookup(chat_updates(messages), "update_id", "text") == {1: "первый", 3: None, 2**40: None}
+    texts = lookup(chat_updates(messages), "update_id", "text")
+    assert texts == {1: "первый", 3: None, 14: 'a "quote" \\', 2**40: None}
     assert rows_of(unreadable_polls(messages), "message_id") == [(4,), (5,), (8,)]
     assert rows_of(latest_update(chat_updates(messages)), "next_offset") == [(2**40 + 1,)]
     assert latest_update(chat_updates(frame("messages"))).count() == 0

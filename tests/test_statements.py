@@ -6,6 +6,7 @@ from shiftdesk.catalog import ready_made_queries
 from shiftdesk.plans.statements import STATEMENT_FILES, statement
 from tests.support.frames import assert_matches_sql, database
 from tests.support.rough import roughen
+from tests.support.work import recorded_work
 
 QUERIES = ready_made_queries()
 # Plan nodes that pair all rows with all rows, or call Python row by row.
@@ -21,8 +22,8 @@ def rough_dir(data_dir, tmp_path_factory):
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() & STATEMENT_FILES.keys()))
 def test_query_equals_its_statement(spark, rough_dir, name):
-    result, connection = QUERIES[name](spark, rough_dir), database(rough_dir)
+    connection = database(rough_dir)
     assert connection.sql(statement(name)).limit(1).fetchall()
-    assert_matches_sql(result, connection, statement(name))
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert [node for node in SLOW_NODES if node in plan] == []
+    with recorded_work() as work:
+        assert_matches_sql(QUERIES[name](spark, rough_dir), connection, statement(name))
+    assert work.plans and [node for node in SLOW_NODES for plan in work.plans if node in plan] == []

@@ -2,6 +2,7 @@
 
 import random
 from datetime import timedelta
+from itertools import pairwise, starmap
 from pathlib import Path
 
 import pytest
@@ -12,9 +13,9 @@ from shiftdesk.plans.tasks.handlers import DRY_RUN
 from shiftdesk.plans.tasks.jobs import RUN_LOG
 from shiftdesk.plans.tickets.archive import TICKET_ARCHIVE
 from shiftdesk.plans.tickets.jobs import TICKET_CHANGES
-from shiftdesk.plans.workbooks.jobs import loaded_rows
+from shiftdesk.plans.workbooks.jobs import WORKBOOK_REJECTS, loaded_rows
 from shiftdesk.sinks.outbox import OUTBOX
-from shiftdesk.sinks.warehouse import Draft
+from shiftdesk.sinks.warehouse import Draft, Warehouse
 from shiftdesk.streaming import calls, desk, tasks, workbooks
 from shiftdesk.streaming.batches import drain
 from tests.support import one_by_one, samples
@@ -144,7 +145,31 @@ def test_each_tick_consumes_new_requests_and_sees_earlier_runs(warehouse, feed):
         [poll(3, {1: "load"}, "2025-01-10 10:30")],
     )
     logged = rows_of(warehouse.read(RUN_LOG), F.minute("logged_at"), "origin")
-    assert logged == [(10, "mail"), (10, "schedule"), (20, "chat"), (30, "schedule")]
+    assert logged == [(0, "schedule"), (10, "schedule"), (15, "mail"), (25, "chat")]
+
+
+@pytest.mark.parametrize("batches", [1, 3, 7])
+def test_a_backlog_of_a_week_gives_the_runs_of_every_tick_however_it_is_cut(warehouse, feed, batches):
+    days = [at("2025-01-06") + timedelta(number) for number in range(7)]
+    rules = [rule(1, "Daily", 30_000, 0), rule(2, "Late", 86_000, 0), rule(3, "Often", 100, 9_000, 700)]
+    rules.append(rule(4, "Often", 0, 80_000, 20_000, recurrence="Every week", weekdays=["Monday", "Friday"]))
+    seconds = {1: [30_000], 2: [86_000], 3: range(100, 9_700, 700), 4: range(0, 80_001, 20_000)}
+    slots = {
+        (number, each["task_name"]): [date + timedelta(seconds=s) for date in dates for s in seconds[number]]
+        for number, (each, dates) in enumerate(zip(rules, [days, days, days, days[::4]]), start=1)
+    }
+    by_others = [("Daily", at("2025-01-08 08:21")), ("Daily", at("2025-01-09 08:19:59.5"))]
+    requests = [mail(n, "outage", sent_at=f"{date.date()} 09:10", folder="Reports") for n, date in enumerate(days)]
+    lookups = Tables(desk_rules=RULES, schedules=rules, run_log=[run(str(time), task_name=task) for task, time in by_others])
+    messages = feed("messages")
+    job = tasks.dispatch_tasks(messages.stream, lookups, warehouse, DRY_RUN, tick_s=1_800)
+    for batch in range(batches):
+        messages.add(requests[7 * batch // batches : 7 * (batch + 1) // batches])
+        drain(job)
+    ticks = [at("2025-01-06 09:00") + timedelta(minutes=30 * number) for number in range(6 * 48 + 1)]
+    runs = warehouse.read(RUN_LOG).select("source_id", "logged_at", "origin")
+    assert rows_of(runs.where("origin = 'schedule'").drop("origin")) == one_by_one.scheduled_runs(slots, by_others, ticks)
+    assert rows_of(runs.where("origin = 'mail'").drop("origin")) == list(enumerate(ticks[1::48]))
 
 
 def test_a_request_that_comes_before_the_first_clock_tick_waits_for_it(warehouse, feed):
@@ -192,20 +217,72 @@ def test_changes_in_a_batch_equal_a_sync_after_each_snapshot(warehouse, feed):
     assert list(lookup(warehouse.read(OUTBOX), "detail_id", "source_id")) == expected
 
 
-def test_mail_opens_a_new_ticket_from_the_cycle_after_the_old_one_is_done(warehouse, feed):
-    messages, issues, lookups = feed("messages"), feed("issues"), Tables(desk_rules=RULES)
-    job = desk.run_service_desk(messages.stream, issues.stream, lookups, warehouse)
+def test_mail_opens_a_new_ticket_from_the_cycle_after_the_tracker_closed_the_old_one(warehouse, feed):
+    messages, made_from_mail, lookups = feed("messages"), feed("mail_issues"), Tables(desk_rules=RULES)
+    job = desk.run_service_desk(messages.stream, feed("issues").stream, lookups, warehouse, mail_issues=made_from_mail.stream)
     messages.add([mail(1)])
     drain(job)
     lookups.rows["desk_rules"] = [*RULES, (9, "lexicon", "again", 12)]
-    issues.add([snapshot(1, "BI-MAIL-1", "2025-01-10 10:00", "Done", summary="Figures")])
+    states = {"2025-01-10 09:45": "Open", "2025-01-10 10:00": "Done"}
+    made_from_mail.add(
+        snapshot(number, "BI-77", time, status, [f"#S {status}"], summary="Figures") | {"message_id": 1}
+        for number, (time, status) in enumerate(states.items())
+    )
     times = {2: "09:30", 3: "10:04:59", 4: "10:05", 5: "10:10"}
     messages.add([mail(number, "RE: Figures", "again", f"2025-01-10 {time}") for number, time in times.items()])
     drain_with_crash(job)
     replies = lookup(warehouse.read(TRIAGE_LOG), "message_id", "reply_to")
-    assert replies == {1: None, 2: "BI-MAIL-1", 3: "BI-MAIL-1", 4: None, 5: "BI-MAIL-4"}
-    assert lookup(warehouse.read(TICKET_ARCHIVE), "ticket_id", "status") == {"BI-MAIL-1": "Done", "BI-MAIL-4": "Open"}
-    assert warehouse.read(OUTBOX).count() == 8
+    assert replies == {1: None, 2: "BI-MAIL-1", 3: "BI-77", 4: None, 5: "BI-MAIL-4"}
+    assert lookup(warehouse.read(TICKET_ARCHIVE), "ticket_id", "status") == {"BI-77": "Done", "BI-MAIL-4": "Open"}
+    updates = rows_of(warehouse.read(OUTBOX).where("kind = 'update'"), "ticket_id", "recipient", "cycle_start")
+    assert updates == [("BI-77", "ann@corp.example", at(time)) for time in states]
+    assert warehouse.read(OUTBOX).count() == 9
+
+
+def test_the_desk_equals_one_cycle_after_another_however_batches_are_cut(spark, tmp_path):
+    def time_of(cycle):
+        return at("2025-01-10") + timedelta(minutes=5 * cycle)
+
+    dice, archive = random.Random(6), {"T0": "a", "T1": "b", "T2": "b"}
+    subjects = [mark + letter for mark in ("", "", "RE: ", "RRE:E:") for letter in "abcdef"]
+    mails = [(dice.randrange(90), n, dice.choice(subjects), dice.random() < 0.7) for n in range(240)]
+    tracked = [(ticket, 20 * n, None) for n, ticket in enumerate(archive)]
+    tracked += [(f"BI-{n}", *dice.choice(mails)[:2]) for n in range(900)]
+    snapshots = [
+        (cycle + delay, 4 * n + step, ticket, dice.choice([made_from] * 9 + [None]), status, summary, f"#S {step // 2}")
+        for n, (ticket, cycle, made_from) in enumerate(tracked)
+        for step, delay in enumerate(sorted(dice.choices(range(-2, 9), k=4)))
+        for status in ["Open" if step < 2 else dice.choice(["Done"] * 30 + ["Closed", None])]
+        for summary in [dice.choice("abcdef") if made_from is None or dice.random() < 0.2 else mails[made_from][2][-1]]
+    ]
+    replies, tickets, changes = one_by_one.service_desk(
+        archive, [(*row[:2], one_by_one.cleaned(row[2]), row[3]) for row in mails], snapshots
+    )
+    assert len(tickets) > 40
+    lookups = Tables(desk_rules=RULES, ticket_archive=[archived(key, summary=value) for key, value in archive.items()])
+    outboxes = []
+    for cuts in ([-9, 200], [-9, 31, 58, 200]):
+        warehouse, folder = Warehouse.scratch(spark), tmp_path / str(len(cuts))
+        messages, issues = Feed(folder, "messages"), Feed(folder, "mail_issues")
+        job = desk.run_service_desk(messages.stream, issues.stream, lookups, warehouse)
+        for cycles in starmap(range, pairwise(cuts)):
+            messages.add(
+                mail(n, subject, "report report" * accepted, str(time_of(cycle)))
+                for cycle, n, subject, accepted in mails
+                if cycle in cycles
+            )
+            issues.add(
+                snapshot(n, ticket, str(time_of(cycle)), status, [says], summary=summary) | {"message_id": made_from}
+                for cycle, n, ticket, made_from, status, summary, says in snapshots
+                if cycle in cycles
+            )
+            drain(job)
+        assert lookup(warehouse.read(TRIAGE_LOG), "message_id", "reply_to") == replies
+        assert lookup(warehouse.read(TICKET_ARCHIVE), "ticket_id", "status", "summary") == tickets
+        updates = lookup(warehouse.read(OUTBOX).where("kind = 'update'"), "detail_id", "cycle_start")
+        assert updates == {number: time_of(cycle) for number, cycle in changes.items()}
+        outboxes.append(rows_of(warehouse.read(OUTBOX)))
+    assert outboxes[0] == outboxes[1]
 
 
 def test_later_batches_of_sheets_replace_earlier_rows(warehouse, feed):
@@ -225,3 +302,22 @@ def test_workbooks_load_as_they_appear_in_the_drop_folder(warehouse, tmp_path):
         (drop / name).write_bytes(samples.workbook({"staff": staff}))
         drain(job)
     assert rows_of(loaded_rows(warehouse.latest()), F.col("measures")[0]) == [(2.0,)]
+
+
+def test_the_drop_folder_takes_hidden_names_and_files_that_fill_later(warehouse, tmp_path):
+    def content(site):
+        return samples.workbook({"staff": samples.sheet_xml(grid([site, "2025-01-01", "P", "C"]))})
+
+    drop = Path(tmp_path, "drop")
+    drop.mkdir()
+    job = workbooks.watch_drop_folder(str(drop), warehouse)
+    (drop / "upload.xlsx").touch()
+    drain(job)
+    assert rows_of(warehouse.read(WORKBOOK_REJECTS), "problem") == [("unreadable_file: the file is empty",)]
+    (drop / "upload.xlsx").write_bytes(content("A"))
+    (drop / "_north.xlsx").write_bytes(content("B"))
+    drain(job)
+    assert rows_of(loaded_rows(warehouse.latest()), F.col("scope_keys")[0]) == [("A",), ("B",)]
+    folders = warehouse.latest().listing()
+    drain(job)
+    assert warehouse.latest().listing() == folders

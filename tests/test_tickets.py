@@ -1,7 +1,9 @@
 """Ticket sync and the ticket reports. All tickets and comments are made up."""
 
+import pytest
+
 from shiftdesk.dates import DateSpan
-from shiftdesk.plans.tickets import history, jobs
+from shiftdesk.plans.tickets import history, jobs, times
 from shiftdesk.plans.tickets.archive import TICKET_ARCHIVE, shadowed_tickets
 from shiftdesk.plans.tickets.snapshots import current
 from shiftdesk.plans.tickets.sync import changed_tickets
@@ -56,6 +58,26 @@ def test_a_sync_replaces_all_rows_of_a_changed_ticket_and_mails_once(warehouse):
     assert rows_of(warehouse.read(OUTBOX), "source_id", "detail_id", "body", "attachments") == [("A", 0, body, ["a"])]
 
 
+def test_a_sync_of_one_ticket_leaves_the_other_archive_files_in_force(warehouse):
+    source = Tables(ticket_archive=[archived(f"T{number}") for number in range(20)])
+    jobs.sync_tickets(source, warehouse)
+    files = warehouse.latest().paths(TICKET_ARCHIVE)
+    jobs.sync_tickets(Tables(issues=[snapshot(1, "T3", says=["#S new"]), snapshot(2, "T4")]), warehouse)
+    assert warehouse.latest().paths(TICKET_ARCHIVE) == files and warehouse.read(TICKET_ARCHIVE.changes).count() == 1
+    assert rows_of(warehouse.read(TICKET_ARCHIVE).groupBy("comments").count()) == [("", 19), ("Bo: #S new\n", 1)]
+
+
+def test_unfit_times_are_set_aside_or_in_strict_mode_refused(warehouse):
+    issues = [snapshot(1, "A", created="17.01.2025 13:05"), snapshot(2, "A", resolutiondate="soon")]
+    with pytest.raises(times.UnfitTime, match="resolutiondate of issues row 2 is 'soon'"):
+        times.parse_table_times(Tables(issues=issues), warehouse, "issues", strict=True)
+    assert warehouse.latest().listing() == {}
+    times.parse_table_times(Tables(issues=issues[:1]), warehouse, "issues", strict=True)
+    assert rows_of(warehouse.read(times.parsed_times("issues")), "format_no", "parsed_at") == [(3, at("2025-01-17 13:05"))]
+    times.parse_table_times(Tables(issues=issues), warehouse, "issues")
+    assert rows_of(warehouse.read(times.unfit_times("issues"))) == [("2", "resolutiondate", "soon")]
+
+
 def test_a_return_to_an_earlier_state_starts_a_new_period():
     states = {"01:00": "Open", "05:00": "Open", "05:10": None, "09:00": None, "12:00": "Open"}
     issues = [snapshot(-n, "A", f"2025-01-10 {time}", status) for n, (time, status) in enumerate(states.items())]

@@ -8,8 +8,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shiftdesk.dates import DateSpan
+from shiftdesk.sinks.outbox import OUTBOX, confirm_notices, fetch_notices
 from shiftdesk.sinks.table import Table
-from shiftdesk.sinks.warehouse import Warehouse
+from shiftdesk.sinks.warehouse import FOLD_AT_FOLDERS, MERGE_AT_FOLDERS, Warehouse
 from tests.support.frames import at, day, frame, in_order, rows_of
 
 NOTES = Table("notes", "id int, note string")
@@ -78,6 +79,71 @@ def test_an_upsert_rewrites_only_the_periods_it_reaches(warehouse, period):
     assert rows_of(warehouse.read(table, DateSpan(next_day))) == [(next_day, 3)]
 
 
+def test_rows_far_apart_leave_the_periods_between_them_alone(warehouse):
+    table = Table("dated", "date date, value int", "date", "month")
+    year = [(day(f"2024-{month:02}-15"), month) for month in range(1, 13)]
+    with warehouse.update() as draft:
+        draft.append(table, frame(table.schema, year))
+    before = set(warehouse.latest().paths(table))
+    with warehouse.update() as draft:
+        ends = frame(table.schema, year[::11])
+        assert len(draft.unseen(table, ends, ["date"]).inputFiles()) == 2
+        draft.upsert(table, ends, ["date"])
+    assert len(before & set(warehouse.latest().paths(table))) == 10 and rows_of(warehouse.read(table)) == year
+
+
+def test_many_small_appends_keep_few_folders_and_their_versions(warehouse):
+    stamped, dated = Table("stamped", NOTES.schema, stamped=True), Table("dated", "id int, date date", "date", "month")
+    count = MERGE_AT_FOLDERS + 3
+    for number in range(1, count + 1):
+        with warehouse.update() as draft:
+            draft.append(stamped, notes((number, "a")))
+            draft.append(dated, frame(dated.schema, [(number, day("2025-01-15"))]))
+            draft.append(NOTES, notes())
+        assert max(map(len, warehouse.latest().listing().values())) < MERGE_AT_FOLDERS
+    assert warehouse.latest().paths(NOTES) == [] and warehouse.read(dated).count() == count
+    assert rows_of(warehouse.latest().added_since(stamped, 5), "id") == [(number,) for number in range(6, count + 1)]
+
+
+def test_amending_a_keyed_table_writes_only_the_changes_until_they_are_folded_in(warehouse):
+    table, expected = Table("keyed", NOTES.schema, key="id"), dict.fromkeys(range(50), "old")
+    with warehouse.update() as draft:
+        draft.append(table, notes(*expected.items(), (0, "copy")))
+    first_files = warehouse.latest().paths(table)
+    for number in range(FOLD_AT_FOLDERS + 1):
+        assert warehouse.latest().paths(table) == first_files
+        with warehouse.update() as draft:
+            draft.amend(table, notes((number % 3, str(number)), (39 + number, "back")), removed=notes((40 + number, None)))
+        expected |= {number % 3: str(number), 39 + number: "back"}
+        del expected[40 + number]
+        assert rows_of(warehouse.read(table)) == sorted(expected.items())
+    assert len(warehouse.latest().paths(table.changes)) == 1
+
+
+def test_each_sender_fetches_only_what_it_has_not_confirmed(spark, warehouse):
+    def store(source_id):
+        notices = [{"kind": channel, "source_id": source_id, "channel": channel} for channel in ("chat", "mail")]
+        with warehouse.update() as draft:
+            draft.append(OUTBOX, frame(OUTBOX.schema, notices).coalesce(1))
+
+    store("1")
+    first, failed = fetch_notices(warehouse, "chat"), fetch_notices(warehouse, "mail")
+    store("2")
+    with warehouse.update() as running_job:
+        running_job.append(NOTES, notes((1, "a")))
+        confirm_notices(warehouse, "chat", first.receipt)
+    restarted = Warehouse(spark, warehouse.root.path)
+    second, again = fetch_notices(restarted, "chat"), fetch_notices(restarted, "mail")
+    assert rows_of(second.notices, "source_id") == [("2",)] and len(second.notices.inputFiles()) == 1
+    assert rows_of(again.notices)[:1] == rows_of(failed.notices) and again.notices.count() == 2
+    for receipt in (second.receipt, first.receipt):
+        confirm_notices(restarted, "chat", receipt)
+        assert fetch_notices(restarted, "chat").notices.count() == 0
+    with pytest.raises(ValueError, match="receipt"):
+        confirm_notices(restarted, "mail", again.receipt + 1)
+    assert warehouse.read(OUTBOX).count() == 4
+
+
 @settings(max_examples=6, deadline=None, database=None)
 @given(texts=st.lists(st.none() | st.text(',"\\\r\n\t #яa', max_size=6) | st.text(), min_size=60))
 @example(texts=[None, "", '"', '""', "\\", '\\"', "\r", "\r\n", "\n", " ", " a ", "null", "\\N", "\0", "﻿a"])

@@ -10,13 +10,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from shiftdesk.plans.statements import statement
-from shiftdesk.plans.workbooks import jobs, queries, sheets
+from shiftdesk.plans.workbooks import jobs, queries, scopes, sheets
 from shiftdesk.plans.workbooks.attachments import by_attachment
 from shiftdesk.plans.workbooks.template import SERVICE_KPIS, STAFF_TIME, TEMPLATE, Template
+from shiftdesk.session import materialize
 from shiftdesk.sources.xlsx import read_sheets
 from tests.support import one_by_one
 from tests.support.frames import arrow_table, assert_same_rows, database, day, frame, lookup, rows_of
 from tests.support.samples import grid, mail, sheet, sheet_xml, workbook
+from tests.support.work import recorded_work
 
 STAFF_TABLE = jobs.layout_table(STAFF_TIME)
 
@@ -101,7 +103,7 @@ def test_a_folder_load_sets_bad_files_sheets_and_rows_aside(warehouse, tmp_path)
     attached = {-3: [attachment("1")], 10: [{"filename": "a.png"}, attachment("3")], 9: [attachment("2"), *damaged]}
     messages = frame("messages", [mail(n, folder="Reports", attachments=files) for n, files in attached.items()] * 2)
     for _ in range(2):
-        jobs.save_attached_workbooks(messages, f"{tmp_path}/drop folder", warehouse)
+        jobs.save_attached_workbooks(messages, f"{tmp_path}/drop folder")
         jobs.load_folder(f"{tmp_path}/drop folder", warehouse)
         loaded = by_attachment(warehouse.read(STAFF_TABLE))
         assert rows_of(loaded, "message_id", "attachment_no", "timesheet_plus_overtime") == [(10, 2, 3.0)]
@@ -109,13 +111,70 @@ def test_a_folder_load_sets_bad_files_sheets_and_rows_aside(warehouse, tmp_path)
         assert lookup(problems.count(), "problem", "count") == {
             "bad_date": 3,
             "missing_sheet": 3,
-            "empty_file": 1,
-            "unreadable_file": 1,
-            "unknown_layout": 1,
+            "unreadable_file": 2,
+            "bad_header": 1,
             "no_header": 1,
         }
 
 
+def test_every_workbook_is_loaded_or_set_aside_whatever_its_name_or_size(warehouse, tmp_path):
+    names = ["_north.xlsx", ".south.xlsx", "_old/west.xlsx", "_a=b.xlsx", "a%41.xlsx", "aA.xlsx", "b c [1].XLSX"]
+    (tmp_path / "drop/_old").mkdir(parents=True)
+    (tmp_path / "drop/zero.xlsx").touch()
+    for name in names:
+        rows = sheet_xml(grid([name, "2025-01-02", "P", "C"]))
+        (tmp_path / "drop" / name).write_bytes(workbook({"source": sheet_xml(grid()), "staff": rows}))
+    jobs.load_folder(f"{tmp_path}/drop", warehouse)
+    name = F.substring_index("file_path", "/drop/", -1)
+    assert rows_of(warehouse.read(STAFF_TABLE), name, "site") == sorted(zip(names, names))
+    assert rows_of(warehouse.read(jobs.WORKBOOK_REJECTS), name) == [("zero.xlsx",)]
+
+
+def test_a_check_lists_each_sites_faults_and_replaces_the_earlier_lists(warehouse, tmp_path):
+    lines = [["A", "2025-01-02", "P", "C", "n/a"], ["", "note"], ["TOTAL:"], ["A", "soon", "P", "C"]]
+    files = {"North.XLSX": workbook({"source": "", "staff": sheet_xml(grid(*lines))}), "_a.b.xlsx": b"", "c.txt": b""}
+    files["South.xlsx"] = workbook({"source": sheet_xml([["site"]])})
+    (tmp_path / "drop").mkdir()
+    for name, content in files.items():
+        (tmp_path / "drop" / name).write_bytes(content)
+    for _ in range(2):
+        jobs.check_folder(f"{tmp_path}/drop", warehouse)
+    assert rows_of(warehouse.read(jobs.SITE_FAULTS), "site", "sheet_name", "row_no", "reason") == [
+        ("North", "source", None, "no_header"),
+        ("North", "staff", 3, "blank"),
+        ("North", "staff", 5, "bad_date"),
+        ("South", "source", None, "bad_header"),
+        ("South", "staff", None, "missing_sheet"),
+        ("_a.b", None, None, "unreadable_file"),
+    ]
+
+
+def test_sheets_far_apart_leave_the_months_between_them_alone(warehouse):
+    year = [["A", f"2024-{month:02}-15", "P", "C"] for month in range(1, 13)]
+    jobs.load_sheets(frame("sheet_rows", sheet("a", grid(*year))), warehouse)
+    before = set(warehouse.latest().paths(STAFF_TABLE))
+    jobs.load_sheets(frame("sheet_rows", sheet("b", grid(year[0])) + sheet("c", grid(year[-1]))), warehouse)
+    assert len(before & set(warehouse.latest().paths(STAFF_TABLE))) == 10 and warehouse.read(STAFF_TABLE).count() == 12
+    jobs.load_sheets(frame("sheet_rows", sheet("d", grid(year[0], year[-1]))), warehouse)
+    assert warehouse.read(STAFF_TABLE).count() == 2
+
+
+@pytest.mark.parametrize("projects", [1, 10_000])
+def test_twice_the_overlapping_sheets_shuffle_about_twice_the_rows(projects):
+    def shuffled_rows(count):
+        start, rows = day("2020-01-01"), []
+        for number in range(count):
+            history = grid(["A", str(start), "0", "C"], ["A", str(start + timedelta(number)), str(number % projects), "C"])
+            rows += sheet(f"{number:05}", history)
+        loadable = materialize(sheets.loadable_rows(sheets.judged_rows(frame("sheet_rows", rows))))
+        with recorded_work() as work:
+            kept = rows_of(scopes.surviving_rows(loadable, scopes.last_covering_sheets(loadable, loadable)))
+            assert len(kept) + len(rows_of(scopes.replaced_rows(loadable))) == 2 * count
+        return work.shuffled_rows
+
+    assert 0 < shuffled_rows(1_600) < 2.4 * shuffled_rows(800)
+
+
 @pytest.fixture(scope="module")
 def mailed_cells(data_dir):
     """The cell rows of the sample's mailed workbooks, unpacked without Spark and without files."""
@@ -148,3 +207,27 @@ def test_mailed_workbooks_load_as_they_would_one_by_one(spark, data_dir, mailed_
     assert len(tables) == 2
     expected = [row[2:] for table in tables for row in table]
     assert_same_rows(rows_of(queries.workbook_folder_load(spark, data_dir)), expected)
+
+
+def test_the_faults_of_mailed_workbooks_are_those_that_the_statements_find(spark, data_dir):
+    connection, expected, cells, origins = database(data_dir), [], [], {}
+    mails = "SELECT DISTINCT message_id, if(sender_type = 'EX', sender_smtp, sender_address), attachments FROM messages"
+    for message_id, sender, attachments in connection.sql(f"{mails} WHERE folder = 'Reports'").fetchall():
+        for number, file in enumerate(attachments or [], start=1):
+            if (file["filename"] or "").lower().endswith(".xlsx"):
+                origin = origins[f"{message_id}/{number}"] = (file["filename"][:-5], sender, message_id, number)
+                if not is_zipfile(BytesIO(file["content"])):
+                    expected.append((*origin, None, None, "unreadable_file"))
+                    continue
+                found = read_sheets(file["content"], TEMPLATE.sheets)
+                expected += [(*origin, name, None, "missing_sheet") for name in TEMPLATE.sheets if name not in found]
+                cells += [(f"{message_id}/{number}", name, *row) for name in found for row in found[name] or [(1, [])]]
+    connection.register("sheet_rows", arrow_table("sheet_rows", cells))
+    faults = connection.sql(
+        f"""SELECT file_path, sheet_name, row_no, verdict FROM ({statement("sheet_row_validation")})
+        WHERE verdict NOT IN ('ok', 'total') UNION ALL
+        SELECT file_path, sheet_name, NULL, if(header_row IS NULL, 'no_header', 'bad_header')
+        FROM ({statement("sheet_layouts")}) WHERE layout = 'rejected'"""
+    )
+    expected += [(*origins[path], *fault) for path, *fault in faults.fetchall()]
+    assert_same_rows(rows_of(queries.workbook_rejects(spark, data_dir)), expected)

@@ -10,6 +10,7 @@ from shiftdesk.plans.workforce.star import Star
 from shiftdesk.sources.tables import FileSource
 from tests.support.frames import Tables, assert_same_rows, at, database, day, frame, lookup, rows_of
 from tests.support.samples import BRIDGE, fact, link, plan
+from tests.support.work import recorded_work
 
 
 def tables(facts=(), plans=(), links=(link(),)):
@@ -35,12 +36,14 @@ def test_the_mart_has_rows_only_for_actuals_and_nulls_only_without_a_plan():
     star = Star.read(tables(facts, plans))
     after_call = ("forecasted_talk_time_acw_s", "fact_talk_time_acw_s")
     heads = ("scheduled_resources_rm_default", "scheduled_resources_rm_plan_mc")
-    assert lookup(mart.interval_mart(star), "interval", "forecasted_calls", *after_call, *heads) == {
+    actuals = mart.placed_actuals(star)
+    assert lookup(mart.interval_mart(actuals, star), "interval", "forecasted_calls", *after_call, *heads) == {
         "00:00": (4.0, 50, 20.0, None, None),
         "00:30": (None, 0, None, 4.0, 2.0),
         "23:30": (0.0, 0, 0.0, None, None),
     }
-    assert lookup(mart.interval_mart(star, uncross_after_call=True), "interval", *after_call)["00:00"] == (20.0, 50)
+    uncrossed = mart.interval_mart(actuals, star, uncross_after_call=True)
+    assert lookup(uncrossed, "interval", *after_call)["00:00"] == (20.0, 50)
 
 
 def test_rows_off_the_grid_are_never_merged():
@@ -125,3 +128,9 @@ def test_handling_time_quantiles_are_close_in_rank(spark, data_dir):
         assert count == len(values)
         for share, estimate in zip((0.5, 0.9, 0.99), quantiles):
             assert estimate in values[max(int((share - 0.002) * count) - 1, 0) : int((share + 0.002) * count) + 2]
+
+
+def test_a_mart_build_scans_the_call_facts_once(spark, warehouse, data_dir):
+    with recorded_work() as work:
+        backfill_mart(FileSource(spark, data_dir), warehouse)
+    assert sum(plan.count("fact_queue.parquet") for plan in work.plans) == 1
