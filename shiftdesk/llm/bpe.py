@@ -21,13 +21,15 @@ from pyspark.sql import functions as F
 
 from shiftdesk.llm.arrays import offsets_of, portions, ranges
 from shiftdesk.llm.documents import ids_and_texts
-from shiftdesk.llm.pretokenize import Pretokenizer
+from shiftdesk.llm.pretokenize import Pretokenizer, in_stretches
 from shiftdesk.llm.texts import PORTION_BYTES, Texts
 
 # The cache is emptied when it holds this many pieces beyond the vocabulary.
 CACHED_PIECES = 200_000
 # Longer pieces are not cached, and are merged one at a time with a heap.
 SHORT_PIECE_BYTES = 48
+
+_TOKENS = "ids array<int>, offsets array<int>"
 _NO_MERGE = np.iinfo(np.int32).max
 
 
@@ -61,12 +63,12 @@ class Tokenizer:
         self._cache: dict[bytes, bytes] = {}
 
     def encode(self, texts: Texts) -> pa.ListArray:
-        """The token ids of each text."""
-        pieces = Texts(texts.data, self._pretokenizer.piece_offsets(texts))
-        distinct = pieces.to_arrow().dictionary_encode()
-        encoded = Texts.of(self._encode_pieces(distinct.dictionary).take(distinct.indices))
-        text_starts = encoded.offsets[np.searchsorted(pieces.offsets, texts.offsets)] // 4
-        return pa.ListArray.from_arrays(text_starts, encoded.data.view("<i4"))
+        """The token ids of each text. A very long one is encoded a stretch at a time, to bound the memory."""
+        if texts.lengths.max(initial=0) <= PORTION_BYTES:
+            return self._encode(texts)
+        stretches = in_stretches(texts, PORTION_BYTES)
+        ids = pa.concat_arrays([self._encode(some) for _, some in stretches.portions()])
+        return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(stretches.offsets, texts.offsets)), ids.values)
 
     def offsets(self, ids: pa.ListArray) -> pa.ListArray:
         """For each token, the byte of its text at which it starts."""
@@ -79,6 +81,13 @@ class Tokenizer:
         tokens = Texts.of(self._tokens.take(ids.flatten()))
         return Texts(tokens.data, tokens.offsets[offsets_of(ids.value_lengths().fill_null(0).to_numpy())])
 
+    def _encode(self, texts: Texts) -> pa.ListArray:
+        pieces = Texts(texts.data, self._pretokenizer.piece_offsets(texts))
+        distinct = pieces.to_arrow().dictionary_encode()
+        encoded = Texts.of(self._encode_pieces(distinct.dictionary).take(distinct.indices))
+        text_starts = encoded.offsets[np.searchsorted(pieces.offsets, texts.offsets)] // 4
+        return pa.ListArray.from_arrays(text_starts, encoded.data.view("<i4"))
+
     def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
         """The ids of each piece, packed as 32-bit integers."""
         if not 0 < len(self._cache) < len(self._whole_tokens) + CACHED_PIECES:
@@ -152,7 +161,7 @@ def encode(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
         ids = tokenizer.encode(texts)
         return {"ids": ids, "offsets": tokenizer.offsets(ids)}
 
-    return _map_texts(documents, columns, "ids array<int>, offsets array<int>")
+    return _map_texts(documents, columns, _TOKENS)
 
 
 def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -183,7 +192,7 @@ def encode_and_verify(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
         digests = {"ids_sha256": _digests(packed), "decoded_sha256": _digests(tokenizer.decode(ids))}
         return {"ids": ids, "offsets": tokenizer.offsets(ids), **digests}
 
-    return _map_texts(documents, columns, "ids array<int>, offsets array<int>, ids_sha256 string, decoded_sha256 string")
+    return _map_texts(documents, columns, f"{_TOKENS}, ids_sha256 string, decoded_sha256 string")
 
 
 def _map_texts(documents: DataFrame, columns: Callable[[Texts], dict[str, pa.Array]], schema: str) -> DataFrame:

@@ -11,7 +11,8 @@ from shiftdesk.llm.texts import Texts
 OTHER, LETTER, NUMBER, BLANK = range(4)
 
 # The code points with Unicode's White_Space property.
-WHITE_SPACE = (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
+WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680]
+WHITE_SPACE += [*range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 
 
 def class_table() -> np.ndarray:

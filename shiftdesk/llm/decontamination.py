@@ -16,6 +16,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,14 +25,15 @@ from pyspark.sql import functions as F
 
 from shiftdesk.llm.arrays import find, offsets_of, owners, portions, ranges, runs
 from shiftdesk.llm.characters import LETTER, NUMBER, class_table, code_points
+from shiftdesk.llm.documents import document_key
 from shiftdesk.llm.texts import SPACE, Texts, Words, window_starts
-from shiftdesk.operators.relational import with_columns_once
+from shiftdesk.operators.relational import with_columns_once, without_keys
 from shiftdesk.session import materialize
 
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
 # So much benchmark text is indexed and sent to the tasks at once. A larger benchmark takes several passes.
-INDEX_BYTES = 8 << 20
+INDEX_BYTES = 16 << 20
 # A sketch is this much longer than the number of shingles that a matching document may lack.
 SKETCH_MARGIN = 3
 CANDIDATES_AT_ONCE = 1 << 20
@@ -54,11 +56,9 @@ def find_contamination(
     Null and wordless texts match nothing, and texts of any length are taken whole. Null ids are reported as they
     are, and repeated rows on either side give one row. Other columns are ignored, and an empty table gives no rows.
     """
-    text, found = F.col("text").cast("string"), None
-    for index in _indexes(benchmark, shingle_words, min_containment, index_bytes):
-        matches = documents.select(F.col("doc_id").cast("long"), F.inline(index.matches(text)))
-        found = matches if found is None else materialize(found).union(matches)
-    return found.distinct().withColumn("containment", F.col("shared_shingles") / F.col("item_shingles"))
+    found = _search_all(documents, _shards(benchmark, index_bytes), shingle_words, min_containment)
+    containment = (F.col("shared_shingles") / F.col("item_shingles")).alias("containment")
+    return found.select("key.doc_id", *_MATCH.names, containment).distinct()
 
 
 def drop_contaminated(
@@ -68,13 +68,15 @@ def drop_contaminated(
     min_containment: float = MIN_CONTAINMENT,
     index_bytes: int = INDEX_BYTES,
 ) -> DataFrame:
-    """The rows, with all their columns, in whose text `find_contamination` finds no item. No text is shuffled."""
-    text = F.col("document.text").cast("string")
-    rows = documents.select(F.struct("*").alias("document"))
-    for passes, index in enumerate(_indexes(benchmark, shingle_words, min_containment, index_bytes)):
-        rows = with_columns_once(materialize(rows) if passes else rows, matches=index.matches(text))
-        rows = rows.where(F.size("matches") == 0).select("document")
-    return rows.select("document.*")
+    """The rows, with all their columns, in whose text `find_contamination` finds no item.
+
+    If the benchmark fits one index, this is a filter and nothing is shuffled.
+    """
+    shards, rows = _shards(benchmark, index_bytes), documents.select(document_key(), F.struct("*").alias("document"))
+    if len(shards) > 1:
+        rows = without_keys(rows, _search_all(documents, shards[1:], shingle_words, min_containment), ["key"])
+    matches = ContainmentIndex(shards[0].toArrow(), shingle_words, min_containment).matches(F.col("document.text"))
+    return with_columns_once(rows, matches=matches).where(F.size("matches") == 0).select("document.*")
 
 
 @dataclass(frozen=True)
@@ -117,6 +119,8 @@ class ContainmentIndex:
     """A bounded set of benchmark items, sketched and ready to travel with the tasks."""
 
     def __init__(self, items: pa.Table, shingle_words: int, min_containment: float):
+        if shingle_words < 1 or not 0 < min_containment <= 1:
+            raise ValueError("A shingle needs a word, and the containment must be above 0 and at most 1.")
         self._is_word = np.isin(class_table(), (LETTER, NUMBER))
         self._shingle_words, self._min_containment = shingle_words, min_containment
         words = self._words(items["text"])
@@ -130,7 +134,7 @@ class ContainmentIndex:
                 by_size[width, len(distinct).bit_length()][item] = distinct
         self.partitions = [SizePartition.of(width, members, min_containment) for (width, _), members in by_size.items()]
         # One look at this table turns away most shingles that are in no sketch.
-        self._sketched = np.zeros(1 << 21, bool)
+        self._sketched = np.zeros(max(1 << 20, 4 << len(words.bounds).bit_length()), bool)
         for partition in self.partitions:
             self._sketched[self._slots(partition.hashes)] = True
 
@@ -141,7 +145,7 @@ class ContainmentIndex:
         def contained_items(texts: pa.Array) -> pa.Array:
             return pa.concat_arrays([self._search(some.to_arrow()) for _, some in Texts.of(texts).portions()])
 
-        return contained_items(F.make_valid_utf8(text))
+        return contained_items(F.make_valid_utf8(text.cast("string")))
 
     def _search(self, texts: pa.Array) -> pa.ListArray:
         words, candidates = self._words(texts), defaultdict(list)
@@ -187,16 +191,22 @@ class ContainmentIndex:
         return hashes.view(np.int64) & len(self._sketched) - 1
 
 
-def _indexes(benchmark: DataFrame, shingle_words: int, min_containment: float, size: int) -> Iterator[ContainmentIndex]:
-    """The benchmark in as many shards as keep each near `size` bytes, fetched one at a time."""
-    if shingle_words < 1 or not 0 < min_containment <= 1:
-        raise ValueError("A shingle needs a word, and the containment must be above 0 and at most 1.")
+def _shards(benchmark: DataFrame, size: int) -> list[DataFrame]:
+    """The benchmark in as many parts as keep each near `size` bytes."""
     text = F.make_valid_utf8(F.col("text").cast("string"))
     items = benchmark.select(F.col("item_id").cast("long"), text.alias("text")).dropna(subset="text").distinct()
-    shards = (items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0) // size + 1
-    for shard in range(shards):
-        members = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard)
-        yield ContainmentIndex(members.toArrow(), shingle_words, min_containment)
+    count = (items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0) // size + 1
+    return [items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == shard) for shard in range(count)]
+
+
+def _search_all(documents: DataFrame, shards: list[DataFrame], shingle_words: int, min_containment: float) -> DataFrame:
+    """The matches of each document `key`. Those of one shard are stored before the next is searched."""
+    found: list[DataFrame] = []
+    for shard in shards:
+        index = ContainmentIndex(shard.toArrow(), shingle_words, min_containment)
+        matches = documents.select(document_key(), F.inline(index.matches(F.col("text"))))
+        found.append(matches if shard is shards[-1] else materialize(matches))
+    return reduce(DataFrame.union, found)
 
 
 def _may_lack(shingles: int, min_containment: float) -> int:

@@ -96,7 +96,13 @@ EMAIL = Kind(
     frame=r"()(.*)(\.[^.]*)",
 )
 IP_ADDRESS = Kind("ip_address", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)", finish=_with_valid_octets)
-CARD = Kind("card", r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}", r"\d", "(.)(.*)()", finish=_with_luhn_digit)
+CARD = Kind(
+    "card",
+    r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}",
+    slot=r"\d",
+    frame="(.)(.*)()",
+    finish=_with_luhn_digit,
+)
 NATIONAL_ID = Kind("national_id", r"\d{3}-\d{2}-\d{4}", r"\d")
 # A phone is known by its last ten digits, so it is the same with and without its country code.
 PHONE = Kind(
@@ -111,7 +117,12 @@ SECRET = Kind(
     "secret", r"[\w-]{20,512}", context=r"""(?=[\w-]{20})(?<=(?i:token|secret|key|password)["']? ?[=:] ?["']?)"""
 )
 # The feminine ending of a Russian surname counts as its format, so a couple still share their name afterwards.
-SURNAME = Kind("surname", r"\p{Lu}[\p{L}'’-]*", r"(?iu)(?!(?<=..ов|..ев|..ин)а$).", r"()(..*?)((?<=..)(?:ов|ев|ин|ая|ий|ος|ης|ου)|)")
+SURNAME = Kind(
+    "surname",
+    r"\p{Lu}[\p{L}'’-]*",
+    slot=r"(?iu)(?!(?<=..ов|..ев|..ин)а$).",
+    frame=r"()(..*?)((?<=..)(?:ов|ев|ин|ая|ий|ος|ης|ου)|)",
+)
 GIVEN_NAME = Kind("given_name", r"\p{Lu}\p{L}*")
 
 # The kinds that their form gives away, in the order in which they are tried.

@@ -168,7 +168,7 @@ def _grams(words: Column) -> Column:
 
 
 def _best_match(templates: Column) -> Column:
-    shares = F.transform(templates, lambda grams: F.try_divide(F.size(F.array_intersect("grams", grams)), F.size(grams)))
+    shares = F.transform(templates, lambda own: F.try_divide(F.size(F.array_intersect("grams", own)), F.size(own)))
     return F.coalesce(F.array_max(shares), F.lit(0.0))
 
 

@@ -9,7 +9,7 @@ equal is always decided on the text itself, in the bucket.
 2. Each block tallies its minimisers and learns which of them occur twice in the corpus. The others cannot belong to
    a repeated window, so their text stays where it is. A hot minimiser costs one record per block.
 3. The remaining super-k-mers go to their buckets. A bucket that would be too large is dealt into parts; each part is
-   examined alone, and also hands its first copy of each window to a second round, which is keyed by the whole window.
+   examined alone, and also hands its first copy of each window to a second pass, which is keyed by the whole window.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shiftdesk.llm.arrays import find, merge_spans, mix, offsets_of, owners, portions, ranges, runs, window_minima
@@ -38,6 +38,8 @@ WINDOWS_AT_ONCE = 1 << 16
 FRAGMENTS = "bucket long, doc_id long, start long, packed binary, is_part boolean"
 SPANS = "doc_id long, start long, length long"
 
+Examiner = Callable[[pa.Table], Iterable[pa.RecordBatch]]
+
 _SUPER_KMER = np.dtype([("start", "i8"), ("windows", "i8"), ("minimiser", "u8"), ("before", "u8"), ("count", "u4")])
 # Stands for the minimiser before another if there is none, or not always the same.
 _VARIED = np.uint64(0)
@@ -74,7 +76,7 @@ class WindowedCorpus:
         # Rows without an id are spread by their text.
         self._blocks = self._by_block(texts, F.coalesce("doc_id", F.xxhash64("text")))
 
-    def examine(self, examiner: Callable[[pa.Table], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
+    def examine(self, examiner: Examiner, schema: str) -> DataFrame:
         """Apply `examiner` to tables of fragments (`doc_id`, `start`, `packed`), and return all that it yields.
 
         Every window that has an earlier copy is in some table together with an earlier copy, and the earliest
@@ -82,18 +84,14 @@ class WindowedCorpus:
         """
         windows = self._windows
 
-        def examine_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for fragments in whole_keys(batches, "bucket", "packed", EXAMINED_BYTES):
-                yield from examiner(fragments)
-
         def hand_on(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for part in whole_keys((batch.filter(batch["is_part"]) for batch in batches), "bucket", "packed", 0):
                 yield from _first_copies(part, windows)
 
-        first_round = _in_buckets(self._fragments())
-        handed_on = first_round.mapInArrow(hand_on, "doc_id long, start long, packed binary")
-        second_round = _in_buckets(handed_on.withColumn("bucket", F.xxhash64("packed")))
-        return first_round.mapInArrow(examine_all, schema).union(second_round.mapInArrow(examine_all, schema))
+        first_pass = in_buckets(self._fragments())
+        handed_on = first_pass.mapInArrow(hand_on, "doc_id long, start long, packed binary")
+        second_pass = in_buckets(handed_on.withColumn("bucket", F.xxhash64("packed")))
+        return examine_buckets(first_pass, examiner, schema).union(examine_buckets(second_pass, examiner, schema))
 
     def without(self, spans: DataFrame) -> DataFrame:
         """Cut spans (`doc_id`, `start`, `length`), which may overlap, from their documents.
@@ -106,7 +104,17 @@ class WindowedCorpus:
             "doc_id long, size long, removed array<struct<start: long, length: long>>, kept binary",
         )
 
-    def _by_block(self, rows: DataFrame, key) -> GroupedData:
+    def suffixes(self, spans: DataFrame, limit: int | None = None) -> DataFrame:
+        """For each place at which spans start, the text from there to the end of the run that the spans cover.
+
+        Gives `doc_id`, `start` and `length`, the symbol `before` it or nothing, and its first `limit` symbols `packed`.
+        """
+        windows = self._windows
+        return self._blocks.cogroup(self._by_block(spans, F.col("doc_id"))).applyInArrow(
+            lambda rows, wanted: _Block(rows, windows).suffixes(wanted, limit), f"{SPANS}, before binary, packed binary"
+        )
+
+    def _by_block(self, rows: DataFrame, key: Column) -> GroupedData:
         return rows.withColumn("block", F.pmod(F.xxhash64(key), F.lit(self._block_count))).groupBy("block")
 
     def _fragments(self) -> DataFrame:
@@ -123,6 +131,21 @@ class WindowedCorpus:
         )
 
 
+def in_buckets(fragments: DataFrame) -> DataFrame:
+    """Bring the fragments of each `bucket` together."""
+    return fragments.repartition("bucket").sortWithinPartitions("bucket")
+
+
+def examine_buckets(buckets: DataFrame, examiner: Examiner, schema: str) -> DataFrame:
+    """Apply `examiner` to fragments that are `in_buckets`, one large bucket or several small ones at a time."""
+
+    def examine_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for fragments in whole_keys(batches, "bucket", "packed", EXAMINED_BYTES):
+            yield from examiner(fragments)
+
+    return buckets.mapInArrow(examine_all, schema)
+
+
 def in_corpus_order(fragments: pa.Table) -> pa.Table:
     """Fragments sorted so that of two windows the one that comes first in the table comes first in the corpus."""
     return fragments.sort_by([("doc_id", "ascending"), ("start", "ascending")])
@@ -191,6 +214,23 @@ class _Block:
             }
         )
 
+    def suffixes(self, spans: pa.Table, limit: int | None) -> pa.Table:
+        """The rows of `WindowedCorpus.suffixes` for this block."""
+        offsets, starts = self.symbols.offsets, self._origins(column(spans, "doc_id")) + column(spans, "start")
+        text, run_starts, run_ends = _merge_within_texts(offsets, starts, starts + column(spans, "length"))
+        starts = np.unique(starts)
+        run = np.searchsorted(run_starts, starts, "right") - 1
+        ids, lengths = self.ids[text[run]], run_ends[run] - starts
+        return pa.table(
+            {
+                "doc_id": ids,
+                "start": starts - self._origins(ids),
+                "length": lengths,
+                "before": pa.array(self.symbols.cut(np.maximum(starts - 1, offsets[text[run]]), starts), pa.binary()),
+                "packed": pa.array(self.symbols.cut(starts, starts + lengths.clip(max=limit)), pa.binary()),
+            }
+        )
+
     def _origins(self, ids: np.ndarray) -> np.ndarray:
         return self.symbols.offsets[np.searchsorted(self.ids, ids)]
 
@@ -246,10 +286,6 @@ def _agreed(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.where(least == np.maximum.reduceat(values, starts), least, _VARIED)
 
 
-def _in_buckets(fragments: DataFrame) -> DataFrame:
-    return fragments.repartition("bucket").sortWithinPartitions("bucket")
-
-
 def _first_copies(part: pa.Table, windows: Windows) -> Iterator[pa.RecordBatch]:
     """The windows of one part of a bucket as fragments of their own, less most that have an earlier copy in it."""
     part = _first_of_each(in_corpus_order(part))

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 
+from shiftdesk.llm.arrays import runs
 from shiftdesk.llm.characters import BLANK, LETTER, NUMBER, OTHER, character_starts, class_table, code_points
 from shiftdesk.llm.texts import SPACE, Texts
 
@@ -36,6 +37,16 @@ def step(state: int, symbol: int) -> tuple[int, bool]:
     return symbol, True
 
 
+def in_stretches(texts: Texts, size: int) -> Texts:
+    """The same bytes with further cuts about `size` apart, which leave all pieces as they are.
+
+    A cut lies between a printing ASCII character and a space or line feed. No piece spans that, nor looks across it.
+    """
+    before, after = texts.data[:-1], texts.data[1:]
+    safe = np.flatnonzero((before > SPACE) & (before < 0x7F) & ((after == SPACE) | (after == ord("\n")))) + 1
+    return Texts(texts.data, np.union1d(texts.offsets, safe[runs(safe // size)[0]]))
+
+
 class Pretokenizer:
     """The automaton as tables. Functions from states to states are numbered, the constant ones first."""
 

@@ -61,7 +61,8 @@ class FeatureSets:
 
     def take(self, rows: np.ndarray) -> FeatureSets:
         """Those of some of the texts."""
-        return FeatureSets(self.features[ranges(offsets_of(self.counts)[:-1][rows], self.counts[rows])], self.counts[rows])
+        starts, counts = offsets_of(self.counts)[:-1][rows], self.counts[rows]
+        return FeatureSets(self.features[ranges(starts, counts)], counts)
 
     def sums(self, values: np.ndarray) -> np.ndarray:
         """For each text, the sum of the values of its features."""

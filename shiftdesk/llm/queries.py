@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shiftdesk.files import Folder
 from shiftdesk.llm import bpe
 from shiftdesk.llm.decontamination import find_contamination
 from shiftdesk.llm.licences import scan_licences, train_licence_model
@@ -20,6 +21,7 @@ from shiftdesk.llm.top_k import quantized, top_inner_products
 
 GOOD_SCORE = 0.7
 QUERY_EVERY = 50
+ROW_GROUP_BYTES = 128 << 20
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # The session setting that holds the key of the surrogates. The trial key is public, and so protects nothing.
 SURROGATE_KEY_SETTING = "spark.shiftdesk.surrogates.secret"
@@ -40,24 +42,24 @@ def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's chance of being good, and whether its label was kept from the model."""
     score = quality_model(spark, folder).score("text")
-    scored = read_table(spark, folder, "documents").select("doc_id", _held_out().alias("held_out"), score.alias("score"))
+    scored = read_documents(spark, folder).select("doc_id", _held_out().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int"))
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Every document that holds at least 80% of a benchmark item's five-word shingles, with that item."""
-    return find_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return find_contamination(read_documents(spark, folder), read_table(spark, folder, "benchmark"))
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without the runs of three or more lines that came earlier."""
-    cleaned = remove_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+    cleaned = remove_repeated_lines(read_documents(spark, folder).select("doc_id", "text"))
     return cleaned.select("document.doc_id", "n_lines", F.size("removed_lines").alias("n_removed"), "text")
 
 
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of the text decoded from them."""
-    encoded = bpe.encode_and_verify(read_table(spark, folder, "documents"), tokenizer())
+    encoded = bpe.encode_and_verify(read_documents(spark, folder), tokenizer())
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids_sha256", "decoded_sha256")
 
 
@@ -76,19 +78,19 @@ def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def licence_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's licence family, as a classifier predicts it and a template confirms it."""
-    documents = read_table(spark, folder, "documents")
+    documents = read_documents(spark, folder)
     return scan_licences(documents, train_licence_model(documents))
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash, and the smallest id that links of three bits or fewer lead to."""
-    groups = near_duplicate_groups(read_table(spark, folder, "documents"))
+    groups = near_duplicate_groups(read_documents(spark, folder))
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
 def pii_surrogates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document with made-up values in place of its personal data."""
-    return replace_entities(read_table(spark, folder, "documents"), spark.conf.get(SURROGATE_KEY_SETTING, TRIAL_KEY))
+    return replace_entities(read_documents(spark, folder), spark.conf.get(SURROGATE_KEY_SETTING, TRIAL_KEY))
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -96,6 +98,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents. One small file is read by one task, so its rows are then dealt out over the cores."""
+    documents = read_table(spark, folder, "documents")
+    if Folder(spark, folder).size("documents.parquet") < ROW_GROUP_BYTES and len(documents.inputFiles()) == 1:
+        return documents.repartition(spark.sparkContext.defaultParallelism, "doc_id")
+    return documents
+
+
 def quality_model(spark: SparkSession, folder: str) -> QualityModel:
     """The classifier learned from the folder's labels, of which a quarter are held out to test it."""
     labels = read_table(spark, folder, "labels").where(~_held_out())

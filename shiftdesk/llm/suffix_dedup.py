@@ -5,6 +5,9 @@ The suffix array of the corpus is never built in one piece. Suffixes that begin
 neighbours, and walks the tree of common-prefix intervals with a stack. An interval whose suffixes do not all follow
 the same byte is a maximal repeat, and its suffixes are all its occurrences (Abouelhoda, Kurtz and Ohlebusch,
 "Replacing Suffix Trees with Enhanced Suffix Arrays", 2004).
+
+The maximal repeats of the fragments cover the same bytes as those of the whole texts, which is all that removal needs.
+To list the latter, the few suffixes that begin one are fetched in full and walked once more.
 """
 
 from __future__ import annotations
@@ -15,15 +18,29 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-
-from shiftdesk.llm.arrays import offsets_of, owners, portions, ranges, runs
-from shiftdesk.llm.minimisers import BUCKET_LIMIT, SPANS, WindowedCorpus, Windows, corpus_spans, in_corpus_order
+from pyspark.sql import functions as F
+
+from shiftdesk.llm.arrays import offsets_of, portions, ranges, runs
+from shiftdesk.llm.minimisers import (
+    BUCKET_LIMIT,
+    SPANS,
+    WindowedCorpus,
+    Windows,
+    corpus_spans,
+    examine_buckets,
+    in_buckets,
+    in_corpus_order,
+)
 from shiftdesk.llm.texts import Texts, column, window_starts
+from shiftdesk.operators.joins import join_lookup
+from shiftdesk.session import materialize
 
 MIN_BYTES = 100
 # In place of the byte to the left of suffixes: they follow different bytes, or one of them follows none.
 DIVERSE = 256
 OCCURRENCES_AT_ONCE = 1 << 19
+# Bytes of whole suffixes that begin alike and may meet in one place.
+SUBTREE_BYTES = 1 << 26
 
 
 def remove_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES, bucket_limit: int = BUCKET_LIMIT) -> DataFrame:
@@ -39,71 +56,98 @@ def remove_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES, bucket_limi
     """
 
     def later_occurrences(fragments: pa.Table) -> Iterator[pa.RecordBatch]:
-        index = SuffixArray(fragments, min_bytes)
-        reach = np.zeros(len(index.places), np.int64)
-        for ranks, lengths, sizes in index.maximal_repeats():
-            places = index.places[ranks]
-            later = places > np.repeat(np.minimum.reduceat(places, offsets_of(sizes)[:-1]), sizes)
-            np.maximum.at(reach, ranks[later], np.repeat(lengths, sizes)[later])
-        starts, ends = index.places[reach > 0], (index.places + reach)[reach > 0]
-        yield corpus_spans(index.fragments, index.texts.offsets, starts, ends)
+        index = SuffixArray.of_all_windows(fragments, min_bytes)
+        yield corpus_spans(index.fragments, index.texts.offsets, *index.repeated_spans(skip_earliest=True))
 
     corpus = _corpus(documents, min_bytes, bucket_limit)
     return corpus.without(corpus.examine(later_occurrences, SPANS)).withColumnRenamed("size", "n_bytes")
 
 
 def repeat_groups(documents: DataFrame, min_bytes: int = MIN_BYTES, bucket_limit: int = BUCKET_LIMIT) -> DataFrame:
-    """The maximal repeats that `remove_repeats` acts on, one row per occurrence.
+    """Every maximal repeat of at least `min_bytes`, with one row for each of its occurrences.
 
-    The columns are `group_id` (a hash of the repeated bytes), `length`, `doc_id` and `start`. A repeat is maximal
-    within the fragments that travelled. Fragments end where other text runs into a repeat, so a long passage may be
-    reported as a few overlapping groups. A string with more than `bucket_limit` copies is maximal within each part
-    of its bucket. Odd rows are treated as in `remove_repeats`.
+    A repeat is maximal if making it a byte longer at either end would lose an occurrence. The columns are `group_id`
+    (a hash of the repeated bytes), `length`, `doc_id` and `start`. A string with more than `bucket_limit` copies, or
+    more than `SUBTREE_BYTES` of them, is judged in random parts, and listed for those in which it is maximal. Odd rows
+    are treated as in `remove_repeats`.
     """
 
-    def occurrences(fragments: pa.Table) -> Iterator[pa.RecordBatch]:
-        index = SuffixArray(fragments, min_bytes)
-        shifts = column(index.fragments, "start") - index.texts.offsets[:-1]
-        for ranks, lengths, sizes in index.maximal_repeats():
-            places, fragment = index.places[ranks], index.fragment[ranks]
-            samples = places[offsets_of(sizes)[:-1]]
-            yield pa.record_batch(
-                {
-                    "group_id": np.repeat(index.texts.span_hashes(samples, samples + lengths).view(np.int64), sizes),
-                    "length": np.repeat(lengths, sizes),
-                    "doc_id": column(index.fragments, "doc_id")[fragment],
-                    "start": places + shifts[fragment],
-                }
-            )
+    def all_occurrences(fragments: pa.Table) -> Iterator[pa.RecordBatch]:
+        index = SuffixArray.of_all_windows(fragments, min_bytes)
+        starts, ends = index.repeated_spans(skip_earliest=False)
+        yield pa.record_batch({**index.in_corpus(starts), "length": ends - starts})
 
-    schema = "group_id long, length long, doc_id long, start long"
-    return _corpus(documents, min_bytes, bucket_limit).examine(occurrences, schema).distinct()
+    def groups(suffixes: pa.Table) -> Iterator[pa.RecordBatch]:
+        index = SuffixArray.of_whole_suffixes(suffixes, min_bytes)
+        for ranks, lengths, sizes in index.maximal_repeats():
+            samples = index.places[ranks[offsets_of(sizes)[:-1]]]
+            ids = index.texts.span_hashes(samples, samples + lengths).view(np.int64)
+            repeats = {"group_id": np.repeat(ids, sizes), "length": np.repeat(lengths, sizes)}
+            yield pa.record_batch(repeats | index.in_corpus(index.places[ranks]))
+
+    corpus, subtree = _corpus(documents, min_bytes, bucket_limit), F.xxhash64(F.substring("packed", 1, min_bytes))
+    heads = corpus.suffixes(corpus.examine(all_occurrences, SPANS), min_bytes)
+    heads = materialize(heads.withColumn("subtree", subtree).drop("packed"))
+    diverse = (F.min("before") != F.max("before")) | (F.length(F.min("before")) == 0)
+    subtrees = heads.groupBy("subtree").agg(F.when(diverse, F.ceil(F.sum("length") / SUBTREE_BYTES)).alias("parts"))
+    suffixes = corpus.suffixes(join_lookup(heads, subtrees.dropna(), "subtree").select("doc_id", "start", "length"))
+    bucket = F.xxhash64("subtree", F.pmod(F.xxhash64("doc_id", "start"), "parts"))
+    suffixes = join_lookup(suffixes.withColumn("subtree", subtree), subtrees, "subtree").withColumn("bucket", bucket)
+    return examine_buckets(in_buckets(suffixes), groups, "group_id long, length long, doc_id long, start long")
 
 
 class SuffixArray:
-    """The suffixes of some fragments that can begin a maximal repeat, in byte order, with their common prefixes."""
+    """Suffixes of some fragments in byte order, each with the byte to its `left`, and the prefixes that they share."""
 
-    def __init__(self, fragments: pa.Table, min_bytes: int):
-        self.fragments = in_corpus_order(fragments)
-        self.texts = Texts.of(self.fragments["packed"])
-        places, counts = window_starts(self.texts, min_bytes)
-        left = self.texts.data[places - 1].astype(np.int16)
-        left[offsets_of(counts)[:-1]] = DIVERSE
-        chosen = _worth_sorting(self.texts.gram_hashes(min_bytes)[places], left)
-        places, left, fragment = places[chosen], left[chosen], owners(counts)[chosen]
-        suffixes = self.texts.cut(places, self.texts.offsets[fragment + 1])
+    def __init__(self, fragments: pa.Table, texts: Texts, places: np.ndarray, left: np.ndarray, min_bytes: int):
+        suffixes = texts.cut(places, texts.offsets[np.searchsorted(texts.offsets, places, "right")])
         order = sorted(range(len(suffixes)), key=suffixes.__getitem__)
-        self.places, self.left, self.fragment = places[order], left[order], fragment[order]
+        self.fragments, self.texts, self.places, self.left = fragments, texts, places[order], left[order]
         shared = (_common_prefix(suffixes[upper], suffixes[lower]) for upper, lower in pairwise(order))
         self.common_prefixes = [length if length >= min_bytes else 0 for length in shared] + [0]
 
+    @classmethod
+    def of_all_windows(cls, fragments: pa.Table, min_bytes: int) -> SuffixArray:
+        """Every suffix that can begin a maximal repeat of the fragments."""
+        fragments = in_corpus_order(fragments)
+        texts = Texts.of(fragments["packed"])
+        places, counts = window_starts(texts, min_bytes)
+        left = texts.data[places - 1].astype(np.int16)
+        left[offsets_of(counts)[:-1]] = DIVERSE
+        chosen = _worth_sorting(texts.gram_hashes(min_bytes)[places], left)
+        return cls(fragments, texts, places[chosen], left[chosen], min_bytes)
+
+    @classmethod
+    def of_whole_suffixes(cls, suffixes: pa.Table, min_bytes: int) -> SuffixArray:
+        """Rows that are one suffix each, and have the byte `before` it, if there is one."""
+        texts, before = Texts.of(suffixes["packed"]), Texts.of(suffixes["before"])
+        left = np.full(len(texts), DIVERSE)
+        left[before.lengths > 0] = before.data
+        return cls(suffixes, texts, texts.offsets[:-1], left, min_bytes)
+
     def maximal_repeats(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Some repeats at a time: the ranks of all their occurrences, and each repeat's length and number of them."""
         intervals = left_diverse_intervals(self.common_prefixes, self.left.tolist())
         lengths, firsts, sizes = np.fromiter(intervals, np.dtype((np.int64, 3))).T
-        for some in portions(sizes, OCCURRENCES_AT_ONCE):
+        for some in portions(sizes + lengths // 8, OCCURRENCES_AT_ONCE):
             yield ranges(firsts[some], sizes[some]), lengths[some], sizes[some]
 
+    def repeated_spans(self, skip_earliest: bool) -> tuple[np.ndarray, np.ndarray]:
+        """Where occurrences of maximal repeats start, and where the longest of those that start there ends."""
+        reach = np.zeros(len(self.places), np.int64)
+        for ranks, lengths, sizes in self.maximal_repeats():
+            places, lengths = self.places[ranks], np.repeat(lengths, sizes)
+            if skip_earliest:
+                lengths[places == np.repeat(np.minimum.reduceat(places, offsets_of(sizes)[:-1]), sizes)] = 0
+            np.maximum.at(reach, ranks, lengths)
+        return self.places[reach > 0], (self.places + reach)[reach > 0]
+
+    def in_corpus(self, places: np.ndarray) -> dict[str, np.ndarray]:
+        """The `doc_id` and `start` of places in the fragments."""
+        fragment = np.searchsorted(self.texts.offsets, places, "right") - 1
+        start = column(self.fragments, "start")[fragment] + places - self.texts.offsets[fragment]
+        return {"doc_id": column(self.fragments, "doc_id")[fragment], "start": start}
+
 
 def left_diverse_intervals(common_prefixes: Iterable[int], left: Iterable[int]) -> Iterator[tuple[int, int, int]]:
     """Walk the tree of common-prefix intervals bottom up; give (length, first rank, size) of the left-diverse ones.

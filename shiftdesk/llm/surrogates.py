@@ -40,16 +40,18 @@ _MADE_UP = (*STRUCTURED, SURNAME)
 _BEFORE, _AFTER = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 # Most words fail this one test, and are then tried against no kind: a mention has a digit or an @, or is long.
 _MAY_BE_STRUCTURED = r"(?=[\p{L}._%+(-]{0,128}+[\p{N}@]|[\w-]{20})"
+_MAY_BE_PERSON = r"(?=\p{Lu})" + _BEFORE + r"(?=[\p{L}-]{1,40}+\.? \p{Lu})"
 
 
 def replace_entities(documents: DataFrame, secret_key: str, given_names: Sequence[str] = GIVEN_NAMES) -> DataFrame:
     """For each row `doc_id`, its `text` with surrogates, the number of mentions `n_replaced`, and their `kinds`.
 
     Mail and IPv4 addresses, phone, card, account and national id numbers, and assigned secrets keep their separators,
-    capitals and script, and have valid check digits. A person is a capitalised word after a title or a given name, and
-    is then also replaced wherever either name stands alone in that document. `given_names` are groups of names of one
-    script and gender, each a text of words; a given name becomes another of its group. A surrogate depends only on the
-    key and the entity, unless it collides with another entity of the corpus. The key shows in the query plan.
+    capitals and script, and have valid check digits. A person is one or two capitalised words after a title or a given
+    name, and is then also replaced wherever one of those names stands alone in that document. `given_names` are groups
+    of names of one script and gender, each a text of words; a given name becomes another of its group. A surrogate
+    depends only on the key and the entity, unless it collides with another entity of the corpus. The key shows in the
+    query plan.
 
     A null text stays null, and a text of any length is taken whole. Repeated rows and rows without an id are treated
     like any other. Other columns are left out, since they may hold personal data too. An empty table gives no rows.
@@ -81,7 +83,7 @@ def _mentions(texts: DataFrame, given_names: Sequence[str]) -> DataFrame:
     """One row per mention, with its `position` among those of its text. The first also has the text's `names`."""
     given, title = "|".join(rf"\Q{name}\E" for name in given_names) or "(?!)", "|".join(TITLES)
     opening = rf"(?:(?:{title})\.?|{given}) (?:(?:{title})\.? |(?:{given}) |\p{{Lu}}\. ){{0,4}}"
-    person = rf"(?=\p{{Lu}}){_BEFORE}(?=[\p{{L}}-]{{1,40}}+\.? \p{{Lu}}){opening}{CAPITALISED}{_AFTER}"
+    person = f"{_MAY_BE_PERSON}{opening}{CAPITALISED}(?: (?!(?:{given}|{title})\\b){CAPITALISED})?{_AFTER}"
     people = F.array_join(F.regexp_extract_all("text", F.lit(person), 0), " ")
     names = F.array_except(F.regexp_extract_all(people, F.lit(CAPITALISED), 0), F.lit(TITLES))
     # In descending order a double name comes before its first half, and so is matched whole.
@@ -107,8 +109,9 @@ def _mention_pattern(names: Column) -> Column:
 def _surrogates(entities: DataFrame, renamed: dict[str, str], secret_key: str) -> DataFrame:
     """Give each entity a `surrogate` that no other has. Only a given name's may be a real identity."""
     entities, is_given = materialize(entities), F.col("kind") == GIVEN_NAME.name
-    new_name = F.create_map(*(F.lit(name.lower()) for pair in renamed.items() for name in pair)).cast("map<string,string>")
-    settled, pending = entities.where(is_given).withColumn("surrogate", new_name[F.col("identity")]), entities.where(~is_given)
+    names = (F.lit(name.lower()) for pair in renamed.items() for name in pair)
+    new_name = F.create_map(*names).cast("map<string, string>")[F.col("identity")]
+    settled, pending = entities.where(is_given).withColumn("surrogate", new_name), entities.where(~is_given)
     for draw in count():
         drawn = pending.withColumn("surrogate", _draw(secret_key, draw))
         taken = settled.select("surrogate").union(entities.select("identity"))
@@ -127,9 +130,10 @@ def _draw(secret_key: str, draw: int) -> Column:
     seed = F.sha2(F.concat(F.lit(secret_key), F.sha2(message, 256)), 256)
     frame = _by_kind(lambda kind: F.lit(rf"\A{kind.frame}\z"))
     head, body, tail = (F.regexp_extract_all("identity", frame, group)[0] for group in (1, 2, 3))
-    widened = F.concat(body, F.repeat(F.regexp_substr(body, F.lit(r"[\p{L}\p{N}]")), max(0, draw + 1 - DRAWS_IN_FORMAT)))
+    filler = F.coalesce(F.regexp_substr(body, F.lit(r"[\p{L}\p{N}]")), F.lit("0"))
+    added = F.repeat(filler, max(0, draw + 1 - DRAWS_IN_FORMAT))
     # Passing the value through a one-element array has it worked out once, not once per kind.
-    value = F.array(F.concat(head, scrambled(widened, seed), tail))
+    value = F.array(F.concat(head, scrambled(F.concat(body, added), seed), tail))
     return F.transform(value, lambda made_up: _by_kind(lambda kind: kind.finish(made_up)))[0]
 
 

@@ -66,7 +66,7 @@ def without_earlier_bytes(rows, length):
 def without_repeated_windows(rows, length):
     """For each id: its number of words, its removed spans and its kept text."""
     words = {doc_id: words_of(text) for doc_id, text in rows}
-    windows = {key: [" ".join(own[at : at + length]) for at in range(len(own) - length + 1)] for key, own in words.items()}
+    windows = {key: list(zip(*(own[at:] for at in range(length)))) for key, own in words.items()}
     counts, result = Counter(window for own in windows.values() for window in own), {}
     for doc_id, own in words.items():
         gone = bytearray(len(own))

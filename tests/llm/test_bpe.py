@@ -40,7 +40,7 @@ def test_every_short_text_is_cut_as_the_pattern_cuts_it():
     assert pieces == [piece for text in texts for piece in regex.findall(PATTERN, text)]
 
 
-@settings(deadline=None, max_examples=300)
+@settings(deadline=None, max_examples=300, database=None)
 @given(st.lists(st.text() | st.text("'stmdrevl .\t\n\r  \x1c\x859٣é字😀"), max_size=5))
 def test_any_texts_encode_as_in_the_library_and_decode_again(tokenizer, library, texts):
     ids = tokenizer.encode(Texts.of(pa.array(texts, pa.string())))
@@ -75,6 +75,7 @@ def test_the_query_equals_the_library_on_the_sample(spark, data_dir, library):
     expected = []
     for doc_id, text in sorted(sample_documents(data_dir)):
         ids = library.encode_ordinary(text or "")
-        digests = (hashlib.sha256(data).hexdigest() for data in (struct.pack(f"<{len(ids)}I", *ids), (text or "").encode()))
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        digests = (hashlib.sha256(data).hexdigest() for data in (packed, (text or "").encode()))
         expected.append((doc_id, len(ids), *digests))
     assert rows_of(queries.byte_bpe_round_trip(spark, data_dir)) == expected

@@ -18,10 +18,12 @@ def all_pairs(rows, items, threshold=0.8):
     def shingles(words, width):
         return {tuple(words[at : at + width]) for at in range(len(words) - width + 1)}
 
-    found = []
-    items = [(item_id, words) for item_id, text in items if (words := regex.findall(r"[\pL\pN]+", (text or "").casefold()))]
+    def words_of(text):
+        return regex.findall(r"[\pL\pN]+", (text or "").casefold())
+
+    found, items = [], [(item_id, words_of(text)) for item_id, text in items if words_of(text)]
     for doc_id, text in rows:
-        own = regex.findall(r"[\pL\pN]+", (text or "").casefold())
+        own = words_of(text)
         held = {width: shingles(own, width) for width in {min(5, len(words)) for _, words in items}}
         for item_id, words in items:
             wanted = shingles(words, min(5, len(words)))
@@ -32,8 +34,8 @@ def all_pairs(rows, items, threshold=0.8):
 
 @pytest.mark.parametrize("threshold, index_bytes", [(0.8, 1 << 20), (0.5, 4000), (1.0, 1 << 20)])
 def test_the_sketches_miss_no_item_of_any_size(threshold, index_bytes):
-    chance = random.Random(1)
-    items = [(number, prose(f"item {number}", size)) for number, size in enumerate([3, 4, 5, 6, 9, 20, 39, 70, 300] * 3)]
+    chance, sizes = random.Random(1), [3, 4, 5, 6, 9, 20, 39, 70, 300] * 3
+    items = [(number, prose(f"item {number}", size)) for number, size in enumerate(sizes)]
     rows = []
     for number in range(300):
         words = [word if chance.random() > 0.03 else "changed" for word in chance.choice(items)[1].split()]
@@ -42,7 +44,8 @@ def test_the_sketches_miss_no_item_of_any_size(threshold, index_bytes):
     expected = all_pairs(rows, items, threshold)
     arguments = documents(rows), frame(BENCHMARK, items), 5, threshold, index_bytes
     assert 50 < len(expected) < 290 and rows_of(find_contamination(*arguments)) == expected
-    assert {key for (key,) in rows_of(drop_contaminated(*arguments), "doc_id")} == set(range(300)) - {row[0] for row in expected}
+    clean = sorted(set(range(300)) - {row[0] for row in expected})
+    assert rows_of(drop_contaminated(*arguments), "doc_id", "key") == [(number, "other") for number in clean]
 
 
 def test_case_and_punctuation_hide_nothing_even_at_the_end_of_a_very_long_text():

@@ -58,13 +58,13 @@ def test_odd_rows(model):
 
 def test_other_families_can_be_learned_even_from_an_empty_corpus():
     own = {"house": ["For use inside the house only."], "open": ["Anyone may share this freely."]}
-    rows = documents([(1, "FOR USE INSIDE THE HOUSE ONLY"), (2, "Note that anyone may share this freely"), (3, "A house.")])
+    rows = documents([(1, "FOR USE INSIDE THE HOUSE ONLY"), (2, "So anyone may share this freely"), (3, "A house.")])
     found = scan_licences(rows, train_licence_model(documents([]), own))
     assert lookup(found, "doc_id", "family") == {1: "house", 2: "open", 3: "unknown"}
 
 
 def test_the_sample_is_scanned_rightly_and_without_python(spark, data_dir, model):
-    marks = {"MIT License": "MIT", "Apache": "Apache", "GNU": "GPL", "BY-NC": "CC-BY-NC", "rights reserved": "proprietary"}
+    marks = {"MIT License": "MIT", "Apache": "Apache", "GNU": "GPL", "BY-NC": "CC-BY-NC", "reserved": "proprietary"}
     result = scan_licences(queries.read_table(spark, data_dir, "documents"), model)
     assert lookup(result, "doc_id", "families") == {
         doc_id: sorted(family for mark, family in marks.items() if mark in (text or ""))

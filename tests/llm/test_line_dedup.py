@@ -26,8 +26,9 @@ def test_a_very_long_text_is_taken_whole():
 
 
 def test_odd_rows_and_other_columns():
-    rows = [(1, "a\nb\nc"), (1, "a\nb\nc"), (None, "a\nb\nc"), (2, "a\nb\nc\nd"), (2, "a\nb\nc\nd"), (2, "e"), (3, None)]
-    assert rows_of(remove_repeated_lines(documents(rows)), "document.doc_id", "text", "n_lines", "document.n_lines") == [
+    rows = [*[(1, "a\nb\nc"), (2, "a\nb\nc\nd")] * 2, (None, "a\nb\nc"), (2, "e"), (3, None)]
+    result = remove_repeated_lines(documents(rows))
+    assert rows_of(result, "document.doc_id", "text", "n_lines", "document.n_lines") == [
         (None, "a\nb\nc", 3, "other"),
         *[(1, "a\nb\nc", 3, "other")] * 2,
         *[(2, "d", 4, "other")] * 2,

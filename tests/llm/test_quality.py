@@ -45,7 +45,7 @@ def test_held_out_labels_are_predicted_and_cannot_move_a_score(spark, data_dir,
     for doc_id, (held_out, score, predicted) in result.items():
         assert held_out == (zlib.crc32(str(doc_id).encode()) % 4 == 2) and predicted == (score >= 0.7)
     for label in (0, 1):
-        judged = [result[key][2] for key, given in rows_of(labels, "doc_id", "quality") if given == label and result[key][0]]
+        judged = [result[key][2] for (key,) in rows_of(labels.where(f"quality = {label}"), "doc_id") if result[key][0]]
         assert judged.count(label) >= 0.9 * len(judged) > 0
 
     held_out = F.col("doc_id").isin([doc_id for doc_id in result if result[doc_id][0]])

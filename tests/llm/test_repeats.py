@@ -2,11 +2,13 @@
 
 import hashlib
 from collections import defaultdict
+from itertools import islice
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from shiftdesk.llm import queries
 from shiftdesk.llm.minimisers import WindowedCorpus, Windows
@@ -22,27 +24,41 @@ def digest(data):
     return hashlib.sha256(data).hexdigest()
 
 
-@settings(deadline=None, max_examples=200)
-@given(st.lists(st.text("ab", min_size=2, max_size=14), min_size=1, max_size=4))
-def test_the_interval_walk_gives_every_maximal_repeat_with_all_its_occurrences(texts):
-    occurrences, expected, joined = defaultdict(list), set(), "".join(texts)
+def maximal_repeats(texts, length):
+    """By brute force, each maximal repeat's length and its occurrences as (number of the text, start)."""
+    occurrences, found = defaultdict(list), []
     for number, text in enumerate(texts):
         framed = [("start", number), *text, ("end", number)]
         for start in range(len(text)):
-            for end in range(start + 2, len(text) + 1):
-                occurrences[text[start:end]].append((len("".join(texts[:number])) + start, framed[start], framed[end + 1]))
-    for repeat, found in occurrences.items():
-        places, before, after = zip(*found)
+            for end in range(start + length, len(text) + 1):
+                occurrences[text[start:end]].append(((number, start), framed[start], framed[end + 1]))
+    for repeat, contexts in occurrences.items():
+        places, before, after = zip(*contexts)
         if len(set(before)) > 1 and len(set(after)) > 1:
-            expected |= {(repeat, place) for place in places}
+            found.append((len(repeat), list(places)))
+    return sorted(found)
 
-    index = SuffixArray(pa.table({"doc_id": range(len(texts)), "start": [0] * len(texts), "packed": texts}), 2)
-    actual = [
-        (joined[place : place + length], place)
-        for ranks, lengths, sizes in index.maximal_repeats()
-        for place, length in zip(index.places[ranks], lengths.repeat(sizes))
-    ]
-    assert sorted(actual) == sorted(expected)
+
+def listed(groups):
+    occurrences = F.sort_array(F.collect_list(F.struct("doc_id", "start")))
+    return rows_of(groups.groupBy("group_id", "length").agg(occurrences).drop("group_id"))
+
+
+@settings(deadline=None, max_examples=200, database=None)
+@given(st.lists(st.text("ab", min_size=2, max_size=14), min_size=1, max_size=4))
+def test_the_interval_walk_gives_every_maximal_repeat_with_all_its_occurrences(texts):
+    fragments = pa.table({"doc_id": range(len(texts)), "start": [0] * len(texts), "packed": texts})
+    index, found = SuffixArray.of_all_windows(fragments, 2), []
+    for ranks, lengths, sizes in index.maximal_repeats():
+        occurrences = zip(*index.in_corpus(index.places[ranks]).values())
+        found += [(length, sorted(islice(occurrences, size))) for length, size in zip(lengths, sizes)]
+    assert sorted(found) == maximal_repeats(texts, 2)
+
+
+def test_the_groups_of_a_corpus_are_its_maximal_repeats():
+    texts = [(text or "")[:400] for _, text in corpora.repetitive_corpus(1, size=30)]
+    expected = maximal_repeats([text.encode() for text in texts], 30)
+    assert listed(repeat_groups(documents(enumerate(texts)), 30)) == expected
 
 
 @pytest.mark.parametrize("length, bucket_limit", [(100, 16384), (100, 3), (7, 20), (1, 50)])
@@ -59,12 +75,12 @@ def test_repeated_windows_go_as_by_brute_force(length, bucket_limit):
     assert lookup(result, "doc_id", "n_words", "removed", "text") == corpora.without_repeated_windows(rows, length)
 
 
-def test_a_group_lists_all_copies_and_not_only_neighbours():
-    passage = prose("shared", 60)
-    rows = [(number, passage) for number in range(5)] + [(9, prose("other", 60))]
-    groups = rows_of(repeat_groups(documents(rows)))
-    assert len({group_id for group_id, *_ in groups}) == 1
-    assert [row[1:] for row in groups] == [(len(passage.encode()), number, 0) for number in range(5)]
+def test_a_group_is_a_whole_repeat_with_all_its_copies():
+    passage, more = prose("shared", 3_000), prose("more", 40)
+    rows = [(n, f"{prose(n, 10 * n)}{n}{passage}{more * (n < 2)}{n}{prose(n + 0.5, 30)}") for n in range(6)]
+    starts = [(n, text.encode().index(passage.encode())) for n, text in rows]
+    expected = [(len(passage.encode()), starts), (len(f"{passage}{more}".encode()), starts[:2])]
+    assert listed(repeat_groups(documents(rows))) == expected
 
 
 def test_very_long_texts_are_taken_whole():

@@ -38,7 +38,7 @@ def test_fingerprints_of_short_empty_and_very_long_texts():
 
 def test_one_document_of_each_group_stays_with_all_its_columns():
     long, other = prose(1, 3000), prose(2, 50)
-    rows = [(5, long), (3, f"{long} end"), (3, f"{long} end"), (None, long), (7, other), (None, "alone"), (9, None), (8, "")]
+    rows = [(5, long), *[(3, f"{long} end")] * 2, (None, long), (7, other), (None, "alone"), (9, None), (8, "")]
     kept = drop_near_duplicates(documents(rows))
     assert kept.columns == documents(rows).columns
     assert rows_of(kept, "doc_id", "fingerprint") == [(None, "other"), (3, "other"), (7, "other"), (8, "other")]

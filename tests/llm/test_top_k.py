@@ -53,4 +53,5 @@ def test_unusable_rows_take_no_part_and_few_candidates_all_come_back():
 def test_the_query_equals_all_pairs_on_the_sample(spark, data_dir):
     table = pq.read_table(f"{data_dir}/embeddings.parquet").to_pylist()
     rows = [(row["vec_id"], [math.floor(256 * x) for x in row["embedding"]]) for row in table]
-    assert rows_of(queries.exact_top_k(spark, data_dir)) == all_pairs([row for row in rows if row[0] % 50 == 0], rows, 5)
+    asked = [row for row in rows if row[0] % 50 == 0]
+    assert rows_of(queries.exact_top_k(spark, data_dir)) == all_pairs(asked, rows, 5)
