@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shiftdesk.llm.bpe import encode_and_verify
 from shiftdesk.llm.decontamination import drop_contaminated
 from shiftdesk.llm.line_dedup import remove_repeated_lines
-from shiftdesk.llm.queries import GOOD_SCORE, quality_model, read_table, tokenizer
+from shiftdesk.llm.queries import GOOD_SCORE, quality_model, read_documents, read_table, tokenizer
 from shiftdesk.llm.simhash import drop_near_duplicates
 from shiftdesk.session import scratch_folder
 
@@ -61,7 +61,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the folder's documents through all stages. Each stage's result is kept as Parquet in the shared folder."""
-    docs, results = read_table(spark, sf_dir, "documents"), scratch_folder(spark, "corpus")
+    docs, results = read_documents(spark, sf_dir), scratch_folder(spark, "corpus")
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{results}/{name}.parquet")
         docs = read_table(spark, results, name)
