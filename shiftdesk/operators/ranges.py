@@ -31,14 +31,13 @@ def range_blocks(first: Column, last: Column, levels: Sequence[int]) -> Column:
     def inside(number: Column, level: int) -> Column:
         return (F.shiftleft(number, level) >= first) & (F.shiftleft(number + 1, level) <= last + 1)
 
+    def widest(number: Column, level: int) -> Column:
+        return inside(number, level) & ~inside(F.shiftright(number, _BITS_PER_LEVEL), level + _BITS_PER_LEVEL)
+
     def of_level(level: int) -> Column:
         low, high = F.shiftright(first, level), F.shiftright(last, level)
         ends = F.array_union(F.sequence(low, low + _FAN_OUT), F.sequence(high - _FAN_OUT, high))
-        widest = F.filter(
-            ends,
-            lambda number: inside(number, level) & ~inside(F.shiftright(number, _BITS_PER_LEVEL), level + _BITS_PER_LEVEL),
-        )
-        return F.transform(widest, lambda number: _block(level, number))
+        return F.transform(F.filter(ends, lambda number: widest(number, level)), lambda number: _block(level, number))
 
     return F.concat(*map(of_level, levels))
 

@@ -43,7 +43,7 @@ def without_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> Data
 
 def within_range_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys lie between the least and the greatest in `others`, so that a scan can skip the rest."""
-    bounds = others.agg(*(F.struct(F.min(key), F.max(key)).cast("struct<a: string, b: string>") for key in keys)).first()
+    bounds = others.agg(*(F.array(F.min(key), F.max(key)).cast("array<string>") for key in keys)).first()
     for key, ends in zip(keys, bounds):
         rows = rows.where(F.col(key).between(*(F.lit(end).cast(rows.schema[key].dataType) for end in ends)))
     return rows

@@ -88,7 +88,9 @@ def peak_staff_affected(incidents: DataFrame) -> DataFrame:
     stretches = with_neighbour(materialize(levels), in_order.reversed(), "next").where(F.col("active") > 0)
     first_day, last_day = (F.unix_date(time.cast("date")) for time in (F.col("at"), just_before(F.col("next.at"))))
     since = F.greatest(F.col("date").cast("timestamp_ntz"), "at")
-    peak = F.struct(F.col("level").alias("peak_staff"), since.alias("peak_at"), F.col("active").alias("active_incidents"))
+    peak = F.struct(
+        F.col("level").alias("peak_staff"), since.alias("peak_at"), F.col("active").alias("active_incidents")
+    )
     return (
         stretches.withColumn("from_day", F.explode(F.sequence(first_day, last_day, F.lit(_DAYS_AT_ONCE))))
         .withColumn("day", F.explode(F.sequence("from_day", F.least(F.col("from_day") + _DAYS_AT_ONCE - 1, last_day))))

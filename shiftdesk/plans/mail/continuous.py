@@ -28,7 +28,9 @@ from shiftdesk.sinks.warehouse import Draft
 from shiftdesk.sources.schemas import SCHEMAS
 
 # For each tracker ticket, the first snapshot that said which mail it was made from.
-TICKET_ORIGINS = Table("ticket_origins", "ticket_id string, message_id bigint, fetched_at timestamp_ntz, snapshot_id bigint")
+TICKET_ORIGINS = Table(
+    "ticket_origins", "ticket_id string, message_id bigint, fetched_at timestamp_ntz, snapshot_id bigint"
+)
 EARLY_SNAPSHOTS = Table("early_snapshots", SCHEMAS["mail_issues"])
 
 _PERIOD = ["summary", "since", "until", "ticket_id", "opened_by", "group"]
@@ -36,7 +38,7 @@ _PERIOD = ["summary", "since", "until", "ticket_id", "opened_by", "group"]
 
 def record_mail_cycles(draft: Draft, messages: DataFrame, rules: DataFrame, cycle_s: int, desk: Desk = DESK) -> None:
     """Add to a draft the triage of unseen mail, in which a new ticket takes replies from the next cycle on."""
-    triaged = _triaged(draft, messages, rules, _archive(draft), cycle_s, desk)
+    triaged = _triaged(unseen_mail(draft, messages, desk), rules, _archive(draft), cycle_s, desk)
     periods = _candidates(triaged, desk).withColumn("until", F.lit(None))
     record_triage(draft, materialize(catch_replies(triaged, periods)), desk)
 
@@ -49,14 +51,15 @@ def record_desk_cycles(
     Every accepted mail is first taken to open its ticket, and that ticket's changes are worked out with all others.
     They give the periods in which each ticket takes replies, and those decide which of the tickets are really opened.
     """
-    archive = _archive(draft)
+    archive, mail = _archive(draft), unseen_mail(draft, messages, desk)
     snapshots = materialize(snapshots.unionByName(draft.read(EARLY_SNAPSHOTS).limit(0), allowMissingColumns=True))
     origins = _record_origins(draft, without_keys(snapshots.dropna(subset="message_id"), archive, ["ticket_id"]))
     archive = materialize(_with_tracker_ids(archive, origins))
-    triaged = _triaged(draft, messages, rules, without_keys(archive, snapshots, ["ticket_id"]), cycle_s, desk)
+    triaged = _triaged(mail, rules, without_keys(archive, snapshots, ["ticket_id"]), cycle_s, desk)
 
     candidates = _with_tracker_ids(_candidates(triaged, desk), origins)
-    tickets = materialize(with_keys(archive, snapshots, ["ticket_id"]).unionByName(candidates, allowMissingColumns=True))
+    changing = with_keys(archive, snapshots, ["ticket_id"])
+    tickets = materialize(changing.unionByName(candidates, allowMissingColumns=True))
     waiting = within_range_of(draft.read(EARLY_SNAPSHOTS), triaged, ["message_id"])
     due = _followed(snapshots.unionByName(with_keys(waiting, tickets.dropna(subset="group"), ["ticket_id"])), tickets)
     changes = successive_changes(tickets, due, draft.read(LAST_FETCHED), desk, SNAPSHOT_ORDER)
@@ -80,9 +83,9 @@ def _archive(draft: Draft) -> DataFrame:
     return join_lookup(draft.read(TICKET_ARCHIVE), opened, "ticket_id", "left")
 
 
-def _triaged(draft: Draft, messages: DataFrame, rules: DataFrame, archive: DataFrame, cycle_s: int, desk: Desk) -> DataFrame:
+def _triaged(mail: DataFrame, rules: DataFrame, archive: DataFrame, cycle_s: int, desk: Desk) -> DataFrame:
     """Triage against tickets that do not change in these cycles."""
-    triaged = triage(unseen_mail(draft, messages, desk), rules, archive, desk)
+    triaged = triage(mail, rules, archive, desk)
     return materialize(triaged.withColumns(_cycle_columns(period_number(F.col("sent_at"), cycle_s), cycle_s)))
 
 
@@ -97,7 +100,8 @@ def _candidates(triaged: DataFrame, desk: Desk) -> DataFrame:
 
 
 def _record_origins(draft: Draft, snapshots: DataFrame) -> DataFrame:
-    firsts = earliest_per_key(snapshots.select("ticket_id", "message_id", *SNAPSHOT_ORDER), ["ticket_id"], SNAPSHOT_ORDER)
+    claims = snapshots.select("ticket_id", "message_id", *SNAPSHOT_ORDER)
+    firsts = earliest_per_key(claims, ["ticket_id"], SNAPSHOT_ORDER)
     draft.append(TICKET_ORIGINS, without_keys(firsts, draft.read(TICKET_ORIGINS), ["ticket_id"]))
     return draft.read(TICKET_ORIGINS)
 

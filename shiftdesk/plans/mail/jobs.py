@@ -39,7 +39,9 @@ NEW_TICKETS = Table(
     summary string, description string, customer string""",
 )
 REPLY_COMMENTS = Table("reply_comments", "message_id bigint, ticket_id string, sender string, comment_text string")
-TICKET_LINKS = Table("ticket_links", "message_id bigint, ticket_id string, state string, customer string, status string")
+TICKET_LINKS = Table(
+    "ticket_links", "message_id bigint, ticket_id string, state string, customer string, status string"
+)
 LEARNED_WEIGHTS = Table("learned_weights", "token string, weight double")
 
 
@@ -70,7 +72,8 @@ def link_tickets(source: Source, warehouse: Warehouse, desk: Desk = DESK) -> Non
         archive, is_linked = draft.read(TICKET_ARCHIVE), F.col("state") == LINKED
         opened = draft.read(NEW_TICKETS).select("message_id", "customer", F.col("ticket_id").alias("own_id"))
         known = draft.read(TICKET_LINKS).where(is_linked).select("message_id", "ticket_id")
-        draft.replace(TICKET_LINKS, ticket_links(opened.join(known, "message_id", "left"), source["mail_issues"], archive))
+        links = ticket_links(opened.join(known, "message_id", "left"), source["mail_issues"], archive)
+        draft.replace(TICKET_LINKS, links)
         ids = draft.read(TICKET_LINKS).where(is_linked).join(opened, "message_id").select("own_id", "ticket_id")
         moved = join_lookup(archive.withColumnRenamed("ticket_id", "own_id"), ids, "own_id")
         moved = materialize(earliest_per_key(moved, ["own_id"], archive.columns))

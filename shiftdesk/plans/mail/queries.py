@@ -46,7 +46,8 @@ def mail_request_turnaround(spark: SparkSession, folder: str) -> DataFrame:
     source = FileSource(spark, folder)
     accepted = _triaged(spark, folder).where(F.col("outcome") == triage.NEW_TICKET)
     opened = materialize(accepted.select("message_id", F.col("sender").alias("customer"), "sent_at"))
-    found = links.ticket_links(opened.withColumn("ticket_id", F.lit(None)), source["mail_issues"], source["ticket_archive"])
+    unlinked = opened.withColumn("ticket_id", F.lit(None))
+    found = links.ticket_links(unlinked, source["mail_issues"], source["ticket_archive"])
     requests = found.where(F.col("state") == links.LINKED).select("message_id", "ticket_id").join(opened, "message_id")
     return links.turnaround(requests, source["mail_issues"])
 

@@ -1,7 +1,7 @@
 -- uses: inbox_mail, mail_ticket_links
 WITH snapshots AS (
     SELECT ticket_id, fetched_at, issue.assignee IS NOT NULL AS assigned,
-           len([c FOR c IN comments IF contains(c.body, '#S') AND c.author IS DISTINCT FROM 'Desk Bot']) > 0 AS answered,
+           [c FOR c IN comments IF contains(c.body, '#S') AND c.author IS DISTINCT FROM 'Desk Bot'] <> [] AS answered,
            coalesce(issue.status.name IN ('Done', 'Closed'), false) AS closed
     FROM mail_issues
     QUALIFY row_number() OVER (PARTITION BY ticket_id, fetched_at ORDER BY snapshot_id DESC) = 1

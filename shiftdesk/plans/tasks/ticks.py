@@ -29,7 +29,7 @@ class Ticks:
 
     @classmethod
     def up_to(cls, latest: datetime, step_s: int, earliest: datetime, previous: datetime | None) -> Ticks:
-        """Those after the `previous` tick. The very first is the one that `earliest` follows, and serves all its day."""
+        """Those after the `previous` tick. The very first is the last before `earliest`, and serves all its day."""
         if step_s <= 0 or DAY_S % step_s:
             raise ValueError("The seconds between ticks must divide a day.")
         step = timedelta(seconds=step_s)
@@ -69,4 +69,5 @@ def due_at_ticks(schedules: DataFrame, run_log: DataFrame, ticks: Ticks) -> Data
         .agg(F.max("logged_at").alias("last_run"))
     )
     unserved = F.isnull("last_run") | (F.col("last_run") < F.col("last_slot"))
-    return join_lookup(last_slots, last_runs, ["task_name", "as_of"], "left").where(unserved).select("schedule_id", "as_of")
+    due = join_lookup(last_slots, last_runs, ["task_name", "as_of"], "left").where(unserved)
+    return due.select("schedule_id", "as_of")

@@ -53,7 +53,12 @@ def record_snapshots(draft: Draft, issues: DataFrame, desk: Desk = DESK) -> None
 
 
 def record_changes(
-    draft: Draft, changes: DataFrame, issues: DataFrame, tickets: DataFrame, desk: Desk, renamed: DataFrame | None = None
+    draft: Draft,
+    changes: DataFrame,
+    issues: DataFrame,
+    tickets: DataFrame,
+    desk: Desk,
+    renamed: DataFrame | None = None,
 ) -> None:
     """Store and announce the successive changes that snapshots brought to some archive rows.
 

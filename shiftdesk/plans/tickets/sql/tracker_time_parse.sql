@@ -9,7 +9,8 @@ WITH snapshots AS (
 ), readings AS (
     SELECT *, [
         if(shape SIMILAR TO '9999-99-99T99:99:99\.999[+-]9999' AND raw[27] < '6' AND offset_m <= 18 * 60,
-           try_strptime(raw[:23], '%Y-%m-%dT%H:%M:%S.%g') + to_minutes(180 - if(raw[24] = '+', 1, -1) * offset_m), NULL),
+           try_strptime(raw[:23], '%Y-%m-%dT%H:%M:%S.%g')
+           + to_minutes(180 - if(raw[24] = '+', 1, -1) * offset_m), NULL),
         if(shape = '9999-99-99 99:99:99', try_strptime(raw, '%Y-%m-%d %H:%M:%S'), NULL),
         if(shape = '99.99.9999 99:99', try_strptime(raw, '%d.%m.%Y %H:%M'), NULL),
         if(shape = '9999-99-99', try_strptime(raw, '%Y-%m-%d'), NULL)

@@ -61,7 +61,8 @@ class Table:
     @property
     def changes(self) -> Table:
         """The rows that replace or remove keys of this table; for each key, the highest `change_no` holds."""
-        return Table(f"{self.name}.changes", f"{self.schema}, change_no struct<version: int, step: int>, removed boolean")
+        schema = f"{self.schema}, change_no struct<version: int, step: int>, removed boolean"
+        return Table(f"{self.name}.changes", schema)
 
     def write(self, rows: DataFrame, path: str) -> None:
         """Write the declared columns of `rows` to a path that does not exist yet."""

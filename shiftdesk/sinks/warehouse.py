@@ -87,7 +87,8 @@ class Version:
         if table.key and self.paths(table.changes):
             latest = latest_per_key(self.read(table.changes), [table.key], ["change_no"])
             rows = without_keys(rows, latest, [table.key]).union(latest.where("NOT removed").select(*rows.columns))
-        return rows.where(dates.holds(rows[table.dated_by])) if isinstance(dates, DateSpan) and dates != ALL_DATES else rows
+        in_span = isinstance(dates, DateSpan) and dates != ALL_DATES
+        return rows.where(dates.holds(rows[table.dated_by])) if in_span else rows
 
     def added_since(self, table: Table, number: int) -> DataFrame:
         """The rows that versions after the given one added to a stamped table. Older folders are not opened."""
@@ -180,9 +181,8 @@ class Draft(Version):
             removals = removed.select(table.key, F.lit(True).alias("removed"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
         earlier = self._folders_of(table.changes.name)
-        if len(earlier) >= FOLD_AT_FOLDERS:
-            if sum(map(self._root.size, earlier)) >= FOLD_AT_SHARE * sum(map(self._root.size, self._folders_of(table.name))):
-                self.replace(table, self.read(table))
+        if len(earlier) >= FOLD_AT_FOLDERS and self._size(table.changes) >= FOLD_AT_SHARE * self._size(table):
+            self.replace(table, self.read(table))
         self._folders.setdefault(table.name, [])
         change_no = F.struct(F.lit(self.number), F.lit(len(earlier)))
         self.append(table.changes, changes.withColumn("change_no", change_no))
@@ -208,6 +208,9 @@ class Draft(Version):
             self._folders[table_name] += write.result()
         return super()._folders_of(table_name)
 
+    def _size(self, table: Table) -> int:
+        return sum(map(self._root.size, self._folders_of(table.name)))
+
     def _write(self, table: Table, rows: DataFrame, newest_version: int) -> None:
         folder = f"{table.name}/v{newest_version:08d}-{uuid.uuid4().hex[:12]}"
 

@@ -54,9 +54,10 @@ def scan_listed(spark: SparkSession, folder: str, sizes: Mapping[str, int], shee
     names = {name: f"{number}{WORKBOOK_SUFFIX}" for number, name in enumerate(sizes)}
     for name in filter(sizes.get, names):
         source.copy(name, copies, names[name])
-    paths = spark.createDataFrame([(f"{source.path}/{name}", names[name]) for name in names], "path string, copy string")
-    contents = spark.read.load(copies.path, **_FILES).select(F.substring_index("path", "/", -1).alias("copy"), "content")
-    return _unpack(paths.join(contents, "copy", "left"), sheets)
+    paths = [(f"{source.path}/{name}", copy) for name, copy in names.items()]
+    contents = spark.read.load(copies.path, **_FILES).withColumn("copy", F.substring_index("path", "/", -1))
+    files = spark.createDataFrame(paths, "path string, copy string").join(contents.drop("path"), "copy", "left")
+    return _unpack(files, sheets)
 
 
 def _hidden(name: str) -> bool:

@@ -14,8 +14,8 @@ pytest.register_assert_rewrite("tests.support.frames")
 
 @pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory):
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false", "spark.driver.memory": "3g"}
-    settings |= EVENT_LOG_SETTINGS | {"spark.eventLog.dir": str(tmp_path_factory.mktemp("events"))}
+    settings = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"} | EVENT_LOG_SETTINGS
+    settings |= {"spark.driver.memory": "3g", "spark.eventLog.dir": str(tmp_path_factory.mktemp("events"))}
     # The session's zone changes its clocks, to show that no result depends on it.
     session = build_session("local[*]", settings | {"spark.sql.session.timeZone": "America/New_York"})
     session.sparkContext.setLogLevel("ERROR")

@@ -102,8 +102,10 @@ def test_a_mail_is_followed_through_its_tracker_id_to_its_closing(warehouse):
     tracker += [made_from(2, 5, "BI-40"), made_from(1, 6, "BI-20", "2025-01-11", "Done")]
     jobs.link_tickets(source, warehouse)
     jobs.sync_tickets(source, warehouse, tables=["issues", "mail_issues"])
-    assert lookup(warehouse.read(TICKET_ARCHIVE), "ticket_id", "status") == dict.fromkeys(["BI-1", "BI-20", "BI-40"], "Done")
-    assert rows_of(warehouse.read(OUTBOX).where("kind = 'update'"), "source_id", "recipient") == [("BI-20", "ann@corp.example")]
+    statuses = lookup(warehouse.read(TICKET_ARCHIVE), "ticket_id", "status")
+    assert statuses == dict.fromkeys(["BI-1", "BI-20", "BI-40"], "Done")
+    updates = warehouse.read(OUTBOX).where("kind = 'update'")
+    assert rows_of(updates, "source_id", "recipient") == [("BI-20", "ann@corp.example")]
 
 
 def test_a_cycle_that_stops_between_its_halves_loses_and_repeats_nothing(warehouse):

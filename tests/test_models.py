@@ -14,7 +14,7 @@ from shiftdesk.plans.mail.models import learn_word_weights, request_probabilitie
 from shiftdesk.plans.statements import statement
 from shiftdesk.plans.tickets.models import suggest_assignees
 from shiftdesk.plans.workforce.models import cluster_profiles, forecast_calls, predict_abandon_rates
-from shiftdesk.plans.workforce.star import Star
+from shiftdesk.plans.workforce.star import STORED_TIME, Star
 from shiftdesk.sources.tables import FileSource
 from tests.support.frames import Tables, assert_matches_sql, assert_same_rows, database, day, frame, lookup, rows_of
 from tests.support.samples import BRIDGE, fact, incident, link, mail, plan, snapshot
@@ -64,16 +64,17 @@ def test_the_abandon_model_reports_real_rates_and_does_not_see_them(spark, data_
     star, first_day = Star.read(FileSource(spark, data_dir)), day("2025-01-25")
     rates = predict_abandon_rates(star, first_day)
     assert_matches_sql(rates.drop("predicted"), database(data_dir), statement("abandon_rates"))
-    held_out = star.calendar.where("local_date >= '2025-01-25'").select("date_id", "interval_id", F.lit(0).alias("none"))
-    blinded = star.queue_facts.join(held_out, ["date_id", "interval_id"], "left")
-    blinded = replace(star, queue_facts=blinded.withColumn("abandoned", F.col("abandoned") * F.coalesce("none", F.lit(1))))
+    held_out = star.queue_facts.join(star.calendar.where("local_date >= '2025-01-25'"), STORED_TIME, "left")
+    none_abandoned = F.col("abandoned") * F.isnull("local_date").cast("int")
+    blinded = replace(star, queue_facts=held_out.withColumn("abandoned", none_abandoned).to(star.queue_facts.schema))
     assert_same_rows(rows_of(predict_abandon_rates(blinded, first_day).drop("actual")), rows_of(rates.drop("actual")))
 
 
 def test_large_teams_each_get_their_own_tickets():
     teams = ["sales", "billing", "roster", "outage"]
     past = [(f"{team} {member}", f"please {team}") for team in teams for member in range(25) for _ in range(2)]
-    issues = [snapshot(n, str(n), created="2025-01-01", assignee=who, summary=text) for n, (who, text) in enumerate(past)]
+    earlier = "2025-01-01"
+    issues = [snapshot(n, str(n), created=earlier, assignee=who, summary=text) for n, (who, text) in enumerate(past)]
     issues += [snapshot(999, team, created="2025-01-10", summary=f"{team}, please") for team in teams]
     suggested = lookup(suggest_assignees(frame("issues", issues), day("2025-01-10")), "ticket_id", "suggested")
     assert {team: analyst.split()[0] for team, analyst in suggested.items()} == dict(zip(teams, teams))

@@ -81,7 +81,7 @@ def test_a_range_shares_exactly_one_block_with_each_point_in_it():
     points = frame("point int", [(point,) for point in range(-80, 700)])
     met = frame("first int, last int", spans).withColumn("block", F.explode(blocks))
     met = met.join(points.withColumn("block", F.explode(point_blocks(F.col("point"), block_levels(600)))), "block")
-    assert rows_of(met, "first", "point") == [(first, point) for first, last in spans for point in range(first, last + 1)]
+    assert rows_of(met, "first", "point") == [(first, n) for first, last in spans for n in range(first, last + 1)]
 
 
 @pytest.mark.parametrize("fan_out", [2, DIRECT_FAN_OUT + 5])

@@ -8,7 +8,14 @@ import duckdb
 import pytest
 from pyspark.sql import DataFrameReader
 
-from shiftdesk.plans.extracts.jobs import PULL_LOG, IncompleteCopy, extract_tables, land_pull, landed_pulls, landed_table
+from shiftdesk.plans.extracts.jobs import (
+    PULL_LOG,
+    IncompleteCopy,
+    extract_tables,
+    land_pull,
+    landed_pulls,
+    landed_table,
+)
 from shiftdesk.plans.extracts.queries import NEWLY_LOADED_FACTS
 from shiftdesk.plans.mail.jobs import BROKEN_EXPORT_LINES, LANDED_MESSAGES, import_mail_export
 from shiftdesk.plans.mail.traffic import mail_listing
@@ -62,7 +69,8 @@ def test_a_parameter_value_never_alters_the_query(entry):
 
 
 def test_a_repeated_or_failed_pull_leaves_the_others_untouched(warehouse):
-    source, statement = Tables(desk_rules=RULES), "SELECT seq, 1 / (seq - :bad) AS x FROM desk_rules WHERE seq <= :until"
+    source = Tables(desk_rules=RULES)
+    statement = "SELECT seq, 1 / (seq - :bad) AS x FROM desk_rules WHERE seq <= :until"
     for pull_no, until in ((1, 1), (2, 5), (2, 2)):
         land_pull(source, warehouse, "rules", pull_no, statement, {"until": until, "bad": 0})
     folders = warehouse.latest().listing()

@@ -160,15 +160,16 @@ def test_a_backlog_of_a_week_gives_the_runs_of_every_tick_however_it_is_cut(ware
     }
     by_others = [("Daily", at("2025-01-08 08:21")), ("Daily", at("2025-01-09 08:19:59.5"))]
     requests = [mail(n, "outage", sent_at=f"{date.date()} 09:10", folder="Reports") for n, date in enumerate(days)]
-    lookups = Tables(desk_rules=RULES, schedules=rules, run_log=[run(str(time), task_name=task) for task, time in by_others])
-    messages = feed("messages")
+    log = [run(str(time), task_name=task) for task, time in by_others]
+    messages, lookups = feed("messages"), Tables(desk_rules=RULES, schedules=rules, run_log=log)
     job = tasks.dispatch_tasks(messages.stream, lookups, warehouse, DRY_RUN, tick_s=1_800)
     for batch in range(batches):
         messages.add(requests[7 * batch // batches : 7 * (batch + 1) // batches])
         drain(job)
     ticks = [at("2025-01-06 09:00") + timedelta(minutes=30 * number) for number in range(6 * 48 + 1)]
     runs = warehouse.read(RUN_LOG).select("source_id", "logged_at", "origin")
-    assert rows_of(runs.where("origin = 'schedule'").drop("origin")) == one_by_one.scheduled_runs(slots, by_others, ticks)
+    expected = one_by_one.scheduled_runs(slots, by_others, ticks)
+    assert rows_of(runs.where("origin = 'schedule'").drop("origin")) == expected
     assert rows_of(runs.where("origin = 'mail'").drop("origin")) == list(enumerate(ticks[1::48]))
 
 
@@ -218,13 +219,13 @@ def test_changes_in_a_batch_equal_a_sync_after_each_snapshot(warehouse, feed):
 
 
 def test_mail_opens_a_new_ticket_from_the_cycle_after_the_tracker_closed_the_old_one(warehouse, feed):
-    messages, made_from_mail, lookups = feed("messages"), feed("mail_issues"), Tables(desk_rules=RULES)
-    job = desk.run_service_desk(messages.stream, feed("issues").stream, lookups, warehouse, mail_issues=made_from_mail.stream)
+    messages, tracker, lookups = feed("messages"), feed("mail_issues"), Tables(desk_rules=RULES)
+    job = desk.run_service_desk(messages.stream, feed("issues").stream, lookups, warehouse, mail_issues=tracker.stream)
     messages.add([mail(1)])
     drain(job)
     lookups.rows["desk_rules"] = [*RULES, (9, "lexicon", "again", 12)]
     states = {"2025-01-10 09:45": "Open", "2025-01-10 10:00": "Done"}
-    made_from_mail.add(
+    tracker.add(
         snapshot(number, "BI-77", time, status, [f"#S {status}"], summary="Figures") | {"message_id": 1}
         for number, (time, status) in enumerate(states.items())
     )

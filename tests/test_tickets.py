@@ -73,7 +73,8 @@ def test_unfit_times_are_set_aside_or_in_strict_mode_refused(warehouse):
         times.parse_table_times(Tables(issues=issues), warehouse, "issues", strict=True)
     assert warehouse.latest().listing() == {}
     times.parse_table_times(Tables(issues=issues[:1]), warehouse, "issues", strict=True)
-    assert rows_of(warehouse.read(times.parsed_times("issues")), "format_no", "parsed_at") == [(3, at("2025-01-17 13:05"))]
+    parsed = warehouse.read(times.parsed_times("issues"))
+    assert rows_of(parsed, "format_no", "parsed_at") == [(3, at("2025-01-17 13:05"))]
     times.parse_table_times(Tables(issues=issues), warehouse, "issues")
     assert rows_of(warehouse.read(times.unfit_times("issues"))) == [("2", "resolutiondate", "soon")]
 

@@ -113,7 +113,7 @@ def test_amending_a_keyed_table_writes_only_the_changes_until_they_are_folded_in
     for number in range(FOLD_AT_FOLDERS + 1):
         assert warehouse.latest().paths(table) == first_files
         with warehouse.update() as draft:
-            draft.amend(table, notes((number % 3, str(number)), (39 + number, "back")), removed=notes((40 + number, None)))
+            draft.amend(table, notes((number % 3, str(number)), (39 + number, "back")), notes((40 + number, None)))
         expected |= {number % 3: str(number), 39 + number: "back"}
         del expected[40 + number]
         assert rows_of(warehouse.read(table)) == sorted(expected.items())

@@ -164,8 +164,8 @@ def test_twice_the_overlapping_sheets_shuffle_about_twice_the_rows(projects):
     def shuffled_rows(count):
         start, rows = day("2020-01-01"), []
         for number in range(count):
-            history = grid(["A", str(start), "0", "C"], ["A", str(start + timedelta(number)), str(number % projects), "C"])
-            rows += sheet(f"{number:05}", history)
+            newest = ["A", str(start + timedelta(number)), str(number % projects), "C"]
+            rows += sheet(f"{number:05}", grid(["A", str(start), "0", "C"], newest))
         loadable = materialize(sheets.loadable_rows(sheets.judged_rows(frame("sheet_rows", rows))))
         with recorded_work() as work:
             kept = rows_of(scopes.surviving_rows(loadable, scopes.last_covering_sheets(loadable, loadable)))
