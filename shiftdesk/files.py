@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -12,7 +13,7 @@ class Folder:
     """A folder reached through the session's Hadoop settings. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._settings = spark._jsc.hadoopConfiguration()
+        self._jvm, self._settings = spark._jvm, spark._jsc.hadoopConfiguration()
         self._to_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._to_path(path).getFileSystem(self._settings)
         qualified = self._files.makeQualified(self._to_path(path))
@@ -48,14 +49,18 @@ class Folder:
         """The bytes of a file, or of all files in a subfolder."""
         return self._files.getContentSummary(self._child(name)).getLength()
 
+    def parquet_rows(self, name: str) -> int:
+        """The number of rows that a Parquet file's footer states."""
+        parquet = self._jvm.org.apache.parquet.hadoop
+        file = parquet.util.HadoopInputFile.fromPath(self._child(name), self._settings)
+        with closing(parquet.ParquetFileReader.open(file)) as reader:
+            return reader.getRecordCount()
+
     def copy(self, name: str, target: Folder, new_name: str) -> None:
         """Copy a file to a name that is not yet taken in another folder."""
-        source, copy = self._files.open(self._child(name)), target._files.create(target._child(new_name), False)
-        try:
-            source.transferTo(copy)
-        finally:
-            source.close()
-            copy.close()
+        with closing(self._files.open(self._child(name))) as source:
+            with closing(target._files.create(target._child(new_name), False)) as copy:
+                source.transferTo(copy)
 
     def discard(self, name: str) -> None:
         """Remove a subfolder that the caller has just made itself, under a fresh name."""

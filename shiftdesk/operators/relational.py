@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from shiftdesk.operators.joins import join_lookup
 from shiftdesk.session import shuffle_partitions
 
-# Up to this many keys travel inside the query plan.
-INLINE_KEYS = 1_000
+# Up to this many integers are sent to every task.
+BROADCAST_KEYS = 1_000_000
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -50,11 +50,10 @@ def within_range_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) ->
 
 
 def among(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
-    """At least the rows whose integer key occurs in `others`, by a filter alone: on few keys, else on their range."""
-    few = others.select(key).limit(INLINE_KEYS + 1).agg(F.collect_list(key)).first()[0]
-    if len(few) > INLINE_KEYS:
+    """At least the rows whose integer key occurs in `others`, without a shuffle: by the keys, or by their range."""
+    if others.count() > BROADCAST_KEYS:
         return within_range_of(rows, others, [key])
-    return rows.where(f"`{key}` IN ({', '.join(map(str, few)) or 'NULL'})")
+    return rows.join(F.broadcast(others.select(key)), key, "left_semi")
 
 
 def upsert_by_key(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -85,7 +85,7 @@ def successive_changes(
 def with_snapshots(changes: DataFrame, issues: DataFrame, desk: Desk = DESK) -> DataFrame:
     """The `customer` of each change, beside all that a sync stores or sends of the snapshot that it names.
 
-    The changes are settled first, so that the attachments of other snapshots are mostly neither read nor shuffled.
+    The changes are settled first, so that the attachments of other snapshots are dropped where they are read.
     """
     changes = materialize(changes.select("snapshot_id", "customer"))
     snapshots = flatten(among(issues, changes, "snapshot_id"), desk).select("ticket_id", "fetched_at", *SYNCED_FIELDS)

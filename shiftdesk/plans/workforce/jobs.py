@@ -13,7 +13,7 @@ from shiftdesk.dates import DateSpan, trailing_window
 from shiftdesk.functions.clock import moment
 from shiftdesk.operators.relational import replace_where
 from shiftdesk.plans.workforce.audits import RELOADED_DAYS_BACK
-from shiftdesk.plans.workforce.mart import in_regions, interval_mart, placed_actuals, rejected_actuals
+from shiftdesk.plans.workforce.mart import in_regions, interval_mart, planned_actuals, rejected_actuals
 from shiftdesk.plans.workforce.star import Star
 from shiftdesk.session import materialize
 from shiftdesk.settings import HEAD_OFFICE_ZONE
@@ -62,11 +62,11 @@ def refresh_mart(
     star = Star.read(source, zone).within(window)
     if regions is not None:
         star = star.named_in(regions)
-    actuals = materialize(placed_actuals(star, regions))
+    planned = materialize(planned_actuals(star, regions))
     with warehouse.update() as draft:
         for table, build in ((REJECTED_ACTUALS, rejected_actuals), (INTERVAL_MART, interval_mart)):
             reloaded = in_regions(regions) & onwards.holds(F.col(table.dated_by))
-            draft.rewrite(table, partial(replace_where, batch=build(actuals, star), replaced=reloaded), onwards)
+            draft.rewrite(table, partial(replace_where, batch=build(planned), replaced=reloaded), onwards)
 
 
 def backfill_mart(
@@ -76,7 +76,7 @@ def backfill_mart(
     star = Star.read(source, zone)
     if loaded_before is not None:
         star = replace(star, queue_facts=star.queue_facts.where(F.col("loaded_at") < moment(loaded_before)))
-    actuals = materialize(placed_actuals(star))
+    planned = materialize(planned_actuals(star))
     with warehouse.update() as draft:
-        draft.replace(REJECTED_ACTUALS, rejected_actuals(actuals, star))
-        draft.replace(INTERVAL_MART, interval_mart(actuals, star))
+        draft.replace(REJECTED_ACTUALS, rejected_actuals(planned))
+        draft.replace(INTERVAL_MART, interval_mart(planned))

@@ -26,13 +26,23 @@ def placed_actuals(star: Star, regions: Sequence[int] | None = None) -> DataFram
     return join_lookup(queue_actuals(star), places, "skill_id").select(*MART_IDS, *LOCAL_TIME, *SKILL, *ACTUAL_MEASURES)
 
 
-def rejected_actuals(actuals: DataFrame, star: Star) -> DataFrame:
-    """The `placed_actuals` that the mart has no row for, because their interval is not on the intraday grid."""
-    return actuals.join(star.grid_intervals(), "interval_name", "left_anti").select(*actuals.columns)
+def planned_actuals(star: Star, regions: Sequence[int] | None = None) -> DataFrame:
+    """The `placed_actuals` beside their plan, if any, and whether their interval is `on_grid`."""
+    return (
+        placed_actuals(star, regions)
+        .join(whole_plan(star), NAMED_SLOT, "left")
+        .join(star.grid_intervals().withColumn("on_grid", F.lit(True)), "interval_name", "left")
+        .fillna(False, "on_grid")
+    )
+
 
+def rejected_actuals(planned: DataFrame) -> DataFrame:
+    """The `planned_actuals` that the mart has no row for, because their interval is not on the intraday grid."""
+    return planned.where(~F.col("on_grid"))
 
-def interval_mart(actuals: DataFrame, star: Star, *, uncross_after_call: bool = False) -> DataFrame:
-    """One mart row for each of the `placed_actuals` on the grid; without a plan, those columns are null.
+
+def interval_mart(planned: DataFrame, *, uncross_after_call: bool = False) -> DataFrame:
+    """One mart row for each of the `planned_actuals` on the grid; without a plan, those columns are null.
 
     The mart's readers expect its two after-call columns crossed over: the "forecasted" one holds the actual
     seconds, and the "fact" one the forecast seconds per call. `uncross_after_call` puts each under its own name.
@@ -61,11 +71,7 @@ def interval_mart(actuals: DataFrame, star: Star, *, uncross_after_call: bool =
         "forecasted_resources_absents_incl_shrinkage": F.col("required_with_shrinkage"),
         "answered_calls_within_sl": F.col("answered_in_target"),
     }
-    return (
-        actuals.join(star.grid_intervals(), "interval_name", "left_semi")
-        .join(whole_plan(star.on_grid()), NAMED_SLOT, "left")
-        .select(*MART_IDS, *(value.alias(name) for name, value in columns.items()))
-    )
+    return planned.where("on_grid").select(*MART_IDS, *(value.alias(name) for name, value in columns.items()))
 
 
 def calendar_spine(star: Star) -> DataFrame:

@@ -33,8 +33,6 @@ FOLD_AT_SHARE = 0.125
 
 _VERSIONS = "_versions"
 _VERSIONS_PER_FOLDER = 1_000
-# A folder that holds no more than this may have nothing but a schema in it.
-_SCHEMA_BYTES = 1 << 14
 
 
 class Warehouse:
@@ -217,12 +215,12 @@ class Draft(Version):
         @inheritable_thread_target(rows.sparkSession)
         def write() -> list[str]:
             table.write(rows, f"{self._root.path}/{folder}")
+            parts = [f"{folder}/{name}" for name in self._root.names(folder)]
             if table.dated_by:
-                filled = [f"{folder}/{period}" for period in self._root.names(folder)]
+                filled = parts
             else:
-                empty = self._root.size(folder) <= _SCHEMA_BYTES and self._load(table, [folder]).isEmpty()
                 # People read CSV tables, and expect a file of headings even if it has no rows.
-                filled = [] if empty and table.format != "csv" else [folder]
+                filled = [folder] if table.format == "csv" or any(map(self._root.parquet_rows, parts)) else []
             if not filled:
                 self._root.discard(folder)
             return filled

@@ -55,6 +55,8 @@ class Feed:
 def database(folder):
     """A DuckDB connection with a view of each source table in the folder."""
     connection = duckdb.connect()
+    # Otherwise DuckDB takes the many slots of a rule for a few rows, and answers an as-of join with nested loops.
+    connection.execute("SET asof_loop_join_threshold = 0")
     for name in SCHEMAS:
         connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
     return connection

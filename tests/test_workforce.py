@@ -36,13 +36,13 @@ def test_the_mart_has_rows_only_for_actuals_and_nulls_only_without_a_plan():
     star = Star.read(tables(facts, plans))
     after_call = ("forecasted_talk_time_acw_s", "fact_talk_time_acw_s")
     heads = ("scheduled_resources_rm_default", "scheduled_resources_rm_plan_mc")
-    actuals = mart.placed_actuals(star)
-    assert lookup(mart.interval_mart(actuals, star), "interval", "forecasted_calls", *after_call, *heads) == {
+    planned = mart.planned_actuals(star)
+    assert lookup(mart.interval_mart(planned), "interval", "forecasted_calls", *after_call, *heads) == {
         "00:00": (4.0, 50, 20.0, None, None),
         "00:30": (None, 0, None, 4.0, 2.0),
         "23:30": (0.0, 0, 0.0, None, None),
     }
-    uncrossed = mart.interval_mart(actuals, star, uncross_after_call=True)
+    uncrossed = mart.interval_mart(planned, uncross_after_call=True)
     assert lookup(uncrossed, "interval", *after_call)["00:00"] == (20.0, 50)
 
 
