@@ -18,12 +18,12 @@ from shiftdesk.llm.simhash import drop_near_duplicates
 from shiftdesk.session import scratch_folder
 
 
-def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the classifier learned from the folder's labels rejects. A null text counts as empty."""
-    return docs.where(quality_model(spark, folder).score(F.col("text").cast("string")) >= GOOD_SCORE)
+    return docs.where(quality_model(spark, sf_dir).score(F.col("text").cast("string")) >= GOOD_SCORE)
 
 
-def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete later copies of runs of lines and recount `n_chars`. A document that had nothing else goes."""
     changed = F.size("removed_lines") > 0
     document = F.col("document").withField("text", F.col("text"))
@@ -34,18 +34,21 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     return cleaned.select(document.alias("document")).select("document.*")
 
 
-def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of documents linked by SimHash, keep the one with the smallest id."""
+def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Of each group of documents linked by SimHash, keep the one with the smallest id. Empty texts are one group."""
     return drop_near_duplicates(docs)
 
 
-def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark."""
-    return drop_contaminated(docs, read_table(spark, folder, "benchmark"))
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop the documents that hold an item of the folder's benchmark. Null and empty texts hold none."""
+    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
-def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Give each document's token ids and their number, with the digests that prove that they decode to its text."""
+def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Give each document's token ids and their number, with the digests that prove that they decode to its text.
+
+    A null text has no tokens, and every row gives one row.
+    """
     encoded = encode_and_verify(docs, tokenizer())
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids_sha256", "decoded_sha256", "ids")
 
