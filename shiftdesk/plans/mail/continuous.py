@@ -39,8 +39,7 @@ _PERIOD = ["summary", "since", "until", "ticket_id", "opened_by", "group"]
 def record_mail_cycles(draft: Draft, messages: DataFrame, rules: DataFrame, cycle_s: int, desk: Desk = DESK) -> None:
     """Add to a draft the triage of unseen mail, in which a new ticket takes replies from the next cycle on."""
     triaged = _triaged(unseen_mail(draft, messages, desk), rules, _archive(draft), cycle_s, desk)
-    periods = _candidates(triaged, desk).withColumn("until", F.lit(None))
-    record_triage(draft, materialize(catch_replies(triaged, periods)), desk)
+    record_triage(draft, materialize(catch_replies(triaged, _candidates(triaged, desk))), desk)
 
 
 def record_desk_cycles(

@@ -12,7 +12,7 @@ import heapq
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftdesk.operators.joins import join_lookup
@@ -29,8 +29,8 @@ _GROUP = ["reply_key", "cycle"]
 def catch_replies(triaged: DataFrame, periods: DataFrame) -> DataFrame:
     """Turn into replies the passing mail that a period holds; each answers the first ticket in precedence.
 
-    `triaged` has a `cycle` and is read several times. `periods` has `summary`, `since`, `until` (null if open-ended),
-    `ticket_id` and `opened_by`. Those of tickets that mail in `triaged` would open also have that mail's `group`.
+    `triaged` has a `cycle` and is read several times. `periods` has `summary`, `since`, `ticket_id` and `opened_by`,
+    and `until` if any of them can end. Those of tickets that mail in `triaged` would open have that mail's `group`.
     """
     mail = triaged.withColumn("reply_key", F.when(F.col("outcome").isin(REPLY, NEW_TICKET, LOW_SCORE), reply_key()))
     offers = _offers(mail.select(*_GROUP).dropna(), periods.dropna(subset="summary")).dropna(subset="offer")
@@ -56,7 +56,9 @@ def _offers(groups: DataFrame, periods: DataFrame) -> DataFrame:
     are settled by repeating the sweep. Each depends only on earlier cycles, so every pass settles at least the earliest
     that is still wrong, and without any of them one pass is enough.
     """
-    since, until = F.coalesce("since", F.lit(-FOREVER)), F.coalesce("until", F.lit(FOREVER))
+    since, until, sweep = F.coalesce("since", F.lit(-FOREVER)), F.lit(FOREVER), _sweep_endless
+    if "until" in periods.columns:
+        until, sweep = F.coalesce("until", until), _sweep_ending
     follows = F.col("group").eqNullSafe(F.struct(F.col("summary").alias("reply_key"), since.alias("cycle")))
     events = periods.where(since < until).select(
         F.col("summary").alias("reply_key"),
@@ -68,7 +70,7 @@ def _offers(groups: DataFrame, periods: DataFrame) -> DataFrame:
     )
     certain = events.where(F.isnull("needs")).unionByName(groups.withColumn("step", F.lit(_ASKS)), True)
     uncertain = events.dropna(subset="needs")
-    offers = _swept(certain)
+    offers = sweep(_merged(certain))
     if uncertain.isEmpty():
         return offers
     assumed = uncertain.limit(0)
@@ -78,12 +80,27 @@ def _offers(groups: DataFrame, periods: DataFrame) -> DataFrame:
         real = materialize(join_lookup(uncertain, opening, "needs").select(*events.columns).distinct())
         if real.union(assumed).groupBy(*events.columns).count().where("count = 1").isEmpty():
             return offers
-        assumed, offers = real, _swept(certain.unionByName(real))
+        assumed, offers = real, sweep(_merged(certain.unionByName(real)))
 
 
-def _swept(events: DataFrame) -> DataFrame:
+def _merged(events: DataFrame) -> DataFrame:
+    return events.groupBy(*_GROUP, "step", "until").agg(F.min("offer").alias("offer"))
+
+
+def _sweep_endless(events: DataFrame) -> DataFrame:
+    """Where no period ends, mail opens a ticket only if its period is the summary's first, so windows suffice."""
+    earlier = Window.partitionBy("reply_key").orderBy("cycle", "step").rowsBetween(Window.unboundedPreceding, -1)
+    begins = (F.col("step") == _BEGINS) | (F.count("offer").over(earlier) == 0)
+    return (
+        events.withColumn("offer", F.when(begins, F.col("offer")))
+        .withColumn("offer", F.min("offer").over(earlier))
+        .where(F.col("step") == _ASKS)
+        .select(*_GROUP, "offer")
+    )
+
+
+def _sweep_ending(events: DataFrame) -> DataFrame:
     send_with_tasks(__name__)
-    events = events.groupBy(*_GROUP, "step", "until").agg(F.min("offer").alias("offer"))
     in_order = events.repartition("reply_key").sortWithinPartitions(*_GROUP, "step")
     return in_order.mapInArrow(_sweep, events.select(*_GROUP, "offer").schema)
 
