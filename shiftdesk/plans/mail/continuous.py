@@ -53,7 +53,7 @@ def record_desk_cycles(
     archive, mail = _archive(draft), unseen_mail(draft, messages, desk)
     snapshots = materialize(snapshots.unionByName(draft.read(EARLY_SNAPSHOTS).limit(0), allowMissingColumns=True))
     origins = _record_origins(draft, without_keys(snapshots.dropna(subset="message_id"), archive, ["ticket_id"]))
-    archive = materialize(_with_tracker_ids(archive, origins))
+    archive = _with_tracker_ids(archive, origins)
     triaged = _triaged(mail, rules, without_keys(archive, snapshots, ["ticket_id"]), cycle_s, desk)
 
     candidates = _with_tracker_ids(_candidates(triaged, desk), origins)

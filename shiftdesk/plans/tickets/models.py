@@ -12,45 +12,41 @@ from shiftdesk.operators.joins import join_lookup
 from shiftdesk.plans.tickets.snapshots import current
 from shiftdesk.session import materialize
 
-# The share of a ticket's words that is taken to come from its analyst's subjects, and not from those of all.
-_OWN_WORDS = 0.5
+# A word must have been seen in about this many tickets before its evidence counts half.
+_PRIOR_TICKETS = 5
 
 
 def suggest_assignees(issues: DataFrame, first_day: date) -> DataFrame:
-    """A `suggested` analyst for each ticket created from `first_day` on, by naive Bayes on its distinct words.
+    """A `suggested` analyst for each ticket created from `first_day` on.
 
-    Each analyst's word frequencies are smoothed with those of all tickets. A word that an analyst has never had then
-    counts the same for every such analyst, so only the pairs that occur are joined and no evidence is left out. Of the
-    analysts who have had none of a ticket's words, only the busiest can win.
+    A word's lift for an analyst is how much likelier a ticket is to be theirs when it has that word, or else zero.
+    Every lift counts, so a word that a large team shares still points to that team. The greatest sum of squared lifts
+    wins, which keeps the noise of common words small; without any known word, the busiest analyst does.
     """
     words = F.regexp_extract_all(F.lower(F.concat_ws(" ", "summary", "details")), F.lit(r"\p{L}+"), 0)
     tickets = current(issues, ["created", "assignee", "summary", "details"])
     tickets = materialize(tickets.select("ticket_id", "created", "assignee", F.array_distinct(words).alias("words")))
     is_recent = DateSpan(first_day).holds(F.col("created"))
     recent, earlier = tickets.where(is_recent), tickets.where(~is_recent).dropna(subset="assignee")
-    uses = materialize(earlier.select("assignee", F.explode("words").alias("word")).groupBy("word", "assignee").count())
-    analysts = earlier.groupBy("assignee").agg(F.log(F.count("*")).alias("prior"), F.sum(F.size("words")).alias("own"))
-    busiest = analysts.agg(F.max(F.struct(F.col("prior").alias("score"), "assignee"))).scalar()
-    # Decimals add up to the same in any order, so ties always fall the same way.
-    evidence = F.sum(F.col("evidence").cast("decimal(18,12)")).cast("double")
     best = (
         recent.select("ticket_id", F.explode("words").alias("word"))
-        .transform(join_lookup, _word_evidence(uses, analysts), "word")
+        .transform(join_lookup, _word_lifts(earlier), "word")
         .groupBy("ticket_id", "assignee")
-        .agg((F.max("prior") + evidence).alias("score"))
+        .agg(F.sum((F.col("lift") ** 2).cast("decimal(18,17)")).alias("evidence"), F.max("share").alias("share"))
         .groupBy("ticket_id")
-        .agg(F.max(F.struct("score", "assignee")).alias("best"))
+        .agg(F.max_by("assignee", F.struct("evidence", "share", "assignee")).alias("best"))
     )
-    suggested = F.greatest("best", busiest)["assignee"].alias("suggested")
+    busiest = earlier.groupBy("assignee").count().agg(F.max_by("assignee", F.struct("count", "assignee")))
+    suggested = F.coalesce("best", busiest.scalar()).alias("suggested")
     return recent.join(best, "ticket_id", "left").select("ticket_id", "assignee", suggested)
 
 
-def _word_evidence(uses: DataFrame, analysts: DataFrame) -> DataFrame:
-    """The log of how much likelier a word is from an analyst who has had it than from one who has not."""
-    overall = uses.groupBy("word").agg(F.sum("count").alias("overall"))
-    lift = (F.col("count") / F.col("own")) / (F.col("overall") / uses.agg(F.sum("count")).scalar())
+def _word_lifts(tickets: DataFrame) -> DataFrame:
+    workloads = tickets.groupBy("assignee").agg((F.count("*") / tickets.count()).alias("share"))
+    pairs = tickets.select("assignee", F.explode("words").alias("word")).groupBy("word", "assignee").count()
+    lift = (F.col("count") - F.col("uses") * F.col("share")) / (F.col("uses") + _PRIOR_TICKETS)
     return (
-        join_lookup(uses, overall, "word")
-        .transform(join_lookup, analysts, "assignee")
-        .select("word", "assignee", "prior", F.log1p(lift * _OWN_WORDS / (1 - _OWN_WORDS)).alias("evidence"))
+        join_lookup(pairs, pairs.groupBy("word").agg(F.sum("count").alias("uses")), "word")
+        .transform(join_lookup, workloads, "assignee")
+        .select("word", "assignee", "share", F.greatest(lift, F.lit(0.0)).alias("lift"))
     )
