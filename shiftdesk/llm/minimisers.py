@@ -27,6 +27,8 @@ from shiftdesk.llm.arrays import find, merge_spans, mix, offsets_of, owners, por
 from shiftdesk.llm.documents import ids_and_texts
 from shiftdesk.llm.exchange import pack, unpack, whole_keys
 from shiftdesk.llm.texts import Texts, Words, column, window_starts
+from shiftdesk.operators.relational import with_keys
+from shiftdesk.session import materialize
 
 BLOCK_BYTES = 1 << 21
 # Super-k-mers of one minimiser that may meet in one place.
@@ -93,6 +95,26 @@ class WindowedCorpus:
         second_pass = in_buckets(handed_on.withColumn("bucket", F.xxhash64("packed")))
         return examine_buckets(first_pass, examiner, schema).union(examine_buckets(second_pass, examiner, schema))
 
+    def copies_in_parts(self, wanted: DataFrame) -> DataFrame:
+        """Rows of `SPANS` for all copies that split buckets hold of the windows with a wanted `digest` (XXH64).
+
+        `examine` never shows those copies together. Each part is told only of the windows that it holds itself.
+        """
+        windows, parts = self._windows, materialize(self._fragments().where("is_part")).groupBy("bucket")
+
+        def distinct_windows(part: pa.Table) -> pa.Table:
+            packed = pa.Table.from_batches(_first_copies(part, windows))["packed"]
+            return pa.table({"bucket": pa.repeat(part["bucket"][0], len(packed)), "packed": packed})
+
+        def copies(part: pa.Table, asked: pa.Table) -> pa.Table:
+            singles = _single_windows(part, windows)
+            found = pa.concat_tables(some.filter(pc.is_in(some["packed"], asked["packed"])) for some in singles)
+            return found.drop_columns("packed").append_column("length", pa.repeat(windows.length, len(found)))
+
+        held = parts.applyInArrow(distinct_windows, "bucket long, packed binary")
+        held = with_keys(held.withColumn("digest", F.xxhash64("packed")), wanted, ["digest"])
+        return parts.cogroup(held.groupBy("bucket")).applyInArrow(copies, SPANS)
+
     def without(self, spans: DataFrame) -> DataFrame:
         """Cut spans (`doc_id`, `start`, `length`), which may overlap, from their documents.
 
@@ -288,7 +310,12 @@ def _agreed(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 def _first_copies(part: pa.Table, windows: Windows) -> Iterator[pa.RecordBatch]:
     """The windows of one part of a bucket as fragments of their own, less most that have an earlier copy in it."""
-    part = _first_of_each(in_corpus_order(part))
+    for singles in _single_windows(_first_of_each(in_corpus_order(part)), windows):
+        yield from _first_of_each(singles).to_batches()
+
+
+def _single_windows(part: pa.Table, windows: Windows) -> Iterator[pa.Table]:
+    """Every window of some fragments as a fragment of its own, a bounded number at a time."""
     for rows in portions(windows.symbols_of(part["packed"]).lengths - windows.length + 1, WINDOWS_AT_ONCE):
         fragments = part[rows]
         symbols = windows.symbols_of(fragments["packed"])
@@ -298,7 +325,7 @@ def _first_copies(part: pa.Table, windows: Windows) -> Iterator[pa.RecordBatch]:
             "start": ranges(column(fragments, "start"), counts),
             "packed": pa.array(symbols.cut(starts, starts + windows.length), pa.binary()),
         }
-        yield from _first_of_each(pa.table(singles)).to_batches()
+        yield pa.table(singles)
 
 
 def _first_of_each(fragments: pa.Table) -> pa.Table:

@@ -7,16 +7,20 @@ the same byte is a maximal repeat, and its suffixes are all its occurrences (Abo
 "Replacing Suffix Trees with Enhanced Suffix Arrays", 2004).
 
 The maximal repeats of the fragments cover the same bytes as those of the whole texts, which is all that removal needs.
-To list the latter, the few suffixes that begin one are fetched in full and walked once more.
+To list the latter, the few suffixes that begin one are fetched in full and walked once more, in subtrees of bounded
+size (see `subtrees`).
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import xxhash
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +35,8 @@ from shiftdesk.llm.minimisers import (
     in_buckets,
     in_corpus_order,
 )
-from shiftdesk.llm.texts import Texts, column, window_starts
+from shiftdesk.llm.subtrees import diverse_subtrees, in_subtrees, split_subtrees
+from shiftdesk.llm.texts import Texts, column, common_prefix, window_starts
 from shiftdesk.operators.joins import join_lookup
 from shiftdesk.session import materialize
 
@@ -41,6 +46,8 @@ DIVERSE = 256
 OCCURRENCES_AT_ONCE = 1 << 19
 # Bytes of whole suffixes that begin alike and may meet in one place.
 SUBTREE_BYTES = 1 << 26
+# The seed of Spark's xxhash64, so that a repeat has the same id wherever it is found.
+_SEED = 42
 
 
 def remove_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES, bucket_limit: int = BUCKET_LIMIT) -> DataFrame:
@@ -63,13 +70,17 @@ def remove_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES, bucket_limi
     return corpus.without(corpus.examine(later_occurrences, SPANS)).withColumnRenamed("size", "n_bytes")
 
 
-def repeat_groups(documents: DataFrame, min_bytes: int = MIN_BYTES, bucket_limit: int = BUCKET_LIMIT) -> DataFrame:
-    """Every maximal repeat of at least `min_bytes`, with one row for each of its occurrences.
+def repeat_groups(
+    documents: DataFrame,
+    min_bytes: int = MIN_BYTES,
+    bucket_limit: int = BUCKET_LIMIT,
+    subtree_bytes: int = SUBTREE_BYTES,
+) -> DataFrame:
+    """Every maximal repeat of at least `min_bytes`, with one row for each of its occurrences, however many.
 
     A repeat is maximal if making it a byte longer at either end would lose an occurrence. The columns are `group_id`
-    (a hash of the repeated bytes), `length`, `doc_id` and `start`. A string with more than `bucket_limit` copies, or
-    more than `SUBTREE_BYTES` of them, is judged in random parts, and listed for those in which it is maximal. Odd rows
-    are treated as in `remove_repeats`.
+    (the `xxhash64` of the repeated bytes), `length`, `doc_id` and `start`. `bucket_limit` and `subtree_bytes` bound
+    what meets in one task, and affect no result. Odd rows are treated as in `remove_repeats`.
     """
 
     def all_occurrences(fragments: pa.Table) -> Iterator[pa.RecordBatch]:
@@ -78,33 +89,42 @@ def repeat_groups(documents: DataFrame, min_bytes: int = MIN_BYTES, bucket_limit
         yield pa.record_batch({**index.in_corpus(starts), "length": ends - starts})
 
     def groups(suffixes: pa.Table) -> Iterator[pa.RecordBatch]:
-        index = SuffixArray.of_whole_suffixes(suffixes, min_bytes)
+        index = SuffixArray.of_whole_suffixes(suffixes)
         for ranks, lengths, sizes in index.maximal_repeats():
-            samples = index.places[ranks[offsets_of(sizes)[:-1]]]
-            ids = index.texts.span_hashes(samples, samples + lengths).view(np.int64)
+            samples = zip(index.places[ranks[offsets_of(sizes)[:-1]]], lengths)
+            ids = (xxhash.xxh64_intdigest(index.texts.data[start : start + length], _SEED) for start, length in samples)
+            ids = np.fromiter(ids, np.uint64).view(np.int64)
             repeats = {"group_id": np.repeat(ids, sizes), "length": np.repeat(lengths, sizes)}
             yield pa.record_batch(repeats | index.in_corpus(index.places[ranks]))
 
-    corpus, subtree = _corpus(documents, min_bytes, bucket_limit), F.xxhash64(F.substring("packed", 1, min_bytes))
-    heads = corpus.suffixes(corpus.examine(all_occurrences, SPANS), min_bytes)
-    heads = materialize(heads.withColumn("subtree", subtree).drop("packed"))
-    diverse = (F.min("before") != F.max("before")) | (F.length(F.min("before")) == 0)
-    subtrees = heads.groupBy("subtree").agg(F.when(diverse, F.ceil(F.sum("length") / SUBTREE_BYTES)).alias("parts"))
-    suffixes = corpus.suffixes(join_lookup(heads, subtrees.dropna(), "subtree").select("doc_id", "start", "length"))
-    bucket = F.xxhash64("subtree", F.pmod(F.xxhash64("doc_id", "start"), "parts"))
-    suffixes = join_lookup(suffixes.withColumn("subtree", subtree), subtrees, "subtree").withColumn("bucket", bucket)
-    return examine_buckets(in_buckets(suffixes), groups, "group_id long, length long, doc_id long, start long")
+    def suffixes_at(spans: DataFrame, limit: int | None = None) -> DataFrame:
+        return in_subtrees(corpus.suffixes(spans.select("doc_id", "start", "length"), limit), F.lit(min_bytes))
+
+    corpus = _corpus(documents, min_bytes, bucket_limit)
+    found = materialize(corpus.examine(all_occurrences, SPANS))
+    # A split bucket has shown every byte that comes before a window, but not yet every copy of the window.
+    diverse = materialize(diverse_subtrees(suffixes_at(found, min_bytes)))
+    found = found.union(corpus.copies_in_parts(diverse.withColumnRenamed("subtree", "digest")))
+    heads = join_lookup(suffixes_at(found, min_bytes), diverse, "subtree")
+    fitting, above = split_subtrees(suffixes_at(heads), subtree_bytes)
+    buckets = in_buckets(fitting.withColumnRenamed("subtree", "bucket"))
+    within = examine_buckets(buckets, groups, "group_id long, length long, doc_id long, start long")
+    return reduce(DataFrame.union, above, within)
 
 
 class SuffixArray:
-    """Suffixes of some fragments in byte order, each with the byte to its `left`, and the prefixes that they share."""
+    """Suffixes of some fragments in byte order, each with the byte to its `left`, and the prefixes that they share.
+
+    A shared prefix counts only from the depth of the suffix's root on; `roots` has that depth for all, or for each.
+    """
 
-    def __init__(self, fragments: pa.Table, texts: Texts, places: np.ndarray, left: np.ndarray, min_bytes: int):
+    def __init__(self, fragments: pa.Table, texts: Texts, places: np.ndarray, left: np.ndarray, roots: ArrayLike):
         suffixes = texts.cut(places, texts.offsets[np.searchsorted(texts.offsets, places, "right")])
         order = sorted(range(len(suffixes)), key=suffixes.__getitem__)
         self.fragments, self.texts, self.places, self.left = fragments, texts, places[order], left[order]
-        shared = (_common_prefix(suffixes[upper], suffixes[lower]) for upper, lower in pairwise(order))
-        self.common_prefixes = [length if length >= min_bytes else 0 for length in shared] + [0]
+        shared = np.zeros(len(order), np.int64)
+        shared[:-1] = [common_prefix(suffixes[upper], suffixes[lower]) for upper, lower in pairwise(order)]
+        self.common_prefixes = np.where(shared >= np.broadcast_to(roots, len(order))[order], shared, 0).tolist()
 
     @classmethod
     def of_all_windows(cls, fragments: pa.Table, min_bytes: int) -> SuffixArray:
@@ -118,12 +138,12 @@ class SuffixArray:
         return cls(fragments, texts, places[chosen], left[chosen], min_bytes)
 
     @classmethod
-    def of_whole_suffixes(cls, suffixes: pa.Table, min_bytes: int) -> SuffixArray:
-        """Rows that are one suffix each, and have the byte `before` it, if there is one."""
+    def of_whole_suffixes(cls, suffixes: pa.Table) -> SuffixArray:
+        """Rows that are one suffix each, with the `root_depth` of its subtree and the byte `before` it, if any."""
         texts, before = Texts.of(suffixes["packed"]), Texts.of(suffixes["before"])
         left = np.full(len(texts), DIVERSE)
         left[before.lengths > 0] = before.data
-        return cls(suffixes, texts, texts.offsets[:-1], left, min_bytes)
+        return cls(suffixes, texts, texts.offsets[:-1], left, column(suffixes, "root_depth"))
 
     def maximal_repeats(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Some repeats at a time: the ranks of all their occurrences, and each repeat's length and number of them."""
@@ -182,9 +202,3 @@ def _worth_sorting(prefix_hashes: np.ndarray, left: np.ndarray) -> np.ndarray:
     starts, sizes = runs(prefix_hashes[order])
     least, most = np.minimum.reduceat(left[order], starts), np.maximum.reduceat(left[order], starts)
     return order[np.repeat((sizes > 1) & ((least != most) | (most == DIVERSE)), sizes)]
-
-
-def _common_prefix(upper: bytes, lower: bytes) -> int:
-    size = min(len(upper), len(lower))
-    difference = int.from_bytes(upper[:size]) ^ int.from_bytes(lower[:size]) if upper != lower else 0
-    return size - (difference.bit_length() + 7) // 8

@@ -128,6 +128,13 @@ def window_starts(symbols: Texts | Words, width: int) -> tuple[np.ndarray, np.nd
     return ranges(symbols.offsets[:-1], counts), counts
 
 
+def common_prefix(upper: bytes, lower: bytes) -> int:
+    """How many bytes two strings share from their start."""
+    size = min(len(upper), len(lower))
+    difference = int.from_bytes(upper[:size]) ^ int.from_bytes(lower[:size]) if upper != lower else 0
+    return size - (difference.bit_length() + 7) // 8
+
+
 def _octets(data: np.ndarray) -> np.ndarray:
     """For every place, the eight bytes from there on as one integer, with zeros beyond the end."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])

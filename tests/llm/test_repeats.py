@@ -55,10 +55,21 @@ def test_the_interval_walk_gives_every_maximal_repeat_with_all_its_occurrences(t
     assert sorted(found) == maximal_repeats(texts, 2)
 
 
-def test_the_groups_of_a_corpus_are_its_maximal_repeats():
+@pytest.mark.parametrize("limits", [{}, {"bucket_limit": 2, "subtree_bytes": 600}])
+def test_the_groups_of_a_corpus_are_its_maximal_repeats(limits):
     texts = [(text or "")[:400] for _, text in corpora.repetitive_corpus(1, size=30)]
     expected = maximal_repeats([text.encode() for text in texts], 30)
-    assert listed(repeat_groups(documents(enumerate(texts)), 30)) == expected
+    assert listed(repeat_groups(documents(enumerate(texts)), 30, **limits)) == expected
+
+
+def test_a_group_too_large_for_one_task_keeps_all_its_occurrences():
+    passage, endings = prose("hot", 12), [prose(number, 4) for number in range(3)]
+    # Only one copy follows another byte, so most parts of the bucket see nothing that makes the passage maximal.
+    texts = [f"{prose('lead', 9)}{'+' if n else '-'}{passage}{endings[n % 3]}{n % 7}" for n in range(60)]
+    groups = repeat_groups(documents(enumerate(texts)), 30, bucket_limit=8, subtree_bytes=1_000).checkpoint()
+    assert listed(groups) == maximal_repeats([text.encode() for text in texts], 30)
+    repeated = F.substring(F.lit(texts)[F.col("doc_id").cast("int")].cast("binary"), F.col("start") + 1, "length")
+    assert groups.where(F.col("group_id") != F.xxhash64(repeated)).isEmpty()
 
 
 @pytest.mark.parametrize("length, bucket_limit", [(100, 16384), (100, 3), (7, 20), (1, 50)])
