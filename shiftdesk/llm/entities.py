@@ -34,9 +34,22 @@ ALPHABETS = (
     (r"\p{IsArabic}", "بتجدرسعفقكلمن"),
     (r"\p{IsHebrew}", "בגדזחטלסקרשת"),
     (r"\p{IsHan}", "安白方高何江李林马山田王文云周"),
+    (r"\p{IsHiragana}", "あかきさしたちなはまみやら"),
+    (r"\p{IsKatakana}", "アカキサシタチナハマミヤラ"),
+    (r"\p{IsHangul}", "강나도민서수영우은재준지하현"),
+    (r"\p{IsThai}", "กคงจชดตนบมรลวส"),
     (r"\p{L}", "bcdfghklmnprstvz"),
 )
 HEX_DIGITS = "0123456789abcdef"
+# The published beginnings of common services' access tokens, as regular expressions.
+TOKEN_PREFIXES = "AIza AKIA ASIA gh[oprsu]_ github_pat_ glpat- hf_ [rs]k_live_ [rs]k_test_ sk- xox[abprs]-".split()
+# Words that end an English street address.
+STREET_TYPES = "Avenue Boulevard Drive Lane Road Street".split()
+
+# Thai, kana, Han and Hangul, in whose texts no space need stand between a word and a mention.
+_UNSPACED = r"\x{0E00}-\x{0E7F}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}\x{AC00}-\x{D7AF}"
+# A letter or digit that would make a mention beside it part of a longer word.
+WORD_CHARACTER = rf"[\p{{L}}\p{{N}}&&[^{_UNSPACED}]]"
 
 
 @dataclass(frozen=True)
@@ -87,15 +100,45 @@ def _with_valid_octets(address: Column) -> Column:
     return F.array_join(F.transform(F.split(address, r"\."), valid).cast("array<string>"), ".")
 
 
+def _in_hex_digits(address: Column) -> Column:
+    return F.translate(address, "ghiklmnoprstuvz", "abcdefabcdefabc")
+
+
+def _with_house_number(address: Column) -> Column:
+    return F.regexp_replace(address, r"\A0", "1")
+
+
+_GROUP = r"(?::\p{XDigit}{1,4}+)"
+_PREFIX = "|".join(TOKEN_PREFIXES)
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 CAPITALISED = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}\p{L}{0,40}+(?:-\p{Lu}\p{Ll}{1,40}+)?"
 
 EMAIL = Kind(
     "email",
-    r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,127}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}",
+    rf"(?:{WORD_CHARACTER}[{WORD_CHARACTER}._%+-]{{0,127}}+|[{_UNSPACED}])[{_UNSPACED}]{{0,63}}+"
+    rf"@(?:[\p{{L}}\p{{N}}-]{{1,63}}+\.){{1,8}}(?:[\p{{L}}&&[^{_UNSPACED}]]{{2,24}}|[{_UNSPACED}]{{2,3}})",
     frame=r"()(.*)(\.[^.]*)",
 )
 IP_ADDRESS = Kind("ip_address", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)", finish=_with_valid_octets)
+# Global and local addresses, whose first group tells them from times and from qualified names in code.
+IPV6_ADDRESS = Kind(
+    "ipv6_address",
+    rf"(?i:[23][\da-f]{{3}}|f[cd][\da-f]{{2}}|fe80)(?:{_GROUP}{{7}}|{_GROUP}{{0,5}}:{_GROUP}{{1,6}})",
+    frame="(.{5})(.*)()",
+    finish=_in_hex_digits,
+)
+MAC_ADDRESS = Kind(
+    "mac_address",
+    r"(?![\d-]{17})\p{XDigit}{2}(?:(?::\p{XDigit}{2}){5}|(?:-\p{XDigit}{2}){5})",
+    slot=r"\p{XDigit}",
+    finish=_in_hex_digits,
+)
+STREET_ADDRESS = Kind(
+    "street_address",
+    rf"\d{{1,5}} (?:\p{{Lu}}\p{{Ll}}{{1,40}}+ ){{1,3}}(?:{'|'.join(STREET_TYPES)})",
+    frame=r"()(.*)( \S+)",
+    finish=_with_house_number,
+)
 CARD = Kind(
     "card",
     r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}",
@@ -113,6 +156,11 @@ PHONE = Kind(
 IBAN = Kind(
     "iban", r"[A-Z]{2}\d{2}(?: ?[A-Z\d]{4}){3,7}(?: ?\d[A-Z\d]{0,2})?", r"\w", "(..)(.*)()", finish=_with_iban_digits
 )
+ACCESS_TOKEN = Kind(
+    "access_token",
+    rf"(?:{_PREFIX})(?=[\w-]{{0,512}}?\d|[A-Z]{{16}}\b)[\w-]{{16,512}}",
+    frame=f"({_PREFIX.lower()})(.*)()",
+)
 SECRET = Kind(
     "secret", r"[\w-]{20,512}", context=r"""(?=[\w-]{20})(?<=(?i:token|secret|key|password)["']? ?[=:] ?["']?)"""
 )
@@ -126,7 +174,19 @@ SURNAME = Kind(
 GIVEN_NAME = Kind("given_name", r"\p{Lu}\p{L}*")
 
 # The kinds that their form gives away, in the order in which they are tried.
-STRUCTURED = (EMAIL, IP_ADDRESS, CARD, NATIONAL_ID, PHONE, IBAN, SECRET)
+STRUCTURED = (
+    EMAIL,
+    IP_ADDRESS,
+    IPV6_ADDRESS,
+    MAC_ADDRESS,
+    STREET_ADDRESS,
+    CARD,
+    NATIONAL_ID,
+    PHONE,
+    IBAN,
+    ACCESS_TOKEN,
+    SECRET,
+)
 
 
 def scrambled(text: Column, seed: Column) -> Column:

@@ -23,6 +23,7 @@ from shiftdesk.llm.entities import (
     STRUCTURED,
     SURNAME,
     TITLES,
+    WORD_CHARACTER,
     Kind,
     identity_of,
     in_format_of,
@@ -37,21 +38,23 @@ from shiftdesk.session import materialize
 DRAWS_IN_FORMAT = 8
 
 _MADE_UP = (*STRUCTURED, SURNAME)
-_BEFORE, _AFTER = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
-# Most words fail this one test, and are then tried against no kind: a mention has a digit or an @, or is long.
-_MAY_BE_STRUCTURED = r"(?=[\p{L}._%+(-]{0,128}+[\p{N}@]|[\w-]{20})"
+_BEFORE, _AFTER = f"(?<!{WORD_CHARACTER})", f"(?!{WORD_CHARACTER})"
+# Most words fail this one test, and are then tried against no kind: a mention has a digit, an @ or a colon, or is long.
+_MAY_BE_STRUCTURED = r"(?=[\p{L}._%+(-]{0,128}+[\p{N}@:]|[\w-]{20})"
 _MAY_BE_PERSON = r"(?=\p{Lu})" + _BEFORE + r"(?=[\p{L}-]{1,40}+\.? \p{Lu})"
 
 
 def replace_entities(documents: DataFrame, secret_key: str, given_names: Sequence[str] = GIVEN_NAMES) -> DataFrame:
     """For each row `doc_id`, its `text` with surrogates, the number of mentions `n_replaced`, and their `kinds`.
 
-    Mail and IPv4 addresses, phone, card, account and national id numbers, and assigned secrets keep their separators,
-    capitals and script, and have valid check digits. A person is one or two capitalised words after a title or a given
-    name, and is then also replaced wherever one of those names stands alone in that document. `given_names` are groups
-    of names of one script and gender, each a text of words; a given name becomes another of its group. A surrogate
-    depends only on the key and the entity, unless it collides with another entity of the corpus. The key shows in the
-    query plan.
+    Mail, street, IP and MAC addresses, phone, card, account and national id numbers, access tokens and assigned secrets
+    keep their separators, capitals and script, and have valid check digits. They are also found in scripts that set no
+    spaces around them. An IPv6 address is known by its spelling, so a shortened one is not tied to its long form.
+
+    A person is one or two capitalised words after a title or a given name, and is then also replaced wherever one of
+    those names stands alone in that document. `given_names` are groups of names of one script and gender, each a text
+    of words; a given name becomes another of its group. A surrogate depends only on the key and the entity, unless it
+    collides with another entity of the corpus. The key shows in the query plan.
 
     A null text stays null, and a text of any length is taken whole. Repeated rows and rows without an id are treated
     like any other. Other columns are left out, since they may hold personal data too. An empty table gives no rows.
