@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftdesk.functions.numbers import floor_div, safe_ratio, total
@@ -33,6 +33,23 @@ def keyword_scores(mail: DataFrame, rules: DataFrame, *columns: str, desk: Desk
     )
 
 
+def with_scores(mail: DataFrame, rules: DataFrame, wanted: Column, desk: Desk = DESK) -> DataFrame:
+    """One row per message with all its columns, and a `score` where one is `wanted`. No other body is tokenised.
+
+    A message travels beside its first token, so one shuffle both totals its weights and drops its copies.
+    """
+    tokens = F.when(wanted, tokenize(F.col("body"), desk.sign_off)).otherwise(F.array())
+    pieces = mail.select("message_id", F.inline(F.arrays_zip(F.array(F.struct("*")), tokens)).alias("mail", "token"))
+    return (
+        join_lookup(pieces, lexicon(rules), "token", "left")
+        .dropna("all", subset=["mail", "weight"])
+        .groupBy("message_id")
+        .agg(F.first("mail", True).alias("mail"), floor_div(total("weight"), F.count("mail")).alias("score"))
+        .select("mail.*", "score")
+        .withColumn("score", F.when(wanted, F.col("score")))
+    )
+
+
 def lexicon_usage(mail: DataFrame, rules: DataFrame, desk: Desk = DESK) -> DataFrame:
     """For each lexicon word: how often it fires, and how many mails would not be accepted without it."""
     words = lexicon(rules)

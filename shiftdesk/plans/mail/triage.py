@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from shiftdesk.functions.text import normalize_subject, or_empty, strip_signature
 from shiftdesk.operators.joins import join_lookup
-from shiftdesk.plans.mail.scoring import keyword_scores
-from shiftdesk.plans.mail.screening import PASSED, screen, without_copies
+from shiftdesk.plans.mail.scoring import with_scores
+from shiftdesk.plans.mail.screening import PASSED, screen
 from shiftdesk.plans.tickets.archive import open_tickets
-from shiftdesk.session import materialize
 from shiftdesk.settings import DESK, Desk
 from shiftdesk.sinks.outbox import chat_notices, mail_notices
 
@@ -40,20 +39,19 @@ def triage(mail: DataFrame, rules: DataFrame, archive: DataFrame, desk: Desk = D
     and then that of the earliest mail.
     """
     passed = F.col("verdict") == PASSED
-    matched = materialize(
-        without_copies(screen(mail, rules, desk).withColumn("body", F.when(passed, F.col("body"))))
-        .withColumn("reply_key", F.when(passed, reply_key()))
+    matched = (
+        screen(mail, rules, desk)
+        .withColumns({"body": F.when(passed, F.col("body")), "reply_key": F.when(passed, reply_key())})
         .transform(join_lookup, _receivers(archive, desk), "reply_key", "left")
         .select(*_MAIL_COLUMNS, "verdict", "reply_to", "opened_by")
     )
-    scores = keyword_scores(matched.where(passed & F.isnull("reply_to")), rules, desk=desk)
+    scored = with_scores(matched, rules, passed & F.isnull("reply_to"), desk)
     outcome = (
         F.when(~passed, F.col("verdict"))
         .when(F.col("reply_to").isNotNull(), REPLY)
-        .when(F.col("accepted"), NEW_TICKET)
+        .when(F.col("score") >= desk.minimum_score, NEW_TICKET)
         .otherwise(LOW_SCORE)
     )
-    scored = matched.join(scores, "message_id", "left")
     return scored.select(*_MAIL_COLUMNS, outcome.alias("outcome"), "reply_to", "opened_by", "score")
 
 
