@@ -69,7 +69,7 @@ def _with_depths(suffixes: DataFrame, pivots: DataFrame) -> DataFrame:
 
 
 def _repeats_on_paths(measured: DataFrame) -> DataFrame:
-    """The occurrences of the maximal repeats on the pivots' paths. A path has no more forks than its pivot has bytes."""
+    """The occurrences of the maximal repeats on the pivots' paths. A path forks at most once per byte."""
     forks = measured.groupBy("subtree", "depth", _prefix_hash(F.col("depth")).alias("group_id"))
     forks = forks.agg(F.count("*").alias("leaving"), F.min("before").alias("least"), F.max("before").alias("most"))
     path = Window.partitionBy("subtree")

@@ -38,7 +38,7 @@ from shiftdesk.session import materialize
 DRAWS_IN_FORMAT = 8
 
 _MADE_UP = (*STRUCTURED, SURNAME)
-# The tests for ASCII letters change no result. They turn most places away before the costlier Unicode classes are asked.
+# The tests for ASCII letters change no result. They turn most places away before the costly Unicode classes do.
 _BEFORE, _AFTER = f"(?<![a-zA-Z])(?<!{WORD_CHARACTER})", f"(?!{WORD_CHARACTER})"
 # Most words fail here, and are then tried against no kind: a mention has a digit, an @ or a colon, or is long.
 _MAY_BE_STRUCTURED = r"(?![a-zA-Z]{0,19}+[ ,\n])(?=[\p{L}._%+(-]{0,128}+[\p{N}@:]|[\w-]{20})"
