@@ -5,6 +5,8 @@ Two equal runs of `min_lines` lines are certain to share one (Schleimer, Wilkers
 Algorithms for Document Fingerprinting", 2003). Places that share a fingerprint are extended to the left and to the
 right by the line hashes that they carry, and compared with the earliest place that extends the same way. No place is
 paired with all others, so a run that a third of the corpus holds costs no more per copy than any other.
+
+A line may be a whole paragraph, so by default one line is already a run, and every line is a fingerprint.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from shiftdesk.operators.joins import join_lookup
 from shiftdesk.operators.relational import with_columns_once
 from shiftdesk.session import materialize
 
-MIN_LINES = 3
+MIN_LINES = 1
 GRAM_LINES = 2
 _BLANKS = " \t\x0b\x0c\r"
 
@@ -67,7 +69,10 @@ def _later_lines(rows: DataFrame, lines: Column, min_lines: int, gram_lines: int
 
 
 def _winnow(rows: DataFrame, lines: Column, min_lines: int, gram_lines: int) -> DataFrame:
-    """One row per selected fingerprint, with the runs of `min_lines` lines that selected it as `extensions`."""
+    """One row per selected fingerprint, with the runs of `min_lines` lines that selected it as `extensions`.
+
+    A run of one line is also extended by the next, since only a pair covers the blank lines inside a longer repeat.
+    """
     window = min_lines - gram_lines + 1
     trimmed = F.transform(lines, lambda line: F.btrim(line, F.lit(_BLANKS)))
     numbered = F.transform(
@@ -83,16 +88,19 @@ def _winnow(rows: DataFrame, lines: Column, min_lines: int, gram_lines: int) ->
         grams = F.slice("grams", start + 1, window)
         return (start + F.array_position(grams, F.array_min(grams)) - 1).cast("int")
 
-    def extension(start: Column) -> Column:
+    def extension(start: Column, length: int) -> Column:
         return F.struct(
-            F.slice("hashes", start + 1, min_lines).alias("run"),
+            F.slice("hashes", start + 1, length).alias("run"),
             F.col("numbers")[start].alias("first_line"),
-            F.col("numbers")[start + min_lines - 1].alias("last_line"),
+            F.col("numbers")[start + length - 1].alias("last_line"),
         )
 
     def fingerprint(at: Column) -> Column:
         selecting = F.filter(F.sequence(at - window + 1, at), lambda start: F.get("chosen", start) == at)
-        return F.struct(F.col("grams")[at].alias("fingerprint"), F.transform(selecting, extension).alias("extensions"))
+        runs = F.transform(selecting, lambda start: extension(start, min_lines))
+        if min_lines == 1:
+            runs = F.when(at + 1 < F.size("hashes"), F.array_append(runs, extension(at, 2))).otherwise(runs)
+        return F.struct(F.col("grams")[at].alias("fingerprint"), runs.alias("extensions"))
 
     grams = F.transform(starts(gram_lines), lambda start: F.xxhash64(F.slice("hashes", start + 1, gram_lines)))
     rows = with_columns_once(with_columns_once(rows, grams=grams), chosen=F.transform(starts(min_lines), least_gram))

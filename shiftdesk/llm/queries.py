@@ -52,7 +52,7 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document without the runs of three or more lines that came earlier."""
+    """Each document without the lines that came earlier, alone or in runs."""
     cleaned = remove_repeated_lines(read_documents(spark, folder).select("doc_id", "text"))
     return cleaned.select("document.doc_id", "n_lines", F.size("removed_lines").alias("n_removed"), "text")
 

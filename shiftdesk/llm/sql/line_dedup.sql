@@ -1,13 +1,15 @@
 WITH lines AS (
     SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS place
     FROM (SELECT doc_id, string_split(text, chr(10)) AS parts FROM documents)
-), runs AS (
+), pairs AS (
     SELECT doc_id, place AS first_line, max(place) OVER ahead AS last_line, list(trimmed) OVER ahead AS run
     FROM (SELECT *, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS trimmed FROM lines)
     WHERE trimmed <> ''
-    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 1 FOLLOWING)
+), runs AS (
+    FROM pairs WHERE len(run) = 2 UNION ALL SELECT doc_id, first_line, first_line, run[:1] FROM pairs
 ), later AS (
-    FROM runs WHERE len(run) = 3 QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, first_line) > 1
+    FROM runs QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, first_line) > 1
 ), removed AS (
     SELECT DISTINCT doc_id, unnest(generate_series(first_line, last_line)) AS place, true AS gone FROM later
 )

@@ -83,10 +83,11 @@ def without_earlier_lines(rows, length):
     for doc_id, text in sorted(rows):
         lines, gone = (text or "").split("\n"), set()
         filled = [(at, line.strip(" \t\v\f\r")) for at, line in enumerate(lines) if line.strip(" \t\v\f\r")]
-        for start in range(len(filled) - length + 1):
-            numbers, run = zip(*filled[start : start + length])
-            gone.update(range(numbers[0], numbers[-1] + 1) if run in seen else ())
-            seen.add(run)
+        for size in (length, length + 1):
+            for start in range(len(filled) - size + 1):
+                numbers, run = zip(*filled[start : start + size])
+                gone.update(range(numbers[0], numbers[-1] + 1) if run in seen else ())
+                seen.add(run)
         result[doc_id] = sorted(gone), text and "\n".join(line for at, line in enumerate(lines) if at not in gone)
     return result
 

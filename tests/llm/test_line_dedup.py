@@ -2,12 +2,14 @@
 
 import random
 
+import duckdb
 import pytest
 
 from shiftdesk.llm import queries
 from shiftdesk.llm.line_dedup import remove_repeated_lines
-from tests.llm.corpora import documents, sample_documents, without_earlier_lines
-from tests.support.frames import lookup, rows_of
+from shiftdesk.llm.statements import STATEMENTS
+from tests.llm.corpora import documents, prose, sample_documents, without_earlier_lines
+from tests.support.frames import assert_matches_sql, lookup, rows_of
 
 
 @pytest.mark.parametrize("min_lines, gram_lines", [(3, 2), (5, 2), (4, 1), (1, 2)])
@@ -19,6 +21,27 @@ def test_winnowing_misses_no_run(min_lines, gram_lines):
     assert lookup(result, "document.doc_id", "removed_lines", "text") == without_earlier_lines(rows, min_lines)
 
 
+def test_repeats_of_one_or_two_lines_go_however_short_or_rare():
+    paragraph, pair = prose(1, 200), f"{prose(2, 30)}\n{prose(3, 30)}"
+    rows = [(1, paragraph), (2, paragraph), (3, f"{pair}\nEnd."), (4, f"own\n{pair}"), (5, "End.\nagain\nagain")]
+    assert lookup(remove_repeated_lines(documents(rows)), "document.doc_id", "removed_lines", "text") == {
+        1: ([], paragraph),
+        2: ([0], ""),
+        3: ([], f"{pair}\nEnd."),
+        4: ([1, 2], "own"),
+        5: ([0, 2], "again"),
+    }
+
+
+def test_blank_lines_go_only_from_inside_a_repeat_in_the_query_and_its_statement(spark, tmp_path):
+    rows = [(1, "a\nb\n\nc"), (2, "own\n\na\n \nb\n\nmore"), (3, "c\n\nlast"), (4, "\n")]
+    documents(rows).write.parquet(f"{tmp_path}/documents.parquet")
+    result, connection = queries.line_dedup(spark, str(tmp_path)), duckdb.connect()
+    assert rows_of(result, "doc_id", "text") == [rows[0], (2, "own\n\n\nmore"), (3, "\nlast"), rows[3]]
+    connection.read_parquet(f"{tmp_path}/documents.parquet/*.parquet").select("doc_id, text").create_view("documents")
+    assert_matches_sql(result, connection, STATEMENTS["line_dedup"])
+
+
 def test_a_very_long_text_is_taken_whole():
     text = "\n".join(f"line {number % 40_000}" for number in range(60_000))
     [(n_lines, removed)] = rows_of(remove_repeated_lines(documents([(1, text)])), "n_lines", "removed_lines")
@@ -39,7 +62,7 @@ def test_odd_rows_and_other_columns():
 
 
 def test_the_query_equals_brute_force_on_the_sample(spark, data_dir):
-    expected = without_earlier_lines(sample_documents(data_dir), 3)
+    expected = without_earlier_lines(sample_documents(data_dir), 1)
     assert lookup(queries.line_dedup(spark, data_dir), "doc_id", "n_removed", "text") == {
         doc_id: (len(removed), text) for doc_id, (removed, text) in expected.items()
     }
