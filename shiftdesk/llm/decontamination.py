@@ -8,37 +8,42 @@ Items are partitioned by size (Zhu et al., "LSH Ensemble", 2016). A partition's
 document may lack, and its sketches are made longer than that. So a document that holds enough of an item must hold
 part of its sketch, and no match is missed. A partition's smallest size rules out documents that are too short.
 Candidates are then verified on the words themselves.
+
+Tasks make the sketches. Those of a small benchmark are gathered into one index that travels to the documents. Those of
+a larger one stay on the cluster and are joined with the documents' shingle hashes.
 """
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftdesk.llm.arrays import find, offsets_of, owners, portions, ranges, runs
 from shiftdesk.llm.characters import LETTER, NUMBER, class_table, code_points
 from shiftdesk.llm.documents import document_key
-from shiftdesk.llm.texts import SPACE, Texts, Words, window_starts
+from shiftdesk.llm.texts import SPACE, Texts, Words, column, window_starts
+from shiftdesk.operators.joins import join_lookup
 from shiftdesk.operators.relational import with_columns_once, without_keys
 from shiftdesk.session import materialize
 
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
-# So much benchmark text is indexed and sent to the tasks at once. A larger benchmark takes several passes.
+# So much benchmark text is indexed and sent to the tasks. A larger benchmark is joined with the documents.
 INDEX_BYTES = 16 << 20
 # A sketch is this much longer than the number of shingles that a matching document may lack.
 SKETCH_MARGIN = 3
 CANDIDATES_AT_ONCE = 1 << 20
 
 _MATCH = pa.struct([("item_id", pa.int64()), ("shared_shingles", pa.int64()), ("item_shingles", pa.int64())])
+_MATCHES = "array<struct<item_id: long, shared_shingles: long, item_shingles: long>>"
+_SKETCHES = "item_id long, words binary, width long, least_shingles long, hits_needed long, sketch array<long>"
+_PROBES = "key struct<doc_id: long, digest: long>, shingles long, width long, hash long"
 
 
 def find_contamination(
@@ -56,7 +61,13 @@ def find_contamination(
     Null and wordless texts match nothing, and texts of any length are taken whole. Null ids are reported as they
     are, and repeated rows on either side give one row. Other columns are ignored, and an empty table gives no rows.
     """
-    found = _search_all(documents, _shards(benchmark, index_bytes), shingle_words, min_containment)
+    shingler = Shingler(shingle_words, min_containment)
+    sketches, size = _sketches(benchmark, shingler)
+    if size < index_bytes:
+        matches = ContainmentIndex(sketches.toArrow(), shingler).matches(F.col("text"))
+        found = documents.select(document_key(), F.inline(matches))
+    else:
+        found = _joined_matches(documents, sketches, shingler, size, index_bytes)
     containment = (F.col("shared_shingles") / F.col("item_shingles")).alias("containment")
     return found.select("key.doc_id", *_MATCH.names, containment).distinct()
 
@@ -72,11 +83,83 @@ def drop_contaminated(
 
     If the benchmark fits one index, this is a filter and nothing is shuffled.
     """
-    shards, rows = _shards(benchmark, index_bytes), documents.select(document_key(), F.struct("*").alias("document"))
-    if len(shards) > 1:
-        rows = without_keys(rows, _search_all(documents, shards[1:], shingle_words, min_containment), ["key"])
-    matches = ContainmentIndex(shards[0].toArrow(), shingle_words, min_containment).matches(F.col("document.text"))
-    return with_columns_once(rows, matches=matches).where(F.size("matches") == 0).select("document.*")
+    shingler = Shingler(shingle_words, min_containment)
+    sketches, size = _sketches(benchmark, shingler)
+    rows = documents.select(document_key(), F.struct("*").alias("document"))
+    if size < index_bytes:
+        matches = ContainmentIndex(sketches.toArrow(), shingler).matches(F.col("document.text"))
+        return with_columns_once(rows, matches=matches).where(F.size("matches") == 0).select("document.*")
+    found = _joined_matches(documents, sketches, shingler, size, index_bytes)
+    return without_keys(rows, found, ["key"]).select("document.*")
+
+
+class Shingler:
+    """The steps inside a task: cutting texts into words, sketching items and verifying candidates."""
+
+    def __init__(self, shingle_words: int, min_containment: float):
+        if shingle_words < 1 or not 0 < min_containment <= 1:
+            raise ValueError("A shingle needs a word, and the containment must be above 0 and at most 1.")
+        self._is_word = np.isin(class_table(), (LETTER, NUMBER))
+        self._shingle_words, self._min_containment = shingle_words, min_containment
+
+    def words(self, texts: pa.Array | pa.ChunkedArray) -> Words:
+        """The case-folded runs of letters and numbers."""
+        folded = Texts.of(pa.array([text.casefold() for text in texts.cast(pa.string()).to_pylist()], pa.string()))
+        data = np.where(self._is_word[:256], np.arange(256), SPACE).astype(np.uint8).take(folded.data)
+        wide = np.flatnonzero(folded.data >= 0x80)
+        wide_bytes = folded.data[wide]
+        character = np.cumsum(wide_bytes >= 0xC0) - 1
+        data[wide] = np.where(self._is_word[code_points(wide_bytes)][character], wide_bytes, SPACE)
+        return Words(Texts(data, folded.offsets))
+
+    def sketch(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row for each item that has words. Its `width` and `least_shingles` name its size partition."""
+        for batch in batches:
+            for rows, texts in Texts.of(batch["text"]).portions():
+                yield from self._sketch(batch["item_id"][rows], self.words(texts.to_arrow()))
+
+    def verify(self, words: Words, candidates: Iterable[Sequence[tuple[int, bytes]]]) -> pa.ListArray:
+        """The matches of each text among its candidates, which are given by their ids and words."""
+        texts = zip(words.spaced.to_arrow(), candidates)
+        found = [list(self._verify(text.as_py().split(), items)) if items else [] for text, items in texts]
+        return pa.array(found, pa.list_(_MATCH))
+
+    def _sketch(self, ids: pa.Array, words: Words) -> Iterator[pa.RecordBatch]:
+        widths = np.minimum(words.lengths, self._shingle_words)
+        for width in np.unique(widths[widths > 0]).tolist():
+            items = np.flatnonzero(widths == width)
+            counts = words.lengths[items] - width + 1
+            hashes = words.gram_hashes(width)[ranges(words.offsets[items], counts)].view(np.int64)
+            owner, hashes = _distinct(owners(counts), hashes)
+            starts, sizes = runs(owner)
+            # Partitions reach from one power of two to the next, so a task needs to know no other task's items.
+            smallest = 1 << np.log2(sizes).astype(np.int64)
+            lengths = np.minimum(sizes, self._may_lack(2 * smallest - 1) + SKETCH_MARGIN)
+            yield pa.record_batch(
+                {
+                    "item_id": ids.take(items),
+                    "words": words.spaced.to_arrow().take(items),
+                    "width": widths[items],
+                    "least_shingles": smallest - self._may_lack(smallest),
+                    "hits_needed": lengths - self._may_lack(sizes),
+                    "sketch": pa.ListArray.from_arrays(offsets_of(lengths), hashes[ranges(starts, lengths)]),
+                }
+            )
+
+    def _verify(self, words: Sequence[bytes], items: Sequence[tuple[int, bytes]]) -> Iterator[tuple[int, int, int]]:
+        """Count exactly how many shingles of each candidate a text holds, in one pass over it per shingle width."""
+        item_words = (text.split() for _, text in items)
+        wanted = [set(_shingles(own, min(len(own), self._shingle_words))) for own in item_words]
+        sought, held = set().union(*wanted), set()
+        for width in {len(shingle) for shingle in sought}:
+            held |= sought.intersection(_shingles(words, width))
+        for (item_id, _), shingles in zip(items, wanted):
+            if len(shingles - held) <= self._may_lack(len(shingles)):
+                yield item_id, len(shingles & held), len(shingles)
+
+    def _may_lack(self, shingles: np.ndarray | int) -> np.ndarray:
+        # Rounding first keeps a product like 0.8 * 35 from landing just above a whole number.
+        return shingles - np.ceil(np.round(self._min_containment * shingles, 9)).astype(np.int64)
 
 
 @dataclass(frozen=True)
@@ -90,16 +173,14 @@ class SizePartition:
     hits_needed: np.ndarray
 
     @staticmethod
-    def of(width: int, shingle_hashes: dict[int, np.ndarray], min_containment: float) -> SizePartition:
-        """Sketch items, given by number with their sorted distinct hashes of shingles of `width` words."""
-        sizes = [len(hashes) for hashes in shingle_hashes.values()]
-        length = _may_lack(max(sizes), min_containment) + SKETCH_MARGIN
-        lengths = np.minimum(sizes, length)
-        needed = lengths - [_may_lack(size, min_containment) for size in sizes]
-        hashes = np.concatenate([hashes[:length] for hashes in shingle_hashes.values()])
+    def of(sketches: pa.Table, width: int, least_shingles: int) -> SizePartition:
+        """Gather one partition's sketches. Items are numbered by their rows."""
+        own = (column(sketches, "width") == width) & (column(sketches, "least_shingles") == least_shingles)
+        lists = sketches["sketch"].filter(own)
+        hashes = pc.list_flatten(lists).to_numpy()
         order = np.argsort(hashes)
-        items, needed = np.repeat(list(shingle_hashes), lengths)[order], np.repeat(needed, lengths)[order]
-        return SizePartition(width, min(sizes) - _may_lack(min(sizes), min_containment), hashes[order], items, needed)
+        items = np.repeat(np.flatnonzero(own), pc.list_value_length(lists).to_numpy())[order]
+        return SizePartition(width, least_shingles, hashes[order], items, column(sketches, "hits_needed")[items])
 
     def candidates(self, text: np.ndarray, hashes: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[int, int]]:
         """The (text, item) pairs with enough hits, from texts' distinct hashes, in order of text, and their sizes."""
@@ -116,102 +197,121 @@ class SizePartition:
 
 
 class ContainmentIndex:
-    """A bounded set of benchmark items, sketched and ready to travel with the tasks."""
-
-    def __init__(self, items: pa.Table, shingle_words: int, min_containment: float):
-        if shingle_words < 1 or not 0 < min_containment <= 1:
-            raise ValueError("A shingle needs a word, and the containment must be above 0 and at most 1.")
-        self._is_word = np.isin(class_table(), (LETTER, NUMBER))
-        self._shingle_words, self._min_containment = shingle_words, min_containment
-        words = self._words(items["text"])
-        self._ids, self._texts = items["item_id"].to_pylist(), words.spaced.to_arrow()
-        widths = np.minimum(words.lengths, shingle_words)
-        by_size: dict[tuple[int, int], dict[int, np.ndarray]] = defaultdict(dict)
-        for width in np.unique(widths[widths > 0]).tolist():
-            hashes = words.gram_hashes(width)
-            for item in np.flatnonzero(widths == width).tolist():
-                distinct = np.unique(hashes[words.offsets[item] : words.offsets[item + 1] - width + 1])
-                by_size[width, len(distinct).bit_length()][item] = distinct
-        self.partitions = [SizePartition.of(width, members, min_containment) for (width, _), members in by_size.items()]
+    """A bounded set of sketched benchmark items, ready to travel with the tasks."""
+
+    def __init__(self, sketches: pa.Table, shingler: Shingler):
+        self._shingler = shingler
+        self._ids, self._texts = sketches["item_id"].to_pylist(), sketches["words"].combine_chunks()
+        names = sketches.group_by(["width", "least_shingles"]).aggregate([]).to_pylist()
+        self.partitions = [SizePartition.of(sketches, **name) for name in names]
+        entries = sum(len(partition.hashes) for partition in self.partitions)
         # One look at this table turns away most shingles that are in no sketch.
-        self._sketched = np.zeros(max(1 << 20, 4 << len(words.bounds).bit_length()), bool)
+        self._sketched = np.zeros(max(1 << 20, 8 << entries.bit_length()), bool)
         for partition in self.partitions:
             self._sketched[self._slots(partition.hashes)] = True
 
     def matches(self, text: Column) -> Column:
         """The items that a text holds, as an array of (`item_id`, `shared_shingles`, `item_shingles`)."""
 
-        @F.arrow_udf("array<struct<item_id: long, shared_shingles: long, item_shingles: long>>")
+        @F.arrow_udf(_MATCHES)
         def contained_items(texts: pa.Array) -> pa.Array:
             return pa.concat_arrays([self._search(some.to_arrow()) for _, some in Texts.of(texts).portions()])
 
-        return contained_items(F.make_valid_utf8(text.cast("string")))
+        return contained_items(_valid_text(text))
 
     def _search(self, texts: pa.Array) -> pa.ListArray:
-        words, candidates = self._words(texts), defaultdict(list)
+        words, candidates = self._shingler.words(texts), [[] for _ in range(len(texts))]
         for width in {partition.width for partition in self.partitions}:
-            starts, sizes = window_starts(words, width)
-            hashes = words.gram_hashes(width)[starts]
-            likely = self._sketched[self._slots(hashes)]
-            text, hashes = owners(sizes)[likely], hashes[likely]
-            order = np.lexsort((hashes, text))
-            distinct = order[runs(text[order], hashes[order])[0]]
+            text, hashes, sizes = _likely_shingles(words, width, lambda hashes: self._sketched[self._slots(hashes)])
             for partition in (partition for partition in self.partitions if partition.width == width):
-                for row, item in partition.candidates(text[distinct], hashes[distinct], sizes):
+                for row, item in partition.candidates(text, hashes, sizes):
                     candidates[row].append(item)
-        spaced, counts, found = words.spaced.to_arrow(), np.zeros(len(texts), np.int64), []
-        for row in sorted(candidates):
-            verified = list(self._verify(spaced[row].as_py().split(), candidates[row]))
-            counts[row] = len(verified)
-            found += verified
-        return pa.ListArray.from_arrays(offsets_of(counts), pa.array(found, _MATCH))
-
-    def _verify(self, words: Sequence[bytes], items: Sequence[int]) -> Iterator[tuple[int, int, int]]:
-        """Count exactly how many shingles of each candidate a text holds, in one pass over it per shingle width."""
-        item_words = {item: self._texts[item].as_py().split() for item in sorted(items)}
-        wanted = {item: set(_shingles(own, min(len(own), self._shingle_words))) for item, own in item_words.items()}
-        sought, held = set().union(*wanted.values()), set()
-        for width in {len(shingle) for shingle in sought}:
-            held |= sought.intersection(_shingles(words, width))
-        for item, shingles in wanted.items():
-            if len(shingles - held) <= _may_lack(len(shingles), self._min_containment):
-                yield self._ids[item], len(shingles & held), len(shingles)
-
-    def _words(self, texts: pa.Array | pa.ChunkedArray) -> Words:
-        """The case-folded runs of letters and numbers."""
-        folded = Texts.of(pa.array([text.casefold() for text in texts.cast(pa.string()).to_pylist()], pa.string()))
-        data = np.where(self._is_word[:256], np.arange(256), SPACE).astype(np.uint8).take(folded.data)
-        wide = np.flatnonzero(folded.data >= 0x80)
-        wide_bytes = folded.data[wide]
-        character = np.cumsum(wide_bytes >= 0xC0) - 1
-        data[wide] = np.where(self._is_word[code_points(wide_bytes)][character], wide_bytes, SPACE)
-        return Words(Texts(data, folded.offsets))
+        items = ([(self._ids[item], self._texts[item].as_py()) for item in sorted(own)] for own in candidates)
+        return self._shingler.verify(words, items)
 
     def _slots(self, hashes: np.ndarray) -> np.ndarray:
-        return hashes.view(np.int64) & len(self._sketched) - 1
-
+        return hashes & len(self._sketched) - 1
 
-def _shards(benchmark: DataFrame, size: int) -> list[DataFrame]:
-    """The benchmark in as many parts as keep each near `size` bytes."""
-    text = F.make_valid_utf8(F.col("text").cast("string"))
-    items = benchmark.select(F.col("item_id").cast("long"), text.alias("text")).dropna(subset="text").distinct()
-    count = (items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0) // size + 1
-    return [items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == shard) for shard in range(count)]
 
+def _sketches(benchmark: DataFrame, shingler: Shingler) -> tuple[DataFrame, int]:
+    """The sketches of the distinct items, and how many bytes those items have."""
+    items = benchmark.select(F.col("item_id").cast("long"), _valid_text(F.col("text")).alias("text"))
+    items = items.dropna(subset="text").distinct()
+    size = items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0
+    return items.mapInArrow(shingler.sketch, _SKETCHES), size
 
-def _search_all(documents: DataFrame, shards: list[DataFrame], shingle_words: int, min_containment: float) -> DataFrame:
-    """The matches of each document `key`. Those of one shard are stored before the next is searched."""
-    found: list[DataFrame] = []
-    for shard in shards:
-        index = ContainmentIndex(shard.toArrow(), shingle_words, min_containment)
-        matches = documents.select(document_key(), F.inline(index.matches(F.col("text"))))
-        found.append(matches if shard is shards[-1] else materialize(matches))
-    return reduce(DataFrame.union, found)
 
-
-def _may_lack(shingles: int, min_containment: float) -> int:
-    # Rounding first keeps a product like 0.8 * 35 from landing just above a whole number.
-    return shingles - math.ceil(round(min_containment * shingles, 9))
+def _joined_matches(
+    documents: DataFrame, sketches: DataFrame, shingler: Shingler, size: int, index_bytes: int
+) -> DataFrame:
+    """The matches of each document `key`. The documents are read twice, whatever the `size` of the benchmark."""
+
+    @F.arrow_udf(_MATCHES)
+    def verified(texts: pa.Array, candidates: pa.Array) -> pa.Array:
+        found = []
+        for rows, some in Texts.of(texts).portions():
+            items = ([(item["item_id"], item["words"]) for item in own.as_py()] for own in candidates[rows])
+            found.append(shingler.verify(shingler.words(some.to_arrow()), items))
+        return pa.concat_arrays(found)
+
+    sketches = materialize(sketches.withColumn("item", F.monotonically_increasing_id()))
+    entries = sketches.select("item", "width", "least_shingles", "hits_needed", F.explode("sketch").alias("hash"))
+    texts = documents.select(document_key(), _valid_text(F.col("text")).alias("text"))
+    candidates = (
+        join_lookup(_probes(texts, entries, shingler, index_bytes), entries, ["width", "hash"])
+        .where(F.col("shingles") >= F.col("least_shingles"))
+        .groupBy("key", "item", "hits_needed")
+        .count()
+        .where(F.col("count") >= F.col("hits_needed"))
+        .transform(join_lookup, sketches.select("item", "item_id", "words"), "item")
+        # A document that quotes the whole benchmark gets its candidates in rows of about `index_bytes`.
+        .groupBy("key", F.pmod(F.xxhash64("item"), F.lit(size // index_bytes + 1)))
+        .agg(F.collect_list(F.struct("item_id", "words")).alias("items"))
+    )
+    return join_lookup(texts, candidates, "key").select("key", F.inline(verified("text", "items")))
+
+
+def _probes(texts: DataFrame, entries: DataFrame, shingler: Shingler, filter_bytes: int) -> DataFrame:
+    """Each text's distinct shingle hashes, less those that a bit table of fixed size shows to be in no sketch."""
+    widths, bits = entries.agg(F.collect_set("width")).first()[0], np.zeros(filter_bytes // 8 + 1, np.int64)
+    cell = F.pmod(F.shiftright("hash", 6), F.lit(len(bits))).alias("cell")
+    cells = entries.groupBy(cell).agg(F.expr("bit_or(shiftleft(1L, int(hash & 63)))").alias("bits")).toArrow()
+    bits[column(cells, "cell")] = column(cells, "bits")
+
+    def sketched(hashes: np.ndarray) -> np.ndarray:
+        return (bits[(hashes >> 6) % len(bits)] >> (hashes & 63) & 1).astype(bool)
+
+    def probe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, some in Texts.of(batch["text"]).portions():
+                words = shingler.words(some.to_arrow())
+                for width in widths:
+                    text, hashes, sizes = _likely_shingles(words, width, sketched)
+                    columns = [batch["key"][rows].take(text), sizes[text], np.full(len(text), width), hashes]
+                    yield pa.record_batch(columns, ["key", "shingles", "width", "hash"])
+
+    return texts.mapInArrow(probe, _PROBES)
+
+
+def _likely_shingles(
+    words: Words, width: int, sketched: Callable[[np.ndarray], np.ndarray]
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of text and shingle hash that `sketched` lets pass, and each text's number of shingles."""
+    starts, sizes = window_starts(words, width)
+    hashes = words.gram_hashes(width)[starts].view(np.int64)
+    likely = sketched(hashes)
+    return *_distinct(owners(sizes)[likely], hashes[likely]), sizes
+
+
+def _distinct(text: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs, in order of text and then of hash."""
+    order = np.lexsort((hashes, text))
+    distinct = order[runs(text[order], hashes[order])[0]]
+    return text[distinct], hashes[distinct]
+
+
+def _valid_text(text: Column) -> Column:
+    return F.make_valid_utf8(text.cast("string"))
 
 
 def _shingles(words: Sequence[bytes], width: int) -> Iterator[tuple[bytes, ...]]:

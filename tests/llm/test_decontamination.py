@@ -64,6 +64,42 @@ def test_odd_rows_on_both_sides():
     assert rows_of(find_contamination(documents([]), items)) == []
 
 
+def test_a_large_benchmark_is_not_collected_and_the_documents_are_read_twice(spark, monkeypatch, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    items = [(number, prose(f"item {number}", 1 + number % 70)) for number in range(200)]
+    rows = [(number, f"{prose(number, 20)} {text}") for number, text in items[::5]]
+    rows += [(500, " ".join(text for _, text in items)), (501, prose(501, 50))]
+    benchmark, reads, collected = frame(BENCHMARK, items), spark.sparkContext.accumulator(0), []
+    to_arrow = type(benchmark).toArrow
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    def recorded(table):
+        collected.append(to_arrow(table))
+        return collected[-1]
+
+    corpus = documents(rows).mapInArrow(counted, documents(rows).schema)
+    with monkeypatch.context() as patch:
+        patch.setattr(type(benchmark), "toArrow", recorded)
+        found = find_contamination(corpus, benchmark, index_bytes=8000)
+    assert rows_of(found) == all_pairs(rows, items)
+    assert sum(table.nbytes for table in collected) < 20_000 < sum(len(text) for _, text in items)
+    assert reads.value <= 2 * len(rows)
+
+
+def test_odd_rows_fare_the_same_with_a_large_benchmark():
+    item = prose("item", 20)
+    items = frame(BENCHMARK, [(1, item), (1, item), (1, "short"), (None, item), (2, None), (3, ""), (4, "?!")])
+    rows = documents([(1, item), (1, item), (1, "clean"), (None, item), (None, "Short!"), (2, None), (3, "")])
+    for search in (find_contamination, drop_contaminated):
+        assert rows_of(search(rows, items, index_bytes=8)) == rows_of(search(rows, items))
+    assert rows_of(find_contamination(documents([]), items, index_bytes=8)) == []
+    assert rows_of(find_contamination(rows, frame(BENCHMARK, [(1, "?!")]), index_bytes=8)) == []
+
+
 def test_the_query_equals_all_pairs_on_the_sample(spark, data_dir):
     items = [(row["item_id"], row["text"]) for row in pq.read_table(f"{data_dir}/benchmark.parquet").to_pylist()]
     assert rows_of(queries.benchmark_contamination(spark, data_dir)) == all_pairs(sample_documents(data_dir), items)
