@@ -24,7 +24,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of runs of lines and recount `n_chars`. A document that had nothing else goes."""
+    """Delete every later copy of a line and recount `n_chars`. A document that had nothing else goes."""
     changed = F.size("removed_lines") > 0
     document = F.col("document").withField("text", F.col("text"))
     if "n_chars" in docs.columns:

@@ -1,7 +1,10 @@
 """The stages from raw documents to tokens."""
 
 import hashlib
+import shutil
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
@@ -12,7 +15,21 @@ from tests.support.frames import frame, lookup, rows_of
 STAGES = dict(corpus_pipeline.STAGES)
 
 
-def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir):
+def with_near_copies(data_dir, folder):
+    """The sample, plus made-up copies whose wider spacing hides them from the line stage but not from SimHash."""
+    sample = pq.read_table(f"{data_dir}/documents.parquet")
+    copies = sample.slice(0, 10).to_pylist()
+    for row in copies:
+        text = row["text"].replace(" ", "  ")
+        row.update(doc_id=row["doc_id"] + 1_000_000, text=text, n_chars=len(text))
+    pq.write_table(pa.Table.from_pylist(sample.to_pylist() + copies, sample.schema), folder / "documents.parquet")
+    for name in ("labels", "benchmark"):
+        shutil.copyfile(f"{data_dir}/{name}.parquet", folder / f"{name}.parquet")
+    return str(folder)
+
+
+def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir, tmp_path):
+    data_dir = with_near_copies(data_dir, tmp_path)
     tokens = corpus_pipeline.run(spark, data_dir)
     results, raw = tokens.inputFiles()[0].rsplit("/", 2)[0], read_table(spark, data_dir, "documents")
     stages = [read_table(spark, results, name) for name in list(STAGES)[:-1]]
@@ -20,7 +37,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir):
     good, deduplicated, distinct, clean = (lookup(stage, "doc_id", "text") for stage in stages)
 
     assert 0.8 * raw.count() < len(good) < raw.count() and good.items() <= lookup(raw, "doc_id", "text").items()
-    expected = without_earlier_lines(good.items(), 3)
+    expected = without_earlier_lines(good.items(), 1)
     assert deduplicated == {key: text for key, (removed, text) in expected.items() if not removed or text.strip()}
     assert all(len(text) == size for text, size in rows_of(stages[1], "text", "n_chars"))
     assert clean.items() < distinct.items() < deduplicated.items()
@@ -47,3 +64,12 @@ def test_a_document_of_repeated_lines_alone_goes_and_others_are_recounted(spark)
     rows = [(1, "a\nb\nc", None), (2, "a\nb\nc\n", 6), (3, "a\nb\nc\nown", 9), (4, "", 0), (5, None, None)]
     kept = corpus_pipeline.drop_repeated_lines(spark, frame("doc_id long, text string, n_chars long", rows), "")
     assert rows_of(kept) == [rows[0], (3, "own", 3), *rows[3:]]
+
+
+@pytest.mark.parametrize("n_lines", [1, 2])
+def test_only_the_first_copy_of_a_passage_stays_in_otherwise_different_documents(spark, n_lines):
+    passage = "\n".join(prose(f"passage {line}", 60 // n_lines) for line in range(n_lines))
+    own = {key: (prose(f"above {key}", 80), prose(f"below {key}", 80)) for key in (1, 2, 3)}
+    rows = [(key, f"{above}\n{passage}\n{below}") for key, (above, below) in own.items()]
+    kept = STAGES["line_dedup"](spark, documents([*rows, (4, passage)]), "")
+    assert rows_of(kept, "doc_id", "text") == [rows[0], (2, "\n".join(own[2])), (3, "\n".join(own[3]))]
