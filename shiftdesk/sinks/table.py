@@ -20,6 +20,8 @@ _CSV = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
+    # Left unset, this is NUL, and a NUL beside a quote would be taken for an escape.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

@@ -1,5 +1,6 @@
 """Stored tables: all-or-nothing updates, replacing single dates, and CSV that loses nothing."""
 
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -147,6 +148,7 @@ def test_each_sender_fetches_only_what_it_has_not_confirmed(spark, warehouse):
 @settings(max_examples=6, deadline=None, database=None)
 @given(texts=st.lists(st.none() | st.text(',"\\\r\n\t #яa', max_size=6) | st.text(), min_size=60))
 @example(texts=[None, "", '"', '""', "\\", '\\"', "\r", "\r\n", "\n", " ", " a ", "null", "\\N", "\0", "﻿a"])
+@example(texts=['"\0', 'say "x"\0 more', *map("".join, product('",\0\\\r\n a', repeat=3))])
 def test_csv_gives_back_every_value(spark, texts):
     table = Table("export", "first string, time timestamp_ntz, number double, last string", format="csv")
     rows = [(text, at("2025-03-09 02:30:00.000001"), 1e-7 / 3, text) for text in texts]
