@@ -4,8 +4,8 @@ A sheet's scope is every row of its layout whose date lies between the sheet's f
 each occur somewhere in the sheet, even if never in that combination. Loading sheets one after another leaves
 exactly the rows that no later sheet's scope holds, so any number of sheets is merged in a single pass.
 
-No row is ever paired with all the sheets that cover it. Sheets with equal key values form a *family*, and each
-combination of keys is tested once per family. Dates meet the sheets' ranges in blocks (see `operators.ranges`).
+No row is ever paired with the sheets that cover it. Each key value has a bitmap of the sheets that hold it, and the
+highest bit that the bitmaps of a row's keys share is the last sheet to replace it (see `operators.bitmaps`).
 """
 
 from __future__ import annotations
@@ -14,18 +14,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftdesk.functions.numbers import or_zero
+from shiftdesk.operators.bitmaps import BoxIndex
 from shiftdesk.operators.joins import join_lookup
-from shiftdesk.operators.ordered import in_ranges, running
-from shiftdesk.operators.ranges import block_levels, point_blocks, range_blocks
 from shiftdesk.plans.workbooks.sheets import ORIGIN, PACKED, SHEET, key_value
 from shiftdesk.plans.workbooks.template import SITE_COLUMN, TEMPLATE, Template
-from shiftdesk.session import materialize
 
 # The rows of one line and date have one address, and are kept or replaced together.
 LINE = ["layout", "scope_keys"]
 ADDRESS = [*LINE, "date"]
 
-_KEY_VALUE = ["layout", "key_no", "value"]
 _LIST_NAMES = {
     "region": "regions",
     "site": "sites",
@@ -49,14 +46,17 @@ def sheet_scopes(loadable: DataFrame, template: Template = TEMPLATE) -> DataFram
 
 def last_covering_sheets(addresses: DataFrame, loadable: DataFrame) -> DataFrame:
     """For each address that any scope holds, the `last_sheet` to replace it."""
-    scopes, last = _Scopes(loadable), F.max("sheet").alias("sheet")
-    covers = join_lookup(scopes.blocks.groupBy("family", "block").agg(last), scopes.lines_in(addresses), "family")
-    return (
-        scopes.in_blocks(addresses.select(*ADDRESS).distinct())
-        .join(covers.groupBy(*LINE, "block").agg(last), [*LINE, "block"])
-        .groupBy(*ADDRESS)
-        .agg(F.max("sheet").alias("last_sheet"))
-    )
+    covered = _scope_index(loadable).last_holding(_as_points(addresses))
+    return covered.select(*ADDRESS, F.col("found").alias("last_sheet"))
+
+
+def first_deleting_sheets(rows: DataFrame, loadable: DataFrame) -> DataFrame:
+    """For each address and `sheet` of the rows that a later scope holds, the first such sheet as `deleted_by`.
+
+    Rows stored before the load have a null `sheet`.
+    """
+    covered = _scope_index(loadable).next_holding(_as_points(rows, "sheet"), "sheet")
+    return covered.select(*ADDRESS, "sheet", F.col("found").alias("deleted_by"))
 
 
 def surviving_rows(rows: DataFrame, last_sheets: DataFrame) -> DataFrame:
@@ -67,19 +67,8 @@ def surviving_rows(rows: DataFrame, last_sheets: DataFrame) -> DataFrame:
 
 def replaced_rows(loadable: DataFrame, template: Template = TEMPLATE) -> DataFrame:
     """The rows that a later sheet deleted: which sheet was first to, and whether it sent that address again."""
-    scopes, sent = _Scopes(loadable), loadable.select(*ADDRESS, "sheet").distinct()
-    covers = join_lookup(scopes.blocks, scopes.lines_in(loadable), "family").drop("family")
-    # A sheet's cover has no date, so it sorts before that sheet's own rows and is not found as coming after them.
-    events = scopes.in_blocks(sent).unionByName(covers, allowMissingColumns=True)
-    events, by_sheet = in_ranges(events, [*LINE, "block"], ["sheet", "date"])
-    deletions = (
-        running(events, by_sheet.reversed(), deleted_by=(F.min, F.when(F.isnull("date"), F.col("sheet"))))
-        .dropna(subset=["date", "deleted_by"])
-        .groupBy(*ADDRESS, "sheet")
-        .agg(F.min("deleted_by").alias("deleted_by"))
-    )
-    resent = sent.select(*ADDRESS, F.col("sheet").alias("deleted_by"), F.lit(True).alias("resent"))
-    deletions = join_lookup(deletions, resent, [*ADDRESS, "deleted_by"], "left")
+    resent = loadable.select(*ADDRESS, F.col("sheet").alias("deleted_by"), F.lit(True).alias("resent")).distinct()
+    deletions = join_lookup(first_deleting_sheets(loadable, loadable), resent, [*ADDRESS, "deleted_by"], "left")
     return join_lookup(loadable, deletions, [*ADDRESS, "sheet"]).select(
         *ORIGIN,
         "layout",
@@ -122,49 +111,17 @@ def reporting_gaps(loadable: DataFrame, template: Template = TEMPLATE) -> DataFr
     )
 
 
-class _Scopes:
-    """The scopes of some sheets. `blocks` has a row for each `sheet`, with its `family`, and `block` of its dates."""
+def _scope_index(loadable: DataFrame) -> BoxIndex:
+    """Each sheet as a box of key values and days. The row limit of a worksheet bounds its values."""
+    day, values = F.unix_date("date"), F.collect_set("value").alias("values")
+    listed = loadable.select(F.col("sheet").alias("box"), "date", F.explode(_key_values()).alias("value"))
+    return BoxIndex(listed.groupBy("box").agg(values, F.min(day).alias("first"), F.max(day).alias("last")))
 
-    def __init__(self, loadable: DataFrame):
-        day, values = F.unix_date("date"), F.sort_array(F.collect_set(F.struct(*_KEY_VALUE)))
-        self._sheets = materialize(
-            loadable.select("layout", "sheet", "date", _key_values())
-            .groupBy("sheet")
-            .agg(F.min(day).alias("first"), F.max(day).alias("last"), values.alias("values"))
-            .withColumn("family", F.unhex(F.sha2(F.to_json("values"), 256)))
-        )
-        self._levels = block_levels(self._sheets.agg(F.max(F.col("last") - F.col("first") + 1)).first()[0] or 1)
-        blocks = range_blocks(F.col("first"), F.col("last"), self._levels)
-        self.blocks = self._sheets.select("family", "sheet", F.explode(blocks).alias("block"))
-
-    def in_blocks(self, rows: DataFrame) -> DataFrame:
-        """Each row once for every `block` in which its date lies."""
-        return rows.withColumn("block", F.explode(point_blocks(F.unix_date("date"), self._levels)))
-
-    def lines_in(self, rows: DataFrame) -> DataFrame:
-        """One row per line of `rows` and `family` that has all its key values.
-
-        This is a set-containment join. A line looks up families only under its rarest key value, so a region that
-        most sheets share pairs nothing up; its other values are then checked one by one.
-        """
-        listed = self._sheets.select("family", F.inline("values")).distinct()
-        return (
-            rows.select(*LINE)
-            .distinct()
-            .select(*LINE, _key_values())
-            .transform(join_lookup, listed.groupBy(*_KEY_VALUE).count(), _KEY_VALUE)
-            .groupBy(*LINE)
-            .agg(F.min_by("key_no", "count").alias("key_no"))
-            .withColumn("value", F.get("scope_keys", "key_no"))
-            .join(listed, _KEY_VALUE)
-            .select(*LINE, "family", _key_values())
-            .join(listed, [*_KEY_VALUE, "family"], "left_semi")
-            .groupBy(*LINE, "family")
-            .count()
-            .where(F.col("count") == F.array_size("scope_keys"))
-            .drop("count")
-        )
+
+def _as_points(rows: DataFrame, *also: str) -> DataFrame:
+    return rows.select(*ADDRESS, *also).distinct().withColumns({"values": _key_values(), "at": F.unix_date("date")})
 
 
 def _key_values() -> Column:
-    return F.posexplode("scope_keys").alias("key_no", "value")
+    """A row's keys, each marked with its layout and column, since only there does it count."""
+    return F.transform("scope_keys", lambda value, key_no: F.concat("layout", F.format_string(":%d:", key_no), value))
