@@ -20,6 +20,7 @@ from shiftdesk.plans.tasks import jobs as tasks
 from shiftdesk.plans.tickets import jobs as tickets
 from shiftdesk.plans.tickets.times import parse_table_times
 from shiftdesk.plans.workbooks import jobs as workbooks
+from shiftdesk.plans.workbooks.ledger import load_new_files
 from shiftdesk.plans.workforce import jobs as workforce
 from shiftdesk.session import build_session
 from shiftdesk.sinks.outbox import CHANNELS, confirm_notices, fetch_notices
@@ -38,7 +39,9 @@ JOBS = {
     "incident-report": incidents.publish_weekly_report,
     "export-incidents": incidents.export_history,
     "save-workbooks": workbooks.save_attached_workbooks,
+    "save-attachments": workbooks.save_attachments,
     "load-workbooks": workbooks.load_folder,
+    "load-new-files": load_new_files,
     "check-workbooks": workbooks.check_folder,
     "load-sheets": workbooks.load_sheets,
     "import-mail": mail.import_mail_export,
@@ -79,6 +82,7 @@ OPTIONS = {
     "zone": {"help": "the time zone code whose calendar to use"},
     "regions": {"type": int, "nargs": "+", "help": "the region ids to reload, if not all"},
     "folder": {"help": "the folder of XLSX files"},
+    "suffix": {"help": "take only the files whose names end like this"},
     "export": {"help": "the folder of the mail export"},
     "mail_folder": {"help": "the one mail folder to read, if not all"},
     "tables": {"nargs": "+", "choices": list(SCHEMAS), "metavar": "TABLE", "help": "the source tables to read"},

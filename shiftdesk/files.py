@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -35,16 +34,6 @@ class Folder:
         names = (status.getPath().getName() for status in self._files.listStatus(self._child(subfolder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def walk(self) -> Iterator[tuple[str, int]]:
-        """The name and size of every file at any depth, hidden ones too."""
-        folders = [self._to_path(self.path)]
-        while folders:
-            for status in self._files.listStatus(folders.pop()):
-                if status.isDirectory():
-                    folders.append(status.getPath())
-                else:
-                    yield status.getPath().toString().removeprefix(self.path).lstrip("/"), status.getLen()
-
     def size(self, name: str) -> int:
         """The bytes of a file, or of all files in a subfolder."""
         return self._files.getContentSummary(self._child(name)).getLength()
@@ -56,12 +45,6 @@ class Folder:
         with closing(parquet.ParquetFileReader.open(file)) as reader:
             return reader.getRecordCount()
 
-    def copy(self, name: str, target: Folder, new_name: str) -> None:
-        """Copy a file to a name that is not yet taken in another folder."""
-        with closing(self._files.open(self._child(name))) as source:
-            with closing(target._files.create(target._child(new_name), False)) as copy:
-                source.transferTo(copy)
-
     def discard(self, name: str) -> None:
         """Remove a subfolder that the caller has just made itself, under a fresh name."""
         self._files.delete(self._child(name), True)

@@ -23,8 +23,7 @@ def attached_workbooks(messages: DataFrame, desk: Desk = DESK) -> DataFrame:
     """
     message = F.lpad((F.col("message_id") + F.lit(_ID_OFFSET)).cast("string"), 20, "0")
     return (
-        messages.where(F.col("folder") == desk.requests_folder)
-        .select("*", F.posexplode("attachments").alias("position", "attachment"))
+        _attachments(messages, desk)
         .where(F.lower("attachment.filename").endswith(WORKBOOK_SUFFIX))
         .select(
             F.format_string("%s-%010d.xlsx", message, F.col("position") + 1).alias("name"),
@@ -36,6 +35,16 @@ def attached_workbooks(messages: DataFrame, desk: Desk = DESK) -> DataFrame:
     )
 
 
+def attached_files(messages: DataFrame, desk: Desk = DESK) -> DataFrame:
+    """The `content` of every attachment in the requests folder, whatever it is called.
+
+    Its `name` is the time of sending, the message and the attachment's number, as in `2025-01-17 10:30:00 42-1`.
+    """
+    sent = F.substring_index(F.col("sent_at").cast("string"), ".", 1)
+    name = F.format_string("%s %d-%d", sent, "message_id", F.col("position") + 1)
+    return _attachments(messages, desk).select(name.alias("name"), "attachment.content").dropDuplicates(["name"])
+
+
 def site_of(file_name: Column) -> Column:
     """The site after which a workbook is named: all of the name but its suffix."""
     return F.left(file_name, F.length(file_name) - len(WORKBOOK_SUFFIX))
@@ -49,3 +58,8 @@ def by_attachment(rows: DataFrame) -> DataFrame:
         attachment.cast("int").alias("attachment_no"),
         "*",
     ).drop("file_path")
+
+
+def _attachments(messages: DataFrame, desk: Desk) -> DataFrame:
+    mail = messages.where(F.col("folder") == desk.requests_folder)
+    return mail.select("*", F.posexplode("attachments").alias("position", "attachment"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from shiftdesk.dates import ALL_DATES
 from shiftdesk.operators.joins import join_lookup
-from shiftdesk.plans.workbooks.attachments import attached_workbooks, site_of
+from shiftdesk.plans.workbooks.attachments import attached_files, attached_workbooks, site_of
 from shiftdesk.plans.workbooks.scopes import last_covering_sheets, surviving_rows
 from shiftdesk.plans.workbooks.sheets import (
     PACKED,
@@ -44,6 +45,13 @@ SITE_FAULTS = Table(
 _HARMLESS_VERDICTS = ("ok", "blank", "total")
 
 
+class Merge(NamedTuple):
+    """The rows that sheets `added`, and the rows `stored` before in the months that they reach."""
+
+    added: DataFrame
+    stored: DataFrame
+
+
 def layout_table(layout: Layout) -> Table:
     """The table that sheets of a layout are loaded into. Each row records where it came from."""
     columns = ["file_path string", "sheet_name string", "row_no int"]
@@ -68,8 +76,9 @@ def load_sheets(
 
 def load_folder(folder: str, warehouse: Warehouse, template: Template = TEMPLATE) -> None:
     """Merge every workbook under a folder into the tables, in the order of their paths."""
+    scanned = materialize(scan_workbooks(warehouse.spark, folder, template.sheets))
     with warehouse.update() as draft:
-        merge_scanned(draft, scan_workbooks(warehouse.spark, folder, template.sheets), template)
+        merge_sheets(draft, readable_rows(draft, scanned), template=template)
 
 
 def check_folder(
@@ -102,21 +111,20 @@ def save_attached_workbooks(messages: DataFrame, folder: str, desk: Desk = DESK)
     save_files(attached_workbooks(messages, desk), folder)
 
 
+def save_attachments(messages: DataFrame, folder: str, desk: Desk = DESK) -> None:
+    """Save everything attached to the requests folder's mail, under names that sort by the time of sending."""
+    save_files(attached_files(messages, desk), folder)
+
+
 def readable_rows(draft: Draft, scanned: DataFrame) -> DataFrame:
-    """The cell rows of a workbook scan. Its unreadable files and missing sheets are set aside."""
-    scanned = materialize(scanned)
+    """The cell rows of a materialized workbook scan. Its unreadable files and missing sheets are set aside."""
     _set_aside(draft, scanned.dropna(subset="problem"))
     return scanned.where(F.col("problem").isNull()).drop("problem")
 
 
-def merge_scanned(draft: Draft, scanned: DataFrame, template: Template = TEMPLATE) -> None:
-    """Merge the result of a workbook scan into a draft."""
-    merge_sheets(draft, readable_rows(draft, scanned), template=template)
-
-
 def merge_sheets(
     draft: Draft, sheet_rows: DataFrame, layouts: Sequence[Layout] | None = None, template: Template = TEMPLATE
-) -> None:
+) -> Merge:
     """Merge sheets into a draft. Only the months that they reach are read and rewritten."""
     layouts = layouts or template.layouts
     faulty = ~F.col("verdict").isin(*_HARMLESS_VERDICTS)
@@ -130,9 +138,8 @@ def merge_sheets(
 
     loadable = loadable_rows(judged, template)
     months = {layout: draft.reached(layout_table(layout), _spanned_months(loadable, layout)) for layout in layouts}
-    stored_rows = (loaded_rows(draft, [layout], months[layout]) for layout in layouts)
-    addresses = reduce(DataFrame.union, stored_rows, loadable.drop("sheet"))
-    last_sheets = materialize(last_covering_sheets(addresses, loadable))
+    stored_rows = reduce(DataFrame.union, (loaded_rows(draft, [layout], months[layout]) for layout in layouts))
+    last_sheets = materialize(last_covering_sheets(loadable.drop("sheet").union(stored_rows), loadable))
 
     def merged(stored: DataFrame, layout: Layout) -> DataFrame:
         rows = loadable.unionByName(from_named_columns(stored, layout), allowMissingColumns=True)
@@ -140,6 +147,7 @@ def merge_sheets(
 
     for layout in layouts:
         draft.rewrite(layout_table(layout), partial(merged, layout=layout), months[layout])
+    return Merge(loadable, stored_rows)
 
 
 def _spanned_months(loadable: DataFrame, layout: Layout) -> DataFrame:

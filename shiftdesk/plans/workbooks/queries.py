@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftdesk.plans.workbooks import figures, jobs, scopes, sheets
+from shiftdesk.plans.workbooks import figures, jobs, ledger, scopes, sheets
 from shiftdesk.plans.workbooks.attachments import attached_workbooks, by_attachment
 from shiftdesk.plans.workbooks.template import SERVICE_KPIS, STAFF_TIME, TEMPLATE, Layout
 from shiftdesk.session import materialize, scratch_folder
@@ -17,7 +17,7 @@ from shiftdesk.sources.workbooks import scan_workbooks
 def workbook_file_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The cells of every mailed workbook, read from the files that they are saved as."""
     warehouse = Warehouse.scratch(spark)
-    scanned = scan_workbooks(spark, _saved_workbooks(spark, folder), TEMPLATE.sheets)
+    scanned = materialize(scan_workbooks(spark, _saved_workbooks(spark, folder), TEMPLATE.sheets))
     with warehouse.update() as draft:
         return by_attachment(jobs.readable_rows(draft, scanned))
 
@@ -37,6 +37,14 @@ def workbook_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return faults.select("site", "sender", "message_id", "attachment_no", "sheet_name", "row_no", "reason")
 
 
+def drop_folder_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """For every mailed file, workbook or not: whether it loaded, and the rows that it added, deleted and still has."""
+    warehouse, saved = Warehouse.scratch(spark), scratch_folder(spark, "attachments")
+    jobs.save_attachments(FileSource(spark, folder)["messages"], saved)
+    ledger.load_new_files(saved, warehouse)
+    return warehouse.read(ledger.FILE_LEDGER).select("file_name", "size_bytes", "verdict", *ledger.COUNTS)
+
+
 def service_kpis_load(spark: SparkSession, folder: str) -> DataFrame:
     """The service KPI table after all sheets have been merged into it."""
     return _load(spark, folder, SERVICE_KPIS)

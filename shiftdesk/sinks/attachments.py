@@ -2,26 +2,12 @@
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable, Iterable
-from urllib.parse import unquote, urlsplit
+from collections.abc import Iterable
 
-from pyarrow.fs import FileSystem, S3FileSystem
 from pyspark.sql import DataFrame, Row
 
 from shiftdesk.files import Folder
-
-# The schemes that Hadoop and Arrow both know, and Hadoop's names for S3.
-_SHARED_SCHEMES = ("file", "hdfs", "viewfs", "gs", "abfs", "abfss")
-_S3_SCHEMES = ("s3", "s3a", "s3n")
-# Arrow's S3 options, and the Hadoop settings that mean the same.
-_S3_OPTIONS = {
-    "access_key": "fs.s3a.access.key",
-    "secret_key": "fs.s3a.secret.key",
-    "session_token": "fs.s3a.session.token",
-    "endpoint_override": "fs.s3a.endpoint",
-    "region": "fs.s3a.endpoint.region",
-}
+from shiftdesk.stores import store_of
 
 
 def save_files(files: DataFrame, path: str) -> None:
@@ -31,30 +17,12 @@ def save_files(files: DataFrame, path: str) -> None:
     A file that exists already is left as it is, and null content gives an empty file.
     """
     folder = Folder(files.sparkSession, path)
-    connect = connector(folder.uri, folder.setting)
+    store = store_of(folder)
     folder.create()
 
     def save(rows: Iterable[Row]) -> None:
-        system, root = connect()
         for name, content in rows:
-            draft, target = f"{root}/_draft-{uuid.uuid4().hex}", f"{root}/{name}"
-            if not system.get_file_info(target).is_file:
-                with system.open_output_stream(draft) as stream:
-                    stream.write(content or b"")
-                system.move(draft, target)
+            if not store.has(name):
+                store.save(name, [content or b""])
 
     files.select("name", "content").foreachPartition(save)
-
-
-def connector(uri: str, hadoop_setting: Callable[[str], str | None]) -> Callable[[], tuple[FileSystem, str]]:
-    """A function by which a task reaches a Hadoop URI through Arrow. Raises at once if Arrow has no such file system.
-
-    S3 gets the session's keys and endpoint, if it has any. Other stores use the credentials of the executor's machine.
-    """
-    parts = urlsplit(uri)
-    if parts.scheme in _S3_SCHEMES:
-        options = {option: value for option, setting in _S3_OPTIONS.items() if (value := hadoop_setting(setting))}
-        return lambda: (S3FileSystem(**options), parts.netloc + unquote(parts.path))
-    if parts.scheme not in _SHARED_SCHEMES:
-        raise ValueError(f"Files can be saved to {', '.join(_SHARED_SCHEMES + _S3_SCHEMES)}, not to {parts.scheme}.")
-    return lambda: FileSystem.from_uri(uri)

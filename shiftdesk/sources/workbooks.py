@@ -1,89 +1,107 @@
-"""A folder of XLSX files as rows of cells. Spark deals out the files, and each task unpacks its own.
+"""A folder of XLSX files as rows of cells.
 
-Spark's file sources pass over empty files and over any name that starts with `_` or `.`. So every scan is reconciled
-with a listing of the folder, and no workbook is left out without a word.
+Tasks list the folder, the listing is dealt out, and each task opens its own files by ranged reads. No file's content
+passes through Spark, so neither its name nor its size matters.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from shiftdesk.files import Folder
-from shiftdesk.session import scratch_folder, send_with_tasks
-from shiftdesk.sources.xlsx import read_sheets
+from shiftdesk.session import send_with_tasks
+from shiftdesk.sources.listing import list_files
+from shiftdesk.sources.xlsx import sheets_of
+from shiftdesk.stores import Store, StoreFailure, store_of
 
 WORKBOOK_SUFFIX = ".xlsx"
 UNREADABLE_FILE, MISSING_SHEET, NO_HEADER = "unreadable_file", "missing_sheet", "no_header"
+# The packed bytes that a task is dealt, and what opening a file counts for.
+TASK_BYTES = 32 << 20
+OPENING_BYTES = 16 << 10
+# The unpacked cells that a task holds at a time.
+HELD_BYTES = 16 << 20
 
-_FILES = {"format": "binaryFile", "pathGlobFilter": "*.[xX][lL][sS][xX]", "recursiveFileLookup": "true"}
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _SCAN_SCHEMA = "file_path string, sheet_name string, row_no int, cells array<string>, problem string"
+_BYTES_PER_CELL = 16
+
+ScanRow = tuple[str, str | None, int | None, list[str | None] | None, str | None]
 
 
 def scan_workbooks(spark: SparkSession, folder: str, sheets: Sequence[str]) -> DataFrame:
-    """The rows of the named sheets in every workbook under a folder, whatever its name or size.
+    """The rows of the named sheets in every XLSX file under a folder; see `scan_files`."""
+    return scan_files(list_files(spark, folder, WORKBOOK_SUFFIX), folder, sheets)
+
+
+def scan_files(files: DataFrame, folder: str, sheets: Sequence[str], held_bytes: int = HELD_BYTES) -> DataFrame:
+    """The rows of the named sheets in some of a folder's listed files. Content alone decides what is a workbook.
 
-    An unreadable or empty file, a missing sheet or an empty one gives one row that has a `problem` and no cells.
+    An unreadable or empty file, a missing sheet or an empty one gives one row that has a `problem` and no cells. A
+    fault of the file system is no file's problem: it fails the task, which Spark then repeats.
     """
-    scanned, overlooked = _unpack(spark.read.load(folder, **_FILES), sheets), overlooked_workbooks(spark, folder)
-    return scanned.union(scan_listed(spark, folder, overlooked, sheets)) if overlooked else scanned
-
-
-def stream_workbooks(spark: SparkSession, folder: str, sheets: Sequence[str]) -> DataFrame:
-    """A stream that brings each workbook once, whole, when it appears; all but the `overlooked_workbooks`."""
-    return _unpack(spark.readStream.load(folder, schema=_FILE_SCHEMA, **_FILES), sheets)
-
-
-def overlooked_workbooks(spark: SparkSession, folder: str, also: Collection[str] = ()) -> dict[str, int]:
-    """The name and size of each workbook under a folder that Spark passes over, or that is named in `also`."""
-    return {
-        name: size
-        for name, size in Folder(spark, folder).walk()
-        if name.lower().endswith(WORKBOOK_SUFFIX) and (not size or name in also or any(map(_hidden, name.split("/"))))
-    }
-
-
-def scan_listed(spark: SparkSession, folder: str, sizes: Mapping[str, int], sheets: Sequence[str]) -> DataFrame:
-    """Scan the named workbooks of a folder, from copies in the shared folder under names that Spark accepts."""
-    source, copies = Folder(spark, folder), Folder(spark, scratch_folder(spark, "overlooked"))
-    copies.create()
-    names = {name: f"{number}{WORKBOOK_SUFFIX}" for number, name in enumerate(sizes)}
-    for name in filter(sizes.get, names):
-        source.copy(name, copies, names[name])
-    paths = [(f"{source.path}/{name}", copy) for name, copy in names.items()]
-    contents = spark.read.load(copies.path, **_FILES).withColumn("copy", F.substring_index("path", "/", -1))
-    files = spark.createDataFrame(paths, "path string, copy string").join(contents.drop("path"), "copy", "left")
-    return _unpack(files, sheets)
-
-
-def _hidden(name: str) -> bool:
-    """Spark's rule, which makes exceptions for partition folders and Parquet summaries."""
-    excepted = "=" in name or name.startswith(("_metadata", "_common_metadata"))
-    return name.startswith(".") or name.endswith("._COPYING_") or (name.startswith("_") and not excepted)
-
-
-def _unpack(files: DataFrame, sheets: Sequence[str]) -> DataFrame:
-    def rows_of(path: str, content: bytes | None) -> list[tuple]:
-        try:
-            found = read_sheets(content or b"", sheets)
-        except MemoryError:
-            raise
-        except Exception as error:
-            # Damage can show in the archive, the XML or any value; it must cost this one file only.
-            return [(path, None, None, None, f"{UNREADABLE_FILE}: {error if content else 'the file is empty'}")]
-        rows = [(path, name, row_no, cells, None) for name in found for row_no, cells in found[name]]
-        lacking = {name: NO_HEADER if name in found else MISSING_SHEET for name in sheets if not found.get(name)}
-        return rows + [(path, name, None, None, problem) for name, problem in lacking.items()]
-
-    def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for path, content in batch.itertuples(index=False):
-                if rows := rows_of(path, content):
-                    yield pd.DataFrame(rows, dtype=object)
-
-    send_with_tasks(read_sheets.__module__)
-    return files.select("path", "content").mapInPandas(unpack, _SCAN_SCHEMA)
+    spark = files.sparkSession
+    store, row_type = store_of(Folder(spark, folder)), to_arrow_type(StructType.fromDDL(_SCAN_SCHEMA))
+
+    def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        readers = (partial(_read, store, sheets, **file) for batch in batches for file in batch.to_pylist())
+        rows = (row for read in readers for row in _all_or_nothing(read, held_bytes))
+        for portion in _portions(rows, held_bytes):
+            yield pa.RecordBatch.from_struct_array(pa.array(portion, row_type))
+
+    send_with_tasks(__name__)
+    send_with_tasks(sheets_of.__module__)
+    work = F.least(F.col("size_bytes") + OPENING_BYTES, F.lit(TASK_BYTES))
+    count, all_work = files.agg(F.count("*"), F.sum(work)).first()
+    tasks = max(1, min(count, spark.sparkContext.defaultParallelism), (all_work or 0) // TASK_BYTES)
+    dealt = files.select("file_path", "raw_name", "size_bytes").repartition(tasks, "raw_name")
+    return dealt.mapInArrow(unpack, _SCAN_SCHEMA)
+
+
+def _read(store: Store, sheets: Sequence[str], file_path: str, raw_name: bytes, size_bytes: int) -> Iterator[ScanRow]:
+    """A file's rows as they are parsed. If it turns out to be damaged, the last row says so."""
+    lacking = dict.fromkeys(sheets, MISSING_SHEET)
+    try:
+        if not size_bytes:
+            raise ValueError("the file is empty")
+        with store.open(raw_name) as file:
+            for name, rows in sheets_of(file, sheets):
+                lacking[name] = NO_HEADER
+                for row_no, cells in rows:
+                    lacking.pop(name, None)
+                    yield file_path, name, row_no, cells, None
+    except (MemoryError, StoreFailure):
+        raise
+    except Exception as error:
+        # Damage can show in the archive, the XML or any value; it must cost this one file only.
+        yield file_path, None, None, None, f"{UNREADABLE_FILE}: {error}"
+    else:
+        yield from ((file_path, name, None, None, problem) for name, problem in lacking.items())
+
+
+def _all_or_nothing(read: Callable[[], Iterator[ScanRow]], held_bytes: int) -> Iterable[ScanRow]:
+    """No row of a damaged file may be loaded. So a file too large to hold is checked to its end, then read again."""
+    portions, last = 0, []
+    for last in _portions(read(), held_bytes):
+        portions += 1
+    damage = [row for row in last[-1:] if row[1] is None]
+    return damage or (last if portions <= 1 else read())
+
+
+def _portions(rows: Iterable[ScanRow], limit: int) -> Iterator[list[ScanRow]]:
+    portion, size = [], 0
+    for row in rows:
+        if size >= limit:
+            yield portion
+            portion, size = [], 0
+        file_path, _, _, cells, _ = row
+        portion.append(row)
+        size += len(file_path) + (_BYTES_PER_CELL * len(cells) + sum(map(len, filter(None, cells))) if cells else 0)
+    if portion:
+        yield portion

@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
-import io
 import posixpath
 from collections.abc import Collection, Iterator
+from typing import BinaryIO
 from xml.etree.ElementTree import Element, iterparse
 from zipfile import ZipFile
 
-SheetRows = list[tuple[int, list[str | None]]]
+NumberedRow = tuple[int, list[str | None]]
 
 # The size of a worksheet's grid, which the file format fixes.
 MAX_ROWS = 1_048_576
 MAX_COLUMNS = 16_384
 
 
-def read_sheets(content: bytes, names: Collection[str]) -> dict[str, SheetRows]:
-    """The numbered, non-empty rows of those named sheets that the workbook has. Raises if the file is damaged."""
-    with ZipFile(io.BytesIO(content)) as archive:
+def sheets_of(file: BinaryIO, names: Collection[str]) -> Iterator[tuple[str, Iterator[NumberedRow]]]:
+    """Those named sheets that a workbook has, each with its non-empty rows. Raises where the file is damaged.
+
+    Only the archive's directory and the parts that these sheets need are read, and only the shared texts are kept in
+    memory. Pictures and other sheets cost nothing, however large they are.
+    """
+    with ZipFile(file) as archive:
         parts, shared = {}, []
         for link in _elements(archive, "xl/_rels/workbook.xml.rels", "Relationship"):
             part = parts[link.get("Id")] = posixpath.normpath(posixpath.join("/xl", link.get("Target"))).lstrip("/")
@@ -27,8 +31,8 @@ def read_sheets(content: bytes, names: Collection[str]) -> dict[str, SheetRows]:
         for sheet in _elements(archive, "xl/workbook.xml", "sheet"):
             if sheet.get("name") in names:
                 (link_id,) = (value for key, value in sheet.items() if key.endswith("}id"))
-                sheets[sheet.get("name")] = list(_rows(archive, parts[link_id], shared))
-        return sheets
+                sheets[sheet.get("name")] = _rows(archive, parts[link_id], shared)
+        yield from sheets.items()
 
 
 def _elements(archive: ZipFile, part: str, tag: str) -> Iterator[Element]:
@@ -40,7 +44,7 @@ def _elements(archive: ZipFile, part: str, tag: str) -> Iterator[Element]:
                 element.clear()
 
 
-def _rows(archive: ZipFile, part: str, shared: list[str]) -> Iterator[tuple[int, list[str | None]]]:
+def _rows(archive: ZipFile, part: str, shared: list[str]) -> Iterator[NumberedRow]:
     """A row or cell without an address of its own follows the one before it."""
     row_no = 0
     for row in _elements(archive, part, "row"):

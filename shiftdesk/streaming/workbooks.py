@@ -7,15 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from shiftdesk.plans.workbooks.jobs import merge_scanned, merge_sheets
+from shiftdesk.plans.workbooks.jobs import merge_sheets
+from shiftdesk.plans.workbooks.ledger import record_new_files
 from shiftdesk.plans.workbooks.template import TEMPLATE, Template
-from shiftdesk.session import materialize
-from shiftdesk.sinks.table import Table
 from shiftdesk.sinks.warehouse import Draft, Warehouse
-from shiftdesk.sources.workbooks import overlooked_workbooks, scan_listed, stream_workbooks
-from shiftdesk.streaming.batches import part, side_by_side, write_batches
-
-OVERLOOKED_FILES = Table("overlooked_files", "name string, size bigint")
+from shiftdesk.sources.listing import list_files
+from shiftdesk.sources.workbooks import WORKBOOK_SUFFIX
+from shiftdesk.streaming.batches import write_batches
 
 
 def load_sheets(sheet_rows: DataFrame, warehouse: Warehouse, template: Template = TEMPLATE) -> DataStreamWriter:
@@ -23,23 +21,17 @@ def load_sheets(sheet_rows: DataFrame, warehouse: Warehouse, template: Template
     return write_batches(sheet_rows, warehouse, "sheet_load", partial(merge_sheets, template=template))
 
 
-def watch_drop_folder(folder: str, warehouse: Warehouse, template: Template = TEMPLATE) -> DataStreamWriter:
-    """Merge each XLSX file that appears under a folder, once. The files are left where they are.
+def watch_drop_folder(
+    folder: str, warehouse: Warehouse, template: Template = TEMPLATE, suffix: str = WORKBOOK_SUFFIX
+) -> DataStreamWriter:
+    """Merge each XLSX file that appears under a folder, and keep the ledger of files. They are left where they are.
 
-    Files that Spark's own source overlooks are looked for at every trigger. An empty one is set aside, and merged
-    after all if it gets content later, as an upload does.
+    Tasks list the folder at every trigger, and the ledger tells what is new. A file that is caught half uploaded is
+    set aside, and merged after all once it is whole.
     """
-    spark = warehouse.spark
-    triggers = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
-
-    def record(draft: Draft, batch: DataFrame) -> None:
-        scanned, known = materialize(part(batch, "scanned")), dict(draft.read(OVERLOOKED_FILES).collect())
-        found = overlooked_workbooks(spark, folder, also=known)
-        if new := {name: size for name, size in found.items() if name not in known or known[name] == 0 < size}:
-            scanned = scanned.union(scan_listed(spark, folder, new, template.sheets))
-            draft.replace(OVERLOOKED_FILES, spark.createDataFrame(found.items(), OVERLOOKED_FILES.schema))
-        if not scanned.isEmpty():
-            merge_scanned(draft, scanned, template)
-
-    arrivals = side_by_side(scanned=stream_workbooks(spark, folder, template.sheets), triggers=triggers)
-    return write_batches(arrivals, warehouse, "drop_folder", record)
+
+    def record(draft: Draft, _: DataFrame) -> None:
+        record_new_files(draft, list_files(warehouse.spark, folder, suffix), folder, template)
+
+    triggers = warehouse.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    return write_batches(triggers, warehouse, "drop_folder", record)

@@ -1,12 +1,11 @@
 """The order-dependent jobs done the slow way, one sheet, cycle or snapshot after another."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import groupby
 
 
-def load_sheets(sheets):
+def load_sheets(sheets, table=()):
     """The table left by loading sheets in turn. A sheet is a list of rows that begin with (keys, date)."""
-    table = []
     for rows in filter(None, sheets):
         dates = [row[1] for row in rows]
         values = [set(column) for column in zip(*(row[0] for row in rows))]
@@ -101,3 +100,13 @@ def scheduled_runs(slots, logged, ticks):
         runs += [(rule, tick) for rule, _ in due]
         logged += [(task, tick) for _, task in due]
     return sorted(runs)
+
+
+def ledger(sheets):
+    """The rows that each file added, deleted and kept. A sheet is a list of rows that begin with (keys, date, file)."""
+    table, added, deleted = [], Counter(), Counter()
+    for rows in filter(None, sheets):
+        before, table = table, load_sheets([rows], table)
+        added[rows[0][2]] += len(rows)
+        deleted[rows[0][2]] += len(before) + len(rows) - len(table)
+    return added, deleted, Counter(row[2] for row in table)

@@ -6,6 +6,7 @@ from xml.sax.saxutils import escape
 from zipfile import ZipFile
 
 from shiftdesk.plans.workbooks.template import STAFF_TIME
+from shiftdesk.sources.xlsx import sheets_of
 from tests.support.frames import at, day
 
 CHAT_USER = 7
@@ -116,3 +117,12 @@ def workbook(sheets, shared_strings=""):
         archive.writestr("xl/_rels/workbook.xml.rels", f"<Relationships>{links}</Relationships>")
         archive.writestr("xl/workbook.xml", f'<workbook {main} xmlns:r="links"><sheets>{listed}</sheets></workbook>')
     return content.getvalue()
+
+
+def staff_workbook(*lines):
+    """An XLSX file whose staff sheet has the given lines, and whose other sheet has only a header."""
+    return workbook({"source": sheet_xml(grid()), "staff": sheet_xml(grid(*lines))})
+
+
+def read_sheets(content, names):
+    return {name: list(rows) for name, rows in sheets_of(io.BytesIO(content), names)}

@@ -20,14 +20,13 @@ from shiftdesk.plans.extracts.queries import NEWLY_LOADED_FACTS
 from shiftdesk.plans.mail.jobs import BROKEN_EXPORT_LINES, LANDED_MESSAGES, import_mail_export
 from shiftdesk.plans.mail.traffic import mail_listing
 from shiftdesk.session import shared_folder
-from shiftdesk.sinks.attachments import connector
 from shiftdesk.sinks.table import Table
 from shiftdesk.sources.chat import chat_updates, latest_update, unreadable_polls
 from shiftdesk.sources.parameters import MissingParameter, with_literals
 from shiftdesk.sources.tables import FileSource, JdbcSource, SchemaMismatch, range_conditions
-from shiftdesk.sources.xlsx import read_sheets
+from shiftdesk.stores import connector
 from tests.support.frames import Tables, arrow_table, at, day, frame, lookup, rows_of
-from tests.support.samples import RULES, incident, mail, poll, raw_poll, snapshot, workbook
+from tests.support.samples import RULES, incident, mail, poll, raw_poll, read_sheets, snapshot, workbook
 
 
 def test_an_extract_replaces_its_copies_unless_rows_are_lost(warehouse, monkeypatch):

@@ -14,10 +14,9 @@ from shiftdesk.plans.workbooks import jobs, queries, scopes, sheets
 from shiftdesk.plans.workbooks.attachments import by_attachment
 from shiftdesk.plans.workbooks.template import SERVICE_KPIS, STAFF_TIME, TEMPLATE, Template
 from shiftdesk.session import materialize
-from shiftdesk.sources.xlsx import read_sheets
 from tests.support import one_by_one
 from tests.support.frames import arrow_table, assert_same_rows, database, day, frame, lookup, rows_of
-from tests.support.samples import grid, mail, sheet, sheet_xml, workbook
+from tests.support.samples import grid, mail, read_sheets, sheet, sheet_xml, workbook
 from tests.support.work import recorded_work
 
 STAFF_TABLE = jobs.layout_table(STAFF_TIME)
@@ -175,6 +174,21 @@ def test_twice_the_overlapping_sheets_shuffle_about_twice_the_rows(projects):
     assert 0 < shuffled_rows(1_600) < 2.4 * shuffled_rows(800)
 
 
+def test_twice_the_sheets_that_mix_their_sites_shuffle_about_twice_the_rows():
+    def shuffled_rows(count):
+        dice, rows = random.Random(count), []
+        for number in range(count):
+            keys = [[str(dice.randrange(30)) for _ in range(3)] for _ in range(20)]
+            rows += sheet(f"{number:05}", grid(*([site, "2025-01-02", *others] for site, *others in keys)))
+        loadable = materialize(sheets.loadable_rows(sheets.judged_rows(frame("sheet_rows", rows))))
+        with recorded_work() as work:
+            kept = scopes.surviving_rows(loadable, scopes.last_covering_sheets(loadable, loadable))
+            assert kept.count() + scopes.replaced_rows(loadable).count() == 20 * count
+        return work.shuffled_rows
+
+    assert 0 < shuffled_rows(800) < 2.2 * shuffled_rows(400)
+
+
 @pytest.fixture(scope="module")
 def mailed_cells(data_dir):
     """The cell rows of the sample's mailed workbooks, unpacked without Spark and without files."""
