@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from shiftdesk.files import Folder
 from shiftdesk.llm import bpe
@@ -17,12 +18,16 @@ from shiftdesk.llm.simhash import near_duplicate_groups
 from shiftdesk.llm.substring_dedup import remove_repeated_windows
 from shiftdesk.llm.suffix_dedup import remove_repeats
 from shiftdesk.llm.surrogates import replace_entities
+from shiftdesk.llm.token_files import read_token_files, write_token_files
 from shiftdesk.llm.top_k import quantized, top_inner_products
+from shiftdesk.session import scratch_folder
 
 GOOD_SCORE = 0.7
 QUERY_EVERY = 50
 ROW_GROUP_BYTES = 128 << 20
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+WORD_VOCABULARY = "word_bpe_49k.json"
+END_ID = 1
 # The session setting that holds the key of the surrogates. The trial key is public, and so protects nothing.
 SURROGATE_KEY_SETTING = "spark.shiftdesk.surrogates.secret"
 TRIAL_KEY = "trial"
@@ -93,6 +98,15 @@ def pii_surrogates(spark: SparkSession, folder: str) -> DataFrame:
     return replace_entities(read_documents(spark, folder), spark.conf.get(SURROGATE_KEY_SETTING, TRIAL_KEY))
 
 
+def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's place in the corpus's token files, with the number and checksum of its ids as read back."""
+    files = scratch_folder(spark, "tokens")
+    write_token_files(read_table(spark, folder, "documents"), files, word_tokenizer(), END_ID)
+    return read_token_files(spark, files, packed=True).select(
+        "doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table of the folder."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -117,6 +131,11 @@ def tokenizer(folder: str | None = None) -> bpe.Tokenizer:
     return bpe.Tokenizer(bpe.read_ranks(os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)))
 
 
+def word_tokenizer(folder: str | None = None) -> Tokenizer:
+    """The tokenizer with word ends in a folder, by default the one that the variable TOKENIZER_DIR names."""
+    return Tokenizer.from_file(os.path.join(folder or os.environ["TOKENIZER_DIR"], WORD_VOCABULARY))
+
+
 def _held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
 

@@ -14,8 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiftdesk.llm.arrays import owners, ranges
+from shiftdesk.llm.arrays import owners
 from shiftdesk.llm.texts import column
+from shiftdesk.llm.vectors import matrix
 
 NEIGHBOURS = 5
 # Components in a block of candidates, and in one of queries. A block holds fewer vectors the longer they are.
@@ -68,11 +69,11 @@ def top_inner_products(
         return vectors.select(tile.alias("tile"), "vec_id", "vector").groupBy("tile")
 
     def search(some_queries: pa.Table, some_candidates: pa.Table) -> pa.Table:
-        block = VerticalBlock(column(some_candidates, "vec_id"), _matrix(some_candidates, dimensions))
+        block = VerticalBlock(column(some_candidates, "vec_id"), matrix(some_candidates, dimensions))
         ids = column(some_queries, "vec_id")
         found = [
             block.best(vector, k, own if skip_own_id else None)
-            for own, vector in zip(ids, _matrix(some_queries, dimensions))
+            for own, vector in zip(ids, matrix(some_queries, dimensions))
         ]
         vec_id, score = np.concatenate([np.zeros((2, 0), np.int64), *found], axis=1)
         pairs = pa.table({"query_id": ids[owners([best.shape[1] for best in found])], "vec_id": vec_id, "score": score})
@@ -136,10 +137,3 @@ class VerticalBlock:
 def _usable(vectors: DataFrame) -> DataFrame:
     vectors = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
     return vectors.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
-
-
-def _matrix(rows: pa.Table, dimensions: int) -> np.ndarray:
-    vectors = rows["vector"].combine_chunks()
-    lengths, matrix = vectors.value_lengths().to_numpy(), np.zeros((len(rows), dimensions), np.int64)
-    matrix[owners(lengths), ranges(0, lengths)] = vectors.flatten().to_numpy()
-    return matrix

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow.parquet as pq
 import xxhash
 from pyspark.sql import functions as F
@@ -92,6 +93,23 @@ def without_earlier_lines(rows, length):
     return result
 
 
+def runs_in(symbols, min_repeats=4, min_length=6):
+    """The (start, length, period) of every run, from trying each period at each place."""
+    codes, periods = np.unique(symbols, return_inverse=True)[1], {}
+    for period in range(1, len(codes) // min_repeats + 1):
+        least = max(min_length, min_repeats * period) - period
+        for found in re.finditer(b"\x01{%d,}" % least, (codes[:-period] == codes[period:]).tobytes()):
+            periods.setdefault((found.start(), len(found[0]) + period), period)
+    return sorted(((*stretch, period) for stretch, period in periods.items()), key=lambda run: run[::2])
+
+
+def collapsed(words):
+    """The runs of some words, and the text without all but the first period of each."""
+    runs = runs_in(words)
+    gone = {at for start, length, period in runs for at in range(start + period, start + length)}
+    return runs, " ".join(word for at, word in enumerate(words) if at not in gone)
+
+
 def simhash(text):
     words = [word.encode().lower() for word in words_of(text)]
     shingles = [b" ".join(words[at : at + 3]) for at in range(max(len(words) - 2, bool(words)))]
