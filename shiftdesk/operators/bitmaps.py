@@ -11,6 +11,7 @@ its rarest value near its integer, the nearest first, and stops at the first ans
 
 from __future__ import annotations
 
+import json
 from functools import reduce
 
 import numpy as np
@@ -84,7 +85,7 @@ class BoxIndex:
             reach = max(1, _WIDENING * asked)
             in_blocks = unanswered.withColumn("block", F.explode(point_blocks(F.col("at"), levels)))
             routed = join_lookup(in_blocks, directory, ["value", "block"]).where(distance.between(asked, reach - 1))
-            found = self._ask(materialize(routed.select(*keys, "segment")), backwards)
+            found = self._ask(routed.select(*keys, "segment"), backwards)
             answers.append(materialize(nearest(found, keys, ["place"]).select(*keys, "found")))
             unanswered, asked = materialize(without_keys(unanswered, answers[-1], keys)), reach
         return reduce(DataFrame.union, answers)
@@ -102,16 +103,17 @@ class BoxIndex:
 
     def _ask(self, points: DataFrame, backwards: bool) -> DataFrame:
         """Try each point against its `segment`. A segment that many points ask is copied to as many tasks as needed."""
-        tiles = points.groupBy("segment").agg(F.ceil(F.count("*") / self._tile_points).alias("tiles"))
-        columns = points.drop("segment").columns
+        points, columns = materialize(points), points.drop("segment").columns
+        asking = dict(points.groupBy("segment").count().collect())
+        counts = json.dumps([-(-asking.get(segment, 0) // self._tile_points) for segment in range(self._segments)])
+        tiles = F.from_json(F.lit(counts), "array<int>")[F.col("segment").cast("int")]
 
         def tiled(rows: DataFrame, number: Column, *kept: str) -> GroupedData:
-            numbered = join_lookup(rows, tiles, "segment").withColumn("tile", number)
             tile = F.shiftleft(F.col("segment").cast("long"), _SEGMENT_SHIFT) + F.col("tile")
-            return numbered.select(tile.alias("tile"), *kept).groupBy("tile")
+            return rows.withColumn("tile", number).select(tile.alias("tile"), *kept).groupBy("tile")
 
-        every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
-        point_tiles = tiled(points, F.pmod(F.xxhash64(*columns), "tiles"), *columns)
+        point_tiles = tiled(points, F.pmod(F.xxhash64(*columns), tiles), *columns)
+        every_tile = F.explode(F.when(tiles > 0, F.sequence(F.lit(0), tiles - 1)))
         box_tiles = tiled(self._boxes, every_tile, *self._boxes.drop("segment").columns)
         answer = self._boxes.select("place", F.col("box").alias("found"))
         schema = StructType([*points.select(*columns).schema, *answer.schema])
