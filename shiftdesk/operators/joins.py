@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 
 from shiftdesk.session import split_hot_keys
 
-# Up to this many fragments travel inside the query plan; longer lists are joined.
-INLINE_FRAGMENTS = 200
 # Up to this many links per key and in all, facts meet their links where they are read, which saves a shuffle.
 DIRECT_FAN_OUT = 16
 DIRECT_LINKS = 100_000
@@ -44,35 +42,3 @@ def sum_over_links(
         facts = facts.groupBy(key, *by).agg(*(F.sum(name).alias(name) for name in measures))
     sums = (F.sum(F.col(name) * F.col("_weight")).alias(name) for name in measures)
     return join_lookup(facts, weighted, key).groupBy(*by, *labels).agg(*sums)
-
-
-def with_first_fragment(
-    rows: DataFrame, text: Column, fragments: DataFrame, name: str, inline_limit: int = INLINE_FRAGMENTS
-) -> DataFrame:
-    """Add column `name`: the `entry` of `fragments` with the lowest `seq` that the text contains, else null.
-
-    A short list is tested in place, without a shuffle. A long one is matched by an equi-join on substrings,
-    so that the work never grows with texts times fragments.
-    """
-    fragments = fragments.where(F.col("entry").isNotNull()).select("seq", "entry")
-    few = fragments.limit(inline_limit + 1).collect()
-    if len(few) <= inline_limit:
-        matches = (F.when(text.contains(entry), entry) for _, entry in sorted(few))
-        return rows.withColumn(name, F.coalesce(*matches, F.lit(None).cast("string")))
-
-    keyed = rows.withColumn("_text", text)
-    lengths = fragments.agg(F.collect_set(F.length("entry"))).scalar()
-    last_start = F.length("_text") - F.col("length") + 1
-    firsts = (
-        keyed.select("_text")
-        .distinct()
-        .withColumn("lengths", lengths)
-        .withColumn("length", F.explode("lengths"))
-        .where(last_start >= 1)
-        .withColumn("start", F.explode(F.sequence(F.lit(1), last_start)))
-        .select("_text", F.substring("_text", F.col("start"), F.col("length")).alias("entry"))
-        .transform(join_lookup, fragments.groupBy("entry").agg(F.min("seq").alias("seq")), "entry")
-        .groupBy("_text")
-        .agg(F.min_by("entry", "seq").alias(name))
-    )
-    return join_lookup(keyed, firsts, "_text", "left").drop("_text")

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftdesk.functions.text import normalize_subject
-from shiftdesk.operators.joins import join_lookup, with_first_fragment
+from shiftdesk.operators.fragments import with_first_fragment
+from shiftdesk.operators.joins import join_lookup
 from shiftdesk.plans.mail.rules import listed, rule_list
 from shiftdesk.settings import DESK, Desk
 

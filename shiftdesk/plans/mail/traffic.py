@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from shiftdesk.functions.clock import HOUR_S, period_number, plus_seconds
 from shiftdesk.functions.numbers import or_zero
-from shiftdesk.operators.joins import join_lookup, with_first_fragment
+from shiftdesk.operators.fragments import with_first_fragment
+from shiftdesk.operators.joins import join_lookup
 from shiftdesk.plans.mail.rules import listed, rule_list
 from shiftdesk.plans.mail.screening import resolved_sender, without_copies
 from shiftdesk.plans.mail.triage import NEW_TICKET, REPLY, triage

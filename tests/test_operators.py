@@ -10,11 +10,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shiftdesk.operators.components import component_roots
-from shiftdesk.operators.joins import DIRECT_FAN_OUT, join_lookup, sum_over_links, with_first_fragment
+from shiftdesk.operators.fragments import SHARD_CHARACTERS, with_first_fragment
+from shiftdesk.operators.joins import DIRECT_FAN_OUT, join_lookup, sum_over_links
 from shiftdesk.operators.ordered import in_ranges, in_time_order, running, with_neighbour
 from shiftdesk.operators.ranges import block_levels, point_blocks, range_blocks
 from shiftdesk.operators.relational import latest_per_key, replace_where, upsert_by_key
 from tests.support.frames import at, frame, lookup, rows_of
+from tests.support.work import recorded_work
 
 SMALL_PARTITIONS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -98,7 +100,7 @@ def test_sums_over_links_equal_a_plain_join(events, fan_out):
     texts=st.sets(st.none() | st.text("aя.%", max_size=6), min_size=10),
     entries=st.lists(st.none() | st.text("aя.%", max_size=3), max_size=6),
 )
-def test_first_fragment_is_the_same_inline_and_joined(inline_limit, texts, entries):
+def test_first_fragment_is_the_same_inline_and_by_automaton(inline_limit, texts, entries):
     rows = frame("text string", [(text,) for text in texts])
     fragments = frame("seq bigint, entry string", enumerate(entries))
     result = with_first_fragment(rows, F.col("text"), fragments, "found", inline_limit)
@@ -106,6 +108,27 @@ def test_first_fragment_is_the_same_inline_and_joined(inline_limit, texts, entri
     assert lookup(result, "text", "found") == {text: next(iter(found), None) for text, found in matches.items()}
 
 
+@pytest.mark.parametrize("shard_characters, last", [(SHARD_CHARACTERS, None), (70_000, None), (70_000, "")])
+def test_ten_thousand_fragments_of_many_lengths_take_one_pass_per_text_and_shard(monkeypatch, shard_characters, last):
+    def made_up(shortest, longest):
+        return "".join(dice.choices("abcAя😀\0.", k=dice.randint(shortest, longest)))
+
+    monkeypatch.setattr("shiftdesk.operators.fragments.BLOCK_BYTES", 30_000)
+    dice = random.Random(1)
+    entries = [*(made_up(5, 40) for _ in range(10_000)), last]
+    texts = [None, "", *(made_up(0, 50) + "".join(dice.sample(entries[:-1], number % 3)) for number in range(400))]
+    rows, fragments = frame("text string", zip(texts * 3)), frame("seq bigint, entry string", enumerate(entries))
+    result = with_first_fragment(rows, F.col("text"), fragments, "found", shard_characters=shard_characters)
+    with recorded_work() as work:
+        found = rows_of(result.dropna(subset="found"), "text", "found")
+    firsts = {text: next((each for each in entries if each is not None and each in text), None) for text in texts[1:]}
+    assert found == sorted([(text, firsts[text]) for text in texts[1:] if firsts[text] is not None] * 3)
+    if shard_characters == SHARD_CHARACTERS:
+        assert work.shuffled_rows == 0 and sum(plan.count("first_fragment(") for plan in work.plans) == 1
+    else:
+        assert work.shuffled_rows < 2 * len(entries) + 12 * len(texts)
+
+
 @pytest.mark.parametrize("in_one_task", ["true", "false"])
 def test_components_of_long_chains_hubs_and_loops(configure, in_one_task):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": in_one_task})
