@@ -5,16 +5,20 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
+from functools import partial
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shiftdesk.functions.clock import MINUTE_S
 from shiftdesk.operators.relational import spread
+from shiftdesk.plans.tasks.supervision import Call, run_supervised
 from shiftdesk.session import send_with_tasks
 
 # The statuses of a finished run.
 DONE, ERROR = "Done", "Error"
+DEADLINE_S = 15 * MINUTE_S
 
 # Called with a task's parameters, as JSON text, and its customer. It fails by raising; its result is ignored.
 Handler = Callable[[str | None, str | None], object]
@@ -24,14 +28,18 @@ Handler = Callable[[str | None, str | None], object]
 class Handlers:
     """The handler of each task name, and one for all other names.
 
-    Handlers run on the executors. Spark repeats the work of a lost executor, so they must be safe to call twice.
+    A request may take `deadline_s` seconds, or as long as `deadlines_s` allows its task name. Handlers run on the
+    executors, in a supervised process of their own. Spark repeats the work of a lost executor, so they must be safe to
+    call twice.
     """
 
     by_name: Mapping[str, Handler] = field(default_factory=dict)
     default: Handler | None = None
+    deadline_s: float = DEADLINE_S
+    deadlines_s: Mapping[str, float] = field(default_factory=dict)
 
     def error_of(self, task_name: str, params: str | None, customer: str | None) -> str | None:
-        """Run one task, and say what went wrong, if anything."""
+        """Run one task in this process, and say what went wrong, if anything."""
         handler = self.by_name.get(task_name, self.default)
         if handler is None:
             return f"No handler is registered for {task_name!r}."
@@ -41,16 +49,24 @@ class Handlers:
             return f"{type(error).__name__}: {error}"
         return None
 
+    def call_for(self, task_name: str, params: str | None, customer: str | None) -> Call:
+        """One request as a call to supervise."""
+        return partial(self.error_of, task_name, params, customer), self.deadlines_s.get(task_name, self.deadline_s)
+
 
 def apply_handlers(work: DataFrame, handlers: Handlers) -> DataFrame:
-    """Run every task. Its `params` give way to `error_text`, `status` and `worker`; a failure touches no other row."""
+    """Run every task. Its `params` give way to `error_text`, `status` and `worker`.
+
+    A handler that raises, overruns its deadline or kills its process fails its own row and touches no other.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            errors = list(map(handlers.error_of, batch["task_name"], batch["params"], batch["customer"]))
-            yield batch.drop(columns="params").assign(error_text=errors)
+            calls = list(map(handlers.call_for, batch["task_name"], batch["params"], batch["customer"]))
+            yield batch.drop(columns="params").assign(error_text=run_supervised(calls))
 
     send_with_tasks(__name__)
+    send_with_tasks(run_supervised.__module__)
     schema = work.drop("params").withColumn("error_text", F.lit(None).cast("string")).schema
     return (
         spread(work, "origin", "source_id")
