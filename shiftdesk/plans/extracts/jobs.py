@@ -45,13 +45,15 @@ def land_pull(
     pull_no: int,
     statement: str,
     parameters: Mapping[str, Value] | None = None,
+    split_by: Sequence[str] | None = None,
 ) -> None:
     """Land what a source query selects as one numbered pull of an extract, and log the values of its parameters.
 
-    Repeating a pull replaces its own rows. Other pulls are not touched, whether it succeeds or fails.
+    Repeating a pull replaces its own rows. Other pulls are not touched, whether it succeeds or fails. A database is
+    read in equally filled ranges of the columns `split_by`, or of its tables' usual ones.
     """
     values = used_parameters(statement, parameters or {})
-    rows = source.query(statement, values).withColumn("pull_no", F.lit(pull_no))
+    rows = source.query(statement, values, split_by).withColumn("pull_no", F.lit(pull_no))
     pull = Table(f"pulls/{extract}/{pull_no}", ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes))
     logged = [extract, pull_no, json.dumps(values, default=str), pull.schema]
     same_pull = (F.col("extract") == extract) & (F.col("pull_no") == pull_no)

@@ -6,8 +6,9 @@ import math
 import re
 from collections.abc import Mapping
 from datetime import date, datetime
+from decimal import Decimal
 
-Value = str | int | float | bool | date | datetime | None
+Value = str | int | float | Decimal | bool | date | datetime | None
 
 # Quoted text, comments and `::` casts are matched whole, so that a colon inside them starts no parameter.
 _PARAMETER = re.compile(r"""'[^']*'|"[^"]*"|`[^`]*`|--[^\n]*|/\*.*?\*/|::|:(?P<name>[A-Za-z_]\w*)""", re.DOTALL)
@@ -27,14 +28,15 @@ def used_parameters(statement: str, values: Mapping[str, Value]) -> dict[str, Va
 
 def with_literals(statement: str, values: Mapping[str, Value]) -> str:
     """The statement with a literal in place of each parameter, since Spark's JDBC reader cannot bind any."""
-    literals = {name: _literal(value) for name, value in used_parameters(statement, values).items()}
+    literals = {name: literal(value) for name, value in used_parameters(statement, values).items()}
     return _PARAMETER.sub(lambda found: literals.get(found["name"], found[0]), statement)
 
 
-def _literal(value: Value) -> str:
+def literal(value: Value) -> str:
+    """A value in SQL. Raises `ValueError` if it has no spelling that is safe in every database."""
     if value is None or isinstance(value, bool):
         return {None: "NULL", True: "TRUE", False: "FALSE"}[value]
-    if isinstance(value, (int, float)) and math.isfinite(value):
+    if isinstance(value, (int, float, Decimal)) and math.isfinite(value):
         # Without brackets, a minus sign after another would start a comment.
         return f"({value})"
     # Databases disagree on whether a backslash escapes a quote, so no spelling of one is safe in all of them.

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import date, datetime
-from itertools import pairwise
+from datetime import datetime
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -16,21 +15,24 @@ from pyspark.sql.types import StructType
 from shiftdesk.files import Folder
 from shiftdesk.sources.parameters import Value, used_parameters, with_literals
 from shiftdesk.sources.schemas import SCHEMAS
+from shiftdesk.sources.splitting import quantile_query, range_conditions
 
-# The column by which a database table is cut into ranges that are fetched side by side.
+# The columns by which a database table is cut into ranges that are fetched side by side.
 SPLIT_COLUMNS = {
-    "fact_queue": "date_id",
-    "fact_plan": "date_id",
-    "queue_skills": "skill_id",
-    "incidents": "incident_id",
-    "sheet_rows": "row_no",
-    "messages": "message_id",
-    "issues": "snapshot_id",
-    "mail_issues": "snapshot_id",
-    "ticket_archive": "created",
-    "schedules": "schedule_id",
-    "run_log": "logged_at",
+    "fact_queue": ("date_id", "interval_id", "queue_id"),
+    "fact_plan": ("date_id", "interval_id", "skill_id"),
+    "queue_skills": ("skill_id", "queue_id"),
+    "incidents": ("incident_id",),
+    "sheet_rows": ("row_no", "file_path"),
+    "messages": ("message_id",),
+    "issues": ("snapshot_id",),
+    "mail_issues": ("snapshot_id",),
+    "ticket_archive": ("ticket_id",),
+    "schedules": ("schedule_id",),
+    "run_log": ("logged_at", "task_name"),
 }
+# The types of column by which a query's result is cut if it has none of those.
+_SPLIT_TYPES = r"(tiny|small|big)?int|decimal\(.*\)|date|timestamp_ntz"
 # For a declared type, the stored types besides itself whose values it can take.
 _NARROWER_TYPES = {
     "int": "tinyint|smallint",
@@ -64,14 +66,18 @@ class Source(ABC):
         _refuse(name, unfit, stored.keys() - declared.keys())
         return _as_declared(rows, name)
 
-    def query(self, statement: str, parameters: Mapping[str, Value] | None = None) -> DataFrame:
-        """The result of a SELECT over the tables. Values of its `:name` parameters are bound, never pasted in."""
+    def query(
+        self, statement: str, parameters: Mapping[str, Value] | None = None, split_by: Sequence[str] | None = None
+    ) -> DataFrame:
+        """The result of a SELECT over the tables. Values of its `:name` parameters are bound, never pasted in.
+
+        `split_by` names columns of the result by which to cut it, for a store that Spark cannot split by itself.
+        """
         values = {
             name: F.expr(f"TIMESTAMP_NTZ '{value.isoformat()}'") if isinstance(value, datetime) else value
             for name, value in used_parameters(statement, parameters or {}).items()
         }
-        named = set(re.findall(r"(?:\bfrom|\bjoin|,)\s*`?(\w+)", statement.lower()))
-        tables = {name: self[name] for name in SCHEMAS if name in named}
+        tables = {name: self[name] for name in SCHEMAS if name in _names_read(statement)}
         if not tables:
             raise ValueError("The query reads none of the source tables.")
         definitions = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
@@ -121,32 +127,42 @@ class JdbcSource(Source):
     spark: SparkSession
     options: Mapping[str, str] = field(repr=False)
     connections: int = 16
-    split_columns: Mapping[str, str] = field(default_factory=SPLIT_COLUMNS.copy)
+    split_columns: Mapping[str, Sequence[str]] = field(default_factory=SPLIT_COLUMNS.copy)
 
     def as_stored(self, name: str) -> DataFrame:
-        return self._reader().jdbc(self.options["url"], name, predicates=self._ranges(name))
-
-    def query(self, statement: str, parameters: Mapping[str, Value] | None = None) -> DataFrame:
-        """The result of a statement that the database itself evaluates, fetched over one connection."""
-        return self._reader().load(format="jdbc", query=with_literals(statement, parameters or {}))
+        return self._in_ranges(name, self.split_columns.get(name, ()))
+
+    def query(
+        self, statement: str, parameters: Mapping[str, Value] | None = None, split_by: Sequence[str] | None = None
+    ) -> DataFrame:
+        """The result of a statement that the database itself evaluates, fetched in equally filled ranges.
+
+        By default it is cut by those split columns of the statement's tables that the result has, or else by its first
+        exact numbers and dates. Each connection evaluates the statement for its own range, so one whose rows differ
+        from call to call needs an empty `split_by`, which fetches it over one connection.
+        """
+        relation = f"({with_literals(statement, parameters or {})}\n) selected"
+        if split_by is None:
+            kinds = {name.lower(): kind for name, kind in self._reader().jdbc(self.options["url"], relation).dtypes}
+            usual = [name for table in _names_read(statement) for name in self.split_columns.get(table, ())]
+            others = [name for name, kind in kinds.items() if name.isidentifier() and re.fullmatch(_SPLIT_TYPES, kind)]
+            split_by = [name for name in dict.fromkeys(usual) if name in kinds] or others[:3]
+        return self._in_ranges(relation, split_by)
 
     def _reader(self) -> DataFrameReader:
         return self.spark.read.options(**{"preferTimestampNTZ": "true", "fetchsize": "10000", **self.options})
 
-    def _ranges(self, name: str) -> list[str] | None:
-        column = self.split_columns.get(name)
-        if column is None or self.connections < 2:
-            return None
-        low, high = self.query(f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {name}").first()
-        return None if low == high else range_conditions(column, low, high, self.connections)
+    def _in_ranges(self, relation: str, columns: Sequence[str]) -> DataFrame:
+        conditions = []
+        if columns and self.connections > 1:
+            quantiles = f"({quantile_query(relation, columns, self.connections)}) quantiles"
+            conditions = range_conditions(columns, self._reader().jdbc(self.options["url"], quantiles).collect())
+        return self._reader().jdbc(self.options["url"], relation, predicates=conditions or None)
 
 
-def range_conditions(column: str, low: int | date, high: int | date, ranges: int) -> list[str]:
-    """SQL conditions that put every row, nulls included, in exactly one of up to `ranges` ranges of a column."""
-    cuts = sorted({low + (high - low) * step // ranges for step in range(1, ranges)})
-    bounds = [f"'{cut}'" if isinstance(cut, date) else str(cut) for cut in cuts]
-    inner = [f"{column} > {lower} AND {column} <= {upper}" for lower, upper in pairwise(bounds)]
-    return [f"{column} <= {bounds[0]} OR {column} IS NULL", *inner, f"{column} > {bounds[-1]}"]
+def _names_read(statement: str) -> list[str]:
+    """The names in a statement that stand where a table's could."""
+    return re.findall(r"(?:\bfrom|\bjoin|,)\s*`?(\w+)", statement.lower())
 
 
 def _as_declared(rows: DataFrame, name: str) -> DataFrame:

@@ -1,12 +1,16 @@
 """Reading source tables, exports, chat polls and XLSX files. All damaged input is made up."""
 
 import json
+import random
+from decimal import Decimal
 from types import SimpleNamespace
 from zipfile import BadZipFile
 
 import duckdb
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrameReader
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from shiftdesk.plans.extracts.jobs import (
     PULL_LOG,
@@ -23,10 +27,11 @@ from shiftdesk.session import shared_folder
 from shiftdesk.sinks.table import Table
 from shiftdesk.sources.chat import chat_updates, latest_update, unreadable_polls
 from shiftdesk.sources.parameters import MissingParameter, with_literals
-from shiftdesk.sources.tables import FileSource, JdbcSource, SchemaMismatch, range_conditions
+from shiftdesk.sources.splitting import quantile_query, range_conditions
+from shiftdesk.sources.tables import FileSource, JdbcSource, SchemaMismatch
 from shiftdesk.stores import connector
 from tests.support.frames import Tables, arrow_table, at, day, frame, lookup, rows_of
-from tests.support.samples import RULES, incident, mail, poll, raw_poll, read_sheets, snapshot, workbook
+from tests.support.samples import RULES, fact, incident, mail, poll, raw_poll, read_sheets, snapshot, workbook
 
 
 def test_an_extract_replaces_its_copies_unless_rows_are_lost(warehouse, monkeypatch):
@@ -110,28 +115,66 @@ def test_a_json_export_is_read_with_its_nested_schema(spark, tmp_path):
         [1, 2],
         [day("2025-01-01"), day("2025-01-02"), day("2025-03-01")],
         [at("2025-01-01 10:00:00.5"), at("2025-01-01 10:00:01"), at("2025-01-09")],
+        ["a", "b' OR 'a' = 'a", "c\\", "d"],
+        [Decimal("-0.5"), Decimal("1.25")],
     ],
 )
 def test_database_ranges_hold_every_row_once(values):
-    conditions = range_conditions("value", min(values), max(values), 4)
-    select = "SELECT value FROM (SELECT unnest(?) AS value) WHERE "
-    parts = [duckdb.execute(select + condition, [[None, *values]]).fetchall() for condition in conditions]
+    connection = duckdb.connect().register("items", pa.table({"value": [None, *values]}))
+    conditions = range_conditions(["value"], connection.sql(quantile_query("items", ["value"], 4)).fetchall())
+    parts = [connection.sql(f"FROM items WHERE {condition}").fetchall() for condition in conditions]
     assert len(parts) > 1
     assert [value for part in parts for (value,) in part] == [None, *values]
 
 
-def test_a_database_table_is_fetched_in_ranges_and_given_its_declared_types(spark, monkeypatch):
-    fetched = []
+@pytest.fixture
+def stand_in(spark, monkeypatch):
+    """DuckDB, inside this process, answers in place of a database. `fetched` has the rows of each last connection."""
+    database = SimpleNamespace(connection=duckdb.connect(), fetched=[])
 
-    def fetch(reader, url, table, predicates):
-        fetched.append((url, table, predicates))
-        return frame("WEIGHT int, SEQ int, LIST_NAME string, ENTRY string", [(3, 1, "lexicon", "report")])
+    def fetch(reader, url, table, predicates=None):
+        statements = (f"SELECT * FROM {table} WHERE {condition}" for condition in predicates or ["true"])
+        parts = [database.connection.sql(statement).to_arrow_table() for statement in statements]
+        database.fetched = [len(part) for part in parts]
+        schema = from_arrow_schema(parts[0].schema, prefer_timestamp_ntz=True)
+        return spark.createDataFrame(pa.concat_tables(parts), schema)
 
     monkeypatch.setattr(DataFrameReader, "jdbc", fetch)
-    monkeypatch.setattr(DataFrameReader, "load", lambda reader, format, query: frame("low int, high int", [(0, 10)]))
-    rules = JdbcSource(spark, {"url": "jdbc:none:"}, 2, {"desk_rules": "seq"}).checked("desk_rules")
-    assert fetched == [("jdbc:none:", "desk_rules", ["seq <= 5 OR seq IS NULL", "seq > 5"])]
-    assert (rules.dtypes, rows_of(rules)) == (frame("desk_rules").dtypes, [(1, "lexicon", "report", 3)])
+    return database
+
+
+def test_a_database_table_is_fetched_in_ranges_and_given_its_declared_types(spark, stand_in):
+    stored = [(3, seq, "lexicon", "report") for seq in (1, 2, 3, 1_000)]
+    table = arrow_table("WEIGHT int, SEQ int, LIST_NAME string, ENTRY string", stored)
+    stand_in.connection.register("desk_rules", table)
+    rules = JdbcSource(spark, {"url": "jdbc:none:"}, 2, {"desk_rules": ["seq"]}).checked("desk_rules")
+    assert stand_in.fetched == [2, 2]
+    assert (rules.dtypes, rows_of(rules)) == (frame("desk_rules").dtypes, [(*row[1:], row[0]) for row in stored])
+
+
+def test_a_pull_is_fetched_in_disjoint_complete_and_balanced_ranges_of_a_skewed_column(spark, warehouse, stand_in):
+    dice = random.Random(1)
+    dates = dice.choices([None, 1, 2, 7, 10**15], [2, 1, 1, 12, 1], k=4_000)
+    facts = [
+        fact(30 - number % 2, dice.choice([None, 1, 2]), dice.randrange(900), answered=number) | {"date_id": date_id}
+        for number, date_id in enumerate(dates)
+    ]
+    stand_in.connection.register("fact_queue", arrow_table("fact_queue", facts))
+    source, bounds = JdbcSource(spark, {"url": "jdbc:none:"}, 8), {"after": at("2025-01-30"), "until": None}
+    land_pull(source, warehouse, "facts", 1, f"{NEWLY_LOADED_FACTS} -- a comment", bounds)
+    assert len(stand_in.fetched) == 8 and max(stand_in.fetched) - min(stand_in.fetched) <= 6
+    assert rows_of(landed_pulls(warehouse, "facts").drop("pull_no")) == rows_of(frame("fact_queue", facts[::2]))
+
+
+def test_a_query_is_cut_by_the_given_columns_or_its_own_numbers_or_not_at_all(spark, stand_in):
+    stand_in.connection.register("desk_rules", arrow_table("desk_rules", RULES))
+    source, statement = JdbcSource(spark, {"url": "jdbc:none:"}, 4), "SELECT * FROM desk_rules WHERE seq > :last"
+    cases = [(None, 0, [2, 2, 2, 2]), (["weight"], 0, [6, 2]), ([], 0, [8]), (None, 7, [1]), (None, 8, [0])]
+    for split_by, last, fetched in cases:
+        source.query(statement, {"last": last}, split_by)
+        assert stand_in.fetched == fetched
+    with pytest.raises(ValueError, match="plain names"):
+        source.query(statement, {"last": 0}, ["seq; DROP TABLE desk_rules"])
 
 
 def test_database_credentials_are_not_printed(spark):
