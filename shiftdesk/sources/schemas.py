@@ -54,4 +54,5 @@ SCHEMAS = {
         task_name string, logged_at timestamp_ntz, worker string, status string,
         customer string, system_name string, error_text string
     """,
+    "clock_ticks": "tick_id bigint, tick_at timestamp_ntz",
 }

@@ -22,6 +22,7 @@ from shiftdesk.sinks.warehouse import Draft, Warehouse
 from shiftdesk.sources.chat import chat_updates
 from shiftdesk.sources.tables import Source
 from shiftdesk.streaming.batches import part, side_by_side, write_batches
+from shiftdesk.streaming.clock import ArrivalClock
 
 TICK_S = 5 * MINUTE_S
 
@@ -118,25 +119,33 @@ def dispatch_tasks(
     clock: DataFrame | None = None,
     desk: Desk = DESK,
     tick_s: int = TICK_S,
+    clock_ticks: DataFrame | None = None,
+    arrivals: ArrivalClock = ArrivalClock(),
 ) -> DataStreamWriter:
     """Run intake and handlers at every tick of a fixed grid, however many ticks a batch spans.
 
     A request is run once, at the first tick after it was sent, and a rule at each tick that a slot of it is waiting
-    for. Time is that of the newest message so far. With a `clock`, a stream of the local time `at`, ticks go on while
-    no messages come, and a message with a wrong date cannot move them. If messages come in time order, the runs don't
-    depend on how batches are cut.
+    for. Time is that of `clock`, a stream of the local time `at`, or else of the `clock_ticks`; with either, ticks go
+    on while no messages come. With neither, it is the latest date that the `arrivals` bear out. So no misdated message
+    moves it, and a request that is dated ahead of it is held in its queue until then. If messages come in time order,
+    the runs don't depend on how batches are cut.
     """
-    times = messages.select(F.col("sent_at").alias("at")) if clock is None else clock
+    if clock is None and clock_ticks is not None:
+        clock = clock_ticks.select(F.col("tick_at").alias("at"))
 
     def record(draft: Draft, batch: DataFrame) -> None:
         queue_requests(draft, part(batch, "messages"), lookups, desk)
-        earliest, latest = part(batch, "times").agg(F.min("at"), F.max("at")).first()
+        if clock is None:
+            earliest, latest = arrivals.advance(draft, part(batch, "messages"))
+        else:
+            earliest, latest = part(batch, "times").agg(F.min("at"), F.max("at")).first()
         previous = datetime.fromisoformat(draft.marks["last_tick"]) if "last_tick" in draft.marks else None
         if latest and (ticks := Ticks.up_to(latest, tick_s, earliest, previous)).first <= ticks.last:
             draft.marks["last_tick"] = ticks.last.isoformat()
             record_ticks(draft, lookups, ticks, handlers, desk)
 
-    return write_batches(side_by_side(messages=messages, times=times), warehouse, "task_dispatch", record)
+    inputs = side_by_side(messages=messages) if clock is None else side_by_side(messages=messages, times=clock)
+    return write_batches(inputs, warehouse, "task_dispatch", record)
 
 
 def _still_waiting(draft: Draft, patience_s: int) -> DataFrame:

@@ -22,7 +22,8 @@ _DAMAGE = {
 
 def roughen(folder, target):
     connection = database(folder)
-    connection.view("bridge_time_zone").write_parquet(f"{target}/bridge_time_zone.parquet")
+    for name in ("bridge_time_zone", "clock_ticks"):
+        connection.view(name).write_parquet(f"{target}/{name}.parquet")
     for name, (identity, filled, repeats, hot_key) in _DAMAGE.items():
         values = []
         for column in connection.view(name).columns:

@@ -2,6 +2,7 @@
 
 import random
 from datetime import timedelta
+from functools import partial
 from itertools import pairwise, starmap
 from pathlib import Path
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shiftdesk.plans.mail.jobs import LANDED_MESSAGES, NEW_TICKETS, TRIAGE_LOG
 from shiftdesk.plans.tasks.handlers import DRY_RUN
-from shiftdesk.plans.tasks.jobs import RUN_LOG
+from shiftdesk.plans.tasks.jobs import MAIL_REQUESTS, RUN_LOG
 from shiftdesk.plans.tickets.archive import TICKET_ARCHIVE
 from shiftdesk.plans.tickets.jobs import TICKET_CHANGES
 from shiftdesk.plans.workbooks.jobs import WORKBOOK_REJECTS, loaded_rows
@@ -18,6 +19,7 @@ from shiftdesk.sinks.outbox import OUTBOX
 from shiftdesk.sinks.warehouse import Draft, Warehouse
 from shiftdesk.streaming import calls, desk, tasks, workbooks
 from shiftdesk.streaming.batches import drain
+from shiftdesk.streaming.clock import ArrivalClock
 from tests.support import one_by_one, samples
 from tests.support.frames import Feed, Tables, at, day, lookup, rows_of
 from tests.support.samples import BRIDGE, RULES, archived, fact, grid, link, mail, poll, rule, run, sheet, snapshot
@@ -49,6 +51,15 @@ def play(job, source, *batches):
         (drain_with_crash if number == 1 else drain)(job)
 
 
+def borne_out(*messages):
+    """Each message, followed by two others that bear out its date."""
+    return [
+        each
+        for row in messages
+        for each in (row, *(mail(row["message_id"] + n, sent_at=str(row["sent_at"]), folder="Junk") for n in (1, 2)))
+    ]
+
+
 def state_of(warehouse, name):
     return warehouse.spark.read.format("statestore").load(f"{warehouse.root.path}/_checkpoints/{name}")
 
@@ -140,9 +151,9 @@ def test_each_tick_consumes_new_requests_and_sees_earlier_runs(warehouse, feed):
     play(
         tasks.dispatch_tasks(messages.stream, Tables(desk_rules=RULES, schedules=[rule(5)]), warehouse, DRY_RUN),
         messages,
-        [request],
-        [request, poll(2, {1: "load"}, "2025-01-10 09:20")],
-        [poll(3, {1: "load"}, "2025-01-10 10:30")],
+        borne_out(request),
+        borne_out(request, poll(4, {1: "load"}, "2025-01-10 09:20")),
+        borne_out(poll(7, {1: "load"}, "2025-01-10 10:30")),
     )
     logged = rows_of(warehouse.read(RUN_LOG), F.minute("logged_at"), "origin")
     assert logged == [(0, "schedule"), (10, "schedule"), (15, "mail"), (25, "chat")]
@@ -159,18 +170,18 @@ def test_a_backlog_of_a_week_gives_the_runs_of_every_tick_however_it_is_cut(ware
         for number, (each, dates) in enumerate(zip(rules, [days, days, days, days[::4]]), start=1)
     }
     by_others = [("Daily", at("2025-01-08 08:21")), ("Daily", at("2025-01-09 08:19:59.5"))]
-    requests = [mail(n, "outage", sent_at=f"{date.date()} 09:10", folder="Reports") for n, date in enumerate(days)]
+    requests = [mail(3 * n, "outage", sent_at=f"{date:%F} 09:10", folder="Reports") for n, date in enumerate(days)]
     log = [run(str(time), task_name=task) for task, time in by_others]
     messages, lookups = feed("messages"), Tables(desk_rules=RULES, schedules=rules, run_log=log)
     job = tasks.dispatch_tasks(messages.stream, lookups, warehouse, DRY_RUN, tick_s=1_800)
     for batch in range(batches):
-        messages.add(requests[7 * batch // batches : 7 * (batch + 1) // batches])
+        messages.add(borne_out(*requests[7 * batch // batches : 7 * (batch + 1) // batches]))
         drain(job)
     ticks = [at("2025-01-06 09:00") + timedelta(minutes=30 * number) for number in range(6 * 48 + 1)]
     runs = warehouse.read(RUN_LOG).select("source_id", "logged_at", "origin")
     expected = one_by_one.scheduled_runs(slots, by_others, ticks)
     assert rows_of(runs.where("origin = 'schedule'").drop("origin")) == expected
-    assert rows_of(runs.where("origin = 'mail'").drop("origin")) == list(enumerate(ticks[1::48]))
+    assert rows_of(runs.where("origin = 'mail'").drop("origin")) == list(zip(range(0, 21, 3), ticks[1::48]))
 
 
 def test_a_request_that_comes_before_the_first_clock_tick_waits_for_it(warehouse, feed):
@@ -182,6 +193,46 @@ def test_a_request_that_comes_before_the_first_clock_tick_waits_for_it(warehouse
     assert rows_of(warehouse.read(RUN_LOG), "source_id", "logged_at") == [(1, at("2025-01-10 12:00"))]
 
 
+@pytest.mark.parametrize("wrong", ["1900-01-01", "2024-01-10", "2026-01-10", "9999-12-31"])
+def test_up_to_two_misdated_arrivals_anywhere_change_no_time_that_is_borne_out(wrong):
+    dates, clock = [at("2025-01-10 09:00") + timedelta(minutes=7 * number) for number in range(9)], ArrivalClock()
+    for place in range(len(dates) + 1):
+        for count in (1, 2):
+            assert clock.borne_out([*dates[:place], *[at(wrong)] * count, *dates[place:]]) == dates[:-2]
+
+
+def test_the_arrival_clock_outlasts_late_mail_a_fast_sender_and_a_long_silence():
+    def reached(*hours):
+        start = at("2025-01-10")
+        times = ArrivalClock().borne_out([start + timedelta(hours=hour) for hour in hours])
+        return (max(times) - start) / timedelta(hours=1)
+
+    assert reached(1, 2, -70, 3, 4) == 2
+    assert reached(1, 2, 3, 9) == 2
+    assert reached(1, 9, 9, 9, 2, 3, 4) == 2
+    assert reached(1, 2, 3, 900, 901, 902) == 900
+
+
+def test_a_misdated_message_adds_no_runs_and_stops_no_later_tick(warehouse, feed):
+    messages, request = feed("messages"), partial(mail, subject="outage", folder="Reports")
+    job = tasks.dispatch_tasks(messages.stream, Tables(desk_rules=RULES, schedules=[rule(5)]), warehouse, DRY_RUN)
+    first = [mail(1, sent_at="1999-01-01"), *borne_out(request(2, sent_at="2025-01-10 09:10"))]
+    ahead = [request(5, sent_at="2025-01-10 10:20"), request(6, sent_at="2026-01-10")]
+    play(job, messages, first + ahead, borne_out(mail(7, sent_at="2025-01-10 11:00")))
+    runs = rows_of(warehouse.read(RUN_LOG), "logged_at", "source_id")
+    times = {"09:10": 5, "09:15": 2, "10:00": 5, "10:25": 5, "11:00": 5}
+    assert runs == [(at(f"2025-01-10 {time}"), source_id) for time, source_id in times.items()]
+    assert rows_of(warehouse.read(MAIL_REQUESTS), "message_id") == [(6,)]
+
+
+def test_the_clocks_ticks_go_on_without_messages_and_no_message_moves_them(warehouse, feed):
+    messages, ticks, lookups = feed("messages"), feed("clock_ticks"), Tables(schedules=[rule(5)])
+    messages.add(borne_out(mail(1, sent_at="2026-01-10")))
+    ticks.add([(1, at("2025-01-10 09:00")), (2, at("2025-01-10 10:03:59.5"))])
+    drain(tasks.dispatch_tasks(messages.stream, lookups, warehouse, DRY_RUN, clock_ticks=ticks.stream))
+    assert rows_of(warehouse.read(RUN_LOG), "logged_at") == [(at("2025-01-10 09:00"),), (at("2025-01-10 10:00"),)]
+
+
 def test_triage_of_many_cycles_at_once_equals_one_cycle_after_another(warehouse, feed):
     dice, start = random.Random(4), at("2025-01-10 09:00")
     marks = ["", "RE: ", "RRE:E:", "RRRE:E:E:", "RRRRE:E:E:E:"]
