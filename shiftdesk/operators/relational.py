@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shiftdesk.operators.joins import join_lookup
@@ -43,8 +43,17 @@ def without_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> Data
 
 def within_range_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys lie between the least and the greatest in `others`, so that a scan can skip the rest."""
-    bounds = others.agg(*(F.array(F.min(key), F.max(key)).cast("array<string>") for key in keys)).first()
-    for key, ends in zip(keys, bounds):
+    return within_ranges(rows, others.agg(key_ranges(keys)).first()[0])
+
+
+def key_ranges(keys: Sequence[str]) -> Column:
+    """An aggregate that gives the least and the greatest value of each key, for `within_ranges`."""
+    return F.struct(*(F.array(F.min(key), F.max(key)).cast("array<string>").alias(key) for key in keys))
+
+
+def within_ranges(rows: DataFrame, ranges: Row) -> DataFrame:
+    """The rows whose keys lie within the `key_ranges` of some others."""
+    for key, ends in ranges.asDict().items():
         rows = rows.where(F.col(key).between(*(F.lit(end).cast(rows.schema[key].dataType) for end in ends)))
     return rows
 

@@ -3,6 +3,8 @@
 In each cycle, mail is first sorted by the archive as the cycle before left it. Then that cycle's snapshots are applied
 in the order in which they were fetched. A snapshot of a ticket made from mail waits for the cycle of that mail, and the
 first one gives the mail's ticket the tracker's id.
+
+A batch looks up only the tickets that it names, by subject or by id, so its cost does not grow with the archive.
 """
 
 from __future__ import annotations
@@ -13,12 +15,14 @@ from pyspark.sql import functions as F
 from shiftdesk.functions.clock import period_number, period_start
 from shiftdesk.operators.joins import join_lookup
 from shiftdesk.operators.ordered import in_time_order, with_neighbour
+from shiftdesk.operators.pruning import Keys
 from shiftdesk.operators.relational import earliest_per_key, with_keys, within_range_of, without_keys
 from shiftdesk.plans.mail.cycles import catch_replies, mail_group
 from shiftdesk.plans.mail.jobs import NEW_TICKETS, TRIAGE_LOG, record_triage, unseen_mail
-from shiftdesk.plans.mail.triage import NEW_TICKET, new_tickets, triage
+from shiftdesk.plans.mail.screening import inbox
+from shiftdesk.plans.mail.triage import NEW_TICKET, new_tickets, reply_key, ticket_id_for, triage
 from shiftdesk.plans.tickets.archive import TICKET_ARCHIVE, first_archive_rows, open_tickets
-from shiftdesk.plans.tickets.jobs import LAST_FETCHED, record_changes
+from shiftdesk.plans.tickets.jobs import LAST_FETCHED, record_changes, record_fetches
 from shiftdesk.plans.tickets.snapshots import SNAPSHOT_ORDER
 from shiftdesk.plans.tickets.sync import successive_changes
 from shiftdesk.session import materialize
@@ -29,7 +33,9 @@ from shiftdesk.sources.schemas import SCHEMAS
 
 # For each tracker ticket, the first snapshot that said which mail it was made from.
 TICKET_ORIGINS = Table(
-    "ticket_origins", "ticket_id string, message_id bigint, fetched_at timestamp_ntz, snapshot_id bigint"
+    "ticket_origins",
+    "ticket_id string, message_id bigint, fetched_at timestamp_ntz, snapshot_id bigint",
+    lookups=("message_id", "ticket_id"),
 )
 EARLY_SNAPSHOTS = Table("early_snapshots", SCHEMAS["mail_issues"])
 
@@ -38,7 +44,9 @@ _PERIOD = ["summary", "since", "until", "ticket_id", "opened_by", "group"]
 
 def record_mail_cycles(draft: Draft, messages: DataFrame, rules: DataFrame, cycle_s: int, desk: Desk = DESK) -> None:
     """Add to a draft the triage of unseen mail, in which a new ticket takes replies from the next cycle on."""
-    triaged = _triaged(unseen_mail(draft, messages, desk), rules, _archive(draft), cycle_s, desk)
+    mail = unseen_mail(draft, messages, desk)
+    archive = _with_openers(draft, _tickets_by_subject(draft, messages, desk), desk)
+    triaged = _triaged(mail, rules, archive, cycle_s, desk)
     record_triage(draft, materialize(catch_replies(triaged, _candidates(triaged, desk))), desk)
 
 
@@ -50,9 +58,14 @@ def record_desk_cycles(
     Every accepted mail is first taken to open its ticket, and that ticket's changes are worked out with all others.
     They give the periods in which each ticket takes replies, and those decide which of the tickets are really opened.
     """
-    archive, mail = _archive(draft), unseen_mail(draft, messages, desk)
+    mail = unseen_mail(draft, messages, desk)
     snapshots = materialize(snapshots.unionByName(draft.read(EARLY_SNAPSHOTS).limit(0), allowMissingColumns=True))
-    origins = _record_origins(draft, without_keys(snapshots.dropna(subset="message_id"), archive, ["ticket_id"]))
+    known_claims = materialize(draft.lookup(TICKET_ORIGINS, Keys(snapshots, "ticket_id")))
+    named = _tickets_by_id(draft, snapshots, known_claims, desk).union(_tickets_by_subject(draft, messages, desk))
+    archive = materialize(_with_openers(draft, materialize(named.distinct()), desk))
+    claims = _record_origins(draft, snapshots, known_claims, archive)
+    openers = inbox(messages, desk).select("message_id").union(archive.select("opened_by"))
+    origins = materialize(draft.lookup(TICKET_ORIGINS, Keys(openers, "message_id")))
     archive = _with_tracker_ids(archive, origins)
     triaged = _triaged(mail, rules, without_keys(archive, snapshots, ["ticket_id"]), cycle_s, desk)
 
@@ -61,7 +74,8 @@ def record_desk_cycles(
     tickets = materialize(changing.unionByName(candidates, allowMissingColumns=True))
     waiting = within_range_of(draft.read(EARLY_SNAPSHOTS), triaged, ["message_id"])
     due = _followed(snapshots.unionByName(with_keys(waiting, tickets.dropna(subset="group"), ["ticket_id"])), tickets)
-    changes = successive_changes(tickets, due, draft.read(LAST_FETCHED), desk, SNAPSHOT_ORDER)
+    last_fetched = draft.lookup(LAST_FETCHED, Keys(due, "ticket_id"))
+    changes = successive_changes(tickets, due, last_fetched, desk, SNAPSHOT_ORDER)
     changes = join_lookup(changes, tickets.select("ticket_id", "own_id", "opened_by", "group").distinct(), "ticket_id")
     cycle = F.greatest(period_number(F.col("fetched_at"), cycle_s), "group.cycle")
     changes = materialize(changes.withColumns(_cycle_columns(cycle, cycle_s)))
@@ -71,15 +85,30 @@ def record_desk_cycles(
     not_opened = triaged.where(F.col("outcome") != NEW_TICKET).select(F.col("message_id").alias("opened_by"))
     changes = materialize(without_keys(changes, not_opened, ["opened_by"]))
     renamed = changes.where("own_id <> ticket_id").select(F.col("own_id").alias("ticket_id")).distinct()
-    record_changes(draft, changes, due, without_keys(tickets, not_opened, ["opened_by"]), desk, renamed)
-    claimed = join_lookup(snapshots.drop("message_id"), origins.select("ticket_id", "message_id"), "ticket_id")
+    record_changes(draft, changes, desk, renamed)
+    record_fetches(draft, last_fetched, due, without_keys(tickets, not_opened, ["opened_by"]), desk)
+    claimed = join_lookup(snapshots.drop("message_id"), claims.select("ticket_id", "message_id"), "ticket_id")
     draft.append(EARLY_SNAPSHOTS, draft.unseen(TRIAGE_LOG, claimed, ["message_id"]))
 
 
-def _archive(draft: Draft) -> DataFrame:
-    """The archive, with the mail that each ticket was `opened_by` as long as it has no tracker id."""
-    opened = draft.read(NEW_TICKETS).select("ticket_id", F.col("message_id").alias("opened_by"))
-    return join_lookup(draft.read(TICKET_ARCHIVE), opened, "ticket_id", "left")
+def _tickets_by_subject(draft: Draft, messages: DataFrame, desk: Desk) -> DataFrame:
+    """The open archive rows that some of the mail could answer."""
+    subjects = Keys(inbox(messages, desk).select(reply_key().alias("summary")), "summary")
+    return open_tickets(draft.lookup(TICKET_ARCHIVE, subjects), desk.closed_to_replies)
+
+
+def _tickets_by_id(draft: Draft, snapshots: DataFrame, claims: DataFrame, desk: Desk) -> DataFrame:
+    """The archive rows that the snapshots could change, be they still under the id of the mail that opened them."""
+    mails = snapshots.select("message_id").union(claims.select("message_id"))
+    ids = snapshots.select("ticket_id").union(mails.select(ticket_id_for(F.col("message_id"), desk)))
+    return draft.lookup(TICKET_ARCHIVE, Keys(ids, "ticket_id"))
+
+
+def _with_openers(draft: Draft, tickets: DataFrame, desk: Desk) -> DataFrame:
+    """Add the mail that each ticket was `opened_by`, as long as it has no tracker id."""
+    unlinked = Keys(tickets.where(F.col("ticket_id").startswith(ticket_id_for(F.lit(""), desk))), "ticket_id")
+    opened = draft.lookup(NEW_TICKETS, unlinked).select("ticket_id", F.col("message_id").alias("opened_by"))
+    return tickets.join(opened, "ticket_id", "left")
 
 
 def _triaged(mail: DataFrame, rules: DataFrame, archive: DataFrame, cycle_s: int, desk: Desk) -> DataFrame:
@@ -98,11 +127,13 @@ def _candidates(triaged: DataFrame, desk: Desk) -> DataFrame:
     return first_archive_rows(new_tickets(triaged, desk), desk).withColumns(opener)
 
 
-def _record_origins(draft: Draft, snapshots: DataFrame) -> DataFrame:
-    claims = snapshots.select("ticket_id", "message_id", *SNAPSHOT_ORDER)
+def _record_origins(draft: Draft, snapshots: DataFrame, known: DataFrame, archive: DataFrame) -> DataFrame:
+    """Store which mail each new tracker ticket was made from. Gives that for all tickets of the snapshots."""
+    claims = snapshots.dropna(subset="message_id").select(*known.columns)
     firsts = earliest_per_key(claims, ["ticket_id"], SNAPSHOT_ORDER)
-    draft.append(TICKET_ORIGINS, without_keys(firsts, draft.read(TICKET_ORIGINS), ["ticket_id"]))
-    return draft.read(TICKET_ORIGINS)
+    new = materialize(without_keys(firsts, known.select("ticket_id").union(archive.select("ticket_id")), ["ticket_id"]))
+    draft.append(TICKET_ORIGINS, new)
+    return known.unionByName(new)
 
 
 def _with_tracker_ids(tickets: DataFrame, origins: DataFrame) -> DataFrame:

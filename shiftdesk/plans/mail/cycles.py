@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftdesk.operators.joins import join_lookup
+from shiftdesk.operators.relational import with_keys, without_keys
 from shiftdesk.plans.mail.triage import LOW_SCORE, NEW_TICKET, REPLY, reply_key
 from shiftdesk.session import materialize, send_with_tasks
 
@@ -53,8 +54,8 @@ def _offers(groups: DataFrame, periods: DataFrame) -> DataFrame:
     """For each group the ticket that catches it, if any.
 
     A ticket can be renamed, so a period may lie under another summary than the mail that it depends on. Those periods
-    are settled by repeating the sweep. Each depends only on earlier cycles, so every pass settles at least the earliest
-    that is still wrong, and without any of them one pass is enough.
+    are settled by repeating the sweep over the summaries that they tie together. Each depends only on earlier cycles,
+    so every pass settles at least the earliest that is still wrong. All other summaries are swept once.
     """
     since, until, sweep = F.coalesce("since", F.lit(-FOREVER)), F.lit(FOREVER), _sweep_endless
     if "until" in periods.columns:
@@ -70,17 +71,17 @@ def _offers(groups: DataFrame, periods: DataFrame) -> DataFrame:
     )
     certain = events.where(F.isnull("needs")).unionByName(groups.withColumn("step", F.lit(_ASKS)), True)
     uncertain = events.dropna(subset="needs")
-    offers = sweep(_merged(certain))
     if uncertain.isEmpty():
-        return offers
-    assumed = uncertain.limit(0)
+        return sweep(_merged(certain))
+    tied = uncertain.select(F.explode(F.array("reply_key", "needs.reply_key")).alias("reply_key"))
+    tangled, assumed = materialize(with_keys(certain, tied, ["reply_key"])), uncertain.limit(0)
     while True:
-        offers = materialize(offers)
+        offers = materialize(sweep(_merged(tangled.unionByName(assumed))))
         opening = offers.where(F.isnull("offer")).select(F.struct(*_GROUP).alias("needs"))
         real = materialize(join_lookup(uncertain, opening, "needs").select(*events.columns).distinct())
         if real.union(assumed).groupBy(*events.columns).count().where("count = 1").isEmpty():
-            return offers
-        assumed, offers = real, sweep(_merged(certain.unionByName(real)))
+            return offers.union(sweep(_merged(without_keys(certain, tied, ["reply_key"]))))
+        assumed = real
 
 
 def _merged(events: DataFrame) -> DataFrame:

@@ -8,18 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftdesk.operators.joins import join_lookup
+from shiftdesk.operators.pruning import Keys
 from shiftdesk.operators.relational import earliest_per_key, without_keys
 from shiftdesk.plans.mail.links import LINKED, ticket_links
 from shiftdesk.plans.mail.models import learn_word_weights
 from shiftdesk.plans.mail.screening import inbox, without_copies
-from shiftdesk.plans.mail.triage import new_tickets, reply_comments, ticket_id_for, triage, triage_notices
+from shiftdesk.plans.mail.triage import new_tickets, reply_comments, triage, triage_notices
 from shiftdesk.plans.tickets.archive import TICKET_ARCHIVE, first_archive_rows
 from shiftdesk.plans.tickets.jobs import sync_tickets
 from shiftdesk.session import materialize
 from shiftdesk.settings import DESK, Desk
 from shiftdesk.sinks.outbox import OUTBOX
 from shiftdesk.sinks.table import Table
-from shiftdesk.sinks.warehouse import Draft, Warehouse
+from shiftdesk.sinks.warehouse import Draft, Version, Warehouse
 from shiftdesk.sources.mail_export import read_mail_export
 from shiftdesk.sources.schemas import SCHEMAS
 from shiftdesk.sources.tables import Source
@@ -37,6 +38,7 @@ NEW_TICKETS = Table(
     "new_tickets",
     """message_id bigint, ticket_id string, project string, issuetype string,
     summary string, description string, customer string""",
+    lookups=("ticket_id",),
 )
 REPLY_COMMENTS = Table("reply_comments", "message_id bigint, ticket_id string, sender string, comment_text string")
 TICKET_LINKS = Table(
@@ -56,34 +58,51 @@ def import_mail_export(export: str, warehouse: Warehouse, mail_folder: str | Non
 def triage_mail(source: Source, warehouse: Warehouse, desk: Desk = DESK) -> None:
     """Triage the inbox mail that no earlier run has seen. The first run starts the archive from the source's."""
     with warehouse.update() as draft:
-        draft.seed(TICKET_ARCHIVE, source["ticket_archive"])
-        mail = unseen_mail(draft, source["messages"], desk)
-        record_triage(draft, materialize(triage(mail, source["desk_rules"], draft.read(TICKET_ARCHIVE), desk)), desk)
+        record_triage(draft, _triage_unseen(draft, source, desk), desk)
 
 
 def link_tickets(source: Source, warehouse: Warehouse, desk: Desk = DESK) -> None:
     """Triage new mail, then give each ticket that mail has opened the id under which the tracker knows it.
 
-    The archive keeps a linked ticket under that id, so that a sync with `mail_issues` can update and close it. The
-    other tickets stay pending for a later run, and a link that was made is never changed.
+    The archive keeps a linked ticket under that id, so that a sync with `mail_issues` can update and close it, and this
+    run's comments and notices name it so. The other tickets stay pending for a later run, and a link that was made is
+    never changed.
     """
-    triage_mail(source, warehouse, desk)
     with warehouse.update() as draft:
-        archive, is_linked = draft.read(TICKET_ARCHIVE), F.col("state") == LINKED
-        opened = draft.read(NEW_TICKETS).select("message_id", "customer", F.col("ticket_id").alias("own_id"))
+        triaged, is_linked = _triage_unseen(draft, source, desk), F.col("state") == LINKED
+        archive, earlier = draft.read(TICKET_ARCHIVE), draft.read(NEW_TICKETS)
+        opened = earlier.union(new_tickets(triaged, desk).select(*earlier.columns))
+        opened = opened.select("message_id", "customer", F.col("ticket_id").alias("own_id"))
         known = draft.read(TICKET_LINKS).where(is_linked).select("message_id", "ticket_id")
         links = ticket_links(opened.join(known, "message_id", "left"), source["mail_issues"], archive)
         draft.replace(TICKET_LINKS, links)
-        ids = draft.read(TICKET_LINKS).where(is_linked).join(opened, "message_id").select("own_id", "ticket_id")
-        moved = join_lookup(archive.withColumnRenamed("ticket_id", "own_id"), ids, "own_id")
+        ids = draft.read(TICKET_LINKS).where(is_linked).join(opened, "message_id")
+        ids = materialize(ids.select("message_id", "own_id", "ticket_id"))
+        record_triage(draft, triaged, desk, ids.drop("message_id"))
+        were_pending = ids.join(earlier, "message_id", "left_semi").drop("message_id")
+        moved = join_lookup(archive.withColumnRenamed("ticket_id", "own_id"), were_pending, "own_id")
         moved = materialize(earliest_per_key(moved, ["own_id"], archive.columns))
         draft.amend(TICKET_ARCHIVE, moved, removed=moved.select(F.col("own_id").alias("ticket_id")))
 
 
-def run_desk_cycle(source: Source, warehouse: Warehouse, desk: Desk = DESK) -> None:
-    """Triage mail, then sync tickets. Each half is published whole and adds nothing when it is run again."""
-    triage_mail(source, warehouse, desk)
-    sync_tickets(source, warehouse, desk)
+def run_desk_cycle(source: Source, warehouse: Warehouse, desk: Desk = DESK, link: bool = False) -> None:
+    """Triage mail, then sync tickets. Each half is published whole and adds nothing when it is run again.
+
+    With `link`, the tickets that mail has opened get their tracker ids in between and are synced with the others, so
+    that this one job takes a mail from the inbox to its closing.
+    """
+    (link_tickets if link else triage_mail)(source, warehouse, desk)
+    sync_tickets(source, warehouse, desk, ("issues", "mail_issues") if link else ("issues",))
+
+
+def archive_with_origins(tables: Version) -> DataFrame:
+    """The archive, with the `message_id` of the mail that opened a ticket and whether a sync has `updated` it."""
+    linked = tables.read(TICKET_LINKS).where(F.col("state") == LINKED).select("ticket_id", "message_id")
+    origins = linked.union(without_keys(tables.read(NEW_TICKETS).select(*linked.columns), linked, ["message_id"]))
+    updates = tables.read(OUTBOX).where(F.col("kind") == "update").select("ticket_id", F.lit(True).alias("updated"))
+    archive = tables.read(TICKET_ARCHIVE)
+    traced = join_lookup(join_lookup(archive, origins, "ticket_id", "left"), updates.distinct(), "ticket_id", "left")
+    return traced.select("ticket_id", "message_id", *archive.columns[1:], F.isnotnull("updated").alias("updated"))
 
 
 def train_request_model(source: Source, warehouse: Warehouse, learn_before: date, desk: Desk = DESK) -> None:
@@ -97,13 +116,29 @@ def unseen_mail(draft: Draft, messages: DataFrame, desk: Desk) -> DataFrame:
     return draft.unseen(TRIAGE_LOG, inbox(messages, desk), ["message_id"])
 
 
-def record_triage(draft: Draft, triaged: DataFrame, desk: Desk) -> None:
-    """Add to a draft the outcomes of mail, and the tickets, comments and notices that follow from them."""
+def record_triage(draft: Draft, triaged: DataFrame, desk: Desk, tracker_ids: DataFrame | None = None) -> None:
+    """Add to a draft the outcomes of mail, and the tickets, comments and notices that follow from them.
+
+    `tracker_ids` gives the `ticket_id` by which a ticket goes in place of its `own_id`.
+    """
     tickets, comments = new_tickets(triaged, desk), reply_comments(triaged, desk)
     draft.append(TRIAGE_LOG, triaged)
     draft.append(NEW_TICKETS, tickets)
-    # An archive row that already has a mail's id is that mail's ticket from an earlier run.
-    archived = draft.read(TICKET_ARCHIVE).where(F.col("ticket_id").startswith(ticket_id_for(F.lit(""), desk)))
-    draft.append(TICKET_ARCHIVE, first_archive_rows(without_keys(tickets, archived, ["ticket_id"]), desk))
+    if tracker_ids is not None:
+        tickets, comments = (_under_tracker_ids(rows, tracker_ids) for rows in (tickets, comments))
     draft.append(REPLY_COMMENTS, comments)
     draft.append(OUTBOX, triage_notices(tickets, comments, desk))
+    # An archive row that already has a mail's id is that mail's ticket from an earlier run.
+    archived = draft.lookup(TICKET_ARCHIVE, Keys(tickets, "ticket_id"))
+    draft.append(TICKET_ARCHIVE, first_archive_rows(without_keys(tickets, archived, ["ticket_id"]), desk))
+
+
+def _triage_unseen(draft: Draft, source: Source, desk: Desk) -> DataFrame:
+    draft.seed(TICKET_ARCHIVE, source["ticket_archive"])
+    mail = unseen_mail(draft, source["messages"], desk)
+    return materialize(triage(mail, source["desk_rules"], draft.read(TICKET_ARCHIVE), desk))
+
+
+def _under_tracker_ids(rows: DataFrame, tracker_ids: DataFrame) -> DataFrame:
+    named = join_lookup(rows.withColumnRenamed("ticket_id", "own_id"), tracker_ids, "own_id", "left")
+    return named.withColumn("ticket_id", F.coalesce("ticket_id", "own_id"))

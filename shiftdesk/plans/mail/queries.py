@@ -34,6 +34,13 @@ def service_desk_cycle(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(OUTBOX).select("kind", "source_id", "channel", "recipient", "cc", "subject", "body")
 
 
+def mail_to_closure(spark: SparkSession, folder: str) -> DataFrame:
+    """The archive after one desk job has taken each accepted mail through its tracker id to its current state."""
+    warehouse = Warehouse.scratch(spark)
+    jobs.run_desk_cycle(FileSource(spark, folder), warehouse, link=True)
+    return jobs.archive_with_origins(warehouse.latest())
+
+
 def mail_ticket_links(spark: SparkSession, folder: str) -> DataFrame:
     """Each ticket opened by mail with the id that the tracker gave it, and what stays unmatched on either side."""
     warehouse = Warehouse.scratch(spark)

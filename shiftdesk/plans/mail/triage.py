@@ -77,7 +77,6 @@ def new_tickets(triaged: DataFrame, desk: Desk = DESK) -> DataFrame:
         "summary",
         F.col("body").alias("description"),
         F.col("sender").alias("customer"),
-        F.col("sent_at").cast("date").alias("created"),
         *_cycle_columns(triaged),
     )
 

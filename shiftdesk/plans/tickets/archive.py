@@ -12,7 +12,8 @@ from shiftdesk.settings import DESK, Desk
 from shiftdesk.sinks.table import Table
 from shiftdesk.sources.schemas import SCHEMAS
 
-TICKET_ARCHIVE = Table("ticket_archive", SCHEMAS["ticket_archive"], key="ticket_id")
+# Many tickets may share a summary, so they lie together. An id is in one row group, which its Bloom filter finds.
+TICKET_ARCHIVE = Table("ticket_archive", SCHEMAS["ticket_archive"], key="ticket_id", lookups=("summary", "ticket_id"))
 
 
 def is_open(closed: Sequence[str]) -> Column:
@@ -27,7 +28,7 @@ def open_tickets(archive: DataFrame, closed: Sequence[str]) -> DataFrame:
 
 def first_archive_rows(new_tickets: DataFrame, desk: Desk = DESK) -> DataFrame:
     """Archive rows for tickets just opened. Their null comments make the first sync write to the customer."""
-    unknown = dict.fromkeys(("description", "resolutiondate", "assignee", "comments"), F.lit(None))
+    unknown = dict.fromkeys(("description", "created", "resolutiondate", "assignee", "comments"), F.lit(None))
     return new_tickets.withColumns({"status": F.lit(desk.first_status), **unknown})
 
 

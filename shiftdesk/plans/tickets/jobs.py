@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shiftdesk.operators.pruning import Keys
 from shiftdesk.operators.relational import latest_per_key, with_keys
 from shiftdesk.plans.tickets.archive import TICKET_ARCHIVE, open_tickets
 from shiftdesk.plans.tickets.snapshots import SNAPSHOT_ORDER, current
@@ -27,39 +28,33 @@ TICKET_CHANGES = Table(
 MAIL_ATTACHMENTS = Table(
     "mail_attachments", "ticket_id string, snapshot_id bigint, attachment_no int, filename string, content binary"
 )
-LAST_FETCHED = Table("last_fetched", "ticket_id string, fetched_at timestamp_ntz", key="ticket_id")
+LAST_FETCHED = Table(
+    "last_fetched", "ticket_id string, fetched_at timestamp_ntz", key="ticket_id", lookups=("ticket_id",)
+)
 
 
 def sync_tickets(source: Source, warehouse: Warehouse, desk: Desk = DESK, tables: Sequence[str] = ("issues",)) -> None:
     """Compare the archive with each ticket's latest snapshot. The first run starts the archive from the source's.
 
     The archive and the mails are published together, so a restart neither loses nor repeats a mail. Add `mail_issues`
-    to the `tables` of snapshots to follow the linked tickets too.
+    to the `tables` of snapshots to follow the linked tickets too; where two snapshots tie, the later table's holds.
     """
-    issues = reduce(DataFrame.unionByName, (source[name].drop("message_id") for name in tables))
     with warehouse.update() as draft:
         draft.seed(TICKET_ARCHIVE, source["ticket_archive"])
-        changed = changed_tickets(draft.read(TICKET_ARCHIVE), current(issues, ["snapshot_id", *WATCHED], desk), desk)
-        changes = materialize(with_snapshots(changed, issues, desk))
+        changes = materialize(_latest_changes(draft.read(TICKET_ARCHIVE), [source[name] for name in tables], desk))
         draft.amend(TICKET_ARCHIVE, changes)
         _queue_mails(draft, changes, desk, "ticket_id")
 
 
 def record_snapshots(draft: Draft, issues: DataFrame, desk: Desk = DESK) -> None:
-    """Add to a draft every change among newly arrived snapshots, not just each ticket's last."""
-    tickets = materialize(with_keys(draft.read(TICKET_ARCHIVE), issues, ["ticket_id"]))
-    changes = materialize(successive_changes(tickets, issues, draft.read(LAST_FETCHED), desk))
-    record_changes(draft, changes, issues, tickets, desk)
-
-
-def record_changes(
-    draft: Draft,
-    changes: DataFrame,
-    issues: DataFrame,
-    tickets: DataFrame,
-    desk: Desk,
-    renamed: DataFrame | None = None,
-) -> None:
+    """Add to a draft every change among newly arrived snapshots. Only the tickets that they name are read."""
+    named = Keys(issues, "ticket_id")
+    tickets, last_fetched = materialize(draft.lookup(TICKET_ARCHIVE, named)), draft.lookup(LAST_FETCHED, named)
+    record_changes(draft, materialize(successive_changes(tickets, issues, last_fetched, desk)), desk)
+    record_fetches(draft, last_fetched, issues, tickets, desk)
+
+
+def record_changes(draft: Draft, changes: DataFrame, desk: Desk, renamed: DataFrame | None = None) -> None:
     """Store and announce the successive changes that snapshots brought to some archive rows.
 
     `renamed` are the ids that changed tickets no longer go by.
@@ -68,11 +63,29 @@ def record_changes(
     # A snapshot that is older than one before it is no change, so the last change is the newest.
     draft.amend(TICKET_ARCHIVE, latest_per_key(changes.drop("attachments"), ["ticket_id"], SNAPSHOT_ORDER), renamed)
     _queue_mails(draft, changes, desk, "snapshot_id")
-    fetches = draft.read(LAST_FETCHED).unionByName(issues.select("ticket_id", "fetched_at"))
+
+
+def record_fetches(draft: Draft, last_fetched: DataFrame, issues: DataFrame, tickets: DataFrame, desk: Desk) -> None:
+    """Remember the newest fetch of each open one of some tickets, so that an older snapshot can be passed over."""
+    fetches = last_fetched.unionByName(issues.select("ticket_id", "fetched_at"))
     fetches = with_keys(fetches, open_tickets(tickets, desk.closed_to_sync), ["ticket_id"])
     draft.amend(LAST_FETCHED, fetches.groupBy("ticket_id").agg(F.max("fetched_at").alias("fetched_at")))
 
 
+def _latest_changes(archive: DataFrame, tables: Sequence[DataFrame], desk: Desk) -> DataFrame:
+    """The changed tickets with their latest snapshots. A snapshot's id is unique only within its own table."""
+    latest = (
+        current(issues, [*SNAPSHOT_ORDER, *WATCHED], desk).withColumn("table_no", F.lit(number))
+        for number, issues in enumerate(tables)
+    )
+    if len(tables) == 1:
+        return with_snapshots(changed_tickets(archive, next(latest), desk), tables[0], desk)
+    newest = latest_per_key(reduce(DataFrame.union, latest), ["ticket_id"], [*SNAPSHOT_ORDER, "table_no"])
+    changed = materialize(changed_tickets(archive, newest, desk).select("table_no", "snapshot_id", "customer"))
+    parts = (with_snapshots(changed.where(changed.table_no == no), issues, desk) for no, issues in enumerate(tables))
+    return reduce(DataFrame.union, parts)
+
+
 def _queue_mails(draft: Draft, changes: DataFrame, desk: Desk, source_id: str) -> None:
     draft.append(OUTBOX, update_mails(changes, desk, source_id))
     draft.append(MAIL_ATTACHMENTS, changes.select("ticket_id", "snapshot_id", F.inline("attachments")))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import date, timedelta
 from typing import Literal
@@ -31,6 +31,12 @@ _WRITE_OPTIONS = {"parquet": {}, "csv": _CSV}
 # The reader turns every value equal to its null marker into null, so that must be a text no row holds.
 _READ_OPTIONS = {"parquet": {}, "csv": _CSV | {"multiLine": "true", "mode": "FAILFAST", "nullValue": uuid.uuid4().hex}}
 
+# A lookup reads whole row groups, or in the first lookup column whole pages, so both are kept small.
+LOOKUP_GROUP_ROWS = 2_048
+_LOOKUP_LAYOUT = {"parquet.block.row.count.limit": LOOKUP_GROUP_ROWS, "parquet.page.row.count.limit": 512}
+# A row group is asked for thousands of keys at a time, and should still be ruled out.
+_BLOOM_FILTER = {"enabled": True, "expected.ndv": LOOKUP_GROUP_ROWS, "fpp": 1e-5}
+
 # The column in which a stamped table keeps the number of the version that added each row.
 STAMP = "added_in_version"
 # Spark's name for the folder of rows without a date.
@@ -48,6 +54,9 @@ class Table:
     replaced. With `order`, files taken in name order are sorted by those columns; `-name` means descending.
     CSV files show the `headings` in place of those columns' names. A `stamped` table can be read from a given version
     on. A table with a `key`, which has no periods, can have single keys replaced without being rewritten.
+
+    `lookups` are the columns by which single rows are asked for. Each file is sorted by them, and Parquet keeps a Bloom
+    filter of each per row group.
     """
 
     name: str
@@ -59,12 +68,13 @@ class Table:
     headings: Mapping[str, str] = field(default_factory=dict)
     stamped: bool = False
     key: str | None = None
+    lookups: tuple[str, ...] = ()
 
     @property
     def changes(self) -> Table:
         """The rows that replace or remove keys of this table; for each key, the highest `change_no` holds."""
         schema = f"{self.schema}, change_no struct<version: int, step: int>, removed boolean"
-        return Table(f"{self.name}.changes", schema)
+        return Table(f"{self.name}.changes", schema, lookups=self.lookups)
 
     def write(self, rows: DataFrame, path: str) -> None:
         """Write the declared columns of `rows` to a path that does not exist yet."""
@@ -78,9 +88,11 @@ class Table:
             rows = rows.orderBy(*folders, *(F.desc(name[1:]) if name[0] == "-" else name for name in self.order))
         elif folders:
             rows = rows.hint("rebalance", *folders)
+        elif self.lookups:
+            rows = rows.sortWithinPartitions(*self.lookups)
         if self.format == "csv":
             rows = rows.toDF(*(self.headings.get(name, name) for name in rows.columns))
-        rows.write.save(path, self.format, partitionBy=folders, **_WRITE_OPTIONS[self.format])
+        rows.write.save(path, self.format, partitionBy=folders, **self._write_options())
 
     def load(self, spark: SparkSession, paths: list[str]) -> DataFrame:
         """The rows in the given folders."""
@@ -91,8 +103,15 @@ class Table:
 
     def periods_of(self, rows: DataFrame) -> frozenset[str]:
         """The periods in which the rows would be stored. The calendar bounds their number."""
-        periods = rows.select(F.coalesce(self._period().cast("string"), F.lit(_NO_PERIOD))).distinct()
-        return frozenset(period for (period,) in periods.collect())
+        return frozenset(rows.agg(self.periods()).first()[0])
+
+    def periods(self) -> Column:
+        """An aggregate that lists the periods of rows."""
+        return F.collect_set(F.coalesce(self._period().cast("string"), F.lit(_NO_PERIOD)))
+
+    def periods_at(self, dates: Iterable[date]) -> frozenset[str]:
+        """The periods in which some dates lie."""
+        return frozenset(self._period_start(day).isoformat() for day in dates)
 
     def may_hold(self, folder: str, dates: Dates) -> bool:
         """Whether one of the table's folders can have rows within the dates."""
@@ -102,6 +121,12 @@ class Table:
             return self._period_start(dates.first).isoformat() <= period_of(folder) <= dates.last.isoformat()
         return period_of(folder) in dates
 
+    def _write_options(self) -> dict[str, object]:
+        options = _WRITE_OPTIONS[self.format] | (_LOOKUP_LAYOUT if self.lookups else {})
+        for column in self.lookups:
+            options |= {f"parquet.bloom.filter.{name}#{column}": value for name, value in _BLOOM_FILTER.items()}
+        return options
+
     def _stored_schema(self) -> str:
         return f"{self.schema}, {STAMP} bigint" if self.stamped else self.schema
 

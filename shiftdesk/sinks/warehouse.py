@@ -20,7 +20,15 @@ from pyspark.sql import functions as F
 
 from shiftdesk.dates import ALL_DATES, DateSpan
 from shiftdesk.files import Folder
-from shiftdesk.operators.relational import latest_per_key, upsert_by_key, within_range_of, without_keys
+from shiftdesk.operators.pruning import Keys
+from shiftdesk.operators.relational import (
+    key_ranges,
+    latest_per_key,
+    upsert_by_key,
+    within_range_of,
+    within_ranges,
+    without_keys,
+)
 from shiftdesk.session import scratch_folder
 from shiftdesk.sinks.table import STAMP, Dates, Table, period_of
 
@@ -30,6 +38,10 @@ LARGE_FOLDER_BYTES = 1 << 30
 # The changes to a keyed table are folded into it once they have this many folders and this share of its size.
 FOLD_AT_FOLDERS = 8
 FOLD_AT_SHARE = 0.125
+# A lookup filters the scan for this many keys, and for one more per so many stored bytes. Yet more keys would hit
+# nearly every row group, and are joined instead.
+ALWAYS_PUSHED_KEYS = 100
+BYTES_PER_PUSHED_KEY = 32 << 10
 
 _VERSIONS = "_versions"
 _VERSIONS_PER_FOLDER = 1_000
@@ -81,13 +93,25 @@ class Version:
 
     def read(self, table: Table, dates: Dates = ALL_DATES) -> DataFrame:
         """A table's rows; of a dated table, those within `dates`. Later changes don't affect the result."""
-        rows = table.load(self._spark, self.paths(table, dates)).drop(STAMP)
+        rows = self._stored(table, dates)
         if table.key and self.paths(table.changes):
-            latest = latest_per_key(self.read(table.changes), [table.key], ["change_no"])
-            rows = without_keys(rows, latest, [table.key]).union(latest.where("NOT removed").select(*rows.columns))
+            rows = _with_changes(rows, self._stored(table.changes), table.key)
         in_span = isinstance(dates, DateSpan) and dates != ALL_DATES
         return rows.where(dates.holds(rows[table.dated_by])) if in_span else rows
 
+    def lookup(self, table: Table, keys: Keys) -> DataFrame:
+        """A table's rows that have one of some keys. For one of its `lookups`, only their row groups are read."""
+        rows = self._matching(table, keys)
+        if not (table.key and self.paths(table.changes)):
+            return rows
+        changes = self._matching(table.changes, keys)
+        if keys.column == table.key:
+            return _with_changes(rows, changes, table.key)
+        # A row may have had the wanted value only before its last change, or only since.
+        candidates = Keys(rows.select(table.key).union(changes.select(table.key)), table.key)
+        current = _with_changes(rows, self._matching(table.changes, candidates), table.key)
+        return keys.keep(current, ALWAYS_PUSHED_KEYS)
+
     def added_since(self, table: Table, number: int) -> DataFrame:
         """The rows that versions after the given one added to a stamped table. Older folders are not opened."""
         newer = [name for name in self._folders_of(table.name) if _version_of(name) > number]
@@ -104,6 +128,16 @@ class Version:
     def _folders_of(self, table_name: str) -> list[str]:
         return self._folders.get(table_name, [])
 
+    def _stored(self, table: Table, dates: Dates = ALL_DATES) -> DataFrame:
+        return table.load(self._spark, self.paths(table, dates)).drop(STAMP)
+
+    def _matching(self, table: Table, keys: Keys) -> DataFrame:
+        rows, size = self._stored(table), self._size(table)
+        return keys.keep(rows, ALWAYS_PUSHED_KEYS + size // BYTES_PER_PUSHED_KEY) if size else rows
+
+    def _size(self, table: Table) -> int:
+        return sum(map(self._root.size, self._folders_of(table.name)))
+
     def _load(self, table: Table, folders: Sequence[str]) -> DataFrame:
         return table.load(self._spark, [f"{self._root.path}/{name}" for name in folders])
 
@@ -139,13 +173,13 @@ class Draft(Version):
     def unseen(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows whose key the table does not hold.
 
-        Of a dated table only their periods are read, so a key must keep its date. Without a date, only the range of
-        their keys is.
+        Only the range of their keys is read. Of a dated table only their periods are, so a key must keep its date.
         """
         if table.name not in self._folders:
             return rows
         if table.dated_by in rows.columns:
-            return without_keys(rows, self.read(table, table.periods_of(rows)), keys)
+            periods, ranges = rows.agg(table.periods(), key_ranges(keys)).first()
+            return without_keys(rows, within_ranges(self.read(table, frozenset(periods)), ranges), keys)
         return without_keys(rows, within_range_of(self.read(table), rows, keys), keys)
 
     def append_new(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -206,9 +240,6 @@ class Draft(Version):
             self._folders[table_name] += write.result()
         return super()._folders_of(table_name)
 
-    def _size(self, table: Table) -> int:
-        return sum(map(self._root.size, self._folders_of(table.name)))
-
     def _write(self, table: Table, rows: DataFrame, newest_version: int) -> None:
         folder = f"{table.name}/v{newest_version:08d}-{uuid.uuid4().hex[:12]}"
 
@@ -245,5 +276,10 @@ class Draft(Version):
                 self._write(table, self._load(table, merged).hint("rebalance"), _version_of(merged[0]))
 
 
+def _with_changes(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    latest = latest_per_key(changes, [key], ["change_no"])
+    return without_keys(rows, latest, [key]).union(latest.where("NOT removed").select(*rows.columns))
+
+
 def _version_of(folder: str) -> int:
     return int(folder.rpartition("/v")[2].partition("-")[0])

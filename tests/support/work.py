@@ -25,9 +25,10 @@ EVENT_LOG_SETTINGS = {
 
 @dataclass
 class Work:
-    """The plan of every query that ran, writes and checkpoints included, and the rows that all of them shuffled."""
+    """The plan of every query that ran, writes and checkpoints included, and the rows that they read and shuffled."""
 
     plans: list[str] = field(default_factory=list)
+    read_rows: int = 0
     shuffled_rows: int = 0
 
 
@@ -47,4 +48,5 @@ def recorded_work():
                 work.plans.append(event["physicalPlanDescription"])
             elif event["Event"] == "SparkListenerStageCompleted":
                 metrics = {metric["Name"]: metric["Value"] for metric in event["Stage Info"]["Accumulables"]}
+                work.read_rows += metrics.get("internal.metrics.input.recordsRead", 0)
                 work.shuffled_rows += metrics.get("internal.metrics.shuffle.write.recordsWritten", 0)

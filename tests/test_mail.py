@@ -169,3 +169,39 @@ def test_sender_estimates_stay_close_for_many_senders(spark):
         "'' AS sender_address",
     )
     assert rows_of(traffic.distinct_senders(messages))[-1][2:] == pytest.approx((20_000, 20_000, 70_000), rel=0.03)
+
+
+def test_one_cycle_takes_mail_through_its_tracker_id_to_its_closing(warehouse):
+    def made_from(message_id, *values, **issue):
+        return snapshot(*values, **issue) | {"message_id": message_id}
+
+    source = Tables(
+        desk_rules=RULES,
+        messages=[mail(1, "First"), mail(2, "Second")],
+        ticket_archive=[archived("BI-5"), archived("BI-6")],
+        issues=[snapshot(1, "BI-5", says=["#S own"]), snapshot(2, "BI-6", says=["#S loses the tie"])],
+        mail_issues=[made_from(1, 1, "BI-71", status="Done"), made_from(None, 2, "BI-6", says=["#S wins the tie"])],
+    )
+    jobs.run_desk_cycle(source, warehouse, link=True)
+    tickets = jobs.archive_with_origins(warehouse.latest())
+    assert lookup(tickets, "ticket_id", "message_id", "status", "created", "comments", "updated") == {
+        "BI-5": (None, "Open", None, "Bo: #S own\n", True),
+        "BI-6": (None, "Open", None, "Bo: #S wins the tie\n", True),
+        "BI-71": (1, "Done", None, "", True),
+        "BI-MAIL-2": (2, "Open", None, None, False),
+    }
+    source.rows["messages"].append(mail(3, "RE: Second"))
+    source.rows["mail_issues"].append(made_from(2, 3, "BI-72", status="Closed"))
+    for _ in range(2):
+        jobs.run_desk_cycle(source, warehouse, link=True)
+    statuses = lookup(warehouse.read(TICKET_ARCHIVE), "ticket_id", "status")
+    assert statuses == {"BI-5": "Open", "BI-6": "Open", "BI-71": "Done", "BI-72": "Closed"}
+    assert rows_of(warehouse.read(jobs.REPLY_COMMENTS), "message_id", "ticket_id") == [(3, "BI-72")]
+    notices = rows_of(warehouse.read(OUTBOX), "kind", "ticket_id", "body")
+    assert all(ticket_id in body for _, ticket_id, body in notices)
+    assert [notice[:2] for notice in notices] == [
+        *(("acknowledgement", ticket_id) for ticket_id in ("BI-71", "BI-MAIL-2")),
+        ("customer_reply", "BI-72"),
+        *(("new_ticket", ticket_id) for ticket_id in ("BI-71", "BI-MAIL-2")),
+        *(("update", ticket_id) for ticket_id in statuses),
+    ]
