@@ -22,6 +22,7 @@ from shiftdesk.plans.tickets.times import parse_table_times
 from shiftdesk.plans.workbooks import jobs as workbooks
 from shiftdesk.plans.workbooks.ledger import load_new_files
 from shiftdesk.plans.workforce import jobs as workforce
+from shiftdesk.plans.workforce.repair import repair_mart
 from shiftdesk.session import build_session
 from shiftdesk.sinks.outbox import CHANNELS, confirm_notices, fetch_notices
 from shiftdesk.sinks.warehouse import Warehouse
@@ -36,6 +37,7 @@ from shiftdesk.streaming.batches import drain, wall_clock
 JOBS = {
     "refresh-mart": workforce.refresh_mart,
     "backfill-mart": workforce.backfill_mart,
+    "repair-mart": repair_mart,
     "incident-report": incidents.publish_weekly_report,
     "export-incidents": incidents.export_history,
     "save-workbooks": workbooks.save_attached_workbooks,
@@ -81,6 +83,8 @@ OPTIONS = {
     "as_of": {"help": "the date, or for tasks the time, to run for"},
     "zone": {"help": "the time zone code whose calendar to use"},
     "regions": {"type": int, "nargs": "+", "help": "the region ids to reload, if not all"},
+    "loaded_since": {"help": "look only at the facts loaded from this time on"},
+    "link": {"action": "store_true", "help": "also link the tickets that mail opened, and follow them"},
     "folder": {"help": "the folder of XLSX files"},
     "suffix": {"help": "take only the files whose names end like this"},
     "export": {"help": "the folder of the mail export"},
@@ -94,6 +98,7 @@ OPTIONS = {
     "pull_no": {"type": int, "help": "the number of this pull"},
     "statement": {"help": "the query for the source, with parameters written like :after"},
     "parameters": {"type": json.loads, "help": "the values of the parameters, as a JSON object"},
+    "split_by": {"nargs": "*", "help": "the columns by which a database's result is cut into ranges"},
     "channel": {"choices": CHANNELS, "help": "the channel that the sender serves"},
     "receipt": {"type": int, "help": "the receipt that fetch-notices printed"},
     "tick_s": {"type": int, "help": "the seconds between two ticks"},

@@ -39,10 +39,18 @@ def _verdicts(star: Star, facts: DataFrame, key: str, shared: Column) -> Grouped
     return located.groupBy("date_id", verdict.alias("verdict"))
 
 
+def is_missed(days_back: int = RELOADED_DAYS_BACK) -> Column:
+    """Whether a call fact arrived after the rolling reload had moved past its `local_date`."""
+    return _delay_days() > days_back
+
+
+def _delay_days() -> Column:
+    return F.datediff(F.col("loaded_at").cast("date"), "local_date")
+
+
 def late_facts(star: Star, days_back: int = RELOADED_DAYS_BACK) -> DataFrame:
     """Per switch and local date, the facts that arrived after the rolling reload had moved past that date."""
-    delay = F.datediff(F.col("loaded_at").cast("date"), "local_date")
-    missed = delay > days_back
+    missed = is_missed(days_back)
     return (
         star.queue_facts.join(star.calendar, STORED_TIME)
         .groupBy("switch_id", "local_date")
@@ -50,7 +58,7 @@ def late_facts(star: Star, days_back: int = RELOADED_DAYS_BACK) -> DataFrame:
             F.count("*").alias("fact_rows"),
             F.count_if(missed).alias("missed_rows"),
             total(F.when(missed, F.col("answered"))).alias("missed_answered"),
-            F.max(delay).alias("max_delay_days"),
+            F.max(_delay_days()).alias("max_delay_days"),
         )
     )
 

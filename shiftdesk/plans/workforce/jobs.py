@@ -76,6 +76,11 @@ def backfill_mart(
     star = Star.read(source, zone)
     if loaded_before is not None:
         star = replace(star, queue_facts=star.queue_facts.where(F.col("loaded_at") < moment(loaded_before)))
+    store_mart(star, warehouse)
+
+
+def store_mart(star: Star, warehouse: Warehouse) -> None:
+    """Replace the whole mart, and the actuals that it leaves out, with those of a star."""
     planned = materialize(planned_actuals(star))
     with warehouse.update() as draft:
         draft.replace(REJECTED_ACTUALS, rejected_actuals(planned))

@@ -16,6 +16,9 @@ pytest.register_assert_rewrite("tests.support.frames")
 def spark(tmp_path_factory):
     settings = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"} | EVENT_LOG_SETTINGS
     settings |= {"spark.driver.memory": "3g", "spark.eventLog.dir": str(tmp_path_factory.mktemp("events"))}
+    # The tests run many tiny stages, for which the JVM's quick compiler and plainest collector are the fastest.
+    java_options = "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
+    settings |= {"spark.driver.extraJavaOptions": java_options}
     # The session's zone changes its clocks, to show that no result depends on it.
     session = build_session("local[*]", settings | {"spark.sql.session.timeZone": "America/New_York"})
     session.sparkContext.setLogLevel("ERROR")

@@ -6,6 +6,7 @@ from shiftdesk.dates import trailing_window
 from shiftdesk.plans.statements import statement
 from shiftdesk.plans.workforce import audits, intervals, mart, planning, queries
 from shiftdesk.plans.workforce.jobs import INTERVAL_MART, REJECTED_ACTUALS, backfill_mart, refresh_mart
+from shiftdesk.plans.workforce.repair import MART_CHANGES, repair_mart
 from shiftdesk.plans.workforce.star import Star
 from shiftdesk.sources.tables import FileSource
 from tests.support.frames import Tables, assert_same_rows, at, database, day, frame, lookup, rows_of
@@ -134,3 +135,24 @@ def test_a_mart_build_scans_the_call_facts_once(spark, warehouse, data_dir):
     with recorded_work() as work:
         backfill_mart(FileSource(spark, data_dir), warehouse)
     assert sum(plan.count("fact_queue.parquet") for plan in work.plans) == 1
+
+
+def test_a_repair_rewrites_only_the_stale_dates_logs_their_figures_and_then_has_nothing_to_do(warehouse):
+    plans, late = [plan("workload", 3, date_id=27, calls=0.1)], {"loaded_at": at("2025-02-05")}
+    known = [fact(27, answered=1), fact(28, answered=2), fact(29, answered=3, **late)]
+    missed = [fact(27, answered=4, **late), fact(27, 1, **late), fact(30, 1001, answered=9, **late)]
+    backfill_mart(tables(known, plans), warehouse)
+    before, source = warehouse.latest().paths(INTERVAL_MART), tables(known + missed, plans)
+    repair_mart(source, warehouse)
+    assert len(set(before) & set(warehouse.latest().paths(INTERVAL_MART))) == 2
+    rebuilt = mart.interval_mart(mart.planned_actuals(Star.read(source)))
+    assert rows_of(warehouse.read(INTERVAL_MART)) == rows_of(rebuilt)
+    assert rows_of(warehouse.read(REJECTED_ACTUALS), "answered") == [(9,)]
+    assert rows_of(warehouse.read(MART_CHANGES), "interval", "measure", "old_value", "new_value", "new_cell") == [
+        ("00:00", "answered_fact_calls", 1, 5, False),
+        ("00:30", "fact_talk_time_att_s", None, 0, True),
+        ("00:30", "forecasted_talk_time_acw_s", None, 0, True),
+    ]
+    version = warehouse.latest().number
+    repair_mart(source, warehouse)
+    assert warehouse.latest().number == version
