@@ -66,11 +66,15 @@ def mine_hard_negatives(vectors: DataFrame, is_anchor: Column, mining: Mining =
         raise ValueError("At least one positive, one negative and one reference are needed.")
     indexed, dimensions = _index(vectors, is_anchor, mining)
     anchors, search = indexed.where("is_anchor"), _Search(mining, dimensions)
-    positives = search.in_tiles(anchors, indexed, F.col("label"), search.positives, _POSITIVE)
+    sizes = F.count_if("is_anchor").alias("anchors"), F.count("*").alias("candidates")
+    labelled = join_lookup(indexed, indexed.groupBy("label").agg(*sizes).where("anchors > 0"), "label")
+    positives = search.in_tiles(labelled.where("is_anchor"), labelled, ["label"], search.positives, _POSITIVE)
     positives = _ranked(positives, ["anchor_id"], "positive", mining.positives)
     listed = F.collect_list(F.array("positive_id", "positive_score")).alias("positives")
     anchors = materialize(anchors.join(positives.groupBy(F.col("anchor_id").alias("vec_id")).agg(listed), "vec_id"))
-    negatives = search.in_tiles(anchors, indexed, F.lit(""), search.negatives, _NEGATIVE)
+    totals = {name: F.lit(max(count, 1)) for name, count in indexed.agg(*sizes).first().asDict().items()}
+    anchors, candidates = anchors.withColumns(totals), indexed.withColumns(totals)
+    negatives = search.in_tiles(anchors, candidates, [], search.negatives, _NEGATIVE)
     return _ranked(negatives, ["anchor_id", "positive_id"], "negative", mining.negatives).select(
         "anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score"
     )
@@ -109,30 +113,27 @@ class _Search:
         self,
         anchors: DataFrame,
         candidates: DataFrame,
-        group: Column,
+        group: list[str],
         search: Callable[[pa.Table, pa.Table], Iterable[tuple[int, ...]]],
         columns: tuple[str, ...],
     ) -> DataFrame:
-        """What `search` finds between every block of anchors and every block of candidates in the same group."""
+        """What `search` finds between every block of anchors and every block of candidates in the same group.
+
+        Each row says how many `anchors` and `candidates` its group has.
+        """
         block_rows = max(1, self.mining.block_components // self.dimensions)
-        blocks = candidates.groupBy(group.alias("group")).agg(
-            F.ceil(F.count_if("is_anchor") / block_rows).alias("anchor_block"),
-            F.ceil(F.count("*") / block_rows).alias("candidate_block"),
-        )
 
         def tiles(rows: DataFrame, own: str, other: str) -> GroupedData:
-            rows = join_lookup(rows.withColumn("group", group), blocks.where("anchor_block > 0"), "group")
-            rows = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), own))
-            rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-            tile = F.concat_ws(":", "anchor_block", "candidate_block", "group").alias("tile")
+            rows = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.ceil(F.col(own) / block_rows)))
+            rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.ceil(F.col(other) / block_rows) - 1)))
+            tile = F.concat_ws(":", "anchors", "candidates", *group).alias("tile")
             return rows.select(tile, *(F.col(name).alias(name) for name in rows.columns)).groupBy("tile")
 
         def search_tile(some_anchors: pa.Table, some_candidates: pa.Table) -> pa.Table:
             found = list(search(some_anchors, some_candidates)) if len(some_anchors) and len(some_candidates) else []
             return pa.table(dict(zip(columns, np.array(found, np.int64).reshape(-1, len(columns)).T)))
 
-        anchor_tiles = tiles(anchors, "anchor_block", "candidate_block")
-        both = anchor_tiles.cogroup(tiles(candidates, "candidate_block", "anchor_block"))
+        both = tiles(anchors, "anchors", "candidates").cogroup(tiles(candidates, "candidates", "anchors"))
         return both.applyInArrow(search_tile, ", ".join(f"{name} bigint" for name in columns))
 
     def positives(self, anchor_rows: pa.Table, candidate_rows: pa.Table) -> Iterator[tuple[int, ...]]:
