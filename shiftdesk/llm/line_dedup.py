@@ -1,49 +1,60 @@
 """Repeated runs of lines, found by winnowing.
 
-Every few consecutive lines are hashed together, and of each window of such hashes the least is kept as a fingerprint.
-Two equal runs of `min_lines` lines are certain to share one (Schleimer, Wilkerson and Aiken, "Winnowing: Local
-Algorithms for Document Fingerprinting", 2003). Places that share a fingerprint are extended to the left and to the
-right by the line hashes that they carry, and compared with the earliest place that extends the same way. No place is
-paired with all others, so a run that a third of the corpus holds costs no more per copy than any other.
-
-A line may be a whole paragraph, so by default one line is already a run, and every line is a fingerprint.
+Of every window of `min_lines` line hashes the least is kept as a fingerprint, so two equal runs of that length are
+certain to share one (Schleimer, Wilkerson and Aiken, "Winnowing: Local Algorithms for Document Fingerprinting", 2003).
+A *telling* line, one that is long or that the corpus is full of, is a repeat even alone, and always a fingerprint.
+
+Places that share a fingerprint match. A match is extended line by line to the left and to the right for as long as
+another place goes on in the same way. It is followed only until it fills a window, since the next window's fingerprint
+takes over from there; the overlapping pieces join up to the maximal runs. Places are grouped and compared with their
+earliest, never paired, so a run that a third of the corpus holds costs no more per copy than any other.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftdesk.operators.joins import join_lookup
-from shiftdesk.operators.relational import with_columns_once
+from shiftdesk.operators.relational import BROADCAST_KEYS, with_columns_once
 from shiftdesk.session import materialize
 
-MIN_LINES = 1
-GRAM_LINES = 2
+MIN_LINES = 3
+LONG_CHARACTERS = 100
+FREQUENT_COPIES = 10
 _BLANKS = " \t\x0b\x0c\r"
 
 
-def remove_repeated_lines(documents: DataFrame, min_lines: int = MIN_LINES, gram_lines: int = GRAM_LINES) -> DataFrame:
-    """Delete every run of at least `min_lines` lines that also starts earlier in the corpus.
-
-    Earlier means in a document with a smaller id, or further up in the same one; runs are judged on the input. Lines
-    end at line feeds and are compared by 64-bit hash, without the white space around them. Blank lines do not count,
-    and go only from inside a repeated run. `gram_lines` lines make a fingerprint; it affects the cost alone.
-
-    Gives for each row the input row as the struct `document`, the remaining `text`, `n_lines`, and `removed_lines`
-    (their numbers, from 0). So no input column can clash with these. A null text stays null and has no lines, and a
-    text of any length is taken whole. Repeated rows are one document and each get its result. Different texts under
-    one id are documents of their own, in the order of their hashes. A row without an id is compared with nothing.
-    An empty table gives no rows.
+def remove_repeated_lines(
+    documents: DataFrame,
+    min_lines: int = MIN_LINES,
+    long_characters: int = LONG_CHARACTERS,
+    frequent_copies: int = FREQUENT_COPIES,
+) -> DataFrame:
+    """Delete every run of lines that also starts earlier in the corpus, if it has `min_lines` lines or a telling one.
+
+    A line is telling if it has `long_characters` characters or the corpus has it `frequent_copies` times. So a short
+    heading or a closing brace that merely occurred before stays. Earlier means in a document with a smaller id, or
+    further up in the same one; runs are judged on the input. Lines end at line feeds and are compared by 64-bit hash,
+    without the white space around them. Blank lines do not count, and go only from inside a repeated run.
+
+    Gives for each row the input row as the struct `document`, the remaining `text`, `n_lines`, `removed_lines` (their
+    numbers, from 0) and the maximal `removed_runs` (`first`, `last`). So no input column can clash with these. A null
+    text stays null and has no lines, and a text of any length is taken whole. Repeated rows are one document and each
+    get its result. Different texts under one id are documents of their own, in the order of their hashes. A row without
+    an id is compared with nothing. An empty table gives no rows.
     """
-    if min(min_lines, gram_lines) < 1:
-        raise ValueError("A run and a fingerprint need at least one line each.")
+    if min_lines < 1:
+        raise ValueError("A run needs at least one line.")
     text = F.col("text").cast("string")
     rows = documents.select(
         F.col("doc_id").cast("long"), F.xxhash64(text).alias("digest"), F.struct("*").alias("document")
     )
     lines = F.split(F.col("document.text").cast("string"), "\n")
-    later = _later_lines(rows.dropna(subset="doc_id"), lines, min_lines, min(gram_lines, min_lines))
+    hashed = materialize(_hashed_lines(rows.dropna(subset="doc_id"), lines, long_characters))
+    later = _later_lines(_fingerprints(hashed, min_lines, frequent_copies), min_lines)
     judged = with_columns_once(join_lookup(rows, later, ["doc_id", "digest"], "left"), lines=lines)
     staying = F.array_except(_numbers("lines"), "removed_lines")
     rest = F.array_join(F.transform(staying, lambda number: F.col("lines")[number]), "\n")
@@ -52,59 +63,98 @@ def remove_repeated_lines(documents: DataFrame, min_lines: int = MIN_LINES, gram
         F.when(F.isnull("removed_lines"), F.col("document.text")).otherwise(rest).alias("text"),
         F.coalesce(F.array_size("lines"), F.lit(0)).alias("n_lines"),
         F.coalesce("removed_lines", F.array().cast("array<int>")).alias("removed_lines"),
+    ).withColumn("removed_runs", _maximal_runs(F.col("removed_lines")))
+
+
+def _hashed_lines(rows: DataFrame, lines: Column, long_characters: int) -> DataFrame:
+    """For each document the `hashes` and `numbers` of its lines that are not blank, and which of them are `long`."""
+
+    def described(line: Column, number: Column) -> Column:
+        fields = {"hashes": F.xxhash64(line), "numbers": number, "long": F.length(line) >= long_characters}
+        return F.when(line != "", F.struct(*(value.alias(name) for name, value in fields.items())))
+
+    trimmed = F.transform(lines, lambda line: F.btrim(line, F.lit(_BLANKS)))
+    rows = with_columns_once(rows, filled=F.array_compact(F.transform(trimmed, described))).where(F.size("filled") > 0)
+    return rows.select("doc_id", "digest", "filled.hashes", "filled.numbers", "filled.long").distinct()
+
+
+def _fingerprints(hashed: DataFrame, window: int, frequent_copies: int) -> DataFrame:
+    """One row per window minimum and telling line, with the `hashes` and `numbers` of the lines around it.
+
+    `left` and `right` are the ends of its match among those, at first both the line itself.
+    """
+    reach = _reach(window)
+
+    def minimum(start: Column) -> Column:
+        hashes = F.slice("hashes", start + 1, window)
+        return F.when(F.size(hashes) == window, start + F.array_position(hashes, F.array_min(hashes)) - 1)
+
+    def line(at: Column) -> Column:
+        def around(name: str) -> Column:
+            return F.array(*(F.get(name, at + step) for step in range(-reach, reach + 1))).alias(name)
+
+        chosen = F.array_contains(F.array(*(F.get("minima", at - back) for back in range(window))), at).alias("chosen")
+        own = F.col("hashes")[at].alias("hash"), F.col("long")[at].alias("long")
+        return F.struct(*own, chosen, around("hashes"), around("numbers"))
+
+    lines = with_columns_once(hashed, minima=F.transform(_numbers("hashes"), minimum))
+    lines = lines.select("doc_id", "digest", F.inline(F.transform(_numbers("hashes"), line)))
+    copies = hashed.select(F.inline(F.arrays_zip("hashes", "long"))).where("NOT long").groupBy("hashes").count()
+    frequent = materialize(copies.where(F.col("count") >= frequent_copies).toDF("hash", "copies"))
+    frequent = F.broadcast(frequent) if frequent.count() <= BROADCAST_KEYS else frequent
+    return (
+        lines.join(frequent, "hash", "left")
+        .withColumns({"telling": F.col("long") | F.isnotnull("copies"), "left": F.lit(reach), "right": F.lit(reach)})
+        .where("chosen OR telling")
+        .drop("hash", "long", "chosen", "copies")
     )
 
 
-def _later_lines(rows: DataFrame, lines: Column, min_lines: int, gram_lines: int) -> DataFrame:
+def _later_lines(fingerprints: DataFrame, min_lines: int) -> DataFrame:
     """The numbers of the lines to delete, for the documents that have any."""
-    place = F.struct("doc_id", "digest", "first_line")
-    prints = materialize(_winnow(rows, lines, min_lines, gram_lines))
-    shared = prints.groupBy("fingerprint").count().where(F.col("count") > 1).select("fingerprint")
-    matches = join_lookup(prints, shared, "fingerprint").select("doc_id", "digest", F.inline("extensions"))
-    matches = materialize(matches)
-    earliest = matches.groupBy("run").agg(F.min(place).alias("earliest"))
-    later = join_lookup(matches, earliest, "run").where(place > F.col("earliest"))
+    matches = [materialize(_matching(fingerprints))]
+    for _ in range(_reach(min_lines) - 1):
+        matches.append(materialize(_matching(_extended(matches[-1]))))
+    matches.append(_matching(_extended(matches[-1])))
+    long_enough = F.col("telling") | (F.col("right") - F.col("left") + 1 >= min_lines)
+    repeats = reduce(DataFrame.union, matches).where(F.col("later") & long_enough)
     numbers = F.array_distinct(F.flatten(F.collect_list(F.sequence("first_line", "last_line"))))
-    return later.groupBy("doc_id", "digest").agg(F.sort_array(numbers).alias("removed_lines"))
+    return repeats.groupBy("doc_id", "digest").agg(F.sort_array(numbers).alias("removed_lines"))
 
 
-def _winnow(rows: DataFrame, lines: Column, min_lines: int, gram_lines: int) -> DataFrame:
-    """One row per selected fingerprint, with the runs of `min_lines` lines that selected it as `extensions`.
+def _extended(matches: DataFrame) -> DataFrame:
+    """Each match with one more line on either side. It grows to the left first, so that no run comes about twice."""
+    return _to_the_left(matches.where(2 * F.col("right") + 1 == F.size("hashes"))).union(_to_the_right(matches))
 
-    A run of one line is also extended by the next, since only a pair covers the blank lines inside a longer repeat.
-    """
-    window = min_lines - gram_lines + 1
-    trimmed = F.transform(lines, lambda line: F.btrim(line, F.lit(_BLANKS)))
-    numbered = F.transform(
-        trimmed, lambda line, at: F.when(line != "", F.struct(at.alias("number"), F.xxhash64(line).alias("hash")))
-    )
-    rows = with_columns_once(rows, filled=F.array_compact(numbered)).where(F.size("filled") >= min_lines)
-    rows = with_columns_once(rows, hashes=F.col("filled.hash"), numbers=F.col("filled.number"))
-
-    def starts(length: int) -> Column:
-        return F.sequence(F.lit(0), F.size("hashes") - length)
-
-    def least_gram(start: Column) -> Column:
-        grams = F.slice("grams", start + 1, window)
-        return (start + F.array_position(grams, F.array_min(grams)) - 1).cast("int")
-
-    def extension(start: Column, length: int) -> Column:
-        return F.struct(
-            F.slice("hashes", start + 1, length).alias("run"),
-            F.col("numbers")[start].alias("first_line"),
-            F.col("numbers")[start + length - 1].alias("last_line"),
-        )
-
-    def fingerprint(at: Column) -> Column:
-        selecting = F.filter(F.sequence(at - window + 1, at), lambda start: F.get("chosen", start) == at)
-        runs = F.transform(selecting, lambda start: extension(start, min_lines))
-        if min_lines == 1:
-            runs = F.when(at + 1 < F.size("hashes"), F.array_append(runs, extension(at, 2))).otherwise(runs)
-        return F.struct(F.col("grams")[at].alias("fingerprint"), runs.alias("extensions"))
-
-    grams = F.transform(starts(gram_lines), lambda start: F.xxhash64(F.slice("hashes", start + 1, gram_lines)))
-    rows = with_columns_once(with_columns_once(rows, grams=grams), chosen=F.transform(starts(min_lines), least_gram))
-    return rows.select("doc_id", "digest", F.inline(F.transform(F.array_distinct("chosen"), fingerprint)))
+
+def _to_the_left(matches: DataFrame) -> DataFrame:
+    return matches.withColumn("left", F.col("left") - 1).where(F.get("hashes", "left").isNotNull())
+
+
+def _to_the_right(matches: DataFrame) -> DataFrame:
+    return matches.withColumn("right", F.col("right") + 1).where(F.get("hashes", "right").isNotNull())
+
+
+def _matching(places: DataFrame) -> DataFrame:
+    """The places whose lines from `left` to `right` another has too, and whether each is `later` than one such."""
+    run = F.xxhash64(F.slice("hashes", F.col("left") + 1, F.col("right") - F.col("left") + 1))
+    ends = {"first_line": F.get("numbers", "left"), "last_line": F.get("numbers", "right")}
+    places, place = places.withColumns({"run": run, **ends}), F.struct("doc_id", "digest", "first_line")
+    shared = places.groupBy("run").agg(F.min(place).alias("earliest"), F.count("*").alias("places")).where("places > 1")
+    matched = join_lookup(places, shared.drop("places"), "run")
+    return matched.withColumn("later", place > F.col("earliest")).drop("earliest")
+
+
+def _maximal_runs(numbers: Column) -> Column:
+    def ends(step: int) -> Column:
+        return F.filter(numbers, lambda number, at: ~F.get(numbers, at + step).eqNullSafe(number + step))
+
+    return F.arrays_zip(ends(-1).alias("first"), ends(1).alias("last"))
+
+
+def _reach(min_lines: int) -> int:
+    """How far a match is followed. It takes two lines to cover the blank ones inside a repeat."""
+    return max(min_lines - 1, 1)
 
 
 def _numbers(lines: str) -> Column:

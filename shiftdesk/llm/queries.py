@@ -57,9 +57,10 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document without the lines that came earlier, alone or in runs."""
+    """Each document without the runs that came earlier: of three lines or more, or with a long or frequent line."""
     cleaned = remove_repeated_lines(read_documents(spark, folder).select("doc_id", "text"))
-    return cleaned.select("document.doc_id", "n_lines", F.size("removed_lines").alias("n_removed"), "text")
+    counts = F.size("removed_lines").alias("n_removed"), F.size("removed_runs").alias("n_runs")
+    return cleaned.select("document.doc_id", "n_lines", *counts, "text")
 
 
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:

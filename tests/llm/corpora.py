@@ -2,7 +2,8 @@
 
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import count
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -78,19 +79,25 @@ def without_repeated_windows(rows, length):
     return result
 
 
-def without_earlier_lines(rows, length):
-    """For each id: its removed lines and its kept text."""
-    seen, result = set(), {}
+def without_earlier_lines(rows, min_lines=3, long_characters=100, frequent_copies=10):
+    """For each id its removed lines and its kept text, from following every pair of equal lines to its run's end."""
+    corpus, earlier, gone = [], defaultdict(list), defaultdict(set)
     for doc_id, text in sorted(rows):
-        lines, gone = (text or "").split("\n"), set()
-        filled = [(at, line.strip(" \t\v\f\r")) for at, line in enumerate(lines) if line.strip(" \t\v\f\r")]
-        for size in (length, length + 1):
-            for start in range(len(filled) - size + 1):
-                numbers, run = zip(*filled[start : start + size])
-                gone.update(range(numbers[0], numbers[-1] + 1) if run in seen else ())
-                seen.add(run)
-        result[doc_id] = sorted(gone), text and "\n".join(line for at, line in enumerate(lines) if at not in gone)
-    return result
+        trimmed = (line.strip(" \t\v\f\r") for line in (text or "").split("\n"))
+        corpus += [*((doc_id, number, line) for number, line in enumerate(trimmed) if line), (doc_id, None, doc_id)]
+    copies = Counter(line for *_, line in corpus)
+    for at, (doc_id, number, line) in enumerate(corpus):
+        for other in earlier[line]:
+            size = next(size for size in count(1) if corpus[at + size][2] != corpus[other + size][2])
+            run = [own for *_, own in corpus[at : at + size]]
+            if size >= min_lines or any(len(own) >= long_characters or copies[own] >= frequent_copies for own in run):
+                gone[doc_id].update(range(number, corpus[at + size - 1][1] + 1))
+        earlier[line].append(at)
+
+    def kept(doc_id, text):
+        return text and "\n".join(line for at, line in enumerate(text.split("\n")) if at not in gone[doc_id])
+
+    return {doc_id: (sorted(gone[doc_id]), kept(doc_id, text)) for doc_id, text in rows}
 
 
 def runs_in(symbols, min_repeats=4, min_length=6):

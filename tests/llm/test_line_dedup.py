@@ -5,36 +5,48 @@ import random
 import duckdb
 import pytest
 
-from shiftdesk.llm import queries
+from shiftdesk.llm import line_dedup, queries
 from shiftdesk.llm.line_dedup import remove_repeated_lines
 from shiftdesk.llm.statements import STATEMENTS
 from tests.llm.corpora import documents, prose, sample_documents, without_earlier_lines
 from tests.support.frames import assert_matches_sql, lookup, rows_of
 
 
-@pytest.mark.parametrize("min_lines, gram_lines", [(3, 2), (5, 2), (4, 1), (1, 2)])
-def test_winnowing_misses_no_run(min_lines, gram_lines):
-    chance, lines = random.Random(min_lines), ["one", "two", " two\r", "три", "four", "", "  "]
+@pytest.mark.parametrize("settings", [(3, 99, 999), (5, 4, 999), (4, 99, 160), (1, 99, 999)])
+def test_winnowing_misses_no_run(settings):
+    chance, lines = random.Random(settings[0]), ["one", "two", " two\r", "три", "four", "", "  "]
     rows = [(number, "\n".join(chance.choices(lines, k=chance.randrange(25)))) for number in range(-5, 60)]
     rows += [(70, None), (71, "same\n" * 40)]
-    result = remove_repeated_lines(documents(rows), min_lines, gram_lines)
-    assert lookup(result, "document.doc_id", "removed_lines", "text") == without_earlier_lines(rows, min_lines)
+    result = remove_repeated_lines(documents(rows), *settings)
+    assert lookup(result, "document.doc_id", "removed_lines", "text") == without_earlier_lines(rows, *settings)
 
 
-def test_repeats_of_one_or_two_lines_go_however_short_or_rare():
+@pytest.mark.parametrize("without", [None, "_to_the_left", "_to_the_right"])
+def test_half_the_lines_are_fingerprints_and_it_takes_both_directions_to_reach_a_runs_ends(monkeypatch, without):
+    runs = ["\n".join(f"line {number} of {run}" for number in range(10)) for run in range(20)]
+    rows = [(-1, "\n".join(runs)), *((key, f"top {key}\n{run}\nend {key}") for key, run in enumerate(runs))]
+    matching, compared = line_dedup._matching, []
+    monkeypatch.setattr(line_dedup, "_matching", lambda places: compared.append(places) or matching(places))
+    if without:
+        monkeypatch.setattr(line_dedup, without, lambda matches: matches.limit(0))
+    found = rows_of(remove_repeated_lines(documents(rows)), "removed_runs")
+    assert (found == [([],), *[([(1, 10)],)] * 20]) == (without is None)
+    assert 0.4 < compared[0].count() / (200 + 20 * 12) < 0.6
+
+
+def test_passages_of_one_or_two_lines_go_and_short_rare_lines_only_if_one_line_is_a_run():
     paragraph, pair = prose(1, 200), f"{prose(2, 30)}\n{prose(3, 30)}"
     rows = [(1, paragraph), (2, paragraph), (3, f"{pair}\nEnd."), (4, f"own\n{pair}"), (5, "End.\nagain\nagain")]
-    assert lookup(remove_repeated_lines(documents(rows)), "document.doc_id", "removed_lines", "text") == {
-        1: ([], paragraph),
-        2: ([0], ""),
-        3: ([], f"{pair}\nEnd."),
-        4: ([1, 2], "own"),
-        5: ([0, 2], "again"),
-    }
+    rows.append((6, f"{prose(3, 30)}\nEnd.\nmore"))
+    expected = {1: ([], paragraph), 2: ([0], ""), 3: ([], f"{pair}\nEnd."), 4: ([1, 2], "own"), 6: ([0, 1], "more")}
+    for min_lines, short_lines in {line_dedup.MIN_LINES: ([], rows[4][1]), 1: ([0, 2], "again")}.items():
+        result = remove_repeated_lines(documents(rows), min_lines)
+        assert lookup(result, "document.doc_id", "removed_lines", "text") == expected | {5: short_lines}
 
 
 def test_blank_lines_go_only_from_inside_a_repeat_in_the_query_and_its_statement(spark, tmp_path):
-    rows = [(1, "a\nb\n\nc"), (2, "own\n\na\n \nb\n\nmore"), (3, "c\n\nlast"), (4, "\n")]
+    a, b, c = (letter * line_dedup.LONG_CHARACTERS for letter in "abc")
+    rows = [(1, f"{a}\n{b}\n\n{c}"), (2, f"own\n\n{a}\n \n{b}\n\nmore"), (3, f"{c}\n\nlast"), (4, "\n")]
     documents(rows).write.parquet(f"{tmp_path}/documents.parquet")
     result, connection = queries.line_dedup(spark, str(tmp_path)), duckdb.connect()
     assert rows_of(result, "doc_id", "text") == [rows[0], (2, "own\n\n\nmore"), (3, "\nlast"), rows[3]]
@@ -62,7 +74,7 @@ def test_odd_rows_and_other_columns():
 
 
 def test_the_query_equals_brute_force_on_the_sample(spark, data_dir):
-    expected = without_earlier_lines(sample_documents(data_dir), 1)
+    expected = without_earlier_lines(sample_documents(data_dir))
     assert lookup(queries.line_dedup(spark, data_dir), "doc_id", "n_removed", "text") == {
         doc_id: (len(removed), text) for doc_id, (removed, text) in expected.items()
     }
