@@ -13,6 +13,9 @@ OTHER, LETTER, NUMBER, BLANK = range(4)
 # The code points with Unicode's White_Space property.
 WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680]
 WHITE_SPACE += [*range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+# The blocks of Thai and Lao, Myanmar, Khmer, kana and Han, which set no spaces between words.
+UNSPACED = [(0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3040, 0x30FF), (0x3400, 0x9FFF)]
+UNSPACED += [(0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x20000, 0x323AF)]
 
 
 def class_table() -> np.ndarray:

@@ -7,7 +7,8 @@ a document holds estimates the containment (Koslicki and Zabeti, 2019).
 Items are partitioned by size (Zhu et al., "LSH Ensemble", 2016). A partition's largest size fixes how many shingles a
 document may lack, and its sketches are made longer than that. So a document that holds enough of an item must hold
 part of its sketch, and no match is missed. A partition's smallest size rules out documents that are too short.
-Candidates are then verified on the words themselves.
+Candidates are then verified on the words themselves. Shingles that several items share come last in the order of
+hashes, so a stem that all questions begin with makes no document a candidate for them all.
 
 Tasks make the sketches. Those of a small benchmark are gathered into one index that travels to the documents. Those of
 a larger one stay on the cluster and are joined with the documents' shingle hashes.
@@ -17,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +27,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftdesk.llm.arrays import find, offsets_of, owners, portions, ranges, runs
-from shiftdesk.llm.characters import LETTER, NUMBER, class_table, code_points
+from shiftdesk.llm.characters import LETTER, NUMBER, UNSPACED, character_starts, class_table, code_points
 from shiftdesk.llm.documents import document_key
 from shiftdesk.llm.texts import SPACE, Texts, Words, column, window_starts
 from shiftdesk.operators.joins import join_lookup
-from shiftdesk.operators.relational import with_columns_once, without_keys
+from shiftdesk.operators.relational import among, with_columns_once, without_keys
 from shiftdesk.session import materialize
 
 SHINGLE_WORDS = 5
@@ -39,10 +41,12 @@ INDEX_BYTES = 16 << 20
 # A sketch is this much longer than the number of shingles that a matching document may lack.
 SKETCH_MARGIN = 3
 CANDIDATES_AT_ONCE = 1 << 20
+# A shorter item, such as "Yes", is in too many clean documents to cost any its place.
+MIN_DROPPING_WORDS = 3
 
 _MATCH = pa.struct([("item_id", pa.int64()), ("shared_shingles", pa.int64()), ("item_shingles", pa.int64())])
 _MATCHES = "array<struct<item_id: long, shared_shingles: long, item_shingles: long>>"
-_SKETCHES = "item_id long, words binary, width long, least_shingles long, hits_needed long, sketch array<long>"
+_HASHED = "item_id long, words binary, width long, least_shingles long, may_lack long, k long, hashes array<long>"
 _PROBES = "key struct<doc_id: long, digest: long>, shingles long, width long, hash long"
 
 
@@ -56,7 +60,8 @@ def find_contamination(
     """A row for each document and benchmark item (`item_id`, `text`) of which it holds enough distinct shingles.
 
     The columns are `doc_id`, `item_id`, `shared_shingles`, `item_shingles` and their ratio, `containment`. Words are
-    runs of letters and numbers, compared without case. An item with too few words is one shingle.
+    runs of letters and numbers, compared without case; in a script without spaces each character is one. An item with
+    too few words is one shingle.
 
     Null and wordless texts match nothing, and texts of any length are taken whole. Null ids are reported as they
     are, and repeated rows on either side give one row. Other columns are ignored, and an empty table gives no rows.
@@ -64,8 +69,7 @@ def find_contamination(
     shingler = Shingler(shingle_words, min_containment)
     sketches, size = _sketches(benchmark, shingler)
     if size < index_bytes:
-        matches = ContainmentIndex(sketches.toArrow(), shingler).matches(F.col("text"))
-        found = documents.select(document_key(), F.inline(matches))
+        found = ContainmentIndex(sketches.toArrow(), shingler).search(documents)
     else:
         found = _joined_matches(documents, sketches, shingler, size, index_bytes)
     containment = (F.col("shared_shingles") / F.col("item_shingles")).alias("containment")
@@ -78,19 +82,30 @@ def drop_contaminated(
     shingle_words: int = SHINGLE_WORDS,
     min_containment: float = MIN_CONTAINMENT,
     index_bytes: int = INDEX_BYTES,
+    min_words: int = MIN_DROPPING_WORDS,
+    originals: DataFrame | None = None,
 ) -> DataFrame:
-    """The rows, with all their columns, in whose text `find_contamination` finds no item.
+    """The rows, with all their columns, in whose text `find_contamination` finds no item of `min_words` words or more.
 
-    If the benchmark fits one index, this is a filter and nothing is shuffled.
+    If the benchmark fits one index, this is a filter and no text is shuffled. Texts that earlier steps have cut may
+    hold too little of an item to show. Given the `originals` under the same ids, a row also goes if its original held
+    an item and its own text still has a shingle of that; this takes a join.
     """
     shingler = Shingler(shingle_words, min_containment)
     sketches, size = _sketches(benchmark, shingler)
+    sketches = sketches.where(F.regexp_count(F.col("words").cast("string"), F.lit(" ")) >= min_words)
+    sketches = sketches if originals is None else materialize(sketches)
     rows = documents.select(document_key(), F.struct("*").alias("document"))
     if size < index_bytes:
-        matches = ContainmentIndex(sketches.toArrow(), shingler).matches(F.col("document.text"))
-        return with_columns_once(rows, matches=matches).where(F.size("matches") == 0).select("document.*")
-    found = _joined_matches(documents, sketches, shingler, size, index_bytes)
-    return without_keys(rows, found, ["key"]).select("document.*")
+        index = ContainmentIndex(sketches.toArrow(), shingler)
+        search = index.search
+        clean = with_columns_once(rows, matches=index.matches(F.col("document.text"))).where(F.size("matches") == 0)
+    else:
+        search = partial(_joined_matches, sketches=sketches, shingler=shingler, size=size, index_bytes=index_bytes)
+        clean = without_keys(rows, search(documents), ["key"])
+    if originals is not None:
+        clean = without_keys(clean, _remnants(documents, search(originals), sketches, shingler), ["key"])
+    return clean.select("document.*")
 
 
 class Shingler:
@@ -100,23 +115,40 @@ class Shingler:
         if shingle_words < 1 or not 0 < min_containment <= 1:
             raise ValueError("A shingle needs a word, and the containment must be above 0 and at most 1.")
         self._is_word = np.isin(class_table(), (LETTER, NUMBER))
+        self._unspaced_bounds = np.ravel([(first, last + 1) for first, last in UNSPACED])
         self._shingle_words, self._min_containment = shingle_words, min_containment
 
     def words(self, texts: pa.Array | pa.ChunkedArray) -> Words:
-        """The case-folded runs of letters and numbers."""
+        """The case-folded runs of letters and numbers, with each character of an unspaced script on its own."""
         folded = Texts.of(pa.array([text.casefold() for text in texts.cast(pa.string()).to_pylist()], pa.string()))
         data = np.where(self._is_word[:256], np.arange(256), SPACE).astype(np.uint8).take(folded.data)
         wide = np.flatnonzero(folded.data >= 0x80)
         wide_bytes = folded.data[wide]
         character = np.cumsum(wide_bytes >= 0xC0) - 1
-        data[wide] = np.where(self._is_word[code_points(wide_bytes)][character], wide_bytes, SPACE)
-        return Words(Texts(data, folded.offsets))
-
-    def sketch(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row for each item that has words. Its `width` and `least_shingles` name its size partition."""
+        points = code_points(wide_bytes)
+        data[wide] = np.where(self._is_word[points][character], wide_bytes, SPACE)
+        if points.max(initial=0) < self._unspaced_bounds[0]:
+            return Words(Texts(data, folded.offsets))
+        alone = np.flatnonzero(np.searchsorted(self._unspaced_bounds, points, "right") % 2)
+        starts = character_starts(wide_bytes)
+        gaps = np.column_stack([wide[starts[alone]], wide[starts[alone + 1] - 1] + 1]).ravel()
+        return Words(Texts(np.insert(data, gaps, SPACE), folded.offsets + np.searchsorted(gaps, folded.offsets)))
+
+    def overlaps(self, texts: pa.Array, items: pa.Array) -> pa.Array:
+        """Whether each text has any shingle of the item beside it, which is given by its words."""
+        found = []
+        for rows, some in Texts.of(texts).portions():
+            for text, item in zip(self.words(some.to_arrow()).spaced.to_arrow(), items[rows]):
+                own, sought = text.as_py().split(), item.as_py().split()
+                width = min(len(sought), self._shingle_words)
+                found.append(not set(_shingles(sought, width)).isdisjoint(_shingles(own, width)))
+        return pa.array(found, pa.bool_())
+
+    def hash_items(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row per item with words. Its `width` and `least_shingles` name its size partition, which fixes `k`."""
         for batch in batches:
             for rows, texts in Texts.of(batch["text"]).portions():
-                yield from self._sketch(batch["item_id"][rows], self.words(texts.to_arrow()))
+                yield from self._hash_items(batch["item_id"][rows], self.words(texts.to_arrow()))
 
     def verify(self, words: Words, candidates: Iterable[Sequence[tuple[int, bytes]]]) -> pa.ListArray:
         """The matches of each text among its candidates, which are given by their ids and words."""
@@ -124,25 +156,25 @@ class Shingler:
         found = [list(self._verify(text.as_py().split(), items)) if items else [] for text, items in texts]
         return pa.array(found, pa.list_(_MATCH))
 
-    def _sketch(self, ids: pa.Array, words: Words) -> Iterator[pa.RecordBatch]:
+    def _hash_items(self, ids: pa.Array, words: Words) -> Iterator[pa.RecordBatch]:
         widths = np.minimum(words.lengths, self._shingle_words)
         for width in np.unique(widths[widths > 0]).tolist():
             items = np.flatnonzero(widths == width)
             counts = words.lengths[items] - width + 1
             hashes = words.gram_hashes(width)[ranges(words.offsets[items], counts)].view(np.int64)
             owner, hashes = _distinct(owners(counts), hashes)
-            starts, sizes = runs(owner)
+            sizes = runs(owner)[1]
             # Partitions reach from one power of two to the next, so a task needs to know no other task's items.
             smallest = 1 << np.log2(sizes).astype(np.int64)
-            lengths = np.minimum(sizes, self._may_lack(2 * smallest - 1) + SKETCH_MARGIN)
             yield pa.record_batch(
                 {
                     "item_id": ids.take(items),
                     "words": words.spaced.to_arrow().take(items),
                     "width": widths[items],
                     "least_shingles": smallest - self._may_lack(smallest),
-                    "hits_needed": lengths - self._may_lack(sizes),
-                    "sketch": pa.ListArray.from_arrays(offsets_of(lengths), hashes[ranges(starts, lengths)]),
+                    "may_lack": self._may_lack(sizes),
+                    "k": self._may_lack(2 * smallest - 1) + SKETCH_MARGIN,
+                    "hashes": pa.ListArray.from_arrays(offsets_of(sizes), hashes),
                 }
             )
 
@@ -210,6 +242,10 @@ class ContainmentIndex:
         for partition in self.partitions:
             self._sketched[self._slots(partition.hashes)] = True
 
+    def search(self, documents: DataFrame) -> DataFrame:
+        """The matches of each document `key`."""
+        return documents.select(document_key(), F.inline(self.matches(F.col("text"))))
+
     def matches(self, text: Column) -> Column:
         """The items that a text holds, as an array of (`item_id`, `shared_shingles`, `item_shingles`)."""
 
@@ -238,7 +274,34 @@ def _sketches(benchmark: DataFrame, shingler: Shingler) -> tuple[DataFrame, int]
     items = benchmark.select(F.col("item_id").cast("long"), _valid_text(F.col("text")).alias("text"))
     items = items.dropna(subset="text").distinct()
     size = items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0
-    return items.mapInArrow(shingler.sketch, _SKETCHES), size
+    hashed = items.mapInArrow(shingler.hash_items, _HASHED).withColumn("item", F.monotonically_increasing_id())
+    hashed = materialize(hashed)
+    shingles = hashed.select("item", F.explode("hashes").alias("hash"))
+    counted = join_lookup(shingles, shingles.groupBy("hash").count().where("count > 1"), "hash")
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "hash")))["hash"]
+    shared = counted.groupBy("item").agg(rarest_first.alias("shared"))
+    # Shared shingles fill a sketch only up to the one hit that a match is sure of.
+    others, needed = F.coalesce("shared", F.array()), F.col("may_lack") + 1
+    own = F.slice(F.array_except("hashes", others), 1, F.col("k"))
+    sketch = F.concat(own, F.slice(others, 1, F.greatest(needed - F.size(own), F.lit(0))))
+    sketches = hashed.join(shared, "item", "left").withColumn("sketch", sketch)
+    hits_needed = (F.size("sketch") - F.col("may_lack")).alias("hits_needed")
+    return sketches.select("item", "item_id", "words", "width", "least_shingles", "sketch", hits_needed), size
+
+
+def _remnants(documents: DataFrame, earlier: DataFrame, sketches: DataFrame, shingler: Shingler) -> DataFrame:
+    """The `key` of each document that still has a shingle of an item which an `earlier` match found under its id."""
+
+    @F.arrow_udf("boolean")
+    def overlaps(texts: pa.Array, items: pa.Array) -> pa.Array:
+        return shingler.overlaps(texts, items)
+
+    # Inside a struct, a null item id is a join key like any other.
+    held = materialize(earlier.select("key.doc_id", F.struct("item_id").alias("named")).distinct())
+    texts = documents.select(F.col("doc_id").cast("long"), document_key(), _valid_text(F.col("text")).alias("text"))
+    items = sketches.select(F.struct("item_id").alias("named"), "words")
+    suspects = join_lookup(among(texts, held, "doc_id"), join_lookup(held, items, "named"), "doc_id")
+    return materialize(suspects.select("key", overlaps("text", "words").alias("overlaps"))).where("overlaps")
 
 
 def _joined_matches(
@@ -254,7 +317,7 @@ def _joined_matches(
             found.append(shingler.verify(shingler.words(some.to_arrow()), items))
         return pa.concat_arrays(found)
 
-    sketches = materialize(sketches.withColumn("item", F.monotonically_increasing_id()))
+    sketches = materialize(sketches)
     entries = sketches.select("item", "width", "least_shingles", "hits_needed", F.explode("sketch").alias("hash"))
     texts = documents.select(document_key(), _valid_text(F.col("text")).alias("text"))
     candidates = (

@@ -10,6 +10,7 @@ from shiftdesk.llm import queries
 from shiftdesk.llm.decontamination import drop_contaminated, find_contamination
 from tests.llm.corpora import documents, prose, sample_documents
 from tests.support.frames import frame, rows_of
+from tests.support.work import recorded_work
 
 BENCHMARK = "item_id long, text string"
 
@@ -54,6 +55,32 @@ def test_case_and_punctuation_hide_nothing_even_at_the_end_of_a_very_long_text()
     assert rows_of(find_contamination(documents(rows), items)) == [(1, 1, 5, 5, 1.0)]
 
 
+def test_items_are_found_in_running_text_without_spaces():
+    # Made-up questions in Chinese, Japanese and Thai.
+    items = ["一列火车每小时行驶60公里，三小时后它走了多远？", "りんごが三つあります全部でいくつですか", "รถไฟวิ่งได้ไกลเท่าไร"]
+    rows = [(0, f"é老师问{items[0][:-1]}呢"), (1, f"{items[1]}と聞いた"), (2, f"ครูถามว่า{items[2]}"), (3, "一列火车")]
+    found = find_contamination(documents(rows).coalesce(1), frame(BENCHMARK, enumerate(items)))
+    assert rows_of(found, "doc_id", "item_id", "containment") == [(number, number, 1.0) for number in range(3)]
+
+
+def test_an_item_of_a_word_or_two_is_reported_but_drops_no_document():
+    rows, items = documents([(1, "Yes, of course.")]), frame(BENCHMARK, [(1, "yes"), (2, "Of course")])
+    assert rows_of(find_contamination(rows, items), "item_id") == [(1,), (2,)]
+    assert rows_of(drop_contaminated(rows, items)) == rows_of(rows)
+
+
+def test_a_stem_that_all_items_and_documents_share_pairs_none_of_them():
+    def shuffled_rows(count):
+        stem = "which of the following statements is the most accurate"
+        items, rows = ([(key, f"{stem} {prose(f'{side} {key}', 6)}") for key in range(count)] for side in "ab")
+        with recorded_work() as work:
+            found = find_contamination(documents([*rows, items[7]]), frame(BENCHMARK, items), index_bytes=20_000)
+            assert rows_of(found, "doc_id", "item_id") == [(7, 7)]
+        return work.shuffled_rows
+
+    assert 0 < shuffled_rows(1_000) < 2.3 * shuffled_rows(500)
+
+
 def test_odd_rows_on_both_sides():
     item = prose("item", 20)
     items = frame(BENCHMARK, [(1, item), (1, item), (None, item), (2, None), (3, ""), (4, "?!")])

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from shiftdesk.llm.queries import read_table
+from shiftdesk.llm.queries import GOOD_SCORE, quality_model, read_table
 from tests.llm.corpora import documents, prose, simhash, without_earlier_lines
 from tests.support.frames import frame, lookup, rows_of
 
@@ -37,7 +37,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir, tmp_path):
     good, deduplicated, distinct, clean = (lookup(stage, "doc_id", "text") for stage in stages)
 
     assert 0.8 * raw.count() < len(good) < raw.count() and good.items() <= lookup(raw, "doc_id", "text").items()
-    expected = without_earlier_lines(good.items(), 1)
+    expected = without_earlier_lines(good.items())
     assert deduplicated == {key: text for key, (removed, text) in expected.items() if not removed or text.strip()}
     assert all(len(text) == size for text, size in rows_of(stages[1], "text", "n_chars"))
     assert clean.items() < distinct.items() < deduplicated.items()
@@ -54,9 +54,14 @@ def test_a_stage_takes_odd_rows_and_an_empty_table(spark, data_dir, name):
     rows = documents([(1, None), (2, ""), (3, "Twice."), (3, "Twice."), (None, "No id."), (4, prose(1, 100_000))])
     result, given = STAGES[name](spark, rows, data_dir), rows_of(rows)
     if name == "byte_bpe":
-        assert rows_of(result, "doc_id") == rows_of(rows, "doc_id")
+        digests = [(key, hashlib.sha256((text or "").encode()).hexdigest()) for key, text, *_ in given]
+        assert rows_of(result, "doc_id", "decoded_sha256") == digests
     else:
-        assert result.dtypes == rows.dtypes and all(row in given for row in rows_of(result))
+        if name == "quality_classifier":
+            given = rows_of(rows.where(quality_model(spark, data_dir).score("text") >= GOOD_SCORE))
+        elif name == "simhash_near_dedup":
+            given = [row for row in dict.fromkeys(given) if row[0] != 2]
+        assert result.dtypes == rows.dtypes and rows_of(result) == given
     assert rows_of(STAGES[name](spark, rows.limit(0), data_dir)) == []
 
 
@@ -73,3 +78,18 @@ def test_only_the_first_copy_of_a_passage_stays_in_otherwise_different_documents
     rows = [(key, f"{above}\n{passage}\n{below}") for key, (above, below) in own.items()]
     kept = STAGES["line_dedup"](spark, documents([*rows, (4, passage)]), "")
     assert rows_of(kept, "doc_id", "text") == [rows[0], (2, "\n".join(own[2])), (3, "\n".join(own[3]))]
+
+
+def test_an_item_is_caught_though_the_line_stage_has_cut_it_in_half(spark, tmp_path):
+    # A made-up question and answer, and a made-up Chinese question.
+    question, answer, chinese = prose("question", 30), prose("answer", 30), "一列火车每小时行驶六十公里三小时后它走了多远"
+    rows = [(1, f"{prose(1, 50)}\n{question}"), (2, f"{question}\n{answer}\n{prose(2, 50)}")]
+    rows += [(3, f"{question}\n{answer}\n{prose(3, 50)}"), (4, f"老师问{chinese}呢")]
+    documents(rows).write.parquet(f"{tmp_path}/documents.parquet")
+    items = frame("item_id long, text string", [(1, f"{question}\n{answer}"), (2, chinese)])
+    items.write.parquet(f"{tmp_path}/benchmark.parquet")
+    cut = STAGES["line_dedup"](spark, documents(rows), "")
+    assert rows_of(STAGES["benchmark_decontamination"](spark, cut, str(tmp_path)), "doc_id", "text") == [
+        rows[0],
+        (3, prose(3, 50)),
+    ]
