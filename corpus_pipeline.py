@@ -24,7 +24,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete every later copy of a line and recount `n_chars`. A document that had nothing else goes."""
+    """Delete the later copies of runs of lines and recount `n_chars`. A document that had nothing else goes."""
     changed = F.size("removed_lines") > 0
     document = F.col("document").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
@@ -40,8 +40,12 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark. Null and empty texts hold none."""
-    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    """Drop the documents that hold an item of the folder's benchmark, or what the line stage has left of one.
+
+    Null and empty texts hold none.
+    """
+    benchmark, originals = read_table(spark, sf_dir, "benchmark"), read_documents(spark, sf_dir)
+    return drop_contaminated(docs, benchmark, originals=originals)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
