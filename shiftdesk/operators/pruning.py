@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shiftdesk.operators.relational import with_keys
 
-# At most this many keys, of at most this size each, are ever put into a filter.
+# At most this many keys, of at most this size each, are ever fetched or sent to every task.
 PUSHED_KEYS = 20_000
 PUSHED_KEY_BYTES = 1_024
 
@@ -27,16 +27,23 @@ class Keys:
 
     def keep(self, rows: DataFrame, worth_pushing: int = PUSHED_KEYS) -> DataFrame:
         """The rows that have one of the keys: by a filter for up to `worth_pushing` keys, and by a join for more."""
-        if self._literals is None or len(self._literals) > worth_pushing:
+        if self._spelt is None:
             return with_keys(rows, self._keys, [self.column])
-        return rows.where(f"`{self.column}` IN ({', '.join(self._literals)})" if self._literals else "false")
+        if not self._spelt:
+            return rows.limit(0)
+        kind = self._keys.dtypes[0][1]
+        if len(self._spelt) <= worth_pushing:
+            literals = ", ".join(f"X'{digits}'::string::{kind}" for digits in self._spelt)
+            return rows.where(f"`{self.column}` IN ({literals})")
+        one_row = rows.sparkSession.range(1, numPartitions=1)
+        listed = one_row.select(F.explode(F.split(F.lit(",".join(self._spelt)), ",")))
+        keys = listed.select(F.unhex("col").cast("string").cast(kind).alias(self.column))
+        return rows.join(F.broadcast(keys), self.column, "left_semi").select(*rows.columns)
 
     @cached_property
-    def _literals(self) -> list[str] | None:
-        """The keys in SQL, or `None` if they are too many or too long. In hexadecimal, no key can alter the filter."""
-        (_, kind), text = self._keys.dtypes[0], F.col(self.column).cast("string")
+    def _spelt(self) -> list[str] | None:
+        """The keys in hexadecimal, in which none can alter a filter, or `None` if they are too many or too long."""
+        text = F.col(self.column).cast("string")
         spelt = self._keys.select(F.when(F.octet_length(text) <= PUSHED_KEY_BYTES, F.hex(text))).distinct()
         few = [digits for (digits,) in spelt.limit(PUSHED_KEYS + 1).collect()]
-        if len(few) > PUSHED_KEYS or None in few:
-            return None
-        return [f"X'{digits}'::string::{kind}" for digits in few]
+        return None if len(few) > PUSHED_KEYS or None in few else few

@@ -44,8 +44,8 @@ _PERIOD = ["summary", "since", "until", "ticket_id", "opened_by", "group"]
 
 def record_mail_cycles(draft: Draft, messages: DataFrame, rules: DataFrame, cycle_s: int, desk: Desk = DESK) -> None:
     """Add to a draft the triage of unseen mail, in which a new ticket takes replies from the next cycle on."""
-    mail = unseen_mail(draft, messages, desk)
-    archive = _with_openers(draft, _tickets_by_subject(draft, messages, desk), desk)
+    mail, subjects = unseen_mail(draft, messages, desk), _subjects(messages, desk)
+    archive = _with_openers(draft.lookup(TICKET_ARCHIVE, subjects), draft.lookup(NEW_TICKETS, subjects))
     triaged = _triaged(mail, rules, archive, cycle_s, desk)
     record_triage(draft, materialize(catch_replies(triaged, _candidates(triaged, desk))), desk)
 
@@ -61,8 +61,9 @@ def record_desk_cycles(
     mail = unseen_mail(draft, messages, desk)
     snapshots = materialize(snapshots.unionByName(draft.read(EARLY_SNAPSHOTS).limit(0), allowMissingColumns=True))
     known_claims = materialize(draft.lookup(TICKET_ORIGINS, Keys(snapshots, "ticket_id")))
-    named = _tickets_by_id(draft, snapshots, known_claims, desk).union(_tickets_by_subject(draft, messages, desk))
-    archive = materialize(_with_openers(draft, materialize(named.distinct()), desk))
+    answerable = open_tickets(draft.lookup(TICKET_ARCHIVE, _subjects(messages, desk)), desk.closed_to_replies)
+    named = materialize(_tickets_by_id(draft, snapshots, known_claims, desk).union(answerable).distinct())
+    archive = materialize(_with_openers(named, draft.lookup(NEW_TICKETS, Keys(named, "ticket_id"))))
     claims = _record_origins(draft, snapshots, known_claims, archive)
     openers = inbox(messages, desk).select("message_id").union(archive.select("opened_by"))
     origins = materialize(draft.lookup(TICKET_ORIGINS, Keys(openers, "message_id")))
@@ -91,10 +92,9 @@ def record_desk_cycles(
     draft.append(EARLY_SNAPSHOTS, draft.unseen(TRIAGE_LOG, claimed, ["message_id"]))
 
 
-def _tickets_by_subject(draft: Draft, messages: DataFrame, desk: Desk) -> DataFrame:
-    """The open archive rows that some of the mail could answer."""
-    subjects = Keys(inbox(messages, desk).select(reply_key().alias("summary")), "summary")
-    return open_tickets(draft.lookup(TICKET_ARCHIVE, subjects), desk.closed_to_replies)
+def _subjects(messages: DataFrame, desk: Desk) -> Keys:
+    """The summaries of the tickets that some of the mail could answer."""
+    return Keys(inbox(messages, desk).select(reply_key().alias("summary")), "summary")
 
 
 def _tickets_by_id(draft: Draft, snapshots: DataFrame, claims: DataFrame, desk: Desk) -> DataFrame:
@@ -104,11 +104,9 @@ def _tickets_by_id(draft: Draft, snapshots: DataFrame, claims: DataFrame, desk:
     return draft.lookup(TICKET_ARCHIVE, Keys(ids, "ticket_id"))
 
 
-def _with_openers(draft: Draft, tickets: DataFrame, desk: Desk) -> DataFrame:
+def _with_openers(tickets: DataFrame, opened: DataFrame) -> DataFrame:
     """Add the mail that each ticket was `opened_by`, as long as it has no tracker id."""
-    unlinked = Keys(tickets.where(F.col("ticket_id").startswith(ticket_id_for(F.lit(""), desk))), "ticket_id")
-    opened = draft.lookup(NEW_TICKETS, unlinked).select("ticket_id", F.col("message_id").alias("opened_by"))
-    return tickets.join(opened, "ticket_id", "left")
+    return tickets.join(opened.select("ticket_id", F.col("message_id").alias("opened_by")), "ticket_id", "left")
 
 
 def _triaged(mail: DataFrame, rules: DataFrame, archive: DataFrame, cycle_s: int, desk: Desk) -> DataFrame:

@@ -53,9 +53,9 @@ def mail_group() -> Column:
 def _offers(groups: DataFrame, periods: DataFrame) -> DataFrame:
     """For each group the ticket that catches it, if any.
 
-    A ticket can be renamed, so a period may lie under another summary than the mail that it depends on. Those periods
-    are settled by repeating the sweep over the summaries that they tie together. Each depends only on earlier cycles,
-    so every pass settles at least the earliest that is still wrong. All other summaries are swept once.
+    A ticket can be renamed, so a period may lie under another summary than the mail that it depends on. If mail asks
+    for it, it is settled by repeating the sweep over the summaries that such periods tie together. Each depends only on
+    earlier cycles, so every pass settles at least the earliest that is still wrong. Other summaries are swept once.
     """
     since, until, sweep = F.coalesce("since", F.lit(-FOREVER)), F.lit(FOREVER), _sweep_endless
     if "until" in periods.columns:
@@ -71,7 +71,7 @@ def _offers(groups: DataFrame, periods: DataFrame) -> DataFrame:
     )
     certain = events.where(F.isnull("needs")).unionByName(groups.withColumn("step", F.lit(_ASKS)), True)
     uncertain = events.dropna(subset="needs")
-    if uncertain.isEmpty():
+    if uncertain.isEmpty() or (uncertain := materialize(with_keys(uncertain, groups, ["reply_key"]))).isEmpty():
         return sweep(_merged(certain))
     tied = uncertain.select(F.explode(F.array("reply_key", "needs.reply_key")).alias("reply_key"))
     tangled, assumed = materialize(with_keys(certain, tied, ["reply_key"])), uncertain.limit(0)

@@ -38,7 +38,7 @@ NEW_TICKETS = Table(
     "new_tickets",
     """message_id bigint, ticket_id string, project string, issuetype string,
     summary string, description string, customer string""",
-    lookups=("ticket_id",),
+    lookups=("summary", "ticket_id"),
 )
 REPLY_COMMENTS = Table("reply_comments", "message_id bigint, ticket_id string, sender string, comment_text string")
 TICKET_LINKS = Table(
