@@ -9,13 +9,14 @@ PHRASES = (
     "This work is licensed under {}.",
     "Distributed under the terms of {}.",
     "The text is available under {}.",
+    "Use of this source code is governed by {}.",
 )
 
 # What each family's licences are called in running text.
 NAMES = {
-    "MIT": ("the MIT License", "the MIT licence", "the Expat License"),
+    "MIT": ("the MIT License", "the MIT licence", "the Expat License", "an MIT-style license"),
     "Apache": ("the Apache License, Version 2.0", "the Apache License 2.0", "the Apache Software License"),
-    "BSD": ("the BSD License", "the BSD 3-Clause License", "the 2-clause BSD license"),
+    "BSD": ("the BSD License", "the BSD 3-Clause License", "the 2-clause BSD license", "a BSD-style license"),
     "ISC": ("the ISC License", "the ISC licence"),
     "MPL": ("the Mozilla Public License, v. 2.0", "the MPL 2.0"),
     "GPL": ("the GNU General Public License, version 3", "the GNU General Public License v2", "the GNU GPL", "GPLv3"),
@@ -51,6 +52,18 @@ IDENTIFIERS = {
     "public-domain": ("CC0-1.0", "Unlicense"),
 }
 
+# What a field such as "License:" calls each family.
+SHORT_NAMES = {
+    "MIT": ("MIT",),
+    "Apache": ("Apache",),
+    "BSD": ("BSD",),
+    "ISC": ("ISC",),
+    "MPL": ("MPL",),
+    "GPL": ("GPL", "GPLv2", "GPLv3"),
+    "LGPL": ("LGPL", "LGPLv2", "LGPLv3"),
+    "AGPL": ("AGPL", "AGPLv3"),
+}
+
 _GNU_NOTICE = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}
     Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option)
     any later version."""
@@ -93,19 +106,79 @@ GRANTS = {
     ),
 }
 
-# Made-up licences that belong to no family, so that the classifier learns that a phrase alone names none.
+# Sentences from the bodies of the long licences, by which a whole licence outweighs the others that it mentions.
+CLAUSES = {
+    "Apache": (
+        """"License" shall mean the terms and conditions for use, reproduction, and distribution as defined by Sections
+        1 through 9 of this document.""",
+        """"Licensor" shall mean the copyright owner or entity authorized by the copyright owner that is granting the
+        License.""",
+    ),
+    "MPL": (
+        """The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); you may not
+        use this file except in compliance with the License.""",
+        """This Source Code Form is "Incompatible With Secondary Licenses", as defined by the Mozilla Public License,
+        v. 2.0.""",
+    ),
+    "GPL": (
+        "The GNU General Public License is a free, copyleft license for software and other kinds of works.",
+        "This General Public License does not permit incorporating your program into proprietary programs.",
+        "You should have received a copy of the GNU General Public License along with this program.",
+    ),
+    "LGPL": (
+        """This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3 of
+        the GNU General Public License, supplemented by the additional permissions listed below.""",
+        """A "library" means a collection of software functions and/or data prepared so as to be conveniently linked
+        with application programs (which use some of those functions and data) to form executables.""",
+        """A program that contains no derivative of any portion of the Library, but is designed to work with the Library
+        by being compiled or linked with it, is called a "work that uses the Library".""",
+        "You should have received a copy of the GNU Lesser General Public License along with this library.",
+    ),
+    "AGPL": (
+        """The GNU Affero General Public License is a free, copyleft license for software and other kinds of works,
+        specifically designed to ensure cooperation with the community in the case of network server software.""",
+        "You should have received a copy of the GNU Affero General Public License along with this program.",
+    ),
+    "public-domain": (
+        """Certain owners wish to permanently relinquish those rights to a Work for the purpose of contributing to a
+        commons of creative, cultural and scientific works""",
+    ),
+}
+
+# Pairs of words by which a paragraph applies a licence, and does not merely name it.
+GRANTING = (
+    "available under",
+    "distributed under",
+    "governed by",
+    "license identifier",
+    "licensed under",
+    "licenced under",
+    "provided under",
+    "published under",
+    "released under",
+    "subject to",
+    "terms of",
+)
+# What a clause says after these words, as a regular expression, is denied or only compared with.
+DISOWNING = (
+    r"(?:not|never|no longer|isn['’]t)\s+(?:licen[sc]ed|released|available|covered|governed|under|in the public)"
+    r"|not distributed under|such as the|unlike the|instead of the|(?:in)?compatible with the|similar to the"
+)
+
+# Licences, mostly made up, that belong to no family, so that the classifier learns that a phrase alone names none.
 OTHER_NAMES = (
     "the Harbour Community License",
     "the Orchard Public License, version 3",
     "the Lantern Source License, Version 2.0",
     "the Meadow Research License 4.0",
     "the General Terms of the Guild",
+    "the Artistic License 2.0",
     "a separate commercial license",
     "the same license as the project",
     "the terms in the LICENSE file",
 )
 
-# Made-up sentences that use the words of licences but grant nothing.
+# Made-up sentences that use the words of these families but apply none of them.
 LOOKALIKES = (
     "You need a valid driving license to rent a car.",
     "The restaurant is licensed to sell wine to the general public.",
@@ -119,6 +192,8 @@ LOOKALIKES = (
     "The source of the river lies in a public park beyond the domain of the duke.",
     "Permission was granted, free of charge, to use the hall for any purpose.",
     "Der Zug kommt mit Verspätung.",
+    "Copy this document under the terms of the GNU Free Documentation License of the Free Software Foundation.",
+    "Released under the GNU Free Documentation License, Version 1.3 or any later version.",
 )
 
 
@@ -128,7 +203,9 @@ def licence_templates() -> dict[str, list[str]]:
         family: [
             *_phrased(NAMES.get(family, ())),
             *(f"SPDX-License-Identifier: {identifier}" for identifier in IDENTIFIERS.get(family, ())),
+            *(f"License: {name}" for name in SHORT_NAMES.get(family, ())),
             *GRANTS.get(family, ()),
+            *CLAUSES.get(family, ()),
         ]
         for family in NAMES | GRANTS
     }
@@ -139,5 +216,11 @@ def other_licences() -> list[str]:
     return [*_phrased(OTHER_NAMES), "SPDX-License-Identifier: LicenseRef-Harbour-1.0"]
 
 
+def held_out_wordings() -> list[str]:
+    """Each name in one of its phrases. The classifier does not learn these, and is calibrated on them."""
+    names = [*OTHER_NAMES, *(name for names in NAMES.values() for name in names)]
+    return [PHRASES[number % len(PHRASES)].format(name) for number, name in enumerate(names)]
+
+
 def _phrased(names: tuple[str, ...]) -> list[str]:
     return [phrase.format(name) for name in names for phrase in PHRASES]

@@ -2,16 +2,20 @@
 
 A multinomial logistic regression on the word unigrams and bigrams of a paragraph names a licence family or `unknown`.
 It learns from damaged copies of known wordings, and from paragraphs of the corpus as examples of `unknown`. A
-temperature and an offset for `unknown` are then fitted on held-out examples, which calibrates its probabilities. A
-prediction is confirmed if the paragraph also holds most of one of that family's templates. Only a template's telling
-n-grams count for that, not those that the notice of any other licence might have.
+temperature and an offset for `unknown` are then fitted on wordings and paragraphs that it has not seen, which
+calibrates its probabilities. A prediction is confirmed if the paragraph also holds most of one of that family's
+templates. Only a template's telling n-grams count for that, not those that the notice of any other licence might have.
+So that a mere mention confirms nothing, the paragraph must also have words of granting or nearly the whole template,
+and a clause that denies a licence or only compares with it is not read.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import product
+from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
@@ -19,7 +23,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftdesk.llm.documents import constant_table, document_key, hash_sample, ids_and_texts
-from shiftdesk.llm.licence_notices import LOOKALIKES, licence_templates, other_licences
+from shiftdesk.llm.licence_notices import (
+    DISOWNING,
+    GRANTING,
+    LOOKALIKES,
+    held_out_wordings,
+    licence_templates,
+    other_licences,
+)
 from shiftdesk.operators.joins import join_lookup
 from shiftdesk.operators.relational import with_columns_once
 from shiftdesk.session import materialize
@@ -27,6 +38,7 @@ from shiftdesk.session import materialize
 UNKNOWN = "unknown"
 SAMPLE_PARAGRAPHS = 1_500
 MIN_TEMPLATE_MATCH = 0.6
+NEARLY_WHOLE = 0.85
 COPIES_PER_WORDING = 8
 # A damaged copy lacks about one word in this many.
 DAMAGE_ONE_IN = 12
@@ -40,6 +52,14 @@ STOP_WORDS = "a an and any are as at be by for from in is it of on or that the t
 PARAGRAPH_BREAK = r"\n(?:(?<=[.!?][ \t\r]{0,3}\n)|[ \t\r]*+\n)\s*+"
 
 
+class Template(NamedTuple):
+    """The n-grams of a known wording, and those among them that tell its family."""
+
+    family: str
+    grams: Sequence[str]
+    telling: Sequence[str]
+
+
 @dataclass(frozen=True)
 class LicenceModel:
     """Class 0 is `unknown`. `weights` has a row per n-gram of the templates, so its size does not follow the corpus."""
@@ -47,7 +67,7 @@ class LicenceModel:
     classes: Sequence[str]
     intercepts: Sequence[float]
     weights: Mapping[str, Sequence[float]]
-    templates: Mapping[str, Sequence[Sequence[str]]]
+    templates: Sequence[Template]
     temperature: float = 1.0
     unknown_offset: float = 0.0
 
@@ -85,16 +105,16 @@ def train_licence_model(
     known = materialize(known.withColumn("telling", F.array_except("grams", generic)))
     listed = known.select("label", "grams", "telling").collect()
     vocabulary = sorted({gram for row in listed for gram in row.grams})
-    telling = {family: [row.telling for row in listed if classes[row.label] == family] for family in templates}
+    confirming = [Template(classes[label], grams, telling) for label, grams, telling in listed if label and telling]
 
     examples = _damaged_copies(known).unionByName(_ordinary_paragraphs(documents, known, sample_paragraphs))
     examples = materialize(examples.repartition(1).sortWithinPartitions("example"))
-    held_out = F.col("example") % HELD_OUT_ONE_IN == 0
+    held_out = F.col("held_out")
     indicators = CountVectorizerModel.from_vocabulary(vocabulary, "grams", "features", binary=True)
     regression = LogisticRegression(family="multinomial", regParam=1e-4, standardization=False, maxIter=40, tol=1e-4)
     fitted = regression.fit(indicators.transform(examples.where(~held_out)))
     weights = dict(zip(vocabulary, fitted.coefficientMatrix.toArray().T.round(5).tolist()))
-    model = LicenceModel(classes, fitted.interceptVector.toArray().tolist(), weights, telling)
+    model = LicenceModel(classes, fitted.interceptVector.toArray().tolist(), weights, confirming)
     return _calibrated(model, examples.where(held_out))
 
 
@@ -102,46 +122,64 @@ def licence_paragraphs(documents: DataFrame, model: LicenceModel, min_match: flo
     """The paragraphs that the model puts into a family.
 
     The columns are the document's `key`, `paragraph_no` from 0, `family`, `probability`, `template_match` (the largest
-    share of one of that family's templates that the paragraph holds) and whether that is enough to be `confirmed`.
+    share of one of that family's templates that the paragraph holds), whether the family is `confirmed`, and the
+    telling n-grams that are its `evidence`. A paragraph has a further row for each other family of which it holds a
+    template in full, as a dual licence does.
     """
     paragraphs = ids_and_texts(documents).select(
         document_key(), F.posexplode(F.split("text", PARAGRAPH_BREAK)).alias("paragraph_no", "paragraph")
     )
     scored = model.logits(with_columns_once(paragraphs, words=_words(F.col("paragraph"))), "key", "paragraph_no")
     scored = with_columns_once(scored, odds=_odds(F.lit(model.temperature), F.lit(model.unknown_offset)))
-    family = F.lit(list(model.classes))[(F.array_position("odds", F.array_max("odds")) - 1).cast("int")]
-    schema = "family string, templates array<array<string>>"
+    scored = scored.withColumn("predicted", F.array_position("odds", F.array_max("odds")) - 1).where("predicted > 0")
+    by_class = [[each._asdict() for each in model.templates if each.family == family] for family in model.classes]
+    kind = "array<array<struct<family: string, grams: array<string>, telling: array<string>>>>"
+    grants, predicted = F.arrays_overlap("grams", F.lit(list(GRANTING))), F.col("class") == F.col("predicted")
+
+    def bears_out(template: Column) -> Column:
+        enough = _share_held(template["telling"]) >= F.when(predicted, min_match).otherwise(max(min_match, 1.0))
+        return enough & (grants | (_share_held(template["grams"]) >= NEARLY_WHOLE))
+
     return (
-        scored.withColumn("family", family)
-        .join(F.broadcast(constant_table(documents.sparkSession, schema, model.templates.items())), "family")
+        scored.select("*", F.posexplode(F.from_json(F.lit(json.dumps(by_class)), kind)).alias("class", "templates"))
+        .transform(with_columns_once, matched=F.filter("templates", bears_out))
+        .where(predicted | (F.size("matched") > 0))
         .select(
             "key",
             "paragraph_no",
-            "family",
-            F.round(F.array_max("odds") / _sum("odds"), 6).alias("probability"),
-            _best_match(F.col("templates")).alias("template_match"),
+            F.lit(list(model.classes))[F.col("class")].alias("family"),
+            F.round(F.col("odds")[F.col("class")] / _sum("odds"), 6).alias("probability"),
+            F.array_max(F.transform("templates.telling", _share_held)).alias("template_match"),
+            (F.size("matched") > 0).alias("confirmed"),
+            F.array_intersect(F.flatten("matched.telling"), "grams").alias("evidence"),
         )
-        .withColumn("confirmed", F.col("template_match") >= min_match)
     )
 
 
 def scan_licences(documents: DataFrame, model: LicenceModel, min_match: float = MIN_TEMPLATE_MATCH) -> DataFrame:
-    """For each row its `doc_id`, its likeliest confirmed `family` or `unknown`, and all its confirmed `families`.
+    """For each row its `doc_id`, all its confirmed `families`, and as `family` the one with most evidence or `unknown`.
 
-    `probability` and `template_match` are those of the paragraph that gave the family, and `n_unconfirmed` counts the
+    `probability` and `template_match` are those of that family's likeliest paragraph, and `n_unconfirmed` counts the
     predictions that no template bears out, for a person to look at. A null or empty text is `unknown`, and a text of
-    any length is taken whole. Of equally likely families the last by name wins. Repeated rows and rows without an id
-    are judged like any other. Other columns are ignored, and an empty table gives no rows.
+    any length is taken whole. On equal evidence the likelier family wins, then the last by name. Repeated rows and rows
+    without an id are judged like any other. Other columns are ignored, and an empty table gives no rows.
     """
-    confirmed = F.col("confirmed")
+    confirmed, found = F.col("confirmed"), F.col("evidence") > 0
+    ranking = F.struct("evidence", "likeliest.probability", "family", "likeliest.template_match")
     findings = (
         licence_paragraphs(documents, model, min_match)
-        .groupBy("key")
+        .groupBy("key", "family")
         .agg(
-            F.max(F.when(confirmed, F.struct("probability", "family", "template_match"))).alias("best"),
-            F.sort_array(F.collect_set(F.when(confirmed, F.col("family")))).alias("families"),
+            F.size(F.array_distinct(F.flatten(F.collect_set("evidence")))).alias("evidence"),
+            F.max(F.when(confirmed, F.struct("probability", "template_match"))).alias("likeliest"),
             F.count_if(~confirmed).alias("n_unconfirmed"),
         )
+        .groupBy("key")
+        .agg(
+            F.max(F.when(found, ranking)).alias("best"),
+            F.sort_array(F.collect_set(F.when(found, F.col("family")))).alias("families"),
+            F.sum("n_unconfirmed").alias("n_unconfirmed"),
+        )
     )
     return join_lookup(ids_and_texts(documents).select(document_key()), findings, "key", "left").select(
         "key.doc_id",
@@ -154,7 +192,8 @@ def scan_licences(documents: DataFrame, model: LicenceModel, min_match: float =
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
+    """A disowned clause comes out as one long word, which no model knows."""
+    return F.regexp_extract_all(F.lower(text), F.lit(rf"(?:{DISOWNING})[^.,;]*+|[\p{{L}}\p{{N}}]+"), 0)
 
 
 def _grams(words: Column) -> Column:
@@ -167,9 +206,8 @@ def _grams(words: Column) -> Column:
     return F.array_union(F.array_except(words, F.lit(STOP_WORDS)), bigrams)
 
 
-def _best_match(templates: Column) -> Column:
-    shares = F.transform(templates, lambda own: F.try_divide(F.size(F.array_intersect("grams", own)), F.size(own)))
-    return F.coalesce(F.array_max(shares), F.lit(0.0))
+def _share_held(wanted: Column) -> Column:
+    return F.try_divide(F.size(F.array_intersect(wanted, "grams")), F.size(wanted))
 
 
 def _odds(temperature: Column, unknown_offset: Column) -> Column:
@@ -186,7 +224,7 @@ def _sum(values: str) -> Column:
 
 
 def _damaged_copies(known: DataFrame) -> DataFrame:
-    """Copies of each wording, of which all but one lack some words. The whole one is never held out.
+    """Copies of each wording, of which all but one lack some words. They are all `held_out`, or none is.
 
     A copy that has lost most of what told its family is left out.
     """
@@ -196,9 +234,9 @@ def _damaged_copies(known: DataFrame) -> DataFrame:
     return (
         known.withColumn("example", F.explode(F.sequence(first, first + COPIES_PER_WORDING - 1)))
         .transform(with_columns_once, left=words)
-        .select("example", "label", "telling", F.col("left").alias("words"), _grams(F.col("left")).alias("grams"))
-        .where((F.col("label") == 0) | whole | (_best_match(F.array("telling")) >= MIN_TEMPLATE_MATCH))
-        .drop("telling")
+        .withColumns({"words": F.col("left"), "grams": _grams(F.col("left"))})
+        .where((F.col("label") == 0) | whole | (_share_held(F.col("telling")) >= MIN_TEMPLATE_MATCH))
+        .select("example", "label", "words", "grams", F.col("text").isin(held_out_wordings()).alias("held_out"))
     )
 
 
@@ -212,7 +250,8 @@ def _ordinary_paragraphs(documents: DataFrame, known: DataFrame, size: int) -> D
     templates = F.broadcast(known.where("label > 0").select("text", needed, F.explode("telling").alias("gram")))
     shared = sample.select("example", F.explode("grams").alias("gram")).join(templates, "gram")
     matching = shared.groupBy("example", "text", "needed").count().where(F.col("count") >= F.col("needed"))
-    return sample.join(matching, "example", "left_anti").withColumn("label", F.lit(0))
+    labelled = {"label": F.lit(0), "held_out": F.col("example") % HELD_OUT_ONE_IN == 0}
+    return sample.join(matching, "example", "left_anti").withColumns(labelled)
 
 
 def _calibrated(model: LicenceModel, held_out: DataFrame) -> LicenceModel:

@@ -1,6 +1,9 @@
 """The licence classifier."""
 
+import math
 import re
+from itertools import pairwise
+from pathlib import Path
 
 import pytest
 
@@ -9,7 +12,7 @@ from shiftdesk.llm.licences import scan_licences, train_licence_model
 from tests.llm.corpora import documents, prose, sample_documents
 from tests.support.frames import lookup, rows_of
 
-# Wordings made up for the test. None is a template.
+# Wordings made up for the test. None but the bare field is a template.
 UNSEEN = {
     "This project is released under the terms of the MIT license; see COPYING.": "MIT",
     "# Licensed under the Apache License,\n# Version 2.0 (the 'License');\n# you may not use this file": "Apache",
@@ -21,6 +24,12 @@ UNSEEN = {
     "All figures are licensed under CC BY 4.0.": "CC-BY",
     "// SPDX-License-Identifier: BSD-3-Clause": "BSD",
     "© 2024 Example Press. All Rights Reserved": "proprietary",
+    "License: MIT": "MIT",
+    "license: GPLv2 or later": "GPL",
+    "// Use of this file is governed by a BSD-style\n// license that can be found in the LICENSE file.": "BSD",
+    "This file is NOT licensed under the MIT License.": "unknown",
+    "Unlike the GNU General Public License, our code is released under the MIT License.": "MIT",
+    "Yesterday we discussed the GNU General Public License in class.": "unknown",
     "Licensed under the Willow Fair Use License, Version 2.0.": "unknown",
     "Released under the Quarry License.": "unknown",
     "Er fährt mit dem Rad und mit der Bahn.": "unknown",
@@ -40,6 +49,38 @@ def test_unseen_wordings_get_their_family_and_other_licences_none(model):
     assert dict(zip(UNSEEN, (family for _, family in found))) == UNSEEN
 
 
+def test_whole_licences_get_their_own_family_and_not_one_that_they_mention(model):
+    families = {"Apache": "Apache", "BSD": "BSD", "CC0": "public-domain", "GPL": "GPL", "LGPL": "LGPL", "MPL": "MPL"}
+    families |= {"Artistic": "unknown", "GFDL": "unknown"}
+    files = [file for file in Path("/usr/share/common-licenses").glob("*") if file.name.split("-")[0] in families]
+    if not files:
+        pytest.skip("This system keeps no copies of the common licences.")
+    found = rows_of(scan_licences(documents(enumerate(map(Path.read_text, files))), model), "doc_id", "family")
+    assert {files[key].name: family for key, family in found} == {
+        file.name: families[file.name.split("-")[0]] for file in files
+    }
+
+
+def test_a_dual_licence_has_both_families(model):
+    rows = documents([(1, "Licensed under either the Apache License, Version 2.0 or the MIT license, at your option.")])
+    assert rows_of(scan_licences(rows, model), "families") == [(["Apache", "MIT"],)]
+
+
+def test_probabilities_equal_a_plain_softmax_and_are_high_on_unseen_wordings(model):
+    def probability(text, family):
+        words = re.findall(r"[^\W_]+", text.lower())
+        grams = {*words, *map(" ".join, pairwise(words))} & model.weights.keys()
+        logits = [sum(parts) for parts in zip(model.intercepts, *map(model.weights.get, grams))]
+        logits[0] += model.unknown_offset
+        odds = [math.exp(logit / model.temperature) for logit in logits]
+        return odds[model.classes.index(family)] / sum(odds)
+
+    wordings = [pair for pair in UNSEEN.items() if pair[1] != "unknown" and not pair[0].startswith("Unlike")]
+    found = lookup(scan_licences(documents(enumerate(dict(wordings))), model), "doc_id", "probability")
+    assert list(found.values()) == pytest.approx([probability(*pair) for pair in wordings], abs=1e-5)
+    assert sum(found.values()) / len(found) > 0.9
+
+
 def test_a_prediction_without_a_matching_template_is_not_confirmed(model):
     rows = documents([(1, "Released under the MIT License."), (2, "This project is released under the MIT license")])
     assert rows_of(scan_licences(rows, model), "family", "template_match") == [("MIT", 1.0)] * 2
