@@ -8,21 +8,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Common given names, in groups of one script and gender.
-GIVEN_NAMES = (
-    "Alice Anna Barbara Camille Carmen Claire Elena Emily Emma Greta Hannah Isabel Jane Julia Laura Linda Lucia Maria "
-    "Marie Mary Olivia Patricia Sarah Sofia Susan Ursula",
-    "Andreas Carlos Charles Daniel David Diego George Hans Jacques James Javier John Jose Juan Klaus Lukas Michael "
-    "Miguel Pablo Paul Peter Pierre Richard Robert Thomas William",
-    "Alex Casey Dominique Jamie Robin Sam",
-    "Анна Дарья Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна Юлия",
-    "Александр Алексей Андрей Владимир Дмитрий Иван Максим Михаил Николай Павел Сергей",
-    "Δήμητρα Ελένη Κατερίνα Μαρία Σοφία",
-    "Γιάννης Γιώργος Δημήτρης Κώστας Νίκος",
-)
-# Forms of address, after which a capitalised word is a name.
-TITLES = "Mr Mrs Ms Miss Mx Dr Prof Herr Frau Mme Mlle Monsieur Madame Sr Sra Señor Señora Господин Госпожа".split()
-
 # A character of the first class that fits is replaced by one of the characters beside it.
 ALPHABETS = (
     (r"\p{N}", "0123456789"),
@@ -73,6 +58,11 @@ def _characters(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit("."), 0)
 
 
+def is_mere_number(mention: Column) -> Column:
+    """Whether a mention is an unbroken run of digits without a card's check digit, such as an order number."""
+    return F.when(mention.rlike(r"\A\d{13,19}\z"), _with_luhn_digit(mention) != mention).otherwise(False)
+
+
 def _with_luhn_digit(number: Column) -> Column:
     def weighted(digit: Column, at: Column) -> Column:
         return F.when(at % 2 == 0, F.translate(digit, "0123456789", "0246813579")).otherwise(digit).cast("int")
@@ -111,12 +101,16 @@ def _with_house_number(address: Column) -> Column:
 _GROUP = r"(?::\p{XDigit}{1,4}+)"
 _PREFIX = "|".join(TOKEN_PREFIXES)
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
-CAPITALISED = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}\p{L}{0,40}+(?:-\p{Lu}\p{Ll}{1,40}+)?"
+CAPITALISED = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}\p{L}*+(?:-\p{Lu}\p{Ll}++)?"
+# A long dotted word is tried once from its start, not again from each of its parts.
+_NOT_WITHIN = rf"(?<!{WORD_CHARACTER}[._%+-]{{1,3}})"
+# A token may be of any length, in several dotted parts, and in base64.
+_TOKEN_REST = r"(?:\.[\w+/-]{8,}+)*+=*+"
 
 EMAIL = Kind(
     "email",
-    rf"(?:{WORD_CHARACTER}[{WORD_CHARACTER}._%+-]{{0,127}}+|[{_UNSPACED}])[{_UNSPACED}]{{0,63}}+"
-    rf"@(?:[\p{{L}}\p{{N}}-]{{1,63}}+\.){{1,8}}(?:[\p{{L}}&&[^{_UNSPACED}]]{{2,24}}|[{_UNSPACED}]{{2,3}})",
+    rf"(?:{_NOT_WITHIN}{WORD_CHARACTER}[{WORD_CHARACTER}._%+-]*+|[{_UNSPACED}])[{_UNSPACED}]{{0,63}}+"
+    rf"@[\p{{L}}\p{{N}}][\p{{L}}\p{{N}}.-]*\.(?:[\p{{L}}&&[^{_UNSPACED}]]{{2,}}+|[{_UNSPACED}]{{2,3}})",
     frame=r"()(.*)(\.[^.]*)",
 )
 IP_ADDRESS = Kind("ip_address", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)", finish=_with_valid_octets)
@@ -141,7 +135,7 @@ STREET_ADDRESS = Kind(
 )
 CARD = Kind(
     "card",
-    r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}",
+    r"[2-6]\d{12,18}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}",
     slot=r"\d",
     frame="(.)(.*)()",
     finish=_with_luhn_digit,
@@ -150,7 +144,8 @@ NATIONAL_ID = Kind("national_id", r"\d{3}-\d{2}-\d{4}", r"\d")
 # A phone is known by its last ten digits, so it is the same with and without its country code.
 PHONE = Kind(
     "phone",
-    r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{3}[.-])\d{3}[ .-]\d{2}[ .-]?\d{2}|\+\d(?:[ .-]?\d){7,14}",
+    r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{3}[.-])\d{3}[ .-]\d{2}[ .-]?\d{2}|\+\d(?:[ .-]?\d){7,14}"
+    r"|(?<!\d )(?:0\d{1,4} \d{3,4}|\d{3} \d{3}) \d{4}(?! \d)",
     r"\d(?!(?:\D*\d){10})",
 )
 IBAN = Kind(
@@ -158,17 +153,19 @@ IBAN = Kind(
 )
 ACCESS_TOKEN = Kind(
     "access_token",
-    rf"(?:{_PREFIX})(?=[\w-]{{0,512}}?\d|[A-Z]{{16}}\b)[\w-]{{16,512}}",
-    frame=f"({_PREFIX.lower()})(.*)()",
+    rf"(?<!\w-)(?:(?:{_PREFIX})(?=[a-zA-Z_-]*+\d|[A-Z]{{16}}\b|\w{{30}})|eyJ(?=[\w-]++\.))[\w-]{{16,}}+{_TOKEN_REST}",
+    frame=f"({_PREFIX.lower()}|eyj)(.*)()",
 )
 SECRET = Kind(
-    "secret", r"[\w-]{20,512}", context=r"""(?=[\w-]{20})(?<=(?i:token|secret|key|password)["']? ?[=:] ?["']?)"""
+    "secret",
+    rf"\w[\w+/-]*+{_TOKEN_REST}",
+    context=r"""(?=[\w+/-]{20}|[\w-]{8,}+\.[\w-]{12})(?<=(?i:token|secret|key|password)["']? ?[=:] ?["']?)""",
 )
-# The feminine ending of a Russian surname counts as its format, so a couple still share their name afterwards.
-SURNAME = Kind(
-    "surname",
+# The endings of gender and case on a Russian surname count as its format, so a couple still share their name.
+NAME = Kind(
+    "name",
     r"\p{Lu}[\p{L}'’-]*",
-    slot=r"(?iu)(?!(?<=..ов|..ев|..ин)а$).",
+    slot=r"(?iu)(?!(?<=..(?:ов|ев|ин))(?:[ауе]|ым|ой)$|(?<=..(?:ов|ев|ин)[ыо])[мй]$).",
     frame=r"()(..*?)((?<=..)(?:ов|ев|ин|ая|ий|ος|ης|ου)|)",
 )
 GIVEN_NAME = Kind("given_name", r"\p{Lu}\p{L}*")
@@ -191,14 +188,14 @@ STRUCTURED = (
 
 def scrambled(text: Column, seed: Column) -> Column:
     """The text with each letter and digit replaced, as the seed decides, by one of its own class and script."""
-    is_hex = text.rlike(r"\A(?=.*[a-f])[0-9a-f]{20,}\z")
 
-    def replaced(character: Column, at: Column) -> Column:
+    def replaced(known: Column, character: Column, at: Column) -> Column:
         fitting = (F.when(character.rlike(members), alphabet) for members, alphabet in ALPHABETS)
-        alphabet = F.coalesce(F.when(is_hex, HEX_DIGITS), *fitting, character)
-        return F.substr(alphabet, F.pmod(F.xxhash64(seed, at), F.length(alphabet)).cast("int") + 1, F.lit(1))
+        alphabet = F.coalesce(F.when(known["is_hex"], HEX_DIGITS), *fitting, character)
+        return F.substr(alphabet, F.pmod(F.xxhash64(known["seed"], at), F.length(alphabet)).cast("int") + 1, F.lit(1))
 
-    return F.array_join(F.transform(_characters(text), replaced), "")
+    is_hex = text.rlike(r"\A(?=.*[a-f])[0-9a-f]{20,}\z")
+    return F.array_join(_transform_knowing(_characters(text), replaced, is_hex=is_hex, seed=seed), "")
 
 
 def identity_of(mention: Column, slot: Column) -> Column:
@@ -208,14 +205,21 @@ def identity_of(mention: Column, slot: Column) -> Column:
 
 def in_format_of(mention: Column, slot: Column, value: Column) -> Column:
     """The value written with the separators and capitals of the mention. Its last slot takes whatever is left."""
-    slots = F.regexp_extract_all(mention, slot, 0)
 
-    def filled(original: Column, at: Column) -> Column:
-        new = F.substr(value, at + 1, F.when(at + 1 < F.regexp_count(mention, slot), 1).otherwise(F.length(value)))
-        capital = (original != F.lower(original)) | ((mention == F.upper(mention)) & (mention != F.lower(mention)))
-        return F.when(capital, F.upper(new)).otherwise(new)
+    def filled(known: Column, original: Column, at: Column) -> Column:
+        new = F.when(at + 1 < known["slots"], F.get(known["characters"], at)).otherwise(F.substr(value, at + 1))
+        return F.when((original != F.lower(original)) | known["in_capitals"], F.upper(new)).otherwise(new)
+
+    in_capitals = (mention == F.upper(mention)) & (mention != F.lower(mention))
+    known = {"slots": F.regexp_count(mention, slot), "characters": _characters(value), "in_capitals": in_capitals}
+    fillings = _transform_knowing(F.regexp_extract_all(mention, slot, 0), filled, **known)
+    return interleaved(F.split(mention, slot), fillings)
+
 
-    return interleaved(F.split(mention, slot), F.transform(slots, filled))
+def _transform_knowing(items: Column, change: Callable[[Column, Column, Column], Column], **known: Column) -> Column:
+    """Transform an array with some values at hand. In a one-element array they are worked out once, not per item."""
+    once = F.array(F.struct(*(value.alias(name) for name, value in known.items())))
+    return F.transform(once, lambda values: F.transform(items, lambda item, at: change(values, item, at)))[0]
 
 
 def interleaved(gaps: Column, fillings: Column) -> Column:

@@ -1,9 +1,9 @@
 """Replacing personal data with made-up values of the same kind. No step runs Python on the executors.
 
-Mentions are found by pattern and reduced to identities. Each distinct identity of the corpus draws a surrogate from a
-keyed hash, and draws again while its draw is a real identity or another's surrogate. The surrogate is then written
-back in the format of each mention. So what was the same stays the same, across documents too, what was different stays
-different, and without the key no guess at an original can be tested.
+Mentions are found by pattern, and people by a model (see `people`), and reduced to identities. Each distinct identity
+of the corpus draws a surrogate from a keyed hash, and draws again while its draw is a real identity or another's
+surrogate. The surrogate is then written back in the format of each mention. So what was the same stays the same, across
+documents too, what was different stays different, and without the key no guess at an original can be tested.
 """
 
 from __future__ import annotations
@@ -17,19 +17,21 @@ from pyspark.sql import functions as F
 
 from shiftdesk.llm.documents import document_key
 from shiftdesk.llm.entities import (
-    CAPITALISED,
+    EMAIL,
     GIVEN_NAME,
-    GIVEN_NAMES,
+    NAME,
+    SECRET,
     STRUCTURED,
-    SURNAME,
-    TITLES,
     WORD_CHARACTER,
     Kind,
     identity_of,
     in_format_of,
     interleaved,
+    is_mere_number,
     scrambled,
 )
+from shiftdesk.llm.name_lists import GIVEN_NAMES
+from shiftdesk.llm.people import FAMILY, SAMPLE_DOCUMENTS, NameModel, looked_up, made_up_name, ordinary_words
 from shiftdesk.operators.joins import join_lookup
 from shiftdesk.operators.relational import with_columns_once
 from shiftdesk.session import materialize
@@ -37,70 +39,80 @@ from shiftdesk.session import materialize
 # After this many draws that all collide, a format is taken to be used up, and each further draw is a character longer.
 DRAWS_IN_FORMAT = 8
 
-_MADE_UP = (*STRUCTURED, SURNAME)
+_MADE_UP = (*STRUCTURED, NAME)
 # The tests for ASCII letters change no result. They turn most places away before the costly Unicode classes do.
 _BEFORE, _AFTER = f"(?<![a-zA-Z])(?<!{WORD_CHARACTER})", f"(?!{WORD_CHARACTER})"
 # Most words fail here, and are then tried against no kind: a mention has a digit, an @ or a colon, or is long.
-_MAY_BE_STRUCTURED = r"(?![a-zA-Z]{0,19}+[ ,\n])(?=[\p{L}._%+(-]{0,128}+[\p{N}@:]|[\w-]{20})"
-_MAY_BE_PERSON = r"(?=\p{Lu})" + _BEFORE + r"(?=[\p{L}-]{1,40}+\.? \p{Lu})"
+_MAY_BE_STRUCTURED = r"(?![a-zA-Z]{0,19}+[ ,\n])(?=[\p{L}._%+(-]{0,128}+[\p{N}@:]|[\w.+/-]{20})"
 
 
-def replace_entities(documents: DataFrame, secret_key: str, given_names: Sequence[str] = GIVEN_NAMES) -> DataFrame:
+def replace_entities(
+    documents: DataFrame,
+    secret_key: str,
+    given_names: Sequence[str] = GIVEN_NAMES,
+    sample_documents: int = SAMPLE_DOCUMENTS,
+) -> DataFrame:
     """For each row `doc_id`, its `text` with surrogates, the number of mentions `n_replaced`, and their `kinds`.
 
     Mail, street, IP and MAC addresses, phone, card, account and national id numbers, access tokens and assigned secrets
     keep their separators, capitals and script, and have valid check digits. They are also found in scripts that set no
     spaces around them. An IPv6 address is known by its spelling, so a shortened one is not tied to its long form.
 
-    A person is one or two capitalised words after a title or a given name, and is then also replaced wherever one of
-    those names stands alone in that document. `given_names` are groups of names of one script and gender, each a text
-    of words; a given name becomes another of its group. A surrogate depends only on the key and the entity, unless it
-    collides with another entity of the corpus. The key shows in the query plan.
+    A person's names, once found, are also replaced wherever one stands alone in that document. The model that finds
+    them learns the corpus's ordinary words from at most `sample_documents` texts. `given_names` are groups of names of
+    one script and gender, each a text of words; such a name becomes another of its group, and any other a made-up name
+    of its script, role and gender. A surrogate depends only on the key and the entity, and for a name on its usual
+    role, unless it collides with another entity of the corpus. The key shows in the query plan.
 
     A null text stays null, and a text of any length is taken whole. Repeated rows and rows without an id are treated
     like any other. Other columns are left out, since they may hold personal data too. An empty table gives no rows.
     """
     renamed = _renaming(given_names, secret_key)
     texts = documents.select(document_key(), F.col("text").cast("string"))
-    mentions = materialize(_mentions(texts, list(renamed)))
-    surrogates = _surrogates(mentions.select("kind", "identity").distinct(), renamed, secret_key)
-    written = in_format_of(F.col("mention"), _slot(), F.col("surrogate")).alias("written")
+    model = NameModel.learn(renamed, ordinary_words(documents, sample_documents))
+    mentions = materialize(_mentions(texts, model, renamed))
+    entities = mentions.dropna(subset="kind").groupBy("kind", "identity").agg(F.mode("role", True).alias("role"))
+    mention = F.col("mention")
+    written = F.when(F.isnull("kind"), mention).otherwise(in_format_of(mention, _slot(), F.col("surrogate")))
     edits = (
-        join_lookup(mentions, surrogates, ["kind", "identity"])
+        join_lookup(mentions, _surrogates(entities, renamed, secret_key), ["kind", "identity"], "left")
         .groupBy("key")
         .agg(
             F.max("names").alias("names"),
-            F.sort_array(F.collect_set(F.struct("position", written)))["written"].alias("written"),
-            F.sort_array(F.collect_set("kind")).alias("kinds"),
+            F.sort_array(F.collect_set(F.struct("position", "kind", written.alias("written")))).alias("edits"),
         )
+        .select("key", "names", "edits.written", F.array_compact("edits.kind").alias("kinds"))
     )
     rewritten = interleaved(F.split("text", _mention_pattern(F.col("names"))), F.col("written"))
     return join_lookup(texts, edits, "key", "left").select(
         "key.doc_id",
         F.when(F.isnull("written"), F.col("text")).otherwise(rewritten).alias("text"),
-        F.coalesce(F.array_size("written"), F.lit(0)).alias("n_replaced"),
-        F.coalesce("kinds", F.array()).alias("kinds"),
+        F.coalesce(F.array_size("kinds"), F.lit(0)).alias("n_replaced"),
+        F.coalesce(F.sort_array(F.array_distinct("kinds")), F.array()).alias("kinds"),
     )
 
 
-def _mentions(texts: DataFrame, given_names: Sequence[str]) -> DataFrame:
-    """One row per mention, with its `position` among those of its text. The first also has the text's `names`."""
-    given, title = "|".join(rf"\Q{name}\E" for name in given_names) or "(?!)", "|".join(TITLES)
-    opening = rf"(?:(?:{title})\.?|{given}) (?:(?:{title})\.? |(?:{given}) |\p{{Lu}}\. ){{0,4}}"
-    person = f"{_MAY_BE_PERSON}{opening}{CAPITALISED}(?: (?!(?:{given}|{title})\\b){CAPITALISED})?{_AFTER}"
-    people = F.array_join(F.regexp_extract_all("text", F.lit(person), 0), " ")
-    names = F.array_except(F.regexp_extract_all(people, F.lit(CAPITALISED), 0), F.lit(TITLES))
+def _mentions(texts: DataFrame, model: NameModel, renamed: dict[str, str]) -> DataFrame:
+    """One row per mention, with its `position` among those of its text. The first also has the text's `names`.
+
+    A mention that turns out to be nothing personal has no `kind`, and only a name has a `role`.
+    """
+    named = with_columns_once(texts, people=model.people(F.col("text")))
     # In descending order a double name comes before its first half, and so is matched whole.
-    named = with_columns_once(texts, names=F.array_join(F.sort_array(names, asc=False), "|"))
+    named = with_columns_once(named, names=F.array_join(F.sort_array(F.array_distinct("people.name"), asc=False), "|"))
     found = F.regexp_extract_all("text", _mention_pattern(F.col("names")), 0)
     mention = F.col("mention")
-    is_given = F.lower(mention).isin([name.lower() for name in given_names])
-    kinds = (F.when(mention.rlike(rf"\A(?:{kind.pattern})\z"), kind.name) for kind in _MADE_UP)
+    given = F.when(looked_up(renamed, F.lower(mention), "string").isNotNull(), GIVEN_NAME.name)
+    kinds = (F.when(mention.rlike(rf"\A(?:{kind.pattern})\z"), kind.name) for kind in STRUCTURED if not kind.context)
+    is_name = F.exists("people.name", lambda name: mention.isin(name, F.upper(name)))
+    kind = F.coalesce(given, F.when(is_name, NAME.name), *kinds, F.lit(SECRET.name))
+    role = F.array_max(F.filter("people", lambda person: person["name"] == mention)["role"])
     return (
-        named.select("key", "names", F.posexplode(found).alias("position", "mention"))
+        named.select("key", "names", "people", F.posexplode(found).alias("position", "mention"))
+        .transform(with_columns_once, kind=F.when(~is_mere_number(mention), kind), role=role)
         .withColumn("names", F.when(F.col("position") == 0, F.col("names")))
-        .withColumn("kind", F.coalesce(F.when(is_given, GIVEN_NAME.name), *kinds, F.lit(SURNAME.name)))
         .withColumn("identity", identity_of(mention, _slot()))
+        .drop("people")
     )
 
 
@@ -113,11 +125,10 @@ def _mention_pattern(names: Column) -> Column:
 def _surrogates(entities: DataFrame, renamed: dict[str, str], secret_key: str) -> DataFrame:
     """Give each entity a `surrogate` that no other has. Only a given name's may be a real identity."""
     entities, is_given = materialize(entities), F.col("kind") == GIVEN_NAME.name
-    names = (F.lit(name.lower()) for pair in renamed.items() for name in pair)
-    new_name = F.create_map(*names).cast("map<string, string>")[F.col("identity")]
-    settled, pending = entities.where(is_given).withColumn("surrogate", new_name), entities.where(~is_given)
+    settled = entities.where(is_given).withColumn("surrogate", looked_up(renamed, F.col("identity"), "string"))
+    settled, pending = settled.drop("role"), entities.where(~is_given)
     for draw in count():
-        drawn = pending.withColumn("surrogate", _draw(secret_key, draw))
+        drawn = pending.withColumn("surrogate", _draw(secret_key, draw, renamed))
         taken = settled.select("surrogate").union(entities.select("identity"))
         # A value that is taken has a claim without a claimant, which sorts first.
         claims = drawn.unionByName(taken, allowMissingColumns=True).groupBy("surrogate")
@@ -129,23 +140,33 @@ def _surrogates(entities: DataFrame, renamed: dict[str, str], secret_key: str) -
             return settled
 
 
-def _draw(secret_key: str, draw: int) -> Column:
-    message = F.concat_ws("\0", F.lit(secret_key), "kind", "identity", F.lit(str(draw)))
-    seed = F.sha2(F.concat(F.lit(secret_key), F.sha2(message, 256)), 256)
-    frame = _by_kind(lambda kind: F.lit(rf"\A{kind.frame}\z"))
+def _draw(secret_key: str, draw: int, renamed: dict[str, str]) -> Column:
+    def seed_of(kind: Column, identity: Column, number: int) -> Column:
+        message = F.concat_ws("\0", F.lit(secret_key), kind, identity, F.lit(str(number)))
+        return F.sha2(F.concat(F.lit(secret_key), F.sha2(message, 256)), 256)
+
+    kind, frame = F.col("kind"), _by_kind(lambda kind: F.lit(rf"\A{kind.frame}\z"))
+    seed = seed_of(kind, F.col("identity"), draw)
     head, body, tail = (F.regexp_extract_all("identity", frame, group)[0] for group in (1, 2, 3))
     filler = F.coalesce(F.regexp_substr(body, F.lit(r"[\p{L}\p{N}]")), F.lit("0"))
     added = F.repeat(filler, max(0, draw + 1 - DRAWS_IN_FORMAT))
     # Passing the value through a one-element array has it worked out once, not once per kind.
     value = F.array(F.concat(head, scrambled(F.concat(body, added), seed), tail))
-    return F.transform(value, lambda made_up: _by_kind(lambda kind: kind.finish(made_up)))[0]
+    value = F.transform(value, lambda made_up: _by_kind(lambda kind: kind.finish(made_up)))[0]
+    name = made_up_name(F.col("identity"), F.coalesce("role", F.lit(FAMILY)), tail, seed, 1 + draw // 2)
+
+    # An address like anna.whitlock@ is made of the surrogates that those two names get.
+    given, mark, family = (F.regexp_extract("identity", r"\A(\p{L}+)([._-])(\p{L}+)@", group) for group in (1, 2, 3))
+    new_family = made_up_name(family, F.lit(FAMILY), F.lit(""), seed_of(F.lit(NAME.name), family, 0), 1)
+    address = F.concat(looked_up(renamed, given, "string"), mark, new_family, F.regexp_substr(value, F.lit("@.*")))
+    return F.coalesce(F.when(kind == NAME.name, name).when(kind == EMAIL.name, address), value)
 
 
 def _renaming(groups: Sequence[str], secret_key: str) -> dict[str, str]:
     """Each given name's successor in a keyed order of its group, which is never itself nor another name's."""
-    renamed: dict[str, str] = {}
+    renamed, key = {}, secret_key.encode()
     for group in groups:
-        names = sorted(set(group.split()), key=lambda name: hmac.digest(secret_key.encode(), name.encode(), "sha256"))
+        names = sorted(set(group.lower().split()), key=lambda name: hmac.digest(key, name.encode(), "sha256"))
         if len(names) < 2 or renamed.keys() & names:
             raise ValueError("Each group needs at least two given names, and no name may be in two groups.")
         renamed |= zip(names, names[1:] + names[:1])
