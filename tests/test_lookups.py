@@ -34,9 +34,10 @@ def desks(spark):
         )
         warehouse = Warehouse.scratch(spark)
         with warehouse.update() as draft:
-            for table in (TICKET_ARCHIVE, NEW_TICKETS, LAST_FETCHED, TRIAGE_LOG):
+            for table in (TICKET_ARCHIVE, LAST_FETCHED, TRIAGE_LOG):
                 draft.append(table, history.to(frame(table.schema).schema))
-            draft.append(TICKET_ORIGINS, history.where("message_id % 2 = 0").to(frame(TICKET_ORIGINS.schema).schema))
+            for parity, table in enumerate((TICKET_ORIGINS, NEW_TICKETS)):
+                draft.append(table, history.where(F.col("message_id") % 2 == parity).to(frame(table.schema).schema))
             draft.amend(TICKET_ARCHIVE, history.where("message_id % 10 = 4").to(frame("ticket_archive").schema))
         return warehouse
 

@@ -57,14 +57,14 @@ def test_a_reply_is_cut_at_the_earlier_of_two_sign_offs():
     assert rows_of(reply_comments(replies), "comment_text") == [("Customer writes: #Sa BEST REGARDS b ",)]
 
 
-def test_a_rerun_adds_nothing_and_a_later_run_finds_the_new_ticket(warehouse):
+def test_a_rerun_adds_nothing_and_a_later_run_finds_the_new_ticket(warehouse, tmp_path):
     source = Tables(messages=[mail(10), mail(9)], desk_rules=RULES, ticket_archive=[archived("BI-1")])
     tables = (jobs.TRIAGE_LOG, jobs.NEW_TICKETS, jobs.REPLY_COMMENTS, TICKET_ARCHIVE, OUTBOX)
     jobs.triage_mail(source, warehouse)
     first = [rows_of(warehouse.read(table)) for table in tables]
-    files = set(warehouse.root.walk())
+    files = set(tmp_path.rglob("*.*"))
     jobs.triage_mail(source, warehouse)
-    assert [rows_of(warehouse.read(table)) for table in tables] == first and set(warehouse.root.walk()) == files
+    assert [rows_of(warehouse.read(table)) for table in tables] == first and set(tmp_path.rglob("*.*")) == files
     comments = lookup(warehouse.read(TICKET_ARCHIVE), "ticket_id", "comments")
     assert comments == {"BI-1": "", "BI-MAIL-9": None, "BI-MAIL-10": None}
 
