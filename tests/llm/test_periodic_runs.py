@@ -64,7 +64,8 @@ def test_runs_inside_runs_equal_brute_force(min_repeats, min_length):
 
 
 def test_a_run_needs_its_repeats_and_its_words_and_keeps_its_first_period():
-    rows = [(1, "ha " * 5), (2, "so\tha\n" + "ha " * 5), (3, "a b a b a b a"), (4, "a b a b a b a b a c"), (5, "ha " * 5)]
+    rows = [(1, "ha " * 5), (2, "so\tha\n" + "ha " * 5), (3, "a b a b a b a"), (4, "a b a b a b a b a c")]
+    rows.append((5, "ha " * 5))
     assert rows_of(collapse_runs(documents(rows)), "doc_id", "runs", "text") == [
         (1, [], "ha ha ha ha ha"),
         (2, [(1, 6, 1)], "so ha"),
