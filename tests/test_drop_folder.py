@@ -100,7 +100,8 @@ def test_only_a_few_ranges_of_a_large_workbook_are_fetched(drop, monkeypatch, ki
             yield lambda length, offset: fetched.append(length) or read_at(length, offset), size
 
     monkeypatch.setattr(kind, "_ranges", counted)
-    assert {name: size for name, size, _ in store.entries(b"")} == {b"a:b": (drop / "a:b").stat().st_size, b"below": None}
+    sizes = {name: size for name, size, _ in store.entries(b"")}
+    assert sizes == {b"a:b": (drop / "a:b").stat().st_size, b"below": None}
     with store.open(b"a:b") as file:
         assert [list(rows)[1] for _, rows in sheets_of(file, ["staff"])] == [(2, line("A"))]
     assert 0 < sum(fetched) < 1 << 20
@@ -196,8 +197,8 @@ def test_the_ledger_of_the_mailed_files_equals_loading_them_one_by_one(spark, da
     layouts = connection.sql(statement("sheet_layouts")).filter("layout <> 'rejected'")
     accepted = Counter(name for (name,) in layouts.select("file_path").fetchall())
     judged = connection.sql(statement("judged_sheet_rows")).filter("verdict = 'ok'")
-    in_turn = defaultdict(list)
-    for name, sheet_name, layout, keys, date in judged.select("file_path, sheet_name, layout, scope_keys, date").fetchall():
+    in_turn, judged = defaultdict(list), judged.select("file_path, sheet_name, layout, scope_keys, date")
+    for name, sheet_name, layout, keys, date in judged.fetchall():
         in_turn[name, sheet_name].append(([layout, *keys], date, name))
     counts = one_by_one.ledger(rows for _, rows in sorted(in_turn.items()))
 
