@@ -35,7 +35,7 @@ class Work:
 @contextmanager
 def recorded_work():
     spark, work = SparkSession.active(), Work()
-    [path] = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
+    [path] = Path(spark.sparkContext.getConf().get("spark.eventLog.dir")).glob("local-*")
     listeners = spark.sparkContext._jsc.sc().listenerBus()
     listeners.waitUntilEmpty()
     start = path.stat().st_size
