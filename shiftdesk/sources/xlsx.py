@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Collection, Iterator
+import zlib
+from bisect import bisect_right
+from collections.abc import Collection, Iterable, Iterator
+from functools import lru_cache
 from typing import BinaryIO
-from xml.etree.ElementTree import Element, iterparse
+from xml.etree.ElementTree import Element, TreeBuilder, XMLParser
 from zipfile import ZipFile
 
 NumberedRow = tuple[int, list[str | None]]
@@ -13,20 +16,56 @@ NumberedRow = tuple[int, list[str | None]]
 # The size of a worksheet's grid, which the file format fixes.
 MAX_ROWS = 1_048_576
 MAX_COLUMNS = 16_384
+# What has to be in memory at once: the XML of one row or text, and the shared texts after packing. A file that needs
+# more is refused, since it would otherwise bring down its task, and all other files with it.
+ELEMENT_BYTES = 32 << 20
+PACKED_TEXT_BYTES = 512 << 20
+
+_CHUNK_BYTES = 64 << 10
+_BLOCK_CHARACTERS = 8 << 10
+_OPEN_BLOCKS = 512
+
+
+class SharedTexts:
+    """The texts that cells refer to by number, packed in small blocks of which only those last used are unpacked."""
+
+    def __init__(self, texts: Iterable[str] = (), packed_bytes: int = PACKED_TEXT_BYTES):
+        self._blocks: list[bytes] = []
+        self._starts = [0]
+        # XML cannot hold a NUL, so that can part the texts.
+        self._unpack = lru_cache(_OPEN_BLOCKS)(lambda block: zlib.decompress(block).decode().split("\0"))
+        self._oversized: set[int] = set()
+        room = packed_bytes
+        for block in _blocks(texts):
+            joined = "\0".join(block)
+            if len(joined) > _BLOCK_CHARACTERS:
+                self._oversized.add(len(self._blocks))
+            self._blocks.append(zlib.compress(joined.encode(), 1))
+            self._starts.append(self._starts[-1] + len(block))
+            if (room := room - len(self._blocks[-1])) < 0:
+                raise ValueError(f"the shared texts take over {packed_bytes} bytes even when packed")
+
+    def __getitem__(self, number: int) -> str:
+        if not 0 <= number < self._starts[-1]:
+            raise IndexError(f"there is no shared text {number}")
+        block = bisect_right(self._starts, number) - 1
+        if block in self._oversized:
+            return zlib.decompress(self._blocks[block]).decode()
+        return self._unpack(self._blocks[block])[number - self._starts[block]]
 
 
 def sheets_of(file: BinaryIO, names: Collection[str]) -> Iterator[tuple[str, Iterator[NumberedRow]]]:
     """Those named sheets that a workbook has, each with its non-empty rows. Raises where the file is damaged.
 
     Only the archive's directory and the parts that these sheets need are read, and only the shared texts are kept in
-    memory. Pictures and other sheets cost nothing, however large they are.
+    memory, packed. Pictures and other sheets cost nothing, however large they are.
     """
     with ZipFile(file) as archive:
-        parts, shared = {}, []
+        parts, shared = {}, SharedTexts()
         for link in _elements(archive, "xl/_rels/workbook.xml.rels", "Relationship"):
             part = parts[link.get("Id")] = posixpath.normpath(posixpath.join("/xl", link.get("Target"))).lstrip("/")
             if link.get("Type", "").endswith("/sharedStrings") and part in archive.namelist():
-                shared = [_rich_text(item) for item in _elements(archive, part, "si")]
+                shared = SharedTexts(map(_rich_text, _elements(archive, part, "si")))
         sheets = {}
         for sheet in _elements(archive, "xl/workbook.xml", "sheet"):
             if sheet.get("name") in names:
@@ -35,16 +74,45 @@ def sheets_of(file: BinaryIO, names: Collection[str]) -> Iterator[tuple[str, Ite
         yield from sheets.items()
 
 
-def _elements(archive: ZipFile, part: str, tag: str) -> Iterator[Element]:
-    """The elements with a tag, in any namespace. Each is freed after use."""
-    with archive.open(part) as stream:
-        for _, element in iterparse(stream):
-            if element.tag.rpartition("}")[2] == tag:
-                yield element
-                element.clear()
+def _blocks(texts: Iterable[str]) -> Iterator[list[str]]:
+    """Consecutive texts that fill a block. One that is longer than a block stands alone."""
+    block, size = [], 0
+    for text in texts:
+        if block and size + len(text) > _BLOCK_CHARACTERS:
+            yield block
+            block, size = [], 0
+        block.append(text)
+        size += len(text) + 1
+    if block:
+        yield block
+
 
+def _elements(archive: ZipFile, part: str, tag: str) -> Iterator[Element]:
+    """The elements with a tag, in any namespace.
 
-def _rows(archive: ZipFile, part: str, shared: list[str]) -> Iterator[NumberedRow]:
+    Only the last child at each depth can still be growing. So after each chunk all the others are cut off the tree,
+    and what was not asked for, such as a million links or merged ranges, is freed as well.
+    """
+    builder, wanted = TreeBuilder(), f".//{{*}}{tag}"
+    top, parser = builder.start("part", {}), XMLParser(target=builder)
+    growing_for = 0
+    with archive.open(part) as stream:
+        while chunk := stream.read(_CHUNK_BYTES):
+            parser.feed(chunk)
+            finished, last = Element("finished"), top
+            while len(last) and last.tag.rpartition("}")[2] != tag:
+                finished.extend(last[:-1])
+                del last[:-1]
+                last = last[0]
+            yield from finished.iterfind(wanted)
+            growing_for = 0 if len(finished) else growing_for + len(chunk)
+            if growing_for > ELEMENT_BYTES:
+                raise ValueError(f"one element of {part} takes over {ELEMENT_BYTES} bytes")
+    parser.close()
+    yield from top.iterfind(wanted)
+
+
+def _rows(archive: ZipFile, part: str, shared: SharedTexts) -> Iterator[NumberedRow]:
     """A row or cell without an address of its own follows the one before it."""
     row_no = 0
     for row in _elements(archive, part, "row"):
@@ -67,7 +135,7 @@ def _column_number(address: str) -> int:
     return number
 
 
-def _value(cell: Element, shared: list[str]) -> str | None:
+def _value(cell: Element, shared: SharedTexts) -> str | None:
     if (inline := cell.find("{*}is")) is not None:
         return _rich_text(inline)
     stored = cell.findtext("{*}v")
