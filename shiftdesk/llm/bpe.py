@@ -1,7 +1,8 @@
 """Byte-level BPE encoding and decoding with a given vocabulary of ranks.
 
 Texts are cut into pieces by `pretokenize`. Each distinct piece of a batch is looked up in a cache, and the pieces that
-are new are merged side by side, the pair of lowest rank first. Nothing is shuffled.
+are new are merged side by side, the pair of lowest rank first. A long piece is merged a section at a time. Nothing is
+shuffled.
 """
 
 from __future__ import annotations
@@ -9,7 +10,9 @@ from __future__ import annotations
 import base64
 import hashlib
 import heapq
+from array import array
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import lru_cache
 from itertools import repeat
 from pathlib import Path
 
@@ -28,6 +31,10 @@ from shiftdesk.llm.texts import PORTION_BYTES, Texts
 CACHED_PIECES = 200_000
 # Longer pieces are not cached, and are merged one at a time with a heap.
 SHORT_PIECE_BYTES = 48
+# The heap takes about 200 bytes for each byte, and so is given only this much more of a piece at a time.
+SECTION_BYTES = 1 << 10
+# A piece that repeats itself, such as a ruled line, brings the same few sections again and again.
+CACHED_SECTIONS = 256
 
 _TOKENS = "ids array<int>, offsets array<int>"
 _NO_MERGE = np.iinfo(np.int32).max
@@ -98,7 +105,7 @@ class Tokenizer:
         encoded[new & short] = self._merge_side_by_side(Texts.of(pieces.filter(new & short)))
         self._cache.update(zip(keys[new & short], encoded[new & short]))
         for index in np.flatnonzero(new & ~short):
-            encoded[index] = self._merge_with_heap(keys[index])
+            encoded[index] = self._merge_in_sections(keys[index])
         return pa.array(encoded, pa.large_binary())
 
     def _merge_side_by_side(self, pieces: Texts) -> np.ndarray:
@@ -126,8 +133,27 @@ class Tokenizer:
             ids[np.arange(len(ids)), place] = rank[going]
         return encoded
 
-    def _merge_with_heap(self, piece: bytes) -> bytes:
-        """Merge one piece of any length in n log n steps. A part is known by the byte at which it starts."""
+    def _merge_in_sections(self, piece: bytes) -> bytes:
+        """Merge a piece of any length from left to right, with the same result as merging all of it at once.
+
+        Each section is merged together with the last few tokens before it. If the first of those comes out again, no
+        merge crosses either of its ends in the whole piece so far, and all before it stands. If not, twice as many
+        tokens are taken back.
+        """
+        ids, merge = array("i"), lru_cache(CACHED_SECTIONS)(self._merge_with_heap)
+        for start in range(0, len(piece), SECTION_BYTES):
+            taken_back = 4
+            while True:
+                kept = max(0, len(ids) - taken_back)
+                tail = merge(piece[start - self._token_sizes[ids[kept:]].sum() : start + SECTION_BYTES])
+                if not kept or tail[0] == ids[kept]:
+                    break
+                taken_back *= 2
+            ids[kept:] = tail
+        return np.asarray(ids, "<i4").tobytes()
+
+    def _merge_with_heap(self, piece: bytes) -> array:
+        """The ids of some bytes, merged in n log n steps. A part is known by the byte at which it starts."""
         end_of, before = list(range(1, len(piece) + 1)), list(range(-1, len(piece)))
         queue: list[tuple[int, int, int]] = []
 
@@ -146,7 +172,8 @@ class Tokenizer:
                 end_of[start], end_of[second], before[end] = end, 0, start
                 offer(before[start])
                 offer(start)
-        return b"".join(self._whole_tokens[piece[start:end]] for start, end in enumerate(end_of) if end)
+        tokens = (self._whole_tokens[piece[start:end]] for start, end in enumerate(end_of) if end)
+        return array("i", (int.from_bytes(token, "little") for token in tokens))
 
 
 def encode(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import struct
+import tracemalloc
 from itertools import product
 
 import pyarrow as pa
@@ -55,6 +56,37 @@ def test_all_assigned_planes_and_long_pieces_encode_as_in_the_library(tokenizer,
     assert tokenizer.encode(Texts.of(pa.array(texts))).to_pylist() == [library.encode_ordinary(text) for text in texts]
 
 
+@pytest.mark.parametrize("section_bytes", [1, 7, 64])
+def test_sections_of_any_size_leave_no_seam(tokenizer, library, monkeypatch, section_bytes):
+    monkeypatch.setattr(bpe, "SECTION_BYTES", section_bytes)
+    texts = ["a" * 501, " " * 300, "." * 777, "ha" * 200 + "h", "字ごё" * 90, prose(2, 300).replace(" ", "")]
+    assert tokenizer.encode(Texts.of(pa.array(texts))).to_pylist() == [library.encode_ordinary(text) for text in texts]
+
+
+@pytest.mark.parametrize("length", [200, 201])
+def test_a_last_byte_may_change_every_token_before_it(monkeypatch, length):
+    # In this made-up vocabulary later pairs merge first, so the whole piece is paired off from its end.
+    monkeypatch.setattr(bpe, "SECTION_BYTES", 10)
+    letters = [chr(0x100 + number).encode() for number in range(length)]
+    pairs = [first + second for first, second in zip(letters, letters[1:])]
+    tokens = [*(bytes([byte]) for byte in range(256)), *letters, *reversed(pairs)]
+    ranks, text = {token: rank for rank, token in enumerate(tokens)}, b"".join(letters).decode()
+    library = tiktoken.Encoding("pairs", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    assert bpe.Tokenizer(ranks).encode(Texts.of(pa.array([text]))).to_pylist() == [library.encode_ordinary(text)]
+
+
+def test_an_unbroken_piece_of_ten_megabytes_takes_little_memory(tokenizer):
+    texts = Texts.of(pa.array(["unbroken" * (10 << 17)]))
+    tracemalloc.start()
+    try:
+        ids = tokenizer.encode(texts)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 30 * len(texts.data)
+    assert tokenizer.decode(ids).data.tobytes() == texts.data.tobytes()
+
+
 def test_odd_rows_make_the_round_trip(tokenizer):
     rows = [(1, None), (2, ""), (3, "twice"), (3, "twice"), (None, "no id"), (4, prose(1, 300_000))]
     decoded = bpe.decode(bpe.encode(documents(rows), tokenizer), tokenizer)
