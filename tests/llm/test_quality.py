@@ -1,14 +1,20 @@
 """The quality classifier."""
 
+import random
+import re
 import zlib
+from collections import Counter
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from shiftdesk.llm import queries
-from shiftdesk.llm.quality import FeatureSets, dual_coordinate_descent, train_quality_model
-from tests.llm.corpora import documents, prose
+from shiftdesk.llm import quality, queries
+from shiftdesk.llm.quality import FeatureSets, dual_coordinate_descent, fit_support_vectors, train_quality_model
+from shiftdesk.llm.texts import Texts
+from tests.llm.corpora import documents, prose, words_of
 from tests.support.frames import frame, lookup, rows_of
 
 LABELS = "doc_id long, quality int"
@@ -24,6 +30,63 @@ def scores(model, texts):
     return [score for _, score in rows_of(scored)]
 
 
+def mixed_texts(seed, count):
+    """Made-up texts and their labels. The good ones lean to the first words; no two n-grams share a hash."""
+    chance, words = random.Random(seed), "the report Shows a café rise, 2024 BUY now!! $$$ click x9".split()
+    good = np.arange(count) % 2 == 1
+    leanings = ([3] * 6 + [1] * 6 if label else [1] * 6 + [3] * 6 for label in good)
+    return [" ".join(chance.choices(words, leaning, k=chance.randint(1, 12))) for leaning in leanings], good
+
+
+def plain_grams(text):
+    words = [word.encode() for word in words_of(text)]
+    shapes = [word[:1] + (word[:1] + word)[-2:] for word in words]
+    for kind, stand_in in ((rb"[a-z]", b"a"), (rb"[A-Z]", b"A"), (rb"[0-9]", b"0"), (rb"[\x80-\xff]", b"\x80")):
+        shapes = [re.sub(kind, stand_in, shape) for shape in shapes]
+    shapes = [(shape, word == before) for shape, word, before in zip(shapes, words, [None, *words])]
+    sized = [(words, 1), (words, 2), (shapes, 1), (shapes, 2), (shapes, 3)]
+    return {tuple(symbols[at : at + width]) for symbols, width in sized for at in range(len(symbols) - width + 1)}
+
+
+def plain_margins(texts, good, judged):
+    """The same machine on unhashed n-grams and dense matrices, with its dual solved by projected gradient steps."""
+    grams = [gram for gram, count in Counter(g for text in texts for g in plain_grams(text)).items() if count >= 3]
+    present = np.array([[gram in found for gram in grams] for found in map(plain_grams, [*texts, *judged])], float)
+    in_good, in_bad = (present[: len(texts)][rows].sum(axis=0) + 1 for rows in (good, ~good))
+    scaled = present * np.log((in_good / in_good.sum()) / (in_bad / in_bad.sum()))
+    scaled /= np.maximum(np.linalg.norm(scaled, axis=1, keepdims=True), 1e-6)
+    vectors = np.column_stack([scaled, np.ones(len(scaled))])
+    signed = vectors[: len(texts)] * np.where(good, 1, -1)[:, None]
+    kernel, multipliers = signed @ signed.T, np.zeros(len(texts))
+    step = 1 / np.linalg.norm(kernel, 2)
+    for _ in range(5000):
+        multipliers = np.clip(multipliers - step * (kernel @ multipliers - 1), 0, 1)
+    return vectors[len(texts) :] @ (multipliers @ signed)
+
+
+def test_hashed_features_are_shared_as_the_n_grams_are():
+    texts = [*mixed_texts(1, 40)[0], "", None, " a\ta\na "]
+    found = FeatureSets.of(Texts.of(pa.array(texts)))
+    hashed = [set(features) for features in np.split(found.features, np.cumsum(found.counts)[:-1])]
+    plain = [plain_grams(text) for text in texts]
+    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
+
+
+def test_margins_and_scores_equal_a_plain_version_once_the_descent_has_converged(monkeypatch):
+    to_the_end = partial(dual_coordinate_descent, tolerance=1e-5, epochs=5000)
+    monkeypatch.setattr(quality, "dual_coordinate_descent", to_the_end)
+    (texts, good), judged = mixed_texts(1, 150), [*mixed_texts(2, 60)[0], "", "Unseen."]
+    expected = plain_margins(texts, good, judged)
+    learned, unseen = (FeatureSets.of(Texts.of(pa.array(some))) for some in (texts, judged))
+    assert fit_support_vectors(learned, good, 1.0).margins(unseen) == pytest.approx(expected, abs=0.005)
+
+    labels = frame(LABELS, list(enumerate(good.astype(int).tolist())))
+    chances = np.array(scores(train_quality_model(documents(enumerate(texts)), labels), judged))
+    log_odds = np.log(chances / (1 - chances))
+    slope, shift = np.polyfit(expected, log_odds, 1)
+    assert slope > 0 and (log_odds - shift) / slope == pytest.approx(expected, abs=0.005)
+
+
 def test_coordinate_descent_reaches_the_least_hinge_loss():
     chance = np.random.default_rng(1)
     points = chance.normal(size=(80, 3)).astype(np.float32)
