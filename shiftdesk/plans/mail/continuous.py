@@ -1,8 +1,10 @@
 """The continuous desk: any number of cycles of mail and snapshots, recorded as if each had been handled in turn.
 
-In each cycle, mail is first sorted by the archive as the cycle before left it. Then that cycle's snapshots are applied
-in the order in which they were fetched. A snapshot of a ticket made from mail waits for the cycle of that mail, and the
-first one gives the mail's ticket the tracker's id.
+In each cycle, mail is first sorted by the archive as the cycle before left it, and its new tickets are archived. Then
+that cycle's snapshots are applied in the order in which they were fetched. One that finds no open ticket is dropped.
+
+A new ticket goes by the tracker's id from the start if the tracker's export already has it. Otherwise it goes by its
+mail's number until the batch that brings its first snapshot.
 
 A batch looks up only the tickets that it names, by subject or by id, so its cost does not grow with the archive.
 """
@@ -16,30 +18,22 @@ from shiftdesk.functions.clock import period_number, period_start
 from shiftdesk.operators.joins import join_lookup
 from shiftdesk.operators.ordered import in_time_order, with_neighbour
 from shiftdesk.operators.pruning import Keys
-from shiftdesk.operators.relational import earliest_per_key, with_keys, within_range_of, without_keys
+from shiftdesk.operators.relational import with_keys, without_keys
 from shiftdesk.plans.mail.cycles import catch_replies, mail_group
-from shiftdesk.plans.mail.jobs import NEW_TICKETS, TRIAGE_LOG, record_triage, unseen_mail
+from shiftdesk.plans.mail.jobs import NEW_TICKETS, record_triage, unseen_mail
+from shiftdesk.plans.mail.links import first_tickets, tracker_tickets, under_tracker_ids
 from shiftdesk.plans.mail.screening import inbox
 from shiftdesk.plans.mail.triage import NEW_TICKET, new_tickets, reply_key, ticket_id_for, triage
 from shiftdesk.plans.tickets.archive import TICKET_ARCHIVE, first_archive_rows, open_tickets
 from shiftdesk.plans.tickets.jobs import LAST_FETCHED, record_changes, record_fetches
-from shiftdesk.plans.tickets.snapshots import SNAPSHOT_ORDER
+from shiftdesk.plans.tickets.snapshots import fetch_order
 from shiftdesk.plans.tickets.sync import successive_changes
 from shiftdesk.session import materialize
 from shiftdesk.settings import DESK, Desk
-from shiftdesk.sinks.table import Table
 from shiftdesk.sinks.warehouse import Draft
-from shiftdesk.sources.schemas import SCHEMAS
-
-# For each tracker ticket, the first snapshot that said which mail it was made from.
-TICKET_ORIGINS = Table(
-    "ticket_origins",
-    "ticket_id string, message_id bigint, fetched_at timestamp_ntz, snapshot_id bigint",
-    lookups=("message_id", "ticket_id"),
-)
-EARLY_SNAPSHOTS = Table("early_snapshots", SCHEMAS["mail_issues"])
 
-_PERIOD = ["summary", "since", "until", "ticket_id", "opened_by", "group"]
+_ORIGIN = ["ticket_id", "message_id", "snapshot_id"]
+_PERIOD = ["summary", "since", "until", "ticket_id", "group"]
 
 
 def record_mail_cycles(draft: Draft, messages: DataFrame, rules: DataFrame, cycle_s: int, desk: Desk = DESK) -> None:
@@ -51,45 +45,42 @@ def record_mail_cycles(draft: Draft, messages: DataFrame, rules: DataFrame, cycl
 
 
 def record_desk_cycles(
-    draft: Draft, messages: DataFrame, snapshots: DataFrame, rules: DataFrame, cycle_s: int, desk: Desk = DESK
+    draft: Draft,
+    messages: DataFrame,
+    snapshots: DataFrame,
+    rules: DataFrame,
+    cycle_s: int,
+    desk: Desk = DESK,
+    export: DataFrame | None = None,
 ) -> None:
     """Add to a draft the triage of unseen mail and the changes among new snapshots, each as the other affects it.
 
     Every accepted mail is first taken to open its ticket, and that ticket's changes are worked out with all others.
     They give the periods in which each ticket takes replies, and those decide which of the tickets are really opened.
+
+    The `snapshots` may be those of several tables `together`. The `export` holds any further snapshots of tickets made
+    from mail, earlier or later ones. It only tells which mail has which id.
     """
-    mail = unseen_mail(draft, messages, desk)
-    snapshots = materialize(snapshots.unionByName(draft.read(EARLY_SNAPSHOTS).limit(0), allowMissingColumns=True))
-    known_claims = materialize(draft.lookup(TICKET_ORIGINS, Keys(snapshots, "ticket_id")))
-    answerable = open_tickets(draft.lookup(TICKET_ARCHIVE, _subjects(messages, desk)), desk.closed_to_replies)
-    named = materialize(_tickets_by_id(draft, snapshots, known_claims, desk).union(answerable).distinct())
-    archive = materialize(_with_openers(named, draft.lookup(NEW_TICKETS, Keys(named, "ticket_id"))))
-    claims = _record_origins(draft, snapshots, known_claims, archive)
-    openers = inbox(messages, desk).select("message_id").union(archive.select("opened_by"))
-    origins = materialize(draft.lookup(TICKET_ORIGINS, Keys(openers, "message_id")))
-    archive = _with_tracker_ids(archive, origins)
-    triaged = _triaged(mail, rules, without_keys(archive, snapshots, ["ticket_id"]), cycle_s, desk)
-
-    candidates = _with_tracker_ids(_candidates(triaged, desk), origins)
-    changing = with_keys(archive, snapshots, ["ticket_id"])
-    tickets = materialize(changing.unionByName(candidates, allowMissingColumns=True))
-    waiting = within_range_of(draft.read(EARLY_SNAPSHOTS), triaged, ["message_id"])
-    due = _followed(snapshots.unionByName(with_keys(waiting, tickets.dropna(subset="group"), ["ticket_id"])), tickets)
-    last_fetched = draft.lookup(LAST_FETCHED, Keys(due, "ticket_id"))
-    changes = successive_changes(tickets, due, last_fetched, desk, SNAPSHOT_ORDER)
-    changes = join_lookup(changes, tickets.select("ticket_id", "own_id", "opened_by", "group").distinct(), "ticket_id")
-    cycle = F.greatest(period_number(F.col("fetched_at"), cycle_s), "group.cycle")
-    changes = materialize(changes.withColumns(_cycle_columns(cycle, cycle_s)))
+    no_mail = {} if "message_id" in snapshots.columns else {"message_id": F.lit(None).cast("long")}
+    snapshots = materialize(snapshots.withColumns(no_mail))
+    tracker_ids = _tracker_ids(draft, inbox(messages, desk), snapshots, export, desk)
+    _link_pending(draft, tracker_ids)
+
+    named = Keys(snapshots, "ticket_id")
+    steady = without_keys(draft.lookup(TICKET_ARCHIVE, _subjects(messages, desk)), snapshots, ["ticket_id"])
+    triaged = _triaged(unseen_mail(draft, messages, desk), rules, steady, cycle_s, desk)
+    candidates = under_tracker_ids(_candidates(triaged, desk), tracker_ids)
+    tickets = materialize(draft.lookup(TICKET_ARCHIVE, named).unionByName(candidates, allowMissingColumns=True))
+    due, last_fetched = _followed(snapshots, tickets), draft.lookup(LAST_FETCHED, named)
+    changes = successive_changes(tickets, due, last_fetched, desk, fetch_order(due))
+    changes = join_lookup(changes, tickets.select("ticket_id", "opened_by", "group").distinct(), "ticket_id")
+    changes = materialize(changes.withColumns(_cycle_columns("fetched_at", cycle_s)))
     triaged = materialize(catch_replies(triaged, materialize(_periods(tickets, changes, desk))))
 
-    record_triage(draft, triaged, desk)
+    record_triage(draft, triaged, desk, tracker_ids)
     not_opened = triaged.where(F.col("outcome") != NEW_TICKET).select(F.col("message_id").alias("opened_by"))
-    changes = materialize(without_keys(changes, not_opened, ["opened_by"]))
-    renamed = changes.where("own_id <> ticket_id").select(F.col("own_id").alias("ticket_id")).distinct()
-    record_changes(draft, changes, desk, renamed)
+    record_changes(draft, materialize(without_keys(changes, not_opened, ["opened_by"])), desk)
     record_fetches(draft, last_fetched, due, without_keys(tickets, not_opened, ["opened_by"]), desk)
-    claimed = join_lookup(snapshots.drop("message_id"), claims.select("ticket_id", "message_id"), "ticket_id")
-    draft.append(EARLY_SNAPSHOTS, draft.unseen(TRIAGE_LOG, claimed, ["message_id"]))
 
 
 def _subjects(messages: DataFrame, desk: Desk) -> Keys:
@@ -97,13 +88,6 @@ def _subjects(messages: DataFrame, desk: Desk) -> Keys:
     return Keys(inbox(messages, desk).select(reply_key().alias("summary")), "summary")
 
 
-def _tickets_by_id(draft: Draft, snapshots: DataFrame, claims: DataFrame, desk: Desk) -> DataFrame:
-    """The archive rows that the snapshots could change, be they still under the id of the mail that opened them."""
-    mails = snapshots.select("message_id").union(claims.select("message_id"))
-    ids = snapshots.select("ticket_id").union(mails.select(ticket_id_for(F.col("message_id"), desk)))
-    return draft.lookup(TICKET_ARCHIVE, Keys(ids, "ticket_id"))
-
-
 def _with_openers(tickets: DataFrame, opened: DataFrame) -> DataFrame:
     """Add the mail that each ticket was `opened_by`, as long as it has no tracker id."""
     return tickets.join(opened.select("ticket_id", F.col("message_id").alias("opened_by")), "ticket_id", "left")
@@ -112,10 +96,11 @@ def _with_openers(tickets: DataFrame, opened: DataFrame) -> DataFrame:
 def _triaged(mail: DataFrame, rules: DataFrame, archive: DataFrame, cycle_s: int, desk: Desk) -> DataFrame:
     """Triage against tickets that do not change in these cycles."""
     triaged = triage(mail, rules, archive, desk)
-    return materialize(triaged.withColumns(_cycle_columns(period_number(F.col("sent_at"), cycle_s), cycle_s)))
+    return materialize(triaged.withColumns(_cycle_columns("sent_at", cycle_s)))
 
 
-def _cycle_columns(cycle: Column, cycle_s: int) -> dict[str, Column]:
+def _cycle_columns(time: str, cycle_s: int) -> dict[str, Column]:
+    cycle = period_number(F.col(time), cycle_s)
     return {"cycle": cycle, "cycle_start": period_start(cycle, cycle_s)}
 
 
@@ -125,38 +110,49 @@ def _candidates(triaged: DataFrame, desk: Desk) -> DataFrame:
     return first_archive_rows(new_tickets(triaged, desk), desk).withColumns(opener)
 
 
-def _record_origins(draft: Draft, snapshots: DataFrame, known: DataFrame, archive: DataFrame) -> DataFrame:
-    """Store which mail each new tracker ticket was made from. Gives that for all tickets of the snapshots."""
-    claims = snapshots.dropna(subset="message_id").select(*known.columns)
-    firsts = earliest_per_key(claims, ["ticket_id"], SNAPSHOT_ORDER)
-    new = materialize(without_keys(firsts, known.select("ticket_id").union(archive.select("ticket_id")), ["ticket_id"]))
-    draft.append(TICKET_ORIGINS, new)
-    return known.unionByName(new)
+def _tracker_ids(
+    draft: Draft, mail: DataFrame, snapshots: DataFrame, export: DataFrame | None, desk: Desk
+) -> DataFrame:
+    """For the `own_id` of each mail that a batch holds or names, the tracker's `ticket_id`, unless that is archived.
 
-
-def _with_tracker_ids(tickets: DataFrame, origins: DataFrame) -> DataFrame:
-    """Put tickets under the id of the first tracker ticket made from their mail, if any, and keep their `own_id`."""
-    links = origins.groupBy(F.col("message_id").alias("opened_by"))
-    links = links.agg(F.min(F.struct(*SNAPSHOT_ORDER, "ticket_id")).alias("link"))
-    ids = {"own_id": F.col("ticket_id"), "ticket_id": F.coalesce("link.ticket_id", "ticket_id")}
-    return join_lookup(tickets, links, "opened_by", "left").withColumns(ids)
+    The export is asked for the tickets that name those mails, and then for all that it knows of these tickets.
+    """
+    origins = snapshots.select(*_ORIGIN)
+    mails = mail.select("message_id").union(origins.select("message_id"))
+    origins = origins if export is None else origins.union(export.select(*_ORIGIN))
+    claimants = Keys(Keys(mails, "message_id").keep(origins), "ticket_id")
+    links = first_tickets(tracker_tickets(claimants.keep(origins)), draft.lookup(TICKET_ARCHIVE, claimants))
+    own_id = ticket_id_for(F.col("message_id"), desk).alias("own_id")
+    return materialize(with_keys(links, mails, ["message_id"]).select(own_id, "ticket_id"))
+
+
+def _link_pending(draft: Draft, tracker_ids: DataFrame) -> None:
+    """Move the tickets that earlier batches opened without a tracker id to the one that they now have."""
+    own_id = F.col("own_id").alias("ticket_id")
+    named = Keys(tracker_ids.select(own_id), "ticket_id")
+    archived = draft.lookup(TICKET_ARCHIVE, named)
+    if not archived.isEmpty():
+        pending = with_keys(archived, draft.lookup(NEW_TICKETS, named), ["ticket_id"])
+        moved = materialize(under_tracker_ids(pending, tracker_ids))
+        draft.amend(TICKET_ARCHIVE, moved, removed=moved.select(own_id))
 
 
 def _followed(snapshots: DataFrame, tickets: DataFrame) -> DataFrame:
-    """The snapshots of the tickets, less those fetched before anything tied them to the ticket."""
-    before_link = F.struct(*SNAPSHOT_ORDER, "ticket_id") < F.col("link")
-    too_early = F.coalesce(before_link, F.col("fetched_at") < F.col("cycle_start"), F.lit(False))
-    starts = tickets.select("ticket_id", "link", "cycle_start").distinct()
-    return materialize(join_lookup(snapshots, starts, "ticket_id").where(~too_early).select(*snapshots.columns))
+    """The snapshots of the tickets, less those fetched before the cycle in which their ticket would be opened."""
+    starts = tickets.select("ticket_id", "cycle_start").distinct()
+    in_time = F.isnull("cycle_start") | (F.col("fetched_at") >= F.col("cycle_start"))
+    return materialize(join_lookup(snapshots, starts, "ticket_id").where(in_time).select(*snapshots.columns))
 
 
 def _periods(tickets: DataFrame, changes: DataFrame, desk: Desk) -> DataFrame:
-    """When each ticket takes replies, and to which summary: as stored until its first change, then as changed."""
-    first_changes = changes.groupBy("ticket_id").agg(F.min("cycle").alias("until"))
-    stored = join_lookup(tickets, first_changes, "ticket_id", "left").withColumn("ticket_id", F.col("own_id"))
-    opened_by = F.when(F.col("own_id") == F.col("ticket_id"), F.col("opened_by")).alias("opened_by")
-    states = changes.select("ticket_id", *SNAPSHOT_ORDER, "summary", "status", "group", "cycle", opened_by)
-    changed = with_neighbour(states, in_time_order(["ticket_id"], *SNAPSHOT_ORDER).reversed(), "next", ["cycle"])
+    """When each ticket takes replies, and to which summary: as stored until its first change, then as changed.
+
+    No period names its opener, so of several tickets with one summary the least id gets a reply.
+    """
+    first_changes, order = changes.groupBy("ticket_id").agg(F.min("cycle").alias("until")), fetch_order(changes)
+    stored = join_lookup(tickets, first_changes, "ticket_id", "left")
+    states = changes.select("ticket_id", *order, "summary", "status", "group", "cycle")
+    changed = with_neighbour(states, in_time_order(["ticket_id"], *order).reversed(), "next", ["cycle"])
     changed = changed.withColumns({"since": F.col("cycle"), "until": F.col("next.cycle")})
     stored, changed = (open_tickets(rows, desk.closed_to_replies).select(*_PERIOD) for rows in (stored, changed))
-    return stored.union(changed)
+    return stored.union(changed).withColumn("opened_by", F.lit(None).cast("long"))

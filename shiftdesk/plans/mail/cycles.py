@@ -53,6 +53,9 @@ def mail_group() -> Column:
 def _offers(groups: DataFrame, periods: DataFrame) -> DataFrame:
     """For each group the ticket that catches it, if any.
 
+    All periods that a ticket has under its mail's own summary are announced in that mail's cycle, so one sweep settles
+    them, however long the chain of tickets that close and are opened anew.
+
     A ticket can be renamed, so a period may lie under another summary than the mail that it depends on. If mail asks
     for it, it is settled by repeating the sweep over the summaries that such periods tie together. Each depends only on
     earlier cycles, so every pass settles at least the earliest that is still wrong. Other summaries are swept once.
@@ -60,11 +63,12 @@ def _offers(groups: DataFrame, periods: DataFrame) -> DataFrame:
     since, until, sweep = F.coalesce("since", F.lit(-FOREVER)), F.lit(FOREVER), _sweep_endless
     if "until" in periods.columns:
         until, sweep = F.coalesce("until", until), _sweep_ending
-    follows = F.col("group").eqNullSafe(F.struct(F.col("summary").alias("reply_key"), since.alias("cycle")))
+    follows = F.col("group.reply_key").eqNullSafe(F.col("summary"))
     events = periods.where(since < until).select(
         F.col("summary").alias("reply_key"),
-        F.when(follows, since).otherwise(since + 1).alias("cycle"),
+        F.when(follows, F.col("group.cycle")).otherwise(since + 1).alias("cycle"),
         F.when(follows, _MAY_BEGIN).otherwise(_BEGINS).alias("step"),
+        since.alias("since"),
         until.alias("until"),
         F.struct("opened_by", F.col("ticket_id").alias("reply_to")).alias("offer"),
         F.when(~follows, F.col("group")).alias("needs"),
@@ -85,7 +89,7 @@ def _offers(groups: DataFrame, periods: DataFrame) -> DataFrame:
 
 
 def _merged(events: DataFrame) -> DataFrame:
-    return events.groupBy(*_GROUP, "step", "until").agg(F.min("offer").alias("offer"))
+    return events.groupBy(*_GROUP, "step", "since", "until").agg(F.min("offer").alias("offer"))
 
 
 def _sweep_endless(events: DataFrame) -> DataFrame:
@@ -107,19 +111,24 @@ def _sweep_ending(events: DataFrame) -> DataFrame:
 
 
 def _sweep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep the running periods of a summary in a heap by precedence; one that has ended goes when it comes up."""
-    summary, running, caught = None, [], False
+    """A summary's periods wait in one heap for their start, and then run in another, by precedence.
+
+    One that has ended goes when it comes up.
+    """
+    summary, waiting, running, caught = None, [], [], False
     for batch in batches:
         answers = []
         for event in batch.to_pylist():
             if event["reply_key"] != summary:
-                summary, running = event["reply_key"], []
+                summary, waiting, running = event["reply_key"], [], []
             if event["step"] == _ASKS:
+                while waiting and waiting[0][0] < event["cycle"]:
+                    heapq.heappush(running, heapq.heappop(waiting)[1:])
                 while running and running[0][-1] < event["cycle"]:
                     heapq.heappop(running)
                 caught = bool(running)
                 answers.append(event | {"offer": running[0][1:3] if caught else None})
             elif event["step"] == _BEGINS or not caught:
                 opened_by, ticket_id = event["offer"].values()
-                heapq.heappush(running, (opened_by is not None, opened_by, ticket_id, event["until"]))
+                heapq.heappush(waiting, (event["since"], opened_by is not None, opened_by, ticket_id, event["until"]))
         yield pa.RecordBatch.from_pylist(answers, batch.select([*_GROUP, "offer"]).schema)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shiftdesk.operators.joins import join_lookup
 from shiftdesk.operators.pruning import Keys
 from shiftdesk.operators.relational import earliest_per_key, without_keys
-from shiftdesk.plans.mail.links import LINKED, ticket_links
+from shiftdesk.plans.mail.links import LINKED, ticket_links, under_tracker_ids
 from shiftdesk.plans.mail.models import learn_word_weights
 from shiftdesk.plans.mail.screening import inbox, without_copies
 from shiftdesk.plans.mail.triage import new_tickets, reply_comments, triage, triage_notices
@@ -125,7 +125,7 @@ def record_triage(draft: Draft, triaged: DataFrame, desk: Desk, tracker_ids: Dat
     draft.append(TRIAGE_LOG, triaged)
     draft.append(NEW_TICKETS, tickets)
     if tracker_ids is not None:
-        tickets, comments = (_under_tracker_ids(rows, tracker_ids) for rows in (tickets, comments))
+        tickets, comments = (under_tracker_ids(rows, tracker_ids) for rows in (tickets, comments))
     draft.append(REPLY_COMMENTS, comments)
     draft.append(OUTBOX, triage_notices(tickets, comments, desk))
     # An archive row that already has a mail's id is that mail's ticket from an earlier run.
@@ -137,8 +137,3 @@ def _triage_unseen(draft: Draft, source: Source, desk: Desk) -> DataFrame:
     draft.seed(TICKET_ARCHIVE, source["ticket_archive"])
     mail = unseen_mail(draft, source["messages"], desk)
     return materialize(triage(mail, source["desk_rules"], draft.read(TICKET_ARCHIVE), desk))
-
-
-def _under_tracker_ids(rows: DataFrame, tracker_ids: DataFrame) -> DataFrame:
-    named = join_lookup(rows.withColumnRenamed("ticket_id", "own_id"), tracker_ids, "own_id", "left")
-    return named.withColumn("ticket_id", F.coalesce("ticket_id", "own_id"))

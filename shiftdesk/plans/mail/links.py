@@ -22,15 +22,9 @@ def ticket_links(opened: DataFrame, mail_issues: DataFrame, archive: DataFrame)
     `opened` has `message_id`, `customer`, and as `ticket_id` any link that was made before, which holds. Otherwise a
     mail is linked to the first tracker ticket made from it that the archive doesn't have, and is pending until then.
     """
-    tracker = materialize(
-        mail_issues.groupBy("ticket_id").agg(
-            F.min("message_id").alias("message_id"),
-            F.min("snapshot_id").alias("arrival"),
-            F.max_by("issue.status.name", F.struct(*SNAPSHOT_ORDER)).alias("status"),
-        )
-    )
-    new = without_keys(tracker.dropna(subset="message_id"), archive, ["ticket_id"])
-    firsts = new.groupBy("message_id").agg(F.min_by("ticket_id", "arrival").alias("first_ticket"))
+    status = F.max_by("issue.status.name", F.struct(*SNAPSHOT_ORDER)).alias("status")
+    tracker = materialize(tracker_tickets(mail_issues, status))
+    firsts = first_tickets(tracker, archive).withColumnRenamed("ticket_id", "first_ticket")
     mails = materialize(
         opened.join(firsts, "message_id", "left").select(
             "message_id", F.coalesce("ticket_id", "first_ticket").alias("ticket_id"), "customer"
@@ -51,6 +45,24 @@ def ticket_links(opened: DataFrame, mail_issues: DataFrame, archive: DataFrame)
     )
 
 
+def tracker_tickets(mail_issues: DataFrame, *also: Column) -> DataFrame:
+    """Each ticket with the least `message_id` that its snapshots name, its first snapshot as `arrival`, and `also`."""
+    firsts = F.min("message_id").alias("message_id"), F.min("snapshot_id").alias("arrival")
+    return mail_issues.groupBy("ticket_id").agg(*firsts, *also)
+
+
+def first_tickets(tracker: DataFrame, archive: DataFrame) -> DataFrame:
+    """For each mail, the `ticket_id` of the first of its `tracker_tickets` that the archive doesn't have."""
+    new = without_keys(tracker.dropna(subset="message_id"), archive, ["ticket_id"])
+    return new.groupBy("message_id").agg(F.min_by("ticket_id", "arrival").alias("ticket_id"))
+
+
+def under_tracker_ids(rows: DataFrame, tracker_ids: DataFrame) -> DataFrame:
+    """Keep each row's `ticket_id` as `own_id`, and put in its place the one that `tracker_ids` has for that, if any."""
+    named = join_lookup(rows.withColumnRenamed("ticket_id", "own_id"), tracker_ids, "own_id", "left")
+    return named.withColumn("ticket_id", F.coalesce("ticket_id", "own_id"))
+
+
 def turnaround(requests: DataFrame, mail_issues: DataFrame, desk: Desk = DESK) -> DataFrame:
     """Add to requests, which have a `ticket_id` and `sent_at`, the minutes until an analyst, an answer and the closing.
 

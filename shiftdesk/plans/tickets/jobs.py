@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shiftdesk.operators.pruning import Keys
 from shiftdesk.operators.relational import latest_per_key, with_keys
 from shiftdesk.plans.tickets.archive import TICKET_ARCHIVE, open_tickets
-from shiftdesk.plans.tickets.snapshots import SNAPSHOT_ORDER, current
+from shiftdesk.plans.tickets.snapshots import SNAPSHOT_ORDER, current, fetch_order
 from shiftdesk.plans.tickets.sync import WATCHED, changed_tickets, successive_changes, update_mails, with_snapshots
 from shiftdesk.session import materialize
 from shiftdesk.settings import DESK, Desk
@@ -54,14 +54,11 @@ def record_snapshots(draft: Draft, issues: DataFrame, desk: Desk = DESK) -> None
     record_fetches(draft, last_fetched, issues, tickets, desk)
 
 
-def record_changes(draft: Draft, changes: DataFrame, desk: Desk, renamed: DataFrame | None = None) -> None:
-    """Store and announce the successive changes that snapshots brought to some archive rows.
-
-    `renamed` are the ids that changed tickets no longer go by.
-    """
+def record_changes(draft: Draft, changes: DataFrame, desk: Desk) -> None:
+    """Store and announce the successive changes that snapshots brought to some archive rows."""
     draft.append(TICKET_CHANGES, changes)
     # A snapshot that is older than one before it is no change, so the last change is the newest.
-    draft.amend(TICKET_ARCHIVE, latest_per_key(changes.drop("attachments"), ["ticket_id"], SNAPSHOT_ORDER), renamed)
+    draft.amend(TICKET_ARCHIVE, latest_per_key(changes.drop("attachments"), ["ticket_id"], fetch_order(changes)))
     _queue_mails(draft, changes, desk, "snapshot_id")
 
 

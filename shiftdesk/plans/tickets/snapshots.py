@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,22 @@ SNAPSHOT_ORDER = ["fetched_at", "snapshot_id"]
 ISSUE_FIELDS = ["issuetype", "status", "summary", "description", "created", "resolutiondate", "assignee"]
 
 
+def together(*tables: DataFrame) -> DataFrame:
+    """Tables of snapshots as one. An id is unique only within its own table, so each row gets its `table_no`."""
+    numbered = (table.withColumn("table_no", F.lit(number)) for number, table in enumerate(tables))
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), numbered)
+
+
+def table_column(rows: DataFrame) -> list[str]:
+    """The column that tells apart equal ids among snapshots taken `together`; none for those of one table."""
+    return ["table_no"] if "table_no" in rows.columns else []
+
+
+def fetch_order(rows: DataFrame) -> list[str]:
+    """The columns that put snapshots in the order in which they were fetched, without any tie."""
+    return [*SNAPSHOT_ORDER, *table_column(rows)]
+
+
 def flatten(issues: DataFrame, desk: Desk = DESK) -> DataFrame:
     """One flat row per snapshot.
 
@@ -26,7 +43,7 @@ def flatten(issues: DataFrame, desk: Desk = DESK) -> DataFrame:
     tagged = F.filter(F.coalesce(issues.comments, F.array()), lambda comment: comment.body.contains(desk.customer_tag))
     return issues.select(
         "ticket_id",
-        *SNAPSHOT_ORDER,
+        *fetch_order(issues),
         issue.issuetype["name"].alias("issuetype"),
         issue.status["name"].alias("status"),
         "issue.summary",

@@ -13,7 +13,7 @@ from shiftdesk.operators.joins import join_lookup
 from shiftdesk.operators.ordered import in_ranges, running, with_neighbour
 from shiftdesk.operators.relational import among
 from shiftdesk.plans.tickets.archive import is_open, open_tickets
-from shiftdesk.plans.tickets.snapshots import ISSUE_FIELDS, SNAPSHOT_ORDER, current, flatten
+from shiftdesk.plans.tickets.snapshots import ISSUE_FIELDS, current, fetch_order, flatten, table_column
 from shiftdesk.session import materialize
 from shiftdesk.settings import DESK, Desk
 from shiftdesk.sinks.outbox import mail_notices
@@ -64,7 +64,7 @@ def successive_changes(
     tracked = open_tickets(archive, desk.closed_to_sync).groupBy("ticket_id").agg(F.min(customer).alias("customer"))
     known = issues.limit(0) if last_fetched is None else last_fetched
     tracked = tracked.join(known.select("ticket_id", F.col("fetched_at").alias("known_fetch")), "ticket_id", "left")
-    states = snapshots.select("ticket_id", *SNAPSHOT_ORDER, "status", F.struct(*WATCHED).alias("state"))
+    states = snapshots.select("ticket_id", *fetch_order(issues), "status", F.struct(*WATCHED).alias("state"))
     steps = _fresh_steps(join_lookup(states, tracked, "ticket_id"), order)
 
     is_first = F.col("previous").isNull()
@@ -87,9 +87,10 @@ def with_snapshots(changes: DataFrame, issues: DataFrame, desk: Desk = DESK) ->
 
     The changes are settled first, so that the attachments of other snapshots are dropped where they are read.
     """
-    changes = materialize(changes.select("snapshot_id", "customer"))
-    snapshots = flatten(among(issues, changes, "snapshot_id"), desk).select("ticket_id", "fetched_at", *SYNCED_FIELDS)
-    return snapshots.join(changes, "snapshot_id")
+    identity = ["snapshot_id", *table_column(issues)]
+    changes = materialize(changes.select(*identity, "customer"))
+    snapshots = flatten(among(issues, changes, "snapshot_id"), desk)
+    return snapshots.select("ticket_id", "fetched_at", *table_column(issues), *SYNCED_FIELDS).join(changes, identity)
 
 
 def _fresh_steps(states: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -51,7 +51,7 @@ def fetch_notices(warehouse: Warehouse, channel: str) -> Fetch:
     """
     confirmed, tables = _receipts(warehouse, channel).latest().marks.get("confirmed", 0), warehouse.latest()
     notices = tables.added_since(OUTBOX, confirmed).where(F.col("channel") == channel)
-    notice_id = F.concat_ws(":", STAMP, "kind", "source_id", "detail_id").alias("notice_id")
+    notice_id = F.concat_ws(":", STAMP, "kind", "source_id", "detail_id", "ticket_id").alias("notice_id")
     return Fetch(notices.select(notice_id, "*").drop(STAMP), tables.number)
 
 

@@ -12,6 +12,7 @@ from shiftdesk.plans.mail.jobs import LANDED_MESSAGES
 from shiftdesk.plans.mail.screening import without_copies
 from shiftdesk.plans.tickets.archive import TICKET_ARCHIVE
 from shiftdesk.plans.tickets.jobs import record_snapshots
+from shiftdesk.plans.tickets.snapshots import together
 from shiftdesk.settings import DESK, Desk
 from shiftdesk.sinks.warehouse import Draft, Warehouse
 from shiftdesk.sources.tables import Source
@@ -71,14 +72,15 @@ def run_service_desk(
 ) -> DataStreamWriter:
     """Triage mail and follow tickets over one archive.
 
-    From the cycle after a snapshot closes or renames a ticket, mail is sorted by that. A ticket that mail opened takes
-    the tracker's id from the first of the `mail_issues` that names the mail. As long as batches bring whole cycles in
-    time order, nothing depends on how many cycles each one holds.
+    From the cycle after a snapshot closes or renames a ticket, mail is sorted by that. A ticket that mail opens has the
+    tracker's id at once if the `mail_issues` of the lookups hold it, and else from the batch that brings it. As long as
+    batches bring whole cycles in time order, nothing else depends on how many cycles each one holds.
     """
-    snapshots = issues if mail_issues is None else issues.unionByName(mail_issues, allowMissingColumns=True)
+    snapshots = issues if mail_issues is None else together(issues, mail_issues)
 
     def record(draft: Draft, batch: DataFrame) -> None:
         draft.seed(TICKET_ARCHIVE, lookups["ticket_archive"])
-        record_desk_cycles(draft, part(batch, "mail"), part(batch, "snapshots"), lookups["desk_rules"], cycle_s, desk)
+        rules, export = lookups["desk_rules"], None if mail_issues is None else lookups["mail_issues"]
+        record_desk_cycles(draft, part(batch, "mail"), part(batch, "snapshots"), rules, cycle_s, desk, export)
 
     return write_batches(side_by_side(mail=messages, snapshots=snapshots), warehouse, "service_desk", record)

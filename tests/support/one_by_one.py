@@ -3,6 +3,8 @@
 from collections import Counter, defaultdict
 from itertools import groupby
 
+NOTICE_COLUMNS = ("kind", "source_id", "ticket_id", "cycle_start", "recipient", "subject")
+
 
 def load_sheets(sheets, table=()):
     """The table left by loading sheets in turn. A sheet is a list of rows that begin with (keys, date)."""
@@ -54,37 +56,45 @@ def changed_snapshots(stored, snapshots):
     return changes
 
 
-def service_desk(archive, mails, snapshots):
-    """One cycle after another: sort its mail, then apply its snapshots.
+def tracker_ids(origins, archived):
+    """From the (id, ticket, mail or None) of all snapshots to {mail: its first ticket that is not archived}."""
+    mails, ids = defaultdict(list), {}
+    for _, ticket, made_from in sorted(origins):
+        mails[ticket] += [] if made_from is None else [made_from]
+    for ticket, named in mails.items():
+        if named and ticket not in archived:
+            ids.setdefault(min(named), ticket)
+    return ids
+
+
+def service_desk(archive, mails, snapshots, ids):
+    """One cycle after another: sort its mail, then apply its snapshots in the order given.
 
-    `archive` is {ticket: summary}, a mail is (cycle, id, summary, accepted), and a snapshot is (cycle, id, ticket,
-    mail or None, status, summary, comments). Gives {mail: the ticket it replies to}, {ticket: (status, summary)} and
-    {changing snapshot: cycle}.
+    An archive row is (ticket, status, summary, watched state, customer), a mail is (cycle, id, summary, accepted,
+    sender), a snapshot is (cycle, id, ticket, status, summary, watched state), and `ids` are the `tracker_ids`. Gives
+    the `NOTICE_COLUMNS` of all notices, and the rows that the archive ends with.
     """
-    tickets = {ticket: ("Open", summary, "") for ticket, summary in archive.items()}
-    unlinked, origins, waiting, replies, changes = {}, {}, [], {}, {}
+    tickets, notices = defaultdict(list), []
+    for ticket, *row in archive:
+        tickets[ticket].append(tuple(row))
     for cycle in sorted({row[0] for row in [*mails, *snapshots]}):
-        taking = sorted(
-            (ticket in unlinked, unlinked.get(ticket), ticket, summary)
-            for ticket, (status, summary, _) in tickets.items()
-            if status not in (None, "Done")
-        )
-        for _, number, summary, accepted in (row for row in mails if row[0] == cycle):
-            replies[number] = next((ticket for *_, ticket, subject in taking if subject == cleaned(summary)), None)
-            if accepted and replies[number] is None:
-                tickets[f"BI-MAIL-{number}"], unlinked[f"BI-MAIL-{number}"] = ("Open", summary, None), number
-        due, waiting = sorted(waiting + [row for row in snapshots if row[0] == cycle]), []
-        for row in due:
-            _, number, ticket, made_from, *state = row
-            if made_from is not None and ticket not in tickets:
-                origins.setdefault(ticket, made_from)
-            if ticket in origins and origins[ticket] not in replies:
-                waiting.append(row)
-            elif unlinked.pop(f"BI-MAIL-{origins.get(ticket)}", None) is not None:
-                tickets[ticket] = tickets.pop(f"BI-MAIL-{origins[ticket]}")
-            if tickets.get(ticket, [None])[0] not in (None, "Done", "Closed") and tickets[ticket][2] != state[2]:
-                tickets[ticket], changes[number] = tuple(state), cycle
-    return replies, {ticket: state[:2] for ticket, state in tickets.items()}, changes
+        taking = [(ticket, row[1]) for ticket, rows in tickets.items() for row in rows if row[0] not in (None, "Done")]
+        for _, number, summary, accepted, sender in (row for row in mails if row[0] == cycle):
+            asked_for = cleaned(summary)
+            if receivers := [ticket for ticket, subject in taking if subject == asked_for]:
+                notices.append(("customer_reply", str(number), min(receivers), cycle, "desk-group", None))
+            elif accepted:
+                ticket = ids.get(number, f"BI-MAIL-{number}")
+                tickets[ticket] = [("Open", summary, (None, None), sender)]
+                notices.append(("new_ticket", str(number), ticket, cycle, "desk-group", None))
+                notices.append(("acknowledgement", str(number), ticket, cycle, sender, summary))
+        for _, number, ticket, status, summary, state in (row for row in snapshots if row[0] == cycle):
+            followed = [row for row in tickets[ticket] if row[0] not in (None, "Done", "Closed")]
+            if outdated := [row for row in followed if row[2] != state]:
+                customer = min((row[3] for row in outdated if row[3] is not None), default=None)
+                tickets[ticket] = [(status, summary, state, customer)]
+                notices.append(("update", str(number), ticket, cycle, customer, summary))
+    return notices, [(ticket, *row) for ticket, rows in tickets.items() for row in rows]
 
 
 def scheduled_runs(slots, logged, ticks):

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shiftdesk.operators.pruning import PUSHED_KEY_BYTES, Keys
-from shiftdesk.plans.mail.continuous import TICKET_ORIGINS, record_desk_cycles, record_mail_cycles
+from shiftdesk.plans.mail.continuous import record_desk_cycles, record_mail_cycles
 from shiftdesk.plans.mail.jobs import NEW_TICKETS, TRIAGE_LOG
 from shiftdesk.plans.tickets.archive import TICKET_ARCHIVE
 from shiftdesk.plans.tickets.jobs import LAST_FETCHED, TICKET_CHANGES, record_snapshots
@@ -36,8 +36,7 @@ def desks(spark):
         with warehouse.update() as draft:
             for table in (TICKET_ARCHIVE, LAST_FETCHED, TRIAGE_LOG):
                 draft.append(table, history.to(frame(table.schema).schema))
-            for parity, table in enumerate((TICKET_ORIGINS, NEW_TICKETS)):
-                draft.append(table, history.where(F.col("message_id") % 2 == parity).to(frame(table.schema).schema))
+            draft.append(NEW_TICKETS, history.where("message_id % 2 = 1").to(frame(NEW_TICKETS.schema).schema))
             draft.amend(TICKET_ARCHIVE, history.where("message_id % 10 = 4").to(frame("ticket_archive").schema))
         return warehouse
 

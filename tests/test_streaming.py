@@ -21,7 +21,7 @@ from shiftdesk.streaming import calls, desk, tasks, workbooks
 from shiftdesk.streaming.batches import drain
 from shiftdesk.streaming.clock import ArrivalClock
 from tests.support import one_by_one, samples
-from tests.support.frames import Feed, Tables, at, day, lookup, rows_of
+from tests.support.frames import Feed, Tables, at, day, in_order, lookup, rows_of
 from tests.support.samples import BRIDGE, RULES, archived, fact, grid, link, mail, poll, rule, run, sheet, snapshot
 
 
@@ -274,6 +274,7 @@ def test_mail_opens_a_new_ticket_from_the_cycle_after_the_tracker_closed_the_old
     job = desk.run_service_desk(messages.stream, feed("issues").stream, lookups, warehouse, mail_issues=tracker.stream)
     messages.add([mail(1)])
     drain(job)
+    assert rows_of(warehouse.read(TICKET_ARCHIVE), "ticket_id") == [("BI-MAIL-1",)]
     lookups.rows["desk_rules"] = [*RULES, (9, "lexicon", "again", 12)]
     states = {"2025-01-10 09:45": "Open", "2025-01-10 10:00": "Done"}
     tracker.add(
@@ -284,7 +285,7 @@ def test_mail_opens_a_new_ticket_from_the_cycle_after_the_tracker_closed_the_old
     messages.add([mail(number, "RE: Figures", "again", f"2025-01-10 {time}") for number, time in times.items()])
     drain_with_crash(job)
     replies = lookup(warehouse.read(TRIAGE_LOG), "message_id", "reply_to")
-    assert replies == {1: None, 2: "BI-MAIL-1", 3: "BI-77", 4: None, 5: "BI-MAIL-4"}
+    assert replies == {1: None, 2: "BI-77", 3: "BI-77", 4: None, 5: "BI-MAIL-4"}
     assert lookup(warehouse.read(TICKET_ARCHIVE), "ticket_id", "status") == {"BI-77": "Done", "BI-MAIL-4": "Open"}
     updates = rows_of(warehouse.read(OUTBOX).where("kind = 'update'"), "ticket_id", "recipient", "cycle_start")
     assert updates == [("BI-77", "ann@corp.example", at(time)) for time in states]
@@ -295,45 +296,56 @@ def test_the_desk_equals_one_cycle_after_another_however_batches_are_cut(spark,
     def time_of(cycle):
         return at("2025-01-10") + timedelta(minutes=5 * cycle)
 
-    dice, archive = random.Random(6), {"T0": "a", "T1": "b", "T2": "b"}
+    def as_fetched(rows, cycles=range(-9, 200)):
+        return [
+            snapshot(n, ticket, str(time_of(cycle)), status, [says], summary=summary) | {"message_id": made_from}
+            for cycle, n, ticket, made_from, status, summary, says in rows
+            if cycle in cycles
+        ]
+
+    dice, archive, ann = random.Random(6), {"T0": "a", "T1": "b", "BI-5": "b"}, "ann@corp.example"
     subjects = [mark + letter for mark in ("", "", "RE: ", "RRE:E:") for letter in "abcdef"]
     mails = [(dice.randrange(90), n, dice.choice(subjects), dice.random() < 0.7) for n in range(240)]
     tracked = [(ticket, 20 * n, None) for n, ticket in enumerate(archive)]
     tracked += [(f"BI-{n}", *dice.choice(mails)[:2]) for n in range(900)]
-    snapshots = [
-        (cycle + delay, 4 * n + step, ticket, dice.choice([made_from] * 9 + [None]), status, summary, f"#S {step // 2}")
+    filed = [
+        (cycle + delay, 4 * n + step, ticket, named, status, summary, f"#S {step // 2}")
         for n, (ticket, cycle, made_from) in enumerate(tracked)
         for step, delay in enumerate(sorted(dice.choices(range(-2, 9), k=4)))
+        for named in dice.choices([made_from, None, dice.randrange(240)], [27, 2, 1])
         for status in ["Open" if step < 2 else dice.choice(["Done"] * 30 + ["Closed", None])]
         for summary in [dice.choice("abcdef") if made_from is None or dice.random() < 0.2 else mails[made_from][2][-1]]
     ]
-    replies, tickets, changes = one_by_one.service_desk(
-        archive, [(*row[:2], one_by_one.cleaned(row[2]), row[3]) for row in mails], snapshots
+    # The other table repeats some ids, for the same ticket at the same time or for another ticket.
+    others = [(*row[:2], dice.choice([row[2], "T1"]), None, "Open", row[5], "#S other") for row in filed[::7]]
+    in_turn = sorted(others + filed, key=lambda row: row[:2])
+    notices, tickets = one_by_one.service_desk(
+        [(ticket, "Open", summary, (None, ""), ann) for ticket, summary in archive.items()],
+        [(time_of(cycle), n, one_by_one.cleaned(subject), accepted, ann) for cycle, n, subject, accepted in mails],
+        [(time_of(row[0]), *row[1:3], *row[4:6], (None, row[6])) for row in in_turn],
+        one_by_one.tracker_ids((row[1:4] for row in filed), archive),
     )
     assert len(tickets) > 40
-    lookups = Tables(desk_rules=RULES, ticket_archive=[archived(key, summary=value) for key, value in archive.items()])
-    outboxes = []
+    stored = [archived(ticket, summary=summary) for ticket, summary in archive.items()]
+    lookups, outboxes = Tables(desk_rules=RULES, ticket_archive=stored, mail_issues=as_fetched(filed)), []
     for cuts in ([-9, 200], [-9, 31, 58, 200]):
         warehouse, folder = Warehouse.scratch(spark), tmp_path / str(len(cuts))
-        messages, issues = Feed(folder, "messages"), Feed(folder, "mail_issues")
-        job = desk.run_service_desk(messages.stream, issues.stream, lookups, warehouse)
+        messages, issues, tracker = (Feed(folder, name) for name in ("messages", "issues", "mail_issues"))
+        job = desk.run_service_desk(messages.stream, issues.stream, lookups, warehouse, mail_issues=tracker.stream)
         for cycles in starmap(range, pairwise(cuts)):
             messages.add(
                 mail(n, subject, "report report" * accepted, str(time_of(cycle)))
                 for cycle, n, subject, accepted in mails
                 if cycle in cycles
             )
-            issues.add(
-                snapshot(n, ticket, str(time_of(cycle)), status, [says], summary=summary) | {"message_id": made_from}
-                for cycle, n, ticket, made_from, status, summary, says in snapshots
-                if cycle in cycles
-            )
+            issues.add(as_fetched(others, cycles))
+            tracker.add(as_fetched(filed, cycles))
             drain(job)
-        assert lookup(warehouse.read(TRIAGE_LOG), "message_id", "reply_to") == replies
-        assert lookup(warehouse.read(TICKET_ARCHIVE), "ticket_id", "status", "summary") == tickets
-        updates = lookup(warehouse.read(OUTBOX).where("kind = 'update'"), "detail_id", "cycle_start")
-        assert updates == {number: time_of(cycle) for number, cycle in changes.items()}
-        outboxes.append(rows_of(warehouse.read(OUTBOX)))
+        outbox = warehouse.read(OUTBOX)
+        assert rows_of(outbox, *one_by_one.NOTICE_COLUMNS) == in_order(notices)
+        kept = rows_of(warehouse.read(TICKET_ARCHIVE), "ticket_id", "status", "summary")
+        assert kept == in_order(row[:3] for row in tickets)
+        outboxes.append(rows_of(outbox))
     assert outboxes[0] == outboxes[1]
 
 
