@@ -9,18 +9,23 @@ from collections.abc import Collection, Iterable, Iterator
 from functools import lru_cache
 from typing import BinaryIO
 from xml.etree.ElementTree import Element, TreeBuilder, XMLParser
-from zipfile import ZipFile
+from zipfile import ZIP_DEFLATED, ZIP_STORED, ZipFile
 
 NumberedRow = tuple[int, list[str | None]]
 
 # The size of a worksheet's grid, which the file format fixes.
 MAX_ROWS = 1_048_576
 MAX_COLUMNS = 16_384
-# What has to be in memory at once: the XML of one row or text, and the shared texts after packing. A file that needs
-# more is refused, since it would otherwise bring down its task, and all other files with it.
+# What has to be in memory at once: the archive's directory, the XML or the cells of one row, and the shared texts after
+# packing. A file that needs more is refused, since it would otherwise bring down its task, and all other files with it.
+DIRECTORY_BYTES = 16 << 20
 ELEMENT_BYTES = 32 << 20
 PACKED_TEXT_BYTES = 512 << 20
 
+# The format itself nests about a dozen deep.
+_MAX_DEPTH = 256
+# What a tag takes in a parsed tree, beyond its text.
+_BYTES_PER_TAG = 64
 _CHUNK_BYTES = 64 << 10
 _BLOCK_CHARACTERS = 8 << 10
 _OPEN_BLOCKS = 512
@@ -60,18 +65,40 @@ def sheets_of(file: BinaryIO, names: Collection[str]) -> Iterator[tuple[str, Ite
     Only the archive's directory and the parts that these sheets need are read, and only the shared texts are kept in
     memory, packed. Pictures and other sheets cost nothing, however large they are.
     """
-    with ZipFile(file) as archive:
-        parts, shared = {}, SharedTexts()
-        for link in _elements(archive, "xl/_rels/workbook.xml.rels", "Relationship"):
-            part = parts[link.get("Id")] = posixpath.normpath(posixpath.join("/xl", link.get("Target"))).lstrip("/")
-            if link.get("Type", "").endswith("/sharedStrings") and part in archive.namelist():
-                shared = SharedTexts(map(_rich_text, _elements(archive, part, "si")))
-        sheets = {}
+    with ZipFile(_ShortReads(file)) as archive:
+        link_ids = {}
         for sheet in _elements(archive, "xl/workbook.xml", "sheet"):
             if sheet.get("name") in names:
-                (link_id,) = (value for key, value in sheet.items() if key.endswith("}id"))
-                sheets[sheet.get("name")] = _rows(archive, parts[link_id], shared)
-        yield from sheets.items()
+                (link_ids[sheet.get("name")],) = (value for key, value in sheet.items() if key.endswith("}id"))
+        parts, texts_part = {}, None
+        for link in _elements(archive, "xl/_rels/workbook.xml.rels", "Relationship"):
+            part = posixpath.normpath(posixpath.join("/xl", link.get("Target"))).lstrip("/")
+            if link.get("Id") in link_ids.values():
+                parts[link.get("Id")] = part
+            elif link.get("Type", "").endswith("/sharedStrings"):
+                texts_part = part
+        texts = _elements(archive, texts_part, "si") if texts_part in archive.namelist() else ()
+        shared = SharedTexts(map(_rich_text, texts))
+        yield from [(name, _rows(archive, parts[link_id], shared)) for name, link_id in link_ids.items()]
+
+
+class _ShortReads:
+    """An archive's directory is fetched in one read, however large it claims to be. This file refuses such a read."""
+
+    def __init__(self, file: BinaryIO):
+        self._read, self.seek, self.tell, self.seekable = file.read, file.seek, file.tell, file.seekable
+
+    def read(self, size: int = -1) -> bytes:
+        if size > DIRECTORY_BYTES:
+            raise ValueError(f"the archive's directory takes over {DIRECTORY_BYTES} bytes")
+        return self._read(size)
+
+
+class _PlainTreeBuilder(TreeBuilder):
+    """The format forbids document types, whose entities would let a little XML stand for a lot of text."""
+
+    def doctype(self, name: str, public_id: str | None, system_id: str | None) -> None:
+        raise ValueError("a part declares a document type")
 
 
 def _blocks(texts: Iterable[str]) -> Iterator[list[str]]:
@@ -93,19 +120,24 @@ def _elements(archive: ZipFile, part: str, tag: str) -> Iterator[Element]:
     Only the last child at each depth can still be growing. So after each chunk all the others are cut off the tree,
     and what was not asked for, such as a million links or merged ranges, is freed as well.
     """
-    builder, wanted = TreeBuilder(), f".//{{*}}{tag}"
+    # The format allows no other compression, and a few bytes of one could unpack to gigabytes in a single step.
+    if archive.getinfo(part).compress_type not in (ZIP_STORED, ZIP_DEFLATED):
+        raise ValueError(f"{part} is neither stored nor deflated")
+    builder, wanted = _PlainTreeBuilder(), f".//{{*}}{tag}"
     top, parser = builder.start("part", {}), XMLParser(target=builder)
     growing_for = 0
     with archive.open(part) as stream:
         while chunk := stream.read(_CHUNK_BYTES):
             parser.feed(chunk)
-            finished, last = Element("finished"), top
+            finished, last, depth = Element("finished"), top, 0
             while len(last) and last.tag.rpartition("}")[2] != tag:
                 finished.extend(last[:-1])
                 del last[:-1]
-                last = last[0]
+                last, depth = last[0], depth + 1
+            if depth > _MAX_DEPTH:
+                raise ValueError(f"{part} is nested over {_MAX_DEPTH} deep")
             yield from finished.iterfind(wanted)
-            growing_for = 0 if len(finished) else growing_for + len(chunk)
+            growing_for = 0 if len(finished) else growing_for + len(chunk) + _BYTES_PER_TAG * chunk.count(b"<")
             if growing_for > ELEMENT_BYTES:
                 raise ValueError(f"one element of {part} takes over {ELEMENT_BYTES} bytes")
     parser.close()
@@ -117,13 +149,15 @@ def _rows(archive: ZipFile, part: str, shared: SharedTexts) -> Iterator[Numbered
     row_no = 0
     for row in _elements(archive, part, "row"):
         row_no = int(row.get("r", row_no + 1))
-        values, column = {}, 0
+        values, column, room = {}, 0, ELEMENT_BYTES
         for cell in row.iterfind("{*}c"):
             column = _column_number(cell.get("r", "")) or column + 1
             if not (0 < row_no <= MAX_ROWS and column <= MAX_COLUMNS):
                 raise ValueError(f"a cell of {part} lies outside the grid")
             if value := _value(cell, shared):
-                values[column] = value
+                values[column], room = value, room - len(value)
+                if room < 0:
+                    raise ValueError(f"one row of {part} holds over {ELEMENT_BYTES} characters")
         if values:
             yield row_no, [values.get(column) for column in range(1, max(values) + 1)]
 

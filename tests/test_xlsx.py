@@ -2,7 +2,9 @@
 
 import io
 import random
+import struct
 import tracemalloc
+from zipfile import ZIP_BZIP2, ZIP_DEFLATED, ZIP_LZMA, ZipFile
 
 import pytest
 
@@ -20,6 +22,14 @@ def shared(texts):
     return "".join(f"<si><t>{text}</t></si>" for text in texts)
 
 
+def repacked(content, change=lambda part, xml: xml, compression=ZIP_DEFLATED):
+    packed = io.BytesIO()
+    with ZipFile(io.BytesIO(content)) as before, ZipFile(packed, "w", compression) as after:
+        for part in before.namelist():
+            after.writestr(part, change(part, before.read(part).decode()))
+    return packed.getvalue()
+
+
 def rows_and_peak_bytes(content):
     tracemalloc.start()
     try:
@@ -74,3 +84,56 @@ def test_an_endless_cell_costs_only_its_own_file(spark, tmp_path):
     (tmp_path / "good.xlsx").write_bytes(workbook({"staff": referring_to([0])}, shared(["kept"])))
     endless, good = rows_of(scan_workbooks(spark, str(tmp_path), ["staff"]), "file_path", "row_no", "problem")
     assert endless[2].startswith("unreadable_file: one element") and good[1:] == (1, None)
+
+
+def test_a_directory_that_claims_the_whole_file_is_not_fetched(spark, tmp_path):
+    size = 3 << 30
+    with (tmp_path / "forged.xlsx").open("wb") as sparse:
+        sparse.seek(size)
+        sparse.write(struct.pack("<4s4H2IH", b"PK\5\6", 0, 0, 1, 1, size, 0, 0))
+    (tmp_path / "good.xlsx").write_bytes(workbook({"staff": sheet_xml([["kept"]])}))
+    forged, good = rows_of(scan_workbooks(spark, str(tmp_path), ["staff"]), "file_path", "cells", "problem")
+    assert forged[2].startswith("unreadable_file: the archive's directory") and good[1:] == (["kept"], None)
+
+
+@pytest.mark.parametrize("compression", [ZIP_BZIP2, ZIP_LZMA])
+def test_parts_that_cannot_be_unpacked_a_chunk_at_a_time_are_refused(compression):
+    with pytest.raises(ValueError, match="neither stored nor deflated"):
+        read_sheets(repacked(workbook({"staff": sheet_xml([["a"]])}), compression=compression), ["staff"])
+
+
+def test_a_row_counts_a_shared_text_as_often_as_it_refers_to_it():
+    cell, texts = '<c t="s"><v>0</v></c>', shared(["x" * (xlsx.ELEMENT_BYTES // 8)])
+    assert len(read_sheets(workbook({"staff": f"<row>{cell * 2}</row>" * 5}, texts), ["staff"])["staff"]) == 5
+    with pytest.raises(ValueError, match="one row"):
+        read_sheets(workbook({"staff": f"<row>{cell * 10}</row>"}, texts), ["staff"])
+
+
+def test_a_row_may_fill_the_grid_but_not_hold_countless_tags():
+    [(_, cells)] = read_sheets(workbook({"staff": sheet_xml([["a"] * xlsx.MAX_COLUMNS])}), ["staff"])["staff"]
+    assert len(cells) == xlsx.MAX_COLUMNS
+    with pytest.raises(ValueError, match="one element"):
+        read_sheets(workbook({"staff": f"<row>{'<x/>' * 1_000_000}</row>"}), ["staff"])
+
+
+def test_endless_nesting_is_refused():
+    with pytest.raises(ValueError, match="nested"):
+        read_sheets(workbook({"staff": "<x><y/>" * 20_000 + "</x>" * 20_000}), ["staff"])
+
+
+@pytest.mark.parametrize("encoding", ["utf-8", "utf-16"])
+def test_entities_cannot_multiply_a_text(encoding):
+    def declaring(part, xml):
+        return f'<!DOCTYPE x [<!ENTITY long "{"x" * 90}">]>{xml}'.encode(encoding) if "&long;" in xml else xml
+
+    content = workbook({"staff": f"<row><c><is><t>{'&long;' * 100}</t></is></c></row>"})
+    with pytest.raises(ValueError, match="document type"):
+        read_sheets(repacked(content, declaring), ["staff"])
+
+
+def test_links_to_other_parts_do_not_pile_up():
+    links = "".join(f'<Relationship Id="other{number}" Target="media/{number}.png"/>' for number in range(100_000))
+    content = workbook({"staff": sheet_xml([["a"]])})
+    content = repacked(content, lambda part, xml: xml.replace("<Relationship ", f"{links}<Relationship ", 1))
+    count, peak = rows_and_peak_bytes(content)
+    assert count == 1 and peak < len(links)
