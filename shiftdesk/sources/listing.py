@@ -2,6 +2,7 @@
 
 A task walks down from the folders that it is given until it has listed its share, and hands back those that it has
 found but not opened. They are dealt out again, so a small tree takes one pass and a large one is listed side by side.
+So is one crowded folder on a disk: a single task reads its names, but the requests for their sizes are dealt out too.
 """
 
 from __future__ import annotations

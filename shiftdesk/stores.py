@@ -6,9 +6,11 @@ has none of these limits. Names are relative to the folder and are bytes, since
 
 from __future__ import annotations
 
+import errno
 import io
 import os
 import re
+import stat
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
@@ -24,6 +26,8 @@ from shiftdesk.session import send_with_tasks
 
 # The least that is fetched at a time, so that a parser's many small reads make few requests.
 RANGE_BYTES = 256 << 10
+# A disk gives names in bulk, but sizes only one request at a time. Listing a folder asks for this many at most.
+SIZED_PER_FOLDER = 10_000
 
 # The schemes that Hadoop and Arrow both know, and Hadoop's names for S3.
 _SHARED_SCHEMES = ("file", "hdfs", "viewfs", "gs", "abfs", "abfss")
@@ -37,8 +41,10 @@ _S3_OPTIONS = {
     "region": "fs.s3a.endpoint.region",
 }
 _DRAFT_NAME = re.compile(rb"(.*/)?_draft-[0-9a-f]{32}", re.DOTALL)
+# The errors that say that a name leads nowhere, or nowhere allowed. All others are faults of the disk.
+_DEAD_ENDS = (errno.ENOENT, errno.ENOTDIR, errno.ELOOP, errno.ENAMETOOLONG, errno.EACCES, errno.EPERM)
 
-# A name, a size and a time of change in nanoseconds. A subfolder has neither size nor time.
+# A name, a size and a time of change in nanoseconds. A name that is yet to be listed has neither size nor time.
 Entry = tuple[bytes, int | None, int | None]
 # Called with a number of bytes and the offset to read them from.
 ReadAt = Callable[[int, int], bytes]
@@ -55,7 +61,10 @@ class Store:
     connect: Callable[[], tuple[FileSystem, str]]
 
     def entries(self, folder: bytes) -> Iterator[Entry]:
-        """What lies directly in a subfolder, but for the unfinished files of `save`."""
+        """What lies directly in a subfolder, but for the unfinished files of `save`.
+
+        Any task can list a name without a size in turn. It is a subfolder, or a file that then gives its own entry.
+        """
         return (entry for entry in self._entries(folder) if not _DRAFT_NAME.fullmatch(entry[0]))
 
     @contextmanager
@@ -99,10 +108,21 @@ class Store:
             yield file.read_at, file.size()
 
 
+@dataclass(frozen=True)
 class MountedStore(Store):
-    """A folder on a disk that all machines have mounted, where there may also be links, pipes and locked folders."""
+    """A folder on a disk that all machines have mounted, where there may also be links, pipes and locked folders.
+
+    A link that leads nowhere and a locked folder count as empty files. A link back to a folder above it is left out.
+    """
+
+    sized_per_folder: int = SIZED_PER_FOLDER
 
     def _entries(self, folder: bytes) -> Iterator[Entry]:
+        if folder and (own := self._entry(folder))[1] is not None:
+            yield own
+            return
+        if folder and _leads_back(self._path(folder)):
+            return
         try:
             found = os.scandir(self._path(folder))
         except (FileNotFoundError, PermissionError):
@@ -111,12 +131,18 @@ class MountedStore(Store):
             yield folder, 0, 0
             return
         with found:
-            for entry in found:
+            for number, entry in enumerate(found):
                 name = os.path.join(folder, entry.name)
-                if not os.path.isdir(entry):
-                    yield name, *_size_and_time(entry)
-                elif not (entry.is_symlink() and any(map(partial(os.path.samefile, entry), _parents(entry)))):
-                    yield name, None, None
+                yield self._entry(name) if number < self.sized_per_folder else (name, None, None)
+
+    def _entry(self, name: bytes) -> Entry:
+        try:
+            status = os.stat(self._path(name))
+        except OSError as error:
+            if error.errno not in _DEAD_ENDS:
+                raise StoreFailure(str(error)) from error
+            return name, 0, 0
+        return (name, None, None) if stat.S_ISDIR(status.st_mode) else (name, status.st_size, status.st_mtime_ns)
 
     @contextmanager
     def _ranges(self, name: bytes) -> Iterator[tuple[ReadAt, int]]:
@@ -188,12 +214,5 @@ def _blaming_the_store(unless: tuple[type[OSError], ...] = ()) -> Iterator[None]
         raise StoreFailure(str(error)) from error
 
 
-def _size_and_time(entry: os.DirEntry) -> tuple[int, int]:
-    """A link that leads nowhere counts as an empty file."""
-    if not os.path.exists(entry):
-        return 0, 0
-    return entry.stat().st_size, entry.stat().st_mtime_ns
-
-
-def _parents(entry: os.DirEntry) -> Iterable[Path]:
-    return Path(os.fsdecode(entry)).parents
+def _leads_back(path: bytes) -> bool:
+    return os.path.islink(path) and any(map(partial(os.path.samefile, path), Path(os.fsdecode(path)).parents))

@@ -1,8 +1,10 @@
 """Listing a drop folder in tasks, opening its files by ranges, and the ledger. All damaged files are made up."""
 
+import errno
 import os
 from collections import Counter, defaultdict
 from contextlib import contextmanager
+from dataclasses import replace
 from io import BytesIO
 from zipfile import ZipFile, is_zipfile
 
@@ -14,10 +16,10 @@ from shiftdesk.plans.statements import statement
 from shiftdesk.plans.workbooks import jobs, queries
 from shiftdesk.plans.workbooks.ledger import COUNTS, FILE_LEDGER, load_new_files
 from shiftdesk.plans.workbooks.template import STAFF_TIME, TEMPLATE
-from shiftdesk.sources import workbooks
+from shiftdesk.sources import listing, workbooks
 from shiftdesk.sources.listing import list_files
 from shiftdesk.sources.xlsx import sheets_of
-from shiftdesk.stores import MountedStore, Store, connector, store_of
+from shiftdesk.stores import MountedStore, Store, StoreFailure, connector, store_of
 from tests.support import one_by_one
 from tests.support.frames import arrow_table, database, lookup, rows_of
 from tests.support.samples import grid, read_sheets, sheet_xml, staff_workbook, workbook
@@ -107,6 +109,33 @@ def test_only_a_few_ranges_of_a_large_workbook_are_fetched(drop, monkeypatch, ki
     assert 0 < sum(fetched) < 1 << 20
 
 
+def test_the_sizes_in_a_crowded_folder_are_left_to_other_tasks(spark, drop, monkeypatch):
+    sizes = {f"{number}.xlsx": number for number in range(300)} | {"inner/one.xlsx": 7}
+    (drop / "inner").mkdir()
+    for name, size in sizes.items():
+        (drop / name).write_bytes(b"x" * size)
+    for name, target in {"back": ".", "dangling": "nowhere", "circular": "circular"}.items():
+        (drop / name).symlink_to(target)
+    store = replace(store_of(Folder(spark, str(drop))), sized_per_folder=5)
+    assert sum(size is not None for _, size, _ in store.entries(b"")) <= 5
+    monkeypatch.setattr(listing, "store_of", lambda folder: store)
+    with recorded_work() as work:
+        listed = list_files(spark, str(drop), folders_per_task=1)
+    assert work.shuffled_rows > 290
+    assert rows_of(listed, "file_name", "size_bytes") == sorted((sizes | {"dangling": 0, "circular": 0}).items())
+
+
+def test_a_fault_of_the_disk_does_not_list_a_file_as_empty(spark, drop, monkeypatch):
+    def failing(path):
+        raise OSError(errno.EIO, "made-up fault")
+
+    (drop / "a.xlsx").write_bytes(b"x")
+    store = store_of(Folder(spark, str(drop)))
+    with pytest.raises(StoreFailure), monkeypatch.context() as patched:
+        patched.setattr(os, "stat", failing)
+        list(store.entries(b""))
+
+
 def test_a_large_tree_is_listed_in_passes_and_unfinished_saves_are_left_out(spark, drop):
     names = [f"{top}/{middle}/{bottom}/file" for top in "abc" for middle in "de" for bottom in "fg"] + ["a/x", "y"]
     for name in [*names, f"a/_draft-{'0' * 32}"]:
