@@ -20,11 +20,11 @@ from shiftdesk.operators.ordered import in_time_order, with_neighbour
 from shiftdesk.operators.pruning import Keys
 from shiftdesk.operators.relational import with_keys, without_keys
 from shiftdesk.plans.mail.cycles import catch_replies, mail_group
-from shiftdesk.plans.mail.jobs import NEW_TICKETS, record_triage, unseen_mail
+from shiftdesk.plans.mail.jobs import NEW_TICKETS, record_triage, subjects_of, unseen_mail
 from shiftdesk.plans.mail.links import first_tickets, tracker_tickets, under_tracker_ids
 from shiftdesk.plans.mail.screening import inbox
-from shiftdesk.plans.mail.triage import NEW_TICKET, new_tickets, reply_key, ticket_id_for, triage
-from shiftdesk.plans.tickets.archive import TICKET_ARCHIVE, first_archive_rows, open_tickets
+from shiftdesk.plans.mail.triage import NEW_TICKET, new_tickets, ticket_id_for, triage
+from shiftdesk.plans.tickets.archive import TICKET_ARCHIVE, first_archive_rows, is_open, open_tickets
 from shiftdesk.plans.tickets.jobs import LAST_FETCHED, record_changes, record_fetches
 from shiftdesk.plans.tickets.snapshots import fetch_order
 from shiftdesk.plans.tickets.sync import successive_changes
@@ -38,8 +38,9 @@ _PERIOD = ["summary", "since", "until", "ticket_id", "group"]
 
 def record_mail_cycles(draft: Draft, messages: DataFrame, rules: DataFrame, cycle_s: int, desk: Desk = DESK) -> None:
     """Add to a draft the triage of unseen mail, in which a new ticket takes replies from the next cycle on."""
-    mail, subjects = unseen_mail(draft, messages, desk), _subjects(messages, desk)
-    archive = _with_openers(draft.lookup(TICKET_ARCHIVE, subjects), draft.lookup(NEW_TICKETS, subjects))
+    mail, subjects = unseen_mail(draft, messages, desk), subjects_of(inbox(messages, desk))
+    receivers = draft.lookup(TICKET_ARCHIVE, subjects, is_open(desk.closed_to_replies))
+    archive = _with_openers(receivers, draft.lookup(NEW_TICKETS, subjects))
     triaged = _triaged(mail, rules, archive, cycle_s, desk)
     record_triage(draft, materialize(catch_replies(triaged, _candidates(triaged, desk))), desk)
 
@@ -67,7 +68,8 @@ def record_desk_cycles(
     _link_pending(draft, tracker_ids)
 
     named = Keys(snapshots, "ticket_id")
-    steady = without_keys(draft.lookup(TICKET_ARCHIVE, _subjects(messages, desk)), snapshots, ["ticket_id"])
+    receivers = draft.lookup(TICKET_ARCHIVE, subjects_of(inbox(messages, desk)), is_open(desk.closed_to_replies))
+    steady = without_keys(receivers, snapshots, ["ticket_id"])
     triaged = _triaged(unseen_mail(draft, messages, desk), rules, steady, cycle_s, desk)
     candidates = under_tracker_ids(_candidates(triaged, desk), tracker_ids)
     tickets = materialize(draft.lookup(TICKET_ARCHIVE, named).unionByName(candidates, allowMissingColumns=True))
@@ -83,11 +85,6 @@ def record_desk_cycles(
     record_fetches(draft, last_fetched, due, without_keys(tickets, not_opened, ["opened_by"]), desk)
 
 
-def _subjects(messages: DataFrame, desk: Desk) -> Keys:
-    """The summaries of the tickets that some of the mail could answer."""
-    return Keys(inbox(messages, desk).select(reply_key().alias("summary")), "summary")
-
-
 def _with_openers(tickets: DataFrame, opened: DataFrame) -> DataFrame:
     """Add the mail that each ticket was `opened_by`, as long as it has no tracker id."""
     return tickets.join(opened.select("ticket_id", F.col("message_id").alias("opened_by")), "ticket_id", "left")

@@ -13,8 +13,8 @@ from shiftdesk.operators.relational import earliest_per_key, without_keys
 from shiftdesk.plans.mail.links import LINKED, ticket_links, under_tracker_ids
 from shiftdesk.plans.mail.models import learn_word_weights
 from shiftdesk.plans.mail.screening import inbox, without_copies
-from shiftdesk.plans.mail.triage import new_tickets, reply_comments, triage, triage_notices
-from shiftdesk.plans.tickets.archive import TICKET_ARCHIVE, first_archive_rows
+from shiftdesk.plans.mail.triage import new_tickets, reply_comments, reply_key, triage, triage_notices
+from shiftdesk.plans.tickets.archive import TICKET_ARCHIVE, first_archive_rows, is_open
 from shiftdesk.plans.tickets.jobs import sync_tickets
 from shiftdesk.session import materialize
 from shiftdesk.settings import DESK, Desk
@@ -116,6 +116,11 @@ def unseen_mail(draft: Draft, messages: DataFrame, desk: Desk) -> DataFrame:
     return draft.unseen(TRIAGE_LOG, inbox(messages, desk), ["message_id"])
 
 
+def subjects_of(mail: DataFrame) -> Keys:
+    """The summaries of the tickets that some inbox mail could answer."""
+    return Keys(mail.select(reply_key().alias("summary")), "summary")
+
+
 def record_triage(draft: Draft, triaged: DataFrame, desk: Desk, tracker_ids: DataFrame | None = None) -> None:
     """Add to a draft the outcomes of mail, and the tickets, comments and notices that follow from them.
 
@@ -134,6 +139,6 @@ def record_triage(draft: Draft, triaged: DataFrame, desk: Desk, tracker_ids: Dat
 
 
 def _triage_unseen(draft: Draft, source: Source, desk: Desk) -> DataFrame:
-    draft.seed(TICKET_ARCHIVE, source["ticket_archive"])
     mail = unseen_mail(draft, source["messages"], desk)
-    return materialize(triage(mail, source["desk_rules"], draft.read(TICKET_ARCHIVE), desk))
+    archive = draft.seeded(TICKET_ARCHIVE, source["ticket_archive"], subjects_of(mail), is_open(desk.closed_to_replies))
+    return materialize(triage(mail, source["desk_rules"], archive, desk))

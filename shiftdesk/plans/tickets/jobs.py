@@ -38,10 +38,13 @@ def sync_tickets(source: Source, warehouse: Warehouse, desk: Desk = DESK, tables
 
     The archive and the mails are published together, so a restart neither loses nor repeats a mail. Add `mail_issues`
     to the `tables` of snapshots to follow the linked tickets too; where two snapshots tie, the later table's holds.
+    Later runs read only the tickets that the snapshots name, so a small export is cheap however large the archive is.
     """
+    exports = [source[name] for name in tables]
+    named = Keys(reduce(DataFrame.union, (issues.select("ticket_id") for issues in exports)), "ticket_id")
     with warehouse.update() as draft:
-        draft.seed(TICKET_ARCHIVE, source["ticket_archive"])
-        changes = materialize(_latest_changes(draft.read(TICKET_ARCHIVE), [source[name] for name in tables], desk))
+        archive = draft.seeded(TICKET_ARCHIVE, source["ticket_archive"], named)
+        changes = materialize(_latest_changes(archive, exports, desk))
         draft.amend(TICKET_ARCHIVE, changes)
         _queue_mails(draft, changes, desk, "ticket_id")
 

@@ -56,7 +56,7 @@ class Table:
     on. A table with a `key`, which has no periods, can have single keys replaced without being rewritten.
 
     `lookups` are the columns by which single rows are asked for. Each file is sorted by them, and Parquet keeps a Bloom
-    filter of each per row group.
+    filter of each per row group. Rows that share the first one's value are kept apart by their `kinds`.
     """
 
     name: str
@@ -69,12 +69,13 @@ class Table:
     stamped: bool = False
     key: str | None = None
     lookups: tuple[str, ...] = ()
+    kinds: tuple[str, ...] = ()
 
     @property
     def changes(self) -> Table:
         """The rows that replace or remove keys of this table; for each key, the highest `change_no` holds."""
         schema = f"{self.schema}, change_no struct<version: int, step: int>, removed boolean"
-        return Table(f"{self.name}.changes", schema, lookups=self.lookups)
+        return Table(f"{self.name}.changes", schema, lookups=self.lookups, kinds=self.kinds)
 
     def write(self, rows: DataFrame, path: str) -> None:
         """Write the declared columns of `rows` to a path that does not exist yet."""
@@ -89,7 +90,7 @@ class Table:
         elif folders:
             rows = rows.hint("rebalance", *folders)
         elif self.lookups:
-            rows = rows.sortWithinPartitions(*self.lookups)
+            rows = rows.sortWithinPartitions(self.lookups[0], *self.kinds, *self.lookups[1:])
         if self.format == "csv":
             rows = rows.toDF(*(self.headings.get(name, name) for name in rows.columns))
         rows.write.save(path, self.format, partitionBy=folders, **self._write_options())

@@ -15,7 +15,7 @@ from concurrent.futures import Executor, Future, ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftdesk.dates import ALL_DATES, DateSpan
@@ -99,18 +99,21 @@ class Version:
         in_span = isinstance(dates, DateSpan) and dates != ALL_DATES
         return rows.where(dates.holds(rows[table.dated_by])) if in_span else rows
 
-    def lookup(self, table: Table, keys: Keys) -> DataFrame:
-        """A table's rows that have one of some keys. For one of its `lookups`, only their row groups are read."""
-        rows = self._matching(table, keys)
+    def lookup(self, table: Table, keys: Keys, wanted: Column | str = "true") -> DataFrame:
+        """A table's `wanted` rows that have one of some keys. For one of its `lookups`, only their row groups are read.
+
+        A condition on the table's `kinds` also skips the unwanted rows of a key that has very many.
+        """
+        rows = self._matching(table, keys).where(wanted)
         if not (table.key and self.paths(table.changes)):
             return rows
         changes = self._matching(table.changes, keys)
         if keys.column == table.key:
-            return _with_changes(rows, changes, table.key)
-        # A row may have had the wanted value only before its last change, or only since.
-        candidates = Keys(rows.select(table.key).union(changes.select(table.key)), table.key)
+            return _with_changes(rows, changes, table.key).where(wanted)
+        # A row may have had the wanted values only before its last change, or only since.
+        candidates = Keys(rows.select(table.key).union(changes.where(wanted).select(table.key)), table.key)
         current = _with_changes(rows, self._matching(table.changes, candidates), table.key)
-        return keys.keep(current, ALWAYS_PUSHED_KEYS)
+        return keys.keep(current, ALWAYS_PUSHED_KEYS).where(wanted)
 
     def added_since(self, table: Table, number: int) -> DataFrame:
         """The rows that versions after the given one added to a stamped table. Older folders are not opened."""
@@ -166,6 +169,13 @@ class Draft(Version):
         if table.name not in self._folders:
             self.append(table, rows)
 
+    def seeded(self, table: Table, rows: DataFrame, keys: Keys, wanted: Column | str = "true") -> DataFrame:
+        """At least what `lookup` finds after `seed`. A table that has only just been written is not worth searching."""
+        if table.name in self._folders:
+            return self.lookup(table, keys, wanted)
+        self.append(table, rows)
+        return self.read(table)
+
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows, creating the table if it is missing. A keyed table takes only keys that it has never held."""
         self._write(table, rows.withColumn(STAMP, F.lit(self.number)) if table.stamped else rows, self.number)

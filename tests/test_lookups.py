@@ -1,13 +1,16 @@
 """A batch reads only the tickets that it names. All tickets and mail are made up."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
 from shiftdesk.operators.pruning import PUSHED_KEY_BYTES, Keys
 from shiftdesk.plans.mail.continuous import record_desk_cycles, record_mail_cycles
-from shiftdesk.plans.mail.jobs import NEW_TICKETS, TRIAGE_LOG
+from shiftdesk.plans.mail.jobs import NEW_TICKETS, TRIAGE_LOG, run_desk_cycle
 from shiftdesk.plans.tickets.archive import TICKET_ARCHIVE
 from shiftdesk.plans.tickets.jobs import LAST_FETCHED, TICKET_CHANGES, record_snapshots
+from shiftdesk.settings import DESK
 from shiftdesk.sinks.table import LOOKUP_GROUP_ROWS, Table
 from shiftdesk.sinks.warehouse import Warehouse
 from tests.support.frames import frame, rows_of
@@ -44,10 +47,18 @@ def desks(spark):
 
 
 def assert_cost_does_not_follow_history(desks, record):
+    def job(warehouse):
+        with warehouse.update() as draft:
+            record(draft)
+
+    assert_job_does_not_follow_history(desks, job)
+
+
+def assert_job_does_not_follow_history(desks, job):
     works = []
     for warehouse in desks:
-        with recorded_work() as work, warehouse.update() as draft:
-            record(draft)
+        with recorded_work() as work:
+            job(warehouse)
         works.append(work)
     small, large = works
     assert 0 < large.read_rows < 1.5 * small.read_rows and large.read_rows < 16 * LOOKUP_GROUP_ROWS
@@ -77,6 +88,40 @@ def test_the_whole_desk_reads_only_what_its_mail_and_snapshots_name(desks):
     assert rows_of(desks[1].latest().lookup(TICKET_ARCHIVE, ids), "ticket_id") == [("BI-new",)]
 
 
+def test_a_later_desk_cycle_reads_only_what_its_exports_name(desks):
+    source = {
+        "messages": frame("messages", [mail(3 * 10**6, f"RE: {7_919 * 8} of the figures")]),
+        "issues": frame("issues", [snapshot(3, "BI-12348", says=["#S news"])]),
+        "desk_rules": frame("desk_rules", RULES),
+        "ticket_archive": frame("ticket_archive"),
+    }
+    assert_job_does_not_follow_history(desks, lambda warehouse: run_desk_cycle(source, warehouse))
+    assert rows_of(desks[1].read(TRIAGE_LOG).where("message_id = 3000000"), "reply_to") == [("BI-8",)]
+    [(comments,)] = rows_of(desks[1].read(TICKET_ARCHIVE).where("ticket_id = 'BI-12348'"), "comments")
+    assert "news" in comments
+
+
+def test_the_closed_tickets_of_a_very_common_subject_are_not_read(spark):
+    def desk_of(size):
+        history = spark.range(size, numPartitions=1).selectExpr(
+            "concat('BI-', id) AS ticket_id",
+            "if(id % 3 = 0, 'Daily figures', string(id)) AS summary",
+            "CASE WHEN id IN (3, 9) THEN 'Open' WHEN id % 2 = 0 THEN 'Done' ELSE 'Closed' END AS status",
+        )
+        changed = [("BI-3", "Daily figures", "Done"), ("BI-6", "Daily figures", "Reopened")]
+        changed = frame("ticket_id string, summary string, status string", changed)
+        warehouse, columns = Warehouse.scratch(spark), frame("ticket_archive").schema
+        with warehouse.update() as draft:
+            draft.append(TICKET_ARCHIVE, history.to(columns))
+            draft.amend(TICKET_ARCHIVE, changed.to(columns))
+        return warehouse
+
+    desks, desk = [desk_of(size) for size in SIZES], replace(DESK, closed_to_replies=("Done", "Closed"))
+    messages, rules = frame("messages", [mail(1, "RE: Daily figures")]), frame("desk_rules", RULES)
+    assert_cost_does_not_follow_history(desks, lambda draft: record_mail_cycles(draft, messages, rules, 300, desk))
+    assert [rows_of(warehouse.read(TRIAGE_LOG), "reply_to") for warehouse in desks] == [[("BI-6",)]] * 2
+
+
 def test_scattered_ids_cost_one_row_group_each(desks):
     ids = [(f"BI-{10_000 * number}",) for number in range(1, 21)] + [(f"BI-absent-{number}",) for number in range(60)]
     with recorded_work() as work:
