@@ -10,15 +10,17 @@ an end id. The stream is cut into blocks, which are coded independently by the o
     check    the CRC-32 of header and index (u4)
     blocks   64 coder states (u8), then their stream (u4)
 
-The Parquet table `manifest.parquet` lists the files with their places in the whole corpus. It is written last, so a
-folder without it is unfinished.
+The Parquet table `manifest.parquet` lists the files with their places in the whole corpus and their checks, so that no
+file can pass for another. It is written last, so a folder without it is unfinished.
 """
 
 from __future__ import annotations
 
+import os
 import struct
 import zlib
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from typing import BinaryIO
 
 import numpy as np
@@ -52,7 +54,8 @@ _HEADER = "<8sQIII"
 _BLOCK = np.dtype([("end", "<u8"), ("crc32", "<u4")])
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("n_tokens", "<i8")])
 _LISTING = """file string, task int, n_documents bigint, n_tokens bigint, n_bytes bigint,
-    first_doc_id bigint, last_doc_id bigint"""
+    first_doc_id bigint, last_doc_id bigint, index_crc32 bigint"""
+_DAMAGE = "file string, problem string, start bigint, n_tokens bigint, first_doc_id bigint, last_doc_id bigint"
 
 
 class DamagedTokenFile(ValueError):
@@ -64,10 +67,10 @@ def write_token_files(
 ) -> DataFrame:
     """Write the ids of all documents, each followed by `end_id`, into a new folder. Returns its manifest.
 
-    Nothing else is put around a text, and the tokenizer should neither pad nor truncate. A null or empty text is just
-    the end id, and a text of any length stays whole in one file. Every row is written: those without an id first, and
-    those that share one in the order of their texts' hashes. Other columns are ignored, and an empty table gives an
-    empty manifest. A task that Spark repeats writes the same files again.
+    Nothing else is put around a text, and any padding or truncation that the tokenizer is set to is ignored. A null or
+    empty text is just the end id, and a text of any length stays whole in one file. Every row is written: those without
+    an id first, and those that share one in the order of their texts' hashes. Other columns are ignored, and an empty
+    table gives an empty manifest. A task that Spark repeats writes the same files again.
     """
     spark, target = documents.sparkSession, Folder(documents.sparkSession, folder)
     if target.names():
@@ -80,12 +83,14 @@ def write_token_files(
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, (own_tokenizer, known) = TaskContext.get().partitionId(), shared.value
         own_tokenizer.encode_special_tokens = special_as_text
+        own_tokenizer.no_padding()
+        own_tokenizer.no_truncation()
         encoded = _encoded(batches, WordCache(own_tokenizer, known), end_id)
         for number, rows in enumerate(_in_files(encoded, file_tokens)):
             name, parts = f"part-{task:08d}-{number:05d}.tokens", pack_file(rows)
             store.save(name, parts)
             sizes = len(rows), pc.sum(pc.list_value_length(rows["ids"])).as_py(), sum(map(len, parts))
-            entry = name, task, *sizes, *pc.min_max(rows["doc_id"]).as_py().values()
+            entry = name, task, *sizes, *pc.min_max(rows["doc_id"]).as_py().values(), zlib.crc32(parts[0])
             yield pa.record_batch([[value] for value in entry], listing)
 
     order = "doc_id", F.xxhash64("text")
@@ -109,20 +114,49 @@ def read_token_files(
     store = store_of(source)
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for name, first_token, first in (row.values() for batch in batches for row in batch.to_pylist()):
+        for name, check, first_token, first in (row.values() for batch in batches for row in batch.to_pylist()):
             with store.open(name.encode()) as file:
-                doc_ids, offsets, ids = TokenFile(file, name).documents(first, first + task_tokens)
+                doc_ids, offsets, ids = TokenFile(file, name, check).documents(first, first + task_tokens)
             inner = offsets - offsets[0]
             lists = pa.ListArray.from_arrays(inner, ids.view(np.int32))
             values = Texts(ids.astype("<u4", copy=False).view(np.uint8), 4 * inner).to_arrow() if packed else lists
             yield pa.record_batch({"doc_id": doc_ids, "start": first_token + offsets[:-1], "ids": values})
 
     firsts = F.sequence(F.lit(0), F.col("n_tokens") - 1, F.lit(task_tokens))
-    stretches = spark.read.parquet(f"{source.path}/{MANIFEST}").select("file", "first_token", F.explode(firsts))
+    manifest = spark.read.parquet(f"{source.path}/{MANIFEST}")
+    stretches = manifest.select("file", "index_crc32", "first_token", F.explode(firsts))
     schema = f"doc_id bigint, start bigint, ids {'binary' if packed else 'array<int>'}"
     return stretches.repartition(max(1, stretches.count())).mapInArrow(read, schema)
 
 
+def find_damage(spark: SparkSession, folder: str) -> DataFrame:
+    """Check every block of a folder, and list what cannot be read. A sound folder gives no rows.
+
+    Each row has a `file`, its `problem`, the lost ids as `start` in the corpus and `n_tokens`, and the `first_doc_id`
+    and `last_doc_id` of the documents that they belong to. A file that is missing, is not the listed one or has a
+    damaged index is lost whole; otherwise only its damaged blocks are.
+    """
+    source = Folder(spark, folder)
+    store, schema = store_of(source), to_arrow_schema(StructType.fromDDL(_DAMAGE))
+
+    def losses(listed: dict) -> list[dict]:
+        whole = listed | {"start": listed["first_token"]}
+        try:
+            with store.open(listed["file"].encode()) as file:
+                opened = TokenFile(file, listed["file"], listed["index_crc32"])
+                return [whole | block | {"start": whole["start"] + block["start"]} for block in opened.damaged_blocks()]
+        except FileNotFoundError:
+            return [whole | {"problem": "it is missing"}]
+        except DamagedTokenFile as error:
+            return [whole | {"problem": str(error).removeprefix(f"{listed['file']}: ")}]
+
+    def check(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.RecordBatch.from_pylist(losses(listed), schema) for batch in batches for listed in batch.to_pylist())
+
+    manifest = spark.read.parquet(f"{source.path}/{MANIFEST}")
+    return manifest.repartition(max(1, manifest.count())).mapInArrow(check, _DAMAGE)
+
+
 def pack_file(rows: pa.Table) -> list[bytes]:
     """The parts of the file that holds some rows of `doc_id` and `ids`."""
     ids = pc.list_flatten(rows["ids"]).to_numpy()
@@ -139,15 +173,21 @@ def pack_file(rows: pa.Table) -> list[bytes]:
 
 
 class TokenFile:
-    """An open token file, of which any stretch can be decoded without the rest."""
+    """An open token file, of which any stretch can be decoded without the rest.
+
+    Its index holds the checksums of all blocks, so the `index_crc32` that a manifest lists vouches for all its ids.
+    """
 
-    def __init__(self, file: BinaryIO, name: str):
-        self._file, self._name = file, name
+    def __init__(self, file: BinaryIO, name: str, index_crc32: int | None = None):
+        self._file, self._name, self._size = file, name, file.seek(0, os.SEEK_END)
+        file.seek(0)
         header = self._read(struct.calcsize(_HEADER))
         magic, self.n_tokens, n_documents, n_shares, index_bytes = struct.unpack(_HEADER, header)
         self._require(magic == _MAGIC, "it is no token file")
         packed = self._read(index_bytes)
-        self._require(zlib.crc32(header + packed).to_bytes(4, "little") == self._read(4), "its index is damaged")
+        check = zlib.crc32(header + packed)
+        self._require(check.to_bytes(4, "little") == self._read(4), "its index is damaged")
+        self._require(index_crc32 in (None, check), "it is not the file that the manifest lists")
         index = zlib.decompress(packed)
         shares = np.frombuffer(index, "<u4", n_shares)
         self._blocks = np.frombuffer(index, _BLOCK, -(-self.n_tokens // BLOCK_TOKENS), shares.nbytes)
@@ -175,10 +215,27 @@ class TokenFile:
         doc_ids = pa.array(some["doc_id"].copy(), mask=~some["has_id"])
         return doc_ids, offsets[first : stop + 1], self.ids(offsets[first], offsets[stop])
 
+    def damaged_blocks(self) -> Iterator[dict]:
+        """The `start` and `n_tokens` of each block that cannot be read, and its first and last document's ids."""
+        offsets = offsets_of(self._documents["n_tokens"])
+        for stretch in self._unreadable(0, self.n_tokens, BLOCKS_AT_ONCE * BLOCK_TOKENS):
+            for start, end in self._unreadable(*stretch, BLOCK_TOKENS):
+                held = self._documents[np.searchsorted(offsets, start, "right") - 1 : np.searchsorted(offsets, end)]
+                doc_ids = held["doc_id"][held["has_id"]].tolist() or [None]
+                ends = {"first_doc_id": doc_ids[0], "last_doc_id": doc_ids[-1]}
+                yield {"problem": "a block is damaged", "start": start, "n_tokens": end - start, **ends}
+
+    def _unreadable(self, start: int, end: int, stride: int) -> Iterator[tuple[int, int]]:
+        for stretch in pairwise([*range(start, end, stride), end]):
+            try:
+                self.ids(*stretch)
+            except DamagedTokenFile:
+                yield stretch
+
     def _read(self, size: int) -> bytes:
-        content = self._file.read(size)
-        self._require(len(content) == size, "it is cut short")
-        return content
+        """A damaged header may state any size, so no room is taken for more than the file has."""
+        self._require(self._file.tell() + size <= self._size, "it is cut short")
+        return self._file.read(size)
 
     def _require(self, condition: bool, problem: str) -> None:
         if not condition:

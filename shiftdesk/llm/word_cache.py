@@ -6,6 +6,7 @@ the ids of its words laid end to end, and most words have been seen before.
 
 from __future__ import annotations
 
+import re
 import unicodedata
 from functools import cached_property
 from operator import itemgetter
@@ -23,6 +24,7 @@ CACHED_WORD_BYTES = 64
 
 _BYTES_PER_CALL = 2_000
 _PUNCTUATION = b".,;:!?"
+_SPANS_WORDS = re.compile(rf"\s|.[{_PUNCTUATION.decode()}]")
 # A tokenizer is asked word by word only if that gives the right ids for this text.
 _TRIAL = " One word,  two\twords.\r\n\nIt's 12.5; café! Да? of the\x0b\x0cend: "
 
@@ -43,6 +45,8 @@ class WordCache:
     @cached_property
     def goes_by_word(self) -> bool:
         """Whether the tokenizer treats words one by one. If not, it is given whole texts."""
+        if any(_SPANS_WORDS.search(added.content) for added in self._tokenizer.get_added_tokens_decoder().values()):
+            return False
         return np.array_equal(self._by_word(Texts.of(pa.array([_TRIAL])))[0], self._whole(_TRIAL.encode()))
 
     def _whole(self, text: bytes) -> np.ndarray:

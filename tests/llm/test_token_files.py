@@ -17,7 +17,14 @@ from tokenizers import Tokenizer
 from shiftdesk.llm import queries, rans
 from shiftdesk.llm.rans import BLOCK_TOKENS, FrequencyTable
 from shiftdesk.llm.texts import Texts
-from shiftdesk.llm.token_files import DamagedTokenFile, TokenFile, pack_file, read_token_files, write_token_files
+from shiftdesk.llm.token_files import (
+    DamagedTokenFile,
+    TokenFile,
+    find_damage,
+    pack_file,
+    read_token_files,
+    write_token_files,
+)
 from shiftdesk.llm.word_cache import WordCache
 from tests.llm.corpora import documents, prose, sample_documents
 from tests.support.frames import rows_of
@@ -112,6 +119,42 @@ def test_a_tokenizer_that_keeps_spaces_is_given_whole_texts():
     assert words.encode(Texts.of(pa.array([text])))[0].tolist() == ids_of(tokenizer, text) and not words.goes_by_word
 
 
+@pytest.mark.parametrize("added", ["new york", "etc."])
+def test_an_added_token_that_spans_words_stays_one_token(added):
+    tokenizer, text = queries.word_tokenizer(), "new cars. etc and york, new york etc."
+    tokenizer.add_tokens([added])
+    assert WordCache(tokenizer, {}).encode(Texts.of(pa.array([text])))[0].tolist() == ids_of(tokenizer, text)
+
+
+def test_a_tokenizer_that_is_set_to_truncate_and_pad_still_writes_whole_texts(spark, tokenizer, tmp_path):
+    limited, text = queries.word_tokenizer(), prose(1, 200)
+    limited.enable_truncation(16)
+    limited.enable_padding(length=4_000)
+    write_token_files(documents([(1, text)]), f"{tmp_path}/ids", limited, 1)
+    assert rows_of(read_token_files(spark, f"{tmp_path}/ids")) == [(1, 0, [*ids_of(tokenizer, text), 1])]
+    assert limited.truncation["max_length"] == 16
+
+
+def test_a_check_names_the_lost_blocks_and_the_missing_and_exchanged_files(spark, tokenizer, tmp_path):
+    half, folder = BLOCK_TOKENS // 2, tmp_path / "ids"
+    rows = documents([(doc_id, "a " * (half - 1)) for doc_id in range(20)])
+    write_token_files(rows, str(folder), tokenizer, 1, file_tokens=4 * half)
+    assert rows_of(find_damage(spark, str(folder))) == []
+    sound, exchanged, flipped, short, missing = sorted(folder.glob("*.tokens"))
+    exchanged.write_bytes(sound.read_bytes())
+    with pytest.raises(Exception, match="not the file that the manifest lists"):
+        read_token_files(spark, str(folder)).collect()
+    flipped.write_bytes(flipped.read_bytes()[:-64] + b"\xff" * 64)
+    os.truncate(short, short.stat().st_size - 1)
+    missing.unlink()
+    assert rows_of(find_damage(spark, str(folder))) == [
+        (exchanged.name, "it is not the file that the manifest lists", 4 * half, 4 * half, 4, 7),
+        (flipped.name, "a block is damaged", 10 * half, 2 * half, 10, 11),
+        (short.name, "a block is damaged", 14 * half, 2 * half, 14, 15),
+        (missing.name, "it is missing", 16 * half, 4 * half, 16, 19),
+    ]
+
+
 def test_odd_rows_come_back_in_order_from_many_files_and_tasks(spark, tokenizer, tmp_path, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = [(None, "no id"), (-(2**63), 'a " is the end id'), (1, None), (2, ""), (3, " \n"), *[(4, "Twice.")] * 2]
