@@ -37,7 +37,9 @@ class FrequencyTable:
     @staticmethod
     def of(ids: np.ndarray) -> FrequencyTable:
         """The table that suits some ids. Each that occurs gets a share of at least one."""
-        counts = np.bincount(ids)
+        # Counting widens the ids to 64 bits, so they are taken a part at a time.
+        parts, entries = np.split(ids, range(SCALE, len(ids), SCALE)), int(ids.max()) + 1
+        counts = sum(np.bincount(part, minlength=entries) for part in parts)
         spare = SCALE - np.count_nonzero(counts)
         if spare < 0:
             raise ValueError(f"A table holds at most {SCALE} different ids.")
