@@ -28,15 +28,16 @@ Handler = Callable[[str | None, str | None], object]
 class Handlers:
     """The handler of each task name, and one for all other names.
 
-    A request may take `deadline_s` seconds, or as long as `deadlines_s` allows its task name. Handlers run on the
-    executors, in a supervised process of their own. Spark repeats the work of a lost executor, so they must be safe to
-    call twice.
+    A request may take `deadline_s` seconds, or as long as `deadlines_s` allows its task name, and `memory_bytes` if
+    that is set. Handlers run on the executors, in a supervised process of their own. Spark repeats the work of a lost
+    executor, so they must be safe to call twice.
     """
 
     by_name: Mapping[str, Handler] = field(default_factory=dict)
     default: Handler | None = None
     deadline_s: float = DEADLINE_S
     deadlines_s: Mapping[str, float] = field(default_factory=dict)
+    memory_bytes: int | None = None
 
     def error_of(self, task_name: str, params: str | None, customer: str | None) -> str | None:
         """Run one task in this process, and say what went wrong, if anything."""
@@ -57,13 +58,13 @@ class Handlers:
 def apply_handlers(work: DataFrame, handlers: Handlers) -> DataFrame:
     """Run every task. Its `params` give way to `error_text`, `status` and `worker`.
 
-    A handler that raises, overruns its deadline or kills its process fails its own row and touches no other.
+    A handler that raises, overruns its deadline or memory, or kills its process fails its own row and touches no other.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             calls = list(map(handlers.call_for, batch["task_name"], batch["params"], batch["customer"]))
-            yield batch.drop(columns="params").assign(error_text=run_supervised(calls))
+            yield batch.drop(columns="params").assign(error_text=run_supervised(calls, handlers.memory_bytes))
 
     send_with_tasks(__name__)
     send_with_tasks(run_supervised.__module__)

@@ -8,11 +8,13 @@ from __future__ import annotations
 
 import math
 import os
+import resource
 import signal
 import sys
 from collections.abc import Callable, Sequence
 from contextlib import suppress
 from multiprocessing.connection import Connection, Pipe
+from pathlib import Path
 from typing import NoReturn
 
 # How long after a deadline a child ends by itself, in case its parent was killed before it could see to that.
@@ -22,21 +24,24 @@ _ORPHAN_GRACE_S = 5
 Call = tuple[Callable[[], str | None], float]
 
 
-def run_supervised(calls: Sequence[Call]) -> list[str | None]:
-    """Make each call once, and say for each what went wrong, if anything."""
+def run_supervised(calls: Sequence[Call], memory_bytes: int | None = None) -> list[str | None]:
+    """Make each call once, and say for each what went wrong, if anything.
+
+    On Linux, a call that asks for more than `memory_bytes` beyond what its process already had gets a `MemoryError`.
+    """
     errors = []
     while len(errors) < len(calls):
-        errors += _run_in_one_child(calls[len(errors) :])
+        errors += _run_in_one_child(calls[len(errors) :], memory_bytes)
     return errors
 
 
-def _run_in_one_child(calls: Sequence[Call]) -> list[str | None]:
+def _run_in_one_child(calls: Sequence[Call], memory_bytes: int | None) -> list[str | None]:
     """The outcomes up to and including that of the first call that the child does not survive."""
     reports, reporter = Pipe(duplex=False)
     _flush()
     if (child := os.fork()) == 0:
         reports.close()
-        _serve(calls, reporter)
+        _serve(calls, reporter, memory_bytes)
     reporter.close()
     errors, overdue = [], False
     try:
@@ -55,12 +60,16 @@ def _run_in_one_child(calls: Sequence[Call]) -> list[str | None]:
     return [*errors, f"The handler's process ended with {cause}."]
 
 
-def _serve(calls: Sequence[Call], reporter: Connection) -> NoReturn:
+def _serve(calls: Sequence[Call], reporter: Connection, memory_bytes: int | None) -> NoReturn:
     """The child leads a process group, so that what a call starts is killed with it. It never returns to Spark."""
     try:
         os.setpgid(0, 0)
         signal.signal(signal.SIGALRM, signal.SIG_DFL)
+        # A process that a call forks must neither hide the child's death by holding the pipe, nor report in its name.
+        os.register_at_fork(after_in_child=reporter.close)
         for call, deadline_s in calls:
+            if memory_bytes is not None:
+                _allow_further_memory(memory_bytes)
             signal.alarm(math.ceil(deadline_s) + _ORPHAN_GRACE_S)
             error = call() or ""
             _flush()
@@ -70,6 +79,12 @@ def _serve(calls: Sequence[Call], reporter: Connection) -> NoReturn:
         os._exit(1)
 
 
+def _allow_further_memory(memory_bytes: int) -> None:
+    data_pages = int(Path("/proc/self/statm").read_text().split()[5])
+    limit, (_, hard) = data_pages * resource.getpagesize() + memory_bytes, resource.getrlimit(resource.RLIMIT_DATA)
+    resource.setrlimit(resource.RLIMIT_DATA, (limit if hard == resource.RLIM_INFINITY else min(limit, hard), hard))
+
+
 def _kill(child: int) -> None:
     for kill in (os.killpg, os.kill):
         with suppress(ProcessLookupError):

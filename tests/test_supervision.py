@@ -57,3 +57,26 @@ def test_what_a_stopped_handler_has_started_is_stopped_with_it(tmp_path):
     beats = Path(tmp_path, "beats").read_text()
     time.sleep(0.3)
     assert Path(tmp_path, "beats").read_text() == beats
+
+
+def test_a_handler_that_forks_neither_hides_its_death_nor_repeats_later_requests(configure, tmp_path):
+    def dies(params, customer):
+        time.sleep(0 if os.fork() else 600)
+        os._exit(3)
+
+    def counted(params, customer):
+        with open(tmp_path / "calls", "a") as calls:
+            calls.write(params)
+
+    configure({"spark.sql.shuffle.partitions": "1"})
+    handlers = Handlers({"dies": dies, "twins": lambda *_: os.fork()}, counted, deadline_s=5)
+    first, *others = outcomes(["dies", "twins", "counted", "counted"], handlers)
+    assert first == ("Error", "The handler's process ended with exit code 3.") and others == [("Done", None)] * 3
+    assert sorted(Path(tmp_path, "calls").read_text()) == ["2", "3"]
+
+
+def test_a_handler_that_takes_too_much_memory_fails_alone(configure):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    sized = {"greedy": lambda *_: bytes(1 << 30), "modest": lambda *_: bytes(16 << 20)}
+    found = outcomes(["modest", "greedy", "modest"], Handlers(sized, memory_bytes=64 << 20))
+    assert found == [("Done", None), ("Error", "MemoryError: "), ("Done", None)]
