@@ -16,7 +16,7 @@ import pyarrow as pa
 from shiftdesk.llm.texts import column
 from shiftdesk.llm.vectors import matrix
 
-_LONG = np.iinfo(np.int64)
+_INT, _LONG = np.iinfo(np.int32), np.iinfo(np.int64)
 # Angles are stored and added as 32-bit floats, which loses under a quarter of this. The rest is done in doubles.
 _ANGLE_SLACK = 4e-6
 _COSINE_SLACK = 1e-9
@@ -54,6 +54,9 @@ class AngledVectors:
     def __init__(self, rows: pa.Table, dimensions: int):
         self.ids = column(rows, "vec_id")
         self._vectors, self._norms = matrix(rows, dimensions), column(rows, "norm")
+        # No partial sum exceeds the product of two norms, so two blocks that are both this short cannot overflow.
+        if self._norms.max(initial=0) ** 2 < _INT.max / 2:
+            self._vectors = self._vectors.astype(np.int32)
         self._angles = rows["angles"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1).T.copy()
 
     def bounds(self, others: AngledVectors, number: int) -> tuple[np.ndarray, np.ndarray]:
@@ -67,9 +70,9 @@ class AngledVectors:
 
     def scores(self, rows: np.ndarray, others: AngledVectors, number: int) -> np.ndarray:
         """The integer inner products of some rows with one of the others, cut off at the ends of a long's range."""
-        vectors, other = self._vectors[rows], others._vectors[number]
+        vectors, other = self._vectors.take(rows, axis=0), others._vectors[number]
         if others._norms[number] * self._norms[rows].max(initial=0) < _LONG.max / 2:
-            return vectors @ other
+            return np.einsum("ij,j->i", vectors, other).astype(np.int64)
         return (vectors.astype(object) @ other.astype(object)).clip(_LONG.min, _LONG.max).astype(np.int64)
 
 

@@ -3,6 +3,7 @@
 import math
 import random
 from dataclasses import replace
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +47,12 @@ def test_the_bounds_hold_every_score_even_for_parallel_opposite_and_zero_vectors
         assert (low <= vectors @ vector).all() and (vectors @ vector <= high).all()
 
 
+def test_scores_are_exact_within_and_between_blocks_of_short_and_long_vectors():
+    blocks = [np.array([[size, size], [-size, -size], [size, 1]]) for size in (5, 23_170, 23_171, 32_768, 2**30)]
+    for rows, others in product(blocks, repeat=2):
+        assert angled(rows, 2).scores(np.arange(3), angled(others, 2), 0).tolist() == (rows @ others[0]).tolist()
+
+
 def test_the_bounds_turn_most_clustered_vectors_away_unscored():
     dice = np.random.default_rng(1)
     vectors = (dice.normal(0, 30, (16, 64))[np.arange(2_000) % 16] + dice.normal(0, 4, (2_000, 64))).astype(np.int64)
