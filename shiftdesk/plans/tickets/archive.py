@@ -12,8 +12,8 @@ from shiftdesk.settings import DESK, Desk
 from shiftdesk.sinks.table import Table
 from shiftdesk.sources.schemas import SCHEMAS
 
-# Many tickets may share a summary, so they lie together, the open ones apart from the closed. An id is in one row group,
-# which its Bloom filter finds.
+# Many tickets may share a summary, so they lie together, the open ones apart from the closed. An id is in one row
+# group, which its Bloom filter finds.
 TICKET_ARCHIVE = Table(
     "ticket_archive", SCHEMAS["ticket_archive"], key="ticket_id", lookups=("summary", "ticket_id"), kinds=("status",)
 )
