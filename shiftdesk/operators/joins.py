@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftdesk.session import split_hot_keys
 
-# Up to this many links per key and in all, facts meet their links where they are read, which saves a shuffle.
+# Up to this many links per key and bytes of links in all, facts meet their links where they are read.
 DIRECT_FAN_OUT = 16
-DIRECT_LINKS = 100_000
+BROADCAST_BYTES = 64 << 20
+# The groups that one task totals or sorts, if every group that can occur does.
+GROUPS_PER_TASK = 1_000_000
+
+_BYTES_PER_VALUE = 8
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -25,20 +30,51 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     return rows.join(lookup.hint("rebalance"), [on] if isinstance(on, str) else list(on), how)
 
 
+def in_parts(rows: DataFrame, groups: int, *keys: str) -> DataFrame:
+    """Deal rows that form up to so many `groups` out by some keys, so that a task's share does not grow with them.
+
+    A shuffle that Spark adds by itself has a fixed number of partitions, and each task before it first holds all the
+    groups that it has read. That is cheaper as long as one task can hold every group, so such rows stay where they are.
+    """
+    if groups <= GROUPS_PER_TASK:
+        return rows
+    parts = max(math.ceil(groups / GROUPS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(parts, *keys)
+
+
+def row_bytes(columns: Sequence[str]) -> Column:
+    """Roughly what some columns of a row take in a broadcast."""
+    return F.octet_length(F.concat_ws("", *columns)) + _BYTES_PER_VALUE * (len(columns) + 1)
+
+
 def sum_over_links(
-    facts: DataFrame, links: DataFrame, key: str, by: Sequence[str], measures: Mapping[str, Column]
+    facts: DataFrame,
+    links: DataFrame,
+    key: str,
+    by: Sequence[str],
+    measures: Mapping[str, Column],
+    periods: int = 1,
+    deal: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Sum measures per the `by` columns of `facts` and all columns of `links` but the `key` that ties the two.
 
     A fact counts once for every link with its key, and a sum without values is null. Repeated links become a
     weight. If some key has many links, or there are too many to broadcast, facts are totalled per key before they
-    meet them, so that a hot key is neither multiplied out nor shuffled row by row.
+    meet them, so that a hot key is neither multiplied out nor joined in one task.
+
+    The `by` columns take up to `periods` different values, by which the work is cut `in_parts`. A caller that needs the
+    sums laid out in some way can `deal` the linked facts out itself, by any of the columns that they are summed by.
     """
     links, labels = links.dropna(subset=key), [name for name in links.columns if name != key]
     weighted = links.groupBy(key, *labels).agg(F.count("*").alias("_weight"))
     facts = facts.select(key, *by, *(value.alias(name) for name, value in measures.items()))
-    widest, all_links = links.groupBy(key).count().agg(F.max("count"), F.sum("count")).fillna(0).first()
-    if widest > DIRECT_FAN_OUT or all_links > DIRECT_LINKS:
-        facts = facts.groupBy(key, *by).agg(*(F.sum(name).alias(name) for name in measures))
-    sums = (F.sum(F.col(name) * F.col("_weight")).alias(name) for name in measures)
-    return join_lookup(facts, weighted, key).groupBy(*by, *labels).agg(*sums)
+    per_key = links.groupBy(key).agg(F.count("*").alias("_links"), F.sum(row_bytes(links.columns)).alias("_bytes"))
+    sizes = per_key.agg(F.max("_links"), F.sum("_links"), F.sum("_bytes"))
+    widest, all_links, link_bytes = sizes.fillna(0).first()
+    groups, small = periods * all_links, link_bytes <= BROADCAST_BYTES
+    if widest > DIRECT_FAN_OUT or not small:
+        facts = in_parts(facts, groups, key, *by).groupBy(key, *by).agg(*(F.sum(name).alias(name) for name in measures))
+    linked = facts.join(F.broadcast(weighted), key) if small else in_parts(facts, groups, key).join(weighted, key)
+    linked = linked.select(*by, *labels, *((F.col(name) * F.col("_weight")).alias(name) for name in measures))
+    dealt = deal(linked) if deal else in_parts(linked, groups, *by, *labels)
+    return dealt.groupBy(*by, *labels).agg(*(F.sum(name).alias(name) for name in measures))

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shiftdesk.dates import DateSpan
 from shiftdesk.functions.clock import HALF_HOUR_S, period_start
-from shiftdesk.operators.joins import join_lookup, sum_over_links
+from shiftdesk.operators.joins import in_parts, join_lookup, sum_over_links
 from shiftdesk.settings import HEAD_OFFICE_ZONE
 from shiftdesk.sources.tables import Source
 
@@ -90,13 +92,40 @@ class Star:
         A fact counts in full once for every row that links its queue to a mart skill.
         """
         measures = {"offered": offered_calls()} | {name: F.col(name) for name in ACTUAL_MEASURES}
-        facts = self.queue_facts.join(self.calendar, STORED_TIME)
-        return sum_over_links(facts, self.mart_skills().select("queue_id", *skill), "queue_id", time, measures)
+        return self._totals(self.queue_facts, self.mart_skills().select("queue_id", *skill), time, measures)
 
     def plan_totals(self, wanted: Column, measures: Mapping[str, Column]) -> DataFrame:
         """Sums over the wanted plan facts per local interval and skill name. Skills that share a name are pooled."""
-        facts = self.plan_facts.where(wanted).join(self.calendar, STORED_TIME)
-        return sum_over_links(facts, self.mart_skills().select(*SKILL).distinct(), "skill_id", LOCAL_TIME, measures)
+        skills = self.mart_skills().select(*SKILL).distinct()
+        return self._totals(self.plan_facts.where(wanted), skills, LOCAL_TIME, measures)
+
+    def dealt(self, rows: DataFrame, *keys: str, time: Sequence[str] = LOCAL_TIME) -> DataFrame:
+        """Rows about skills at some `time`, dealt out by keys over tasks whose number grows with the two lookups."""
+        return in_parts(rows, self._periods(time) * self._extent.skills, *keys)
+
+    def _totals(
+        self, facts: DataFrame, links: DataFrame, time: Sequence[str], measures: Mapping[str, Column]
+    ) -> DataFrame:
+        """Calls and plans are dealt out alike, by time and skill name, so they can be joined where they are summed."""
+        key, *labels = links.columns
+        keys = [*time, *(["skill_name"] if "skill_name" in labels else labels)]
+        timed = facts.join(self.calendar, STORED_TIME)
+        return sum_over_links(
+            timed, links, key, time, measures, self._periods(time), lambda rows: self.dealt(rows, *keys, time=time)
+        )
+
+    def _periods(self, time: Sequence[str]) -> int:
+        """How many values some columns of the calendar can take together."""
+        calendar = self._extent.calendar
+        return min(calendar.half_hours, math.prod(calendar[name] for name in time))
+
+    @cached_property
+    def _extent(self) -> Row:
+        """The sizes of the lookups. They bound the number of totals, so the facts need not be read to be counted."""
+        values = (F.size(F.collect_set(name)).alias(name) for name in self.calendar.columns)
+        calendar = self.calendar.agg(F.struct(F.count("*").alias("half_hours"), *values)).scalar()
+        skills = self.mart_skills().select(*SKILL, *MART_IDS).distinct().agg(F.count("*").alias("skills"))
+        return skills.withColumn("calendar", calendar).first()
 
 
 def zone_calendar(bridge: DataFrame, zone: str) -> DataFrame:
