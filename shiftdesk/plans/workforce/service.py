@@ -67,6 +67,7 @@ def worst_intervals(star: Star, places: int = 5, least_offered: int = 10) -> Dat
         service_level(star.without_day_level())
         .where(F.col("offered") >= least_offered)
         .withColumn("week_start", week_start(F.col("local_date")))
+        .transform(star.dealt, *SKILL, "week_start")
         .withColumn("place", F.row_number().over(worst_first))
         .where(F.col("place") <= places)
         .select(*SKILL, "week_start", "place", *LOCAL_TIME, "offered", "service_level")

@@ -68,3 +68,7 @@ def test_sums_in_parts_equal_a_plain_join(monkeypatch, fan_out, broadcast_bytes)
     facts = frame("key int, hour int, value bigint", [(n % 3, n % 4, n if n % 4 else None) for n in range(60)])
     sums = joins.sum_over_links(facts, links, "key", ["hour"], {"value": F.col("value")}, periods=4)
     assert rows_of(sums) == rows_of(facts.join(links, "key").groupBy("hour", "label").sum("value"))
+
+
+def test_worst_intervals_are_ranked_in_more_tasks(assert_tasks_follow_skills):
+    assert_tasks_follow_skills(lambda source: service.worst_intervals(Star.read(source), places=2))
