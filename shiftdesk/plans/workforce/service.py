@@ -85,6 +85,7 @@ def volume_anomalies(star: Star, least_peers: int = 8, spreads: float = 5) -> Da
         service_level(star.without_day_level())
         .dropna(subset="offered")
         .withColumn("weekend", is_weekend(F.col("local_date")))
+        .transform(star.dealt, *SKILL, "interval_name")
         .withColumns({"peers": F.count("*").over(peers), "usual": F.percentile("offered", 0.5).over(peers)})
         .where(F.col("peers") >= least_peers)
         .withColumn("spread", F.percentile(distance, 0.5).over(peers))

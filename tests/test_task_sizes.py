@@ -72,3 +72,7 @@ def test_sums_in_parts_equal_a_plain_join(monkeypatch, fan_out, broadcast_bytes)
 
 def test_worst_intervals_are_ranked_in_more_tasks(assert_tasks_follow_skills):
     assert_tasks_follow_skills(lambda source: service.worst_intervals(Star.read(source), places=2))
+
+
+def test_usual_volumes_are_found_in_more_tasks(assert_tasks_follow_skills):
+    assert_tasks_follow_skills(lambda source: service.volume_anomalies(Star.read(source), least_peers=4))
