@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shiftdesk.operators.joins import join_lookup
 from shiftdesk.operators.relational import spread
 from shiftdesk.plans.workforce.intervals import forecast_workload, queue_actuals, staffing_levels, whole_plan
 from shiftdesk.plans.workforce.star import ACTUAL_MEASURES, LOCAL_TIME, MART_IDS, NAMED_SLOT, SKILL, Star
@@ -22,16 +21,17 @@ def in_regions(regions: Sequence[int] | None) -> Column:
 
 def placed_actuals(star: Star, regions: Sequence[int] | None = None) -> DataFrame:
     """Each row of actuals, once for every place that its skill has in the mart."""
-    places = star.mart_skills().where(in_regions(regions)).select("skill_id", *MART_IDS).distinct()
-    return join_lookup(queue_actuals(star), places, "skill_id").select(*MART_IDS, *LOCAL_TIME, *SKILL, *ACTUAL_MEASURES)
+    placed = star.placed(queue_actuals(star), in_regions(regions))
+    return placed.select(*MART_IDS, *LOCAL_TIME, *SKILL, *ACTUAL_MEASURES)
 
 
 def planned_actuals(star: Star, regions: Sequence[int] | None = None) -> DataFrame:
     """The `placed_actuals` beside their plan, if any, and whether their interval is `on_grid`."""
     return (
-        placed_actuals(star, regions)
+        queue_actuals(star)
         .join(whole_plan(star), NAMED_SLOT, "left")
-        .join(star.grid_intervals().withColumn("on_grid", F.lit(True)), "interval_name", "left")
+        .transform(star.placed, in_regions(regions))
+        .join(F.broadcast(star.grid_intervals().withColumn("on_grid", F.lit(True))), "interval_name", "left")
         .fillna(False, "on_grid")
     )
 

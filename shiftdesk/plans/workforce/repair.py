@@ -56,15 +56,22 @@ def repair_mart(
     if not reached:
         return
     star = replace(star, calendar=star.calendar.where(F.col("local_date").isin(reached)))
-    planned = materialize(planned_actuals(star.within(DateSpan(min(reached), max(reached)))))
+    star = star.within(DateSpan(min(reached), max(reached)))
+    planned = materialize(planned_actuals(star))
+    rejected, mart = rejected_actuals(planned), interval_mart(planned)
     with warehouse.update() as draft:
-        _restate(draft, REJECTED_ACTUALS, rejected_actuals(planned), reached)
-        if restated := _restate(draft, INTERVAL_MART, interval_mart(planned), reached):
-            draft.append(MART_CHANGES, changed_figures(*restated))
-
-
-def changed_figures(old: DataFrame, new: DataFrame) -> DataFrame:
-    """One row per cell and measure whose total differs between two states of the mart."""
+        _restate(draft, REJECTED_ACTUALS, rejected, _differing(draft, REJECTED_ACTUALS, rejected, reached, star))
+        changes = materialize(changed_figures(_stored(draft, INTERVAL_MART, reached), mart, star))
+        # A changed figure proves its date stale, so only the other dates are compared in all their columns.
+        stale = _dates(changes, "date")
+        stale += _differing(draft, INTERVAL_MART, mart, sorted(set(reached) - set(stale)), star)
+        _restate(draft, INTERVAL_MART, mart, stale)
+        if stale:
+            draft.append(MART_CHANGES, changes)
+
+
+def changed_figures(old: DataFrame, new: DataFrame, star: Star) -> DataFrame:
+    """One row per cell and measure whose total differs between two states of a star's mart."""
     is_old = F.col("is_old")
     totals = (
         F.struct(
@@ -74,23 +81,34 @@ def changed_figures(old: DataFrame, new: DataFrame) -> DataFrame:
         )
         for name in LOGGED_MEASURES
     )
-    cells = _both(old, new).groupBy(*CELL).agg(F.array(*totals).alias("totals"), (~F.bool_or(is_old)).alias("new_cell"))
+    both = star.dealt(_both(old, new), *CELL)
+    cells = both.groupBy(*CELL).agg(F.array(*totals).alias("totals"), (~F.bool_or(is_old)).alias("new_cell"))
     return cells.select(*CELL, F.inline("totals"), "new_cell").where("old_value IS DISTINCT FROM new_value")
 
 
-def _restate(draft: Draft, table: Table, rows: DataFrame, dates: Sequence[date]) -> tuple[DataFrame, DataFrame] | None:
-    """Store the rows of those of the dates on which they differ from the table. Gives its old and new rows there."""
-    stored = draft.read(table, table.periods_at(dates)).where(F.col(table.dated_by).isin(dates))
-    rows = rows.select(*stored.columns)
+def _differing(draft: Draft, table: Table, rows: DataFrame, dates: Sequence[date], star: Star) -> list[date]:
+    """Those of the dates on which some rows differ from the table's."""
+    if not dates:
+        return []
+    stored = _stored(draft, table, dates)
+    rows = rows.where(F.col(table.dated_by).isin(dates)).select(*stored.columns)
     # The last digits of a sum of doubles depend on the order of adding, and make no date stale.
-    compared = (F.col(name).cast("float" if kind == "double" else kind).alias(name) for name, kind in stored.dtypes)
-    balance = _both(stored, rows).groupBy(*compared).agg(F.sum(F.when(F.col("is_old"), -1).otherwise(1)).alias("gain"))
-    stale = _dates(balance.where("gain <> 0"), table.dated_by)
+    compared = (F.col(name).cast("float").alias(name) if kind == "double" else name for name, kind in stored.dtypes)
+    both = star.dealt(_both(stored, rows), *(name for name, kind in stored.dtypes if kind != "double"))
+    balance = both.groupBy(*compared).agg(F.sum(F.when(F.col("is_old"), -1).otherwise(1)).alias("gain"))
+    return _dates(balance.where("gain <> 0"), table.dated_by)
+
+
+def _restate(draft: Draft, table: Table, rows: DataFrame, stale: Sequence[date]) -> None:
+    """Replace the table's stale dates with the rows of those dates."""
     if not stale:
-        return None
+        return
     is_stale = F.col(table.dated_by).isin(stale)
     draft.rewrite(table, partial(replace_where, batch=rows.where(is_stale), replaced=is_stale), table.periods_at(stale))
-    return stored.where(is_stale), rows.where(is_stale)
+
+
+def _stored(draft: Draft, table: Table, dates: Sequence[date]) -> DataFrame:
+    return draft.read(table, table.periods_at(dates)).where(F.col(table.dated_by).isin(dates))
 
 
 def _both(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shiftdesk.dates import DateSpan
 from shiftdesk.functions.clock import HALF_HOUR_S, period_start
 from shiftdesk.operators.joins import in_parts, join_lookup, sum_over_links
+from shiftdesk.operators.relational import BROADCAST_KEYS
 from shiftdesk.settings import HEAD_OFFICE_ZONE
 from shiftdesk.sources.tables import Source
 
@@ -99,6 +100,13 @@ class Star:
         skills = self.mart_skills().select(*SKILL).distinct()
         return self._totals(self.plan_facts.where(wanted), skills, LOCAL_TIME, measures)
 
+    def placed(self, totals: DataFrame, wanted: Column) -> DataFrame:
+        """Each row of a skill's half-hourly totals, once for every wanted place that the skill has in the mart."""
+        places = self.mart_skills().where(wanted).select("skill_id", *MART_IDS).distinct()
+        if self._extent.skills <= BROADCAST_KEYS:
+            return totals.join(F.broadcast(places), "skill_id")
+        return self.dealt(totals, "skill_id").join(places, "skill_id")
+
     def dealt(self, rows: DataFrame, *keys: str, time: Sequence[str] = LOCAL_TIME) -> DataFrame:
         """Rows about skills at some `time`, dealt out by keys over tasks whose number grows with the two lookups."""
         return in_parts(rows, self._periods(time) * self._extent.skills, *keys)

@@ -156,3 +156,17 @@ def test_a_repair_rewrites_only_the_stale_dates_logs_their_figures_and_then_has_
     version = warehouse.latest().number
     repair_mart(source, warehouse)
     assert warehouse.latest().number == version
+
+
+def test_a_repair_compares_whole_rows_only_on_dates_without_a_changed_figure(warehouse):
+    def repair(calls):
+        with recorded_work() as work:
+            repair_mart(tables(facts, [plan("workload", 3, date_id=27, calls=calls)]), warehouse)
+        return any("Keys [23]" in text for text in work.plans)
+
+    facts = [fact(27, answered=1), fact(27, answered=4, loaded_at=at("2025-02-05"))]
+    backfill_mart(tables(facts[:1]), warehouse)
+    assert not repair(calls=1.0)
+    assert repair(calls=2.0)
+    assert rows_of(warehouse.read(INTERVAL_MART), "answered_fact_calls", "forecasted_calls") == [(5, 2.0)]
+    assert rows_of(warehouse.read(MART_CHANGES), "measure", "old_value", "new_value") == [("answered_fact_calls", 1, 5)]
