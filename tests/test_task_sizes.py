@@ -76,3 +76,7 @@ def test_worst_intervals_are_ranked_in_more_tasks(assert_tasks_follow_skills):
 
 def test_usual_volumes_are_found_in_more_tasks(assert_tasks_follow_skills):
     assert_tasks_follow_skills(lambda source: service.volume_anomalies(Star.read(source), least_peers=4))
+
+
+def test_queue_actuals_are_summed_in_more_tasks(assert_tasks_follow_skills):
+    assert_tasks_follow_skills(lambda source: intervals.queue_actuals(Star.read(source)))
