@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shiftdesk.operators import joins
-from shiftdesk.plans.workforce import intervals, mart, planning, service
+from shiftdesk.plans.workforce import intervals, mart, models, planning, service
 from shiftdesk.plans.workforce.star import Star
 from tests.support.frames import Tables, at, frame, rows_of
 from tests.support.samples import BRIDGE, fact, link, plan
@@ -80,3 +80,11 @@ def test_usual_volumes_are_found_in_more_tasks(assert_tasks_follow_skills):
 
 def test_queue_actuals_are_summed_in_more_tasks(assert_tasks_follow_skills):
     assert_tasks_follow_skills(lambda source: intervals.queue_actuals(Star.read(source)))
+
+
+def test_the_abandon_model_meets_calls_and_plans_in_more_tasks(assert_tasks_follow_skills):
+    def rates(source):
+        predicted = models.predict_abandon_rates(Star.read(source), at("2025-01-30").date())
+        return predicted.withColumn("predicted", F.round("predicted", 9))
+
+    assert_tasks_follow_skills(rates)
