@@ -26,8 +26,9 @@ UNREADABLE_FILE, MISSING_SHEET, NO_HEADER = "unreadable_file", "missing_sheet",
 # The packed bytes that a task is dealt, and what opening a file counts for.
 TASK_BYTES = 32 << 20
 OPENING_BYTES = 16 << 10
-# The unpacked cells that a task holds at a time.
+# The unpacked cells of one file that a task holds at a time, and those that it gathers before passing them on.
 HELD_BYTES = 16 << 20
+PASSED_BYTES = 512 << 10
 
 _SCAN_SCHEMA = "file_path string, sheet_name string, row_no int, cells array<string>, problem string"
 _BYTES_PER_CELL = 16
@@ -52,7 +53,7 @@ def scan_files(files: DataFrame, folder: str, sheets: Sequence[str], held_bytes:
     def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         readers = (partial(_read, store, sheets, **file) for batch in batches for file in batch.to_pylist())
         rows = (row for read in readers for row in _all_or_nothing(read, held_bytes))
-        for portion in _portions(rows, held_bytes):
+        for portion in _portions(rows, min(held_bytes, PASSED_BYTES)):
             yield pa.RecordBatch.from_struct_array(pa.array(portion, row_type))
 
     send_with_tasks(__name__)

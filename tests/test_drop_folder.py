@@ -237,3 +237,13 @@ def test_the_ledger_of_the_mailed_files_equals_loading_them_one_by_one(spark, da
     expected = [(name, size, verdict(name), *(count[name] for count in counts)) for name, size in sorted(sizes.items())]
     assert all(count.total() for count in counts)
     assert rows_of(queries.drop_folder_ledger(spark, data_dir)) == expected
+
+
+def test_the_cells_of_many_small_files_are_passed_on_in_small_batches(spark, drop, monkeypatch):
+    for number in range(40):
+        (drop / f"{number}.xlsx").write_bytes(workbook({"staff": sheet_xml([["x" * 1_000]] * 100)}))
+    listed = list_files(spark, str(drop))
+    monkeypatch.setattr(type(listed), "mapInArrow", lambda files, unpack, _: unpack(files.toArrow().to_batches()))
+    batches = list(workbooks.scan_files(listed, str(drop), ["staff"]))
+    assert sum(batch.num_rows for batch in batches) == 4_000
+    assert max(batch.nbytes for batch in batches) < 1 << 20
