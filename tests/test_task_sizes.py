@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from shiftdesk.operators import joins
+from shiftdesk.plans.incidents.downtime import call_impact
 from shiftdesk.plans.workforce import intervals, mart, models, planning, service
 from shiftdesk.plans.workforce.star import Star
 from tests.support.frames import Tables, at, frame, rows_of
-from tests.support.samples import BRIDGE, fact, link, plan
+from tests.support.samples import BRIDGE, fact, incident, link, plan
 from tests.support.work import recorded_work
 
 
@@ -88,3 +89,8 @@ def test_the_abandon_model_meets_calls_and_plans_in_more_tasks(assert_tasks_foll
         return predicted.withColumn("predicted", F.round("predicted", 9))
 
     assert_tasks_follow_skills(rates)
+
+
+def test_incidents_meet_their_calls_in_more_tasks(assert_tasks_follow_skills):
+    incidents = frame("incidents", [incident(1, "2025-01-27 00:10", "2025-01-29 12:00", service="Skill 0")])
+    assert_tasks_follow_skills(lambda source: call_impact(incidents, Star.read(source)))
