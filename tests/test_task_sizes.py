@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from shiftdesk.operators import joins
 from shiftdesk.plans.incidents.downtime import call_impact
 from shiftdesk.plans.workforce import intervals, mart, models, planning, service
+from shiftdesk.plans.workforce.jobs import INTERVAL_MART, backfill_mart
 from shiftdesk.plans.workforce.star import Star
+from shiftdesk.sinks.warehouse import Warehouse
 from tests.support.frames import Tables, at, frame, rows_of
 from tests.support.samples import BRIDGE, fact, incident, link, plan
 from tests.support.work import recorded_work
@@ -94,3 +96,12 @@ def test_the_abandon_model_meets_calls_and_plans_in_more_tasks(assert_tasks_foll
 def test_incidents_meet_their_calls_in_more_tasks(assert_tasks_follow_skills):
     incidents = frame("incidents", [incident(1, "2025-01-27 00:10", "2025-01-29 12:00", service="Skill 0")])
     assert_tasks_follow_skills(lambda source: call_impact(incidents, Star.read(source)))
+
+
+def test_the_mart_is_built_in_more_tasks(spark, assert_tasks_follow_skills):
+    def stored(source):
+        warehouse = Warehouse.scratch(spark)
+        backfill_mart(source, warehouse, loaded_before=at("2025-01-30 12:00"))
+        return warehouse.read(INTERVAL_MART)
+
+    assert_tasks_follow_skills(stored)
