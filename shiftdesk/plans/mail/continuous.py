@@ -26,8 +26,8 @@ from shiftdesk.plans.mail.screening import inbox
 from shiftdesk.plans.mail.triage import NEW_TICKET, new_tickets, ticket_id_for, triage
 from shiftdesk.plans.tickets.archive import TICKET_ARCHIVE, first_archive_rows, is_open, open_tickets
 from shiftdesk.plans.tickets.jobs import LAST_FETCHED, record_changes, record_fetches
-from shiftdesk.plans.tickets.snapshots import fetch_order
-from shiftdesk.plans.tickets.sync import successive_changes
+from shiftdesk.plans.tickets.snapshots import fetch_order, flatten, table_column
+from shiftdesk.plans.tickets.sync import WATCHED, changing_snapshots, with_synced_fields
 from shiftdesk.session import materialize
 from shiftdesk.settings import DESK, Desk
 from shiftdesk.sinks.warehouse import Draft
@@ -61,27 +61,34 @@ def record_desk_cycles(
 
     The `snapshots` may be those of several tables `together`. The `export` holds any further snapshots of tickets made
     from mail, earlier or later ones. It only tells which mail has which id.
+
+    The mail and the snapshots are read once each. All that follows is settled on the few columns that it depends on,
+    and only the real changes get the rest of their snapshots.
     """
     no_mail = {} if "message_id" in snapshots.columns else {"message_id": F.lit(None).cast("long")}
-    snapshots = materialize(snapshots.withColumns(no_mail))
-    tracker_ids = _tracker_ids(draft, inbox(messages, desk), snapshots, export, desk)
+    messages = materialize(inbox(messages, desk).drop("attachments"))
+    snapshots = materialize(flatten(snapshots.withColumns(no_mail), desk, ["message_id"]).drop("details", "tagged"))
+    origins = materialize(snapshots.select(*_ORIGIN))
+    tracker_ids = _tracker_ids(draft, messages, origins, export, desk)
     _link_pending(draft, tracker_ids)
 
-    named = Keys(snapshots, "ticket_id")
-    receivers = draft.lookup(TICKET_ARCHIVE, subjects_of(inbox(messages, desk)), is_open(desk.closed_to_replies))
-    steady = without_keys(receivers, snapshots, ["ticket_id"])
+    named = Keys(origins, "ticket_id")
+    receivers = draft.lookup(TICKET_ARCHIVE, subjects_of(messages), is_open(desk.closed_to_replies))
+    steady = without_keys(receivers, origins, ["ticket_id"])
     triaged = _triaged(unseen_mail(draft, messages, desk), rules, steady, cycle_s, desk)
     candidates = under_tracker_ids(_candidates(triaged, desk), tracker_ids)
     tickets = materialize(draft.lookup(TICKET_ARCHIVE, named).unionByName(candidates, allowMissingColumns=True))
     due, last_fetched = _followed(snapshots, tickets), draft.lookup(LAST_FETCHED, named)
-    changes = successive_changes(tickets, due, last_fetched, desk, fetch_order(due))
+    changes = changing_snapshots(tickets, due, last_fetched, desk, fetch_order(due), ["summary"])
     changes = join_lookup(changes, tickets.select("ticket_id", "opened_by", "group").distinct(), "ticket_id")
     changes = materialize(changes.withColumns(_cycle_columns("fetched_at", cycle_s)))
     triaged = materialize(catch_replies(triaged, materialize(_periods(tickets, changes, desk))))
 
     record_triage(draft, triaged, desk, tracker_ids)
     not_opened = triaged.where(F.col("outcome") != NEW_TICKET).select(F.col("message_id").alias("opened_by"))
-    record_changes(draft, materialize(without_keys(changes, not_opened, ["opened_by"])), desk)
+    real = without_keys(changes, not_opened, ["opened_by"])
+    real = real.select("snapshot_id", *table_column(real), "customer", "cycle_start").distinct()
+    record_changes(draft, materialize(with_synced_fields(real, snapshots)), desk)
     record_fetches(draft, last_fetched, due, without_keys(tickets, not_opened, ["opened_by"]), desk)
 
 
@@ -107,17 +114,14 @@ def _candidates(triaged: DataFrame, desk: Desk) -> DataFrame:
     return first_archive_rows(new_tickets(triaged, desk), desk).withColumns(opener)
 
 
-def _tracker_ids(
-    draft: Draft, mail: DataFrame, snapshots: DataFrame, export: DataFrame | None, desk: Desk
-) -> DataFrame:
+def _tracker_ids(draft: Draft, mail: DataFrame, origins: DataFrame, export: DataFrame | None, desk: Desk) -> DataFrame:
     """For the `own_id` of each mail that a batch holds or names, the tracker's `ticket_id`, unless that is archived.
 
     The export is asked for the tickets that name those mails, and then for all that it knows of these tickets.
     """
-    origins = snapshots.select(*_ORIGIN)
-    mails = mail.select("message_id").union(origins.select("message_id"))
+    mails = materialize(mail.select("message_id").union(origins.select("message_id")).distinct())
     origins = origins if export is None else origins.union(export.select(*_ORIGIN))
-    claimants = Keys(Keys(mails, "message_id").keep(origins), "ticket_id")
+    claimants = Keys(materialize(Keys(mails, "message_id").keep(origins).select("ticket_id")), "ticket_id")
     links = first_tickets(tracker_tickets(claimants.keep(origins)), draft.lookup(TICKET_ARCHIVE, claimants))
     own_id = ticket_id_for(F.col("message_id"), desk).alias("own_id")
     return materialize(with_keys(links, mails, ["message_id"]).select(own_id, "ticket_id"))
@@ -135,10 +139,11 @@ def _link_pending(draft: Draft, tracker_ids: DataFrame) -> None:
 
 
 def _followed(snapshots: DataFrame, tickets: DataFrame) -> DataFrame:
-    """The snapshots of the tickets, less those fetched before the cycle in which their ticket would be opened."""
+    """The states of the tickets, less those fetched before the cycle in which their ticket would be opened."""
     starts = tickets.select("ticket_id", "cycle_start").distinct()
     in_time = F.isnull("cycle_start") | (F.col("fetched_at") >= F.col("cycle_start"))
-    return materialize(join_lookup(snapshots, starts, "ticket_id").where(in_time).select(*snapshots.columns))
+    states = snapshots.select("ticket_id", *fetch_order(snapshots), "status", "summary", *WATCHED)
+    return materialize(join_lookup(states, starts, "ticket_id").where(in_time).select(*states.columns))
 
 
 def _periods(tickets: DataFrame, changes: DataFrame, desk: Desk) -> DataFrame:

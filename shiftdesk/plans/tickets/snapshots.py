@@ -33,8 +33,8 @@ def fetch_order(rows: DataFrame) -> list[str]:
     return [*SNAPSHOT_ORDER, *table_column(rows)]
 
 
-def flatten(issues: DataFrame, desk: Desk = DESK) -> DataFrame:
-    """One flat row per snapshot.
+def flatten(issues: DataFrame, desk: Desk = DESK, carried: Sequence[str] = ()) -> DataFrame:
+    """One flat row per snapshot, with the `carried` columns as they are.
 
     `description` is the status's description, as the archive keeps it; the ticket's own text is `details`.
     `comments` is the text for the customer, made of `tagged` comments, and `attachments` are the customer's too.
@@ -55,6 +55,7 @@ def flatten(issues: DataFrame, desk: Desk = DESK) -> DataFrame:
         _digest(tagged, desk).alias("comments"),
         F.array_size(tagged).alias("tagged"),
         _mentioned(issues.attachments, issues.comments).alias("attachments"),
+        *carried,
     )
 
 

@@ -60,11 +60,23 @@ def successive_changes(
     first snapshot is compared with the archive, and each other with the one before; no ticket is replayed row by
     row. Changes after the first that closes a ticket are dropped.
     """
-    customer, snapshots = F.col("customer"), flatten(issues, desk)
+    return with_snapshots(changing_snapshots(archive, flatten(issues, desk), last_fetched, desk, order), issues, desk)
+
+
+def changing_snapshots(
+    archive: DataFrame,
+    snapshots: DataFrame,
+    last_fetched: DataFrame | None,
+    desk: Desk,
+    order: Sequence[str],
+    carried: Sequence[str] = (),
+) -> DataFrame:
+    """Which flat snapshots are `successive_changes`: their ticket, order, status, `customer` and `carried` columns."""
+    customer, named = F.col("customer"), ["ticket_id", *fetch_order(snapshots), "status", *carried]
     tracked = open_tickets(archive, desk.closed_to_sync).groupBy("ticket_id").agg(F.min(customer).alias("customer"))
-    known = issues.limit(0) if last_fetched is None else last_fetched
+    known = snapshots.limit(0) if last_fetched is None else last_fetched
     tracked = tracked.join(known.select("ticket_id", F.col("fetched_at").alias("known_fetch")), "ticket_id", "left")
-    states = snapshots.select("ticket_id", *fetch_order(issues), "status", F.struct(*WATCHED).alias("state"))
+    states = snapshots.select(*named, F.struct(*WATCHED).alias("state"))
     steps = _fresh_steps(join_lookup(states, tracked, "ticket_id"), order)
 
     is_first = F.col("previous").isNull()
@@ -79,7 +91,7 @@ def successive_changes(
     turn = F.struct(*order)
     closings = changes.where(~is_open(desk.closed_to_sync)).groupBy("ticket_id").agg(F.min(turn).alias("last"))
     told = join_lookup(changes, closings, "ticket_id", "left").where(F.col("last").isNull() | (turn <= F.col("last")))
-    return with_snapshots(told, issues, desk)
+    return told.select(*named, "customer")
 
 
 def with_snapshots(changes: DataFrame, issues: DataFrame, desk: Desk = DESK) -> DataFrame:
@@ -87,10 +99,14 @@ def with_snapshots(changes: DataFrame, issues: DataFrame, desk: Desk = DESK) ->
 
     The changes are settled first, so that the attachments of other snapshots are dropped where they are read.
     """
-    identity = ["snapshot_id", *table_column(issues)]
-    changes = materialize(changes.select(*identity, "customer"))
-    snapshots = flatten(among(issues, changes, "snapshot_id"), desk)
-    return snapshots.select("ticket_id", "fetched_at", *table_column(issues), *SYNCED_FIELDS).join(changes, identity)
+    changes = materialize(changes.select("snapshot_id", *table_column(issues), "customer"))
+    return with_synced_fields(changes, flatten(among(issues, changes, "snapshot_id"), desk))
+
+
+def with_synced_fields(changes: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Add to changes that only name a snapshot all that a sync stores or sends of it, from the flat `snapshots`."""
+    table = table_column(snapshots)
+    return snapshots.select("ticket_id", "fetched_at", *table, *SYNCED_FIELDS).join(changes, ["snapshot_id", *table])
 
 
 def _fresh_steps(states: DataFrame, order: Sequence[str]) -> DataFrame:
