@@ -82,7 +82,8 @@ def check_request(params: str | None, customer: str | None) -> None:
     if customer is None:
         raise ValueError("the task has no customer")
     if params:
-        json.loads(params, parse_constant=_refuse_constant)
+        # Any option makes `loads` build a decoder of its own, which takes longer than reading most parameters.
+        json.loads(params, parse_constant=_refuse_constant if "NaN" in params or "Infinity" in params else None)
 
 
 def _refuse_constant(name: str) -> None:

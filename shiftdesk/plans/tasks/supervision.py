@@ -1,16 +1,19 @@
 """Calling functions that may hang or take their process down, without losing the task that calls them.
 
-The calls are made one after another in a forked child, which reports after each. If a report is overdue or the child
-dies, that one call has failed, and a new child goes on with the next. Calls that behave share one child.
+The calls are made one after another in a forked child, which notes its progress in memory that it shares with its
+parent. If a call is overdue or the child dies, that one call has failed, and a new child goes on with the next. Calls
+that behave share one child, and only an error or a deadline wakes the parent.
 """
 
 from __future__ import annotations
 
 import math
+import mmap
 import os
 import resource
 import signal
 import sys
+import time
 from collections.abc import Callable, Sequence
 from contextlib import suppress
 from multiprocessing.connection import Connection, Pipe
@@ -19,6 +22,8 @@ from typing import NoReturn
 
 # How long after a deadline a child ends by itself, in case its parent was killed before it could see to that.
 _ORPHAN_GRACE_S = 5
+# Where a child notes how many calls it has finished, and when it began the next.
+_FINISHED, _SINCE = range(2)
 
 # A function that says what went wrong, if anything, and the seconds that it may take.
 Call = tuple[Callable[[], str | None], float]
@@ -38,20 +43,34 @@ def run_supervised(calls: Sequence[Call], memory_bytes: int | None = None) -> li
 def _run_in_one_child(calls: Sequence[Call], memory_bytes: int | None) -> list[str | None]:
     """The outcomes up to and including that of the first call that the child does not survive."""
     reports, reporter = Pipe(duplex=False)
+    progress = memoryview(mmap.mmap(-1, mmap.PAGESIZE)).cast("q")
+    progress[_SINCE] = time.monotonic_ns()
     _flush()
     if (child := os.fork()) == 0:
         reports.close()
-        _serve(calls, reporter, memory_bytes)
+        _serve(calls, reporter, progress, memory_bytes)
     reporter.close()
-    errors, overdue = [], False
+    # Any later call may have begun meanwhile, so the parent never sleeps for longer than the shortest deadline.
+    reported, finished, overdue, shortest_s = {}, 0, False, min(deadline_s for _, deadline_s in calls)
     try:
-        with reports, suppress(EOFError):
-            while len(errors) < len(calls) and not (overdue := not reports.poll(calls[len(errors)][1])):
-                errors.append(reports.recv_bytes().decode() or None)
+        with reports:
+            while not overdue:
+                finished = progress[_FINISHED]
+                spent_s = (time.monotonic_ns() - progress[_SINCE]) / 1e9
+                left_s = max(calls[finished][1] - spent_s, 0) if finished < len(calls) else 0
+                if reports.poll(min(left_s, shortest_s)):
+                    reported |= reports.recv()
+                elif finished == len(calls):
+                    break
+                else:
+                    overdue = not left_s and finished == progress[_FINISHED]
+    except EOFError:
+        finished = progress[_FINISHED]
     finally:
-        if len(errors) < len(calls):
+        if finished < len(calls):
             _kill(child)
         exit_code = os.waitstatus_to_exitcode(os.waitpid(child, 0)[1])
+    errors = list(map(reported.get, range(finished)))
     if len(errors) == len(calls):
         return errors
     if overdue:
@@ -60,20 +79,28 @@ def _run_in_one_child(calls: Sequence[Call], memory_bytes: int | None) -> list[s
     return [*errors, f"The handler's process ended with {cause}."]
 
 
-def _serve(calls: Sequence[Call], reporter: Connection, memory_bytes: int | None) -> NoReturn:
+def _serve(calls: Sequence[Call], reporter: Connection, progress: memoryview, memory_bytes: int | None) -> NoReturn:
     """The child leads a process group, so that what a call starts is killed with it. It never returns to Spark."""
     try:
         os.setpgid(0, 0)
         signal.signal(signal.SIGALRM, signal.SIG_DFL)
         # A process that a call forks must neither hide the child's death by holding the pipe, nor report in its name.
         os.register_at_fork(after_in_child=reporter.close)
-        for call, deadline_s in calls:
+        progress[_SINCE] = time.monotonic_ns()
+        for number, (call, deadline_s) in enumerate(calls):
             if memory_bytes is not None:
                 _allow_further_memory(memory_bytes)
             signal.alarm(math.ceil(deadline_s) + _ORPHAN_GRACE_S)
-            error = call() or ""
+            error = call()
             _flush()
-            reporter.send_bytes(error.encode(errors="backslashreplace"))
+            if reporter.closed:
+                os._exit(1)
+            if error:
+                reporter.send({number: error.encode(errors="backslashreplace").decode()})
+            # The time goes first, so that the parent never holds a call to the start of an earlier one.
+            progress[_SINCE] = time.monotonic_ns()
+            progress[_FINISHED] = number + 1
+        reporter.send({})
         os._exit(0)
     finally:
         os._exit(1)

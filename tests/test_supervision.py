@@ -4,9 +4,11 @@ import os
 import signal
 import subprocess
 import time
+from multiprocessing.connection import Connection
 from pathlib import Path
 
 from shiftdesk.plans.tasks.handlers import Handlers, apply_handlers
+from shiftdesk.plans.tasks.supervision import run_supervised
 from tests.support.frames import frame, lookup
 
 WORK = "origin string, source_id bigint, task_name string, customer string, params string"
@@ -80,3 +82,11 @@ def test_a_handler_that_takes_too_much_memory_fails_alone(configure):
     sized = {"greedy": lambda *_: bytes(1 << 30), "modest": lambda *_: bytes(16 << 20)}
     found = outcomes(["modest", "greedy", "modest"], Handlers(sized, memory_bytes=64 << 20))
     assert found == [("Done", None), ("Error", "MemoryError: "), ("Done", None)]
+
+
+def test_calls_that_succeed_do_not_wake_their_supervisor(monkeypatch):
+    waits, poll = [], Connection.poll
+    monkeypatch.setattr(Connection, "poll", lambda pipe, seconds: waits.append(seconds) or poll(pipe, seconds))
+    errors = [f"error {number}" if number % 500 == 499 else None for number in range(2_000)]
+    assert run_supervised([(lambda error=error: error, 60) for error in errors]) == errors
+    assert len(waits) < 10
