@@ -8,13 +8,15 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shiftdesk.session import split_hot_keys
+from shiftdesk.session import split_hot_keys, streamed_partitions
 
 # Up to this many links per key and bytes of links in all, facts meet their links where they are read.
 DIRECT_FAN_OUT = 16
 BROADCAST_BYTES = 64 << 20
 # The groups that one task totals or sorts, if every group that can occur does.
 GROUPS_PER_TASK = 1_000_000
+# A task takes up to this many such shares where that spares the rows a second shuffle.
+MOST_SHARES = 4
 
 _BYTES_PER_VALUE = 8
 
@@ -35,11 +37,19 @@ def in_parts(rows: DataFrame, groups: int, *keys: str) -> DataFrame:
 
     A shuffle that Spark adds by itself has a fixed number of partitions, and each task before it first holds all the
     groups that it has read. That is cheaper as long as one task can hold every group, so such rows stay where they are.
+
+    A very wide shuffle makes each task before it hold all its rows, and one piece of a well-packed file can give
+    gigabytes of them. So rows reach such a shuffle only through a narrow one, which Spark cuts into small pieces.
     """
     if groups <= GROUPS_PER_TASK:
         return rows
-    parts = max(math.ceil(groups / GROUPS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
-    return rows.repartition(parts, *keys)
+    spark = rows.sparkSession
+    parts, narrow = math.ceil(groups / GROUPS_PER_TASK), streamed_partitions(spark)
+    if parts <= narrow * MOST_SHARES:
+        parts = min(parts, narrow)
+    else:
+        rows = rows.hint("rebalance", narrow, *keys)
+    return rows.repartition(max(parts, spark.sparkContext.defaultParallelism), *keys)
 
 
 def row_bytes(columns: Sequence[str]) -> Column:

@@ -44,6 +44,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def streamed_partitions(spark: SparkSession) -> int:
+    """How many ways a task can split its rows as they pass. For a wider shuffle, it holds them all and sorts them."""
+    return max(int(spark.sparkContext.getConf().get("spark.shuffle.sort.bypassMergeThreshold", "200")), 1)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`, which every executor can reach.
 

@@ -25,11 +25,15 @@ EVENT_LOG_SETTINGS = {
 
 @dataclass
 class Work:
-    """The plan of every query that ran, writes and checkpoints included, and the rows that they read and shuffled."""
+    """The plan of every query that ran, writes and checkpoints included, and the rows that they read and shuffled.
+
+    `reader_bytes` adds up the peak working memory of the tasks that read input.
+    """
 
     plans: list[str] = field(default_factory=list)
     read_rows: int = 0
     shuffled_rows: int = 0
+    reader_bytes: int = 0
 
 
 @contextmanager
@@ -50,3 +54,5 @@ def recorded_work():
                 metrics = {metric["Name"]: metric["Value"] for metric in event["Stage Info"]["Accumulables"]}
                 work.read_rows += metrics.get("internal.metrics.input.recordsRead", 0)
                 work.shuffled_rows += metrics.get("internal.metrics.shuffle.write.recordsWritten", 0)
+                if metrics.get("internal.metrics.input.recordsRead"):
+                    work.reader_bytes += metrics.get("internal.metrics.peakExecutionMemory", 0)

@@ -15,6 +15,9 @@ from tests.support.frames import Tables, at, frame, rows_of
 from tests.support.samples import BRIDGE, fact, incident, link, plan
 from tests.support.work import recorded_work
 
+# By default, Spark holds and sorts a task's rows for any shuffle that is wider than this.
+STREAMED_PARTITIONS = 200
+
 
 def tables(skills):
     """Each skill has its own queue, a fact and a plan on each of four days, a rush on the last, and one late fact."""
@@ -105,3 +108,34 @@ def test_the_mart_is_built_in_more_tasks(spark, assert_tasks_follow_skills):
         return warehouse.read(INTERVAL_MART)
 
     assert_tasks_follow_skills(stored)
+
+
+@pytest.mark.parametrize(("shares", "tasks"), [(200, 200), (201, 200), (800, 200), (801, 801)])
+def test_readers_hold_no_rows_however_many_groups_there_are(spark, shares, tasks):
+    rows = spark.range(0, 3_000, numPartitions=2).withColumn("key", F.nullif(F.col("id") % 1_000, F.lit(0)))
+    dealt = joins.in_parts(rows, shares * joins.GROUPS_PER_TASK, "key")
+    with recorded_work() as work:
+        sums = rows_of(dealt.groupBy("key").sum("id"))
+    assert (work.read_rows, work.reader_bytes) == (3_000, 0)
+    assert sums == rows_of(rows.groupBy("key").sum("id"))
+    assert dealt.rdd.getNumPartitions() == tasks
+
+
+@pytest.fixture
+def assert_facts_are_streamed(monkeypatch):
+    def check(report):
+        half_hours = Star.read(tables(1)).calendar.count()
+        source = tables(3 * STREAMED_PARTITIONS // half_hours)
+        expected = rows_of(report(source))
+        monkeypatch.setattr(joins, "GROUPS_PER_TASK", 1)
+        with recorded_work() as work:
+            rows = rows_of(report(source))
+        widths = re.findall(r"Arguments: hashpartitioning\(.*, (\d+)\), [A-Z]", "\n".join(work.plans))
+        assert rows and rows == expected
+        assert max(map(int, widths)) == STREAMED_PARTITIONS
+
+    return check
+
+
+def test_the_facts_of_very_many_skills_are_streamed_to_their_sums(assert_facts_are_streamed):
+    assert_facts_are_streamed(lambda source: intervals.queue_actuals(Star.read(source)))
