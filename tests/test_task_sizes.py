@@ -139,3 +139,11 @@ def assert_facts_are_streamed(monkeypatch):
 
 def test_the_facts_of_very_many_skills_are_streamed_to_their_sums(assert_facts_are_streamed):
     assert_facts_are_streamed(lambda source: intervals.queue_actuals(Star.read(source)))
+
+
+def test_the_facts_of_very_many_skills_are_streamed_to_the_abandon_model(assert_facts_are_streamed):
+    def rates(source):
+        predicted = models.predict_abandon_rates(Star.read(source), at("2025-01-30").date())
+        return predicted.withColumn("predicted", F.round("predicted", 9))
+
+    assert_facts_are_streamed(rates)
