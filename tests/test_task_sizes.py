@@ -147,3 +147,8 @@ def test_the_facts_of_very_many_skills_are_streamed_to_the_abandon_model(assert_
         return predicted.withColumn("predicted", F.round("predicted", 9))
 
     assert_facts_are_streamed(rates)
+
+
+def test_the_facts_of_very_many_skills_are_streamed_to_their_incidents(assert_facts_are_streamed):
+    incidents = frame("incidents", [incident(1, "2025-01-27 00:10", "2025-01-29 12:00", service="Skill 0")])
+    assert_facts_are_streamed(lambda source: call_impact(incidents, Star.read(source)))
