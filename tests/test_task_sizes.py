@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shiftdesk.operators import joins
 from shiftdesk.plans.incidents.downtime import call_impact
 from shiftdesk.plans.workforce import intervals, mart, models, planning, service
-from shiftdesk.plans.workforce.jobs import INTERVAL_MART, backfill_mart
+from shiftdesk.plans.workforce.jobs import INTERVAL_MART, backfill_mart, refresh_mart
 from shiftdesk.plans.workforce.star import Star
 from shiftdesk.sinks.warehouse import Warehouse
 from tests.support.frames import Tables, at, frame, rows_of
@@ -152,3 +152,13 @@ def test_the_facts_of_very_many_skills_are_streamed_to_the_abandon_model(assert_
 def test_the_facts_of_very_many_skills_are_streamed_to_their_incidents(assert_facts_are_streamed):
     incidents = frame("incidents", [incident(1, "2025-01-27 00:10", "2025-01-29 12:00", service="Skill 0")])
     assert_facts_are_streamed(lambda source: call_impact(incidents, Star.read(source)))
+
+
+def test_the_facts_of_very_many_skills_are_streamed_to_a_reloaded_mart(spark, assert_facts_are_streamed):
+    def reloaded(source):
+        warehouse = Warehouse.scratch(spark)
+        backfill_mart(source, warehouse, loaded_before=at("2025-01-30 12:00"))
+        refresh_mart(source, warehouse, at("2025-01-29").date(), regions=[source["queue_skills"].first().region_id])
+        return warehouse.read(INTERVAL_MART)
+
+    assert_facts_are_streamed(reloaded)
