@@ -65,6 +65,7 @@ def sum_over_links(
     measures: Mapping[str, Column],
     periods: int = 1,
     deal: Callable[[DataFrame], DataFrame] | None = None,
+    beside: DataFrame | None = None,
 ) -> DataFrame:
     """Sum measures per the `by` columns of `facts` and all columns of `links` but the `key` that ties the two.
 
@@ -74,7 +75,20 @@ def sum_over_links(
 
     The `by` columns take up to `periods` different values, by which the work is cut `in_parts`. A caller that needs the
     sums laid out in some way can `deal` the linked facts out itself, by any of the columns that they are summed by.
+    Other `linked_facts` with those columns and measures of their own can be summed `beside` these, which spares a join.
     """
+    keys = [*by, *(name for name in links.columns if name != key)]
+    linked, groups = linked_facts(facts, links, key, by, measures, periods)
+    if beside is not None:
+        linked = linked.unionByName(beside, allowMissingColumns=True)
+    dealt = deal(linked) if deal else in_parts(linked, groups, *keys)
+    return dealt.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in linked.columns if name not in keys))
+
+
+def linked_facts(
+    facts: DataFrame, links: DataFrame, key: str, by: Sequence[str], measures: Mapping[str, Column], periods: int
+) -> tuple[DataFrame, int]:
+    """The weighted rows that `sum_over_links` adds up, and the most groups that they can form."""
     links, labels = links.dropna(subset=key), [name for name in links.columns if name != key]
     weighted = links.groupBy(key, *labels).agg(F.count("*").alias("_weight"))
     facts = facts.select(key, *by, *(value.alias(name) for name, value in measures.items()))
@@ -86,5 +100,4 @@ def sum_over_links(
         facts = in_parts(facts, groups, key, *by).groupBy(key, *by).agg(*(F.sum(name).alias(name) for name in measures))
     linked = facts.join(F.broadcast(weighted), key) if small else in_parts(facts, groups, key).join(weighted, key)
     linked = linked.select(*by, *labels, *((F.col(name) * F.col("_weight")).alias(name) for name in measures))
-    dealt = deal(linked) if deal else in_parts(linked, groups, *by, *labels)
-    return dealt.groupBy(*by, *labels).agg(*(F.sum(name).alias(name) for name in measures))
+    return linked, groups

@@ -30,8 +30,7 @@ def is_staffing(*scenarios: int) -> Column:
 
 def queue_actuals(star: Star) -> DataFrame:
     """Calls and handling time per half-hour and skill. Unknown counts stay null; unknown seconds are 0."""
-    totals = star.call_totals().withColumns({name: or_zero(name) for name in _SECONDS})
-    return totals.select(*LOCAL_TIME, *SKILL, *ACTUAL_MEASURES)
+    return _with_known_seconds(star.call_totals()).select(*LOCAL_TIME, *SKILL, *ACTUAL_MEASURES)
 
 
 def service_level(star: Star) -> DataFrame:
@@ -55,18 +54,35 @@ def whole_plan(star: Star) -> DataFrame:
     return _plan(star, is_forecast() | is_staffing())
 
 
+def calls_with_plan(star: Star) -> DataFrame:
+    """The `queue_actuals` and their offered calls, each beside its row of the `whole_plan`, if there is one."""
+    sums = star.call_and_plan_totals(is_forecast() | is_staffing(), _plan_measures())
+    return _with_known_seconds(sums).select(*NAMED_SLOT, "skill_id", "offered", *ACTUAL_MEASURES, *_plan_figures())
+
+
+def _with_known_seconds(totals: DataFrame) -> DataFrame:
+    return totals.withColumns({name: or_zero(name) for name in _SECONDS})
+
+
 def _plan(star: Star, wanted: Column) -> DataFrame:
+    return star.plan_totals(wanted, _plan_measures()).select(*NAMED_SLOT, *_plan_figures())
+
+
+def _plan_measures() -> dict[str, Column]:
     forecast, planned = is_forecast(), is_staffing(PLAN_SCENARIO)
-    sums = star.plan_totals(
-        wanted,
+    return (
         {"forecasts": F.when(forecast, 1), "on_shift": F.when(is_staffing(AS_WORKED_SCENARIO), F.col("scheduled_m"))}
-        | {name: F.when(forecast, F.col(name)) for name in ("calls", *_SECONDS)}
-        | {name: F.when(planned, F.col(f"{name}_m")) for name in _PLANNED_HEADS},
+        | {f"forecast_{name}": F.when(forecast, F.col(name)) for name in ("calls", *_SECONDS)}
+        | {name: F.when(planned, F.col(f"{name}_m")) for name in _PLANNED_HEADS}
     )
-    return sums.select(
-        *NAMED_SLOT,
-        "calls",
-        *(F.when(F.col("forecasts") > 0, safe_ratio(name, "calls")).alias(f"{name}_per_call") for name in _SECONDS),
+
+
+def _plan_figures() -> list[Column]:
+    """Calls, seconds per call and heads, from sums of the `_plan_measures`."""
+    known, calls = F.col("forecasts") > 0, F.col("forecast_calls")
+    return [
+        calls.alias("calls"),
+        *(F.when(known, safe_ratio(f"forecast_{name}", calls)).alias(f"{name}_per_call") for name in _SECONDS),
         (F.col("on_shift") / WORKED_MINUTES_PER_HEAD).alias("on_shift"),
         *((F.col(name) / PLANNED_MINUTES_PER_HEAD).alias(name) for name in _PLANNED_HEADS),
-    )
+    ]

@@ -15,7 +15,7 @@ from shiftdesk.dates import DateSpan
 from shiftdesk.functions.numbers import or_zero
 from shiftdesk.operators.joins import join_lookup
 from shiftdesk.operators.learning import SEED, tree_features, with_prediction
-from shiftdesk.plans.workforce.intervals import whole_plan
+from shiftdesk.plans.workforce.intervals import calls_with_plan
 from shiftdesk.plans.workforce.star import LOCAL_TIME, NAMED_SLOT, SKILL, Star
 from shiftdesk.session import materialize
 
@@ -65,15 +65,15 @@ def predict_abandon_rates(star: Star, first_day: date) -> DataFrame:
 
     A regression tree learns it from earlier days, out of ratios of load to staff; busy half-hours weigh more.
     """
-    intraday = star.without_day_level()
     offered, forecast, on_shift = F.col("offered"), F.col("calls"), F.col("on_shift")
     handle_s = F.col("talk_s_per_call") + F.col("after_call_s_per_call")
     per_head = (load / on_shift for load in (forecast * handle_s, offered * handle_s, F.col("required")))
     features = tree_features(*per_head, offered / forecast, on_shift)
+    # The tree draws its thresholds from rows picked by position, so their order must not depend on the shuffle's.
     slots = materialize(
-        intraday.call_totals()
-        .join(whole_plan(intraday), NAMED_SLOT)
+        calls_with_plan(star.without_day_level())
         .where((offered > 0) & F.col("abandoned").isNotNull() & (forecast > 0) & (on_shift > 0))
+        .sortWithinPartitions(*NAMED_SLOT, "skill_id")
         .select(*SKILL, *LOCAL_TIME, offered, (F.col("abandoned") / offered).alias("actual"), features)
     )
     held_out = DateSpan(first_day).holds(F.col("local_date"))

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from shiftdesk.dates import DateSpan
 from shiftdesk.functions.clock import HALF_HOUR_S, period_start
-from shiftdesk.operators.joins import in_parts, join_lookup, sum_over_links
+from shiftdesk.functions.numbers import total
+from shiftdesk.operators.joins import in_parts, join_lookup, linked_facts, sum_over_links
 from shiftdesk.operators.relational import BROADCAST_KEYS
 from shiftdesk.settings import HEAD_OFFICE_ZONE
 from shiftdesk.sources.tables import Source
@@ -28,6 +29,8 @@ HALF_HOURS_PER_DAY = 48
 # Higher interval numbers hold corrections to a whole day, which go by this name.
 LAST_GRID_INTERVAL = 1000
 DAY_LEVEL_INTERVAL = "Unassigned"
+# A skill's plan is copied to all skills of its name while that makes at most this many copies on average.
+MOST_PLAN_COPIES = 2
 
 
 @dataclass(frozen=True)
@@ -92,14 +95,31 @@ class Star:
 
         A fact counts in full once for every row that links its queue to a mart skill.
         """
-        measures = {"offered": offered_calls()} | {name: F.col(name) for name in ACTUAL_MEASURES}
-        return self._totals(self.queue_facts, self.mart_skills().select("queue_id", *skill), time, measures)
+        return self._totals(self.queue_facts, self.mart_skills().select("queue_id", *skill), time, _call_measures())
 
     def plan_totals(self, wanted: Column, measures: Mapping[str, Column]) -> DataFrame:
         """Sums over the wanted plan facts per local interval and skill name. Skills that share a name are pooled."""
         skills = self.mart_skills().select(*SKILL).distinct()
         return self._totals(self.plan_facts.where(wanted), skills, LOCAL_TIME, measures)
 
+    def call_and_plan_totals(self, wanted: Column, measures: Mapping[str, Column]) -> DataFrame:
+        """The `call_totals`, each beside the `plan_totals` of its skill's name, or nulls if that has none.
+
+        Both are summed in one pass, since a task that joined them would hold each side's sums and a sorted copy too.
+        For that, a plan fact goes to every skill of its name. Only where names are widely shared are they joined.
+        """
+        skills, sharing = self.mart_skills().select(*SKILL).distinct(), F.col("count")
+        originals, copies = skills.groupBy("skill_name").count().agg(total(sharing), total(sharing * sharing)).first()
+        if copies > MOST_PLAN_COPIES * originals:
+            return self.call_totals().join(self.plan_totals(wanted, measures), NAMED_SLOT, "left")
+        namesakes = skills.withColumnRenamed("skill_id", "planned_id").join(skills, "skill_name")
+        facts = self.plan_facts.where(wanted).withColumnRenamed("skill_id", "planned_id")
+        timed = facts.join(self.calendar.dropna(subset=LOCAL_TIME), STORED_TIME)
+        plans, _ = linked_facts(timed, namesakes, "planned_id", LOCAL_TIME, measures, self._periods(LOCAL_TIME))
+        links, counted = self.mart_skills().select("queue_id", *SKILL), _call_measures() | {"_facts": F.lit(1)}
+        totals = self._totals(self.queue_facts, links, LOCAL_TIME, counted, beside=plans)
+        return totals.where(F.col("_facts") > 0).drop("_facts")
+
     def placed(self, totals: DataFrame, wanted: Column) -> DataFrame:
         """Each row of a skill's half-hourly totals, once for every wanted place that the skill has in the mart."""
         places = self.mart_skills().where(wanted).select("skill_id", *MART_IDS).distinct()
@@ -112,14 +132,19 @@ class Star:
         return in_parts(rows, self._periods(time) * self._extent.skills, *keys)
 
     def _totals(
-        self, facts: DataFrame, links: DataFrame, time: Sequence[str], measures: Mapping[str, Column]
+        self,
+        facts: DataFrame,
+        links: DataFrame,
+        time: Sequence[str],
+        measures: Mapping[str, Column],
+        beside: DataFrame | None = None,
     ) -> DataFrame:
         """Calls and plans are dealt out alike, by time and skill name, so they can be joined where they are summed."""
         key, *labels = links.columns
         keys = [*time, *(["skill_name"] if "skill_name" in labels else labels)]
-        timed = facts.join(self.calendar, STORED_TIME)
+        timed, periods = facts.join(self.calendar, STORED_TIME), self._periods(time)
         return sum_over_links(
-            timed, links, key, time, measures, self._periods(time), lambda rows: self.dealt(rows, *keys, time=time)
+            timed, links, key, time, measures, periods, lambda rows: self.dealt(rows, *keys, time=time), beside
         )
 
     def _periods(self, time: Sequence[str]) -> int:
@@ -155,3 +180,7 @@ def slot_start(slot_no: Column) -> Column:
 def offered_calls() -> Column:
     """A fact's own calls plus those that overflowed into its queue; null if either is unknown."""
     return F.col("offered") + F.col("overflow_in")
+
+
+def _call_measures() -> dict[str, Column]:
+    return {"offered": offered_calls()} | {name: F.col(name) for name in ACTUAL_MEASURES}

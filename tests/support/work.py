@@ -27,13 +27,15 @@ EVENT_LOG_SETTINGS = {
 class Work:
     """The plan of every query that ran, writes and checkpoints included, and the rows that they read and shuffled.
 
-    `reader_bytes` adds up the peak working memory of the tasks that read input.
+    `reader_bytes` adds up the peak working memory of the tasks that read input. `buffers` has, for each stage that
+    reads a shuffle, the rows that it read and the number of sorts and tables of sums that it ran.
     """
 
     plans: list[str] = field(default_factory=list)
     read_rows: int = 0
     shuffled_rows: int = 0
     reader_bytes: int = 0
+    buffers: list[tuple[int, int]] = field(default_factory=list)
 
 
 @contextmanager
@@ -56,3 +58,6 @@ def recorded_work():
                 work.shuffled_rows += metrics.get("internal.metrics.shuffle.write.recordsWritten", 0)
                 if metrics.get("internal.metrics.input.recordsRead"):
                     work.reader_bytes += metrics.get("internal.metrics.peakExecutionMemory", 0)
+                if rows := metrics.get("internal.metrics.shuffle.read.recordsRead"):
+                    held = sum(metric["Name"] == "peak memory" for metric in event["Stage Info"]["Accumulables"])
+                    work.buffers.append((rows, held))

@@ -9,7 +9,7 @@ from shiftdesk.operators import joins
 from shiftdesk.plans.incidents.downtime import call_impact
 from shiftdesk.plans.workforce import intervals, mart, models, planning, service
 from shiftdesk.plans.workforce.jobs import INTERVAL_MART, backfill_mart, refresh_mart
-from shiftdesk.plans.workforce.star import Star
+from shiftdesk.plans.workforce.star import NAMED_SLOT, Star
 from shiftdesk.sinks.warehouse import Warehouse
 from tests.support.frames import Tables, at, frame, rows_of
 from tests.support.samples import BRIDGE, fact, incident, link, plan
@@ -162,3 +162,51 @@ def test_the_facts_of_very_many_skills_are_streamed_to_a_reloaded_mart(spark, as
         return warehouse.read(INTERVAL_MART)
 
     assert_facts_are_streamed(reloaded)
+
+
+@pytest.fixture
+def as_with_large_tables(monkeypatch, configure):
+    monkeypatch.setattr(joins, "GROUPS_PER_TASK", 50)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
+def test_the_abandon_model_holds_calls_and_plans_in_one_table(as_with_large_tables):
+    source = tables(20)
+    with recorded_work() as work:
+        assert rows_of(models.predict_abandon_rates(Star.read(source), at("2025-01-30").date()))
+    # Spark sums in two steps, and the training rows are then put in order.
+    assert dict(work.buffers)[source["fact_queue"].count() + source["fact_plan"].count()] == 3
+
+
+@pytest.mark.parametrize("groups_per_task", [10, joins.GROUPS_PER_TASK])
+@pytest.mark.parametrize("sharing", [2, 12])
+def test_calls_with_their_plan_equal_a_plain_join(monkeypatch, sharing, groups_per_task):
+    monkeypatch.setattr(joins, "GROUPS_PER_TASK", groups_per_task)
+    links = [link(n, n) for n in range(sharing)] + [link(0, 0), link(0, 20, region_id=2), link(21, None)]
+    links += [link(22, 22, "No plan"), link(23, 23, "No calls"), link(24, 24, None), link(25, 25, "No figures")]
+    links += [link(26, 26, target_skill_id=None), link(27, 27, "No figures") | {"skill_id": None}]
+    slots = [(30, 0), (30, 2)]
+    queues, skills = [*range(sharing), 20, 22, 24, 26, 27], [*range(sharing), 0, 21, 23, 24, 25, 26]
+    facts = [fact(*slot, n, offered=n, overflow_in=1, answered=n, talk_s=9) for n in queues for slot in slots]
+    facts += [fact(30, 0, 25), fact(29, 0, 0, abandoned=1)]
+    plans = [plan("workload", 3, n, *slot, calls=n + 1.0, talk_s=64.0) for n in skills for slot in slots]
+    plans += [plan("staffing", case, n, day, scheduled_m=30.0) for n in skills for case in (2, 3) for day in (28, 29)]
+    bridge = [*BRIDGE, (30, 2, "MSK", None, 2, "01:00-01:30")]
+    star = Star.read(Tables(fact_queue=facts, fact_plan=plans, queue_skills=links, bridge_time_zone=bridge))
+    joined = intervals.queue_actuals(star).join(intervals.whole_plan(star), NAMED_SLOT, "left")
+    assert rows_of(intervals.calls_with_plan(star), *joined.columns) == rows_of(joined)
+
+
+def test_a_plan_is_not_copied_to_very_many_skills_of_one_name():
+    shuffled = []
+    for count in (100, 200):
+        source = Tables(
+            fact_queue=[fact(30, 0, n, answered=1) for n in range(count)],
+            fact_plan=[plan("workload", 3, n, calls=1.0) for n in range(count)],
+            queue_skills=[link(n, n) for n in range(count)],
+            bridge_time_zone=BRIDGE,
+        )
+        with recorded_work() as work:
+            assert rows_of(intervals.calls_with_plan(Star.read(source)), "calls") == [(count,)] * count
+        shuffled.append(work.shuffled_rows)
+    assert shuffled[1] <= 2 * shuffled[0]
