@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shiftdesk.functions.clock import HALF_HOUR_S, duration_minutes, just_before, period_number, week_start
 from shiftdesk.functions.numbers import or_zero, total
+from shiftdesk.operators.joins import in_parts
 from shiftdesk.operators.ordered import in_time_order, running, with_neighbour
 from shiftdesk.plans.workforce.star import Star
 from shiftdesk.session import materialize
@@ -105,7 +106,8 @@ def call_impact(incidents: DataFrame, star: Star) -> DataFrame:
     """The calls that each incident's service got and lost in the half-hours that the incident touched.
 
     An incident is listed under each of those half-hours, which turns the overlap test into an equi-join. Only
-    half-hours within the calendar are listed, so a mistyped end date costs nothing.
+    half-hours within the calendar are listed, so a mistyped end date costs nothing. The length of that list is worked
+    out first, so that more or longer incidents bring more tasks, not larger ones.
     """
     start, end = F.col("started_at"), F.col("ended_at")
     slotted = star.in_slots()
@@ -120,11 +122,14 @@ def call_impact(incidents: DataFrame, star: Star) -> DataFrame:
     known = slotted.calendar.agg(F.array(or_zero(F.min("slot_no")), or_zero(F.max("slot_no")))).scalar()
     first = F.greatest(period_number(start, HALF_HOUR_S), F.array_min("known"))
     last = F.least(period_number(just_before(end), HALF_HOUR_S), F.array_max("known"))
+    lasting = incidents.where(end > start).withColumn("known", known)
+    entries = lasting.agg(total(F.greatest(last - first + 1, F.lit(1)))).first()[0]
+    touched = F.explode_outer(F.when(first <= last, F.sequence(first, last)))
+    listed = distinct_incidents(in_parts(lasting, entries, "incident_id")).withColumn("slot_no", touched)
+    if entries > slotted.possible_totals(["slot_no"]):
+        listed, calls = (in_parts(side, entries, "slot_no", "service") for side in (listed, calls))
     return (
-        distinct_incidents(incidents.where(end > start))
-        .withColumn("known", known)
-        .withColumn("slot_no", F.explode_outer(F.when(first <= last, F.sequence(first, last))))
-        .join(calls, ["service", "slot_no"], "left")
+        in_parts(listed.join(calls, ["service", "slot_no"], "left"), entries, "incident_id")
         .groupBy("incident_id")
         .agg(
             F.count("has_facts").alias("slots"),

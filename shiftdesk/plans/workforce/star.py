@@ -129,7 +129,11 @@ class Star:
 
     def dealt(self, rows: DataFrame, *keys: str, time: Sequence[str] = LOCAL_TIME) -> DataFrame:
         """Rows about skills at some `time`, dealt out by keys over tasks whose number grows with the two lookups."""
-        return in_parts(rows, self._periods(time) * self._extent.skills, *keys)
+        return in_parts(rows, self.possible_totals(time), *keys)
+
+    def possible_totals(self, time: Sequence[str]) -> int:
+        """How many totals there are if every skill has one at each value of some calendar columns."""
+        return self._periods(time) * self._extent.skills
 
     def _totals(
         self,

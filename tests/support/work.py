@@ -29,6 +29,7 @@ class Work:
 
     `reader_bytes` adds up the peak working memory of the tasks that read input. `buffers` has, for each stage that
     reads a shuffle, the rows that it read and the number of sorts and tables of sums that it ran.
+    `task_rows` is the most shuffled rows that a stage read per task.
     """
 
     plans: list[str] = field(default_factory=list)
@@ -36,6 +37,7 @@ class Work:
     shuffled_rows: int = 0
     reader_bytes: int = 0
     buffers: list[tuple[int, int]] = field(default_factory=list)
+    task_rows: float = 0
 
 
 @contextmanager
@@ -61,3 +63,4 @@ def recorded_work():
                 if rows := metrics.get("internal.metrics.shuffle.read.recordsRead"):
                     held = sum(metric["Name"] == "peak memory" for metric in event["Stage Info"]["Accumulables"])
                     work.buffers.append((rows, held))
+                    work.task_rows = max(work.task_rows, rows / event["Stage Info"]["Number of Tasks"])

@@ -210,3 +210,17 @@ def test_a_plan_is_not_copied_to_very_many_skills_of_one_name():
             assert rows_of(intervals.calls_with_plan(Star.read(source)), "calls") == [(count,)] * count
         shuffled.append(work.shuffled_rows)
     assert shuffled[1] <= 2 * shuffled[0]
+
+
+def test_more_incidents_of_the_same_skills_bring_more_tasks(spark, monkeypatch, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "GROUPS_PER_TASK", 1_000)
+    shares, few = [], 20 * spark.sparkContext.defaultParallelism
+    for count in (few, 3 * few):
+        reports = [incident(n, "2025-01-27 00:10", "2025-01-28 12:00", service="Skill 0") for n in range(count)]
+        reports += [reports[0], incident(count, "2024-01-01 00:00", "2024-01-01 01:00", service="Skill 0")]
+        with recorded_work() as work:
+            rows = rows_of(call_impact(frame("incidents", reports), Star.read(tables(2))))
+        assert sorted(rows) == [*((n, 2, 21, 4, 5 / 11) for n in range(count)), (count, 0, 0, 0, None)]
+        shares.append(work.task_rows)
+    assert shares[1] <= 1.2 * shares[0]
