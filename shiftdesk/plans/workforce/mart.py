@@ -8,7 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftdesk.operators.relational import spread
-from shiftdesk.plans.workforce.intervals import forecast_workload, queue_actuals, staffing_levels, whole_plan
+from shiftdesk.plans.workforce.intervals import (
+    calls_with_plan,
+    forecast_workload,
+    queue_actuals,
+    staffing_levels,
+    whole_plan,
+)
 from shiftdesk.plans.workforce.star import ACTUAL_MEASURES, LOCAL_TIME, MART_IDS, NAMED_SLOT, SKILL, Star
 
 _LABEL_LENGTH = len("09:30")
@@ -28,8 +34,8 @@ def placed_actuals(star: Star, regions: Sequence[int] | None = None) -> DataFram
 def planned_actuals(star: Star, regions: Sequence[int] | None = None) -> DataFrame:
     """The `placed_actuals` beside their plan, if any, and whether their interval is `on_grid`."""
     return (
-        queue_actuals(star)
-        .join(whole_plan(star), NAMED_SLOT, "left")
+        calls_with_plan(star)
+        .drop("offered")
         .transform(star.placed, in_regions(regions))
         .join(F.broadcast(star.grid_intervals().withColumn("on_grid", F.lit(True))), "interval_name", "left")
         .fillna(False, "on_grid")

@@ -197,7 +197,9 @@ def test_calls_with_their_plan_equal_a_plain_join(monkeypatch, sharing, groups_p
     assert rows_of(intervals.calls_with_plan(star), *joined.columns) == rows_of(joined)
 
 
-def test_a_plan_is_not_copied_to_very_many_skills_of_one_name():
+def test_a_plan_is_not_copied_to_very_many_skills_of_one_name(configure):
+    # An adaptive plan shuffles more or fewer rows according to which of its stages ends first.
+    configure({"spark.sql.adaptive.enabled": "false"})
     shuffled = []
     for count in (100, 200):
         source = Tables(
@@ -224,3 +226,14 @@ def test_more_incidents_of_the_same_skills_bring_more_tasks(spark, monkeypatch,
         assert sorted(rows) == [*((n, 2, 21, 4, 5 / 11) for n in range(count)), (count, 0, 0, 0, None)]
         shares.append(work.task_rows)
     assert shares[1] <= 1.2 * shares[0]
+
+
+def test_a_built_and_a_reloaded_mart_hold_calls_and_plans_in_one_table(warehouse, as_with_large_tables):
+    source = tables(20)
+    with recorded_work() as build:
+        backfill_mart(source, warehouse, loaded_before=at("2025-01-30 00:00"))
+    with recorded_work() as reload:
+        refresh_mart(source, warehouse, at("2025-01-30").date(), regions=[1])
+    assert warehouse.read(INTERVAL_MART).count() == 80
+    # The build sums 60 call facts and 160 plan facts, the reload 60 and 120.
+    assert (dict(build.buffers)[60 + 160], dict(reload.buffers)[60 + 120]) == (2, 2)
