site_reporting_gaps: route rows to index segments once per line

Symptom: Ten times the sheet rows (2.7 million) shuffled 19 times the bytes, a growth power of 1.28.
Evidence: Once the scope index has more than one segment, every pass joined each row with the segment directory at every block level, then shuffled it again to pick its nearest answer and to see whether it was still waiting.
Fix: Segments are looked up once per line and 64 days. A row asks the nearest one that can hold its date, and only rows with more segments to ask wait for another pass.
Effect: at 1 GB of input CPU 922 -> 866 s, shuffle 1.68 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 256 -> 256 MB; at 6 GB of input CPU 2953 -> 2203 s, shuffle 10.59 -> 6.13 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.93 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 889 -> 520 MB; with hot keys, at 1 GB of input CPU 968 -> 882 s, shuffle 1.68 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 256 -> 256 MB.

@@ -6,7 +6,8 @@ point's integer in its range.
 Consecutive boxes form a *segment* of bounded size. A task inverts one segment into a bitmap per value, with a bit for
 each box, and intersects the bitmaps of a point's values 64 boxes at a time. The highest bit that is left is the last
 box. So a point is shuffled once per segment that it asks, however many boxes hold it. It asks only segments that have
-its rarest value near its integer, the nearest first, and stops at the first answer.
+its rarest value near its integer, the nearest first, and stops at the first answer. Those segments are looked up once
+for all points with the same values in a *stretch* of integers, and only a point with more to ask waits for its answer.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ WORDS_AT_ONCE = 1 << 18
 # A box's `place` in the order is its segment, shifted by this many bits, plus its number within that.
 _SEGMENT_SHIFT = 32
 _BEFORE_ALL = 0
+# Integers that differ only in this many low bits form a stretch.
+_STRETCH_SHIFT = 6
 # Each pass of a search asks this many times as many segments as all before it.
 _WIDENING = 8
 _ONE = np.uint64(1)
@@ -72,38 +75,43 @@ class BoxIndex:
         return join_lookup(found, places, "after", "left").select(*points.columns, "found")
 
     def _search(self, points: DataFrame, backwards: bool) -> DataFrame:
-        keys = points.columns
+        keys, points = points.columns, materialize(points)
         if self._segments == 1:
             return self._ask(points.withColumn("segment", F.lit(0)), backwards).select(*keys, "found")
-        if backwards:
-            nearest, distance = latest_per_key, self._segments - 1 - F.col("segment")
-        else:
-            nearest, distance = earliest_per_key, F.col("segment") - F.shiftright("after", _SEGMENT_SHIFT)
-        directory, levels = self._directory()
-        unanswered, answers, asked = materialize(_with_rarest_value(points, directory)), [], 0
-        while not answers or (asked < self._segments and not unanswered.isEmpty()):
+        nearest, routes = latest_per_key if backwards else earliest_per_key, materialize(self._routes(points))
+        unanswered, answers, asked = points, [], 0
+        while not answers or not unanswered.isEmpty():
             reach = max(1, _WIDENING * asked)
-            in_blocks = unanswered.withColumn("block", F.explode(point_blocks(F.col("at"), levels)))
-            routed = join_lookup(in_blocks, directory, ["value", "block"]).where(distance.between(asked, reach - 1))
-            found = self._ask(routed.select(*keys, "segment"), backwards)
-            answers.append(materialize(nearest(found, keys, ["place"]).select(*keys, "found")))
-            unanswered, asked = materialize(without_keys(unanswered, answers[-1], keys)), reach
-        return reduce(DataFrame.union, answers)
+            routed = materialize(_routed(unanswered, routes, range(asked, reach), backwards))
+            found = self._ask(routed, backwards)
+            # In the first pass, a point asks one segment and so has one answer at most.
+            answers.append(materialize(nearest(found, keys, ["place"]) if asked else found))
+            waiting = routed.where("more").select(*keys).distinct()
+            unanswered, asked = materialize(without_keys(waiting, answers[-1].where("more"), keys)), reach
+        return reduce(DataFrame.unionByName, answers).select(*keys, "found")
+
+    def _routes(self, points: DataFrame) -> DataFrame:
+        """For the points that share their `values` and a `stretch`, the `spans` of their rarest value near them."""
+        directory, levels = self._directory()
+        stretches = _with_rarest_value(points.select("values", _stretch("at").alias("stretch")).distinct(), directory)
+        in_blocks = stretches.withColumn("block", F.explode(point_blocks(F.col("stretch"), levels)))
+        spans = F.collect_list(F.struct("segment", "first", "last")).alias("spans")
+        return join_lookup(in_blocks, directory, ["value", "block"]).groupBy("values", "stretch").agg(spans)
 
     def _directory(self) -> tuple[DataFrame, range]:
-        """For each `value`, the segments that have it, in every `block` of its boxes' span there; and their levels."""
-        first, last = F.col("first"), F.col("last")
+        """Each `value`'s span in each segment that has it, in every `block` of its stretches; and their levels."""
         spans = materialize(
             self._boxes.withColumn("value", F.explode("values"))
             .groupBy("value", "segment")
-            .agg(F.min(first).alias("first"), F.max(last).alias("last"))
+            .agg(F.min("first").alias("first"), F.max("last").alias("last"))
         )
+        first, last = _stretch("first"), _stretch("last")
         levels = block_levels(spans.agg(F.max(last - first + 1)).first()[0])
-        return spans.select("value", "segment", F.explode(range_blocks(first, last, levels)).alias("block")), levels
+        return spans.withColumn("block", F.explode(range_blocks(first, last, levels))), levels
 
     def _ask(self, points: DataFrame, backwards: bool) -> DataFrame:
         """Try each point against its `segment`. A segment that many points ask is copied to as many tasks as needed."""
-        points, columns = materialize(points), points.drop("segment").columns
+        columns = points.drop("segment").columns
         asking = dict(points.groupBy("segment").count().collect())
         counts = json.dumps([-(-asking.get(segment, 0) // self._tile_points) for segment in range(self._segments)])
         tiles = F.from_json(F.lit(counts), "array<int>")[F.col("segment").cast("int")]
@@ -128,6 +136,25 @@ def _placed(boxes: DataFrame, segment: Column) -> DataFrame:
     return in_segments.withColumn("place", F.shiftleft("segment", _SEGMENT_SHIFT) + number)
 
 
+def _stretch(integer: str) -> Column:
+    return F.shiftright(integer, _STRETCH_SHIFT)
+
+
+def _routed(points: DataFrame, routes: DataFrame, ranks: range, backwards: bool) -> DataFrame:
+    """Each point with those ranks of `segment`, nearest first, that may hold it; and whether it has `more` to ask."""
+
+    def may_hold(span: Column) -> Column:
+        is_ahead = span["segment"] >= F.shiftright("after", _SEGMENT_SHIFT)
+        return is_ahead & F.col("at").between(span["first"], span["last"])
+
+    segments = F.sort_array(F.filter("spans", may_hold)["segment"], asc=not backwards)
+    return join_lookup(points.withColumn("stretch", _stretch("at")), routes, ["values", "stretch"]).select(
+        *points.columns,
+        (F.size(segments) > ranks.stop).alias("more"),
+        F.explode(F.slice(segments, ranks.start + 1, len(ranks))).alias("segment"),
+    )
+
+
 def _with_rarest_value(points: DataFrame, directory: DataFrame) -> DataFrame:
     """Add the `value` that the fewest segments have. A point with a value that none has drops out."""
     spread = directory.groupBy("value").agg(F.count_distinct("segment").alias("segments"))

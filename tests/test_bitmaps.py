@@ -68,5 +68,29 @@ def test_a_point_that_every_segment_could_answer_is_not_sent_to_them_all():
     assert 0 < shuffled_rows(2_000) < 2.2 * shuffled_rows(1_000)
 
 
+def test_more_segments_cost_a_point_one_more_shuffle():
+    def search(segment_values):
+        boxes = [(f"{week:02}-{site}", [site], 7 * week, 7 * week + 6) for week in range(40) for site in "abcde"]
+        index = BoxIndex(frame(BOXES, boxes), segment_values)
+        points = frame(POINTS, [(0, [site], at, None) for site in "abcde" for at in range(280)]).drop("own")
+        with recorded_work() as work:
+            return rows_of(index.last_holding(points)), work
+
+    (expected, one), (found, many) = search(1_000), search(20)
+    assert len(found) == 1_400 and found == expected
+    assert many.shuffled_rows - one.shuffled_rows < 2 * len(found)
+
+
+def test_a_point_passes_over_segments_that_only_seem_to_hold_it():
+    spans = [(-70, 200), *[(-70, -65), (190, 200)] * 30]
+    boxes = [(f"{n:02}", ["a", "b", "a"], *span) for n, span in enumerate([*spans, (128, 128)])]
+    points = [(at, ["a", "b"], at, None) for at in (-71, -70, -64, 0, 127, 128, 200, 201)] + [(1, ["a", "c"], 0, None)]
+    index, rows = BoxIndex(frame(BOXES, boxes), segment_values=12), frame(POINTS, points)
+    last = {-70: "59", -64: "00", 0: "00", 127: "00", 128: "61", 200: "60"}
+    assert lookup(index.last_holding(rows.drop("own")), "number", "found") == last
+    assert lookup(index.next_holding(rows, "own"), "number", "found") == dict.fromkeys(last, "00")
+    assert rows_of(index.last_holding(frame(POINTS).drop("own"))) == []
+
+
 def test_no_boxes_hold_no_points():
     assert rows_of(BoxIndex(frame(BOXES)).next_holding(frame(POINTS, [(1, ["a"], 0, None)]), "own")) == []
