@@ -31,11 +31,16 @@ def tables(skills):
     return Tables(fact_queue=facts, fact_plan=plans, queue_skills=links, bridge_time_zone=BRIDGE)
 
 
+def sliced_shuffles(work):
+    """The partitions of each shuffle that deals out dates in slices by skill and time."""
+    return re.findall(r"Arguments: shufflepartitionidpassthrough\(.*turn.*, (\d+)\), [A-Z]", "\n".join(work.plans))
+
+
 def narrowest_shuffle(work):
     """The fewest partitions of any shuffle by skill and time."""
     shuffles = re.findall(r"Arguments: hashpartitioning\((.*), (\d+)\), [A-Z]", "\n".join(work.plans))
     timed = (shuffle for shuffle in shuffles if re.search("date|interval|slot|week", shuffle[0]))
-    return min(int(parts) for keys, parts in timed if "skill" in keys)
+    return min(map(int, [parts for keys, parts in timed if "skill" in keys] + sliced_shuffles(work)))
 
 
 @pytest.fixture
@@ -132,7 +137,7 @@ def assert_facts_are_streamed(monkeypatch):
             rows = rows_of(report(source))
         widths = re.findall(r"Arguments: hashpartitioning\(.*, (\d+)\), [A-Z]", "\n".join(work.plans))
         assert rows and rows == expected
-        assert max(map(int, widths)) == STREAMED_PARTITIONS
+        assert max(map(int, widths + sliced_shuffles(work))) == STREAMED_PARTITIONS
 
     return check
 
